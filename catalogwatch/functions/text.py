@@ -49,7 +49,8 @@ def normalize_label(text: ColumnOrName) -> Column:
 
 def casefold(text: ColumnOrName) -> Column:
     """Caseless form of a text; going through upper case turns ``ß`` into ``ss``."""
-    return F.lower(F.upper(text))
+    # Without something between them, the optimizer would drop the inner of the two conversions.
+    return F.lower(F.concat(F.upper(text), F.lit("")))
 
 
 def contains_any(text: Column, markers: Iterable[str]) -> Column:

@@ -20,4 +20,5 @@ def export_latest(rows: DataFrame, store: Store, highlight: float = HIGHLIGHT_DI
     columns = {text: non_empty(text) for text in ("product_id", "name", "brand", "enlace")}
     exported = latest.withColumns(columns | {"highlight": is_highlighted("discount_pct", highlight)})
     store.publish({EXPORT: exported.sortWithinPartitions(*PLACE)}, "export")
-    return store.read(EXPORT.name)
+    # CSV does not tell an empty text from a missing one, but a prefix is never missing.
+    return store.read(EXPORT.name).fillna("", ["prefix"])
