@@ -162,7 +162,7 @@ def brand_rollup(rows: DataFrame, listings: DataFrame) -> DataFrame:
             F.expr(f"count_if(discount_pct >= {BIG_DISCOUNT}) AS n_big"),
             F.expr("sum(discount_pct) FILTER (WHERE discount_pct > 0) AS discounts"),
         )
-        .withColumns({"snapshot_month": month_of("month"), "brand": F.coalesce(normalize_label("brand"), F.lit(""))})
+        .withColumns({"snapshot_month": month_of("month"), "brand": normalize_label("brand")})
     )
     return (
         products.rollup(*levels)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import is_out_of_stock
-from catalogwatch.functions.times import MICROS_PER_DAY, epoch_micros, week_of
+from catalogwatch.functions.times import MICROS_PER_DAY, day_of, epoch_micros, week_of
 from catalogwatch.operators.intervals import with_interval_minimum
 from catalogwatch.operators.snapshots import observations, product_timeline, snapshot_sequence, with_site
 from catalogwatch.sources.schemas import RUN
+from catalogwatch.sources.workspace import materialize
 
 
 def product_summaries(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -93,16 +94,22 @@ def removal_fates(rows: DataFrame, listings: DataFrame) -> DataFrame:
     within a day, ``returned`` if this listing shows it again later, and otherwise is ``gone``.
     ``detail`` names the new id or the other listing.
     """
-    seen = observations(rows, "sku")
+    seen = materialize(observations(rows, "sku"), "observations")
     removals = (
-        seen.withColumn("seen_next", F.lead("stamp").over(product_timeline()))
-        .join(with_site(snapshot_sequence(rows), listings), list(RUN))
+        seen.join(with_site(snapshot_sequence(rows), listings), list(RUN))
+        .withColumn("seen_next", F.lead("stamp").over(product_timeline()))
         .where("next_stamp IS NOT NULL AND NOT seen_next <=> next_stamp")
         .selectExpr("site", "prefix", "next_stamp AS stamp", "product_id", "sku", "seen_next IS NOT NULL AS returns")
     )
+    removals = materialize(removals, "removals")
+
+    # Removals are rare, so the observations that could explain one are picked out first.
+    days_around = removals.selectExpr("product_id", "site", "explode(sequence(date(stamp) - 1, date(stamp) + 1)) AS day")
+    nearby = with_site(seen, listings).withColumn("day", day_of("stamp")).join(days_around, days_around.columns, "left_semi")
+    namesakes = seen.where("sku != ''").join(removals, ["sku", *RUN], "left_semi")
     located = with_interval_minimum(
         removals,
-        with_site(seen, listings).withColumns({"at": epoch_micros("stamp"), "value": F.col("prefix")}),
+        nearby.withColumns({"at": epoch_micros("stamp"), "value": F.col("prefix")}),
         ["product_id", "site"],
         start=epoch_micros("stamp") - MICROS_PER_DAY,
         length=2 * MICROS_PER_DAY,
@@ -110,7 +117,7 @@ def removal_fates(rows: DataFrame, listings: DataFrame) -> DataFrame:
         include_end=True,
         other_than="prefix",
     )
-    heirs = seen.where("sku != ''").groupBy("sku", *RUN).agg(F.min("product_id").alias("heir"))
+    heirs = namesakes.groupBy("sku", *RUN).agg(F.min("product_id").alias("heir"))
     fate = """
         CASE WHEN heir IS NOT NULL THEN 'reissued'
              WHEN moved_to IS NOT NULL THEN 'moved'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import DEFAULT_CURRENCY, ONE_CENT
-from catalogwatch.functions.text import first_non_empty, normalize_label
+from catalogwatch.functions.text import first_non_empty, has_text, normalize_label
 from catalogwatch.operators.snapshots import observations, on_display, with_site
 from catalogwatch.sources.schemas import RUN
 
@@ -39,6 +39,7 @@ def site_gaps(rows: DataFrame, listings: DataFrame) -> DataFrame:
     product = ("brand", "name", "price_currency")
     return (
         with_site(on_display(rows).where("sale_price > 0"), listings)
+        .where(has_text("brand") & has_text("name"))
         .withColumns(
             {
                 "brand": normalize_label("brand"),
@@ -46,7 +47,6 @@ def site_gaps(rows: DataFrame, listings: DataFrame) -> DataFrame:
                 "price_currency": first_non_empty("price_currency", F.lit(DEFAULT_CURRENCY)),
             }
         )
-        .where("brand != '' AND name != ''")
         .groupBy(*product, "site")
         .agg(F.min("sale_price").alias("price"))
         .groupBy(*product)

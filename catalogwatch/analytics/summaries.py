@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import BIG_DISCOUNT
-from catalogwatch.functions.text import normalize_label
+from catalogwatch.functions.text import has_text, normalize_label
 from catalogwatch.functions.times import month_of
 from catalogwatch.operators.snapshots import brand_totals, distinct_rows, with_site
 from catalogwatch.sources.store import Store, Table
@@ -26,12 +26,10 @@ def add_product_sketches(rows: DataFrame, listings: DataFrame, store: Store) ->
     """
     product = F.concat_ws("/", "site", "product_id")
     sketches = (
-        with_site(rows.where("product_id IS NOT NULL"), listings)
+        with_site(rows.where(F.isnotnull("product_id") & has_text("brand")), listings)
         .select("brand", F.expr("trunc(date(stamp), 'month') AS month"), F.xxhash64(product).alias("product"))
         .distinct()
-        .withColumn("brand", normalize_label("brand"))
-        .where("brand != ''")
-        .groupBy("brand", month_of("month").alias("month"))
+        .groupBy(normalize_label("brand").alias("brand"), month_of("month").alias("month"))
         .agg(F.theta_sketch_agg("product", SKETCH_BITS).alias("sketch"))
     )
     store.publish({PRODUCT_SKETCHES: sketches}, "sketches")

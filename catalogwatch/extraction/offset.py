@@ -6,7 +6,7 @@ Metadata is trusted first, then attributes, then the analytics payload, and visi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.functions.markup import TEXT, Field, at, attribute, decode_text, first, read_elements, together
+from catalogwatch.functions.markup import TEXT, attribute, closest, first, read_elements, together
 from catalogwatch.functions.payloads import analytics_product
 from catalogwatch.functions.prices import DEFAULT_CURRENCY, discount, displayed_price
 from catalogwatch.functions.text import first_non_empty, non_empty, strip
@@ -43,18 +43,17 @@ OFFSET_COLUMNS = (
 )
 
 _PRICE = together(content=attribute("content"), text=TEXT)
-_PAYLOAD = attribute("data-analytics")
+_BOX = together(
+    pid=attribute("data-pid"),
+    item_id=attribute("data-cnstrc-item-id"),
+    item_name=attribute("data-cnstrc-item-name"),
+    brand=attribute("data-brand"),
+    # Some shops escape the payload twice.
+    analytics=attribute("data-analytics", decode_again=True),
+    meta=together(**{name: first(f"meta[itemprop={name}]", attribute("content")) for name in METADATA}),
+)
 _FIELDS = {
-    "box": at(
-        lambda page, tile: page.closest(tile, CONTAINER, CONTAINER_DISTANCE),
-        pid=attribute("data-pid"),
-        item_id=attribute("data-cnstrc-item-id"),
-        item_name=attribute("data-cnstrc-item-name"),
-        brand=attribute("data-brand"),
-        # Some shops escape the payload twice.
-        analytics=Field(lambda page, box: decode_text(_PAYLOAD.read(page, box) or "")),
-        meta=together(**{name: first(f"meta[itemprop={name}]", attribute("content")) for name in METADATA}),
-    ),
+    "box": closest(CONTAINER, CONTAINER_DISTANCE, _BOX),
     "brand_block": first(BRAND_BLOCK),
     "brand_heading": first(BRAND_HEADING),
     "title": first(TITLE),

@@ -40,19 +40,19 @@ def extract_raw_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_jsonfirst_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable browser tile as a product row, read by its analytics payload first."""
-    products = browser.jsonfirst_products(CrawlTables(spark, data_dir).browser_tiles)
+    products = browser.jsonfirst_products(spread(CrawlTables(spark, data_dir).browser_tiles))
     return products.select(*PLACE, *browser.JSONFIRST_COLUMNS).distinct()
 
 
 def extract_dom_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable browser tile as a product row, priced by the amounts that it displayed."""
-    products = browser.dom_products(CrawlTables(spark, data_dir).browser_tiles)
+    products = browser.dom_products(spread(CrawlTables(spark, data_dir).browser_tiles))
     return products.select(*PLACE, *browser.DOM_COLUMNS).distinct()
 
 
 def analytics_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the share of browser tiles with each kind of analytics payload."""
-    return browser.audit_payloads(CrawlTables(spark, data_dir).browser_tiles)
+    return browser.audit_payloads(spread(CrawlTables(spark, data_dir).browser_tiles))
 
 
 def parse_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Lifts raw attribute values and texts out of HTML, which Spark has no function for.
 
 :func:`read_elements` turns a page into an array of structs, one per matching element. It decides
-nothing: which value wins, and what it means, is left to column expressions.
+nothing: which value wins, and what it means, is left to column expressions. It works on many pages at
+a time, so that each distinct tag is read once and matching is array arithmetic.
 
 Selectors are a subset of CSS: ``tag``, ``.class``, ``[attr]``, ``[attr=value]``, ``:not([attr])``,
 descendants and lists, plus ``[attr~=regex]``.
@@ -10,11 +11,11 @@ descendants and lists, plus ``[attr~=regex]``.
 import html
 import html.entities
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from catalogwatch.functions.text import WHITE_SPACE, ColumnOrName
 
+PAGES_AT_A_TIME = 256
+
 # HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -34,220 +37,225 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
-_SELECTOR_PART = re.compile(r"(\.?)([\w-]+)|(:not\()?\[([\w-]+)(?:(~?)=([^\]]*))?\]\)?")
+_SELECTOR_PART = re.compile(r"(\.?[\w-]+)|(:not\()?\[([\w-]+)(?:(~?)=([^\]]*))?\]\)?")
 
 
 def decode_text(text: str) -> str:
     """Decode entities; quotes go first because JSON payloads hold dozens of them."""
-    return html.unescape(text.replace("&quot;", '"'))
+    text = text.replace("&quot;", '"')
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A character number with thousands of digits, which must not fail the other pages.
+        return text
 
 
-def _decode_attribute(value: str) -> str:
-    """Decode entities, but leave query parameters such as ``&copy=1`` alone."""
+def _decode_known(entity: re.Match) -> str:
+    """Decode an entity in an attribute value, but not a query parameter such as ``&copy=1``."""
+    return decode_text(entity[0]) if entity[1][0] == "#" or entity[1] in html.entities.html5 else entity[0]
 
-    def decode(entity: re.Match) -> str:
-        known = entity[1].startswith("#") or entity[1] in html.entities.html5
-        return html.unescape(entity[0]) if known else entity[0]
 
-    return _ENTITY.sub(decode, value.replace("&quot;", '"')) if "&" in value else value
+class Tag(NamedTuple):
+    """A piece of markup. ``depth`` is 1 if it opens an element, -1 if it closes one, else 0."""
 
+    name: str
+    depth: int
+    attributes: dict[str, str] | None = None
 
-def _join_nodes(nodes: list[str]) -> str:
-    return " ".join(filter(None, [decode_text(node).strip(WHITE_SPACE) for node in nodes if node]))
 
+def _read_tag(source: str | None) -> Tag:
+    if source is None:
+        return Tag("", 0)
+    written = _ATTRIBUTE.findall(source)
+    name = written[0][0].lower()
+    if source[0] == "/":
+        return Tag(name, -1)
+    is_closed = name in VOID_TAGS or (source[-1] == "/" and not written[-1][3].endswith("/"))
+    return Tag(name, 0 if is_closed else 1, {key.lower(): a or b or c for key, a, b, c in written[1:]})
 
-def _read_tag(source: str) -> tuple[str, dict[str, str], set[str], bool]:
-    """A start tag's name, attributes, labels (name and ``.class`` names) and whether it stays open."""
-    (name, *_), *written = _ATTRIBUTE.findall(source)
-    name = name.lower()
-    attributes = {key.lower(): _decode_attribute(a or b or c) for key, a, b, c in written}
-    labels = {name, *(f".{each}" for each in attributes.get("class", "").split())}
-    self_closing = source.endswith("/") and not (written and written[-1][3].endswith("/"))
-    return name, attributes, labels, not (self_closing or name in VOID_TAGS)
 
+class Pages:
+    """The markup of several pages as arrays, indexed by the number of a piece of markup.
 
-class _Step(NamedTuple):
-    """What one element must look like: its labels, and tests of (attribute, pattern, is wanted)."""
+    An element has the number of its start tag, and contains the numbers up to its entry in ``ends``.
+    Each page starts with an entry in ``roots``. ``nodes`` has the text that follows each piece, and
+    ``owners`` the element which that text is in.
+    """
 
-    labels: frozenset[str]
-    tests: tuple[tuple[str, re.Pattern, bool], ...]
+    def __init__(self, sources: list[str | None]):
+        numbering, self.tags, self.nodes = {}, [], []
+        codes, owners, ends, roots = [], [], [], []
+        for source in sources:
+            pieces = [None, *_MARKUP.split(source or "")]
+            root = len(codes)
+            roots.append(root)
+            self.nodes += pieces[1::2]
+            for unknown in set(pieces[::2]).difference(numbering):
+                numbering[unknown] = len(self.tags)
+                self.tags.append(_read_tag(unknown))
+            codes += map(numbering.__getitem__, pieces[::2])
+            ends += range(root, len(codes))
+            self._nest(codes, root, owners, ends)
+        self.codes, self.owners, self.ends, self.roots = (np.array(each, int) for each in (codes, owners, ends, roots))
+        self._labelled = defaultdict(list)
+        for code, (name, _, attributes) in enumerate(self.tags):
+            if attributes is not None:
+                for label in (name, *map(".".__add__, attributes.get("class", "").split())):
+                    self._labelled[label].append(code)
+
+    def _nest(self, codes: list[int], root: int, owners: list[int], ends: list[int]) -> None:
+        """An end tag closes the nearest open element of its name, and all that are open inside it."""
+        elements, names = [root], [""]
+        for number, (name, depth, _) in enumerate(map(self.tags.__getitem__, codes[root:]), root):
+            if depth > 0:
+                elements.append(number)
+                names.append(name)
+            elif depth and (name == names[-1] or name in names):
+                ends[elements.pop()] = number
+                while names.pop() != name:
+                    ends[elements.pop()] = number
+            owners.append(elements[-1])
+        for element in elements:
+            ends[element] = len(codes)
+
+    def parents(self, elements: np.ndarray) -> np.ndarray:
+        """Each element's parent; a page's root is its own."""
+        return np.where(np.isin(elements, self.roots), elements, self.owners[elements - 1])
+
+    def matching(self, selector: str) -> np.ndarray:
+        """A mask of the elements that match a selector."""
+        matches = np.zeros(len(self.codes), bool)
+        for chain in selector.split(","):
+            *ancestors, last = map(self._fitting, chain.split())
+            inside = True
+            for fitting in ancestors:
+                reach = np.maximum.accumulate(np.where(fitting & inside, self.ends, 0))
+                inside = np.concatenate([[0], reach[:-1]]) > np.arange(len(reach))
+            matches |= last & inside
+        return matches
+
+    def _fitting(self, compound: str) -> np.ndarray:
+        codes = None
+        for label, negated, name, is_pattern, value in _SELECTOR_PART.findall(compound):
+            if label:
+                codes = set(self._labelled[label]) if codes is None else codes.intersection(self._labelled[label])
+                continue
+            accepts = re.compile(value).search if is_pattern or not value else value.__eq__
+            having = (
+                code
+                for code in (range(len(self.tags)) if codes is None else codes)
+                if (attributes := self.tags[code].attributes) and name in attributes and accepts(attributes[name])
+            )
+            codes = codes.difference(having) if negated else set(having)
+        fits = np.zeros(len(self.tags), bool)
+        fits[list(codes)] = True
+        return fits[self.codes]
 
 
-def css(selector: str) -> tuple[tuple[_Step, ...], ...]:
-    """Prepare a selector for :meth:`Page.select`."""
+# A CSS selector, or a function that gives the ascending numbers of the elements to take.
+Selector = str | Callable[[Pages], np.ndarray]
 
-    def step(compound: str) -> _Step:
-        parts = _SELECTOR_PART.findall(compound)
-        tests = [
-            (attribute, re.compile(value if loose or not value else rf"\A{re.escape(value)}\Z"), not negated)
-            for _, _, negated, attribute, loose, value in parts
-            if attribute
-        ]
-        return _Step(frozenset(dot + name for dot, name, *_ in parts if name), tuple(tests))
 
-    return tuple(tuple(map(step, reversed(chain.split()))) for chain in selector.split(","))
+class Field(NamedTuple):
+    """Reads one Arrow value of type ``kind`` for each of the given elements."""
 
+    read: Callable[[Pages, np.ndarray], pa.Array]
+    kind: pa.DataType = pa.string()
 
-class Page:
-    """A page's elements, numbered in document order from 1; number 0 is the document.
 
-    An end tag closes the nearest open element of its name, and all that are open inside it.
-    """
+def of_tag(value: Callable[[Tag], str | None]) -> Field:
+    """A text computed from the element's start tag, once per distinct tag."""
 
-    def __init__(self, source: str):
-        pieces = _MARKUP.split(source)
-        self._texts = pieces[::2]
-        self._by_label = defaultdict(list)
-        self._selected = {}
-        self.tags = {0: ("", {}, set(), True)}
-        self.parents = {0: 0}
-        self.ends = {}
-        known, open_elements, open_names = {}, [0], [""]
-        for number, tag in enumerate(pieces[1::2], start=1):
-            if tag is None:
-                continue
-            if tag not in known:
-                known[tag] = _read_tag(tag)
-            name, _, labels, stays_open = parsed = known[tag]
-            if tag[0] == "/":
-                closing = name in open_names
-                while closing:
-                    self.ends[open_elements.pop()] = number
-                    closing = open_names.pop() != name
-                continue
-            self.tags[number], self.parents[number] = parsed, open_elements[-1]
-            for label in labels:
-                self._by_label[label].append(number)
-            if stays_open:
-                open_elements.append(number)
-                open_names.append(name)
-            else:
-                self.ends[number] = number
-        self.ends.update(dict.fromkeys(open_elements, len(self._texts)))
-
-    def _fits(self, element: int, step: _Step) -> bool:
-        _, attributes, labels, _ = self.tags[element]
-        for attribute, pattern, wanted in step.tests:
-            if (attribute in attributes and pattern.search(attributes[attribute]) is not None) != wanted:
-                return False
-        return step.labels <= labels
-
-    def _lies_within(self, element: int, ancestors: tuple[_Step, ...]) -> bool:
-        for step in ancestors:
-            element = self.parents[element]
-            while element and not self._fits(element, step):
-                element = self.parents[element]
-        return element != 0
-
-    def select(self, selector: tuple, within: int = 0) -> list[int]:
-        """The descendants of ``within`` that match a :func:`css` selector, in document order."""
-        found = self._selected.get(id(selector))
-        if found is None:
-            matches = {
-                element
-                for step, *ancestors in selector
-                for element in (self._by_label[min(step.labels)] if step.labels else self.tags)
-                if self._fits(element, step) and self._lies_within(element, ancestors)
-            }
-            found = self._selected[id(selector)] = (selector, sorted(matches))
-        matches = found[1]
-        return matches[bisect_right(matches, within) : bisect_left(matches, self.ends[within])]
-
-    def closest(self, element: int, label: str, ancestors: int) -> int:
-        """The nearest with a label among the element and so many ancestors; else the element."""
-        candidate = element
-        for _ in range(ancestors + 1):
-            if label in self.tags[candidate][2]:
-                return candidate
-            candidate = self.parents[candidate]
-        return element
-
-    def tag_name(self, element: int) -> str:
-        return self.tags[element][0]
-
-    def text(self, element: int) -> str:
-        """The element's text nodes, each trimmed, the non-empty ones joined by a space."""
-        return _join_nodes(self._texts[element : self.ends[element]])
-
-    def own_text(self, element: int) -> str:
-        """Like :meth:`text`, without that of the element's children."""
-        nodes, at_node = [], element
-        while at_node < self.ends[element]:
-            nodes.append(self._texts[at_node])
-            at_node = self.ends.get(at_node + 1, at_node + 1)
-        return _join_nodes(nodes)
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        distinct, places = np.unique(pages.codes[elements], return_inverse=True)
+        return pa.array([value(pages.tags[code]) for code in distinct.tolist()], pa.string()).take(places)
 
+    return Field(read)
 
-class Field(NamedTuple):
-    """One value to read for every element, and its Arrow type."""
 
-    read: Callable[[Page, int], object]
-    kind: pa.DataType = pa.string()
+def attribute(name: str, decode_again: bool = False) -> Field:
+    """An attribute's value: empty if it is written without one, null if it is absent."""
 
+    def value(tag: Tag) -> str | None:
+        text = (tag.attributes or {}).get(name)
+        if text and "&" in text:
+            text = _ENTITY.sub(_decode_known, text.replace("&quot;", '"'))
+            return decode_text(text) if decode_again else text
+        return text
 
-TEXT = Field(Page.text)
-TAG_NAME = Field(Page.tag_name)
+    return of_tag(value)
 
 
-def attribute(name: str) -> Field:
-    """An attribute's value: empty if it is written without one, null if it is absent."""
-    return Field(lambda page, element: page.tags[element][1].get(name))
+def _read_texts(pages: Pages, elements: np.ndarray) -> pa.Array:
+    texts = [
+        " ".join(filter(None, [decode_text(node).strip(WHITE_SPACE) for node in pages.nodes[start:end] if node]))
+        for start, end in zip(elements.tolist(), pages.ends[elements].tolist())
+    ]
+    return pa.array(texts, pa.string())
+
+
+# An element's text nodes, each trimmed, the non-empty ones joined by a space.
+TEXT = Field(_read_texts)
+TAG_NAME = of_tag(lambda tag: tag.name)
 
 
-def at(locate: Callable[[Page, int], int | None], **fields: Field) -> Field:
-    """A struct of fields read at the element that ``locate`` finds; null if it finds none."""
-    readers = [field.read for field in fields.values()]
+def together(**fields: Field) -> Field:
+    """A struct of several fields."""
 
-    def read(page: Page, element: int) -> tuple | None:
-        found = locate(page, element)
-        return None if found is None else tuple([reader(page, found) for reader in readers])
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([field.read(pages, elements) for field in fields.values()], list(fields))
 
     return Field(read, pa.struct({name: field.kind for name, field in fields.items()}))
 
 
-def together(**fields: Field) -> Field:
-    """A struct of fields read at the element itself."""
-    return at(lambda page, element: element, **fields)
+def _descendants(pages: Pages, elements: np.ndarray, selector: Selector) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All selected elements, and for each given one the index and the count of those inside it."""
+    selected = selector(pages) if callable(selector) else np.flatnonzero(pages.matching(selector))
+    starts = selected.searchsorted(elements, "left" if callable(selector) else "right")
+    return selected, starts, (selected.searchsorted(pages.ends[elements]) - starts).clip(0)
 
 
 def first(selector: str, field: Field = TEXT) -> Field:
     """A field of the first matching descendant; null without one."""
-    prepared, reader = css(selector), field.read
 
-    def read(page: Page, element: int) -> object:
-        found = page.select(prepared, element)
-        return reader(page, found[0]) if found else None
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        selected, starts, counts = _descendants(pages, elements, selector)
+        found = counts > 0
+        return field.read(pages, selected[starts[found]]).take(pa.array(found.cumsum() - 1, mask=~found))
 
     return Field(read, field.kind)
 
 
-def every(selector: str | Callable[[Page], list[int]], field: Field) -> Field:
-    """An array of a field of all matching descendants. A function can stand in for the selector."""
-    prepared, reader = None if callable(selector) else css(selector), field.read
+def every(selector: Selector, field: Field) -> Field:
+    """An array of a field of all matching descendants."""
 
-    def read(page: Page, element: int) -> list:
-        found = page.select(prepared, element) if prepared else selector(page)
-        return [reader(page, each) for each in found]
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        selected, starts, counts = _descendants(pages, elements, selector)
+        offsets = np.concatenate([[0], counts.cumsum()])
+        inside = selected[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), field.read(pages, inside))
 
     return Field(read, pa.list_(field.kind))
 
 
-def read_elements(
-    source: ColumnOrName, selector: str | Callable[[Page], list[int]], fields: Mapping[str, Field]
-) -> Column:
-    """An array with one struct of ``fields`` per selected element of an HTML column.
+def closest(selector: str, levels: int, field: Field) -> Field:
+    """A field of the nearest match among the element and so many ancestors; else of the element."""
 
-    A page that cannot be read gives null instead of failing the task, as does a null page.
-    """
-    elements = every(selector, together(**fields))
+    def read(pages: Pages, elements: np.ndarray) -> pa.Array:
+        matches, nearest = pages.matching(selector), elements
+        for _ in range(levels):
+            nearest = np.where(matches[nearest], nearest, pages.parents(nearest))
+        return field.read(pages, np.where(matches[nearest], nearest, elements))
+
+    return Field(read, field.kind)
 
-    def read_page(page: str | None) -> list | None:
-        try:
-            return None if page is None else elements.read(Page(page), 0)
-        except ValueError:
-            return None
 
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(page.as_py()) for page in pages], elements.kind)
+def read_elements(source: ColumnOrName, selector: Selector, fields: Mapping[str, Field]) -> Column:
+    """An array with one struct of ``fields`` per selected element of an HTML column; empty for null."""
+    elements = every(selector, together(**fields))
+
+    def read_pages(sources: pa.Array) -> pa.Array:
+        slices = (sources[at : at + PAGES_AT_A_TIME].to_pylist() for at in range(0, len(sources), PAGES_AT_A_TIME))
+        return pa.concat_arrays([elements.read(pages, pages.roots) for pages in map(Pages, slices)])
 
     return F.arrow_udf(read_pages, from_arrow_type(elements.kind))(source)

@@ -31,6 +31,11 @@ def squeeze(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, WHITE_SPACE_RUN, " "))
 
 
+def has_text(text: ColumnOrName) -> Column:
+    """Whether there is more than white space. As a filter, far cheaper than testing the squeezed text."""
+    return as_column(text).rlike(r"\P{IsWhite_Space}")
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null in place of an empty one."""
     text = as_column(text)
@@ -43,8 +48,8 @@ def first_non_empty(*texts: ColumnOrName) -> Column:
 
 
 def normalize_label(text: ColumnOrName) -> Column:
-    """The form in which brands and names are compared: squeezed and upper-cased."""
-    return F.upper(squeeze(text))
+    """The form in which brands and names are compared: squeezed and upper-cased; empty for null."""
+    return F.coalesce(F.upper(squeeze(text)), F.lit(""))
 
 
 def casefold(text: ColumnOrName) -> Column:

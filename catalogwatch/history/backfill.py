@@ -7,7 +7,7 @@ from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.products import product_key
 from catalogwatch.functions.times import month_of
 from catalogwatch.history.loads import in_months
-from catalogwatch.operators.diff import OFFSET_RULE, compare_products
+from catalogwatch.operators.diff import OFFSET_RULE
 from catalogwatch.operators.snapshots import keyed_products, stored_product_runs
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store, Table
@@ -32,20 +32,43 @@ def with_baselines(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Count the products and differences of runs :func:`with_baselines`; all 0 for an empty run."""
-    counts = {
-        "n_products": "change_type != 'REMOVED'",
-        "n_big": f"discount_pct_new >= {BIG_DISCOUNT}",
-        "n_new": "change_type = 'NEW'",
-        "n_changed": "change_type = 'CHANGED'",
-        "n_removed": "change_type = 'REMOVED'",
-    }
-    counted = (
-        compare_products(keyed_products(rows, *OFFSET_RULE.tests), runs.where("has_products"), OFFSET_RULE)
+    """Count the products and differences of runs :func:`with_baselines`; all 0 for an empty run.
+
+    Only counts are wanted, so no join is needed: what a run does not share with its baseline is new,
+    and what the baseline does not share with it was removed.
+    """
+    involved = runs.where("has_products").selectExpr(
+        "prefix", "stack(2, stamp, prev_stamp, prev_stamp, NULL) AS (stamp, prev_stamp)"
+    )
+    involved = involved.groupBy(*RUN).agg(F.max("prev_stamp").alias("prev_stamp")).hint("rebalance")
+    in_time = Window.partitionBy("product_key", "prefix").orderBy("stamp")
+    prices = {f"{price}_new": F.col(price) for price in OFFSET_RULE.tests}
+    prices |= {f"{price}_old": F.lag(price).over(in_time) for price in OFFSET_RULE.tests}
+    counts = (
+        keyed_products(rows.join(involved, list(RUN)), "prev_stamp", *OFFSET_RULE.tests)
+        .withColumns(prices | {"is_shared": F.lag("stamp").over(in_time) == F.col("prev_stamp")})
         .groupBy(*RUN)
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
+        .agg(
+            F.expr("count(*) AS n_products"),
+            F.expr(f"count_if(discount_pct >= {BIG_DISCOUNT}) AS n_big"),
+            F.expr("count_if(is_shared) AS n_shared"),
+            F.count_if(F.col("is_shared") & OFFSET_RULE.is_changed()).alias("n_changed"),
+        )
+        .withColumn("n_before", F.lag("n_products", 1, 0).over(Window.partitionBy("prefix").orderBy("stamp")))
+    )
+    return (
+        runs.join(counts, list(RUN), "left")
+        .selectExpr(
+            *RUN,
+            "prev_stamp",
+            "n_products",
+            "n_big",
+            "n_products - n_shared AS n_new",
+            "n_changed",
+            "n_before - n_shared AS n_removed",
+        )
+        .fillna(0)
     )
-    return runs.select(*RUN, "prev_stamp").join(counted, list(RUN), "left").fillna(0, list(counts))
 
 
 def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:

@@ -8,8 +8,8 @@ last. The observations behind the versions are kept, so that a late snapshot can
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogwatch.operators.snapshots import observations, snapshot_sequence
-from catalogwatch.sources.schemas import PLACE, RUN
+from catalogwatch.operators.snapshots import PLACE_NUMBER, snapshot_sequence
+from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import materialize
 
@@ -17,6 +17,7 @@ OBSERVATIONS = Table("observations")
 SNAPSHOTS = Table("snapshots")
 VERSIONS = Table("versions", key=("prefix",), listed_in=SNAPSHOTS.name)
 
+_PRODUCT = ("prefix", "product_id")
 _PRICES = ("list_price", "sale_price")
 
 
@@ -26,22 +27,25 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     What lies before a listing's earliest snapshot in the load cannot change: its stored versions are
     cut off there, and only the observations from there on are laid behind them.
     """
-    seen, snapshots = load.select(*PLACE, "product_id", *_PRICES), load.select(*RUN).distinct()
-    loaded = observations(seen, "page_idx", "pos", *_PRICES)
-    all_snapshots = snapshots
+    # Rows without an id stay, as one per snapshot, because their snapshot ends versions too.
+    firsts = [F.expr(f"min_by({price}, {PLACE_NUMBER}) AS {price}") for price in _PRICES]
+    loaded = load.groupBy("product_id", *RUN).agg(F.expr(f"min({PLACE_NUMBER}) AS place"), *firsts)
+    seen = loaded = materialize(loaded, "observations")
+    known = snapshots = loaded.select(*RUN).distinct()
     has_versions = store.has(VERSIONS.name)
     if has_versions:
         seen = seen.unionByName(store.read(OBSERVATIONS.name))
-        all_snapshots = snapshots.unionByName(store.read(SNAPSHOTS.name))
+        known = known.unionByName(store.read(SNAPSHOTS.name))
 
-    starts = snapshots.groupBy("prefix").agg(F.min("stamp").alias("since"))
-    timeline = materialize(snapshot_sequence(all_snapshots).join(starts, "prefix"), "timeline")
-    reopened = timeline.where("stamp >= since").select(*RUN, "next_stamp")
-    segments = observations(seen.join(reopened, list(RUN)), "next_stamp", *_PRICES).selectExpr(
-        "prefix", "product_id", "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots"
+    starts = loaded.groupBy("prefix").agg(F.min("stamp").alias("since"))
+    timeline = materialize(snapshot_sequence(known).join(starts, "prefix"), "timeline")
+    segments = (
+        seen.where("product_id IS NOT NULL")
+        .join(timeline.where("stamp >= since"), list(RUN))
+        .selectExpr(*_PRODUCT, "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots", "place")
     )
     if has_versions:
-        segments = segments.unionByName(_settled_parts(store.read(VERSIONS.name), timeline))
+        segments = segments.unionByName(_settled_parts(store.read(VERSIONS.name), timeline), allowMissingColumns=True)
     store.publish({VERSIONS: _join_segments(segments), OBSERVATIONS: loaded, SNAPSHOTS: snapshots}, label)
 
 
@@ -52,8 +56,7 @@ def _settled_parts(versions: DataFrame, timeline: DataFrame) -> DataFrame:
         "prefix", F.col("stamp").alias("valid_from"), "since", F.row_number().over(to_the_cut).alias("n_settled")
     )
     return versions.join(settled, ["prefix", "valid_from"]).selectExpr(
-        "prefix",
-        "product_id",
+        *_PRODUCT,
         "valid_from",
         "least(valid_to, since) AS valid_to",
         *_PRICES,
@@ -62,17 +65,24 @@ def _settled_parts(versions: DataFrame, timeline: DataFrame) -> DataFrame:
 
 
 def _join_segments(segments: DataFrame) -> DataFrame:
-    """Fuse a product's adjoining intervals of equal prices."""
-    in_time = Window.partitionBy("product_id", "prefix").orderBy("valid_from")
-    start, end = (F.struct(F.col(edge).alias("edge"), *_PRICES) for edge in ("valid_from", "valid_to"))
+    """Fuse a product's adjoining intervals of equal prices.
+
+    A snapshot that came in several loads may show a product in each; its first place counts.
+    """
+    in_time = Window.partitionBy("product_id", "prefix").orderBy("valid_from", "place")
+    continues = F.lag("valid_to").over(in_time).eqNullSafe(F.col("valid_from"))
+    for price in _PRICES:
+        continues &= F.lag(price).over(in_time).eqNullSafe(F.col(price))
     return (
-        segments.withColumn("opens", ~F.lag(end).over(in_time).eqNullSafe(start))
+        segments.withColumn("is_repeat", F.lag("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
+        .where("NOT is_repeat")
+        .withColumn("opens", ~continues)
         .withColumn("version", F.count_if("opens").over(in_time))
-        .groupBy("product_id", "prefix", "version")
+        .groupBy(*_PRODUCT, "version")
         .agg(
             F.min("valid_from").alias("valid_from"),
             *(F.max_by(column, "valid_from").alias(column) for column in ("valid_to", *_PRICES)),
             F.sum("n_snapshots").alias("n_snapshots"),
         )
-        .selectExpr(*segments.columns)
+        .drop("version")
     )

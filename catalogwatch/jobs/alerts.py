@@ -1,11 +1,13 @@
 """Replaying a whole history for watchlist alerts, as when subscribers are added."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from catalogwatch.operators.diff import STRICT_RULE, diff_history
+from catalogwatch.operators.diff import STRICT_RULE, compare_snapshots, history_pairs
 from catalogwatch.operators.watchlists import ALERT_COLUMNS, alert_candidates, exact_hits, number_alerts
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.sources.workspace import materialize
 
 ALERTS = Table("alerts")
 
@@ -15,7 +17,11 @@ def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
 
     A subscriber hears of a run once: runs for which a watchlist already has alerts are skipped.
     """
-    differences = diff_history(tables.snapshot_rows, STRICT_RULE, ALERT_COLUMNS)
+    rows = tables.snapshot_rows.withColumn("product", F.expr("nvl(product_id, '')"))
+    # Few products are ever discounted enough to interest anyone, and only those need comparing.
+    of_interest = materialize(exact_hits(rows, tables.watchlists).select("prefix", "product").distinct(), "watched")
+    watched = rows.join(of_interest, ["prefix", "product"], "left_semi")
+    differences = compare_snapshots(watched, history_pairs(rows, STRICT_RULE), STRICT_RULE, ALERT_COLUMNS)
     hits = exact_hits(alert_candidates(differences), tables.watchlists)
     if store.has(ALERTS.name):
         reported = store.read(ALERTS.name).select("watchlist_id", "stamp").distinct()

@@ -31,7 +31,7 @@ def run_raw_listings(
 ) -> DataFrame:
     """Publish the cards of the pending runs of all or the named categories; return the summaries.
 
-    Trouble is data here, not an exception: a category whose pages fail or cannot be parsed gets its
+    Trouble is data here, not an exception: a category whose pages fail or make no sense gets its
     ``stop_reason`` and whatever cards it had, and the others are unaffected. ``n_mentions`` counts
     the cards whose price text spells out ``percent``.
     """

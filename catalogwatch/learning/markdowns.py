@@ -53,7 +53,7 @@ def price_situations(rows: DataFrame) -> DataFrame:
             "product_id",
             "held_out",
             F.when(is_seen_next, price - F.lead(price).over(timeline) > ONE_CENT).alias("was_cut"),
-            F.coalesce(normalize_label("brand"), F.lit("")).alias("brand"),
+            normalize_label("brand").alias("brand"),
             F.expr(f"pmod(hash(product_id), {FOLDS}) AS fold"),
             F.round(10 - 10 * price / F.max(F.greatest("list_price", price)).over(timeline)).alias("depth"),
             "last_move",

@@ -5,12 +5,13 @@ holds exactly one link target, a price and some other text, of which the longest
 element votes by its *signature*, its tag and classes written as a CSS selector.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.fetches import HTML_RUNNERS, is_delivered
-from catalogwatch.functions.markup import Field, Page, attribute, read_elements
+from catalogwatch.functions.markup import Field, Pages, attribute, decode_text, of_tag, read_elements, together
 from catalogwatch.functions.prices import parse_price
 from catalogwatch.functions.text import squeeze
 from catalogwatch.functions.urls import host_of, resolve_link
@@ -27,31 +28,45 @@ MIN_VOTE_SHARE = 0.6
 _AMOUNT = r"\$ ?[0-9][0-9.,]*|[0-9][0-9.,]* ?\$"
 
 
-def _ancestry(page: Page, element: int) -> list[tuple[int, str]]:
-    """The number and signature of an element and its nearest ancestors, innermost first."""
-    path = []
-    while element and len(path) <= CARD_DEPTH:
-        name, _, labels, _ = page.tags[element]
-        path.append((element, name + "".join(sorted(labels - {name}))))
-        element = page.parents[element]
-    return path
+def _numbers_in_page(pages: Pages, numbers: np.ndarray) -> pa.Array:
+    return pa.array(numbers - pages.roots[pages.roots.searchsorted(numbers, "right") - 1])
 
 
-def _content_holders(page: Page) -> list[int]:
-    return [each for each, tag in page.tags.items() if each and (tag[0] == "a" or page.own_text(each))]
+_ANCESTOR = together(
+    element=Field(_numbers_in_page, pa.int64()),
+    signature=of_tag(lambda tag: ".".join([tag.name, *sorted((tag.attributes or {}).get("class", "").split())])),
+)
+
+
+def _texts_and_links(pages: Pages) -> np.ndarray:
+    return np.flatnonzero(np.array([bool(node.strip()) for node in pages.nodes]) | pages.matching("a[href]"))
+
+
+def _node_texts(pages: Pages, nodes: np.ndarray) -> pa.Array:
+    return pa.array([decode_text(pages.nodes[node]) for node in nodes.tolist()], pa.string())
+
+
+def _paths(pages: Pages, nodes: np.ndarray) -> pa.Array:
+    """The element that holds each node, and its nearest ancestors, innermost first."""
+    levels = [pages.owners[nodes]]
+    for _ in range(CARD_DEPTH):
+        levels.append(pages.parents(levels[-1]))
+    offsets = pa.array(np.arange(len(nodes) + 1) * len(levels), pa.int32())
+    return pa.ListArray.from_arrays(offsets, _ANCESTOR.read(pages, np.stack(levels, axis=1).ravel()))
 
 
 _FIELDS = {
-    "text": Field(Page.own_text),
+    "node": Field(_numbers_in_page, pa.int64()),
+    "text": Field(_node_texts),
     "href": attribute("href"),
-    "path": Field(_ancestry, pa.list_(pa.struct({"element": pa.int32(), "signature": pa.string()}))),
+    "path": Field(_paths, pa.list_(_ANCESTOR.kind)),
 }
 
 
 def page_contents(fetches: DataFrame) -> DataFrame:
-    """One row per element of the listing pages that holds text or a link.
+    """One row per text and link of the listing pages.
 
-    ``holder`` is a selector for it, which includes its parent if only that has a class.
+    ``holder`` is a selector for its element, which includes its parent if only that has a class.
     """
     pages = spread(fetches.where(F.col("runner").isin(*HTML_RUNNERS) & is_delivered()))
     holder = """
@@ -59,13 +74,13 @@ def page_contents(fetches: DataFrame) -> DataFrame:
            path[0].signature,
            concat_ws(' ', get(path, 1).signature, path[0].signature)) AS holder"""
     contents = (
-        pages.select("fetch_id", "runner", "url", F.inline(read_elements("html", _content_holders, _FIELDS)))
+        pages.select("fetch_id", "runner", "url", F.inline(read_elements("html", _texts_and_links, _FIELDS)))
         .withColumn("text", squeeze("text"))
         .select(
             host_of("url").alias("site"),
             "runner",
             "fetch_id",
-            F.expr("path[0].element AS element"),
+            "node",
             F.expr(holder),
             F.expr(f"slice(path, 2, {CARD_DEPTH}) AS ancestors"),
             "text",
@@ -82,6 +97,7 @@ def _card_selectors(contents: DataFrame) -> DataFrame:
     return (
         contents.withColumn("link", F.when(F.isnotnull("link"), F.xxhash64("link")))
         .selectExpr("*", "inline(ancestors) AS (card, card_selector)")
+        .where("card > 0")
         .groupBy(*LAYOUT, "card_selector", "fetch_id", "card")
         .agg(F.expr(f"nvl({is_card}, false) AS is_card"))
         .groupBy(*LAYOUT, "card_selector")
@@ -93,7 +109,7 @@ def _card_selectors(contents: DataFrame) -> DataFrame:
 
 
 def _in_cards(contents: DataFrame, selectors: DataFrame) -> DataFrame:
-    card = F.expr("get(filter(ancestors, each -> each.signature = card_selector), 0).element")
+    card = F.expr("get(ancestors.element, int(array_position(ancestors.signature, card_selector)) - 1)")
     return contents.join(selectors, list(LAYOUT)).withColumn("card", card).where("card IS NOT NULL")
 
 
@@ -143,8 +159,8 @@ def extract_with_selectors(contents: DataFrame, selectors: DataFrame) -> DataFra
         .withColumn("price", F.when(F.expr(held_by("price_selector")), parse_price("amount")))
         .groupBy("fetch_id", "card")
         .agg(
-            F.expr(f"min_by(text, element) FILTER (WHERE text != '' AND {held_by('name_selector')}) AS name"),
-            F.expr("min_by(link, element) FILTER (WHERE link IS NOT NULL) AS enlace"),
+            F.expr(f"min_by(text, node) FILTER (WHERE text != '' AND {held_by('name_selector')}) AS name"),
+            F.expr("min_by(link, node) FILTER (WHERE link IS NOT NULL) AS enlace"),
             F.expr("min(price) AS min_price"),
             F.expr("max(price) AS max_price"),
         )

@@ -43,6 +43,9 @@ class DiffRule:
         """Per compared column, whether it changed from ``<column>_old`` to ``<column>_new``."""
         return {name: test(F.col(f"{name}_old"), F.col(f"{name}_new")) for name, test in self.tests.items()}
 
+    def is_changed(self) -> Column:
+        return reduce(or_, self.changes().values())
+
 
 def _discount_differs(old: Column, new: Column) -> Column:
     missing = F.lit(-1.0)
@@ -100,6 +103,11 @@ def pair_with_previous(sizes: DataFrame, rule: DiffRule) -> DataFrame:
     )
 
 
+def history_pairs(rows: DataFrame, rule: DiffRule) -> DataFrame:
+    """Every snapshot of a history, paired with the one before it."""
+    return materialize(pair_with_previous(snapshot_sizes(rows), rule), "pairs")
+
+
 def both_sides(rows: DataFrame, pairs: DataFrame, *pair_columns: str) -> tuple[DataFrame, DataFrame]:
     """The rows of each pair's previous and current snapshot, both under the current ``stamp``."""
     pairs = pairs.select(*RUN, "prev_stamp", *pair_columns)
@@ -177,8 +185,7 @@ def compare_snapshots(
 
 def diff_history(rows: DataFrame, rule: DiffRule, columns: Sequence[str] = (), null_keys: str = "match") -> DataFrame:
     """Compare every snapshot of a history with the one before it; a first snapshot is all NEW."""
-    pairs = materialize(pair_with_previous(snapshot_sizes(rows), rule), "pairs")
-    return compare_snapshots(rows, pairs, rule, columns, null_keys)
+    return compare_snapshots(rows, history_pairs(rows, rule), rule, columns, null_keys)
 
 
 def side_by_side(*columns: str) -> list[str]:
@@ -200,7 +207,7 @@ def compare_products(products: DataFrame, pairs: DataFrame, rule: DiffRule) -> D
     change_type = (
         F.when(F.isnull("in_old"), "NEW")
         .when(F.isnull("in_new"), "REMOVED")
-        .when(reduce(or_, rule.changes().values()), "CHANGED")
+        .when(rule.is_changed(), "CHANGED")
         .otherwise("SAME")
     )
     return old.join(new, ["product_key", *RUN], "full").withColumn("change_type", change_type).drop("in_old", "in_new")
@@ -230,7 +237,7 @@ def key_audit(rows: DataFrame, rule: DiffRule = OFFSET_RULE) -> DataFrame:
     Pairs are counted by multiplying row counts, never formed, so this is cheap even where null or
     repeated keys would make the comparison itself explode.
     """
-    pairs = materialize(pair_with_previous(snapshot_sizes(rows), rule).where("prev_stamp IS NOT NULL"), "pairs")
+    pairs = history_pairs(rows, rule).where("prev_stamp IS NOT NULL")
     old, new = both_sides(distinct_rows(rows, "product_id", rule.fallback_key), pairs, "key_col")
     comparison = [*RUN, "prev_stamp", "key_col"]
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
-from catalogwatch.functions.text import normalize_label
+from catalogwatch.functions.text import has_text, normalize_label
 from catalogwatch.sources.schemas import PLACE, RUN
 
 # A row's place in its snapshot as one number, ordered by page and then by position.
@@ -97,11 +97,11 @@ def brand_totals(rows: DataFrame, **sums: str) -> DataFrame:
     Rows are summed per spelling first, so each spelling is normalised once.
     """
     return (
-        rows.groupBy("brand")
+        rows.where(has_text("brand"))
+        .groupBy("brand")
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
         .groupBy(normalize_label("brand").alias("brand"))
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .where("brand != ''")
     )
 
 
