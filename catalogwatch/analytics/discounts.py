@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.prices import BIG_DISCOUNT, DISCOUNT_BANDS, ONE_CENT, discount_band
 from catalogwatch.functions.products import is_out_of_stock, regular_price
 from catalogwatch.functions.text import non_empty, normalize_label, strip
-from catalogwatch.functions.times import MICROS_PER_DAY, epoch_micros, month_of
+from catalogwatch.functions.times import MICROS_PER_DAY, epoch_micros, month_of, month_start
 from catalogwatch.operators.intervals import with_interval_minimum
 from catalogwatch.operators.ordering import exact_medians
 from catalogwatch.operators.snapshots import (
@@ -155,7 +155,7 @@ def brand_rollup(rows: DataFrame, listings: DataFrame) -> DataFrame:
     sums = ("n_observations", "n_discounted", "n_big", "discounts")
     products = (
         with_site(observations(rows, "brand", "discount_pct"), listings)
-        .groupBy(F.expr("trunc(date(stamp), 'month') AS month"), "site", "brand", "product_id")
+        .groupBy(month_start("stamp").alias("month"), "site", "brand", "product_id")
         .agg(
             F.expr("count(*) AS n_observations"),
             F.expr("count_if(discount_pct > 0) AS n_discounted"),

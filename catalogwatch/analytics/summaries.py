@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.text import has_text, normalize_label
-from catalogwatch.functions.times import month_of
+from catalogwatch.functions.times import month_of, month_start
 from catalogwatch.operators.snapshots import brand_totals, distinct_rows, with_site
 from catalogwatch.sources.store import Store, Table
 
@@ -27,7 +27,7 @@ def add_product_sketches(rows: DataFrame, listings: DataFrame, store: Store) ->
     product = F.concat_ws("/", "site", "product_id")
     sketches = (
         with_site(rows.where(F.isnotnull("product_id") & has_text("brand")), listings)
-        .select("brand", F.expr("trunc(date(stamp), 'month') AS month"), F.xxhash64(product).alias("product"))
+        .select("brand", month_start("stamp").alias("month"), F.xxhash64(product).alias("product"))
         .distinct()
         .groupBy(normalize_label("brand").alias("brand"), month_of("month").alias("month"))
         .agg(F.theta_sketch_agg("product", SKETCH_BITS).alias("sketch"))
@@ -50,7 +50,7 @@ def price_points(rows: DataFrame) -> DataFrame:
     points = F.percentile_approx("sale_price", list(PRICE_POINTS.values()), QUANTILE_ACCURACY)
     return (
         distinct_rows(rows.where("sale_price > 0"), "category", "sale_price")
-        .groupBy(F.expr("nvl(category, '') AS category"), F.expr("trunc(date(stamp), 'month') AS month"))
+        .groupBy(F.expr("nvl(category, '') AS category"), month_start("stamp").alias("month"))
         .agg(F.expr("count(*) AS n_rows"), points.alias("points"))
         .select(
             "category",

@@ -60,6 +60,11 @@ def parse_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read_price_texts(CrawlTables(spark, data_dir).raw_snapshot_rows)
 
 
+def raw_discount_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored raw snapshot, the cards that mention 50% and those that state 50% or more."""
+    return raw.discount_mentions(CrawlTables(spark, data_dir).raw_snapshot_rows)
+
+
 def infer_product_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender of every stored product row, and what it is based on."""
     tables = CrawlTables(spark, data_dir)

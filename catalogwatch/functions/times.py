@@ -27,6 +27,11 @@ def week_of(timestamp: ColumnOrName) -> Column:
     return F.trunc(day_of(timestamp), "week")
 
 
+def month_start(timestamp: ColumnOrName) -> Column:
+    """The first day of the timestamp's month: much cheaper to group by than :func:`month_of`."""
+    return F.trunc(day_of(timestamp), "month")
+
+
 def month_of(timestamp: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring(day_of(timestamp).cast("string"), 1, 7)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.products import product_key
-from catalogwatch.functions.times import month_of
+from catalogwatch.functions.times import month_start
 from catalogwatch.history.loads import in_months
 from catalogwatch.operators.diff import OFFSET_RULE
 from catalogwatch.operators.snapshots import keyed_products, stored_product_runs
@@ -14,7 +14,7 @@ from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize
 
-SUMMARIES = Table("run_summaries")
+SUMMARIES = Table("run_summaries", key=RUN)
 
 
 def with_baselines(runs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -74,16 +74,20 @@ def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
 def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:
     """Summarise every stored run, one commit per month, and return all summaries.
 
-    A month's commit records it as finished, so a restart does only the others.
+    A month's commit records it as finished, so a restart does only the others, and those that have gained
+    runs or snapshots since.
     """
     rows = tables.snapshot_rows
     runs = materialize(with_baselines(stored_product_runs(tables.crawl_runs, tables.listings), rows), "baselines")
-    months = runs.groupBy(month_of("stamp")).agg(month_of(F.min(F.least("prev_stamp", "stamp"))))
-    finished = set(store.labels())
-    for month, earliest in sorted(months.collect()):
-        if f"month-{month}" not in finished:
-            summaries = summarize(
-                runs.where(in_months("stamp", month, month)), rows.where(in_months("stamp", earliest, month))
-            )
-            store.publish({SUMMARIES: summaries}, f"month-{month}")
+    months = runs.groupBy(month_start("stamp")).agg(
+        month_start(F.min(F.least("prev_stamp", "stamp"))), F.expr("count(*) + count_if(has_products)")
+    )
+    finished, n_so_far = set(store.labels()), 0
+    for month, earliest, size in sorted(months.collect()):
+        # A month's baselines lie in earlier months, so their growth reopens it too.
+        n_so_far += size
+        label = f"month-{month:%Y-%m}-{n_so_far}"
+        if label not in finished:
+            its_runs, its_rows = runs.where(in_months("stamp", month, month)), rows.where(in_months("stamp", earliest, month))
+            store.publish({SUMMARIES: summarize(its_runs, its_rows)}, label)
     return store.read(SUMMARIES.name) if store.has(SUMMARIES.name) else summarize(runs, rows)

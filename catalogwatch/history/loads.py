@@ -1,31 +1,32 @@
 """Cutting the history into the loads in which it arrived."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.functions.times import month_of
+from catalogwatch.functions.times import month_start
 from catalogwatch.sources.store import Store
 
 
-def in_months(timestamp: str, first: str, last: str) -> Column:
-    """Whether a timestamp lies in the ``yyyy-MM`` months ``first`` to ``last``, as a range for the scan."""
-    return F.expr(
-        f"{timestamp} >= TIMESTAMP_NTZ '{first}-01' AND {timestamp} < TIMESTAMP_NTZ '{last}-01' + INTERVAL 1 MONTH"
-    )
+def in_months(timestamp: str, first: date, last: date) -> Column:
+    """Whether a timestamp lies in the months that start from ``first`` to ``last``, as a range for the scan."""
+    return F.expr(f"{timestamp} >= TIMESTAMP_NTZ '{first}' AND {timestamp} < TIMESTAMP_NTZ '{last}' + INTERVAL 1 MONTH")
 
 
 def merge_monthly_loads(rows: DataFrame, store: Store, merge: Callable[[DataFrame, Store, str], None]) -> None:
     """Call ``merge(load, store, label)`` for each calendar month of ``loaded_at``, oldest first.
 
-    A merge commits under its label, which records the load as merged, so after a stop this resumes
-    with the first month that is missing. Rows that arrive in a recorded month need a merge of their own.
+    A merge commits under its label, which records the load as merged, so after a stop this resumes with
+    the first one that is missing. The label includes the load's size: a month that has grown since is
+    merged again, which must change nothing for the rows that it had before.
     """
     merged = set(store.labels())
-    months = sorted(month for (month,) in rows.select(month_of("loaded_at")).distinct().collect())
-    if not months and not merged:
+    loads = sorted(rows.groupBy(month_start("loaded_at")).count().collect())
+    if not loads and not merged:
         merge(rows, store, "empty")
-    for month in months:
-        if f"load-{month}" not in merged:
-            merge(rows.where(in_months("loaded_at", month, month)), store, f"load-{month}")
+    for month, size in loads:
+        label = f"load-{month:%Y-%m}-{size}"
+        if label not in merged:
+            merge(rows.where(in_months("loaded_at", month, month)), store, label)

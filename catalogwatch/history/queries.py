@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogwatch.history import backfill, catalog, export, files, monthly, validation, versions
-from catalogwatch.history.loads import merge_monthly_loads
+from catalogwatch.history import backfill, files, monthly, upkeep
 from catalogwatch.operators.snapshots import on_display
 from catalogwatch.sources.schemas import PLACE
 from catalogwatch.sources.store import scratch_store
@@ -12,9 +11,7 @@ from catalogwatch.sources.tables import CrawlTables
 
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that break a rule which comparisons rely on, with the reasons."""
-    # Read as stored: a declared schema would pass a missing column off as nulls.
-    rows = spark.read.parquet(CrawlTables(spark, data_dir).path("snapshot_rows"))
-    quarantine = validation.validate_rows(rows, scratch_store(spark, "validation"))
+    quarantine = upkeep.validate_history(CrawlTables(spark, data_dir), scratch_store(spark, "validation"))
     return quarantine.select(*PLACE, "product_id", "reasons")
 
 
@@ -28,21 +25,17 @@ def publish_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's newest snapshot, as read back from its CSV export."""
-    return export.export_latest(CrawlTables(spark, data_dir).snapshot_rows, scratch_store(spark, "export"))
+    return upkeep.export_history(CrawlTables(spark, data_dir), scratch_store(spark, "export"))
 
 
 def upsert_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue after merging the history into it, one monthly load at a time."""
-    store = scratch_store(spark, "catalog")
-    merge_monthly_loads(CrawlTables(spark, data_dir).snapshot_rows, store, catalog.merge_into_catalog)
-    return catalog.read_catalog(store)
+    return upkeep.update_catalog(CrawlTables(spark, data_dir), scratch_store(spark, "catalog"))
 
 
 def merge_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price versions after merging the history into them, one monthly load at a time."""
-    store = scratch_store(spark, "price-versions")
-    merge_monthly_loads(CrawlTables(spark, data_dir).snapshot_rows, store, versions.merge_into_versions)
-    return store.read(versions.VERSIONS.name)
+    return upkeep.update_versions(CrawlTables(spark, data_dir), scratch_store(spark, "price-versions"))
 
 
 def backfill_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def run_category_group(
     paging: Paging = Paging(),
     big_discount: float = BIG_DISCOUNT,
 ) -> DataFrame:
-    """Like :func:`run_offset_catalog` for a ``group`` of categories, or for one ``category`` of it.
+    """Publish the pending runs of a ``group`` of categories, or of one ``category`` of it; return the summaries.
 
     A product without a category gets its listing's, in the history and in every report table.
     """
@@ -156,7 +156,7 @@ def brand_hits(report: Report, watchlists: DataFrame) -> DataFrame:
 def run_brand_alerts(
     tables: CrawlTables, store: Store, category: str | None = None, paging: Paging = Paging()
 ) -> DataFrame:
-    """Like :func:`run_offset_catalog`, and raise alerts on watched terms.
+    """Publish the pending runs of one category, or of all, and raise alerts on watched terms.
 
     The hits go to ``hits`` and, for mailing, to ``hits_csv``; ``alert_counts`` has their number per
     run, category and change type.

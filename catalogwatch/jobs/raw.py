@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.extraction.raw import CARD_COLUMNS, RAW_PAGES, mentions_percent, raw_cards
+from catalogwatch.extraction.raw import CARD_COLUMNS, MENTIONED_PERCENT, RAW_PAGES, mentions_percent, raw_cards
 from catalogwatch.history.monthly import filed_by_month
 from catalogwatch.jobs.backlog import Backlog
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
@@ -19,7 +19,6 @@ from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 
 RUNNER = "raw"
-MENTIONED_PERCENT = 50
 
 
 def run_raw_listings(

@@ -1,13 +1,13 @@
 """Learning a product's category and usual price from the words that describe it.
 
 Products whose id ends in 0 or 5 are held out: they are scored like the others but never trained on,
-so the quality that is reported on them is honest. Words are hashed into a fixed number of features,
-which bounds the size of a model whatever the vocabulary.
+so the quality that is reported on them is honest. A model knows only the most frequent words,
+which bounds its size however large the catalogue is.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,8 @@ from catalogwatch.learning.outcome import Outcome
 from catalogwatch.operators.snapshots import site_products
 from catalogwatch.sources.workspace import materialize
 
-CATEGORY_FEATURES = 2**14
-PRICE_FEATURES = 2**16
-
-# The classifier holds a weight per category and feature, so it learns the most frequent categories only.
+# The classifier holds a weight per term and category, so it learns the most frequent of each.
+MAX_TERMS = 2**15
 MAX_CATEGORIES = 1000
 
 # How many products' worth of evidence a word needs before half its effect on the price is believed.
@@ -39,9 +37,15 @@ def described_products(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _terms(*labels: str) -> Column:
-    """The words of the name, and each of the ``labels`` columns as one term."""
+    """The words of the name, each of the ``labels`` columns as one term, and a term that all products have."""
     whole = (F.concat_ws(":", F.lit(label), normalize_label(label)) for label in labels)
-    return F.concat(words("name"), F.array(*whole))
+    return F.concat(words("name"), F.array(*whole, F.lit("")))
+
+
+def _vocabulary(training: DataFrame, size: int) -> CountVectorizerModel:
+    """Terms that fewer than three products have are model numbers and the like, and teach nothing."""
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=min(size, 3))
+    return counter.fit(training)
 
 
 def learn_categories(products: DataFrame, model_path: str) -> Outcome:
@@ -52,11 +56,12 @@ def learn_categories(products: DataFrame, model_path: str) -> Outcome:
     if not categories:
         return Outcome(products.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=CATEGORY_FEATURES, binary=True)
+    vocabulary = _vocabulary(training, sum(row["count"] for row in frequent))
     labels = StringIndexerModel.from_labels(categories, "category", "label", handleInvalid="skip")
-    classifier = NaiveBayes(smoothing=0.1).fit(hashing.transform(labels.transform(training)))
+    # The complement form is not swayed by large categories, and is fitted in one pass over exact counts.
+    classifier = NaiveBayes(modelType="complement").fit(vocabulary.transform(labels.transform(training)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
-    PipelineModel([hashing, classifier, naming]).save(model_path)
+    PipelineModel([vocabulary, classifier, naming]).save(model_path)
 
     scored = predict_categories(products, model_path)
     quality = scored.where("held_out").selectExpr(
@@ -83,9 +88,9 @@ def learn_prices(products: DataFrame, model_path: str) -> Outcome:
     if not size:
         return Outcome(products.selectExpr("*", "double(NULL) AS predicted_price"), {})
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=PRICE_FEATURES, binary=True)
+    vocabulary = _vocabulary(training, size)
     ridge = LinearRegression(regParam=PRICE_SHRINKAGE / size, standardization=False, solver="l-bfgs", maxIter=25)
-    PipelineModel([hashing, ridge.fit(hashing.transform(training))]).save(model_path)
+    PipelineModel([vocabulary, ridge.fit(vocabulary.transform(training))]).save(model_path)
 
     scored = predict_prices(products, model_path)
     quality = scored.where("held_out").selectExpr(

@@ -44,6 +44,28 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def size_fallbacks(fetches: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per site and page size, how often a retry with that size rescued an offset page, and at what cost.
+
+    ``n_unread`` counts the positions by which the rescued pages fell short of their listing's page size.
+    """
+    attempts = judged_attempts(fetches.where("runner = 'offset'").withColumn("html", F.lit("")))
+    winners = resolve_attempts(attempts).where("outcome = 'ok'").selectExpr("fetch_id", "true AS won")
+    return (
+        attempts.where("attempt > 1")
+        .select("fetch_id", "prefix", "page_size")
+        .distinct()
+        .join(winners, "fetch_id", "left")
+        .join(listings.selectExpr("prefix", "site", "page_size AS usual_size"), "prefix")
+        .groupBy("site", "page_size")
+        .agg(
+            F.expr("count(*) AS n_retries"),
+            F.expr("count(won) AS n_rescued"),
+            F.expr("sum(if(won, greatest(usual_size - page_size, 0), 0)) AS n_unread"),
+        )
+    )
+
+
 def browser_attempts(fetches: DataFrame) -> DataFrame:
     """The page loads of the runners that use a browser."""
     return fetches.where(F.col("runner").isin(*BROWSER_RUNNERS))

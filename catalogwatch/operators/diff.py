@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from catalogwatch.errors import Refused
 from catalogwatch.functions.prices import moved, moved_or_toggled
 from catalogwatch.functions.text import non_empty
-from catalogwatch.functions.times import month_of
+from catalogwatch.functions.times import month_of, month_start
 from catalogwatch.operators import joins
 from catalogwatch.operators.snapshots import distinct_rows, first_rows, keyed_products
 from catalogwatch.sources.schemas import RUN
@@ -216,7 +216,7 @@ def compare_products(products: DataFrame, pairs: DataFrame, rule: DiffRule) -> D
 def diff_month_ends(rows: DataFrame) -> DataFrame:
     """Compare each listing's last snapshot of a month with the closing one before it, however old."""
     closing = (
-        rows.groupBy("prefix", F.expr("trunc(date(stamp), 'month')"))
+        rows.groupBy("prefix", month_start("stamp"))
         .agg(F.max("stamp").alias("stamp"))
         .select(*RUN, F.lag("stamp").over(Window.partitionBy("prefix").orderBy("stamp")).alias("prev_stamp"))
     )

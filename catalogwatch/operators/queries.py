@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogwatch.extraction.raw import as_product_rows
 from catalogwatch.operators import attempts, diff, pagination, watchlists
+from catalogwatch.operators.snapshots import distinct_rows, keyed_products, snapshot_sequence
 from catalogwatch.sources.schemas import PRICES, RUN
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.sources.workspace import materialize
 
 _DIFFERENCE = (*RUN, "prev_stamp", "change_type", "diff_key")
 
@@ -25,6 +28,12 @@ def page_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.coverage_gaps(CrawlTables(spark, data_dir).page_fetches)
 
 
+def page_size_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often retrying with a smaller page rescued an offset page, and how much it left unread."""
+    tables = CrawlTables(spark, data_dir)
+    return attempts.size_fallbacks(tables.page_fetches, tables.listings)
+
+
 def browser_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each browser page showed products, a block, the end of the results or nothing."""
     tables = CrawlTables(spark, data_dir)
@@ -74,6 +83,23 @@ def diff_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.selectExpr(*_DIFFERENCE, "changed_fields", *diff.side_by_side(*diff.STRICT_RULE.tests))
 
 
+def diff_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences between successive raw snapshots, by each product's first card and its price text."""
+    products = keyed_products(as_product_rows(CrawlTables(spark, data_dir).raw_snapshot_rows), *diff.PRICE_RULE.tests)
+    products = materialize(products, "raw-products")
+    differences = diff.compare_products(products, snapshot_sequence(products), diff.PRICE_RULE)
+    return differences.where("change_type != 'SAME'").select(
+        *RUN, "change_type", "product_key", *diff.side_by_side(*diff.PRICE_RULE.tests)
+    )
+
+
+def previous_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row's discount beside the one that the product had in the snapshot before."""
+    rows = CrawlTables(spark, data_dir).snapshot_rows
+    discounts = distinct_rows(rows, "product_id", "sku", "discount_pct")
+    return diff.with_previous_discount(discounts, diff.history_pairs(rows, diff.SEARCH_RULE))
+
+
 def diff_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each product from one month's last snapshot to the next month's."""
     return diff.diff_month_ends(CrawlTables(spark, data_dir).snapshot_rows)

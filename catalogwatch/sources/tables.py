@@ -38,7 +38,8 @@ class CrawlTables:
             raise Refused(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self._data_dir = data_dir
-        self._frames = frames
+        self._given = frames
+        self._frames = dict(frames)
         self._prefixes: list[str] | None = None
 
     def path(self, name: str) -> str:
@@ -54,13 +55,17 @@ class CrawlTables:
             return frame.where(F.col("prefix").isin(self._prefixes))
         return frame
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that it really has; the declared schema passes missing ones off as null."""
+        return self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
+
     def narrowed_to(self, listings: DataFrame) -> "CrawlTables":
         """The same tables for a selection of the listings.
 
         A small selection is pushed into the scans, so that other listings' pages are not even
         parsed. With a large one, jobs drop the other listings' rows when they join.
         """
-        narrowed = CrawlTables(self.spark, self._data_dir, **{**self._frames, "listings": listings})
+        narrowed = CrawlTables(self.spark, self._data_dir, **{**self._given, "listings": listings})
         selected = listings.select("prefix").take(MAX_PREFIXES_IN_FILTER + 1)
         if len(selected) <= MAX_PREFIXES_IN_FILTER:
             narrowed._prefixes = [row.prefix for row in selected]

@@ -1,5 +1,6 @@
 """Reading crawl tables as streams: live from a folder, or replayed from what is stored."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ _MEGABYTE = 1024 * 1024
 # Input per state partition: at least so much for a further core, and at most so much in any case.
 _LEAST_BYTES, _MOST_BYTES = _MEGABYTE, 256 * _MEGABYTE
 
+_starting = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The stream of a crawl table's Parquet files as they appear below ``folder``."""
@@ -52,7 +55,7 @@ def replay(job: Callable[..., DataStreamWriter], *recordings: Recording, batches
         reader = spark.readStream.schema(recording.rows.schema).option("recursiveFileLookup", "true")
         streams.append(reader.parquet(f"{root}/arrived/{number}"))
 
-    with _state_partitions_for(spark, files.size_of(root)):
+    with _starting, _state_partitions_for(spark, files.size_of(root)):
         query = job(*streams).start()
     try:
         for batch in range(batches):

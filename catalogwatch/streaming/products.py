@@ -41,20 +41,23 @@ def first_appearances(tiles: DataFrame, store: Store) -> DataStreamWriter:
     return upsert_updates(firsts, store, KEPT_TILES)
 
 
-def catalog_runs(fetches: DataFrame, tables: CrawlTables, store: Store) -> DataStreamWriter:
+def catalog_runs(
+    fetches: DataFrame, listings: DataFrame, crawl_runs: DataFrame, stored_rows: DataFrame, store: Store
+) -> DataStreamWriter:
     """Run the offset job continuously, keeping ``runs``, ``history`` and ``differences`` current.
 
     A page is parsed once, on arrival. It may change its run's winners, first appearances and stopping
     page, and with them the comparison of the next run, so a batch rebuilds each affected listing's
     pending runs from its earliest affected one on. Runs without any page yet are listed as empty.
     """
+    tables = CrawlTables(store.spark, listings=listings, crawl_runs=crawl_runs, snapshot_rows=stored_rows)
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
         arrived = parsed = offset.parse_offset_attempts(batch)
         if store.has(PARSED_ATTEMPTS.name):
             parsed = store.read(PARSED_ATTEMPTS.name).unionByName(arrived)
         earliest = arrived.groupBy("prefix").agg(F.min("stamp").alias("since"))
-        affected = tables.crawl_runs.join(earliest, "prefix").where("stamp >= since")
+        affected = crawl_runs.join(earliest, "prefix").where("stamp >= since")
         report = offset.build_report(Backlog(tables, store, offset.RUNNER, redo=affected), parsed)
         return {
             PARSED_ATTEMPTS: arrived,

@@ -25,7 +25,8 @@ def _rows(tables: CrawlTables, *columns: str) -> Recording:
 def stream_catalog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of the pending offset runs, built and corrected as their pages arrive."""
     tables, store = CrawlTables(spark, data_dir), scratch_store(spark, "catalog-runs")
-    replay(lambda stream: products.catalog_runs(stream, tables, store), _fetches(tables))
+    static = tables.listings, tables.crawl_runs, tables.snapshot_rows
+    replay(lambda stream: products.catalog_runs(stream, *static, store), _fetches(tables))
     return store.read(RUNS.name).select(*RUN, "prev_stamp", "n_rows", "n_big", "n_new", "n_changed", "n_removed")
 
 

@@ -35,7 +35,7 @@ PRICES = (None, -1.0, 0.0, 0.5, 10.0, 10.01, 10.0000001, 50.0, 100.0, 100.0, 100
 DISCOUNTS = (None, None, -1.0, 0.0, 16.67, 30.0, 50.0, 50.005, 51.0, 60.0, 70.0, 140.0)
 PRICE_TEXTS = ("", "$1,299.00", "$ 50", "1.299,00", "1.2.3", "$.", "5.", "0", "$200 $100 50 %", "150%", "$1,500,000", "n/a")
 HREFS = ("", "#", "/p/123456789", " /p/1 ", "../p/2?a=1&amp;copy=2", "./x/../p/3#f", "//c.example/p/4", "p/5", "?pid=6")
-STATUSES = (200,) * 14 + (None, 204, 403, 404, 429, 500, 520, 524)
+FAILURES = (None, 204, 403, 404, 429, 500, 520, 524)
 CLOCKS = (
     None,
     "NaT",
@@ -80,7 +80,7 @@ class OddTables:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self.pick = self._random.choice
-        listings = [self._listing(number) for number in range(15)]
+        listings = [self._listing(number) for number in range(20)]
         runners = {listing["prefix"]: listing["runner"] for listing in listings} | {"unlisted": "offset"}
         runs = [run for prefix in runners for run in self._runs(prefix)]
         fetches = [fetch for run in runs for fetch in self._fetches(run, runners[run["prefix"]])]
@@ -95,7 +95,7 @@ class OddTables:
             "snapshot_files": list({file["file_path"]: file for run in runs for file in self._files(run)}.values()),
             "page_fetches": self._with_copies([fetch for fetch in fetches if self.often()]),
             "browser_tiles": self._with_copies([tile for page in last_attempts.values() for tile in self._tiles(page)]),
-            "watchlists": [self._watchlist(number, self.pick(list(runners))) for number in range(45)],
+            "watchlists": [self._watchlist(number, self.pick(list(runners))) for number in range(60)],
             "home_pages": [self._home_page(number) for number in range(20)],
             "crawl_requests": [self._request(number) for number in range(20)],
         }
@@ -129,7 +129,7 @@ class OddTables:
             "first_page": self.pick((None, 0, 1, 5)),
             "page_size": self.pick((None, 0, 4)),
             "page_step": self.pick((None, 0, 3, 5)),
-            "max_pages": self.pick((0, 2, 3, 4, 9, 9, 9)),
+            "max_pages": self.pick((0, 2, 3, 4, 4, 9, 9, 9, 9)),
             "page_param": self.pick((None, "", "p", "pá gina")),
             "extra_params": self.pick((None, "", "q=mujer&lang", "vista=&page=9")),
             "forced_gender": self.pick((None, "", "mujer", "hombre")),
@@ -178,8 +178,10 @@ class OddTables:
     def _card(self, number: int) -> dict:
         return {
             "prefix": "x",
-            "stamp": datetime(2025, 1, 1),
+            "stamp": datetime(2025, 1, self.pick((1, 2, 3))),
             "row_no": number,
+            "pid": self.pick(IDS),
+            "url": self.pick(LINKS),
             "price_raw": " ".join(self.some(PRICE_TEXTS, 2)),
             "categoria": "moda",
         }
@@ -198,7 +200,7 @@ class OddTables:
     def _fetches(self, run: dict, runner: str) -> list[dict]:
         if not self.often(0.93 if run["run_state"] == "pending" else 0.05):
             return []
-        fetches = []
+        fetches, health = [], self.pick((1, 0.9, 0.3))
         for page in range(self.pick((1, 3, 5, 7))):
             for attempt in self.pick(((1,), (1,), (1,), (1, 2), (1, 1, 2))):
                 own_runner = runner if self.often(0.97) else self.pick(RUNNERS)
@@ -212,7 +214,7 @@ class OddTables:
                         "attempt": attempt,
                         "page_size": self.pick((None, 0, 3, 4, 5, 12)),
                         "url": f"https://{self.pick(SITES[:2])}/moda/lista{start if self.often(0.7) else ''}",
-                        "status": self.pick(STATUSES[8:] if runner == "raw" else STATUSES),
+                        "status": 200 if self.often(health) else self.pick(FAILURES),
                         "elapsed_ms": self.pick((None, 5, 900)),
                         "fetched_at": fetched_at,
                         "logged_at": fetched_at + timedelta(hours=self.pick((0, 1, 1.01, 48, 2000))),
@@ -225,7 +227,7 @@ class OddTables:
         if not self.often():
             return self.pick((None, "", " "))
         tile = {"offset": self._offset_tile, "search": self._search_tile, "raw": self._raw_card}.get(runner, str)
-        body = "".join(tile() for _ in range(self.pick((0, 2, 3, 4)))) + "".join(self.some(FRAME_PARTS, 5))
+        body = "".join(tile() for _ in range(self.pick((0, 2, 3, 4, 4, 6, 6)))) + "".join(self.some(FRAME_PARTS, 5))
         return f"<!DOCTYPE html><html><body></p>{body}{self.maybe('</body></html>')}"
 
     def _text(self, pool) -> str:

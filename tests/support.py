@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogwatch.sources import schemas
@@ -74,7 +76,33 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 
-def assert_matches(result: DataFrame, expected: list[dict]) -> None:
-    """The result equals the expected records in all of the result's columns."""
-    columns = result.columns
-    assert_same_rows(tuples(result), [tuple(row[column] for column in columns) for row in expected])
+def evaluate(spark: SparkSession, function: Callable[..., Column], cases: Sequence, kind: str = "string") -> list:
+    """Apply a column function to each case, a value or a tuple of values, all of one type."""
+    rows = [case if isinstance(case, tuple) else (case,) for case in cases]
+    names = [f"c{number}" for number in range(len(rows[0]))]
+    inputs = spark.createDataFrame(rows, ", ".join(f"{name} {kind}" for name in names))
+    return inputs.select(function(*map(inputs.__getitem__, names))).toArrow().column(0).to_pylist()
+
+
+def shrink_blocks(monkeypatch) -> None:
+    """Make a handful of rows count as a large group."""
+    for name, value in {
+        "operators.ordering.PAGES_PER_BLOCK": 2,
+        "operators.joins.ROWS_PER_BUCKET": 2,
+        "operators.attempts.POSITIONS_PER_BLOCK": 7,
+        "operators.watchlists.TERMS_TRIED_DIRECTLY": 2,
+        "plans.pages.PAGES_PER_ROW": 2,
+    }.items():
+        monkeypatch.setattr(f"catalogwatch.{name}", value)
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
