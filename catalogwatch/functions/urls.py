@@ -55,17 +55,18 @@ def resolve_link(base: ColumnOrName, href: ColumnOrName) -> Column:
     """Resolve a link against the address of its page (RFC 3986); null for a null link.
 
     As in a browser, leading blanks, tabs and line breaks are ignored. A ``?`` or ``#`` with nothing
-    behind it is dropped, so that it does not make two links to one product look different.
+    behind it is dropped, so that it does not make two links to one product look different. A link
+    with another scheme than the page's stays as written.
     """
-    page_path = path_of(base)
+    page_path, scheme = path_of(base), F.regexp_extract(base, f"^{_SCHEME}", 0)
     link = F.regexp_replace(href, r"^[\x00-\x20]+|[\t\r\n]", "")
     link = F.regexp_replace(link, r"(?s)^([^?#]*+)(?:(\?[^#]++)|\?)?(?:(#.++)|#)?", "$1$2$3")
     link_path = without_query(link)
     folder = F.regexp_replace(page_path, r"/[^/]*\z|^\z", "/")
     path = F.when(link.startswith("/"), link_path).otherwise(F.concat(folder, link_path))
     return (
-        F.when(link.rlike(f"^{_SCHEME}"), link)
-        .when(link.startswith("//"), F.concat(F.regexp_extract(base, f"^{_SCHEME}", 0), link))
+        F.when(link.rlike(f"^{_SCHEME}"), F.when(link.startswith(scheme), link).otherwise(as_column(href)))
+        .when(link.startswith("//"), F.concat(scheme, link))
         .when(link.startswith("?"), F.concat(without_query(base), link))
         .when(link_path == "", F.concat(F.substring_index(base, "#", 1), link))
         .otherwise(

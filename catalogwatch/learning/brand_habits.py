@@ -33,7 +33,7 @@ def discount_habits(rows: DataFrame) -> DataFrame:
 def cluster_habits(habits: DataFrame, clusters: int = 4) -> DataFrame:
     """Add the ``cluster_id`` that k-means gives each brand's :func:`discount_habits`."""
     habits = materialize(habits, "habits")
-    if habits.isEmpty():
+    if len(habits.select(*HABITS).distinct().take(2)) < 2:
         return habits.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(habits)
     model = KMeans(k=clusters, seed=1, tol=1e-3, predictionCol="cluster_id").fit(points)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import regular_price
 from catalogwatch.functions.text import non_empty, normalize_label, words
-from catalogwatch.learning.outcome import Outcome
+from catalogwatch.learning.outcome import Outcome, steady
 from catalogwatch.operators.snapshots import site_products
 from catalogwatch.sources.workspace import materialize
 
@@ -73,7 +73,8 @@ def learn_categories(products: DataFrame, model_path: str) -> Outcome:
 def predict_categories(products: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted`` and ``confidence`` by a model that :func:`learn_categories` saved."""
     scored = PipelineModel.load(model_path).transform(products.withColumn("terms", _terms("brand")))
-    return scored.select(*products.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = steady(F.array_max(vector_to_array("probability")))
+    return scored.select(*products.columns, "predicted", confidence.alias("confidence"))
 
 
 def learn_prices(products: DataFrame, model_path: str) -> Outcome:
@@ -104,4 +105,4 @@ def learn_prices(products: DataFrame, model_path: str) -> Outcome:
 def predict_prices(products: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_price`` by a model that :func:`learn_prices` saved."""
     scored = PipelineModel.load(model_path).transform(products.withColumn("terms", _terms("brand", "category")))
-    return scored.select(*products.columns, F.exp("prediction").alias("predicted_price"))
+    return scored.select(*products.columns, F.exp(steady(F.col("prediction"))).alias("predicted_price"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import ONE_CENT
 from catalogwatch.functions.text import normalize_label
-from catalogwatch.learning.outcome import Outcome
+from catalogwatch.learning.outcome import Outcome, steady
 from catalogwatch.operators.snapshots import observations, product_timeline, snapshot_sequence
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
@@ -103,4 +103,4 @@ def learn_markdowns(situations: DataFrame, model_path: str) -> Outcome:
 def predict_markdowns(situations: DataFrame, model_path: str) -> DataFrame:
     """Add ``risk`` to :func:`price_situations` by a model that :func:`learn_markdowns` saved."""
     scored = PipelineModel.load(f"{model_path}/regression").transform(_with_features(situations, model_path))
-    return scored.select(*situations.columns, vector_to_array("probability")[1].alias("risk"))
+    return scored.select(*situations.columns, steady(vector_to_array("probability")[1]).alias("risk"))

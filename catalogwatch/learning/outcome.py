@@ -4,7 +4,8 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from catalogwatch.sources.filesystem import FileSystem
 
@@ -13,6 +14,11 @@ log = logging.getLogger(__name__)
 QUALITY_FILE = "quality.json"
 
 
+def steady(score: Column) -> Column:
+    """A model's output without its last digits, which vary with the order in which tasks finish."""
+    return F.rint(score * 1e6) / 1e6
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The ``scored`` rows, and the model's ``quality`` on held-out rows; empty without anything to train on."""

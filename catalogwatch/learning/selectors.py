@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.fetches import HTML_RUNNERS, is_delivered
-from catalogwatch.functions.markup import Field, Pages, attribute, decode_text, of_tag, read_elements, together
+from catalogwatch.functions.markup import TEXT, Field, Pages, attribute, of_tag, read_elements, together
 from catalogwatch.functions.prices import parse_price
 from catalogwatch.functions.text import squeeze
 from catalogwatch.functions.urls import host_of, resolve_link
@@ -25,6 +25,9 @@ CARD_DEPTH = 6
 # A signature stands for names or prices if that is what it holds in this share of its appearances.
 MIN_VOTE_SHARE = 0.6
 
+# Mere emphasis, whose text belongs to the element around it.
+EMPHASIS = ", ".join(f"{tag}:not([class])" for tag in ("b", "strong", "i", "em", "mark"))
+
 _AMOUNT = r"\$ ?[0-9][0-9.,]*|[0-9][0-9.,]* ?\$"
 
 
@@ -39,34 +42,31 @@ _ANCESTOR = together(
 
 
 def _texts_and_links(pages: Pages) -> np.ndarray:
-    return np.flatnonzero(np.array([bool(node.strip()) for node in pages.nodes]) | pages.matching("a[href]"))
-
-
-def _node_texts(pages: Pages, nodes: np.ndarray) -> pa.Array:
-    return pa.array([decode_text(pages.nodes[node]) for node in nodes.tolist()], pa.string())
+    holders = pages.owners[[bool(node.strip()) for node in pages.nodes]]
+    holders = np.where(pages.matching(EMPHASIS)[holders], pages.parents(holders), holders)
+    return np.union1d(holders, np.flatnonzero(pages.matching("a[href]")))
 
 
-def _paths(pages: Pages, nodes: np.ndarray) -> pa.Array:
-    """The element that holds each node, and its nearest ancestors, innermost first."""
-    levels = [pages.owners[nodes]]
+def _paths(pages: Pages, elements: np.ndarray) -> pa.Array:
+    """Each element and its nearest ancestors, innermost first."""
+    levels = [elements]
     for _ in range(CARD_DEPTH):
         levels.append(pages.parents(levels[-1]))
-    offsets = pa.array(np.arange(len(nodes) + 1) * len(levels), pa.int32())
+    offsets = pa.array(np.arange(len(elements) + 1) * len(levels), pa.int32())
     return pa.ListArray.from_arrays(offsets, _ANCESTOR.read(pages, np.stack(levels, axis=1).ravel()))
 
 
 _FIELDS = {
-    "node": Field(_numbers_in_page, pa.int64()),
-    "text": Field(_node_texts),
+    "text": TEXT,
     "href": attribute("href"),
     "path": Field(_paths, pa.list_(_ANCESTOR.kind)),
 }
 
 
 def page_contents(fetches: DataFrame) -> DataFrame:
-    """One row per text and link of the listing pages.
+    """One row per element of the listing pages that holds text or a link.
 
-    ``holder`` is a selector for its element, which includes its parent if only that has a class.
+    ``holder`` is a selector for it, which includes its parent if only that has a class.
     """
     pages = spread(fetches.where(F.col("runner").isin(*HTML_RUNNERS) & is_delivered()))
     holder = """
@@ -74,13 +74,14 @@ def page_contents(fetches: DataFrame) -> DataFrame:
            path[0].signature,
            concat_ws(' ', get(path, 1).signature, path[0].signature)) AS holder"""
     contents = (
-        pages.select("fetch_id", "runner", "url", F.inline(read_elements("html", _texts_and_links, _FIELDS)))
+        pages.select("fetch_id", "prefix", "runner", "url", F.inline(read_elements("html", _texts_and_links, _FIELDS)))
         .withColumn("text", squeeze("text"))
         .select(
             host_of("url").alias("site"),
             "runner",
+            "prefix",
             "fetch_id",
-            "node",
+            F.expr("path[0].element AS element"),
             F.expr(holder),
             F.expr(f"slice(path, 2, {CARD_DEPTH}) AS ancestors"),
             "text",
@@ -92,25 +93,30 @@ def page_contents(fetches: DataFrame) -> DataFrame:
 
 
 def _card_selectors(contents: DataFrame) -> DataFrame:
-    """Per layout, the signature whose elements most often look like a card, less those that do not."""
+    """Per layout, the signatures that its listings elect: those whose elements most often look like a card.
+
+    Elements that do not count against their signature, and of two that do equally well the inner one wins.
+    """
     is_card = "min(link) = max(link) AND count(amount) > 0 AND count_if(amount IS NULL AND text != '') > 0"
     return (
         contents.withColumn("link", F.when(F.isnotnull("link"), F.xxhash64("link")))
-        .selectExpr("*", "inline(ancestors) AS (card, card_selector)")
+        .selectExpr("*", "inline(ancestors) AS (card, signature)")
         .where("card > 0")
-        .groupBy(*LAYOUT, "card_selector", "fetch_id", "card")
+        .groupBy(*LAYOUT, "prefix", "signature", "fetch_id", "card")
         .agg(F.expr(f"nvl({is_card}, false) AS is_card"))
-        .groupBy(*LAYOUT, "card_selector")
+        .groupBy(*LAYOUT, "prefix", "signature")
         .agg(F.expr("sum(if(is_card, 1, -0.25D)) AS score"), F.expr("avg(card) AS inwardness"))
         .where("score > 0")
+        .groupBy(*LAYOUT, "prefix")
+        .agg(F.expr("max(struct(score, inwardness, signature)).signature AS signature"))
         .groupBy(*LAYOUT)
-        .agg(F.expr("max(struct(score, inwardness, card_selector)).card_selector AS card_selector"))
+        .agg(F.expr("array_join(sort_array(collect_set(signature)), ', ') AS card_selector"))
     )
 
 
 def _in_cards(contents: DataFrame, selectors: DataFrame) -> DataFrame:
-    card = F.expr("get(ancestors.element, int(array_position(ancestors.signature, card_selector)) - 1)")
-    return contents.join(selectors, list(LAYOUT)).withColumn("card", card).where("card IS NOT NULL")
+    card = "get(filter(ancestors, each -> array_contains(split(card_selector, ', '), each.signature)), 0).element"
+    return contents.join(selectors, list(LAYOUT)).withColumn("card", F.expr(card)).where("card IS NOT NULL")
 
 
 def learn_selectors(contents: DataFrame) -> DataFrame:
@@ -159,8 +165,8 @@ def extract_with_selectors(contents: DataFrame, selectors: DataFrame) -> DataFra
         .withColumn("price", F.when(F.expr(held_by("price_selector")), parse_price("amount")))
         .groupBy("fetch_id", "card")
         .agg(
-            F.expr(f"min_by(text, node) FILTER (WHERE text != '' AND {held_by('name_selector')}) AS name"),
-            F.expr("min_by(link, node) FILTER (WHERE link IS NOT NULL) AS enlace"),
+            F.expr(f"min_by(text, element) FILTER (WHERE text != '' AND {held_by('name_selector')}) AS name"),
+            F.expr("min_by(link, element) FILTER (WHERE link IS NOT NULL) AS enlace"),
             F.expr("min(price) AS min_price"),
             F.expr("max(price) AS max_price"),
         )

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         trees = _flatten(materialize(hooks, "hooks"))
         roots = _follow(roots, "root", trees).unionByName(trees)
         remaining = _tidy(_follow(_follow(remaining, "high", trees), "low", trees))
-    return roots
+    return roots.select("node", "root")
 
 
 def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:

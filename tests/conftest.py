@@ -1,15 +1,21 @@
 import os
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from catalogwatch.session import build_session
 from catalogwatch.sources.store import Store
 from tests.odd_tables import OddTables
 
-# Every example is a Spark job, so tests draw few examples of many rows each.
+# Every example is a Spark job, so tests draw few examples of many rows each, and failures are not shrunk.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -85,6 +85,7 @@ def offset_tiles(page: dict) -> list[dict]:
         heading = tile.first(like("h4", inside=like(".b-product_tile-brand")))
         product_id = pick(meta(box, "productID"), box["data-pid"], box["data-cnstrc-item-id"], product.get("id"))
         texts = {
+            "title": title.text,
             "product_id": product_id,
             "sku": pick(meta(box, "sku"), product_id),
             "name": pick(meta(box, "name"), box["data-cnstrc-item-name"], product.get("name"), visible),

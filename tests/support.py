@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogwatch.sources import schemas
+from catalogwatch.sources.filesystem import FileSystem
 
 # A Monday.
 START = datetime(2025, 1, 6)
@@ -96,6 +98,24 @@ def shrink_blocks(monkeypatch) -> None:
         monkeypatch.setattr(f"catalogwatch.{name}", value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(number: int = 1) -> Iterator[None]:
+    """Stop a job when it has staged its commit of that number, and is about to promote it."""
+    rename = FileSystem.rename
+
+    def interrupted(files: FileSystem, source: str, target: str) -> None:
+        if f"commit={number:08d}" in target:
+            raise Stopped
+        rename(files, source, target)
+
+    with mock.patch.object(FileSystem, "rename", interrupted):
+        yield
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
