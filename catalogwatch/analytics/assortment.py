@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.times import monday_at_or_after, week_of
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
@@ -35,7 +36,7 @@ def weekly_catalogs(rows: DataFrame, listings: DataFrame) -> DataFrame:
     )
     products = (
         rows.where("product_id IS NOT NULL")
-        .join(in_force, list(RUN))
+        .transform(lookup, in_force, RUN)
         .groupBy("site", "as_of", "product_id")
         .agg(F.max("discount_pct").alias("discount_pct"))
         .groupBy("site", "as_of")
@@ -68,8 +69,8 @@ def overlaps(rows: DataFrame, listings: DataFrame) -> DataFrame:
     sizes = shared.where("prefix_a = prefix_b")
     return (
         shared.where("prefix_a < prefix_b")
-        .join(sizes.selectExpr("prefix_a", "n_shared AS n_a"), "prefix_a")
-        .join(sizes.selectExpr("prefix_b", "n_shared AS n_b"), "prefix_b")
+        .transform(lookup, sizes.selectExpr("prefix_a", "n_shared AS n_a"), "prefix_a")
+        .transform(lookup, sizes.selectExpr("prefix_b", "n_shared AS n_b"), "prefix_b")
         .selectExpr(
             "prefix_a",
             "prefix_b",

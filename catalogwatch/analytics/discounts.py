@@ -8,6 +8,7 @@ from catalogwatch.functions.products import is_out_of_stock, regular_price
 from catalogwatch.functions.text import non_empty, normalize_label, strip
 from catalogwatch.functions.times import MICROS_PER_DAY, epoch_micros, month_of, month_start
 from catalogwatch.operators.intervals import with_interval_minimum
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import exact_medians
 from catalogwatch.operators.snapshots import (
     distinct_rows,
@@ -131,7 +132,7 @@ def promotion_effects(rows: DataFrame) -> DataFrame:
         .withColumn("before", F.lag(F.struct("stamp", "promo", "sale_price")).over(product_timeline()))
         .where("promo IS NOT NULL AND NOT promo <=> before.promo")
         .withColumn("prev_stamp", F.col("before.stamp"))
-        .join(snapshot_sequence(rows), [*RUN, "prev_stamp"], "left_semi")
+        .transform(lookup, snapshot_sequence(rows), [*RUN, "prev_stamp"], "left_semi")
     )
     ratios = starts.groupBy("promo", F.expr("sale_price / before.sale_price AS ratio")).agg(
         F.expr("count(*) AS n"),

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import observations, product_timeline, snapshot_sequence
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
@@ -58,7 +59,7 @@ def fixed_effects_index(rows: DataFrame) -> DataFrame:
     priced = (
         observations(rows, "sale_price")
         .where("sale_price > 0")
-        .join(snapshot_sequence(rows), list(RUN))
+        .transform(lookup, snapshot_sequence(rows), RUN)
         .select(
             *RUN,
             "product_id",
@@ -93,9 +94,7 @@ def _couplings(priced: DataFrame) -> DataFrame:
     """
     return (
         priced.where("arrives OR leaves")
-        .selectExpr(
-            "prefix", "product_id", "k", "array_compact(array(if(arrives, seq, NULL), if(leaves, -seq - 1, NULL))) AS ends"
-        )
+        .withColumn("ends", F.expr("array_compact(array(if(arrives, seq, NULL), if(leaves, -seq - 1, NULL)))"))
         .groupBy("product_id", "prefix", "k")
         .agg(F.expr("sort_array(flatten(collect_list(ends))) AS ends"))
         .groupBy("prefix", "k", "ends")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.products import is_out_of_stock
 from catalogwatch.functions.times import MICROS_PER_DAY, day_of, epoch_micros, week_of
 from catalogwatch.operators.intervals import with_interval_minimum
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import observations, product_timeline, snapshot_sequence, with_site
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
@@ -39,7 +40,7 @@ def presence_spells(rows: DataFrame) -> DataFrame:
     # The number of snapshots that a product has missed so far stays the same throughout a spell.
     return (
         observations(rows)
-        .join(snapshot_sequence(rows), list(RUN))
+        .transform(lookup, snapshot_sequence(rows), RUN)
         .withColumn("absences", F.col("seq") - F.row_number().over(product_timeline()))
         .groupBy("product_id", "prefix", "absences")
         .agg(
@@ -96,7 +97,7 @@ def removal_fates(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """
     seen = materialize(observations(rows, "sku"), "observations")
     removals = (
-        seen.join(with_site(snapshot_sequence(rows), listings), list(RUN))
+        lookup(seen, with_site(snapshot_sequence(rows), listings), RUN)
         .withColumn("seen_next", F.lead("stamp").over(product_timeline()))
         .where("next_stamp IS NOT NULL AND NOT seen_next <=> next_stamp")
         .selectExpr("site", "prefix", "next_stamp AS stamp", "product_id", "sku", "seen_next IS NOT NULL AS returns")
@@ -104,9 +105,9 @@ def removal_fates(rows: DataFrame, listings: DataFrame) -> DataFrame:
     removals = materialize(removals, "removals")
 
     # Removals are rare, so the observations that could explain one are picked out first.
-    days_around = removals.selectExpr("product_id", "site", "explode(sequence(date(stamp) - 1, date(stamp) + 1)) AS day")
-    nearby = with_site(seen, listings).withColumn("day", day_of("stamp")).join(days_around, days_around.columns, "left_semi")
-    namesakes = seen.where("sku != ''").join(removals, ["sku", *RUN], "left_semi")
+    days = removals.selectExpr("product_id", "site", "explode(sequence(date(stamp) - 1, date(stamp) + 1)) AS day")
+    nearby = lookup(with_site(seen, listings).withColumn("day", day_of("stamp")), days.distinct(), days.columns)
+    namesakes = lookup(seen.where("sku != ''"), removals.select("sku", *RUN).distinct(), ["sku", *RUN])
     located = with_interval_minimum(
         removals,
         nearby.withColumns({"at": epoch_micros("stamp"), "value": F.col("prefix")}),
@@ -124,7 +125,7 @@ def removal_fates(rows: DataFrame, listings: DataFrame) -> DataFrame:
              WHEN returns THEN 'returned'
              ELSE 'gone'
         END AS fate"""
-    return located.join(heirs, ["sku", *RUN], "left").selectExpr(
+    return lookup(located, heirs, ["sku", *RUN], "left").selectExpr(
         *RUN, "product_id", fate, "coalesce(heir, moved_to) AS detail"
     )
 

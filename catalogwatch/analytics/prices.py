@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.prices import DEFAULT_CURRENCY, ONE_CENT
 from catalogwatch.functions.text import first_non_empty, has_text, normalize_label
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import observations, on_display, with_site
 from catalogwatch.sources.schemas import RUN
 
@@ -18,7 +19,7 @@ def launch_conflicts(rows: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     return (
         observations(rows, "sale_price")
         .where("sale_price > 0")
-        .join(crawl_runs, list(RUN))
+        .transform(lookup, crawl_runs, RUN)
         .groupBy("product_id", "batch_id", "prefix")
         .agg(F.expr("min(sale_price) AS low"), F.expr("max(sale_price) AS high"))
         .groupBy("product_id", "batch_id")
@@ -83,7 +84,7 @@ def outliers(rows: DataFrame, listings: DataFrame) -> DataFrame:
         .where(f"n_prices >= {OUTLIER_EVIDENCE} AND ({is_low('low')} OR {is_high('high')})")
     )
     return (
-        priced.join(suspects, ["product_id", "site"])
+        lookup(priced, suspects, ["product_id", "site"])
         .where(f"{is_low('sale_price')} OR {is_high('sale_price')}")
         .selectExpr(
             *RUN, "product_id", "sale_price", "median_price", f"if({is_low('sale_price')}, 'low', 'high') AS direction"

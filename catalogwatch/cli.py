@@ -24,7 +24,7 @@ from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.streaming import fetches, prices, products
 from catalogwatch.streaming.arrivals import read_arrivals
 
-QUERY_PACKAGES = ("jobs", "extraction", "plans", "operators", "history", "analytics", "matching", "learning", "streaming")
+QUERY_PACKAGES = "jobs extraction plans operators history analytics matching learning streaming".split()
 
 # Functions of (tables, store, options...). Each of their options is a flag of the command.
 JOBS = {
@@ -129,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = add("stream", "Run a streaming job over the files that arrive in the <table>.parquet folders.")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'; default: catch up and stop")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     stream.add_argument("--max-files", type=int, help="at most this many new files per batch")
 
     query = add("query", "Show a ready-made query, or write it as Parquet to a new folder.")

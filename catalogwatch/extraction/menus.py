@@ -1,12 +1,14 @@
 """Category links in the navigation menus of home pages, and how the menus change."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.markup import TEXT, attribute, read_elements
 from catalogwatch.functions.text import squeeze, strip
+from catalogwatch.functions.times import day_of
 from catalogwatch.functions.urls import resolve_rooted_link, without_query
-from catalogwatch.operators.ordering import first_occurrences
+from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.ordering import first_occurrences, with_preceding
 from catalogwatch.sources.workspace import materialize, spread
 
 # A menu anchor's class is this stem followed by its level.
@@ -56,23 +58,27 @@ def diff_menus(links: DataFrame, home_pages: DataFrame, listings: DataFrame) ->
     Captures without links, such as block pages, are passed over. ``is_tracked`` tells whether one
     of the site's listings already crawls the address.
     """
-    links = materialize(links.select("capture_id", "menu_level", "url", "label"), "menu-links")
-    in_time = Window.partitionBy("site").orderBy("fetched_at", "capture_id")
-    pairs = (
-        home_pages.join(links.select("capture_id").distinct(), "capture_id")
-        .select("site", "capture_id", F.lag("capture_id").over(in_time).alias("prev_id"))
-        .where("prev_id IS NOT NULL")
+    links = materialize(links.select("capture_id", "menu_level", "url", "label", "link_no"), "menu-links")
+    in_time = ["fetched_at", "capture_id"]
+    captures = home_pages.select("site", *in_time).join(links.where("link_no = 1"), "capture_id", "left_semi")
+    sides = (
+        with_preceding(captures, ["site"], in_time, day_of("fetched_at"), maxima={"before": F.struct(*in_time)})
+        .where("before IS NOT NULL")
+        .selectExpr("site", "capture_id", "explode(array(before.capture_id, capture_id)) AS shown_in")
     )
-    old = links.withColumnsRenamed({"capture_id": "prev_id", "label": "label_old"}).join(pairs, "prev_id")
-    new = links.withColumnRenamed("label", "label_new").join(pairs, "capture_id")
     tracked = listings.select("site", _category_address("base_url"), F.lit(True).alias("tracked")).distinct()
     link = ["capture_id", "menu_level", "url", "site"]
     return (
-        old.drop("prev_id")
-        .join(new.drop("prev_id"), link, "full")
+        links.withColumnRenamed("capture_id", "shown_in")
+        .join(sides, "shown_in")
+        .groupBy(*link)
+        .agg(
+            F.expr("max(label) FILTER (WHERE shown_in != capture_id) AS label_old"),
+            F.expr("max(label) FILTER (WHERE shown_in = capture_id) AS label_new"),
+        )
         .where("NOT label_old <=> label_new")
         .select("*", _category_address("url"))
-        .join(tracked, ["site", "address"], "left")
+        .transform(lookup, tracked, ["site", "address"], "left")
         .selectExpr(
             *link,
             "CASE WHEN label_old IS NULL THEN 'ADDED' WHEN label_new IS NULL THEN 'DROPPED' ELSE 'RENAMED' END"

@@ -9,6 +9,7 @@ from catalogwatch.functions.prices import DEFAULT_CURRENCY, discount, displayed_
 from catalogwatch.functions.products import inferred_gender
 from catalogwatch.functions.text import first_non_empty, non_empty, strip
 from catalogwatch.functions.urls import resolve_link
+from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.schemas import PRICES
 
 SEARCH_PAGES = "runner = 'search' AND status < 400"
@@ -132,7 +133,7 @@ def search_tiles(pages: DataFrame, *keep: str) -> DataFrame:
 def with_house_brand(tiles: DataFrame, listings: DataFrame) -> DataFrame:
     """Give tiles without a brand that of the shop, which single-brand shops do not display."""
     return (
-        tiles.join(listings.select("prefix", "house_brand"), "prefix", "left")
+        lookup(tiles, listings.select("prefix", "house_brand"), "prefix", "left")
         .withColumn("brand", first_non_empty("brand", "house_brand"))
         .drop("house_brand")
     )
@@ -147,7 +148,7 @@ def with_gender(rows: DataFrame, listings: DataFrame) -> DataFrame:
     sources = {"stored": non_empty("gender"), "forced": non_empty("forced_gender"), "inferred": inferred_gender()}
     basis = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("none"))
     return (
-        rows.join(listings.select("prefix", "forced_gender"), "prefix", "left")
+        lookup(rows, listings.select("prefix", "forced_gender"), "prefix", "left")
         .withColumns(sources)
         .withColumns({"gender": F.coalesce(*sources), "basis": basis})
         .drop("forced_gender", *sources)

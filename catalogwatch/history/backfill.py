@@ -8,11 +8,12 @@ from catalogwatch.functions.products import product_key
 from catalogwatch.functions.times import month_start
 from catalogwatch.history.loads import in_months
 from catalogwatch.operators.diff import OFFSET_RULE
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import keyed_products, stored_product_runs
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 SUMMARIES = Table("run_summaries", key=RUN)
 
@@ -40,12 +41,12 @@ def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
     involved = runs.where("has_products").selectExpr(
         "prefix", "stack(2, stamp, prev_stamp, prev_stamp, NULL) AS (stamp, prev_stamp)"
     )
-    involved = involved.groupBy(*RUN).agg(F.max("prev_stamp").alias("prev_stamp")).hint("rebalance")
+    involved = involved.groupBy(*RUN).agg(F.max("prev_stamp").alias("prev_stamp"))
     in_time = Window.partitionBy("product_key", "prefix").orderBy("stamp")
     prices = {f"{price}_new": F.col(price) for price in OFFSET_RULE.tests}
     prices |= {f"{price}_old": F.lag(price).over(in_time) for price in OFFSET_RULE.tests}
     counts = (
-        keyed_products(rows.join(involved, list(RUN)), "prev_stamp", *OFFSET_RULE.tests)
+        keyed_products(lookup(rows, involved, RUN), "prev_stamp", *OFFSET_RULE.tests)
         .withColumns(prices | {"is_shared": F.lag("stamp").over(in_time) == F.col("prev_stamp")})
         .groupBy(*RUN)
         .agg(
@@ -71,6 +72,7 @@ def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:
     """Summarise every stored run, one commit per month, and return all summaries.
 
@@ -88,6 +90,8 @@ def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:
         n_so_far += size
         label = f"month-{month:%Y-%m}-{n_so_far}"
         if label not in finished:
-            its_runs, its_rows = runs.where(in_months("stamp", month, month)), rows.where(in_months("stamp", earliest, month))
-            store.publish({SUMMARIES: summarize(its_runs, its_rows)}, label)
-    return store.read(SUMMARIES.name) if store.has(SUMMARIES.name) else summarize(runs, rows)
+            its_runs = runs.where(in_months("stamp", month, month))
+            store.publish({SUMMARIES: summarize(its_runs, rows.where(in_months("stamp", earliest, month)))}, label)
+    if not store.has(SUMMARIES.name):
+        store.publish({SUMMARIES: summarize(runs, rows)}, "empty")
+    return store.read(SUMMARIES.name)

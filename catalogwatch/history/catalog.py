@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER, latest_stamps
 from catalogwatch.sources.schemas import PRICES
 from catalogwatch.sources.store import Store, Table
@@ -19,7 +20,12 @@ def merge_into_catalog(load: DataFrame, store: Store, label: str) -> None:
     The newest observation wins, whenever it arrives. Loads can therefore come in any order, or twice.
     """
     candidates = load.where("product_id IS NOT NULL").selectExpr(
-        *CATALOG.key, "stamp AS first_stamp", "stamp AS last_stamp", f"{PLACE_NUMBER} AS place", *_VALUES, "true AS loaded"
+        *CATALOG.key,
+        "stamp AS first_stamp",
+        "stamp AS last_stamp",
+        f"{PLACE_NUMBER} AS place",
+        *_VALUES,
+        "true AS loaded",
     )
     if store.has(CATALOG.name):
         candidates = candidates.unionByName(store.read(CATALOG.name), allowMissingColumns=True)
@@ -41,6 +47,6 @@ def read_catalog(store: Store) -> DataFrame:
     newest = latest_stamps(store.read(NEWEST_SNAPSHOTS.name)).selectExpr("prefix", "stamp AS last_stamp", "1 AS shown")
     return (
         store.read(CATALOG.name)
-        .join(newest, ["prefix", "last_stamp"], "left")
+        .transform(lookup, newest, ["prefix", "last_stamp"], "left")
         .selectExpr(*CATALOG.key, "first_stamp", "last_stamp", *_VALUES, "shown IS NOT NULL AS is_listed")
     )

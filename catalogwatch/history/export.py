@@ -7,10 +7,12 @@ from catalogwatch.functions.text import non_empty
 from catalogwatch.operators.snapshots import distinct_rows, on_display
 from catalogwatch.sources.schemas import PLACE, PRICES
 from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.workspace import temporary_tables
 
 EXPORT = Table("export", whole=True, as_csv=True)
 
 
+@temporary_tables()
 def export_latest(rows: DataFrame, store: Store, highlight: float = HIGHLIGHT_DISCOUNT) -> DataFrame:
     """Replace the export by each listing's newest snapshot, and return it as read back.
 

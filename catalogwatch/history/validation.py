@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER
 from catalogwatch.sources.schemas import PLACE, PRICES, RUN, require_columns
 from catalogwatch.sources.store import Store, Table
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 CLEAN = Table("clean", whole=True)
 QUARANTINE = Table("quarantine", whole=True)
@@ -39,11 +40,12 @@ def with_reasons(rows: DataFrame) -> DataFrame:
         .where("first_place < last_place")
     )
     failed = ", ".join(f"if({test}, '{name}', NULL)" for name, test in CHECKS.items())
-    return keyed.join(materialize(repeated, "repeated-keys"), ["product_key", *RUN], "left").selectExpr(
+    return lookup(keyed, materialize(repeated, "repeated-keys"), ["product_key", *RUN], "left").selectExpr(
         *rows.columns, f"concat_ws(',', {failed}) AS reasons"
     )
 
 
+@temporary_tables()
 def validate_rows(rows: DataFrame, store: Store) -> DataFrame:
     """Publish each distinct row in either ``clean`` or ``quarantine``, and return the latter."""
     checked = with_reasons(rows).distinct()

@@ -8,10 +8,11 @@ last. The observations behind the versions are kept, so that a late snapshot can
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER, snapshot_sequence
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store, Table
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 OBSERVATIONS = Table("observations")
 SNAPSHOTS = Table("snapshots")
@@ -21,6 +22,7 @@ _PRODUCT = ("prefix", "product_id")
 _PRICES = ("list_price", "sale_price")
 
 
+@temporary_tables()
 def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     """Close, extend, split and open the versions of the listings in a load.
 
@@ -41,7 +43,7 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     timeline = materialize(snapshot_sequence(known).join(starts, "prefix"), "timeline")
     segments = (
         seen.where("product_id IS NOT NULL")
-        .join(timeline.where("stamp >= since"), list(RUN))
+        .transform(lookup, timeline.where("stamp >= since"), RUN)
         .selectExpr(*_PRODUCT, "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots", "place")
     )
     if has_versions:
@@ -55,7 +57,7 @@ def _settled_parts(versions: DataFrame, timeline: DataFrame) -> DataFrame:
     settled = timeline.where("stamp < since").select(
         "prefix", F.col("stamp").alias("valid_from"), "since", F.row_number().over(to_the_cut).alias("n_settled")
     )
-    return versions.join(settled, ["prefix", "valid_from"]).selectExpr(
+    return lookup(versions, settled, ["prefix", "valid_from"]).selectExpr(
         *_PRODUCT,
         "valid_from",
         "least(valid_to, since) AS valid_to",

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.diff import STRICT_RULE, compare_snapshots, history_pairs
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.watchlists import ALERT_COLUMNS, alert_candidates, exact_hits, number_alerts
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 ALERTS = Table("alerts")
 
 
+@temporary_tables()
 def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
     """Append the alerts on new or changed products of watched brands; return the whole alert table.
 
@@ -20,11 +22,11 @@ def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
     rows = tables.snapshot_rows.withColumn("product", F.expr("nvl(product_id, '')"))
     # Few products are ever discounted enough to interest anyone, and only those need comparing.
     of_interest = materialize(exact_hits(rows, tables.watchlists).select("prefix", "product").distinct(), "watched")
-    watched = rows.join(of_interest, ["prefix", "product"], "left_semi")
+    watched = lookup(rows, of_interest, ["prefix", "product"], "left_semi")
     differences = compare_snapshots(watched, history_pairs(rows, STRICT_RULE), STRICT_RULE, ALERT_COLUMNS)
     hits = exact_hits(alert_candidates(differences), tables.watchlists)
     if store.has(ALERTS.name):
         reported = store.read(ALERTS.name).select("watchlist_id", "stamp").distinct()
-        hits = hits.join(reported, ["watchlist_id", "stamp"], "left_anti").selectExpr(*hits.columns)
+        hits = lookup(hits, reported, ["watchlist_id", "stamp"], "left_anti").selectExpr(*hits.columns)
     store.publish({ALERTS: number_alerts(hits)}, "alerts")
     return store.read(ALERTS.name)

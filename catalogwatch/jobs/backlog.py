@@ -1,6 +1,7 @@
 """The pending runs that a job has yet to publish, and their comparison with what came before."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,13 +9,8 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.times import format_capture_time
 from catalogwatch.jobs.reports import HISTORY, RUNS, Report
 from catalogwatch.jobs.selection import listings_of
-from catalogwatch.operators.diff import (
-    DiffRule,
-    compare_snapshots,
-    pair_with_previous,
-    snapshot_sizes,
-    with_previous_discount,
-)
+from catalogwatch.operators import diff
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import distinct_rows
 from catalogwatch.plans.pages import Paging
 from catalogwatch.sources import schemas
@@ -26,6 +22,28 @@ from catalogwatch.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Policy:
+    """How a job compares a run with the one before.
+
+    ``reports_first``: a run without a predecessor is all NEW, rather than without differences.
+    ``reports_empty``: an empty run makes everything REMOVED, rather than being taken for a blocked one.
+    ``skips_unreadable``: an unreadable snapshot is passed over, rather than counting as empty.
+    ``adds_previous_discount``: the snapshots get ``discount_pct_prev``.
+    """
+
+    rule: diff.DiffRule
+    reports_first: bool = True
+    reports_empty: bool = False
+    skips_unreadable: bool = False
+    adds_previous_discount: bool = False
+
+    def compared(self, runs: DataFrame) -> DataFrame:
+        """The runs that report differences."""
+        runs = runs.where("NOT aborted" if self.reports_empty else "n_rows > 0")
+        return runs if self.reports_first else runs.where("prev_stamp IS NOT NULL")
+
+
 class Backlog:
     """A runner's pending runs that the store does not hold yet.
 
@@ -48,9 +66,10 @@ class Backlog:
         pending = tables.crawl_runs.where("run_state = 'pending'")
         self._published = None
         if store.has(RUNS.name):
-            self._published = store.read(RUNS.name).join(pending, list(RUN), "left_semi")
+            published = store.read(RUNS.name).join(pending, list(RUN), "left_semi")
             if redo is not None:
-                self._published = self._published.join(redo, list(RUN), "left_anti")
+                published = published.join(redo, list(RUN), "left_anti")
+            self._published = materialize(published, "published-runs")
             pending = pending.join(self._published, list(RUN), "left_anti")
         runs = pending.join(listings, "prefix").withColumn("is_due", F.lit(True) if due is None else due)
         self.runs = materialize(runs, "runs")
@@ -61,61 +80,38 @@ class Backlog:
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """Add the columns of ``runs`` to rows of those runs; rows of other runs are dropped."""
-        return rows.join(self.runs, list(RUN))
+        return lookup(rows, self.runs, RUN)
 
     def within_cap(self, pages: DataFrame) -> DataFrame:
         """The pages of these runs that lie below their listing's ``max_pages``."""
-        return self.with_settings(pages).where("page_idx < max_pages").selectExpr(*pages.columns)
+        capped = self.with_settings(pages).where("page_idx < max_pages")
+        return materialize(capped.selectExpr(*pages.columns), "pages")
 
-    def compare(
-        self,
-        snapshots: DataFrame,
-        rule: DiffRule,
-        compare_if: str,
-        skip_unreadable: bool = False,
-        aborted: DataFrame | None = None,
-        previous_discount: bool = False,
-    ) -> Report:
+    def compare(self, snapshots: DataFrame, policy: Policy, aborted: DataFrame | None = None) -> Report:
         """Compare each run's new snapshot with its listing's previous one.
 
-        ``snapshots`` are the rows built for ``runs``, :meth:`with_settings`, with the times
-        ``seen_at`` and ``loaded_at``. The previous snapshot was built along with them, published
-        earlier, or stored. An unreadable one counts as empty, or with ``skip_unreadable`` is passed
-        over, as ``aborted`` runs are. Only the runs that meet ``compare_if``, a condition on
-        ``n_rows`` and ``prev_stamp``, report differences. ``previous_discount`` adds
-        ``discount_pct_prev`` to the snapshots.
+        ``snapshots`` are the rows built for ``runs``, :meth:`with_settings`, with the times ``seen_at``
+        and ``loaded_at``. The previous snapshot was built along with them, published earlier, or
+        stored; ``aborted`` runs have none and are passed over.
         """
         finished = self.runs if aborted is None else self.runs.join(aborted, list(RUN), "left_anti")
-        timeline = self._timeline(finished, skip_unreadable)
-        built = schemas.conform(
-            snapshots.withColumn("captured_at", format_capture_time("seen_at")), schemas.HISTORY, keep=["is_due"]
-        )
+        timeline = self._timeline(finished, policy)
+        snapshots = snapshots.withColumn("captured_at", format_capture_time("seen_at"))
+        built = schemas.conform(snapshots, schemas.HISTORY, keep=["is_due"])
         rows = materialize(built.unionByName(self._earlier_rows(timeline), allowMissingColumns=True), "snapshots")
 
-        sizes = timeline.join(snapshot_sizes(rows), list(RUN), "left").fillna(0, ["n_rows", "n_ids"])
-        pairs = pair_with_previous(sizes, rule).select(*RUN, "prev_stamp", "prev_state", "key_col", "n_rows", "prev_rows")
-        runs = (
-            self.runs.where("is_due")
-            .select(*RUN, "batch_id", "run_category")
-            .join(pairs, list(RUN), "left")
-            .withColumns({"aborted": F.isnull("key_col"), "n_rows": F.expr("nvl(n_rows, 0)")})
-        )
-        runs = materialize(runs, "pairs")
-        if not skip_unreadable and not runs.where("prev_state = 'unreadable'").isEmpty():
-            log.warning(
-                "Some runs follow an unreadable snapshot and count as first runs; see prev_state in the table %s of %s",
-                RUNS.name,
-                self._store.root,
-            )
-        compared = runs.where("NOT aborted").where(compare_if)
-        differences = compare_snapshots(rows, compared, rule, PRODUCT_COLUMNS, has_copies=False)
-        due = materialize(with_previous_discount(rows, runs), "snapshots") if previous_discount else rows.where("is_due")
-        return Report(runs.drop("prev_rows"), due.drop("is_due"), materialize(differences, "differences"))
+        runs = self._paired_runs(timeline, rows, policy)
+        self._warn_of_trouble(runs)
+        found = diff.compare_snapshots(rows, policy.compared(runs), policy.rule, PRODUCT_COLUMNS, has_copies=False)
+        if policy.adds_previous_discount:
+            rows = materialize(diff.with_previous_discount(rows, runs), "snapshots")
+        return Report(runs.drop("prev_rows"), rows.where("is_due").drop("is_due"), materialize(found, "differences"))
 
-    def _timeline(self, built: DataFrame, skip_unreadable: bool) -> DataFrame:
+    def _timeline(self, built: DataFrame, policy: Policy) -> DataFrame:
         """The built runs and their predecessors, each with its ``run_state`` and ``prev_state``."""
-        earlier = self._tables.crawl_runs.where("run_state = 'stored'" if skip_unreadable else "run_state != 'pending'")
-        runs = earlier.select(*RUN, "run_state").unionByName(built.select(*RUN, "run_state"))
+        counts_as_earlier = "run_state = 'stored'" if policy.skips_unreadable else "run_state != 'pending'"
+        runs = self._tables.crawl_runs.where(counts_as_earlier).select(*RUN, "run_state")
+        runs = runs.unionByName(built.select(*RUN, "run_state"))
         if self._published is not None:
             runs = runs.unionByName(self._published.where("NOT aborted").selectExpr(*RUN, "'published' AS run_state"))
         in_time = Window.partitionBy("prefix").orderBy("stamp")
@@ -124,11 +120,40 @@ class Backlog:
         ).where("'pending' IN (run_state, next_state)")
 
     def _earlier_rows(self, timeline: DataFrame) -> DataFrame:
+        """The distinct rows of the predecessors that are not built along with the runs."""
+
         def rows_of(history: DataFrame, run_state: str) -> DataFrame:
             wanted = timeline.where(F.col("run_state") == run_state)
-            return history.join(wanted, list(RUN), "left_semi").selectExpr(*PLACE, *PRODUCT_COLUMNS)
+            return lookup(history, wanted, RUN, "left_semi").selectExpr(*PLACE, *PRODUCT_COLUMNS)
 
         rows = rows_of(self._tables.snapshot_rows, "stored")
         if self._published is not None:
             rows = rows.unionByName(rows_of(self._store.read(HISTORY.name), "published"))
         return distinct_rows(rows, *PRODUCT_COLUMNS)
+
+    def _paired_runs(self, timeline: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
+        """The due runs, each with its size, its predecessor and the key to compare by."""
+        sizes = timeline.join(diff.snapshot_sizes(rows), list(RUN), "left").fillna(0, ["n_rows", "n_ids"])
+        runs = (
+            self.runs.where("is_due")
+            .join(diff.pair_with_previous(sizes, policy.rule), list(RUN), "left")
+            .selectExpr(
+                *RUN,
+                "batch_id",
+                "run_category",
+                "key_col IS NULL AS aborted",
+                "prev_stamp",
+                "prev_state",
+                "prev_rows",
+                "key_col",
+                "nvl(n_rows, 0) AS n_rows",
+            )
+        )
+        return materialize(runs, "pairs")
+
+    def _warn_of_trouble(self, runs: DataFrame) -> None:
+        n_unreadable, n_aborted = runs.selectExpr("count_if(prev_state = 'unreadable')", "count_if(aborted)").first()
+        if n_unreadable:
+            log.warning("%d runs follow an unreadable snapshot and count as first runs", n_unreadable)
+        if n_aborted:
+            log.warning("%d runs were aborted, and only their summaries are written", n_aborted)

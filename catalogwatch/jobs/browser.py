@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.extraction.browser import dom_products, jsonfirst_products
 from catalogwatch.functions.prices import BIG_DISCOUNT
-from catalogwatch.jobs.backlog import Backlog
+from catalogwatch.jobs.backlog import Backlog, Policy
 from catalogwatch.jobs.reports import RUNS, Report
 from catalogwatch.jobs.selection import select
 from catalogwatch.operators.attempts import last_attempts
@@ -20,7 +20,10 @@ from catalogwatch.plans.pages import Paging, page_number
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, spread, temporary_tables
+
+JSONFIRST_POLICY = Policy(STRICT_RULE, skips_unreadable=True)
+DOM_POLICY = Policy(DOM_RULE, reports_empty=True)
 
 
 def _products_on(pages: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,6 +41,7 @@ def _with_stale_counts(report: Report, tiles: DataFrame) -> Report:
     return replace(report, runs=report.runs.join(stale, list(RUN), "left").fillna(0, ["n_stale"]))
 
 
+@temporary_tables()
 def run_jsonfirst_catalog(
     tables: CrawlTables,
     store: Store,
@@ -58,15 +62,16 @@ def run_jsonfirst_catalog(
     if backlog.is_settled():
         return store.read(RUNS.name)
 
-    pages = materialize(backlog.within_cap(last_attempts(tables.page_fetches, "url", "logged_at")), "pages")
-    walk = walk_until_dry(pages, _products_on(pages, jsonfirst_products(tables.browser_tiles)), patience)
-    report = backlog.compare(_snapshots(backlog, walk), STRICT_RULE, compare_if="n_rows > 0", skip_unreadable=True)
+    pages = backlog.within_cap(last_attempts(tables.page_fetches, "url", "logged_at"))
+    walk = walk_until_dry(pages, _products_on(pages, jsonfirst_products(spread(tables.browser_tiles))), patience)
+    report = backlog.compare(_snapshots(backlog, walk), JSONFIRST_POLICY)
     hits = number_alerts(exact_hits(alert_candidates(report.differences), tables.watchlists, threshold))
     hits = hits.sortWithinPartitions("change_type", "watchlist_id", "stamp", "alert_no")
     store.publish(_with_stale_counts(report, tables.browser_tiles).tables(threshold, hits), "jsonfirst")
     return store.read(RUNS.name)
 
 
+@temporary_tables()
 def run_dom_catalog(
     tables: CrawlTables,
     store: Store,
@@ -88,9 +93,9 @@ def run_dom_catalog(
 
     with_tiles = tables.browser_tiles.selectExpr(*PAGE, "true AS has_tiles").distinct()
     offers = next_page_offers(tables.page_fetches, "url", "logged_at").join(with_tiles, list(PAGE), "left")
-    pages = materialize(backlog.within_cap(offers.fillna(False, ["has_tiles"])), "pages")
-    walk = walk_next_links(pages, _products_on(pages, dom_products(tables.browser_tiles)))
-    report = backlog.compare(_snapshots(backlog, walk), DOM_RULE, compare_if="true", aborted=walk.ends.where("aborted"))
+    pages = backlog.within_cap(offers.fillna(False, ["has_tiles"]))
+    walk = walk_next_links(pages, _products_on(pages, dom_products(spread(tables.browser_tiles))))
+    report = backlog.compare(_snapshots(backlog, walk), DOM_POLICY, aborted=walk.ends.where("aborted"))
     hits = casefold_hits(alert_candidates(report.differences), tables.watchlists, threshold)
     store.publish(_with_stale_counts(report, tables.browser_tiles).tables(threshold, hits), "dom")
     return store.read(RUNS.name)

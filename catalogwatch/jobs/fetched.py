@@ -7,7 +7,6 @@ do, and choosing first would mean shuffling the HTML.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from catalogwatch.operators.attempts import ATTEMPT_COLUMNS, judged_attempts, resolve_attempts
 from catalogwatch.sources.schemas import PAGE

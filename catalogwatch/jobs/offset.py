@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalogwatch.errors import Refused
 from catalogwatch.extraction.offset import OFFSET_PAGES, offset_tiles
 from catalogwatch.functions.prices import BIG_DISCOUNT
-from catalogwatch.jobs.backlog import Backlog
+from catalogwatch.jobs.backlog import Backlog, Policy
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
 from catalogwatch.jobs.reports import RUNS, Report, changed_products, new_products, run_table
 from catalogwatch.jobs.selection import listings_of, select
@@ -25,9 +25,10 @@ from catalogwatch.plans.pages import Paging, page_start
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 RUNNER = "offset"
+POLICY = Policy(OFFSET_RULE)
 
 # The brand directory is so large that its snapshots are kept without images.
 CATEGORY_WITHOUT_IMAGES = "marcas"
@@ -44,22 +45,22 @@ def parse_offset_attempts(fetches: DataFrame) -> DataFrame:
 
 def build_report(backlog: Backlog, parsed: DataFrame, fill_category: bool = False) -> Report:
     """Build and compare the backlog's snapshots from :func:`parse_offset_attempts`."""
-    pages = materialize(backlog.within_cap(resolved_pages(parsed)), "pages")
+    pages = backlog.within_cap(resolved_pages(parsed))
     walk = walk_until_dry(pages, winning_tiles(parsed, pages))
     keeps_images = F.expr(f"NOT omit_image_url <=> true AND run_category != '{CATEGORY_WITHOUT_IMAGES}'")
     snapshots = backlog.with_settings(walk.rows).withColumns(
         {"image_url": F.when(keeps_images, F.col("image_url")), "page_start": page_start()}
     )
     if not fill_category:
-        return backlog.compare(snapshots, OFFSET_RULE, compare_if="n_rows > 0")
+        return backlog.compare(snapshots, POLICY)
 
-    snapshots = snapshots.withColumn("category", F.coalesce("category", "run_category"))
-    report = backlog.compare(snapshots, OFFSET_RULE, compare_if="n_rows > 0")
+    report = backlog.compare(snapshots.withColumn("category", F.coalesce("category", "run_category")), POLICY)
     filled = F.expr("if(change_type = 'NEW', NULL, nvl(category_old, run_category))")
     differences = report.tagged_differences().withColumn("category_old", filled)
     return replace(report, differences=differences.selectExpr(*report.differences.columns))
 
 
+@temporary_tables()
 def run_offset_catalog(
     tables: CrawlTables,
     store: Store,
@@ -76,6 +77,7 @@ def run_offset_catalog(
     return store.read(RUNS.name)
 
 
+@temporary_tables()
 def run_all_categories(tables: CrawlTables, store: Store, batch_id: int | None = None) -> DataFrame:
     """Process every category of one launch, or of all, and consolidate what is new or changed.
 
@@ -114,6 +116,7 @@ def read_consolidation(store: Store) -> DataFrame:
     return changed.unionByName(new, allowMissingColumns=True)
 
 
+@temporary_tables()
 def run_category_group(
     tables: CrawlTables,
     store: Store,
@@ -153,6 +156,7 @@ def brand_hits(report: Report, watchlists: DataFrame) -> DataFrame:
     return substring_hits(candidates, watchlists).drop(*side_by_side("page_idx", "pos"))
 
 
+@temporary_tables()
 def run_brand_alerts(
     tables: CrawlTables, store: Store, category: str | None = None, paging: Paging = Paging()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from catalogwatch.plans.requests import requested_items, review_requests, start_
 from catalogwatch.plans.worklist import missing_page_ranges
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 MENU_LINKS = Table("menu_links", whole=True)
 LINK_COUNTS = Table("link_counts", whole=True)
@@ -17,6 +17,7 @@ REQUEST_REVIEWS = Table("request_reviews", whole=True)
 WORKLIST = Table("worklist", whole=True)
 
 
+@temporary_tables()
 def discover_links(tables: CrawlTables, store: Store) -> DataFrame:
     """Publish and return the category links of the captured home pages, and count them per capture."""
     links = materialize(menu_links(tables.home_pages), "menu-links")
@@ -37,6 +38,7 @@ def collect_urls(tables: CrawlTables, store: Store) -> DataFrame:
     return store.read(START_URLS.name)
 
 
+@temporary_tables()
 def plan_resumption(tables: CrawlTables, store: Store) -> DataFrame:
     """Publish and return the page ranges that the pending runs still have to fetch."""
     worklist = missing_page_ranges(tables.crawl_runs, tables.listings, tables.page_fetches)

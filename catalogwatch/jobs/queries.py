@@ -57,7 +57,8 @@ def search_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_listing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pending raw run, how many cards it collected and why it stopped."""
-    return raw.run_raw_listings(CrawlTables(spark, data_dir), scratch_store(spark, "raw-listings")).drop("n_failed_pages")
+    summaries = raw.run_raw_listings(CrawlTables(spark, data_dir), scratch_store(spark, "raw-listings"))
+    return summaries.drop("n_failed_pages")
 
 
 def jsonfirst_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,12 @@ from catalogwatch.plans.pages import Paging
 from catalogwatch.sources.schemas import RAW_SNAPSHOT_ROWS, RUN, conform
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.sources.workspace import temporary_tables
 
 RUNNER = "raw"
 
 
+@temporary_tables()
 def run_raw_listings(
     tables: CrawlTables,
     store: Store,

@@ -1,6 +1,5 @@
 """The job over numbered search pages, whose snapshots carry each product's previous discount."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,9 +12,9 @@ from catalogwatch.functions.prices import HIGHLIGHT_DISCOUNT, is_highlighted
 from catalogwatch.functions.products import GENDER_MARKERS, inferred_gender
 from catalogwatch.functions.text import first_non_empty
 from catalogwatch.history.monthly import filed_by_month
-from catalogwatch.jobs.backlog import Backlog
+from catalogwatch.jobs.backlog import Backlog, Policy
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
-from catalogwatch.jobs.reports import HISTORY, RUNS, run_table
+from catalogwatch.jobs.reports import HISTORY, RUNS, Report, run_table
 from catalogwatch.jobs.selection import listings_of, pick
 from catalogwatch.operators.diff import SEARCH_RULE
 from catalogwatch.operators.ordering import page_block
@@ -23,11 +22,10 @@ from catalogwatch.operators.walks import walk_until_dry
 from catalogwatch.plans.pages import Paging, page_number
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
-
-log = logging.getLogger(__name__)
+from catalogwatch.sources.workspace import temporary_tables
 
 RUNNER = "search"
+POLICY = Policy(SEARCH_RULE, reports_first=False, skips_unreadable=True, adds_previous_discount=True)
 BOTH_GENDERS = "both"
 
 # Search results sometimes repeat a page, so it takes two without anything new to end a run.
@@ -48,6 +46,30 @@ def _select(tables: CrawlTables, gender: str | None, extra_urls: Sequence[str])
     return tables.narrowed_to(by_gender.unionByName(pick(listings, "base_url", extra_urls)).distinct())
 
 
+def _build_report(backlog: Backlog, fetches: DataFrame, highlight: float) -> Report:
+    parsed = parse_attempts(fetches, search_tiles, SEARCH_PAGES)
+    pages = backlog.within_cap(resolved_pages(parsed))
+    walk = walk_until_dry(pages, winning_tiles(parsed, pages), PATIENCE, abort_on=F.col("failed"))
+    snapshots = backlog.with_settings(walk.rows).withColumns(
+        {
+            "brand": first_non_empty("brand", "house_brand"),
+            "gender": first_non_empty("forced_gender", inferred_gender()),
+            "page_num": page_number(),
+        }
+    )
+    report = backlog.compare(snapshots, POLICY, aborted=walk.ends.where("aborted"))
+    highlighted = report.snapshots.withColumn("highlight", is_highlighted("discount_pct", highlight))
+    return replace(report, snapshots=highlighted)
+
+
+def _filed_by_listing(snapshots: DataFrame) -> DataFrame:
+    """One task per listing keeps a folder to one file; only a very long run is written by several."""
+    spark = snapshots.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return filed_by_month(snapshots.repartition(tasks, "prefix", page_block()), MONTHLY_HISTORY)
+
+
+@temporary_tables()
 def run_search_catalog(
     tables: CrawlTables,
     store: Store,
@@ -64,36 +86,9 @@ def run_search_catalog(
     """
     tables = _select(tables, gender, extra_urls)
     backlog = Backlog(tables, store, RUNNER, paging)
-    if backlog.is_settled():
-        return store.read(RUNS.name)
-
-    parsed = parse_attempts(tables.page_fetches, search_tiles, SEARCH_PAGES)
-    pages = materialize(backlog.within_cap(resolved_pages(parsed)), "pages")
-    walk = walk_until_dry(pages, winning_tiles(parsed, pages), PATIENCE, abort_on=F.col("failed"))
-    aborted = walk.ends.where("aborted")
-    if not aborted.isEmpty():
-        log.warning("Some search runs were aborted by a failed page; see the table %s of %s", RUNS.name, store.root)
-
-    snapshots = backlog.with_settings(walk.rows).withColumns(
-        {
-            "brand": first_non_empty("brand", "house_brand"),
-            "gender": first_non_empty("forced_gender", inferred_gender()),
-            "page_num": page_number(),
-        }
-    )
-    report = backlog.compare(
-        snapshots,
-        SEARCH_RULE,
-        compare_if="n_rows > 0 AND prev_stamp IS NOT NULL",
-        skip_unreadable=True,
-        aborted=aborted,
-        previous_discount=True,
-    )
-    report = replace(report, snapshots=report.snapshots.withColumn("highlight", is_highlighted("discount_pct", highlight)))
-
-    # One task per listing keeps a folder to one file; only a very long run is written by several.
-    tasks = max(tables.spark.sparkContext.defaultParallelism, int(tables.spark.conf.get("spark.sql.shuffle.partitions")))
-    filed = filed_by_month(report.snapshots.repartition(tasks, "prefix", page_block()), MONTHLY_HISTORY)
-    published = {table: rows for table, rows in report.tables().items() if table != HISTORY}
-    store.publish(published | {MONTHLY_HISTORY: filed, MONTHLY_CSV: filed}, "search")
+    if not backlog.is_settled():
+        report = _build_report(backlog, tables.page_fetches, highlight)
+        reports = {table: rows for table, rows in report.tables().items() if table != HISTORY}
+        filed = _filed_by_listing(report.snapshots)
+        store.publish(reports | {MONTHLY_HISTORY: filed, MONTHLY_CSV: filed}, "search")
     return store.read(RUNS.name)

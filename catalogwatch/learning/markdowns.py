@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.prices import ONE_CENT
 from catalogwatch.functions.text import normalize_label
 from catalogwatch.learning.outcome import Outcome, steady
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import observations, product_timeline, snapshot_sequence
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
 
-# The share of observations followed by a cut that is assumed of an unknown brand, and its weight in rows.
-USUAL_RISK, PRIOR_ROWS = 0.1, 10
+# Every brand is credited with one cut and nine holds, which is all that is known of a new one.
+PRIOR_CUTS, PRIOR_HOLDS = 1, 9
+USUAL_RISK = PRIOR_CUTS / (PRIOR_CUTS + PRIOR_HOLDS)
 
 # A product sees its brand's record only through the products of the other folds, never its own future.
 FOLDS = 8
@@ -27,7 +29,7 @@ _FEATURES = {
     "just_cut": "int(last_move < 0)",
     "just_raised": "int(last_move > 0)",
     "cut_before": "int(n_cuts > 0)",
-    "brand_odds": f"round(ln((brand_cuts + {USUAL_RISK * PRIOR_ROWS}) / (brand_holds + {(1 - USUAL_RISK) * PRIOR_ROWS})), 1)",
+    "brand_odds": f"round(ln((brand_cuts + {PRIOR_CUTS}) / (brand_holds + {PRIOR_HOLDS})), 1)",
 }
 
 
@@ -46,7 +48,7 @@ def price_situations(rows: DataFrame) -> DataFrame:
     situations = (
         observations(rows, "brand", "list_price", "sale_price")
         .where("sale_price > 0")
-        .join(recency, list(RUN))
+        .transform(lookup, recency, RUN)
         .withColumn("last_move", F.when(F.abs(move) > ONE_CENT, F.signum(move)).otherwise(0))
         .select(
             *RUN,
@@ -76,7 +78,7 @@ def _brand_records(training: DataFrame) -> DataFrame:
 
 def _with_features(situations: DataFrame, model_path: str) -> DataFrame:
     records = situations.sparkSession.read.parquet(f"{model_path}/brands")
-    known = situations.join(records, ["brand", "fold"], "left").fillna(0, ["brand_cuts", "brand_holds"])
+    known = lookup(situations, records, ["brand", "fold"], "left").fillna(0, ["brand_cuts", "brand_holds"])
     return known.selectExpr(*situations.columns, *(f"{value} AS {name}" for name, value in _FEATURES.items()))
 
 

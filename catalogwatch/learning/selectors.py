@@ -15,6 +15,7 @@ from catalogwatch.functions.markup import TEXT, Field, Pages, attribute, of_tag,
 from catalogwatch.functions.prices import parse_price
 from catalogwatch.functions.text import squeeze
 from catalogwatch.functions.urls import host_of, resolve_link
+from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.workspace import materialize, spread
 
 # One shop may serve different markup to different runners.
@@ -116,7 +117,7 @@ def _card_selectors(contents: DataFrame) -> DataFrame:
 
 def _in_cards(contents: DataFrame, selectors: DataFrame) -> DataFrame:
     card = "get(filter(ancestors, each -> array_contains(split(card_selector, ', '), each.signature)), 0).element"
-    return contents.join(selectors, list(LAYOUT)).withColumn("card", F.expr(card)).where("card IS NOT NULL")
+    return lookup(contents, selectors, list(LAYOUT)).withColumn("card", F.expr(card)).where("card IS NOT NULL")
 
 
 def learn_selectors(contents: DataFrame) -> DataFrame:

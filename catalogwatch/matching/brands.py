@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.components import group_by_shared_tokens
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import brand_totals, distinct_rows
 from catalogwatch.sources.workspace import materialize
 
@@ -33,4 +34,4 @@ def spelling_clusters(rows: DataFrame) -> DataFrame:
     clusters = members.groupBy("root").agg(
         F.expr("min(struct(-n_rows, spelling)).spelling AS canonical"), F.expr("count(*) AS n_spellings")
     )
-    return members.join(materialize(clusters, "clusters"), "root").drop("root")
+    return lookup(members, clusters, "root").drop("root")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.urls import without_query
 from catalogwatch.operators.components import group_by_shared_tokens
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.workspace import materialize
 
@@ -24,12 +25,12 @@ def product_identities(rows: DataFrame, listings: DataFrame) -> DataFrame:
         .selectExpr("struct(site, product_id) AS node", "struct(value, kind, site) AS token")
     )
     roots = group_by_shared_tokens(tokens).selectExpr("node.*", "root.product_id AS identity_id")
-    sizes = materialize(roots.groupBy("site", "identity_id").agg(F.expr("count(*) + 1 AS n_ids")), "identities")
+    sizes = roots.groupBy("site", "identity_id").agg(F.expr("count(*) + 1 AS n_ids"))
     return (
         traits.select("site", "product_id")
         .distinct()
         .join(roots, ["site", "product_id"], "left")
         .withColumn("identity_id", F.coalesce("identity_id", "product_id"))
-        .join(sizes, ["site", "identity_id"], "left")
+        .transform(lookup, sizes, ["site", "identity_id"], "left")
         .selectExpr("site", "product_id", "identity_id", "nvl(n_ids, 1) AS n_ids")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
 from catalogwatch.functions.text import words
-from catalogwatch.operators.joins import balanced_join, crowded_keys
+from catalogwatch.operators.joins import balanced_join, crowded_keys, lookup
 from catalogwatch.operators.snapshots import site_products
 from catalogwatch.sources.workspace import materialize
 
@@ -41,15 +41,13 @@ def similar_products(rows: DataFrame, listings: DataFrame, min_jaccard: float =
     # Sites are paired before products are, so that many namesakes within one site cost nothing.
     offers = products.select("text", "site").distinct()
     site_pairs = (
-        directed.join(offers.toDF("text_a", "site_a"), "text_a")
-        .hint("rebalance")
-        .join(offers.toDF("text_b", "site_b"), "text_b")
+        lookup(directed, offers.toDF("text_a", "site_a"), "text_a")
+        .transform(lookup, offers.toDF("text_b", "site_b"), "text_b")
         .where("site_a < site_b")
     )
     return (
-        site_pairs.join(products.toDF("site_a", "product_id_a", "text_a"), ["text_a", "site_a"])
-        .hint("rebalance")
-        .join(products.toDF("site_b", "product_id_b", "text_b"), ["text_b", "site_b"])
+        lookup(site_pairs, products.toDF("site_a", "product_id_a", "text_a"), ["text_a", "site_a"])
+        .transform(lookup, products.toDF("site_b", "product_id_b", "text_b"), ["text_b", "site_b"])
         .select("site_a", "product_id_a", "site_b", "product_id_b", "jaccard")
     )
 
@@ -59,27 +57,26 @@ def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     sets = texts.selectExpr("text", "split(text, ' ') AS words")
     # With d words on one side only, two sets qualify from d times this many shared words on.
     shared_per_difference = threshold / (1 - threshold)
+    long_from = ceil(2 * shared_per_difference)
     one_apart = (
-        sets.where(f"size(words) > {ceil(shared_per_difference)}")
+        sets.where(f"size(words) > {ceil(shared_per_difference)} AND size(words) <= {long_from}")
         .selectExpr("*", "explode(words) AS dropped")
         .selectExpr(
             "array_join(array_remove(words, dropped), ' ') AS small",
             "text AS large",
             "(size(words) - 1) / size(words) AS jaccard",
-            "size(words) AS n_words",
         )
     )
-    long_from = ceil(2 * shared_per_difference)
-    short_matches = one_apart.where(f"n_words <= {long_from}").drop("n_words").join(texts.toDF("small"), "small")
+    short_matches = lookup(one_apart, texts.toDF("small"), "small")
     return short_matches.unionByName(_long_matches(sets.where(f"size(words) >= {long_from}"), threshold))
 
 
 def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Match sets by their rarest words: two similar sets must share one among the first fifth or so."""
     occurrences = sets.selectExpr("sha2(text, 256) AS set_id", "size(words) AS n_words", "explode(words) AS word")
-    frequencies = materialize(occurrences.groupBy("word").count(), "word-counts")
+    frequencies = occurrences.groupBy("word").count()
     rarest = (
-        occurrences.join(frequencies, "word")
+        lookup(occurrences, frequencies, "word")
         .withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("count", "word")))
         .where(f"count > 1 AND (n_words - rank + 1) * {threshold.denominator}L >= n_words * {threshold.numerator}L")
         .select("word", "set_id", "n_words")
@@ -95,8 +92,8 @@ def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     named = sets.selectExpr("sha2(text, 256)", "text")
     return (
-        candidates.join(named.toDF("small_id", "small"), "small_id")
-        .join(named.toDF("large_id", "large"), "large_id")
+        lookup(candidates, named.toDF("small_id", "small"), "small_id")
+        .transform(lookup, named.toDF("large_id", "large"), "large_id")
         .withColumn("n_shared", F.expr("size(array_intersect(split(small, ' '), split(large, ' ')))"))
         .selectExpr("small", "large", "n_shared / (n_small + n_large - n_shared) AS jaccard")
         .where(F.col("jaccard") >= float(threshold))

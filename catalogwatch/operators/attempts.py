@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.fetches import BROWSER_RUNNERS, HTML_RUNNERS, attempt_verdict, fetch_outcome, is_delivered
 from catalogwatch.functions.times import day_of
 from catalogwatch.functions.urls import query_of
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import with_preceding
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.schemas import PAGE, RUN
@@ -56,7 +57,7 @@ def size_fallbacks(fetches: DataFrame, listings: DataFrame) -> DataFrame:
         .select("fetch_id", "prefix", "page_size")
         .distinct()
         .join(winners, "fetch_id", "left")
-        .join(listings.selectExpr("prefix", "site", "page_size AS usual_size"), "prefix")
+        .transform(lookup, listings.selectExpr("prefix", "site", "page_size AS usual_size"), "prefix")
         .groupBy("site", "page_size")
         .agg(
             F.expr("count(*) AS n_retries"),

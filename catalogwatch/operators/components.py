@@ -9,6 +9,7 @@ keys, which Spark can broadcast or split; no component is ever gathered in one t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.workspace import materialize
 
 # Lookups between two cuts of the lineage; each cut divides the trees' depth by one more than this.
@@ -38,7 +39,7 @@ def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
     """
     hubs = tokens.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = materialize(hubs.where("hub != last").drop("last"), "shared-tokens")
-    return connected_components(tokens.join(shared, "token").select("node", "hub"))
+    return connected_components(lookup(tokens, shared, "token").select("node", "hub"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _tidy(edges: DataFrame) -> DataFrame:
 def _follow(frame: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they point to, if anything."""
     targets = pointers.toDF(column, "_target")
-    return frame.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return lookup(frame, targets, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
 def _flatten(pointers: DataFrame) -> DataFrame:

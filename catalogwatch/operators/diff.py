@@ -17,6 +17,7 @@ from catalogwatch.functions.prices import moved, moved_or_toggled
 from catalogwatch.functions.text import non_empty
 from catalogwatch.functions.times import month_of, month_start
 from catalogwatch.operators import joins
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import distinct_rows, first_rows, keyed_products
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.workspace import materialize
@@ -111,8 +112,8 @@ def history_pairs(rows: DataFrame, rule: DiffRule) -> DataFrame:
 def both_sides(rows: DataFrame, pairs: DataFrame, *pair_columns: str) -> tuple[DataFrame, DataFrame]:
     """The rows of each pair's previous and current snapshot, both under the current ``stamp``."""
     pairs = pairs.select(*RUN, "prev_stamp", *pair_columns)
-    old = rows.withColumnRenamed("stamp", "prev_stamp").join(pairs, ["prefix", "prev_stamp"])
-    return old, rows.join(pairs, list(RUN))
+    old = lookup(rows.withColumnRenamed("stamp", "prev_stamp"), pairs, ["prefix", "prev_stamp"])
+    return old, lookup(rows, pairs, RUN)
 
 
 def _keyed_sides(
@@ -221,7 +222,7 @@ def diff_month_ends(rows: DataFrame) -> DataFrame:
         .select(*RUN, F.lag("stamp").over(Window.partitionBy("prefix").orderBy("stamp")).alias("prev_stamp"))
     )
     closing = materialize(closing, "month-ends")
-    products = keyed_products(rows.join(closing, list(RUN), "left_semi"), *PRICE_RULE.tests)
+    products = keyed_products(lookup(rows, closing, RUN, "left_semi"), *PRICE_RULE.tests)
     return compare_products(products, closing.where("prev_stamp IS NOT NULL"), PRICE_RULE).select(
         "prefix",
         month_of("stamp").alias("snapshot_month"),
@@ -265,7 +266,4 @@ def with_previous_discount(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     key = F.expr("if(key_col = 'product_id', product_id, sku)")
     old, new = (side.withColumn("lookup_key", key) for side in both_sides(rows, pairs, "key_col"))
     previous = first_rows(old, "lookup_key", ["discount_pct"]).withColumnRenamed("discount_pct", "discount_pct_prev")
-    matched = new.where("lookup_key IS NOT NULL").join(materialize(previous, "discounts"), ["lookup_key", *RUN], "left")
-    return matched.unionByName(new.where("lookup_key IS NULL"), allowMissingColumns=True).selectExpr(
-        *rows.columns, "discount_pct_prev"
-    )
+    return lookup(new, previous, ["lookup_key", *RUN], "left").selectExpr(*rows.columns, "discount_pct_prev")

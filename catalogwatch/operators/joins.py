@@ -1,7 +1,8 @@
-"""Many-to-many joins in which a single key may hold a large share of the rows.
+"""Joins in which a single key may hold a large share of the rows.
 
-Adaptive execution splits skewed partitions of inner and one-sided joins by their size in bytes. It
-cannot split a full outer join, and it does not see a key that is small but pairs with many rows.
+:func:`lookup` is for attaching what is known per listing, run or brand, and leaves the splitting to
+adaptive execution. That cannot split a full outer join, and does not see a key that is small in bytes
+but pairs with many rows; for those there is :func:`balanced_join`.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import is_small_input, materialize
 
 ROWS_PER_BUCKET = 2000
 MAX_BUCKETS = 8192
 
+# A static table up to this size on disk is broadcast to a stream; a larger one is salted this many ways.
+STREAM_BROADCAST_BYTES = 10 * 1024 * 1024
+STREAM_SALTS = 16
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """``rows.join(table, keys, how)``, such that a heavy key never ends up in one task.
+
+    Spark broadcasts ``table`` if it finds it small enough. Otherwise it splits a skewed partition only if
+    both sides come straight from a shuffle and no later step relies on the join's partitioning, as a
+    grouping by run after a join by listing would. An extra join column, dropped at once, ensures both.
+    Streams run without adaptive execution, so there the column is a salt.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if not rows.isStreaming:
+        route = F.xxhash64(*keys)
+        rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    elif is_small_input(table, STREAM_BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), keys, how)
+    else:
+        rows = rows.withColumn("_route", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+        table = table.withColumn("_route", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))")).hint("merge")
+    return rows.join(table, ["_route", *keys], how).drop("_route")
+
 
 def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that have too many rows for one task, or None if there are none.
@@ -52,7 +77,7 @@ def balanced_join(
         is_copy = F.col("_deal_left").eqNullSafe(not is_left)
         dealt = F.pmod(F.hash(*side.columns), F.expr("nvl(_buckets, 1)"))
         buckets = F.when(is_copy, F.expr("sequence(0, _buckets - 1)")).otherwise(F.array(dealt))
-        return side.join(crowded, keys, "left").select(
+        return lookup(side, crowded, keys, "left").select(
             *side.columns, is_copy.alias(flag), F.explode(buckets).alias("_bucket")
         )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.text import ColumnOrName
+from catalogwatch.operators.joins import lookup
 
 PAGES_PER_BLOCK = 4096
 
@@ -91,7 +92,7 @@ def exact_medians(counts: DataFrame, group: Sequence[str], value: str, block: Co
     totals = counts.groupBy(*group).agg(F.sum("n").alias("n_total"))
     ranked = with_preceding(counts, group, [value], block, sums={"n_below": F.col("n")})
     return (
-        ranked.join(totals, list(group))
+        lookup(ranked, totals, list(group))
         .where("n_below <= n_total DIV 2 AND n_below + n > (n_total - 1) DIV 2")
         .groupBy(*group)
         .agg(F.avg(value).alias("median"))

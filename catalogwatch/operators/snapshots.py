@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
 from catalogwatch.functions.text import has_text, normalize_label
+from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.schemas import PLACE, RUN
+from catalogwatch.sources.workspace import materialize
 
 # A row's place in its snapshot as one number, ordered by page and then by position.
 PLACE_NUMBER = "shiftleft(bigint(page_idx), 32) + pos"
@@ -72,12 +74,12 @@ def latest_stamps(rows: DataFrame) -> DataFrame:
 
 def on_display(rows: DataFrame) -> DataFrame:
     """The rows of each listing's newest snapshot, copies included."""
-    return rows.join(latest_stamps(rows), list(RUN), "left_semi")
+    return lookup(rows, materialize(latest_stamps(rows), "latest-stamps"), RUN, "left_semi")
 
 
 def with_site(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the listing's ``site``; rows of unlisted prefixes are dropped."""
-    return rows.join(listings.select("prefix", "site"), "prefix")
+    return lookup(rows, listings.select("prefix", "site"), "prefix")
 
 
 def site_products(rows: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:

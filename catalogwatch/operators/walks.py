@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import page_block, with_preceding, with_streak
 from catalogwatch.operators.snapshots import keyed_products
 from catalogwatch.sources.schemas import PAGE, RUN
@@ -45,7 +46,7 @@ def _cut(pages: DataFrame, products: DataFrame, is_last: Column, is_fatal: Colum
         .selectExpr(*RUN, "last_page", "nvl(fatal_page <= last_page, false) AS aborted")
     )
     ends = materialize(ends, "run-ends")
-    kept = products.join(ends.where("NOT aborted"), list(RUN)).where("page_idx <= last_page")
+    kept = lookup(products, ends.where("NOT aborted"), RUN).where("page_idx <= last_page")
     return Walk(kept.drop("last_page", "aborted"), ends)
 
 
@@ -97,21 +98,20 @@ def walk_tolerantly(pages: DataFrame, cards: DataFrame) -> Walk:
         sums={"spent": F.expr("int(NOT is_empty)"), "cards_before": F.col("n_cards"), "lost": F.expr("int(failed)")},
         maxima={"before": F.struct("page_idx", "is_empty")},
     )
-    stop_reason = (
-        f"CASE WHEN before.is_empty AND n_cards = 0 THEN 'empty' WHEN failures >= {FAILURES_TOLERATED} THEN 'errors' END"
+    trouble = f"""
+        CASE WHEN before.is_empty AND n_cards = 0 THEN 'empty'
+             WHEN failures >= {FAILURES_TOLERATED} THEN 'errors'
+        END"""
+    # How the run would end if this page were its last.
+    ending = F.struct(
+        F.col("page_idx").alias("last_page"),
+        F.expr("nvl(trouble, if(is_empty, 'empty', 'end')) AS stop_reason"),
+        F.expr("lost + int(failed) AS n_failed_pages"),
     )
-    affordable = materialize(
-        pages.where("spent < max_pages").selectExpr(
-            *PAGE,
-            "cards_before",
-            f"{stop_reason} IS NOT NULL AS stops",
-            f"struct(page_idx AS last_page, nvl({stop_reason}, if(is_empty, 'empty', 'end')) AS stop_reason,"
-            " lost + int(failed) AS n_failed_pages) AS ending",
-        ),
-        "affordable-pages",
-    )
-    ending = F.expr("coalesce(min(ending) FILTER (WHERE stops), max(ending)) AS ending")
-    ends = materialize(affordable.groupBy(*RUN).agg(ending).select(*RUN, "ending.*"), "run-ends")
-    visited = affordable.join(ends, list(RUN)).where("page_idx <= last_page").select(*PAGE, "cards_before")
+    affordable = pages.where("spent < max_pages").withColumn("trouble", F.expr(trouble))
+    affordable = materialize(affordable.select(*PAGE, "cards_before", "trouble", ending.alias("ending")), "pages")
+    actual = F.expr("coalesce(min(ending) FILTER (WHERE trouble IS NOT NULL), max(ending)) AS ending")
+    ends = materialize(affordable.groupBy(*RUN).agg(actual).select(*RUN, "ending.*"), "run-ends")
+    visited = lookup(affordable, ends, RUN).where("page_idx <= last_page").select(*PAGE, "cards_before")
     row_no = F.col("cards_before") + F.row_number().over(Window.partitionBy(*PAGE).orderBy("pos")) - 1
     return Walk(cards.join(visited, list(PAGE)).withColumn("row_no", row_no).drop("cards_before"), ends)

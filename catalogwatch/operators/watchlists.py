@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.text import ColumnOrName, casefold, normalize_label, split_list
 from catalogwatch.operators.diff import one_side
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import first_occurrences, page_block, with_preceding
 from catalogwatch.operators.snapshots import distinct_rows, on_display
 from catalogwatch.sources.schemas import PRICES, RUN
@@ -82,7 +83,7 @@ def exact_hits(rows: DataFrame, watchlists: DataFrame, default_threshold: float
     terms = watched_terms(watchlists, EXACT, default_threshold).withColumnRenamed("match_key", "brand")
     return (
         rows.withColumn("brand", EXACT.match_key("brand"))
-        .join(terms, ["prefix", "brand"])
+        .transform(lookup, terms, ["prefix", "brand"])
         .where("discount_pct >= threshold")
         .selectExpr("watchlist_id", *rows.columns)
     )
@@ -92,7 +93,7 @@ def casefold_hits(rows: DataFrame, watchlists: DataFrame, default_threshold: flo
     """Like :func:`exact_hits` for lists with one brand per line: spacing matters, no discount is 0."""
     return (
         rows.withColumn("match_key", CASEFOLD.match_key("brand"))
-        .join(watched_terms(watchlists, CASEFOLD, default_threshold), ["prefix", "match_key"])
+        .transform(lookup, watched_terms(watchlists, CASEFOLD, default_threshold), ["prefix", "match_key"])
         .where("nvl(discount_pct, 0) >= threshold")
         .selectExpr("watchlist_id", *rows.columns)
     )
@@ -108,18 +109,17 @@ def mentions(rows: DataFrame, terms: DataFrame) -> DataFrame:
     widths = distinct.groupBy("prefix").agg(
         F.expr(f"if(count(*) > {TERMS_TRIED_DIRECTLY}, {ANCHOR_LENGTH}, 0) AS _width")
     )
-    widths = materialize(widths, "anchor-widths")
-    anchored_terms = distinct.join(widths, "prefix").selectExpr(
+    anchored_terms = lookup(distinct, widths, "prefix").selectExpr(
         "prefix", "match_key", "if(length(match_key) >= _width, left(match_key, _width), '') AS _anchor"
     )
     every_anchor = f"regexp_extract_all(concat_ws(' ', _brand, _name), '(?s)(?=(.{{{ANCHOR_LENGTH}}})).')"
     anchored_rows = (
-        rows.join(widths, "prefix")
+        lookup(rows, widths, "prefix")
         .withColumns({"_brand": SUBSTRING.match_key("brand"), "_name": SUBSTRING.match_key("name")})
         .withColumn("_anchor", F.expr(f"explode(if(_width = 0, array(''), array_union(array(''), {every_anchor})))"))
     )
     return (
-        anchored_rows.join(anchored_terms, ["prefix", "_anchor"])
+        lookup(anchored_rows, anchored_terms, ["prefix", "_anchor"])
         .where("contains(_brand, match_key) OR contains(_name, match_key)")
         .selectExpr(*rows.columns, "match_key")
     )
@@ -128,9 +128,8 @@ def mentions(rows: DataFrame, terms: DataFrame) -> DataFrame:
 def substring_hits(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each distinct row once per watchlist with a term that its brand or name contains, in any case."""
     terms = watched_terms(watchlists, SUBSTRING)
-    return (
-        mentions(rows, terms).join(terms, ["prefix", "match_key"]).selectExpr("watchlist_id", *rows.columns).distinct()
-    )
+    hits = lookup(mentions(rows, terms), terms, ["prefix", "match_key"])
+    return hits.selectExpr("watchlist_id", *rows.columns).distinct()
 
 
 def substring_digest(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def substring_digest(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
             F.expr("max(discount_pct) AS best_discount"),
         )
     )
-    return terms.join(totals, ["prefix", "match_key"], "left").selectExpr(
+    return lookup(terms, totals, ["prefix", "match_key"], "left").selectExpr(
         "watchlist_id",
         "match_key AS term",
         "nvl(n_matches, 0) AS n_matches",

@@ -23,6 +23,7 @@ from catalogwatch.functions.urls import (
     slug,
     without_query,
 )
+from catalogwatch.operators.joins import lookup
 
 DEFAULT_PAGE_SIZE = 200
 JSON_PARAMETER = "params"
@@ -169,6 +170,6 @@ def history_name_collisions(listings: DataFrame) -> DataFrame:
     """Each listing's history name, and whether other listings of its site would share that history."""
     named = listings.select("prefix", "site", slug("base_url").alias("slug"))
     sharing = named.groupBy("site", "slug").agg(F.expr("count(*) AS n_sharing"))
-    return named.join(sharing, ["site", "slug"]).selectExpr(
+    return lookup(named, sharing, ["site", "slug"]).selectExpr(
         "prefix", "site", "slug", "n_sharing", "n_sharing > 1 AS collides"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.text import split_list
 from catalogwatch.functions.urls import search_url
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import first_occurrences
 from catalogwatch.sources.schemas import CRAWL_REQUESTS, conform
 
@@ -45,7 +46,7 @@ def requested_items(requests: DataFrame, listings: DataFrame) -> DataFrame:
         requests.select("request_id", "site", F.posexplode(lists).alias("origin_no", "items"))
         .select("request_id", "site", "origin_no", F.posexplode("items").alias("pos", "item"))
         .withColumn("origin", F.get(F.lit(list(ORIGINS)), "origin_no"))
-        .join(presets, ["site", "origin", "item"], "left")
+        .transform(lookup, presets, ["site", "origin", "item"], "left")
         .selectExpr(
             "request_id",
             "struct(origin_no, pos) AS place",

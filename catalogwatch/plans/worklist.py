@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.fetches import is_delivered
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import page_block, with_preceding
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.workspace import materialize
@@ -23,25 +24,16 @@ def missing_page_ranges(crawl_runs: DataFrame, listings: DataFrame, fetches: Dat
         .groupBy(*PAGE)
         .agg(F.expr("count(*) AS n_attempts"), F.expr("bool_or(done) AS done"))
     )
+    tried = materialize(lookup(tried, runs, RUN), "tried-pages")
+    untried = runs.join(tried.select(*RUN).distinct(), list(RUN), "left_anti")
     # A page beyond the cap closes the last range as a delivered one would, and so does the cap itself.
     pages = (
-        runs.join(tried, list(RUN), "left")
-        .selectExpr(
-            *RUN,
-            "max_pages",
-            "n_attempts",
-            "nvl(page_idx, max_pages) AS page_idx",
-            "nvl(done OR page_idx >= max_pages, true) AS closes",
-        )
+        tried.unionByName(untried.withColumn("page_idx", F.col("max_pages")), allowMissingColumns=True)
         .where("page_idx >= 0")
+        .withColumn("closes", F.expr("done OR page_idx >= max_pages"))
     )
-    pages = with_preceding(
-        materialize(pages, "tried-pages"),
-        RUN,
-        ["page_idx"],
-        page_block(),
-        maxima={"closed_at": F.expr("if(closes, page_idx, NULL)")},
-    )
+    last_closed = {"closed_at": F.expr("if(closes, page_idx, NULL)")}
+    pages = with_preceding(pages, RUN, ["page_idx"], page_block(), maxima=last_closed)
     return (
         pages.groupBy(*RUN, F.expr("nvl(closed_at + 1, 0) AS from_page"))
         .agg(

@@ -31,6 +31,10 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this application has made."""
+        self._fs.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from catalogwatch.sources.schemas import PAGE_FETCHES
 from catalogwatch.sources.store import Store, Table
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 PAGES = Table("pages", partition_by=("log_day",))
 QUARANTINE = Table("quarantine")
@@ -37,6 +37,7 @@ def read_page_dumps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@temporary_tables()
 def ingest_dumps(folder: str, store: Store) -> DataFrame:
     """Add the dumps' fetches to ``pages``, each once, and their damaged lines to ``quarantine``.
 

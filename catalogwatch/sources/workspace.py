@@ -1,12 +1,16 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 What is written here outlives any executor. Each application has its own folder,
-``<spark.checkpoint.dir>/catalogwatch-<application id>``, which is left to the cluster's retention
-policy, because DataFrames handed to the caller go on reading from it.
+``<spark.checkpoint.dir>/catalogwatch-<application id>``. Jobs that publish their results remove their
+intermediate tables when they end. Those behind a DataFrame that is handed to the caller must stay, and
+are left to the cluster's retention policy.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,9 @@ from catalogwatch.sources.filesystem import FileSystem
 
 # Spark starts no second task for less input than this (``spark.sql.files.openCostInBytes``).
 _LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
+_FEW_FILES = 32
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +37,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared folder."""
+    """A fresh path in the shared folder, which lasts as long as the enclosing :func:`temporary_tables`."""
     application = f"catalogwatch-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    cleanup = _cleanup.get()
+    if cleanup is not None:
+        cleanup.callback(FileSystem(spark, path).remove, path)
+    return path
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end of a block or decorated function, the scratch folders that were made during it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
@@ -47,16 +66,18 @@ def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def is_small_input(frame: DataFrame, max_bytes: int) -> bool:
+    """Whether the frame is read from a few files of less than ``max_bytes`` in all."""
+    # DataFrame.inputFiles would fetch every path of a huge table from the JVM just to count them.
+    spark, files = frame.sparkSession, frame._jdf.inputFiles()
+    return 0 < len(files) <= _FEW_FILES and sum(FileSystem(spark, file).size_of(file) for file in files) < max_bytes
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its files are too small for Spark to split that far.
 
     Pages compress tenfold, so a few megabytes are already seconds of parsing. Anything larger is
     returned as it is: HTML is never shuffled in bulk.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(files) < cores:
-        return frame
-    size = sum(FileSystem(spark, file).size_of(file) for file in files)
-    return frame.repartition(cores) if size < cores * _LEAST_BYTES_PER_TASK else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if is_small_input(frame, cores * _LEAST_BYTES_PER_TASK) else frame

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from catalogwatch.functions.times import epoch_micros
 from catalogwatch.sources import schemas
 from catalogwatch.sources.filesystem import FileSystem
-from catalogwatch.sources.workspace import scratch_folder
+from catalogwatch.sources.workspace import scratch_folder, temporary_tables
 
 REPLAY_BATCHES = 3
 
@@ -39,6 +39,7 @@ class Recording:
     arrived_at: str
 
 
+@temporary_tables()
 def replay(job: Callable[..., DataStreamWriter], *recordings: Recording, batches: int = REPLAY_BATCHES) -> None:
     """Run a streaming job to completion over stored rows, delivered in order of arrival.
 

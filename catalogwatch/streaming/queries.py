@@ -6,6 +6,7 @@ from catalogwatch.jobs.reports import RUNS
 from catalogwatch.sources.schemas import PAGE, PLACE, PRICES, RUN
 from catalogwatch.sources.store import scratch_store
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.sources.workspace import spread
 from catalogwatch.streaming import fetches, prices, products
 from catalogwatch.streaming.arrivals import Recording, replay
 
@@ -14,6 +15,10 @@ def _fetches(tables: CrawlTables) -> Recording:
     return Recording(tables.page_fetches, "logged_at")
 
 
+def _pages_to_parse(tables: CrawlTables) -> Recording:
+    return Recording(spread(tables.page_fetches), "logged_at")
+
+
 def _tiles(tables: CrawlTables, *columns: str) -> Recording:
     return Recording(tables.browser_tiles.select(*PLACE, "seen_at", "stale", *columns), "seen_at")
 
@@ -26,14 +31,14 @@ def stream_catalog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of the pending offset runs, built and corrected as their pages arrive."""
     tables, store = CrawlTables(spark, data_dir), scratch_store(spark, "catalog-runs")
     static = tables.listings, tables.crawl_runs, tables.snapshot_rows
-    replay(lambda stream: products.catalog_runs(stream, *static, store), _fetches(tables))
+    replay(lambda stream: products.catalog_runs(stream, *static, store), _pages_to_parse(tables))
     return store.read(RUNS.name).select(*RUN, "prev_stamp", "n_rows", "n_big", "n_new", "n_changed", "n_removed")
 
 
 def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of the offset pages, extracted once each as the pages arrive."""
     tables, store = CrawlTables(spark, data_dir), scratch_store(spark, "page-extraction")
-    replay(lambda stream: products.page_extraction(stream, store), _fetches(tables))
+    replay(lambda stream: products.page_extraction(stream, store), _pages_to_parse(tables))
     return store.read(products.PRODUCT_ROWS.name).select(
         "fetch_id", "pos", *PAGE, "product_id", "name", "brand", *PRICES, "enlace"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.workspace import temporary_tables
 
 
 def checkpoint_of(store: Store) -> str:
@@ -17,6 +18,7 @@ def publish_batches(
 ) -> DataStreamWriter:
     """Publish the tables that ``tables_of`` makes of each batch, in one commit labelled with its number."""
 
+    @temporary_tables()
     def publish(batch: DataFrame, number: int) -> None:
         if f"batch-{number}" in store.labels():
             # The stop came between our commit and Spark's. Its state only advances if the batch is run.

@@ -33,7 +33,7 @@ def test_dumps_are_loaded_once_and_damaged_lines_set_aside(store, tmp_path):
 
 
 def test_html_files_are_read_whole_and_named_by_their_path(store, tmp_path):
-    body = "﻿<p>añ</p>\r\n\n"
+    body = "\ufeff<p>añ</p>\r\n\n"
     folder = tmp_path / "pages"
     for name in ("2025-01-06/7.html", "2025-01-06/8.txt", "2025-01-06/index.html"):
         save(folder / name, body.encode())

@@ -68,7 +68,7 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     assert store.read(GROUPS.name).isEmpty()
 
 
-@given(st.lists(st.text(' ,"\\\r\n\t#0añ✨﻿', min_size=1, max_size=6), min_size=100, max_size=100))
+@given(st.lists(st.text(' ,"\\\r\n\t#0añ✨\ufeff', min_size=1, max_size=6), min_size=100, max_size=100))
 def test_csv_reads_back_without_loss(spark, texts):
     store = scratch_store(spark, "csv")
     rows = spark.createDataFrame([(text, 0.1 + 0.2, None, text) for text in texts], "a string, x double, y double, b string")

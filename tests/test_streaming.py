@@ -10,7 +10,17 @@ from catalogwatch.sources.store import Store
 from catalogwatch.streaming import fetches, prices, products
 from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
 from tests.shop import SHOWN, fetch, shop
-from tests.support import START, Stopped, arrow_table, day, frame, snapshot, spark_settings, stopping_before_commit, tuples
+from tests.support import (
+    START,
+    Stopped,
+    arrow_table,
+    day,
+    frame,
+    snapshot,
+    spark_settings,
+    stopping_before_commit,
+    tuples,
+)
 
 SECOND = 1 / 86400
 
