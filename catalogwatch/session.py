@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Splitting a marketplace listing's join partition is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A whole job generates more classes than the default cache holds, and a stream runs it in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streaming jobs keep state for every key ever seen, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -57,7 +57,12 @@ def differences(runner: str, before: list[dict], rows: list[dict]) -> list[dict]
     column = key_column(runner, before, rows)
     olds, news = grouped(before, itemgetter(column)), grouped(rows, itemgetter(column))
     return [
-        {"change_type": "CHANGED" if old and new else "NEW" if new else "REMOVED", "diff_key": key, "old": old, "new": new}
+        {
+            "change_type": "CHANGED" if old and new else "NEW" if new else "REMOVED",
+            "diff_key": key,
+            "old": old,
+            "new": new,
+        }
         for key in {*olds, *news}
         for old, new in product(olds.get(key, [{}]), news.get(key, [{}]))
         if not (old and new) or is_changed(runner, old, new)
@@ -160,8 +165,12 @@ class Crawl:
         for listing in self.listings.values():
             for index in range(listing["max_pages"] if listing["runner"] == "search" else 0):
                 number = index + (1 if listing["first_page"] is None else listing["first_page"])
-                own, extra = (parse_qsl(q or "", True) for q in (urlsplit(listing["base_url"]).query, listing["extra_params"]))
-                url = with_query(listing["base_url"], dict([*own, (listing["page_param"] or "page", number), *extra]).items())
+                own, extra = (
+                    parse_qsl(q or "", True) for q in (urlsplit(listing["base_url"]).query, listing["extra_params"])
+                )
+                url = with_query(
+                    listing["base_url"], dict([*own, (listing["page_param"] or "page", number), *extra]).items()
+                )
                 pages.append({**listing, "page_idx": index, "page_num": number, "url": url})
         return pages
 
@@ -184,7 +193,9 @@ class Crawl:
             except ValueError:
                 return None
             is_known = re.fullmatch(r".{10}(T.{8}(Z|[+-]..:..)| .{8}[+-]\d{4})", text)
-            return time.astimezone(UTC).replace(tzinfo=None) if is_known and abs(time.utcoffset()) <= timedelta(hours=18) else None
+            if not is_known or abs(time.utcoffset()) > timedelta(hours=18):
+                return None
+            return time.astimezone(UTC).replace(tzinfo=None)
 
         spans = []
         for rows in filter(None, self.stored.values()):
@@ -203,7 +214,9 @@ class Crawl:
             before = None
             for load in run:
                 shown, text = self.tiles_on[page_of(load)], (load["html"] or "").lower()
-                blocked = re.search("access denied|request blocked|unusual traffic|i am not a robot|captcha|/cdn-cgi/", text)
+                blocked = re.search(
+                    "access denied|request blocked|unusual traffic|i am not a robot|captcha|/cdn-cgi/", text
+                )
                 ended = re.search("no se encontraron|sin resultados|0 resultados|ningún resultado", text)
                 title = parse(text).first(like("title")).text or ""
                 lead = tiles.dom_row(shown[0]) if shown and not shown[0]["stale"] else {}
@@ -217,7 +230,9 @@ class Crawl:
                     "has_next": rule is not None,
                     "reached": not before or (before["reached"] and before["has_next"]),
                     "first_key": key,
-                    "stalled": bool(before) and before["url"] == load["url"] and len({key, before["first_key"]} - {None}) < 2,
+                    "stalled": bool(before)
+                    and before["url"] == load["url"]
+                    and len({key, before["first_key"]} - {None}) < 2,
                 }
                 pages.append(before)
         return pages
@@ -245,12 +260,18 @@ class Crawl:
             return [(index, tiles.offset_tiles(won) if won else [], True) for index, won in self.winners[run_of(run)]]
         if runner == "search":
             return [(index, won and self._search_tiles(won), True) for index, won in self.winners[run_of(run)]]
-        loads = {load["page_idx"]: load for load in (self.browser_pages if runner == "dom" else self.fetches) if run_of(load) == run_of(run)}
+        loads = {
+            load["page_idx"]: load
+            for load in (self.browser_pages if runner == "dom" else self.fetches)
+            if run_of(load) == run_of(run)
+        }
         read = tiles.dom_row if runner == "dom" else tiles.jsonfirst_row
         return [
             (
                 index,
-                [read(tile) for tile in self.tiles_on[page_of(load)] if not tile["stale"]] if load.get("n_tiles", 1) else None,
+                [read(tile) for tile in self.tiles_on[page_of(load)] if not tile["stale"]]
+                if load.get("n_tiles", 1)
+                else None,
                 load.get("has_next", True),
             )
             for index, load in loads.items()
@@ -280,8 +301,10 @@ class Crawl:
             if listing.get("runner") != runner:
                 continue
             if run["run_state"] != "pending":
-                if run["run_state"] == "stored" or runner in ("offset", "dom"):
-                    latest[run["prefix"]] = run["stamp"], self.stored[run_of(run)] if run["run_state"] == "stored" else []
+                if run["run_state"] == "stored":
+                    latest[run["prefix"]] = run["stamp"], self.stored[run_of(run)]
+                elif runner in ("offset", "dom"):
+                    latest[run["prefix"]] = run["stamp"], []
                 continue
             prev_stamp, before = latest.get(run["prefix"], (None, []))
             built = self._snapshot(run, listing)
@@ -346,7 +369,11 @@ class Crawl:
             {**found, **watchlist}
             for found in discounted
             for watchlist in self.watchlists[found["prefix"]]
-            if any(term.lower() in (found[text] or "").lower() for term in terms(watchlist, ",;") for text in ("brand", "name"))
+            if any(
+                term.lower() in (found[text] or "").lower()
+                for term in terms(watchlist, ",;")
+                for text in ("brand", "name")
+            )
         ]
 
     def search_catalog_run(self) -> list[dict]:
@@ -359,7 +386,9 @@ class Crawl:
                 genders = {"mujer": "/mujer|/woman| mujer ", "hombre": "/hombre|/man| hombre "}
                 added = {
                     "snapshot_month": f"{row['stamp']:%Y-%m}",
-                    "gender": pick(report["listing"]["forced_gender"], *(g for g in genders if re.search(genders[g], hints))),
+                    "gender": pick(
+                        report["listing"]["forced_gender"], *(g for g in genders if re.search(genders[g], hints))
+                    ),
                     "discount_pct_prev": discounts.get(row[column]),
                     "highlight": (row["discount_pct"] or 0) >= 60,
                 }
@@ -404,6 +433,10 @@ class Crawl:
             affordable = "".join(re.findall("E.?|.", letters)[: max(listing["max_pages"], 0)])
             stop = re.search("(?P<errors>FFF)|(?P<empty>E(?!R))", affordable)
             cards = [card for cards in pages[: stop.end() if stop else len(affordable)] for card in cards or []]
-            counts = {"n_rows": len(cards), "n_mentions": sum(bool(re.search("50 ?%", card["price_raw"])) for card in cards)}
-            summaries.append({**run, **counts, "categoria": listing["category"], "stop_reason": stop.lastgroup if stop else "end"})
+            counts = {
+                "n_rows": len(cards), "n_mentions": sum(bool(re.search("50 ?%", card["price_raw"])) for card in cards)
+            }
+            summaries.append(
+                {**run, **counts, "categoria": listing["category"], "stop_reason": stop.lastgroup if stop else "end"}
+            )
         return summaries

@@ -72,7 +72,9 @@ def offset_tiles(page: dict) -> list[dict]:
     if page["runner"] != "offset" or (page["status"] or 400) >= 400:
         return []
     rows = []
-    tiles = parse(page["html"]).all(any_like("article.b-product_tile_item", "div.b-product", "li.product", "div.product-tile"))
+    tiles = parse(page["html"]).all(
+        any_like("article.b-product_tile_item", "div.b-product", "li.product", "div.product-tile")
+    )
     for pos, tile in enumerate(tiles):
         box = next(filter(like(".b-product"), [tile, *tile.ancestors()][:8]), tile)
         product = product_in(html.unescape(box["data-analytics"] or "")) or {}
@@ -104,7 +106,9 @@ def offset_tiles(page: dict) -> list[dict]:
 
 def _search_prices(tile: Element) -> dict:
     marked = (
-        tile.first(like(".value", any_like("del", ".strike-through.list"), "content"), like(".prices__value--original")),
+        tile.first(
+            like(".value", any_like("del", ".strike-through.list"), "content"), like(".prices__value--original")
+        ),
         tile.first(like(".value", inside=like(".sales")), like(".prices__value--discount")),
     )
     stated = [amount(element.attributes.get("content", element.text)) for element in marked]
@@ -155,7 +159,10 @@ def raw_cards(page: dict) -> list[dict]:
     order = {id(element): place for place, element in enumerate([root, *root.descendants()])}
     links = root.all(_matching("href", "/p/|/product/|pid=", "a"))
     choices = [
-        *(root.all(_matching("class", "(?i)product.*card|grid-tile|product-tile", tag)) for tag in ("article", "div", "li")),
+        *(
+            root.all(_matching("class", "(?i)product.*card|grid-tile|product-tile", tag))
+            for tag in ("article", "div", "li")
+        ),
         root.all(*(like("", has=name) for name in ids)),
         sorted((link.parent for link in links), key=lambda parent: order[id(parent)]),
     ]
@@ -164,7 +171,9 @@ def raw_cards(page: dict) -> list[dict]:
             **page,
             "pos": pos,
             "title": squeezed(
-                (card.first(_matching("class", "(?i)name|title")) or card.first(like("h3")) or card.first(like("h2"))).text
+                (
+                    card.first(_matching("class", "(?i)name|title")) or card.first(like("h3")) or card.first(like("h2"))
+                ).text
             ),
             "price_raw": pick(
                 squeezed(card.first(_matching("class", "(?i)price|pricing|sales|value")).text),

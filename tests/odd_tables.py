@@ -30,10 +30,14 @@ NAMES = (
     "uno dos tres cuatro cinco seis siete ocho",
     ' 55" pantalla, \\ 100%\r\nnueva\r✨ ',
 )
-LINKS = (None, "", "https://a.example/p/123456", "https://a.example/p/123456?c=1", "https://a.example/manga/7#x", "?x", "10")
+LINKS = (
+    None, "", "https://a.example/p/123456", "https://a.example/p/123456?c=1", "https://a.example/manga/7#x", "?x", "10"
+)
 PRICES = (None, -1.0, 0.0, 0.5, 10.0, 10.01, 10.0000001, 50.0, 100.0, 100.0, 100.01, 111.0, 120.0, 2000.0)
 DISCOUNTS = (None, None, -1.0, 0.0, 16.67, 30.0, 50.0, 50.005, 51.0, 60.0, 70.0, 140.0)
-PRICE_TEXTS = ("", "$1,299.00", "$ 50", "1.299,00", "1.2.3", "$.", "5.", "0", "$200 $100 50 %", "150%", "$1,500,000", "n/a")
+PRICE_TEXTS = (
+    "", "$1,299.00", "$ 50", "1.299,00", "1.2.3", "$.", "5.", "0", "$200 $100 50 %", "150%", "$1,500,000", "n/a"
+)
 HREFS = ("", "#", "/p/123456789", " /p/1 ", "../p/2?a=1&amp;copy=2", "./x/../p/3#f", "//c.example/p/4", "p/5", "?pid=6")
 FAILURES = (None, 204, 403, 404, 429, 500, 520, 524)
 CLOCKS = (
@@ -48,6 +52,7 @@ CLOCKS = (
     "2025-01-31T23:59:59Z\n",
     "2025-01-31 23:59:59Z",
 )
+PATHS = ("", "/", "/Más/X/", "/moda", "/" + "ab/" * 25)
 QUERIES = (
     "",
     "#top",
@@ -125,7 +130,7 @@ class OddTables:
             "site": site,
             "category": self.pick(("moda", "marcas", "Hogar", "")),
             "runner": RUNNERS[(number + 1) % 5],
-            "base_url": f"https://{site}{self.pick(('', '/', '/Más/X/', '/moda', '/' + 'ab/' * 25))}{QUERIES[number % 6]}",
+            "base_url": f"https://{site}{self.pick(PATHS)}{QUERIES[number % 6]}",
             "first_page": self.pick((None, 0, 1, 5)),
             "page_size": self.pick((None, 0, 4)),
             "page_step": self.pick((None, 0, 3, 5)),
@@ -141,7 +146,12 @@ class OddTables:
         days = sorted(self._random.sample((0, 0.5, 1, 2, 7, 14, 30, 30.5, 31, 32, 60, 61, 62, 69.1), 11))
         states = [self.pick(("stored",) * 6 + ("unreadable", "pending")) for _ in range(8)] + ["pending"] * 3
         return [
-            {"prefix": prefix, "stamp": datetime(2024, 12, 30) + timedelta(days), "batch_id": int(days), "run_state": state}
+            {
+                "prefix": prefix,
+                "stamp": datetime(2024, 12, 30) + timedelta(days),
+                "batch_id": int(days),
+                "run_state": state,
+            }
             for days, state in zip(days, states)
         ]
 
@@ -205,7 +215,9 @@ class OddTables:
             for attempt in self.pick(((1,), (1,), (1,), (1, 2), (1, 1, 2))):
                 own_runner = runner if self.often(0.97) else self.pick(RUNNERS)
                 fetched_at = run["stamp"] + timedelta(seconds=self.pick((0, 1, 299, 300, 600, 601, 901.5)))
-                start = self.pick((f"?start={page * 5}",) * 5 + ("", "?start&start=1", "?restart=1&start=007#x", "?start=1x"))
+                start = self.pick(
+                    (f"?start={page * 5}",) * 5 + ("", "?start&start=1", "?restart=1&start=007#x", "?start=1x")
+                )
                 fetches.append(
                     {
                         **run,
@@ -256,7 +268,9 @@ class OddTables:
         }
         good = json.dumps({"product": members}, ensure_ascii=self.often(0.5))
         others = (None, "", "[]", "{}", "null", '{"product":null,"id":5}', '{"product":"x"}', "{'product':{}}")
-        return self.pick((good,) * 8 + (json.dumps(members), html.escape(good), good[:-1], good[:30], good + "x", *others))
+        return self.pick(
+            (good,) * 8 + (json.dumps(members), html.escape(good), good[:-1], good[:30], good + "x", *others)
+        )
 
     def _offset_tile(self) -> str:
         attributes = "".join(
@@ -294,11 +308,17 @@ class OddTables:
         )
 
     def _search_tile(self) -> str:
-        image = "".join(self._attribute(name, ("", "/i.jpg", "//c.example/j.jpg")) for name in ("data-src", "data-original", "src"))
+        image = "".join(
+            self._attribute(name, ("", "/i.jpg", "//c.example/j.jpg")) for name in ("data-src", "data-original", "src")
+        )
         prices = (
             self.maybe(f"<del>{self._amount('value')}</del>")
             + self.maybe(f"<b class='sales'>{self._amount('value')}</b>")
-            + "".join(map(self._amount, self.some(("value", "value", "prices__value--original", "prices__value--discount"), 2)))
+            + "".join(
+                map(
+                    self._amount, self.some(("value", "value", "prices__value--original", "prices__value--discount"), 2)
+                )
+            )
         )
         return (
             f'<li class="grid-tile"{self._attribute("data-analytics", [self._payload()])}>'
@@ -326,7 +346,11 @@ class OddTables:
     def _tiles(self, page: dict) -> list[dict]:
         if page["runner"] not in ("jsonfirst", "dom") or not self.often(0.88):
             return []
-        images = [{"src": src, "data_src": lazy} for src in (None, "", "data:x", "http://i/1") for lazy in (None, "http://i/2")]
+        images = [
+            {"src": src, "data_src": lazy}
+            for src in (None, "", "data:x", "http://i/1")
+            for lazy in (None, "http://i/2")
+        ]
         links = [{"kind": kind, "href": href} for kind in ("name", "image", "heading", "other", None) for href in LINKS]
         prices = [
             {"kind": kind, "content_attr": content, "caption": caption}
@@ -342,7 +366,12 @@ class OddTables:
                 "stale": not self.often(0.88),
                 "data_pid": self.pick(IDS),
                 "analytics": self._payload(),
-                "shown": self.pick((None, {"brand": self.pick(BRANDS), "name": self.pick(NAMES), "promo": self.pick((None, " ", " 2x1"))})),
+                "shown": self.pick(
+                    (
+                        None,
+                        {"brand": self.pick(BRANDS), "name": self.pick(NAMES), "promo": self.pick((None, " ", " 2x1"))},
+                    )
+                ),
                 "links": self.some([*links, None], 3) if self.often() else None,
                 "images": self.some([*images, None], 3) if self.often() else None,
                 "prices": self.some([*prices, None], 3) if self.often() else None,
@@ -356,7 +385,9 @@ class OddTables:
 
     def _watchlist(self, number: int, prefix: str) -> dict:
         terms = self._typed_list((*BRANDS, "lino", ".*", "100%", "o"))
-        return {"watchlist_id": number, "prefix": prefix, "terms": terms, "threshold": self.pick((None, 0.0, 30.0, 60.0))}
+        return {
+            "watchlist_id": number, "prefix": prefix, "terms": terms, "threshold": self.pick((None, 0.0, 30.0, 60.0))
+        }
 
     def _home_page(self, number: int) -> dict:
         site = self.pick(SITES)

@@ -24,7 +24,9 @@ STORED = {"10001": 100.0, "10002": 80.0, "10003": 100.0}
 
 
 def _payload(product_id: str, price: float) -> str:
-    return json.dumps({"product": {"id": product_id, "name": "Añil", "brand": "Polo", "price": price, "metric1": LIST_PRICE}})
+    return json.dumps(
+        {"product": {"id": product_id, "name": "Añil", "brand": "Polo", "price": price, "metric1": LIST_PRICE}}
+    )
 
 
 def _tile(product_id: str, price: float) -> str:
@@ -33,7 +35,8 @@ def _tile(product_id: str, price: float) -> str:
         f'<div class="product-tile" data-analytics="{html.escape(_payload(product_id, price))}">'
         f'<meta itemprop="image" content="https://shop.example/i.jpg"><a href="/p/{product_id}">ver</a>'
         f'<del><div class="b-product_price-old"><span class="b-product_price-value value" content="{LIST_PRICE}"></del>'
-        f'<div class="b-product_price-sales sales"><span class="b-product_price-value value">${price}</span></div></div>'
+        '<div class="b-product_price-sales sales">'
+        f'<span class="b-product_price-value value">${price}</span></div></div>'
     )
 
 

@@ -30,7 +30,9 @@ def second_run(spark, before: list[dict], after: list[dict], rule=OFFSET_RULE, *
 @pytest.mark.parametrize("rule", RULES)
 def test_each_rule_sees_its_own_changes(spark, rule):
     columns = ("list_price", "sale_price", "discount_pct", "promo")
-    before, after = ([{"product_id": name, **dict(zip(columns, case[side]))} for name, case in CASES.items()] for side in (0, 1))
+    before, after = (
+        [{"product_id": name, **dict(zip(columns, case[side]))} for name, case in CASES.items()] for side in (0, 1)
+    )
     found = dict(tuples(second_run(spark, before, after, RULES[rule]), "diff_key", "changed_fields"))
     assert found.keys() == {name for name, case in CASES.items() if rule in case[2]}
     assert found["cheaper"] == "sale_price, discount_pct"
@@ -42,7 +44,8 @@ def test_each_rule_sees_its_own_changes(spark, rule):
 def test_null_key_policies(spark, policy, expected):
     before = [{"product_id": ""}, {"sale_price": 1.0}, {"sale_price": 2.0}]
     after = [{"product_id": ""}, {"sale_price": 3.0}, {"sale_price": 4.0}, {"sale_price": 5.0}]
-    assert Counter(kind for (kind,) in tuples(second_run(spark, before, after, null_keys=policy), "change_type")) == expected
+    found = tuples(second_run(spark, before, after, null_keys=policy), "change_type")
+    assert Counter(kind for (kind,) in found) == expected
 
 
 def test_an_unknown_null_key_policy_is_refused(spark):
@@ -62,7 +65,8 @@ def test_an_unknown_null_key_policy_is_refused(spark):
 )
 def test_the_key_falls_back_when_a_snapshot_has_no_ids(spark, rule, old_id, new_id, expected):
     product = {"sku": "sku", "enlace": "link"}
-    before, after = product | {"product_id": old_id, "sale_price": 1.0}, product | {"product_id": new_id, "sale_price": 2.0}
+    before = product | {"product_id": old_id, "sale_price": 1.0}
+    after = product | {"product_id": new_id, "sale_price": 2.0}
     assert tuples(second_run(spark, [before], [after], RULES[rule]), "change_type", "diff_key") == expected
 
 
@@ -74,7 +78,9 @@ def test_a_product_that_skips_a_snapshot_is_removed_and_new_again(spark):
 
 def test_reversing_time_swaps_new_and_removed(spark, odd_dir):
     rows = CrawlTables(spark, odd_dir).snapshot_rows
-    mirrored = rows.selectExpr("* EXCEPT (stamp)", "TIMESTAMP_NTZ '2025-01-01' - (stamp - TIMESTAMP_NTZ '2025-01-01') AS stamp")
+    mirrored = rows.selectExpr(
+        "* EXCEPT (stamp)", "TIMESTAMP_NTZ '2025-01-01' - (stamp - TIMESTAMP_NTZ '2025-01-01') AS stamp"
+    )
     forth, back = (
         tuples(diff_history(each, OFFSET_RULE).where("prev_stamp IS NOT NULL"), "change_type", "prefix", "diff_key")
         for each in (rows, mirrored)

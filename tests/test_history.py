@@ -25,13 +25,17 @@ def stored(spark, rows: list[dict], *empty_days: float) -> CrawlTables:
     return CrawlTables(
         spark,
         snapshot_rows=frame(spark, "snapshot_rows", rows),
-        crawl_runs=frame(spark, "crawl_runs", [{"prefix": "shop", "stamp": stamp, "run_state": "stored"} for stamp in stamps]),
+        crawl_runs=frame(
+            spark, "crawl_runs", [{"prefix": "shop", "stamp": stamp, "run_state": "stored"} for stamp in stamps]
+        ),
         listings=frame(spark, "listings", []),
     )
 
 
 def test_republishing_replaces_one_snapshot_and_a_stop_changes_nothing(spark, store):
-    publish_snapshots(frame(spark, "snapshot_rows", priced(0, a=1.0) + priced(1, a=1.0, b=1.0) + priced(30, a=1.0)), store)
+    publish_snapshots(
+        frame(spark, "snapshot_rows", priced(0, a=1.0) + priced(1, a=1.0, b=1.0) + priced(30, a=1.0)), store
+    )
     corrected = frame(spark, "snapshot_rows", priced(1, c=2.0))
     with stopping_before_commit(2), pytest.raises(Stopped):
         publish_snapshots(corrected, store)
@@ -47,11 +51,15 @@ def test_every_distinct_row_is_either_clean_or_quarantined(spark, store, odd_dir
     tables = CrawlTables(spark, odd_dir)
     quarantine = upkeep.validate_history(tables, store)
     assert not store.read("clean").isEmpty()
-    assert tuples(store.read("clean").unionByName(quarantine.drop("reasons"))) == tuples(tables.snapshot_rows.distinct())
+    assert tuples(store.read("clean").unionByName(quarantine.drop("reasons"))) == tuples(
+        tables.snapshot_rows.distinct()
+    )
 
 
 def test_rows_without_a_required_column_are_refused(spark, store, tmp_path):
-    frame(spark, "snapshot_rows", priced(0, a=1.0)).drop("sale_price").write.parquet(f"{tmp_path}/snapshot_rows.parquet")
+    frame(spark, "snapshot_rows", priced(0, a=1.0)).drop("sale_price").write.parquet(
+        f"{tmp_path}/snapshot_rows.parquet"
+    )
     with pytest.raises(Refused, match="sale_price"):
         upkeep.validate_history(CrawlTables(spark, str(tmp_path)), store)
 
@@ -116,7 +124,9 @@ def test_a_backfill_resumes_skips_empty_baselines_and_follows_late_snapshots(spa
 
 
 def test_the_newest_file_is_found_in_real_folders(spark, tmp_path):
-    names = ["2025-02/x_snapshot_20250201_000000.parquet", "2025-01/x_snapshot_20250131_235959.parquet", "2025-02/x.csv"]
+    names = [
+        "2025-02/x_snapshot_20250201_000000.parquet", "2025-01/x_snapshot_20250131_235959.parquet", "2025-02/x.csv"
+    ]
     for name in [*names, "2025-03/x_y_snapshot_20250301_000000.parquet"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("rows")

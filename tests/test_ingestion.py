@@ -26,7 +26,9 @@ def test_dumps_are_loaded_once_and_damaged_lines_set_aside(store, tmp_path):
     save(folder / "day=2025-01-07/b.jsonl", "\n".join(lines[2:]).encode())
 
     for _ in range(2):
-        assert tuples(ingest_dumps(str(folder), store)) == [(date(2025, 1, 6), 6, 2, 3, 1, 5), (date(2025, 1, 7), 2, 0, 1, 1, 3)]
+        assert tuples(ingest_dumps(str(folder), store)) == [
+            (date(2025, 1, 6), 6, 2, 3, 1, 5), (date(2025, 1, 7), 2, 0, 1, 1, 3)
+        ]
     assert records(store.read("pages").orderBy("fetch_id").select(*pages[0])) == pages
     damaged = tuples(store.read("quarantine"), "damaged_line", "source_file")
     assert [(line, file.endswith("a.jsonl")) for line, file in damaged] == [("[]", True), (lines[0][:40], True)]
@@ -45,7 +47,13 @@ def test_html_files_are_read_whole_and_named_by_their_path(store, tmp_path):
 
 def test_legacy_files_of_any_layout_become_one_history(store, tmp_path):
     files = {
-        "a": {"product_id": [7, 8], "brand": pa.nulls(2), "sale_price": [0.1 + 0.2, float("nan")], "page_idx": [0, 1], "page_start": [0, 9]},
+        "a": {
+            "product_id": [7, 8],
+            "brand": pa.nulls(2),
+            "sale_price": [0.1 + 0.2, float("nan")],
+            "page_idx": [0, 1],
+            "page_start": [0, 9],
+        },
         "b_c": {"product_id": ["007"], "brand": [""], "sale_price": ["N/A"], "page_idx": [0], "page_num": [1]},
         "d": {"url": ["https://s/p"], "brand": ["Polo"], "sale_price": ["12.5"], "page": [1], "unknown": [[1]]},
         "e": {"product_id": ["9"], "sale_price": [5], "page_idx": [2]},

@@ -78,7 +78,9 @@ def test_brand_alerts_are_written_as_csv_and_raised_once(spark, store):
         run_brand_alerts(shop(spark, "offset"), store, "moda", Paging(first_page=24))
     sheets = files_of(store, "hits_csv", "csv")
     assert sheets.keys() == {"change_type=NEW", "change_type=CHANGED"}
-    assert all(sheet.decode("utf-8-sig").startswith("watchlist_id,") and "Añil".encode() in sheet for sheet in sheets.values())
+    assert all(
+        sheet.decode("utf-8-sig").startswith("watchlist_id,") and "Añil".encode() in sheet for sheet in sheets.values()
+    )
     assert tuples(store.read("hits_csv"), "change_type", "diff_key") == [("CHANGED", "10002"), ("NEW", "10004")]
     counts = tuples(store.read("alert_counts"), "run_category", "change_type", "n_hits")
     assert counts == [("moda", "CHANGED", 1), ("moda", "NEW", 1)]
@@ -92,8 +94,12 @@ def test_without_hits_there_is_no_csv(spark, store):
 
 
 def test_the_search_job_files_by_month_and_skips_aborted_runs(spark, store):
-    pages = [fetch(*run, products, "search", status=503 if run == ("moda", 30) else 200) for run, products in SHOWN.items()]
-    summaries = run_search_catalog(shop(spark, "search", page_fetches=pages), store, "both", ["https://shop.example/marcas/"])
+    pages = [
+        fetch(*run, products, "search", status=503 if run == ("moda", 30) else 200) for run, products in SHOWN.items()
+    ]
+    summaries = run_search_catalog(
+        shop(spark, "search", page_fetches=pages), store, "both", ["https://shop.example/marcas/"]
+    )
     assert tuples(summaries, *COUNTS, "aborted") == [
         ("marcas", day(30), 1, 0, 0, 0, False),
         ("marcas", day(31), 0, 0, 0, 0, False),
@@ -140,7 +146,9 @@ def test_the_dom_job_writes_nothing_for_a_run_that_meets_a_page_without_tiles(sp
     pages.append(fetch("moda", 30, {}, "dom", fetch_id=1, page_idx=1))
     for _ in range(2):
         summaries = run_dom_catalog(shop(spark, "dom", page_fetches=pages), store, urls=["https://shop.example/moda/"])
-    assert tuples(summaries, *COUNTS, "aborted") == [("moda", day(30), 0, 0, 0, 0, True), ("moda", day(31), 2, 0, 1, 1, False)]
+    assert tuples(summaries, *COUNTS, "aborted") == [
+        ("moda", day(30), 0, 0, 0, 0, True), ("moda", day(31), 2, 0, 1, 1, False)
+    ]
     assert tuples(store.read("history"), "stamp") == [(day(31),)] * 2
     assert files_of(store, "hits", "parquet").keys() == {"change_type=CHANGED"}
 
@@ -177,14 +185,18 @@ def test_replaying_alerts_adds_only_those_of_new_runs(spark, store):
 
 def test_discovery_counts_links_and_previews_the_first_250(spark, store):
     menu = "".join(f'<a class="b-categories_navigation-link_{2 - n % 2}" href="/{n}">x</a>' for n in range(300))
-    captures = [{"capture_id": n, "site": "s", "url": "https://s/", "html": page} for n, page in enumerate([menu, None])]
+    captures = [
+        {"capture_id": n, "site": "s", "url": "https://s/", "html": page} for n, page in enumerate([menu, None])
+    ]
     links = discover_links(shop(spark, "dom", home_pages=captures), store)
     assert tuples(links.where("in_preview").groupBy("menu_level").count()) == [(1, 150), (2, 100)]
     assert tuples(store.read("link_counts"), "capture_id", "n_links") == [(0, 300), (1, 0)]
 
 
 def test_unknown_presets_are_reported_and_empty_requests_refused(spark, store):
-    requests = [{"request_id": n, "site": "shop.example", "presets": text} for n, text in enumerate(["MODA, nada", "x", None])]
+    requests = [
+        {"request_id": n, "site": "shop.example", "presets": text} for n, text in enumerate(["MODA, nada", "x", None])
+    ]
     urls = collect_urls(shop(spark, "dom", crawl_requests=requests), store)
     assert tuples(urls) == [(0, 1, "https://shop.example/moda/", "preset")]
     reviews = tuples(store.read("request_reviews"), "request_id", "unknown_presets", "refused")

@@ -23,7 +23,9 @@ def chance() -> random.Random:
 def series(chance) -> list[tuple]:
     """(group, place, value), in order, with gaps between places and null values."""
     values = [None, 0, 1, 5, 9, 9]
-    return [(group, place, chance.choice(values)) for group in "ab" for place in sorted(chance.sample(range(-20, 90), 60))]
+    return [
+        (group, place, chance.choice(values)) for group in "ab" for place in sorted(chance.sample(range(-20, 90), 60))
+    ]
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
@@ -44,12 +46,15 @@ def test_streaks_run_across_blocks(spark, series, block_size):
     for group, place, value in series:
         streaks[group] = 0 if value is None else streaks[group] + 1
         expected.append((group, place, value, streaks[group]))
-    assert tuples(with_streak(rows, ["g"], ["place"], F.expr(f"place DIV {block_size}"), F.isnotnull("value"), "n")) == expected
+    found = with_streak(rows, ["g"], ["place"], F.expr(f"place DIV {block_size}"), F.isnotnull("value"), "n")
+    assert tuples(found) == expected
 
 
 def test_medians_are_exact(spark, chance):
     samples = {size: [chance.randrange(12) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 10, 51, 200)}
-    rows = spark.createDataFrame([(size, value) for size, values in samples.items() for value in values], "g int, v double")
+    rows = spark.createDataFrame(
+        [(size, value) for size, values in samples.items() for value in values], "g int, v double"
+    )
     medians = exact_medians(rows.groupBy("g", "v").agg(F.count("*").alias("n")), ["g"], "v", F.floor("v"))
     assert dict(tuples(medians)) == {size: statistics.median(values) for size, values in samples.items()}
 
@@ -57,9 +62,13 @@ def test_medians_are_exact(spark, chance):
 @pytest.mark.parametrize("how", ["inner", "full"])
 def test_a_balanced_join_equals_the_plain_one(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_BUCKET", 2)
-    sizes = {"both": (9, 7), "left": (9, 1), "right": (1, 30), "left only": (6, 0), "right only": (0, 6), "small": (1, 2)}
+    sizes = {
+        "both": (9, 7), "left": (9, 1), "right": (1, 30), "left only": (6, 0), "right only": (0, 6), "small": (1, 2)
+    }
     left, right = (
-        spark.createDataFrame([(key, n % 5) for key, pair in sizes.items() for n in range(pair[side])], f"k string, v{side} int")
+        spark.createDataFrame(
+            [(key, n % 5) for key, pair in sizes.items() for n in range(pair[side])], f"k string, v{side} int"
+        )
         for side in (0, 1)
     )
     balanced = joins.balanced_join(left, right, ["k"], how, joins.crowded_keys(left, right, ["k"]))
@@ -67,7 +76,8 @@ def test_a_balanced_join_equals_the_plain_one(spark, monkeypatch, how):
 
 
 def test_a_crowded_key_is_spread_over_tasks(spark):
-    left, right = spark.range(60_000).selectExpr("'hot' AS k", "id AS a"), spark.range(2).selectExpr("'hot' AS k", "id AS b")
+    left = spark.range(60_000).selectExpr("'hot' AS k", "id AS a")
+    right = spark.range(2).selectExpr("'hot' AS k", "id AS b")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = joins.balanced_join(left, right, ["k"], "full", joins.crowded_keys(left, right, ["k"]))
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -75,6 +85,23 @@ def test_a_crowded_key_is_spread_over_tasks(spark):
     assert max(per_task) < 40_000
 
 
+def test_a_lookup_splits_a_heavy_key_even_before_a_grouping_by_it(spark):
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id % 500) AS k", "id")
+    table = rows.groupBy("k").agg(F.max("id").alias("last"))
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with spark_settings(spark, as_on_a_cluster):
+        joined = joins.lookup(rows, table, "k").withColumn("task", F.spark_partition_id()).distinct()
+        per_task = [count for _, count in joined.groupBy("task").count().collect()]
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 20_000
+
+
 def test_no_key_is_crowded_in_ordinary_data(spark):
     rows = spark.range(100)
     assert joins.crowded_keys(rows, rows, ["id"]) is None

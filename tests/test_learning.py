@@ -61,11 +61,15 @@ def test_prices_are_predicted_without_seeing_held_out_ones(products, tmp_path):
 
 def test_one_training_product_is_enough_and_none_gives_nulls(spark, tmp_path):
     rows = snapshot(0, {"product_id": "1", "category": "Moda", "list_price": 9.0}, {"product_id": "10", "name": "x"})
-    few = descriptions.described_products(frame(spark, "snapshot_rows", rows), frame(spark, "listings", [{"prefix": "shop"}]))
+    listings = frame(spark, "listings", [{"prefix": "shop"}])
+    few = descriptions.described_products(frame(spark, "snapshot_rows", rows), listings)
     assert tuples(descriptions.learn_categories(few, f"{tmp_path}/a").scored, "predicted") == [("Moda",)] * 2
-    assert tuples(descriptions.learn_prices(few, f"{tmp_path}/b").scored, "predicted_price") == [(pytest.approx(9.0),)] * 2
+    priced = descriptions.learn_prices(few, f"{tmp_path}/b").scored
+    assert tuples(priced, "predicted_price") == [(pytest.approx(9.0),)] * 2
+
     none = few.where("held_out")
-    assert tuples(descriptions.learn_categories(none, f"{tmp_path}/c").scored, "predicted", "confidence") == [(None, None)]
+    classified = descriptions.learn_categories(none, f"{tmp_path}/c").scored
+    assert tuples(classified, "predicted", "confidence") == [(None, None)]
     assert tuples(descriptions.learn_prices(none, f"{tmp_path}/d").scored, "predicted_price") == [(None,)]
 
 
@@ -74,7 +78,8 @@ def test_markdown_risk_covers_the_last_two_snapshots_and_ranks_cuts_first(spark,
     data_dir = request.getfixturevalue(tables)
     outcomes = f"""
         WITH priced AS (FROM ({definition("operators/observations")}) WHERE sale_price > 0),
-             recent AS (FROM ({definition("operators/snapshots")}) QUALIFY seq >= max(seq) OVER (PARTITION BY prefix) - 1)
+             recent AS (FROM ({definition("operators/snapshots")})
+                        QUALIFY seq >= max(seq) OVER (PARTITION BY prefix) - 1)
         SELECT o.prefix, o.stamp, o.product_id, o.sale_price - n.sale_price > 0.01
         FROM priced o JOIN recent USING (prefix, stamp)
         LEFT JOIN priced n ON n.prefix = o.prefix AND n.stamp = next_stamp AND n.product_id = o.product_id"""
@@ -82,7 +87,9 @@ def test_markdown_risk_covers_the_last_two_snapshots_and_ranks_cuts_first(spark,
     assert_same_rows([row[:4] for row in scored], duckdb_over(data_dir).sql(outcomes).fetchall())
     assert all(0 <= row[4] <= 1 for row in scored)
     if tables == "sample_dir":
-        cut, held = (np.array([risk for *_, was_cut, risk in scored if was_cut is outcome]) for outcome in (True, False))
+        cut, held = (
+            np.array([risk for *_, was_cut, risk in scored if was_cut is outcome]) for outcome in (True, False)
+        )
         assert (np.sign(cut[:, None] - held).mean() + 1) / 2 >= 0.68
 
 
@@ -94,7 +101,11 @@ def test_the_last_snapshot_does_not_influence_the_risks_before_it(spark, tmp_pat
             for row in snapshot(
                 number,
                 *(
-                    {"product_id": str(n), "brand": "ab"[n % 2], "sale_price": last_price if number == 5 else 90.0 - n % 2 * number}
+                    {
+                        "product_id": str(n),
+                        "brand": "ab"[n % 2],
+                        "sale_price": last_price if number == 5 else 90.0 - n % 2 * number,
+                    }
                     for n in range(20)
                 ),
             )
@@ -116,7 +127,9 @@ def test_brand_clusters_explain_most_of_the_variation(spark, sample_dir):
 
 def test_habits_clamp_discounts_and_equal_brands_share_a_cluster(spark):
     brands = ["Polo", " POLO", "Ñu", "ñu", "rare", None]
-    rows = snapshot(0, *({"brand": brand, "discount_pct": pct} for brand in brands for pct in (None, -5.0, 50.0, 51.0, 140.0) * 2))
+    rows = snapshot(
+        0, *({"brand": brand, "discount_pct": pct} for brand in brands for pct in (None, -5.0, 50.0, 51.0, 140.0) * 2)
+    )
     clustered = tuples(cluster_habits(discount_habits(frame(spark, "snapshot_rows", rows * 2))))
     assert_same_rows(clustered, [(brand, 0.6, 0.4, 0.402, 0) for brand in ("POLO", "ÑU")])
 
@@ -129,16 +142,22 @@ def test_selectors_learned_on_some_pages_read_the_others(spark, sample_dir):
 
     crawl = Crawl(sample_dir)
     tiles = [tile for tile in crawl.extract_offset_tiles() + crawl.extract_raw_tiles() if tile["fetch_id"] % 3 == 0]
-    matched = [(tile, found.get((tile["fetch_id"], " ".join(tile["title"].split())))) for tile in tiles if tile["title"]]
+    matched = [
+        (tile, found.get((tile["fetch_id"], " ".join(tile["title"].split())))) for tile in tiles if tile["title"]
+    ]
     assert np.mean([card is not None for _, card in matched]) >= 0.9
-    assert np.mean([card["min_price"] == tile["sale_price"] for tile, card in matched if card and tile.get("sale_price")]) >= 0.9
+    priced = [(tile, card) for tile, card in matched if card and tile.get("sale_price")]
+    assert np.mean([card["min_price"] == tile["sale_price"] for tile, card in priced]) >= 0.9
 
 
 def test_selectors_are_learned_for_a_layout_that_no_pattern_knows(spark):
     cards = "".join(
-        f'<li class="zz"><a class="go" href="/item{n}">Lámpara de mesa {n}</a><u>Acme</u><s>$2{n}0</s></li>' for n in range(4)
+        f'<li class="zz"><a class="go" href="/item{n}">Lámpara de mesa {n}</a><u>Acme</u><s>$2{n}0</s></li>'
+        for n in range(4)
     )
     page = {"runner": "raw", "status": 200, "url": "https://new.example/", "html": f'<a href="/">Inicio</a><ol>{cards}'}
-    odd = [page | {"fetch_id": 2, "html": None}, page | {"fetch_id": 3, "url": "https://blocked.example/", "html": "<p>No"}]
+    odd = [
+        page | {"fetch_id": 2, "html": None}, page | {"fetch_id": 3, "url": "https://blocked.example/", "html": "<p>No"}
+    ]
     contents = selectors.page_contents(frame(spark, "page_fetches", [page | {"fetch_id": 1}] * 2 + odd))
     assert tuples(selectors.learn_selectors(contents)) == [("new.example", "raw", "li.zz", "a.go", "li.zz s", 4)]

@@ -72,14 +72,19 @@ def test_elements_left_open_do_not_reach_into_the_next_page():
     assert read(sources, "p", closest(".box", 7, attribute("id"))) == [["a"], ["b"]]
 
 
-PIECES = ["<div>", "<DIV class=a>", "<p class='a b'>", "<b>", "</div>", "</p>", "</b>", "<br>", "<!--<b>-->", " x&amp; ", "y"]
+PIECES = [
+    "<div>", "<DIV class=a>", "<p class='a b'>", "<b>", "</div>", "</p>", "</b>", "<br>", "<!--<b>-->", " x&amp; ", "y"
+]
 
 
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=3))
 def test_tag_soup_reads_as_with_the_standard_parser(sources):
     expected = [
-        [{"text": each.text, "inner": each.first(like("b", inside=like("div"))).text} for each in parse(source).all(like(".a"))]
+        [
+            {"text": each.text, "inner": each.first(like("b", inside=like("div"))).text}
+            for each in parse(source).all(like(".a"))
+        ]
         for source in sources
     ]
     assert read(sources, ".a", together(text=TEXT, inner=first("div b"))) == expected

@@ -7,16 +7,20 @@ nothing is broadcast, so that small input takes the paths that a marketplace's w
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
+import pyarrow.parquet as pq
 import pytest
 
 from catalogwatch.cli import named_queries
 from catalogwatch.definitions import definition
+from catalogwatch.sources.schemas import TABLES
 from tests.models.crawl import Crawl
-from tests.support import assert_same_rows, assert_same_table, duckdb_over, shrink_blocks, spark_settings
+from tests.support import arrow_table, assert_same_rows, assert_same_table, duckdb_over, shrink_blocks, spark_settings
 
 QUERIES = named_queries()
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
-DEFINED = [name for name, package in PACKAGES.items() if (files("catalogwatch") / package / f"sql/{name}.sql").is_file()]
+DEFINED = [
+    name for name, package in PACKAGES.items() if (files("catalogwatch") / package / f"sql/{name}.sql").is_file()
+]
 MODELLED = [name for name in QUERIES if hasattr(Crawl, name)]
 
 
@@ -25,7 +29,9 @@ class Results:
 
     def __init__(self, spark, data_dir: str, pool: ThreadPoolExecutor, names: list[str]):
         self.database, self.model = duckdb_over(data_dir), Crawl(data_dir)
-        self._futures = {name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name) for name in names}
+        self._futures = {
+            name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name) for name in names
+        }
 
     def of(self, name: str):
         return self._futures[name].result()
@@ -58,4 +64,14 @@ def test_query_equals_its_sql_definition(results, name):
 def test_query_equals_its_model(results, name):
     actual, expected = results.of(name), getattr(results.model, name)()
     assert expected
-    assert_same_rows(*([tuple(row[c] for c in actual.column_names) for row in rows] for rows in (actual.to_pylist(), expected)))
+    assert_same_rows(
+        *([tuple(row[c] for c in actual.column_names) for row in rows] for rows in (actual.to_pylist(), expected))
+    )
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for table in TABLES:
+        pq.write_table(arrow_table(table, []), tmp_path / f"{table}.parquet")
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(lambda query: query(spark, str(tmp_path)).count(), QUERIES[name]) for name in QUERIES}
+    assert {name: outcome for name, run in runs.items() if (outcome := run.exception() or run.result())} == {}

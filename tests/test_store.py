@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 from catalogwatch.errors import Refused
 from catalogwatch.sources.store import Table, scratch_store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize, shared_folder
-from tests.support import tuples
+from catalogwatch.sources.workspace import materialize, shared_folder, temporary_tables
+from tests.support import Stopped, tuples
 
 LOG = Table("log")
 LATEST = Table("latest", key=("k",))
@@ -54,7 +54,9 @@ def test_compacting_keeps_the_rows_and_removes_no_file(filled):
 
 def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
     with pytest.raises(PySparkException):
-        store.publish({LOG: spark.range(3), WHOLE: spark.range(3).selectExpr("int(raise_error('full')) AS id")}, "broken")
+        store.publish(
+            {LOG: spark.range(3), WHOLE: spark.range(3).selectExpr("int(raise_error('full')) AS id")}, "broken"
+        )
     assert store.labels() == []
     with pytest.raises(Refused):
         store.read(LOG.name)
@@ -71,7 +73,9 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
 @given(st.lists(st.text(' ,"\\\r\n\t#0añ✨\ufeff', min_size=1, max_size=6), min_size=100, max_size=100))
 def test_csv_reads_back_without_loss(spark, texts):
     store = scratch_store(spark, "csv")
-    rows = spark.createDataFrame([(text, 0.1 + 0.2, None, text) for text in texts], "a string, x double, y double, b string")
+    rows = spark.createDataFrame(
+        [(text, 0.1 + 0.2, None, text) for text in texts], "a string, x double, y double, b string"
+    )
     store.publish({Table("sheet", as_csv=True): rows}, "csv")
     assert tuples(store.read("sheet")) == tuples(rows)
 
@@ -81,11 +85,26 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_the_intermediate_tables_of_a_block_are_removed_with_it(spark):
+    def written() -> Path:
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    before = written()
+    with temporary_tables():
+        outer = written()
+        with pytest.raises(Stopped), temporary_tables():
+            inner = written()
+            raise Stopped
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and written().exists() and not outer.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(Refused, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=cluster)) == "hdfs:///x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=cluster)
+    assert shared_folder(configured) == "hdfs:///x"
 
 
 def test_unknown_and_absent_tables_are_refused(spark):

@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogwatch.operators import joins
+from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.store import Store
+from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.streaming import fetches, prices, products
 from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
 from tests.shop import SHOWN, fetch, shop
@@ -76,13 +79,19 @@ def test_stops_on_either_side_of_a_commit_neither_lose_nor_repeat_rows(inbox, st
 
 def test_a_late_page_corrects_its_run_and_the_next(spark, inbox, store):
     tables = shop(spark, "offset")
-    job = products.catalog_runs(inbox.stream("page_fetches"), tables.listings, tables.crawl_runs, tables.snapshot_rows, store)
+    job = products.catalog_runs(
+        inbox.stream("page_fetches"), tables.listings, tables.crawl_runs, tables.snapshot_rows, store
+    )
     counts = ("stamp", "n_rows", "n_new", "n_changed", "n_removed")
 
     inbox.deliver(job, page_fetches=[fetch("moda", 31, SHOWN["moda", 31])])
-    assert tuples(store.read("runs").where("prefix = 'moda'"), *counts) == [(day(30), 0, 0, 0, 0), (day(31), 2, 2, 0, 0)]
+    assert tuples(store.read("runs").where("prefix = 'moda'"), *counts) == [
+        (day(30), 0, 0, 0, 0), (day(31), 2, 2, 0, 0)
+    ]
     inbox.deliver(job, page_fetches=[fetch("moda", 30, SHOWN["moda", 30])])
-    assert tuples(store.read("runs").where("prefix = 'moda'"), *counts) == [(day(30), 3, 1, 1, 1), (day(31), 2, 0, 0, 1)]
+    assert tuples(store.read("runs").where("prefix = 'moda'"), *counts) == [
+        (day(30), 3, 1, 1, 1), (day(31), 2, 0, 0, 1)
+    ]
     assert [store.read(table).count() for table in ("runs", "history", "differences")] == [4, 5, 4]
 
 
@@ -142,11 +151,25 @@ def test_an_older_row_lowers_the_lowest_price_but_not_the_latest(spark, inbox, s
     job = prices.latest_prices(inbox.stream("snapshot_rows"), shop(spark, "offset").listings, store)
     inbox.deliver(job, snapshot_rows=price(5, 10.0))
     inbox.deliver(job, snapshot_rows=price(1, 7.0) + price(9, 0.0))
-    assert tuples(store.read("latest_prices"), "stamp", "sale_price", "lowest_price", "lowest_at") == [(day(5), 10.0, 7.0, day(1))]
+    assert tuples(store.read("latest_prices"), "stamp", "sale_price", "lowest_price", "lowest_at") == [
+        (day(5), 10.0, 7.0, day(1))
+    ]
+
+
+def test_a_static_table_is_broadcast_to_a_stream_only_while_it_is_small(spark, inbox, odd_dir, monkeypatch):
+    def plan() -> str:
+        joined = with_site(inbox.stream("snapshot_rows"), CrawlTables(spark, odd_dir).listings)
+        return joined._jdf.queryExecution().analyzed().toString()
+
+    assert "broadcast" in plan()
+    monkeypatch.setattr(joins, "STREAM_BROADCAST_BYTES", 100)
+    assert "broadcast" not in plan()
 
 
 def test_a_replay_delivers_all_rows_in_order_of_arrival(spark):
-    rows = frame(spark, "snapshot_rows", [row for number in range(9) for row in price(-number, 1.0, loaded_at=day(number))])
+    rows = frame(
+        spark, "snapshot_rows", [row for number in range(9) for row in price(-number, 1.0, loaded_at=day(number))]
+    )
     batches = []
     replay(
         lambda stream: stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch, "loaded_at"))),

@@ -18,8 +18,13 @@ def small_blocks(monkeypatch):
 def crawl(spark, pages: list[str]):
     """Pages and tiles of one run, with a letter per product and every other page index absent."""
     run = {"prefix": "shop", "stamp": START}
-    tiles = [{**run, "page_idx": 2 * n, "pos": pos, "product_id": key} for n, page in enumerate(pages) for pos, key in enumerate(page)]
-    return spark.createDataFrame([("shop", START, 2 * n) for n in range(len(pages))], PAGE), frame(spark, "snapshot_rows", tiles)
+    tiles = [
+        {**run, "page_idx": 2 * n, "pos": pos, "product_id": key}
+        for n, page in enumerate(pages)
+        for pos, key in enumerate(page)
+    ]
+    indexes = [("shop", START, 2 * n) for n in range(len(pages))]
+    return spark.createDataFrame(indexes, PAGE), frame(spark, "snapshot_rows", tiles)
 
 
 def kept(walk) -> str:
@@ -32,8 +37,18 @@ def test_a_run_ends_after_so_many_pages_without_anything_new(spark, patience, pr
 
 
 def test_ids_and_links_share_one_namespace_and_the_first_place_wins(spark):
-    places = [(1, 0, "A", "l3"), (0, 0, "A", "l1"), (0, 1, None, "l2"), (1, 1, "l2", None), (1, 2, "", None), (1, 3, "B", None)]
-    tiles = [{"prefix": "shop", "stamp": START, **dict(zip(("page_idx", "pos", "product_id", "enlace"), each))} for each in places]
+    places = [
+        (1, 0, "A", "l3"),
+        (0, 0, "A", "l1"),
+        (0, 1, None, "l2"),
+        (1, 1, "l2", None),
+        (1, 2, "", None),
+        (1, 3, "B", None),
+    ]
+    tiles = [
+        {"prefix": "shop", "stamp": START, **dict(zip(("page_idx", "pos", "product_id", "enlace"), each))}
+        for each in places
+    ]
     pages = spark.createDataFrame([("shop", START, 0), ("shop", START, 1)], PAGE)
     walk = walk_until_dry(pages, frame(spark, "snapshot_rows", tiles * 2))
     assert tuples(walk.rows, "page_idx", "pos", "enlace") == [(0, 0, "l1"), (0, 1, "l2"), (1, 3, None)]
@@ -47,7 +62,8 @@ def test_only_a_failure_that_is_reached_aborts_a_run(spark, failed_page, product
 
 def test_following_links_includes_the_page_without_one(spark):
     pages, tiles = crawl(spark, ["a", "a", "b", "c"])
-    assert kept(walk_next_links(pages.selectExpr("*", "page_idx != 4 AS has_next", "page_idx != 6 AS has_tiles"), tiles)) == "ab"
+    pages = pages.selectExpr("*", "page_idx != 4 AS has_next", "page_idx != 6 AS has_tiles")
+    assert kept(walk_next_links(pages, tiles)) == "ab"
 
 
 def test_a_walk_without_patience_is_refused(spark):
@@ -72,7 +88,10 @@ def test_a_tolerant_walk(spark):
     pages = [(run, START, index, cap, letter == "F") for run, cap, index, letter in letters]
     cards = [(run, START, index, pos) for run, _, index, letter in letters if letter == "R" for pos in (0, 5)]
     walk = walk_tolerantly(
-        spark.createDataFrame(pages, f"{PAGE}, max_pages int, failed boolean"), spark.createDataFrame(cards, f"{PAGE}, pos int")
+        spark.createDataFrame(pages, f"{PAGE}, max_pages int, failed boolean"),
+        spark.createDataFrame(cards, f"{PAGE}, pos int"),
     )
     assert dict(tuples(walk.ends, "prefix", "stop_reason")) == {run: reason for (run, _), (_, reason) in cases.items()}
-    assert tuples(walk.rows, "prefix", "row_no") == sorted((run, n) for (run, _), (size, _) in cases.items() for n in range(size))
+    assert tuples(walk.rows, "prefix", "row_no") == sorted(
+        (run, n) for (run, _), (size, _) in cases.items() for n in range(size)
+    )
