@@ -73,6 +73,7 @@ OPTIONS = {
     "urls": dict(nargs="+", help="only the listings at these addresses"),
     "gender": dict(help="mujer, hombre or both"),
     "extra_urls": dict(nargs="+", help="also the listings at these addresses"),
+    "rebuild": dict(action="store_true", help="also redo published runs, as when more of their pages have come"),
     "batch_id": dict(type=int, help="only the runs of this launch"),
     "big_discount": dict(type=float, help="the least discount that counts as big"),
     "threshold": dict(type=float, help="the least big discount, and the threshold of watchlists without one"),
@@ -131,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     stream.add_argument("--max-files", type=int, help="at most this many new files per batch")
+    stream.add_argument("--max-delay", help="give up on rows later than this, such as '3 days', to bound the state")
 
     query = add("query", "Show a ready-made query, or write it as Parquet to a new folder.")
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -144,10 +146,13 @@ def _run_job(job: Callable, tables: CrawlTables, store: Store, given: dict) -> D
     return job(tables, store, **{name: given[name] for name in _option_names(job) if given[name] is not None})
 
 
-def _stream_writer(name: str, tables: CrawlTables, store: Store, max_files: int | None) -> DataStreamWriter:
-    job, streamed, static = STREAMS[name]
-    streams = [read_arrivals(tables.spark, tables.path(table), table, max_files) for table in streamed]
-    return job(*streams, *map(tables.read, static), store)
+def _stream_writer(tables: CrawlTables, store: Store, args: argparse.Namespace) -> DataStreamWriter:
+    job, streamed, static = STREAMS[args.name]
+    options = {"max_delay": args.max_delay} if args.max_delay else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise Refused(f"{args.name} counts every row, however late")
+    streams = [read_arrivals(tables.spark, tables.path(table), table, args.max_files) for table in streamed]
+    return job(*streams, *map(tables.read, static), store, **options)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +161,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command in IMPORTS:
         IMPORTS[args.command](args.data, Store(spark, args.out)).show()
     elif args.command == "stream":
-        writer = _stream_writer(args.name, CrawlTables(spark, args.data), Store(spark, args.out), args.max_files)
+        writer = _stream_writer(CrawlTables(spark, args.data), Store(spark, args.out), args)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         writer.trigger(**trigger).start().awaitTermination()
     elif args.command == "compact":

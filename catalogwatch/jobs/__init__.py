@@ -1,5 +1,6 @@
 """Whole jobs: from fetched pages to published snapshots, reports and alerts.
 
 A job handles all pending runs of its runner at once and publishes them in one commit. Running it
-again publishes only runs that are still missing, so each run's output exists exactly once.
+again publishes only runs that are still missing, so each run's output exists exactly once. With
+``rebuild``, as after a crawl was resumed, it does all selected runs again and replaces their output.
 """

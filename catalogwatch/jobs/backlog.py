@@ -48,8 +48,8 @@ class Backlog:
     """A runner's pending runs that the store does not hold yet.
 
     ``runs`` has one row for each, with its listing's settings; the listing's category is called
-    ``run_category``. Runs in ``redo`` count as unpublished. With ``due``, only the runs that meet
-    that condition are reported, and the others serve as their predecessors.
+    ``run_category``. Runs in ``redo`` count as unpublished; True stands for all. With ``due``, only the
+    runs that meet that condition are reported, and the others serve as their predecessors.
     """
 
     def __init__(
@@ -58,16 +58,16 @@ class Backlog:
         store: Store,
         runner: str,
         paging: Paging = Paging(),
-        redo: DataFrame | None = None,
+        redo: DataFrame | bool = False,
         due: Column | None = None,
     ):
         self._tables, self._store = tables, store
         listings = paging.apply_to(listings_of(tables, runner)).withColumnRenamed("category", "run_category")
         pending = tables.crawl_runs.where("run_state = 'pending'")
         self._published = None
-        if store.has(RUNS.name):
+        if redo is not True and store.has(RUNS.name):
             published = store.read(RUNS.name).join(pending, list(RUN), "left_semi")
-            if redo is not None:
+            if redo is not False:
                 published = published.join(redo, list(RUN), "left_anti")
             self._published = materialize(published, "published-runs")
             pending = pending.join(self._published, list(RUN), "left_anti")

@@ -49,6 +49,7 @@ def run_jsonfirst_catalog(
     paging: Paging = Paging(),
     threshold: float = BIG_DISCOUNT,
     patience: int = 1,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of all or the named listings, read by their analytics payloads.
 
@@ -58,7 +59,7 @@ def run_jsonfirst_catalog(
     commit, so no snapshot is in the history without its report. Returns the summaries.
     """
     tables = select(tables, "jsonfirst", "prefix", prefixes)
-    backlog = Backlog(tables, store, "jsonfirst", paging)
+    backlog = Backlog(tables, store, "jsonfirst", paging, redo=rebuild)
     if backlog.is_settled():
         return store.read(RUNS.name)
 
@@ -79,6 +80,7 @@ def run_dom_catalog(
     urls: Sequence[str] | None = None,
     paging: Paging = Paging(),
     threshold: float = BIG_DISCOUNT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of the listings at ``urls``, else of the categories ``presets``, else of all.
 
@@ -87,7 +89,7 @@ def run_dom_catalog(
     applies to watchlists without their own. Returns the summaries.
     """
     tables = select(tables, "dom", "base_url", urls) if urls else select(tables, "dom", "category", presets)
-    backlog = Backlog(tables, store, "dom", paging)
+    backlog = Backlog(tables, store, "dom", paging, redo=rebuild)
     if backlog.is_settled():
         return store.read(RUNS.name)
 

@@ -67,10 +67,11 @@ def run_offset_catalog(
     category: str | None = None,
     paging: Paging = Paging(),
     big_discount: float = BIG_DISCOUNT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the snapshots and reports of one category's pending runs, or of all; return the summaries."""
     tables = select(tables, RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging)
+    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         store.publish(report.tables(big_discount), "offset")
@@ -78,7 +79,9 @@ def run_offset_catalog(
 
 
 @temporary_tables()
-def run_all_categories(tables: CrawlTables, store: Store, batch_id: int | None = None) -> DataFrame:
+def run_all_categories(
+    tables: CrawlTables, store: Store, batch_id: int | None = None, rebuild: bool = False
+) -> DataFrame:
     """Process every category of one launch, or of all, and consolidate what is new or changed.
 
     Besides the usual tables, this publishes ``consolidated_new`` and ``consolidated_changes``,
@@ -91,7 +94,7 @@ def run_all_categories(tables: CrawlTables, store: Store, batch_id: int | None =
         if launched.isEmpty():
             raise Refused(f"unknown batch: {batch_id}")
         tables = tables.narrowed_to(launched)
-    backlog = Backlog(tables, store, RUNNER, due=due)
+    backlog = Backlog(tables, store, RUNNER, redo=rebuild, due=due)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         tagged = report.tagged_differences().sortWithinPartitions("batch_id", "run_category")
@@ -124,13 +127,14 @@ def run_category_group(
     category: str | None = None,
     paging: Paging = Paging(),
     big_discount: float = BIG_DISCOUNT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of a ``group`` of categories, or of one ``category`` of it; return the summaries.
 
     A product without a category gets its listing's, in the history and in every report table.
     """
     tables = select(select(tables, RUNNER, "category", group), RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging)
+    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches), fill_category=True)
         store.publish(report.tables(big_discount), "category-group")
@@ -158,7 +162,7 @@ def brand_hits(report: Report, watchlists: DataFrame) -> DataFrame:
 
 @temporary_tables()
 def run_brand_alerts(
-    tables: CrawlTables, store: Store, category: str | None = None, paging: Paging = Paging()
+    tables: CrawlTables, store: Store, category: str | None = None, paging: Paging = Paging(), rebuild: bool = False
 ) -> DataFrame:
     """Publish the pending runs of one category, or of all, and raise alerts on watched terms.
 
@@ -166,7 +170,7 @@ def run_brand_alerts(
     run, category and change type.
     """
     tables = select(tables, RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging)
+    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         hits = materialize(brand_hits(report, tables.watchlists), "hits")

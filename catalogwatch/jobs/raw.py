@@ -29,6 +29,7 @@ def run_raw_listings(
     categories: Sequence[str] | None = None,
     paging: Paging = Paging(),
     percent: int = MENTIONED_PERCENT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the cards of the pending runs of all or the named categories; return the summaries.
 
@@ -37,7 +38,7 @@ def run_raw_listings(
     the cards whose price text spells out ``percent``.
     """
     tables = select(tables, RUNNER, "category", categories)
-    backlog = Backlog(tables, store, RUNNER, paging)
+    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
     if backlog.is_settled():
         return store.read(RUNS.name)
 

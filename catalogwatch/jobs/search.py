@@ -22,7 +22,7 @@ from catalogwatch.operators.walks import walk_until_dry
 from catalogwatch.plans.pages import Paging, page_number
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import temporary_tables
+from catalogwatch.sources.workspace import task_count, temporary_tables
 
 RUNNER = "search"
 POLICY = Policy(SEARCH_RULE, reports_first=False, skips_unreadable=True, adds_previous_discount=True)
@@ -64,8 +64,7 @@ def _build_report(backlog: Backlog, fetches: DataFrame, highlight: float) -> Rep
 
 def _filed_by_listing(snapshots: DataFrame) -> DataFrame:
     """One task per listing keeps a folder to one file; only a very long run is written by several."""
-    spark = snapshots.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(snapshots.sparkSession)
     return filed_by_month(snapshots.repartition(tasks, "prefix", page_block()), MONTHLY_HISTORY)
 
 
@@ -77,6 +76,7 @@ def run_search_catalog(
     extra_urls: Sequence[str] = (),
     paging: Paging = Paging(),
     highlight: float = HIGHLIGHT_DISCOUNT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending search runs as Parquet and CSV, in folders by listing and month.
 
@@ -85,7 +85,7 @@ def run_search_catalog(
     summaries, and nothing else is written for it. A first or empty snapshot reports no differences.
     """
     tables = _select(tables, gender, extra_urls)
-    backlog = Backlog(tables, store, RUNNER, paging)
+    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
     if not backlog.is_settled():
         report = _build_report(backlog, tables.page_fetches, highlight)
         reports = {table: rows for table, rows in report.tables().items() if table != HISTORY}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
 from catalogwatch.functions.text import words
-from catalogwatch.operators.joins import balanced_join, crowded_keys, lookup
+from catalogwatch.operators.joins import lookup, pair_up
 from catalogwatch.operators.snapshots import site_products
 from catalogwatch.sources.workspace import materialize
 
@@ -38,18 +38,13 @@ def similar_products(rows: DataFrame, listings: DataFrame, min_jaccard: float =
         "inline(array(struct(small AS text_a, large AS text_b), struct(large AS text_a, small AS text_b)))", "jaccard"
     ).unionByName(texts.selectExpr("text AS text_a", "text AS text_b", "1D AS jaccard"))
 
-    # Sites are paired before products are, so that many namesakes within one site cost nothing.
-    offers = products.select("text", "site").distinct()
-    site_pairs = (
-        lookup(directed, offers.toDF("text_a", "site_a"), "text_a")
-        .transform(lookup, offers.toDF("text_b", "site_b"), "text_b")
-        .where("site_a < site_b")
-    )
-    return (
-        lookup(site_pairs, products.toDF("site_a", "product_id_a", "text_a"), ["text_a", "site_a"])
-        .transform(lookup, products.toDF("site_b", "product_id_b", "text_b"), ["text_b", "site_b"])
-        .select("site_a", "product_id_a", "site_b", "product_id_b", "jaccard")
-    )
+    # A product meets the other sites before their products, so namesakes within one site cost nothing.
+    others = products.toDF("site_b", "product_id_b", "text_b")
+    seeking = lookup(products.toDF("site_a", "product_id_a", "text_a"), directed, "text_a").drop("text_a")
+    offers = others.select("text_b", "site_b").distinct()
+    at_sites = pair_up(materialize(seeking, "sought-names"), offers, ["text_b"]).where("site_a < site_b")
+    pairs = pair_up(materialize(at_sites, "offering-sites"), others, ["text_b", "site_b"])
+    return pairs.select("site_a", "product_id_a", "site_b", "product_id_b", "jaccard")
 
 
 def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -84,7 +79,7 @@ def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest = materialize(rarest, "rarest-words")
     small, large = rarest.toDF("word", "small_id", "n_small"), rarest.toDF("word", "large_id", "n_large")
     candidates = (
-        balanced_join(small, large, ["word"], "inner", crowded_keys(small, large, ["word"]))
+        pair_up(small, large, ["word"])
         .where("struct(n_small AS n, small_id AS id) < struct(n_large AS n, large_id AS id)")
         .where(f"n_small * {threshold.denominator}L >= n_large * {threshold.numerator}L")
         .drop("word")

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.sources.workspace import is_small_input, materialize
+from catalogwatch.sources.workspace import is_small_input, materialize, task_count
 
 ROWS_PER_BUCKET = 2000
+PAIRS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 8192
 
 # A static table up to this size on disk is broadcast to a stream; a larger one is salted this many ways.
@@ -47,15 +48,13 @@ def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     stand-ins for the ones to be joined, as long as they hold the same keys.
     """
     sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    wanted = f"greatest(n_dealt / {ROWS_PER_BUCKET}, n_left / {PAIRS_PER_BUCKET} * n_right)"
     crowded = (
         sides.groupBy(*keys)
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .selectExpr(
-            *keys,
-            "n_left >= n_right AS _deal_left",
-            f"int(least(ceil(greatest(n_left, n_right) / {ROWS_PER_BUCKET}), {MAX_BUCKETS})) AS _buckets",
-        )
-        .where("_buckets > 1")
+        .withColumn("n_dealt", F.greatest("n_left", "n_right"))
+        .where(f"n_dealt > {ROWS_PER_BUCKET}")
+        .selectExpr(*keys, "n_left >= n_right AS _deal_left", f"int(least(ceil({wanted}), {MAX_BUCKETS})) AS _buckets")
     )
     crowded = materialize(crowded, "crowded-keys")
     return None if crowded.isEmpty() else crowded
@@ -77,8 +76,11 @@ def balanced_join(
         is_copy = F.col("_deal_left").eqNullSafe(not is_left)
         dealt = F.pmod(F.hash(*side.columns), F.expr("nvl(_buckets, 1)"))
         buckets = F.when(is_copy, F.expr("sequence(0, _buckets - 1)")).otherwise(F.array(dealt))
-        return lookup(side, crowded, keys, "left").select(
-            *side.columns, is_copy.alias(flag), F.explode(buckets).alias("_bucket")
+        return (
+            lookup(side, crowded, keys, "left")
+            .select(*side.columns, is_copy.alias(flag), F.explode(buckets).alias("_bucket"))
+            .repartition(task_count(side.sparkSession), *keys, "_bucket")
+            .hint("merge")
         )
 
     # A copy that met an empty bucket has its partners in the other buckets; it is not unmatched.
@@ -88,3 +90,8 @@ def balanced_join(
         .where("NOT _left_copy OR NOT _right_copy")
         .drop("_bucket", "_left_copy", "_right_copy")
     )
+
+
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`balanced_join` that finds its own crowded keys. Both sides are read twice."""
+    return balanced_join(left, right, keys, "inner", crowded_keys(left, right, keys))

@@ -26,6 +26,11 @@ def _earlier(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowS
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _with_carried(blocked: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring each block's summary row to the block; left alone, Spark might move the blocks instead."""
+    return blocked.join(carried.hint("merge"), keys)
+
+
 def with_preceding(
     frame: DataFrame,
     group: Sequence[str],
@@ -57,7 +62,7 @@ def with_preceding(
         for name, value in sums.items()
     }
     columns |= {name: F.greatest(f"_{name}", F.max(value).over(earlier_rows)) for name, value in maxima.items()}
-    return blocked.join(carried, keys).withColumns(columns).selectExpr(*frame.columns, *columns)
+    return _with_carried(blocked, carried, keys).withColumns(columns).selectExpr(*frame.columns, *columns)
 
 
 def with_streak(
@@ -80,7 +85,7 @@ def with_streak(
         .select(*keys, "_offset", F.max(F.expr("_offset + _last_break")).over(earlier_blocks).alias("_earlier"))
     )
     streak = f"_offset + _rank - coalesce(_offset + _break, _earlier, 0) AS {name}"
-    return ranked.join(carried, keys).selectExpr(*frame.columns, streak)
+    return _with_carried(ranked, carried, keys).selectExpr(*frame.columns, streak)
 
 
 def exact_medians(counts: DataFrame, group: Sequence[str], value: str, block: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from catalogwatch.functions.urls import (
     without_query,
 )
 from catalogwatch.operators.joins import lookup
+from catalogwatch.sources.workspace import task_count
 
 DEFAULT_PAGE_SIZE = 200
 JSON_PARAMETER = "params"
@@ -65,7 +66,7 @@ def _each_page(listings: DataFrame) -> DataFrame:
     return (
         listings.where("max_pages > 0")
         .withColumn("from_page", F.expr(f"explode(sequence(0, max_pages - 1, {PAGES_PER_ROW}))"))
-        .repartition(listings.sparkSession.sparkContext.defaultParallelism, "prefix", "from_page")
+        .repartition(task_count(listings.sparkSession), "prefix", "from_page")
         .withColumn(
             "page_idx",
             F.expr(f"explode(sequence(from_page, from_page + least(max_pages - from_page, {PAGES_PER_ROW}) - 1))"),

@@ -16,13 +16,15 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from catalogwatch.errors import Refused
+from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.spreadsheet import read_csv, write_csv
 from catalogwatch.sources.workspace import scratch_folder
@@ -93,23 +95,24 @@ class Store:
         table, rows = self._scan(name, folders)
         if not table.key or len(folders) == 1:
             return rows.drop("commit")
-        if table.listed_in:
-            _, listed = self._scan(table.listed_in, self.folders(table.listed_in))
-            newest = listed.groupBy(*table.key).agg(F.max("commit").alias("commit"))
-            return rows.join(newest, [*table.key, "commit"], "left_semi").select(*rows.columns[:-1])
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
-        return rows.withColumn("commit", F.row_number().over(newest_first)).where("commit = 1").drop("commit")
+        # The oldest commit replaces nothing, and is usually by far the largest.
+        listing = table.listed_in or name
+        later = [folder for folder in self.folders(listing) if dirname(folder) > dirname(folders[-1])]
+        replaced = self._scan(listing, later)[1].groupBy(*table.key).agg(F.max("commit").alias("_newest"))
+        current = lookup(rows, replaced, table.key, "left").where("_newest IS NULL OR commit >= _newest")
+        return current.selectExpr(*rows.drop("commit").columns)
 
     def compact(self) -> None:
-        """Republish every table's current rows in one commit, so that reads skip all earlier ones."""
+        """Republish the current rows of every keyed table, so that reads skip its earlier commits."""
         names = {
             entry.removeprefix("table=")
             for commit in self._commits()
             for entry in self._files.names_in(f"{self.root}/{commit}")
         }
-        layouts = [self._layout(self.folders(name)[0])[0] for name in names]
-        if layouts:
-            self.publish({replace(table, whole=True): self.read(table.name) for table in layouts}, "compacted")
+        tables = [self._layout(self.folders(name)[0])[0] for name in sorted(names)]
+        current = {replace(table, whole=True): self.read(table.name) for table in tables if table.key}
+        if current:
+            self.publish(current, "compacted")
 
     def _commits(self) -> list[str]:
         return [name for name in self._files.names_in(self.root) if name.startswith("commit=")]

@@ -66,6 +66,11 @@ def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where bytes understate the work, and Spark would merge them."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def is_small_input(frame: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from a few files of less than ``max_bytes`` in all."""
     # DataFrame.inputFiles would fetch every path of a huge table from the JVM just to count them.

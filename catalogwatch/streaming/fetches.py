@@ -10,6 +10,7 @@ from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.schemas import PLACE
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import materialize
+from catalogwatch.streaming.lateness import window_start, with_event_time
 from catalogwatch.streaming.sinks import publish_batches, upsert_updates
 
 FETCH_HEALTH = Table("fetch_health", key=("site", "window_start"))
@@ -24,23 +25,29 @@ MIN_FAILURES = 3
 TILE_DEADLINE = "10 MINUTES"
 
 
-def fetch_health(fetches: DataFrame, listings: DataFrame, store: Store) -> DataStreamWriter:
+def _each_once(fetches: DataFrame, max_delay: str | None) -> DataFrame:
+    return with_event_time(fetches, "fetched_at", max_delay).dropDuplicates(["fetch_id", "event_time"])
+
+
+def fetch_health(
+    fetches: DataFrame, listings: DataFrame, store: Store, max_delay: str | None = None
+) -> DataStreamWriter:
     """Keep ``fetch_health``: successes, throttling and latency per site in sliding ten-minute windows."""
     judged = fetches.select(
         "fetch_id", "prefix", "fetched_at", "elapsed_ms", is_delivered().alias("ok"), is_throttled().alias("throttled")
     )
     windows = (
-        with_site(judged.dropDuplicates(["fetch_id"]), listings)
-        .groupBy("site", F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE))
+        with_site(_each_once(judged, max_delay), listings)
+        .groupBy("site", F.window("event_time", HEALTH_WINDOW, HEALTH_SLIDE))
         .agg(
             F.expr("count(*) AS n_fetches"),
             F.expr("count_if(ok) AS n_ok"),
             F.expr("count_if(throttled) AS n_throttled"),
             F.expr("max(elapsed_ms) AS max_elapsed_ms"),
         )
+        .withColumn("window_start", window_start())
         .selectExpr(
-            "site",
-            "window.start AS window_start",
+            *FETCH_HEALTH.key,
             "n_fetches",
             "n_ok",
             "n_throttled",
@@ -51,23 +58,23 @@ def fetch_health(fetches: DataFrame, listings: DataFrame, store: Store) -> DataS
     return upsert_updates(windows, store, FETCH_HEALTH)
 
 
-def outage_sessions(fetches: DataFrame, store: Store) -> DataStreamWriter:
+def outage_sessions(fetches: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
     """Keep ``outages``: a listing's series of failed fetches at most five minutes apart.
 
     Failures are counted in slots as long as that gap, so all of a slot's belong to one outage. A batch
     stitches the slots of its listings together anew, which lets a late failure join two outages.
     """
     slots = (
-        fetches.where(~is_delivered())
-        .select("fetch_id", "prefix", "fetched_at", "status")
-        .dropDuplicates(["fetch_id"])
-        .groupBy("prefix", F.window("fetched_at", OUTAGE_GAP)["start"].alias("slot"))
+        _each_once(fetches.where(~is_delivered()).select("fetch_id", "prefix", "fetched_at", "status"), max_delay)
+        .groupBy("prefix", F.window("event_time", OUTAGE_GAP))
         .agg(
             F.expr("min(fetched_at) AS started_at"),
             F.expr("max(fetched_at) AS ended_at"),
             F.expr("count(*) AS n_failures"),
             F.count_if(is_throttled()).alias("n_throttled"),
         )
+        .withColumn("slot", window_start())
+        .drop("window")
     )
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
@@ -98,7 +105,9 @@ def _stitch(slots: DataFrame) -> DataFrame:
     )
 
 
-def page_tile_counts(fetches: DataFrame, tiles: DataFrame, store: Store) -> DataStreamWriter:
+def page_tile_counts(
+    fetches: DataFrame, tiles: DataFrame, store: Store, max_delay: str | None = None
+) -> DataStreamWriter:
     """Keep ``page_tiles``: for each loaded browser page, the tiles seen within ten minutes of loading.
 
     Either side may arrive first. An outer join would have to wait for a watermark, so a page is
@@ -106,11 +115,15 @@ def page_tile_counts(fetches: DataFrame, tiles: DataFrame, store: Store) -> Data
     """
     page = ["fetch_id", "prefix", "page_idx"]
     pages = browser_attempts(fetches).where("status = 200").select(*page, "fetched_at")
-    sightings = tiles.dropDuplicates(list(PLACE)).select("fetch_id", "seen_at", "stale")
+    sightings = (
+        with_event_time(tiles.select(*PLACE, "fetch_id", "seen_at", "stale"), "seen_at", max_delay, "tile_time")
+        .dropDuplicates([*PLACE, "tile_time"])
+        .drop(*PLACE)
+    )
     matches = (
-        pages.dropDuplicates(["fetch_id"])
+        _each_once(pages, max_delay)
         .join(sightings, "fetch_id")
-        .where(f"seen_at >= fetched_at AND seen_at <= fetched_at + INTERVAL {TILE_DEADLINE}")
+        .where(f"tile_time >= event_time AND tile_time <= event_time + INTERVAL {TILE_DEADLINE}")
         .selectExpr(*page, "1L AS n_tiles", "bigint(stale) AS n_stale", "seen_at AS last_seen_at")
     )
     additions = matches.unionByName(pages.selectExpr(*page, "0L AS n_tiles", "0L AS n_stale"), allowMissingColumns=True)

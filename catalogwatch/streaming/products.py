@@ -13,6 +13,7 @@ from catalogwatch.operators.snapshots import PLACE_NUMBER
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.streaming.lateness import with_event_time
 from catalogwatch.streaming.sinks import publish_batches, upsert_updates
 
 PRODUCT_ROWS = Table("product_rows")
@@ -21,24 +22,29 @@ PARSED_ATTEMPTS = Table("parsed_attempts")
 DIFFERENCES = run_table("differences")
 
 
-def page_extraction(fetches: DataFrame, store: Store) -> DataStreamWriter:
+def page_extraction(fetches: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
     """Append the tiles of offset pages to ``product_rows``; a page delivered again adds nothing."""
-    tiles = offset_tiles(fetches.where(OFFSET_PAGES), "fetch_id", *PAGE).where("pos IS NOT NULL")
-    return publish_batches(tiles.dropDuplicates(["fetch_id", "pos"]), store, lambda batch: {PRODUCT_ROWS: batch})
+    tiles = offset_tiles(fetches.where(OFFSET_PAGES), "fetch_id", *PAGE, "fetched_at").where("pos IS NOT NULL")
+    once = with_event_time(tiles, "fetched_at", max_delay).dropDuplicates(["fetch_id", "pos", "event_time"])
+    return publish_batches(once.drop("event_time"), store, lambda batch: {PRODUCT_ROWS: batch})
 
 
-def first_appearances(tiles: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``kept_tiles``: each product's first place in its run, even if that tile arrives last."""
+def first_appearances(tiles: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
+    """Keep ``kept_tiles``: each product's first place in its run, even if that tile arrives last.
+
+    ``max_delay`` is counted from the start of the run.
+    """
     firsts = (
-        tiles.withColumn("tile_key", tile_key())
+        with_event_time(tiles, "stamp", max_delay)
+        .withColumn("tile_key", tile_key())
         .where("tile_key IS NOT NULL")
-        .groupBy(*KEPT_TILES.key)
+        .groupBy(*KEPT_TILES.key, "event_time")
         .agg(
             *(F.expr(f"min_by({column}, {PLACE_NUMBER}) AS {column}") for column in ("page_idx", "pos", "seen_at")),
             F.expr("max(page_idx) AS last_page_idx"),
         )
     )
-    return upsert_updates(firsts, store, KEPT_TILES)
+    return upsert_updates(firsts.drop("event_time"), store, KEPT_TILES)
 
 
 def catalog_runs(

@@ -8,9 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import temporary_tables
 
-
-def checkpoint_of(store: Store) -> str:
-    return f"{store.root}/_checkpoint"
+BATCHES_PER_COMPACTION = 100
 
 
 def publish_batches(
@@ -23,10 +21,13 @@ def publish_batches(
         if f"batch-{number}" in store.labels():
             # The stop came between our commit and Spark's. Its state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
-        else:
-            store.publish(tables_of(batch), f"batch-{number}")
+            return
+        if number and number % BATCHES_PER_COMPACTION == 0:
+            store.compact()
+        store.publish(tables_of(batch), f"batch-{number}")
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(store)).foreachBatch(publish)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_checkpoint")
+    return writer.foreachBatch(publish)
 
 
 def upsert_updates(aggregated: DataFrame, store: Store, table: Table) -> DataStreamWriter:

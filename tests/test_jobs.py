@@ -55,6 +55,15 @@ def test_the_offset_job_survives_a_stop_and_publishes_each_run_once(spark, store
     assert tuples(store.read("removed"), "product_id", "stamp") == [("10003", day(30)), ("10004", day(31))]
 
 
+def test_rebuilding_replaces_the_output_of_a_resumed_crawl(spark, store):
+    run_offset_catalog(shop(spark, "offset", page_fetches=[fetch("moda", 31, SHOWN["moda", 31])]), store)
+    assert tuples(store.read("new"), "product_id") == [("10001",), ("10002",)]
+    summaries = run_offset_catalog(shop(spark, "offset"), store, "moda", rebuild=True)
+    assert tuples(summaries, "prefix", "n_rows") == [("marcas", 0), ("marcas", 0), ("moda", 2), ("moda", 3)]
+    assert tuples(store.read("new"), "product_id") == [("10004",)]
+    assert store.read("history").count() == 5
+
+
 @pytest.mark.parametrize("batches", [(30, 31), (31, 30)])
 def test_launches_can_be_consolidated_in_any_order(spark, store, batches):
     tables = shop(spark, "offset")

@@ -48,7 +48,7 @@ def test_compacting_keeps_the_rows_and_removes_no_file(filled):
     files = set(Path(filled.root).rglob("*.parquet"))
     filled.compact()
     assert {name: tuples(filled.read(name)) for name in CURRENT} == CURRENT
-    assert [len(filled.folders(name)) for name in CURRENT] == [1] * len(CURRENT)
+    assert {name: len(filled.folders(name)) for name in CURRENT} == {"log": 2, "latest": 1, "groups": 1, "whole": 1}
     assert files < set(Path(filled.root).rglob("*.parquet"))
 
 

@@ -10,7 +10,7 @@ from catalogwatch.operators import joins
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.streaming import fetches, prices, products
+from catalogwatch.streaming import fetches, prices, products, sinks
 from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
 from tests.shop import SHOWN, fetch, shop
 from tests.support import (
@@ -38,11 +38,14 @@ class Inbox:
         (self._folder / table).mkdir(exist_ok=True)
         return read_arrivals(self._spark, str(self._folder / table), table)
 
-    def deliver(self, writer, **tables: list[dict]) -> None:
+    def deliver(self, writer, **tables: list[dict]) -> int:
+        """Returns how many entries the job's state then has."""
         for table, rows in tables.items():
             self._files += 1
             pq.write_table(arrow_table(table, rows), self._folder / table / f"{self._files}.parquet")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
 @pytest.fixture
@@ -130,7 +133,8 @@ def test_tiles_may_arrive_before_and_after_their_page(inbox, store):
     assert counts == [(1, 2, 1, day(600 * SECOND)), (2, 0, 0, None)]
 
 
-def test_late_rows_alter_and_withdraw_price_changes(inbox, store):
+def test_late_rows_alter_and_withdraw_price_changes(inbox, store, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     job = prices.price_changes(inbox.stream("snapshot_rows"), store)
     inbox.deliver(job, snapshot_rows=price(0, 10.0, pos=1) + price(2, 8.0))
     assert tuples(store.read("price_changes"), "stamp", "direction") == [(day(2), "down")]
@@ -138,6 +142,7 @@ def test_late_rows_alter_and_withdraw_price_changes(inbox, store):
     assert tuples(store.read("price_changes"), "stamp", "direction") == [(day(1), "down")]
     inbox.deliver(job, snapshot_rows=price(0, 8.0, pos=0))
     assert tuples(store.read("price_changes")) == []
+    assert store.labels() == ["batch-0", "batch-1", "compacted", "batch-2"]
 
 
 def test_a_deal_is_alerted_once_and_then_updated(spark, inbox, store):
@@ -156,6 +161,24 @@ def test_an_older_row_lowers_the_lowest_price_but_not_the_latest(spark, inbox, s
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed", "table", "entries"),
+    [
+        (products.page_extraction, ["page_fetches"], "product_rows", 1),
+        (products.first_appearances, ["browser_tiles"], "kept_tiles", 1),
+        (fetches.outage_sessions, ["page_fetches"], "failure_slots", 2),
+        (fetches.page_tile_counts, ["page_fetches", "browser_tiles"], "page_tiles", 4),
+    ],
+)
+def test_a_greatest_delay_frees_old_state_and_keeps_old_results(inbox, store, job, streamed, table, entries):
+    runner, status = {"page_tiles": ("dom", 200), "failure_slots": ("raw", 503)}.get(table, ("offset", 200))
+    tile = {"pos": 0, "stale": False, "data_pid": "1"}
+    rows = [fetch("moda", n, {"1": 5.0}, runner, status=status, seen_at=day(n), **tile) for n in (0, 10, 20)]
+    writer = job(*map(inbox.stream, streamed), store, max_delay="3 days")
+    assert inbox.deliver(writer, **dict.fromkeys(streamed, rows)) == entries
+    assert store.read(table).count() == 3
+
+
 def test_a_static_table_is_broadcast_to_a_stream_only_while_it_is_small(spark, inbox, odd_dir, monkeypatch):
     def plan() -> str:
         joined = with_site(inbox.stream("snapshot_rows"), CrawlTables(spark, odd_dir).listings)
