@@ -13,6 +13,8 @@ import html.entities
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import cached_property
+from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from catalogwatch.functions.text import WHITE_SPACE, ColumnOrName
 
-PAGES_AT_A_TIME = 256
+PAGES_AT_A_TIME = 1024
 
 # HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,9 +44,8 @@ _SELECTOR_PART = re.compile(r"(\.?[\w-]+)|(:not\()?\[([\w-]+)(?:(~?)=([^\]]*))?\
 
 def decode_text(text: str) -> str:
     """Decode entities; quotes go first because JSON payloads hold dozens of them."""
-    text = text.replace("&quot;", '"')
     try:
-        return html.unescape(text)
+        return html.unescape(text.replace("&quot;", '"')) if "&" in text else text
     except ValueError:
         # A character number with thousands of digits, which must not fail the other pages.
         return text
@@ -74,49 +75,76 @@ def _read_tag(source: str | None) -> Tag:
     return Tag(name, 0 if is_closed else 1, {key.lower(): a or b or c for key, a, b, c in written[1:]})
 
 
+def _find_ends(steps: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Where each element ends. A step is a tag name's number: positive for a start tag, negative for an end tag.
+
+    An end tag closes the nearest open element of its name and all that are open inside it, and a page's
+    end closes the rest.
+    """
+    ends, is_root = np.arange(len(steps)), np.zeros(len(steps), bool)
+    is_root[roots] = True
+    # Adjacent tags that match are settled in bulk, innermost first; only ill-nested markup is left over.
+    unsettled = np.flatnonzero(is_root | (steps != 0))
+    while True:
+        left = steps[unsettled]
+        starts = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
+        if len(starts) * 50 <= len(left):
+            break
+        ends[unsettled[starts]] = unsettled[starts + 1]
+        unsettled = np.delete(unsettled, np.concatenate([starts, starts + 1]))
+
+    for page, page_end in zip(np.split(unsettled, unsettled.searchsorted(roots[1:])), [*roots[1:], len(steps)]):
+        elements, names = [], []
+        for number, step in zip(page.tolist(), steps[page].tolist()):
+            if step >= 0:
+                elements.append(number)
+                names.append(step)
+            elif -step in names:
+                ends[elements.pop()] = number
+                while names.pop() != -step:
+                    ends[elements.pop()] = number
+        ends[elements] = page_end
+    return ends
+
+
 class Pages:
     """The markup of several pages as arrays, indexed by the number of a piece of markup.
 
-    An element has the number of its start tag, and contains the numbers up to its entry in ``ends``.
-    Each page starts with an entry in ``roots``. ``nodes`` has the text that follows each piece, and
-    ``owners`` the element which that text is in.
+    An element has the number of its start tag, and contains the numbers up to its entry in ``ends``. Each
+    page starts with an entry in ``roots``. ``texts`` are the text nodes, and ``text_places`` the numbers of
+    the pieces that they follow.
     """
 
     def __init__(self, sources: list[str | None]):
-        numbering, self.tags, self.nodes = {}, [], []
-        codes, owners, ends, roots = [], [], [], []
+        pieces, roots = [], []
         for source in sources:
-            pieces = [None, *_MARKUP.split(source or "")]
-            root = len(codes)
-            roots.append(root)
-            self.nodes += pieces[1::2]
-            for unknown in set(pieces[::2]).difference(numbering):
-                numbering[unknown] = len(self.tags)
-                self.tags.append(_read_tag(unknown))
-            codes += map(numbering.__getitem__, pieces[::2])
-            ends += range(root, len(codes))
-            self._nest(codes, root, owners, ends)
-        self.codes, self.owners, self.ends, self.roots = (np.array(each, int) for each in (codes, owners, ends, roots))
+            roots.append(len(pieces) // 2)
+            pieces.append(None)
+            pieces += _MARKUP.split(source or "")
+        markup, nodes = pieces[::2], pieces[1::2]
+        numbering, names = defaultdict(count().__next__), defaultdict(count(1).__next__)
+        self.roots = np.array(roots, int)
+        self.codes = np.fromiter(map(numbering.__getitem__, markup), int, len(markup))
+        self.tags = list(map(_read_tag, numbering))
+        self.ends = _find_ends(np.array([names[tag.name] * tag.depth for tag in self.tags])[self.codes], self.roots)
+        self.texts = [decode_text(node).strip(WHITE_SPACE) for node in filter(None, nodes)]
+        self.text_places = np.fromiter(compress(count(), nodes), int)
         self._labelled = defaultdict(list)
-        for code, (name, _, attributes) in enumerate(self.tags):
-            if attributes is not None:
-                for label in (name, *map(".".__add__, attributes.get("class", "").split())):
-                    self._labelled[label].append(code)
-
-    def _nest(self, codes: list[int], root: int, owners: list[int], ends: list[int]) -> None:
-        """An end tag closes the nearest open element of its name, and all that are open inside it."""
-        elements, names = [root], [""]
-        for number, (name, depth, _) in enumerate(map(self.tags.__getitem__, codes[root:]), root):
-            if depth > 0:
-                elements.append(number)
-                names.append(name)
-            elif depth and (name == names[-1] or name in names):
-                ends[elements.pop()] = number
-                while names.pop() != name:
-                    ends[elements.pop()] = number
-            owners.append(elements[-1])
-        for element in elements:
-            ends[element] = len(codes)
+        for code, tag in enumerate(self.tags):
+            if tag.attributes is not None:
+                self._labelled[tag.name].append(code)
+                for name in tag.attributes.get("class", "").split():
+                    self._labelled[f".{name}"].append(code)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The innermost element that is open after each piece: the last one opened at that depth."""
+        opens = self.ends > np.arange(len(self.ends))
+        depths = np.cumsum(opens - np.bincount(self.ends[opens])[:-1])
+        by_depth = np.argsort(depths, kind="stable")
+        owners = np.empty_like(by_depth)
+        owners[by_depth] = by_depth[opens[by_depth]][opens[by_depth].cumsum() - 1]
+        return owners
 
     def parents(self, elements: np.ndarray) -> np.ndarray:
         """Each element's parent; a page's root is its own."""
@@ -187,11 +215,8 @@ def attribute(name: str, decode_again: bool = False) -> Field:
 
 
 def _read_texts(pages: Pages, elements: np.ndarray) -> pa.Array:
-    texts = [
-        " ".join(filter(None, [decode_text(node).strip(WHITE_SPACE) for node in pages.nodes[start:end] if node]))
-        for start, end in zip(elements.tolist(), pages.ends[elements].tolist())
-    ]
-    return pa.array(texts, pa.string())
+    starts, ends = pages.text_places.searchsorted([elements, pages.ends[elements]]).tolist()
+    return pa.array([" ".join(filter(None, pages.texts[start:end])) for start, end in zip(starts, ends)], pa.string())
 
 
 # An element's text nodes, each trimmed, the non-empty ones joined by a space.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.operators.diff import STRICT_RULE, compare_snapshots, history_pairs
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.snapshots import distinct_rows
 from catalogwatch.operators.watchlists import ALERT_COLUMNS, alert_candidates, exact_hits, number_alerts
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
@@ -21,9 +22,10 @@ def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
     """
     rows = tables.snapshot_rows.withColumn("product", F.expr("nvl(product_id, '')"))
     # Few products are ever discounted enough to interest anyone, and only those need comparing.
-    of_interest = materialize(exact_hits(rows, tables.watchlists).select("prefix", "product").distinct(), "watched")
-    watched = lookup(rows, of_interest, ["prefix", "product"], "left_semi")
-    differences = compare_snapshots(watched, history_pairs(rows, STRICT_RULE), STRICT_RULE, ALERT_COLUMNS)
+    of_interest = materialize(exact_hits(rows, tables.watchlists).select("prefix", "product").distinct(), "products")
+    watched = materialize(distinct_rows(lookup(rows, of_interest, ["prefix", "product"]), *ALERT_COLUMNS), "watched")
+    pairs = history_pairs(rows, STRICT_RULE)
+    differences = compare_snapshots(watched, pairs, STRICT_RULE, ALERT_COLUMNS, has_copies=False)
     hits = exact_hits(alert_candidates(differences), tables.watchlists)
     if store.has(ALERTS.name):
         reported = store.read(ALERTS.name).select("watchlist_id", "stamp").distinct()

@@ -43,7 +43,7 @@ _ANCESTOR = together(
 
 
 def _texts_and_links(pages: Pages) -> np.ndarray:
-    holders = pages.owners[[bool(node.strip()) for node in pages.nodes]]
+    holders = pages.owners[pages.text_places.compress(list(map(bool, pages.texts)))]
     holders = np.where(pages.matching(EMPHASIS)[holders], pages.parents(holders), holders)
     return np.union1d(holders, np.flatnonzero(pages.matching("a[href]")))
 

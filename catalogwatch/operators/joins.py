@@ -21,6 +21,12 @@ STREAM_BROADCAST_BYTES = 10 * 1024 * 1024
 STREAM_SALTS = 16
 
 
+def _routed(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a hash of the keys as ``_route``. Sorting by it first spares a merge join nearly all text comparisons."""
+    alike = (right[key].try_cast(left.schema[key].dataType.simpleString()) for key in keys)
+    return left.withColumn("_route", F.xxhash64(*keys)), right.withColumn("_route", F.xxhash64(*alike))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] | str, how: str = "inner") -> DataFrame:
     """``rows.join(table, keys, how)``, such that a heavy key never ends up in one task.
 
@@ -31,8 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] | str, how: st
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not rows.isStreaming:
-        route = F.xxhash64(*keys)
-        rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+        rows, table = _routed(rows, table, keys)
     elif is_small_input(table, STREAM_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     else:
@@ -70,7 +75,8 @@ def balanced_join(
     """
     keys = list(keys)
     if crowded is None:
-        return left.join(right, keys, how)
+        left, right = _routed(left, right, keys)
+        return left.join(right, ["_route", *keys], how).drop("_route")
 
     def bucketed(side: DataFrame, is_left: bool, flag: str) -> DataFrame:
         is_copy = F.col("_deal_left").eqNullSafe(not is_left)

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without the UI, nobody reads the long description that Spark makes of every revision of a plan.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A whole job generates more classes than the default cache holds, and a stream runs it in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

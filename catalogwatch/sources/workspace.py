@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,7 +76,9 @@ def is_small_input(frame: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from a few files of less than ``max_bytes`` in all."""
     # DataFrame.inputFiles would fetch every path of a huge table from the JVM just to count them.
     spark, files = frame.sparkSession, frame._jdf.inputFiles()
-    return 0 < len(files) <= _FEW_FILES and sum(FileSystem(spark, file).size_of(file) for file in files) < max_bytes
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    return sum(FileSystem(spark, path).size_of(path) for path in map(unquote, files)) < max_bytes
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ def spark():
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler or a file per reducer.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

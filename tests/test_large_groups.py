@@ -102,6 +102,11 @@ def test_a_lookup_splits_a_heavy_key_even_before_a_grouping_by_it(spark):
     assert max(per_task) < 20_000
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    narrow, wide = spark.range(2).selectExpr("int(id) AS k"), spark.createDataFrame([(1,), (2**40,)], "k long")
+    assert tuples(joins.lookup(narrow, wide, "k")) == tuples(joins.lookup(wide, narrow, "k")) == [(1,)]
+
+
 def test_no_key_is_crowded_in_ordinary_data(spark):
     rows = spark.range(100)
     assert joins.crowded_keys(rows, rows, ["id"]) is None

@@ -80,14 +80,12 @@ PIECES = [
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=3))
 def test_tag_soup_reads_as_with_the_standard_parser(sources):
-    expected = [
-        [
-            {"text": each.text, "inner": each.first(like("b", inside=like("div"))).text}
-            for each in parse(source).all(like(".a"))
-        ]
-        for source in sources
-    ]
-    assert read(sources, ".a", together(text=TEXT, inner=first("div b"))) == expected
+    def described(element) -> dict:
+        box = next(filter(like("div"), [element, *element.ancestors()][:3]), element)
+        return {"text": element.text, "inner": element.first(like("b", inside=like("div"))).text, "box": box.text}
+
+    found = read(sources, ".a", together(text=TEXT, inner=first("div b"), box=closest("div", 2, TEXT)))
+    assert found == [list(map(described, parse(source).all(like(".a")))) for source in sources]
 
 
 def test_a_column_of_pages_is_read_in_slices(spark, monkeypatch):

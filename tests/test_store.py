@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from catalogwatch.errors import Refused
 from catalogwatch.sources.store import Table, scratch_store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize, shared_folder, temporary_tables
+from catalogwatch.sources.workspace import materialize, shared_folder, spread, temporary_tables
 from tests.support import Stopped, tuples
 
 LOG = Table("log")
@@ -99,6 +99,12 @@ def test_only_the_intermediate_tables_of_a_block_are_removed_with_it(spark):
     assert before.exists() and written().exists() and not outer.exists()
 
 
+def test_a_small_file_is_dealt_out_to_all_cores(spark, tmp_path):
+    spark.range(10, numPartitions=1).write.parquet(f"{tmp_path}/año 2025")
+    dealt = spread(spark.read.parquet(f"{tmp_path}/año 2025"))
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(Refused, match="spark.checkpoint.dir"):
