@@ -8,7 +8,10 @@ from catalogwatch.functions.times import monday_at_or_after, week_of
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.schemas import RUN
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, task_count
+
+# One task pairs at most this many of a set's listings with the others.
+LISTINGS_PER_TASK = 100
 
 
 def snapshots_in_force(rows: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def overlaps(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """For every two listings of a site that ever showed a common product, how far they overlap.
 
     Products that are shown by the same set of listings are counted together first, so pairs are formed
-    once per distinct set rather than once per product.
+    once per distinct set rather than once per product. A set is no larger than the site has listings.
     """
     sets = (
         with_site(rows.where("product_id IS NOT NULL").select("prefix", "product_id").distinct(), listings)
@@ -60,8 +63,10 @@ def overlaps(rows: DataFrame, listings: DataFrame) -> DataFrame:
     )
     # A listing paired with itself gives its size.
     shared = (
-        sets.selectExpr("*", "posexplode(prefixes) AS (at, prefix_a)")
-        .selectExpr("site", "count", "prefix_a", "explode(slice(prefixes, at + 1, size(prefixes))) AS prefix_b")
+        sets.selectExpr("*", f"explode(sequence(1, size(prefixes), {LISTINGS_PER_TASK})) AS start")
+        .repartition(task_count(rows.sparkSession), "prefixes", "start")
+        .selectExpr("*", f"posexplode(slice(prefixes, start, {LISTINGS_PER_TASK})) AS (at, prefix_a)")
+        .selectExpr("site", "count", "prefix_a", "explode(slice(prefixes, start + at, size(prefixes))) AS prefix_b")
         .groupBy("site", "prefix_a", "prefix_b")
         .agg(F.sum("count").alias("n_shared"))
     )

@@ -24,13 +24,13 @@ def add_product_sketches(rows: DataFrame, listings: DataFrame, store: Store) ->
 
     A theta sketch depends only on the set that it has seen, so loads may overlap or repeat.
     """
-    product = F.concat_ws("/", "site", "product_id")
     sketches = (
-        with_site(rows.where(F.isnotnull("product_id") & has_text("brand")), listings)
-        .select("brand", month_start("stamp").alias("month"), F.xxhash64(product).alias("product"))
-        .distinct()
+        with_site(rows.where("product_id IS NOT NULL"), listings)
+        .groupBy("brand", month_start("stamp").alias("month"))
+        .agg(F.theta_sketch_agg(F.xxhash64("site", "product_id"), SKETCH_BITS).alias("sketch"))
+        .where(has_text("brand"))
         .groupBy(normalize_label("brand").alias("brand"), month_of("month").alias("month"))
-        .agg(F.theta_sketch_agg("product", SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     store.publish({PRODUCT_SKETCHES: sketches}, "sketches")
 

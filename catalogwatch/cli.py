@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +17,8 @@ from catalogwatch.history import upkeep
 from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.jobs import alerts, browser, offset, planning, raw, search
-from catalogwatch.plans.pages import Paging
+from catalogwatch.jobs.backlog import RunOptions
+from catalogwatch.operators.diff import NULL_KEY_POLICIES
 from catalogwatch.session import build_session
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
 from catalogwatch.sources.store import Store
@@ -73,13 +75,19 @@ OPTIONS = {
     "urls": dict(nargs="+", help="only the listings at these addresses"),
     "gender": dict(help="mujer, hombre or both"),
     "extra_urls": dict(nargs="+", help="also the listings at these addresses"),
-    "rebuild": dict(action="store_true", help="also redo published runs, as when more of their pages have come"),
     "batch_id": dict(type=int, help="only the runs of this launch"),
     "big_discount": dict(type=float, help="the least discount that counts as big"),
     "threshold": dict(type=float, help="the least big discount, and the threshold of watchlists without one"),
     "highlight": dict(type=float, help="the least discount to highlight"),
     "percent": dict(type=int, help="the percentage to look for in price texts"),
     "patience": dict(type=int, help="stop after this many pages in succession without a new product"),
+    "first_page": dict(type=int, help="the first offset or page number, in place of the listings' own"),
+    "page_size": dict(type=int, help="the page size, in place of the listings' own"),
+    "page_step": dict(type=int, help="the step between offsets, in place of the listings' own"),
+    "max_pages": dict(type=int, help="read at most this many pages of a run"),
+    "rebuild": dict(action="store_true", help="also redo published runs, as when more of their pages have come"),
+    "skip_empty_previous": dict(action="store_true", help="compare with the last snapshot that has rows"),
+    "null_keys": dict(choices=NULL_KEY_POLICIES, help="what a comparison does with rows that have no key"),
 }
 
 
@@ -98,12 +106,11 @@ def _headline(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _option_names(job: Callable) -> list[str]:
-    return list(inspect.signature(job).parameters)[2:]
-
-
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
+def _flags_of(job: Callable) -> tuple[list[str], list[str]]:
+    """The names of a job's own options, and of those that it takes as :class:`RunOptions`."""
+    names = list(inspect.signature(job).parameters)[2:]
+    shared = [option.name for option in fields(RunOptions)] if "options" in names else []
+    return [name for name in names if name != "options"], shared
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,12 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in JOBS.items():
         command = add(name, _headline(job))
-        for option in _option_names(job):
-            if option == "paging":
-                for setting in fields(Paging):
-                    command.add_argument(_flag(setting.name), type=int, help="overrides the listings' setting")
-            else:
-                command.add_argument(_flag(option), **OPTIONS[option])
+        for option in chain(*_flags_of(job)):
+            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     for name, job in IMPORTS.items():
         add(name, _headline(job), data="the folder of files to load")
 
@@ -142,8 +145,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run_job(job: Callable, tables: CrawlTables, store: Store, given: dict) -> DataFrame:
-    given["paging"] = Paging(**{setting.name: given.get(setting.name) for setting in fields(Paging)})
-    return job(tables, store, **{name: given[name] for name in _option_names(job) if given[name] is not None})
+    own, shared = ({name: given[name] for name in names if given[name] is not None} for names in _flags_of(job))
+    if shared:
+        own["options"] = RunOptions(**shared)
+    return job(tables, store, **own)
 
 
 def _stream_writer(tables: CrawlTables, store: Store, args: argparse.Namespace) -> DataStreamWriter:

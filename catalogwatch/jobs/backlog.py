@@ -22,6 +22,21 @@ from catalogwatch.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RunOptions(Paging):
+    """What a caller can set for any catalogue job: the paging overrides, and these.
+
+    ``rebuild``: also do published runs again and replace their output, as after a crawl was resumed.
+    ``skip_empty_previous``: compare with the last snapshot that has rows, so that one blocked crawl does
+    not make the next look all new.
+    ``null_keys``: what becomes of rows without a key; see :data:`diff.NULL_KEY_POLICIES`.
+    """
+
+    rebuild: bool = False
+    skip_empty_previous: bool = False
+    null_keys: str = "match"
+
+
 @dataclass(frozen=True)
 class Policy:
     """How a job compares a run with the one before.
@@ -48,8 +63,8 @@ class Backlog:
     """A runner's pending runs that the store does not hold yet.
 
     ``runs`` has one row for each, with its listing's settings; the listing's category is called
-    ``run_category``. Runs in ``redo`` count as unpublished; True stands for all. With ``due``, only the
-    runs that meet that condition are reported, and the others serve as their predecessors.
+    ``run_category``. Runs in ``redo`` count as unpublished. With ``due``, only the runs that meet
+    that condition are reported, and the others serve as their predecessors.
     """
 
     def __init__(
@@ -57,17 +72,17 @@ class Backlog:
         tables: CrawlTables,
         store: Store,
         runner: str,
-        paging: Paging = Paging(),
-        redo: DataFrame | bool = False,
+        options: RunOptions = RunOptions(),
+        redo: DataFrame | None = None,
         due: Column | None = None,
     ):
-        self._tables, self._store = tables, store
-        listings = paging.apply_to(listings_of(tables, runner)).withColumnRenamed("category", "run_category")
+        self._tables, self._store, self._options = tables, store, options
+        listings = options.apply_to(listings_of(tables, runner)).withColumnRenamed("category", "run_category")
         pending = tables.crawl_runs.where("run_state = 'pending'")
         self._published = None
-        if redo is not True and store.has(RUNS.name):
+        if not options.rebuild and store.has(RUNS.name):
             published = store.read(RUNS.name).join(pending, list(RUN), "left_semi")
-            if redo is not False:
+            if redo is not None:
                 published = published.join(redo, list(RUN), "left_anti")
             self._published = materialize(published, "published-runs")
             pending = pending.join(self._published, list(RUN), "left_anti")
@@ -102,22 +117,27 @@ class Backlog:
 
         runs = self._paired_runs(timeline, rows, policy)
         self._warn_of_trouble(runs)
-        found = diff.compare_snapshots(rows, policy.compared(runs), policy.rule, PRODUCT_COLUMNS, has_copies=False)
+        found = diff.compare_snapshots(
+            rows, policy.compared(runs), policy.rule, PRODUCT_COLUMNS, self._options.null_keys, has_copies=False
+        )
         if policy.adds_previous_discount:
             rows = materialize(diff.with_previous_discount(rows, runs), "snapshots")
         return Report(runs.drop("prev_rows"), rows.where("is_due").drop("is_due"), materialize(found, "differences"))
 
     def _timeline(self, built: DataFrame, policy: Policy) -> DataFrame:
-        """The built runs and their predecessors, each with its ``run_state`` and ``prev_state``."""
-        counts_as_earlier = "run_state = 'stored'" if policy.skips_unreadable else "run_state != 'pending'"
-        runs = self._tables.crawl_runs.where(counts_as_earlier).select(*RUN, "run_state")
-        runs = runs.unionByName(built.select(*RUN, "run_state"))
+        """The built runs and the other runs that directly precede one, each with its ``run_state``."""
+        earlier = self._tables.crawl_runs.where(
+            "run_state = 'stored'" if policy.skips_unreadable else "run_state != 'pending'"
+        )
+        is_usable = "NOT aborted"
+        if self._options.skip_empty_previous:
+            filled = self._tables.snapshot_rows.select(*RUN).distinct()
+            earlier, is_usable = earlier.where("run_state = 'stored'").join(filled, list(RUN)), "n_rows > 0"
+        runs = earlier.select(*RUN, "run_state").unionByName(built.select(*RUN, "run_state"))
         if self._published is not None:
-            runs = runs.unionByName(self._published.where("NOT aborted").selectExpr(*RUN, "'published' AS run_state"))
-        in_time = Window.partitionBy("prefix").orderBy("stamp")
-        return runs.withColumns(
-            {"prev_state": F.lag("run_state").over(in_time), "next_state": F.lead("run_state").over(in_time)}
-        ).where("'pending' IN (run_state, next_state)")
+            runs = runs.unionByName(self._published.where(is_usable).selectExpr(*RUN, "'published' AS run_state"))
+        next_state = F.lead("run_state").over(Window.partitionBy("prefix").orderBy("stamp"))
+        return runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
 
     def _earlier_rows(self, timeline: DataFrame) -> DataFrame:
         """The distinct rows of the predecessors that are not built along with the runs."""
@@ -134,16 +154,17 @@ class Backlog:
     def _paired_runs(self, timeline: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
         """The due runs, each with its size, its predecessor and the key to compare by."""
         sizes = timeline.join(diff.snapshot_sizes(rows), list(RUN), "left").fillna(0, ["n_rows", "n_ids"])
+        pairs = diff.pair_with_previous(sizes, policy.rule, self._options.skip_empty_previous)
         runs = (
             self.runs.where("is_due")
-            .join(diff.pair_with_previous(sizes, policy.rule), list(RUN), "left")
+            .join(pairs, list(RUN), "left")
             .selectExpr(
                 *RUN,
                 "batch_id",
                 "run_category",
                 "key_col IS NULL AS aborted",
                 "prev_stamp",
-                "prev_state",
+                "previous.run_state AS prev_state",
                 "prev_rows",
                 "key_col",
                 "nvl(n_rows, 0) AS n_rows",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.extraction.browser import dom_products, jsonfirst_products
 from catalogwatch.functions.prices import BIG_DISCOUNT
-from catalogwatch.jobs.backlog import Backlog, Policy
+from catalogwatch.jobs.backlog import Backlog, Policy, RunOptions
 from catalogwatch.jobs.reports import RUNS, Report
 from catalogwatch.jobs.selection import select
 from catalogwatch.operators.attempts import last_attempts
@@ -16,7 +16,7 @@ from catalogwatch.operators.diff import DOM_RULE, STRICT_RULE
 from catalogwatch.operators.pagination import next_page_offers
 from catalogwatch.operators.walks import Walk, walk_next_links, walk_until_dry
 from catalogwatch.operators.watchlists import alert_candidates, casefold_hits, exact_hits, number_alerts
-from catalogwatch.plans.pages import Paging, page_number
+from catalogwatch.plans.pages import page_number
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
@@ -46,10 +46,9 @@ def run_jsonfirst_catalog(
     tables: CrawlTables,
     store: Store,
     prefixes: Sequence[str] | None = None,
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     threshold: float = BIG_DISCOUNT,
     patience: int = 1,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of all or the named listings, read by their analytics payloads.
 
@@ -59,7 +58,7 @@ def run_jsonfirst_catalog(
     commit, so no snapshot is in the history without its report. Returns the summaries.
     """
     tables = select(tables, "jsonfirst", "prefix", prefixes)
-    backlog = Backlog(tables, store, "jsonfirst", paging, redo=rebuild)
+    backlog = Backlog(tables, store, "jsonfirst", options)
     if backlog.is_settled():
         return store.read(RUNS.name)
 
@@ -78,9 +77,8 @@ def run_dom_catalog(
     store: Store,
     presets: Sequence[str] | None = None,
     urls: Sequence[str] | None = None,
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     threshold: float = BIG_DISCOUNT,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of the listings at ``urls``, else of the categories ``presets``, else of all.
 
@@ -89,7 +87,7 @@ def run_dom_catalog(
     applies to watchlists without their own. Returns the summaries.
     """
     tables = select(tables, "dom", "base_url", urls) if urls else select(tables, "dom", "category", presets)
-    backlog = Backlog(tables, store, "dom", paging, redo=rebuild)
+    backlog = Backlog(tables, store, "dom", options)
     if backlog.is_settled():
         return store.read(RUNS.name)
 

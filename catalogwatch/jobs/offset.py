@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from catalogwatch.errors import Refused
 from catalogwatch.extraction.offset import OFFSET_PAGES, offset_tiles
 from catalogwatch.functions.prices import BIG_DISCOUNT
-from catalogwatch.jobs.backlog import Backlog, Policy
+from catalogwatch.jobs.backlog import Backlog, Policy, RunOptions
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
 from catalogwatch.jobs.reports import RUNS, Report, changed_products, new_products, run_table
 from catalogwatch.jobs.selection import listings_of, select
 from catalogwatch.operators.diff import OFFSET_RULE, one_side, side_by_side
 from catalogwatch.operators.walks import walk_until_dry
 from catalogwatch.operators.watchlists import substring_hits
-from catalogwatch.plans.pages import Paging, page_start
+from catalogwatch.plans.pages import page_start
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
@@ -65,13 +65,12 @@ def run_offset_catalog(
     tables: CrawlTables,
     store: Store,
     category: str | None = None,
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     big_discount: float = BIG_DISCOUNT,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the snapshots and reports of one category's pending runs, or of all; return the summaries."""
     tables = select(tables, RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
+    backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         store.publish(report.tables(big_discount), "offset")
@@ -80,7 +79,7 @@ def run_offset_catalog(
 
 @temporary_tables()
 def run_all_categories(
-    tables: CrawlTables, store: Store, batch_id: int | None = None, rebuild: bool = False
+    tables: CrawlTables, store: Store, batch_id: int | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Process every category of one launch, or of all, and consolidate what is new or changed.
 
@@ -94,7 +93,7 @@ def run_all_categories(
         if launched.isEmpty():
             raise Refused(f"unknown batch: {batch_id}")
         tables = tables.narrowed_to(launched)
-    backlog = Backlog(tables, store, RUNNER, redo=rebuild, due=due)
+    backlog = Backlog(tables, store, RUNNER, options, due=due)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         tagged = report.tagged_differences().sortWithinPartitions("batch_id", "run_category")
@@ -125,16 +124,15 @@ def run_category_group(
     store: Store,
     group: Sequence[str] | None = None,
     category: str | None = None,
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     big_discount: float = BIG_DISCOUNT,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending runs of a ``group`` of categories, or of one ``category`` of it; return the summaries.
 
     A product without a category gets its listing's, in the history and in every report table.
     """
     tables = select(select(tables, RUNNER, "category", group), RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
+    backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches), fill_category=True)
         store.publish(report.tables(big_discount), "category-group")
@@ -162,7 +160,7 @@ def brand_hits(report: Report, watchlists: DataFrame) -> DataFrame:
 
 @temporary_tables()
 def run_brand_alerts(
-    tables: CrawlTables, store: Store, category: str | None = None, paging: Paging = Paging(), rebuild: bool = False
+    tables: CrawlTables, store: Store, category: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Publish the pending runs of one category, or of all, and raise alerts on watched terms.
 
@@ -170,7 +168,7 @@ def run_brand_alerts(
     run, category and change type.
     """
     tables = select(tables, RUNNER, "category", category)
-    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
+    backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
         report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
         hits = materialize(brand_hits(report, tables.watchlists), "hits")

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogwatch.functions.products import product_key
 from catalogwatch.functions.times import month_of
 from catalogwatch.jobs import alerts, browser, offset, planning, raw, search
+from catalogwatch.jobs.fetched import resolved_pages, winning_tiles
 from catalogwatch.jobs.reports import HITS, SNAPSHOT
+from catalogwatch.operators.pagination import page_yields
 from catalogwatch.operators.watchlists import ALERT_COLUMNS
 from catalogwatch.sources.schemas import PLACE, PRICES, RUN
 from catalogwatch.sources.store import scratch_store
@@ -42,6 +45,13 @@ def brand_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HITS.name).drop("run_category")
 
 
+def offset_page_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles and new products of each offset page, and where stopping at dry pages would cut its run."""
+    parsed = offset.parse_offset_attempts(CrawlTables(spark, data_dir).page_fetches.where("runner = 'offset'"))
+    pages = resolved_pages(parsed)
+    return page_yields(pages, winning_tiles(parsed, pages), product_key())
+
+
 def search_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of all pending search runs, each product with its gender and previous discount."""
     store = scratch_store(spark, "search-catalog")

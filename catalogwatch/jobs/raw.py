@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from catalogwatch.extraction.raw import CARD_COLUMNS, MENTIONED_PERCENT, RAW_PAGES, mentions_percent, raw_cards
 from catalogwatch.history.monthly import filed_by_month
-from catalogwatch.jobs.backlog import Backlog
+from catalogwatch.jobs.backlog import Backlog, RunOptions
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
 from catalogwatch.jobs.reports import HISTORY, RUNS
 from catalogwatch.jobs.selection import select
 from catalogwatch.operators.snapshots import distinct_rows
 from catalogwatch.operators.walks import walk_tolerantly
-from catalogwatch.plans.pages import Paging
 from catalogwatch.sources.schemas import RAW_SNAPSHOT_ROWS, RUN, conform
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
@@ -27,9 +26,8 @@ def run_raw_listings(
     tables: CrawlTables,
     store: Store,
     categories: Sequence[str] | None = None,
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     percent: int = MENTIONED_PERCENT,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the cards of the pending runs of all or the named categories; return the summaries.
 
@@ -38,7 +36,7 @@ def run_raw_listings(
     the cards whose price text spells out ``percent``.
     """
     tables = select(tables, RUNNER, "category", categories)
-    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
+    backlog = Backlog(tables, store, RUNNER, options)
     if backlog.is_settled():
         return store.read(RUNS.name)
 

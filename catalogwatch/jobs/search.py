@@ -12,14 +12,14 @@ from catalogwatch.functions.prices import HIGHLIGHT_DISCOUNT, is_highlighted
 from catalogwatch.functions.products import GENDER_MARKERS, inferred_gender
 from catalogwatch.functions.text import first_non_empty
 from catalogwatch.history.monthly import filed_by_month
-from catalogwatch.jobs.backlog import Backlog, Policy
+from catalogwatch.jobs.backlog import Backlog, Policy, RunOptions
 from catalogwatch.jobs.fetched import parse_attempts, resolved_pages, winning_tiles
 from catalogwatch.jobs.reports import HISTORY, RUNS, Report, run_table
 from catalogwatch.jobs.selection import listings_of, pick
 from catalogwatch.operators.diff import SEARCH_RULE
 from catalogwatch.operators.ordering import page_block
 from catalogwatch.operators.walks import walk_until_dry
-from catalogwatch.plans.pages import Paging, page_number
+from catalogwatch.plans.pages import page_number
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import task_count, temporary_tables
@@ -74,9 +74,8 @@ def run_search_catalog(
     store: Store,
     gender: str | None = None,
     extra_urls: Sequence[str] = (),
-    paging: Paging = Paging(),
+    options: RunOptions = RunOptions(),
     highlight: float = HIGHLIGHT_DISCOUNT,
-    rebuild: bool = False,
 ) -> DataFrame:
     """Publish the pending search runs as Parquet and CSV, in folders by listing and month.
 
@@ -85,7 +84,7 @@ def run_search_catalog(
     summaries, and nothing else is written for it. A first or empty snapshot reports no differences.
     """
     tables = _select(tables, gender, extra_urls)
-    backlog = Backlog(tables, store, RUNNER, paging, redo=rebuild)
+    backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
         report = _build_report(backlog, tables.page_fetches, highlight)
         reports = {table: rows for table, rows in report.tables().items() if table != HISTORY}

@@ -89,24 +89,26 @@ def snapshot_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*RUN).agg(F.expr("count(*) AS n_rows"), F.expr("count(product_id) AS n_ids"))
 
 
-def pair_with_previous(sizes: DataFrame, rule: DiffRule) -> DataFrame:
-    """Add to each snapshot's sizes its ``prev_stamp``, ``prev_rows`` and the ``key_col`` to compare by."""
-    in_time = Window.partitionBy("prefix").orderBy("stamp")
-    lacks_ids = F.expr("n_ids = 0")
-    if rule.ids_on_both_sides:
-        lacks_ids |= F.lag(F.expr("n_rows > 0 AND n_ids = 0"), 1, False).over(in_time)
-    return sizes.withColumns(
-        {
-            "prev_stamp": F.lag("stamp").over(in_time),
-            "prev_rows": F.lag("n_rows", 1, 0).over(in_time),
-            "key_col": F.when(lacks_ids, rule.fallback_key).otherwise("product_id"),
-        }
+def pair_with_previous(sizes: DataFrame, rule: DiffRule, skip_empty: bool = False) -> DataFrame:
+    """Pair each snapshot's sizes with those of the one before, or with ``skip_empty`` the last that has rows.
+
+    Adds that row as the struct ``previous``, its ``prev_stamp`` and ``prev_rows``, and the ``key_col`` to
+    compare by.
+    """
+    earlier = Window.partitionBy("prefix").orderBy("stamp").rowsBetween(Window.unboundedPreceding, -1)
+    candidate = F.when(F.expr("n_rows > 0" if skip_empty else "true"), F.struct(*sizes.columns))
+    lacks_ids = "n_ids = 0 OR (previous.n_rows > 0 AND previous.n_ids = 0)" if rule.ids_on_both_sides else "n_ids = 0"
+    return sizes.withColumn("previous", F.last(candidate, ignorenulls=True).over(earlier)).selectExpr(
+        "*",
+        "previous.stamp AS prev_stamp",
+        "nvl(previous.n_rows, 0) AS prev_rows",
+        f"if({lacks_ids}, '{rule.fallback_key}', 'product_id') AS key_col",
     )
 
 
 def history_pairs(rows: DataFrame, rule: DiffRule) -> DataFrame:
     """Every snapshot of a history, paired with the one before it."""
-    return materialize(pair_with_previous(snapshot_sizes(rows), rule), "pairs")
+    return materialize(pair_with_previous(snapshot_sizes(rows), rule).drop("previous"), "pairs")
 
 
 def both_sides(rows: DataFrame, pairs: DataFrame, *pair_columns: str) -> tuple[DataFrame, DataFrame]:

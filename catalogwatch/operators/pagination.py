@@ -1,9 +1,9 @@
-"""What the pages of a browser run show: products, a block, the end, or a way to the next page."""
+"""What the pages of a run show: products, a block, the end, or a way to the next page."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.extraction.browser import tile_identity, tile_key
+from catalogwatch.extraction.browser import tile_identity
 from catalogwatch.functions.markup import INERT_MARKUP, TAG_NAME, TEXT, attribute, first, read_elements
 from catalogwatch.functions.text import contains_any
 from catalogwatch.operators.attempts import browser_attempts, last_attempts
@@ -103,17 +103,16 @@ def reachable_pages(fetches: DataFrame) -> DataFrame:
     return walked.selectExpr(*offers.columns, "dead_ends = 0 AS reached")
 
 
-def page_yields(fetches: DataFrame, tiles: DataFrame) -> DataFrame:
-    """How many new products each browser page adds, and where impatient crawlers would stop.
+def page_yields(pages: DataFrame, tiles: DataFrame, key: Column) -> DataFrame:
+    """How many products of a new ``key`` each page adds, and where impatient crawlers would stop.
 
     ``visited_1`` and ``visited_2`` tell whether a crawler that stops after one, or two, successive
-    pages without anything new gets to the page.
+    pages without anything new gets to the page. Both inputs may hold copies.
     """
-    keyed = tiles.select(*PLACE, tile_key().alias("key")).distinct()
+    keyed = tiles.select(*PLACE, key.alias("key")).distinct()
     firsts = keyed.where("key IS NOT NULL").groupBy(*RUN, "key").agg(F.min("page_idx").alias("page_idx"))
     yields = (
-        browser_attempts(fetches)
-        .selectExpr(*PAGE, "0 AS tile", "0 AS new")
+        pages.selectExpr(*PAGE, "0 AS tile", "0 AS new")
         .unionByName(keyed.selectExpr(*PAGE, "1 AS tile", "0 AS new"))
         .unionByName(firsts.selectExpr(*PAGE, "0 AS tile", "1 AS new"))
         .groupBy(*PAGE)

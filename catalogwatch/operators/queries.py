@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogwatch.extraction.browser import tile_key
 from catalogwatch.extraction.raw import as_product_rows
 from catalogwatch.operators import attempts, diff, pagination, watchlists
 from catalogwatch.operators.snapshots import distinct_rows, keyed_products, snapshot_sequence
@@ -48,7 +49,7 @@ def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_yield_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new products on each browser page, and where stopping at dry pages would cut its run."""
     tables = CrawlTables(spark, data_dir)
-    return pagination.page_yields(tables.page_fetches, tables.browser_tiles)
+    return pagination.page_yields(attempts.browser_attempts(tables.page_fetches), tables.browser_tiles, tile_key())
 
 
 def stalled_pagination(spark: SparkSession, data_dir: str) -> DataFrame:

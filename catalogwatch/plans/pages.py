@@ -5,7 +5,7 @@ themselves cost one concatenation each.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,7 +44,8 @@ class Paging:
     max_pages: int | None = None
 
     def apply_to(self, listings: DataFrame) -> DataFrame:
-        return listings.withColumns({name: F.lit(value) for name, value in asdict(self).items() if value is not None})
+        settings = {setting.name: getattr(self, setting.name) for setting in fields(Paging)}
+        return listings.withColumns({name: F.lit(value) for name, value in settings.items() if value is not None})
 
 
 def page_start() -> Column:

@@ -128,16 +128,18 @@ def page_tile_counts(
     )
     additions = matches.unionByName(pages.selectExpr(*page, "0L AS n_tiles", "0L AS n_stale"), allowMissingColumns=True)
 
-    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        counts = batch.withColumn("is_new", F.lit(True))
-        if store.has(PAGE_TILES.name):
-            counts = counts.unionByName(store.read(PAGE_TILES.name), allowMissingColumns=True)
-        totals = counts.groupBy(*page).agg(
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*page).agg(
             F.expr("sum(n_tiles) AS n_tiles"),
             F.expr("sum(n_stale) AS n_stale"),
             F.expr("max(last_seen_at) AS last_seen_at"),
-            F.expr("bool_or(is_new) AS is_new"),
         )
-        return {PAGE_TILES: totals.where("is_new").drop("is_new")}
+
+    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        if not store.has(PAGE_TILES.name):
+            return {PAGE_TILES: totals(batch)}
+        added = materialize(totals(batch), "page-tiles")
+        earlier = store.read(PAGE_TILES.name).join(added, "fetch_id", "left_semi")
+        return {PAGE_TILES: totals(earlier.unionByName(added))}
 
     return publish_batches(additions, store, tables_of)

@@ -9,6 +9,7 @@ from catalogwatch.extraction.offset import OFFSET_PAGES, offset_tiles
 from catalogwatch.jobs import offset
 from catalogwatch.jobs.backlog import Backlog
 from catalogwatch.jobs.reports import HISTORY, RUNS, run_table
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store, Table
@@ -60,11 +61,12 @@ def catalog_runs(
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
         arrived = parsed = offset.parse_offset_attempts(batch)
-        if store.has(PARSED_ATTEMPTS.name):
-            parsed = store.read(PARSED_ATTEMPTS.name).unionByName(arrived)
         earliest = arrived.groupBy("prefix").agg(F.min("stamp").alias("since"))
         affected = crawl_runs.join(earliest, "prefix").where("stamp >= since")
-        report = offset.build_report(Backlog(tables, store, offset.RUNNER, redo=affected), parsed)
+        backlog = Backlog(tables, store, offset.RUNNER, redo=affected)
+        if store.has(PARSED_ATTEMPTS.name):
+            parsed = lookup(store.read(PARSED_ATTEMPTS.name), backlog.runs, RUN, "left_semi").unionByName(arrived)
+        report = offset.build_report(backlog, parsed)
         return {
             PARSED_ATTEMPTS: arrived,
             RUNS: report.summary(),

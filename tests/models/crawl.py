@@ -242,12 +242,29 @@ class Crawl:
 
     next_page_links = stalled_pagination = browser_page_status
 
+    def offset_page_yields(self) -> list[dict]:
+        yields = []
+        for (prefix, stamp), pages in self._winners("offset").items():
+            seen, streaks = {None}, [0]
+            for index, winner in pages:
+                keys = [pick(row["product_id"], row["enlace"]) for row in tiles.offset_tiles(winner)] if winner else []
+                counts = {"n_tiles": len(keys), "n_new": len(set(keys) - seen)}
+                visited = {"visited_1": max(streaks) < 1, "visited_2": max(streaks) < 2}
+                seen.update(keys)
+                streaks.append(0 if counts["n_new"] else streaks[-1] + 1)
+                page = {"prefix": prefix, "stamp": stamp, "page_idx": index, "empty_streak": streaks[-1]}
+                yields.append(page | counts | visited)
+        return yields
+
     @cached_property
     def winners(self) -> dict[tuple, list[tuple[int, dict | None]]]:
-        """Per run, each HTML page's index and winning attempt."""
+        return self._winners("offset", "search", "raw")
+
+    def _winners(self, *runners: str) -> dict[tuple, list[tuple[int, dict | None]]]:
+        """Per run, each page's index and winning attempt."""
         retried = {"offset": {520, 522, 523, 524}, "raw": {None, 403, 429, *range(500, 600)}, "search": set()}
         pages = defaultdict(list)
-        for (*run, index), attempts in grouped((f for f in self.fetches if f["runner"] in retried), page_of).items():
+        for (*run, index), attempts in grouped((f for f in self.fetches if f["runner"] in runners), page_of).items():
             winner = next((fetch for fetch in attempts if fetch["status"] not in retried[fetch["runner"]]), None)
             if winner and winner["runner"] == "raw" and not (winner["status"] == 200 and winner["html"]):
                 winner = None

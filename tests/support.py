@@ -94,6 +94,7 @@ def shrink_blocks(monkeypatch) -> None:
         "operators.attempts.POSITIONS_PER_BLOCK": 7,
         "operators.watchlists.TERMS_TRIED_DIRECTLY": 2,
         "plans.pages.PAGES_PER_ROW": 2,
+        "analytics.assortment.LISTINGS_PER_TASK": 2,
     }.items():
         monkeypatch.setattr(f"catalogwatch.{name}", value)
 

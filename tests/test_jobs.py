@@ -6,12 +6,12 @@ import pytest
 
 from catalogwatch.errors import Refused
 from catalogwatch.jobs.alerts import replay_alerts
+from catalogwatch.jobs.backlog import RunOptions
 from catalogwatch.jobs.browser import run_dom_catalog, run_jsonfirst_catalog
 from catalogwatch.jobs.offset import run_all_categories, run_brand_alerts, run_category_group, run_offset_catalog
 from catalogwatch.jobs.planning import collect_urls, discover_links, plan_resumption
 from catalogwatch.jobs.raw import run_raw_listings
 from catalogwatch.jobs.search import run_search_catalog
-from catalogwatch.plans.pages import Paging
 from catalogwatch.plans.requests import read_url_files
 from catalogwatch.sources import schemas
 from catalogwatch.sources.tables import CrawlTables
@@ -58,12 +58,18 @@ def test_the_offset_job_survives_a_stop_and_publishes_each_run_once(spark, store
 def test_rebuilding_replaces_the_output_of_a_resumed_crawl(spark, store):
     run_offset_catalog(shop(spark, "offset", page_fetches=[fetch("moda", 31, SHOWN["moda", 31])]), store)
     assert tuples(store.read("new"), "product_id") == [("10001",), ("10002",)]
-    summaries = run_offset_catalog(shop(spark, "offset"), store, "moda", rebuild=True)
+    summaries = run_offset_catalog(shop(spark, "offset"), store, "moda", RunOptions(rebuild=True))
     assert tuples(summaries, "prefix", "n_rows") == [("marcas", 0), ("marcas", 0), ("moda", 2), ("moda", 3)]
     assert tuples(store.read("new"), "product_id") == [("10004",)]
     assert store.read("history").count() == 5
 
 
+def test_an_empty_previous_snapshot_can_be_passed_over(spark, store):
+    tables = shop(spark, "offset", page_fetches=[fetch("moda", 31, SHOWN["moda", 31])])
+    summaries = run_offset_catalog(tables, store, "moda", RunOptions(skip_empty_previous=True))
+    assert tuples(summaries, *COUNTS, "prev_stamp")[1] == ("moda", day(31), 2, 0, 1, 1, day(0))
+
+
 @pytest.mark.parametrize("batches", [(30, 31), (31, 30)])
 def test_launches_can_be_consolidated_in_any_order(spark, store, batches):
     tables = shop(spark, "offset")
@@ -84,7 +90,7 @@ def test_a_category_group_fills_in_categories_everywhere(spark, store):
 
 def test_brand_alerts_are_written_as_csv_and_raised_once(spark, store):
     for _ in range(2):
-        run_brand_alerts(shop(spark, "offset"), store, "moda", Paging(first_page=24))
+        run_brand_alerts(shop(spark, "offset"), store, "moda", RunOptions(first_page=24))
     sheets = files_of(store, "hits_csv", "csv")
     assert sheets.keys() == {"change_type=NEW", "change_type=CHANGED"}
     assert all(
@@ -97,7 +103,7 @@ def test_brand_alerts_are_written_as_csv_and_raised_once(spark, store):
 
 
 def test_without_hits_there_is_no_csv(spark, store):
-    summaries = run_brand_alerts(shop(spark, "offset"), store, paging=Paging(max_pages=0))
+    summaries = run_brand_alerts(shop(spark, "offset"), store, options=RunOptions(max_pages=0))
     assert set(tuples(summaries, "n_rows", "n_alerts")) == {(0, 0)}
     assert files_of(store, "hits_csv", "csv") == {}
 
