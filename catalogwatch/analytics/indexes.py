@@ -1,5 +1,7 @@
 """Price indexes per listing, which start at 100."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,9 @@ from catalogwatch.sources.workspace import materialize
 # Price ratios between two snapshots outside this range are taken for misreadings.
 PLAUSIBLE_RATIOS = (0.1, 10.0)
 
+# A listing's system counts as solved once its residual has shrunk by this factor.
+_TOLERANCE = 1e-13
+
 
 def chained_index(rows: DataFrame) -> DataFrame:
     """Chain the geometric mean price ratios of the products that successive snapshots share."""
@@ -45,14 +50,14 @@ def chained_index(rows: DataFrame) -> DataFrame:
 
 
 def fixed_effects_index(rows: DataFrame) -> DataFrame:
-    """Fit ``ln(price) = product effect + snapshot effect`` per listing, by exact least squares.
+    """Fit ``ln(price) = product effect + snapshot effect`` per listing, by least squares.
 
     Using all snapshots at once avoids the drift of a chained index. The index is null for snapshots
     that no chain of shared products connects to the first.
 
     Spark eliminates the product effects: what remains is one linear equation per snapshot, whose
     right side sums the deviations from each product's mean, and in which two snapshots are coupled by
-    ``1/k`` for every common product seen ``k`` times. Only that small system is solved in Python.
+    ``1/k`` for every common product seen ``k`` times. Only that sparse system is solved in Python.
     """
     timeline = product_timeline()
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,6 +97,8 @@ def _couplings(priced: DataFrame) -> DataFrame:
     A product's unbroken stays make rectangles in that matrix, so it adds a few corners rather than an
     entry for every two snapshots. A stay starts at ``+seq`` and ends before ``-seq``.
     """
+    # As a multiple of 2**-40, a rectangle's corners cancel exactly and leave nothing outside it.
+    share = f"rint({2**40} / k) / {2**40}"
     return (
         priced.where("arrives OR leaves")
         .withColumn("ends", F.expr("array_compact(array(if(arrives, seq, NULL), if(leaves, -seq - 1, NULL)))"))
@@ -102,7 +109,7 @@ def _couplings(priced: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(ends) AS one")
         .selectExpr("*", "explode(ends) AS other")
         .groupBy("prefix", F.expr("abs(one) AS row"), F.expr("abs(other) AS column"))
-        .agg(F.expr("sum(sign(one) * sign(other) * count / k) AS weight"))
+        .agg(F.expr(f"sum(sign(one) * sign(other) * count * {share}) AS weight"))
         .groupBy("prefix")
         .agg(F.expr("collect_list(struct(row, column, weight)) AS corners"))
     )
@@ -119,18 +126,31 @@ def _solve_listings(seqs: pa.Array, deviations: pa.Array, corners: pa.Array) ->
 def _snapshot_effects(seqs: np.ndarray, deviations: np.ndarray, corners: pa.StructArray) -> np.ndarray:
     """Solve one listing's system with the first effect fixed at 0; NaN where it is undetermined."""
     row, column, weight = (field.to_numpy() for field in corners.flatten())
-    grid = np.zeros((row.max() + 1, row.max() + 1))
-    grid[row, column] = weight
-    coupling = grid.cumsum(0).cumsum(1)[np.ix_(seqs, seqs)]
-    # A common product weighs at least 1/len(seqs); anything far below is rounding noise.
-    coupling[coupling < 0.5 / len(seqs)] = 0
+    size = row.max() + 1
+
+    def coupled(values: np.ndarray) -> np.ndarray:
+        """The coupling matrix times a vector, without forming the matrix."""
+        tails = np.bincount(seqs, values, size)[::-1].cumsum()[::-1]
+        return np.bincount(row, weight * tails[column], size).cumsum()[seqs]
 
-    reached = frontier = np.arange(len(seqs)) == 0
+    is_first = reached = frontier = np.arange(len(seqs)) == 0
     while frontier.any():
-        frontier = coupling[frontier].any(axis=0) & ~reached
+        # A common product weighs at least 1/len(seqs); anything far below is rounding noise.
+        frontier = (coupled(frontier) > 0.5 / len(seqs)) & ~reached
         reached = reached | frontier
-    free = np.flatnonzero(reached)[1:]
-    system = np.diag(coupling.sum(axis=1)) - coupling
-    effects = np.where(reached, 0.0, np.nan)
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], deviations[free])
-    return effects
+    is_free, n_products = reached & ~is_first, coupled(np.ones(len(seqs)))
+    effects = _conjugate_gradients(lambda x: is_free * (n_products * x - coupled(x)), is_free * deviations, n_products)
+    return np.where(reached, effects, np.nan)
+
+
+def _conjugate_gradients(times: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive definite matrix whose diagonal is about ``scale``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    error = initial_error = residual @ direction
+    while error > _TOLERANCE**2 * initial_error:
+        image = times(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / scale), error
+        direction = residual / scale + error / last_error * direction
+    return solution

@@ -9,8 +9,10 @@ WITH runs AS (
 )
 SELECT prefix, stamp, n_rows, median(n_rows) OVER baseline AS usual_rows,
        if(n_rows = 0, '', concat_ws(',',
-           CASE WHEN NOT has_ids AND count_if(has_ids) OVER baseline > count(*) OVER baseline / 2 THEN 'product_id' END,
-           CASE WHEN NOT has_brands AND count_if(has_brands) OVER baseline > count(*) OVER baseline / 2 THEN 'brand' END,
+           CASE WHEN NOT has_ids AND count_if(has_ids) OVER baseline > count(*) OVER baseline / 2
+                THEN 'product_id' END,
+           CASE WHEN NOT has_brands AND count_if(has_brands) OVER baseline > count(*) OVER baseline / 2
+                THEN 'brand' END,
            CASE WHEN NOT has_prices AND count_if(has_prices) OVER baseline > count(*) OVER baseline / 2
                 THEN 'sale_price' END)) AS lost_columns,
        CASE WHEN n_rows = 0 THEN 'empty' WHEN n_rows < usual_rows / 2 THEN 'short'

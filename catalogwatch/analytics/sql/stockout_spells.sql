@@ -6,7 +6,9 @@ WITH stocked AS (
 SELECT o.prefix, o.product_id, min(o.stamp) AS out_from, count(*) AS n_observations,
        later.stamp AS restocked_at, earlier.sale_price AS price_before, later.sale_price AS price_after
 FROM observations o
-ASOF LEFT JOIN stocked earlier ON o.prefix = earlier.prefix AND o.product_id = earlier.product_id AND o.stamp > earlier.stamp
-ASOF LEFT JOIN stocked later ON o.prefix = later.prefix AND o.product_id = later.product_id AND o.stamp < later.stamp
+ASOF LEFT JOIN stocked earlier
+            ON o.prefix = earlier.prefix AND o.product_id = earlier.product_id AND o.stamp > earlier.stamp
+ASOF LEFT JOIN stocked later
+            ON o.prefix = later.prefix AND o.product_id = later.product_id AND o.stamp < later.stamp
 WHERE o.availability IN ('OutOfStock', 'out_of_stock')
 GROUP BY ALL

@@ -80,8 +80,9 @@ class Backlog:
         listings = options.apply_to(listings_of(tables, runner)).withColumnRenamed("category", "run_category")
         pending = tables.crawl_runs.where("run_state = 'pending'")
         self._published = None
-        if not options.rebuild and store.has(RUNS.name):
-            published = store.read(RUNS.name).join(pending, list(RUN), "left_semi")
+        if store.has(RUNS.name):
+            published = store.read(RUNS.name).join(pending, "prefix", "left_semi")
+            redo = pending if options.rebuild else redo
             if redo is not None:
                 published = published.join(redo, list(RUN), "left_anti")
             self._published = materialize(published, "published-runs")
@@ -133,9 +134,12 @@ class Backlog:
         if self._options.skip_empty_previous:
             filled = self._tables.snapshot_rows.select(*RUN).distinct()
             earlier, is_usable = earlier.where("run_state = 'stored'").join(filled, list(RUN)), "n_rows > 0"
-        runs = earlier.select(*RUN, "run_state").unionByName(built.select(*RUN, "run_state"))
+        earlier = earlier.select(*RUN, "run_state")
         if self._published is not None:
-            runs = runs.unionByName(self._published.where(is_usable).selectExpr(*RUN, "'published' AS run_state"))
+            # The store knows best about its own runs, whatever the run log says of them by now.
+            own = self._published.where(is_usable).selectExpr(*RUN, "'published' AS run_state")
+            earlier = earlier.join(self._published, list(RUN), "left_anti").unionByName(own)
+        runs = earlier.unionByName(built.select(*RUN, "run_state"))
         next_state = F.lead("run_state").over(Window.partitionBy("prefix").orderBy("stamp"))
         return runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
 

@@ -30,7 +30,7 @@ from catalogwatch.sources.workspace import materialize, temporary_tables
 RUNNER = "offset"
 POLICY = Policy(OFFSET_RULE)
 
-# The brand directory is so large that its snapshots are kept without images.
+# The brand directory, whose snapshots are always kept without images.
 CATEGORY_WITHOUT_IMAGES = "marcas"
 
 CONSOLIDATED_NEW = run_table("consolidated_new")

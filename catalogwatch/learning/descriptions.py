@@ -22,6 +22,7 @@ from catalogwatch.sources.workspace import materialize
 # The classifier holds a weight per term and category, so it learns the most frequent of each.
 MAX_TERMS = 2**15
 MAX_CATEGORIES = 1000
+MAX_WEIGHTS = 2**22
 
 # How many products' worth of evidence a word needs before half its effect on the price is believed.
 PRICE_SHRINKAGE = 1.0
@@ -42,9 +43,9 @@ def _terms(*labels: str) -> Column:
     return F.concat(words("name"), F.array(*whole, F.lit("")))
 
 
-def _vocabulary(training: DataFrame, size: int) -> CountVectorizerModel:
+def _vocabulary(training: DataFrame, size: int, max_terms: int = MAX_TERMS) -> CountVectorizerModel:
     """Terms that fewer than three products have are model numbers and the like, and teach nothing."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=min(size, 3))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms, minDF=min(size, 3))
     return counter.fit(training)
 
 
@@ -56,7 +57,8 @@ def learn_categories(products: DataFrame, model_path: str) -> Outcome:
     if not categories:
         return Outcome(products.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
 
-    vocabulary = _vocabulary(training, sum(row["count"] for row in frequent))
+    size = sum(row["count"] for row in frequent)
+    vocabulary = _vocabulary(training, size, min(MAX_TERMS, MAX_WEIGHTS // len(categories)))
     labels = StringIndexerModel.from_labels(categories, "category", "label", handleInvalid="skip")
     # The complement form is not swayed by large categories, and is fitted in one pass over exact counts.
     classifier = NaiveBayes(modelType="complement").fit(vocabulary.transform(labels.transform(training)))

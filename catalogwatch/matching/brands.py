@@ -17,19 +17,23 @@ def spelling_clusters(rows: DataFrame) -> DataFrame:
 
     Spellings one typing mistake apart are linked. They are found without comparing any two: each
     yields the patterns with one letter replaced by a gap and with a gap inserted, and two spellings
-    share a pattern exactly if they differ by one substitution, insertion or deletion.
+    share a pattern exactly if they differ by one substitution, insertion or deletion. Spellings
+    and patterns are shuffled as digests, so a very long one does not cost its length squared.
     """
-    spellings = brand_totals(distinct_rows(rows, "brand"), n_rows="1").withColumnRenamed("brand", "node")
+    spellings = brand_totals(distinct_rows(rows, "brand"), n_rows="1").selectExpr(
+        "brand AS spelling", "n_rows", "unhex(sha2(brand, 256)) AS node"
+    )
     spellings = materialize(spellings, "spellings")
+    # Normalising leaves no line break in a spelling, so one can stand for the gap.
+    pattern = r"concat(left(spelling, kept), '\n', substr(spelling, kept + dropped + 1))"
     patterns = (
-        spellings.where(f"length(node) >= {MIN_LENGTH}")
-        .selectExpr("node", "explode(sequence(0, length(node))) AS kept")
-        .selectExpr("node", "kept", "explode(if(kept < length(node), array(0, 1), array(0))) AS dropped")
-        # Normalising leaves no line break in a spelling, so one can stand for the gap.
-        .selectExpr("node", r"concat(left(node, kept), '\n', substr(node, kept + dropped + 1)) AS token")
+        spellings.where(f"length(spelling) >= {MIN_LENGTH}")
+        .selectExpr("*", "explode(sequence(0, length(spelling))) AS kept")
+        .selectExpr("*", "explode(if(kept < length(spelling), array(0, 1), array(0))) AS dropped")
+        .selectExpr("node", f"unhex(sha2({pattern}, 256)) AS token")
     )
     members = spellings.join(group_by_shared_tokens(patterns), "node", "left").selectExpr(
-        "node AS spelling", "n_rows", "nvl(root, node) AS root"
+        "spelling", "n_rows", "nvl(root, node) AS root"
     )
     clusters = members.groupBy("root").agg(
         F.expr("min(struct(-n_rows, spelling)).spelling AS canonical"), F.expr("count(*) AS n_spellings")

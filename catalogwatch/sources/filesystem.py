@@ -32,7 +32,7 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def remove(self, folder: str) -> None:
-        """Remove a scratch folder that this application has made."""
+        """Remove a scratch or staging folder that this application has made."""
         self._fs.delete(self._path(folder), True)
 
     def write_text(self, path: str, text: str) -> None:

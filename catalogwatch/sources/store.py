@@ -5,8 +5,8 @@ A job writes its tables to a staging folder and promotes that folder with a sing
     <root>/_staging/<random>/table=<name>/...          invisible to readers
     <root>/commit=00000001-<label>/table=<name>/...    published
 
-Nothing is ever overwritten or removed, so a job can stop at any point without harming what was
-published before. A later commit supersedes rows by key, and :meth:`Store.read` returns the current
+Nothing published is ever overwritten or removed, so a job can stop at any point without doing harm.
+A later commit supersedes rows by key, and :meth:`Store.read` returns the current
 ones. The root needs atomic folder renames (HDFS, or an object store with real folders) and one
 writer at a time.
 """
@@ -80,13 +80,17 @@ class Store:
         """Write the tables side by side to staging, then make them visible all at once."""
         numbers = [int(commit.removeprefix("commit=").partition("-")[0]) for commit in self._commits()]
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._stage), table, frame, staging)
-                for table, frame in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        try:
+            with ThreadPoolExecutor(len(tables)) as pool:
+                writes = [
+                    pool.submit(inheritable_thread_target(self.spark)(self._stage), table, frame, staging)
+                    for table, frame in tables.items()
+                ]
+            for write in writes:
+                write.result()
+        except Exception:
+            self._files.remove(staging)
+            raise
         self._files.rename(staging, f"{self.root}/commit={max(numbers, default=0) + 1:08d}-{label}")
 
     def read(self, name: str) -> DataFrame:
@@ -135,7 +139,7 @@ class Store:
         return table, StructType.fromJson(layout["schema"])
 
     def _scan(self, name: str, folders: list[str]) -> tuple[Table, DataFrame]:
-        """A table's rows, superseded ones included, with the ``commit`` that wrote them last."""
+        """A table's rows, superseded ones included, each with the ``commit`` that wrote it."""
         if not folders:
             raise Refused(f"no table {name} has been published in {self.root}")
         table, schema = self._layout(folders[0])

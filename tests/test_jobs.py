@@ -64,6 +64,14 @@ def test_rebuilding_replaces_the_output_of_a_resumed_crawl(spark, store):
     assert store.read("history").count() == 5
 
 
+def test_a_published_run_is_the_next_ones_baseline_after_its_pages_are_gone(spark, store):
+    first, second = ({"prefix": "moda", "stamp": day(number), "run_state": "pending"} for number in (30, 31))
+    run_offset_catalog(shop(spark, "offset", crawl_runs=[first]), store)
+    log, pages = [first | {"run_state": "stored"}, second], [fetch("moda", 31, SHOWN["moda", 31])]
+    summaries = run_offset_catalog(shop(spark, "offset", crawl_runs=log, page_fetches=pages), store)
+    assert tuples(summaries, *COUNTS) == [("moda", day(30), 3, 3, 0, 0), ("moda", day(31), 2, 0, 0, 1)]
+
+
 def test_an_empty_previous_snapshot_can_be_passed_over(spark, store):
     tables = shop(spark, "offset", page_fetches=[fetch("moda", 31, SHOWN["moda", 31])])
     summaries = run_offset_catalog(tables, store, "moda", RunOptions(skip_empty_previous=True))

@@ -58,6 +58,7 @@ def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
             {LOG: spark.range(3), WHOLE: spark.range(3).selectExpr("int(raise_error('full')) AS id")}, "broken"
         )
     assert store.labels() == []
+    assert list(Path(store.root).rglob("*.parquet")) == []
     with pytest.raises(Refused):
         store.read(LOG.name)
 
