@@ -125,13 +125,13 @@ def _solve_listings(seqs: pa.Array, deviations: pa.Array, corners: pa.Array) ->
 
 def _snapshot_effects(seqs: np.ndarray, deviations: np.ndarray, corners: pa.StructArray) -> np.ndarray:
     """Solve one listing's system with the first effect fixed at 0; NaN where it is undetermined."""
-    row, column, weight = (field.to_numpy() for field in corners.flatten())
-    size = row.max() + 1
+    row, column, weight = (field.to_numpy() for field in corners.sort(by="row").flatten())
+    first_snapshots, last_corners = seqs.searchsorted(column), row.searchsorted(seqs, "right") - 1
 
     def coupled(values: np.ndarray) -> np.ndarray:
-        """The coupling matrix times a vector, without forming the matrix."""
-        tails = np.bincount(seqs, values, size)[::-1].cumsum()[::-1]
-        return np.bincount(row, weight * tails[column], size).cumsum()[seqs]
+        """The coupling matrix times a vector, without forming it; in extended precision, as most terms cancel."""
+        tails = np.append(values, 0)[::-1].cumsum(dtype=np.longdouble)[::-1]
+        return (weight * tails[first_snapshots]).cumsum()[last_corners].astype(float)
 
     is_first = reached = frontier = np.arange(len(seqs)) == 0
     while frontier.any():
