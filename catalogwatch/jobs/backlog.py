@@ -11,7 +11,7 @@ from catalogwatch.jobs.reports import HISTORY, RUNS, Report
 from catalogwatch.jobs.selection import listings_of
 from catalogwatch.operators import diff
 from catalogwatch.operators.joins import lookup
-from catalogwatch.operators.snapshots import distinct_rows
+from catalogwatch.operators.snapshots import distinct_rows, rows_of_runs
 from catalogwatch.plans.pages import Paging
 from catalogwatch.sources import schemas
 from catalogwatch.sources.schemas import PLACE, PRODUCT_COLUMNS, RUN
@@ -141,14 +141,15 @@ class Backlog:
             earlier = earlier.join(self._published, list(RUN), "left_anti").unionByName(own)
         runs = earlier.unionByName(built.select(*RUN, "run_state"))
         next_state = F.lead("run_state").over(Window.partitionBy("prefix").orderBy("stamp"))
-        return runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
+        needed = runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
+        return materialize(needed.drop("next_state"), "timeline")
 
     def _earlier_rows(self, timeline: DataFrame) -> DataFrame:
         """The distinct rows of the predecessors that are not built along with the runs."""
 
         def rows_of(history: DataFrame, run_state: str) -> DataFrame:
             wanted = timeline.where(F.col("run_state") == run_state)
-            return lookup(history, wanted, RUN, "left_semi").selectExpr(*PLACE, *PRODUCT_COLUMNS)
+            return rows_of_runs(history, wanted).selectExpr(*PLACE, *PRODUCT_COLUMNS)
 
         rows = rows_of(self._tables.snapshot_rows, "stored")
         if self._published is not None:

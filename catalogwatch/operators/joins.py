@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from catalogwatch.sources.workspace import is_small_input, materialize, task_count
 
+# A key with more rows than this on one side is crowded, and split into buckets of so many rows and pairs.
 ROWS_PER_BUCKET = 2000
 PAIRS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 8192
 
-# A static table up to this size on disk is broadcast to a stream; a larger one is salted this many ways.
-STREAM_BROADCAST_BYTES = 10 * 1024 * 1024
+# A table whose files are smaller than this is small enough to broadcast.
+BROADCAST_BYTES = 10 * 1024 * 1024
 STREAM_SALTS = 16
 
 
@@ -38,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] | str, how: st
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not rows.isStreaming:
         rows, table = _routed(rows, table, keys)
-    elif is_small_input(table, STREAM_BROADCAST_BYTES):
+    elif is_small_input(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     else:
         rows = rows.withColumn("_route", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))

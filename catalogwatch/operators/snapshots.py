@@ -6,15 +6,17 @@ is asked for.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
 from catalogwatch.functions.text import has_text, normalize_label
-from catalogwatch.operators.joins import lookup
+from catalogwatch.functions.times import day_of
+from catalogwatch.operators import joins
 from catalogwatch.sources.schemas import PLACE, RUN
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import is_small_input, materialize
 
 # A row's place in its snapshot as one number, ordered by page and then by position.
 PLACE_NUMBER = "shiftleft(bigint(page_idx), 32) + pos"
@@ -22,6 +24,9 @@ PLACE_NUMBER = "shiftleft(bigint(page_idx), 32) + pos"
 # An ordering of a site's rows under which the newest is least; ties go to the first listing and place.
 NEWEST_FIRST = "struct(TIMESTAMP_NTZ '1970-01-01 00:00:00' - stamp AS age, prefix, page_idx, pos)"
 
+# At most this many runs are broadcast to pick their rows out of the history.
+MAX_BROADCAST_RUNS = 1_000_000
+
 
 def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """The place and ``columns`` of every row, copies counted once."""
@@ -72,14 +77,31 @@ def latest_stamps(rows: DataFrame) -> DataFrame:
     return rows.groupBy("prefix").agg(F.max("stamp").alias("stamp"))
 
 
+def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of some materialized ``runs``, most of them recent, without shuffling the whole history.
+
+    Spark broadcasts few runs by itself. Of many, the oldest are broadcast as far as they fit; then only the
+    rows from the days after those need a shuffle.
+    """
+    runs = runs.select(*RUN)
+    if is_small_input(runs, joins.BROADCAST_BYTES):
+        return joins.lookup(rows, runs, RUN, "left_semi")
+    days = sorted(runs.groupBy(day_of("stamp")).count().collect())
+    totals = accumulate(count for _, count in days)
+    cutoff = next((day for (day, _), total in zip(days, totals) if total > MAX_BROADCAST_RUNS), None)
+    is_old = F.expr(f"stamp < TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true")
+    old = rows.where(is_old).join(F.broadcast(runs.where(is_old)), list(RUN), "left_semi")
+    return old.unionByName(joins.lookup(rows.where(~is_old), runs, RUN, "left_semi"))
+
+
 def on_display(rows: DataFrame) -> DataFrame:
     """The rows of each listing's newest snapshot, copies included."""
-    return lookup(rows, materialize(latest_stamps(rows), "latest-stamps"), RUN, "left_semi")
+    return rows_of_runs(rows, materialize(latest_stamps(rows), "latest-stamps"))
 
 
 def with_site(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the listing's ``site``; rows of unlisted prefixes are dropped."""
-    return lookup(rows, listings.select("prefix", "site"), "prefix")
+    return joins.lookup(rows, listings.select("prefix", "site"), "prefix")
 
 
 def site_products(rows: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:

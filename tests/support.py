@@ -91,6 +91,8 @@ def shrink_blocks(monkeypatch) -> None:
     for name, value in {
         "operators.ordering.PAGES_PER_BLOCK": 2,
         "operators.joins.ROWS_PER_BUCKET": 2,
+        "operators.joins.BROADCAST_BYTES": 0,
+        "operators.snapshots.MAX_BROADCAST_RUNS": 3,
         "operators.attempts.POSITIONS_PER_BLOCK": 7,
         "operators.watchlists.TERMS_TRIED_DIRECTLY": 2,
         "plans.pages.PAGES_PER_ROW": 2,

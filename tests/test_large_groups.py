@@ -7,11 +7,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from catalogwatch.operators import joins
+from catalogwatch.operators import joins, snapshots
 from catalogwatch.operators.components import connected_components
 from catalogwatch.operators.intervals import with_interval_minimum
 from catalogwatch.operators.ordering import exact_medians, with_preceding, with_streak
-from tests.support import assert_same_rows, spark_settings, tuples
+from catalogwatch.sources.workspace import materialize
+from tests.support import assert_same_rows, frame, snapshot, spark_settings, tuples
 
 
 @pytest.fixture
@@ -107,6 +108,17 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert tuples(joins.lookup(narrow, wide, "k")) == tuples(joins.lookup(wide, narrow, "k")) == [(1,)]
 
 
+@pytest.mark.parametrize("broadcast_runs", [0, 2, 100])
+def test_the_rows_of_runs_are_the_same_however_many_runs_are_broadcast(spark, monkeypatch, broadcast_runs):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_RUNS", broadcast_runs)
+    rows = [row for prefix in "ab" for half in range(12) for row in snapshot(half / 2, {}, {}, prefix=prefix)]
+    history = frame(spark, "snapshot_rows", rows)
+    wanted = history.where("prefix = 'a' AND day(stamp) != 8 OR day(stamp) = 11")
+    picked = snapshots.rows_of_runs(history, materialize(wanted.select("prefix", "stamp").distinct()))
+    assert tuples(picked) == tuples(wanted)
+
+
 def test_no_key_is_crowded_in_ordinary_data(spark):
     rows = spark.range(100)
     assert joins.crowded_keys(rows, rows, ["id"]) is None

@@ -185,7 +185,7 @@ def test_a_static_table_is_broadcast_to_a_stream_only_while_it_is_small(spark, i
         return joined._jdf.queryExecution().analyzed().toString()
 
     assert "broadcast" in plan()
-    monkeypatch.setattr(joins, "STREAM_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert "broadcast" not in plan()
 
 
