@@ -96,7 +96,7 @@ def page_contents(fetches: DataFrame) -> DataFrame:
 def _card_selectors(contents: DataFrame) -> DataFrame:
     """Per layout, the signatures that its listings elect: those whose elements most often look like a card.
 
-    Elements that do not count against their signature, and of two that do equally well the inner one wins.
+    Every other element counts a little against its signature. Of two equally good ones, the inner wins.
     """
     is_card = "min(link) = max(link) AND count(amount) > 0 AND count_if(amount IS NULL AND text != '') > 0"
     return (
@@ -117,7 +117,7 @@ def _card_selectors(contents: DataFrame) -> DataFrame:
 
 def _in_cards(contents: DataFrame, selectors: DataFrame) -> DataFrame:
     card = "get(filter(ancestors, each -> array_contains(split(card_selector, ', '), each.signature)), 0).element"
-    return lookup(contents, selectors, list(LAYOUT)).withColumn("card", F.expr(card)).where("card IS NOT NULL")
+    return lookup(contents, selectors, LAYOUT).withColumn("card", F.expr(card)).where("card IS NOT NULL")
 
 
 def learn_selectors(contents: DataFrame) -> DataFrame:

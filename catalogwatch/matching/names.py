@@ -50,7 +50,8 @@ def similar_products(rows: DataFrame, listings: DataFrame, min_jaccard: float =
 def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``small``, ``large`` of different word sets with their ``jaccard`` of at least ``threshold``."""
     sets = texts.selectExpr("text", "split(text, ' ') AS words")
-    # With d words on one side only, two sets qualify from d times this many shared words on.
+    # Every word that only one set has must be made up for by this many shared ones. Sets of up to
+    # `long_from` words can afford one such word, so the smaller is the larger with a word dropped.
     shared_per_difference = threshold / (1 - threshold)
     long_from = ceil(2 * shared_per_difference)
     one_apart = (
@@ -68,7 +69,8 @@ def _similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Match sets by their rarest words: two similar sets must share one among the first fifth or so."""
-    occurrences = sets.selectExpr("sha2(text, 256) AS set_id", "size(words) AS n_words", "explode(words) AS word")
+    sets = sets.withColumns({"set_id": F.sha2("text", 256), "n_words": F.size("words")})
+    occurrences = sets.selectExpr("set_id", "n_words", "explode(words) AS word")
     frequencies = occurrences.groupBy("word").count()
     rarest = (
         lookup(occurrences, frequencies, "word")
@@ -85,7 +87,7 @@ def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .drop("word")
         .distinct()
     )
-    named = sets.selectExpr("sha2(text, 256)", "text")
+    named = sets.select("set_id", "text")
     return (
         lookup(candidates, named.toDF("small_id", "small"), "small_id")
         .transform(lookup, named.toDF("large_id", "large"), "large_id")

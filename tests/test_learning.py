@@ -59,6 +59,14 @@ def test_prices_are_predicted_without_seeing_held_out_ones(products, tmp_path):
     assert error <= 0.6 * baseline
 
 
+def test_odd_products_all_get_a_known_category_and_a_positive_price(spark, odd_dir):
+    classified = queries.learn_missing_category(spark, odd_dir).toPandas()
+    priced = queries.learn_list_price(spark, odd_dir).toPandas()
+    assert len(classified) == len(priced) == len(priced.groupby(["site", "product_id"])) > 0
+    assert set(classified.predicted) <= set(classified.category[~classified.held_out].dropna())
+    assert (priced.predicted_price > 0).all()
+
+
 def test_one_training_product_is_enough_and_none_gives_nulls(spark, tmp_path):
     rows = snapshot(0, {"product_id": "1", "category": "Moda", "list_price": 9.0}, {"product_id": "10", "name": "x"})
     listings = frame(spark, "listings", [{"prefix": "shop"}])
@@ -150,6 +158,11 @@ def test_selectors_learned_on_some_pages_read_the_others(spark, sample_dir):
     assert np.mean([card["min_price"] == tile["sale_price"] for tile, card in priced]) >= 0.9
 
 
+def test_broken_markup_still_yields_each_learned_card_once(spark, odd_dir):
+    cards = tuples(queries.extract_learned_tiles(spark, odd_dir), "fetch_id", "card")
+    assert len(set(cards)) == len(cards) > 0
+
+
 def test_selectors_are_learned_for_a_layout_that_no_pattern_knows(spark):
     cards = "".join(
         f'<li class="zz"><a class="go" href="/item{n}">Lámpara de mesa {n}</a><u>Acme</u><s>$2{n}0</s></li>'

@@ -40,7 +40,7 @@ class Results:
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def results(request, spark):
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    names = [case["name"] for case in cases if case["results"] == request.param]
+    names = list(dict.fromkeys(case["name"] for case in cases if case["results"] == request.param))
     is_odd = request.param == "odd_dir"
     with (
         pytest.MonkeyPatch.context() as monkeypatch,
