@@ -16,7 +16,8 @@ from catalogwatch.sources.workspace import materialize, temporary_tables
 
 OBSERVATIONS = Table("observations")
 SNAPSHOTS = Table("snapshots")
-VERSIONS = Table("versions", key=("prefix",), listed_in=SNAPSHOTS.name)
+# A version is filed under the run of its last snapshot, so that a load replaces only those that it reaches.
+VERSIONS = Table("versions", key=RUN, listed_in=SNAPSHOTS.name)
 
 _PRODUCT = ("prefix", "product_id")
 _PRICES = ("list_price", "sale_price")
@@ -26,14 +27,14 @@ _PRICES = ("list_price", "sale_price")
 def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     """Close, extend, split and open the versions of the listings in a load.
 
-    What lies before a listing's earliest snapshot in the load cannot change: its stored versions are
-    cut off there, and only the observations from there on are laid behind them.
+    What lies before a listing's earliest snapshot in the load cannot change. Versions that were closed by
+    then are left alone; the others are cut off there, and the observations from there on laid behind them.
     """
     # Rows without an id stay, as one per snapshot, because their snapshot ends versions too.
     firsts = [F.expr(f"min_by({price}, {PLACE_NUMBER}) AS {price}") for price in _PRICES]
     loaded = load.groupBy("product_id", *RUN).agg(F.expr(f"min({PLACE_NUMBER}) AS place"), *firsts)
     seen = loaded = materialize(loaded, "observations")
-    known = snapshots = loaded.select(*RUN).distinct()
+    known = loaded.select(*RUN)
     has_versions = store.has(VERSIONS.name)
     if has_versions:
         seen = seen.unionByName(store.read(OBSERVATIONS.name))
@@ -41,28 +42,36 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
 
     starts = loaded.groupBy("prefix").agg(F.min("stamp").alias("since"))
     timeline = materialize(snapshot_sequence(known).join(starts, "prefix"), "timeline")
-    segments = (
-        seen.where("product_id IS NOT NULL")
-        .transform(lookup, timeline.where("stamp >= since"), RUN)
-        .selectExpr(*_PRODUCT, "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots", "place")
+    segments = lookup(seen.where("product_id IS NOT NULL"), timeline.where("stamp >= since"), RUN).selectExpr(
+        *_PRODUCT, "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots", "stamp", "place"
     )
     if has_versions:
-        segments = segments.unionByName(_settled_parts(store.read(VERSIONS.name), timeline), allowMissingColumns=True)
-    store.publish({VERSIONS: _join_segments(segments), OBSERVATIONS: loaded, SNAPSHOTS: snapshots}, label)
+        segments = segments.unionByName(_cut_off(store.read(VERSIONS.name), timeline), allowMissingColumns=True)
+    reached = timeline.where("stamp >= since OR next_stamp = since").select(*RUN)
+    store.publish({VERSIONS: _join_segments(segments), OBSERVATIONS: loaded, SNAPSHOTS: reached}, label)
 
 
-def _settled_parts(versions: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The part of each stored version that lies before its listing's ``since``."""
-    to_the_cut = Window.partitionBy("prefix").orderBy(F.desc("stamp"))
-    settled = timeline.where("stamp < since").select(
-        "prefix", F.col("stamp").alias("valid_from"), "since", F.row_number().over(to_the_cut).alias("n_settled")
+def read_versions(store: Store) -> DataFrame:
+    """All price versions; ``valid_to`` is null for those that are still open."""
+    return store.read(VERSIONS.name).drop("stamp")
+
+
+def _cut_off(versions: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The part before its listing's ``since`` of each stored version that lasts until then."""
+    backwards = Window.partitionBy("prefix").orderBy(F.desc("stamp"))
+    starts = timeline.where("stamp < since").select(
+        "prefix",
+        "since",
+        F.col("stamp").alias("valid_from"),
+        F.first("stamp").over(backwards).alias("last_settled"),
+        F.row_number().over(backwards).alias("n_settled"),
     )
-    return lookup(versions, settled, ["prefix", "valid_from"]).selectExpr(
-        *_PRODUCT,
-        "valid_from",
-        "least(valid_to, since) AS valid_to",
-        *_PRICES,
-        "least(n_snapshots, n_settled) AS n_snapshots",
+    return (
+        lookup(versions, starts, ["prefix", "valid_from"])
+        .where("stamp >= last_settled")
+        .selectExpr(
+            *_PRODUCT, "valid_from", "since AS valid_to", *_PRICES, "n_settled AS n_snapshots", "last_settled AS stamp"
+        )
     )
 
 
@@ -85,6 +94,7 @@ def _join_segments(segments: DataFrame) -> DataFrame:
             F.min("valid_from").alias("valid_from"),
             *(F.max_by(column, "valid_from").alias(column) for column in ("valid_to", *_PRICES)),
             F.sum("n_snapshots").alias("n_snapshots"),
+            F.max("stamp").alias("stamp"),
         )
         .drop("version")
     )

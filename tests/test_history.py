@@ -106,6 +106,13 @@ def test_a_late_snapshot_splits_and_extends_versions(spark, store):
     ]
 
 
+def test_a_load_leaves_closed_versions_unwritten(spark, store):
+    merge_into_versions(frame(spark, "snapshot_rows", priced(0, a=1.0) + priced(1, a=2.0)), store, "first")
+    merge_into_versions(frame(spark, "snapshot_rows", priced(2, a=3.0)), store, "second")
+    assert tuples(spark.read.parquet(store.folders("versions")[0]), "sale_price") == [(2.0,), (3.0,)]
+    assert tuples(store.read("versions"), "sale_price", "valid_to") == [(1.0, day(1)), (2.0, day(2)), (3.0, None)]
+
+
 def test_a_backfill_resumes_skips_empty_baselines_and_follows_late_snapshots(spark, store):
     rows = priced(0, a=1.0, b=1.0) + priced(60, a=2.0, c=1.0)
     with stopping_before_commit(2), pytest.raises(Stopped):
