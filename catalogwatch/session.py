@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A whole job generates more classes than the default cache holds, and a stream runs it in every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "500",
     # The streaming jobs keep state for every key ever seen, which does not belong on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
