@@ -1,17 +1,36 @@
 """The corpus operators on a folder of tables, each a function of a session and that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogwatch.llm.documents import SPACE
+from catalogwatch.llm.decontamination import find_leaks
+from catalogwatch.llm.documents import KEY, SPACE, in_fold, keyed
+from catalogwatch.llm.embedding_dedup import embedding_groups
+from catalogwatch.llm.language import LanguageIdentifier
+from catalogwatch.llm.main_text import main_text
+from catalogwatch.llm.mixing import Mix, cycled_weights, mix_sources
+from catalogwatch.llm.pii import LEARNED, SEED_FORMS, find_personal_data
+from catalogwatch.llm.quality import QualityClassifier
+from catalogwatch.llm.simhash import near_duplicate_groups
 from catalogwatch.llm.substring_dedup import remove_repeated_words
 from catalogwatch.llm.suffix_dedup import remove_repeated_bytes
+from catalogwatch.operators.joins import lookup
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``benchmark`` table, whose items are questions without a separate answer."""
+    return read_table(spark, data_dir, "benchmark").select("item_id", F.col("text").alias("question"))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, with no text more than twice."""
+    return mix_sources(docs, cycled_weights(docs, (3, 1, 2)), total_share=1.5, max_epochs=2)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words in 13-word runs that an earlier document has, and a digest of the other words."""
     result = remove_repeated_words(read_table(spark, data_dir, "documents"), window=13)
@@ -19,6 +38,52 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "removed")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of its well-formed personal data, and all spans including learned ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, SEED_FORMS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != LEARNED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash of 3-word shingles and the group that fingerprints two bits apart form."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality, learned without the labels of a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    classifier = QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it gives benchmark items away, which ones, and how much of one at most."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy(*KEY)
+    leaks = leaks.agg(F.collect_set("item_id").alias("ids"), F.max("question_overlap").alias("overlap"))
+    return lookup(keyed(docs), leaks, KEY, "left").selectExpr(
+        "doc_id",
+        "ids IS NOT NULL AS contaminated",
+        "bigint(coalesce(array_size(ids), 0)) AS n_items",
+        "coalesce(array_join(sort_array(ids), ','), '') AS items",
+        "coalesce(overlap, 0) AS overlap",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes in 100-byte strings that start earlier too, and a digest of the other bytes."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=100).select(
@@ -29,3 +94,29 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         "removed",
     )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others have a cosine of 0.95 or more with it, and the group that such links form."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language, learned without the texts and labels of a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    verdict = LanguageIdentifier.fit(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).selectExpr(
+        "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.ambiguous"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words the :func:`standard_mix` takes."""
+    documents = standard_mix(read_table(spark, data_dir, "documents")).documents
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
