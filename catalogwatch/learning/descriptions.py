@@ -1,31 +1,33 @@
 """Learning a product's category and usual price from the words that describe it.
 
 Products whose id ends in 0 or 5 are held out: they are scored like the others but never trained on,
-so the quality that is reported on them is honest. A model knows only the most frequent words,
-which bounds its size however large the catalogue is.
+so the quality that is reported on them is honest. Every word, brand and category counts, however rare.
 """
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import regular_price
 from catalogwatch.functions.text import non_empty, normalize_label, words
 from catalogwatch.learning.outcome import Outcome, steady
+from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import site_products
 from catalogwatch.sources.workspace import materialize
 
-# The classifier holds a weight per term and category, so it learns the most frequent of each.
-MAX_TERMS = 2**15
-MAX_CATEGORIES = 1000
-MAX_WEIGHTS = 2**22
+# A product first meets only this many of each term's categories, and more while the rest could change the winner.
+FIRST_DEPTH = 16
 
 # How many products' worth of evidence a word needs before half its effect on the price is believed.
 PRICE_SHRINKAGE = 1.0
+PRICE_FEATURES = 2**18
+
+# Weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
+_WEIGHT_UNIT = 1e-6
 
 
 def described_products(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -43,27 +45,28 @@ def _terms(*labels: str) -> Column:
     return F.concat(words("name"), F.array(*whole, F.lit("")))
 
 
-def _vocabulary(training: DataFrame, size: int, max_terms: int = MAX_TERMS) -> CountVectorizerModel:
-    """Terms that fewer than three products have are model numbers and the like, and teach nothing."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms, minDF=min(size, 3))
-    return counter.fit(training)
-
-
 def learn_categories(products: DataFrame, model_path: str) -> Outcome:
-    """Train on name and brand, save the model, and add ``predicted`` and ``confidence`` to all products."""
-    training = products.where("category IS NOT NULL AND NOT held_out").withColumn("terms", _terms("brand"))
-    frequent = training.groupBy("category").count().orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)
-    categories = [row.category for row in frequent]
-    if not categories:
+    """Train on name and brand, save the model, and add ``predicted`` and ``confidence`` to all products.
+
+    The model is a sparse table. As in complement naive Bayes, which large categories do not sway, a term weighs
+    for a category by how much rarer it is among all other categories than overall.
+    """
+    training = products.where("category IS NOT NULL AND NOT held_out")
+    counts = training.select("category", F.explode(_terms("brand")).alias("term")).groupBy("term", "category").count()
+    counts = materialize(counts, "term-counts")
+    total, n_terms = counts.agg(F.sum("count"), F.count_distinct("term")).first()
+    if not total:
         return Outcome(products.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
 
-    size = sum(row["count"] for row in frequent)
-    vocabulary = _vocabulary(training, size, min(MAX_TERMS, MAX_WEIGHTS // len(categories)))
-    labels = StringIndexerModel.from_labels(categories, "category", "label", handleInvalid="skip")
-    # The complement form is not swayed by large categories, and is fitted in one pass over exact counts.
-    classifier = NaiveBayes(modelType="complement").fit(vocabulary.transform(labels.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
-    PipelineModel([vocabulary, classifier, naming]).save(model_path)
+    by_term = Window.partitionBy("term")
+    rarity = f"ln((of_term + 1) / (of_term - count + 1)) + ln(1 - of_category / {total + n_terms})"
+    weights = (
+        lookup(counts, counts.groupBy("category").agg(F.sum("count").alias("of_category")), "category")
+        .withColumn("of_term", F.sum("count").over(by_term))
+        .selectExpr("term", "category", "of_category", f"greatest(bigint(({rarity}) / {_WEIGHT_UNIT}), 0) AS weight")
+        .withColumn("rank", F.row_number().over(by_term.orderBy(*map(F.desc, ("weight", "of_category", "category")))))
+    )
+    weights.where("weight > 0 OR rank = 1").write.parquet(f"{model_path}/weights")
 
     scored = predict_categories(products, model_path)
     quality = scored.where("held_out").selectExpr(
@@ -73,16 +76,50 @@ def learn_categories(products: DataFrame, model_path: str) -> Outcome:
 
 
 def predict_categories(products: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted`` and ``confidence`` by a model that :func:`learn_categories` saved."""
-    scored = PipelineModel.load(model_path).transform(products.withColumn("terms", _terms("brand")))
-    confidence = steady(F.array_max(vector_to_array("probability")))
-    return scored.select(*products.columns, "predicted", confidence.alias("confidence"))
+    """Add the category of the greatest summed weight as ``predicted``, by a model of :func:`learn_categories`.
+
+    A common word weighs for very many categories, but little for each. So products are scored on their terms'
+    heaviest categories, and only those whose lead is not yet safe go on to the lighter ones.
+    """
+    weights = products.sparkSession.read.parquet(f"{model_path}/weights")
+    products = products.withColumn("product", F.struct("site", "product_id"))
+    undecided, depth, decided = products, FIRST_DEPTH, []
+    while True:
+        leaders = materialize(_leading_categories(undecided, weights, depth), "categories")
+        decided.append(leaders.where("is_safe").drop("is_safe"))
+        if leaders.where("NOT is_safe").isEmpty():
+            return products.join(reduce(DataFrame.unionByName, decided), "product").drop("product")
+        undecided, depth = products.join(leaders.where("NOT is_safe"), "product", "left_semi"), depth * 16
+
+
+def _leading_categories(products: DataFrame, weights: DataFrame, depth: int) -> DataFrame:
+    """Each product's best category by its terms' ``depth`` greatest weights, and whether none can overtake it."""
+    terms = products.select("product", F.explode(_terms("brand")).alias("term"))
+    scored = "struct(score, of_category, category)"
+    return (
+        lookup(terms, weights.where(F.col("rank") <= depth + 1), "term")
+        .groupBy("product", F.when(F.col("rank") <= depth, F.col("category")).alias("category"))
+        .agg(F.sum("weight").alias("score"), F.max("of_category").alias("of_category"))
+        .groupBy("product")
+        .agg(
+            F.expr(f"sort_array(collect_list({scored}) FILTER (WHERE category IS NOT NULL), false) AS ranking"),
+            F.expr("sum(score) FILTER (WHERE category IS NULL) AS unread"),
+        )
+        .selectExpr(
+            "product",
+            "ranking[0].category AS predicted",
+            f"1 / aggregate(ranking, 0D, (odds, each) -> odds + exp((each.score - ranking[0].score) * {_WEIGHT_UNIT}))"
+            " AS confidence",
+            "unread IS NULL OR ranking[0].score - nvl(get(ranking, 1).score, 0) > unread AS is_safe",
+        )
+    )
 
 
-def learn_prices(products: DataFrame, model_path: str) -> Outcome:
+def learn_prices(products: DataFrame, model_path: str, n_features: int = PRICE_FEATURES) -> Outcome:
     """Fit a ridge regression of the log price, save it, and add ``predicted_price`` to all products.
 
-    The error is the mean of ``|ln(predicted / actual)|``; the baseline always predicts the median.
+    All terms are hashed into ``n_features`` features. The error is the mean of ``|ln(predicted / actual)|``; the
+    baseline always predicts the median.
     """
     training = products.where("regular_price IS NOT NULL AND NOT held_out").select(
         _terms("brand", "category").alias("terms"), F.log("regular_price").alias("label")
@@ -91,9 +128,9 @@ def learn_prices(products: DataFrame, model_path: str) -> Outcome:
     if not size:
         return Outcome(products.selectExpr("*", "double(NULL) AS predicted_price"), {})
 
-    vocabulary = _vocabulary(training, size)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features)
     ridge = LinearRegression(regParam=PRICE_SHRINKAGE / size, standardization=False, solver="l-bfgs", maxIter=25)
-    PipelineModel([vocabulary, ridge.fit(vocabulary.transform(training))]).save(model_path)
+    PipelineModel([hashing, ridge.fit(hashing.transform(training))]).save(model_path)
 
     scored = predict_prices(products, model_path)
     quality = scored.where("held_out").selectExpr(
