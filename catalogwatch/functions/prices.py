@@ -18,6 +18,11 @@ HIGHLIGHT_DISCOUNT = 60.0
 DISCOUNT_BANDS = (70, 60, 50, 30)
 
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A number with a dollar sign before it, or with one after it that does not belong to the next number.
+_AMOUNT = r"\$\h?[0-9][0-9.,]*+|(?<![0-9.,])[0-9][0-9.,]*+\h?\$(?!\h?[0-9][0-9.,]*+(?!\h?[$%]))"
+# The last separator begins the decimals, unless the number consists of groups of three digits alone.
+_NOT_LAST_SEPARATOR = r"[.,](?=.*[.,])"
+_WHOLE_IN_GROUPS = r"^[1-9][0-9]{0,2}([.,])[0-9]{3}(\1[0-9]{3})*+$"
 
 
 def parse_price(text: ColumnOrName) -> Column:
@@ -28,6 +33,18 @@ def parse_price(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9.]+", "").try_cast("double")
 
 
+def amounts_in(text: ColumnOrName) -> Column:
+    """All sums of money in a free text, in order. ``$1,299.00`` and ``1.299,00 $`` are both 1299."""
+
+    def value(number: Column) -> Column:
+        with_decimals = F.translate(F.regexp_replace(number, _NOT_LAST_SEPARATOR, ""), ",", ".")
+        return F.when(number.rlike(_WHOLE_IN_GROUPS), F.translate(number, ".,", "")).otherwise(with_decimals)
+
+    written = F.regexp_extract_all(text, F.lit(_AMOUNT), 0)
+    numbers = F.transform(written, lambda amount: F.regexp_extract(amount, "[0-9]([0-9.,]*[0-9])?", 0))
+    return F.transform(numbers, value).cast("array<double>")
+
+
 def displayed_price(content: ColumnOrName, caption: ColumnOrName) -> Column:
     """The amount of a price element: its machine-readable content, else its visible caption."""
     return parse_price(first_non_empty(content, caption))

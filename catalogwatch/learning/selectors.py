@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.fetches import HTML_RUNNERS, is_delivered
 from catalogwatch.functions.markup import TEXT, Field, Pages, attribute, of_tag, read_elements, together
-from catalogwatch.functions.prices import parse_price
+from catalogwatch.functions.prices import amounts_in
 from catalogwatch.functions.text import squeeze
 from catalogwatch.functions.urls import host_of, resolve_link
 from catalogwatch.operators.joins import lookup
@@ -21,16 +21,12 @@ from catalogwatch.sources.workspace import materialize, spread
 # One shop may serve different markup to different runners.
 LAYOUT = ("site", "runner")
 
-# A card lies at most this many levels above the texts in it.
-CARD_DEPTH = 6
 # A signature stands for names or prices if that is what it holds in this share of its appearances.
 MIN_VOTE_SHARE = 0.6
 
 # Mere emphasis, whose text belongs to the element around it.
 EMPHASIS = ", ".join(f"{tag}:not([class])" for tag in ("b", "strong", "i", "em", "mark"))
 
-_AMOUNT = r"\$ ?[0-9][0-9.,]*|[0-9][0-9.,]* ?\$"
-
 
 def _numbers_in_page(pages: Pages, numbers: np.ndarray) -> pa.Array:
     return pa.array(numbers - pages.roots[pages.roots.searchsorted(numbers, "right") - 1])
@@ -49,12 +45,17 @@ def _texts_and_links(pages: Pages) -> np.ndarray:
 
 
 def _paths(pages: Pages, elements: np.ndarray) -> pa.Array:
-    """Each element and its nearest ancestors, innermost first."""
-    levels = [elements]
-    for _ in range(CARD_DEPTH):
-        levels.append(pages.parents(levels[-1]))
-    offsets = pa.array(np.arange(len(elements) + 1) * len(levels), pa.int32())
-    return pa.ListArray.from_arrays(offsets, _ANCESTOR.read(pages, np.stack(levels, axis=1).ravel()))
+    """Each element and all its ancestors, innermost first."""
+    levels, owners = [elements], [np.arange(len(elements))]
+    while len(levels[-1]):
+        parents = pages.parents(levels[-1])
+        climbing = parents != levels[-1]
+        levels.append(parents[climbing])
+        owners.append(owners[-1][climbing])
+    owners = np.concatenate(owners)
+    offsets = pa.array(np.append(0, np.bincount(owners).cumsum()), pa.int32())
+    in_order = np.concatenate(levels)[np.argsort(owners, kind="stable")]
+    return pa.ListArray.from_arrays(offsets, _ANCESTOR.read(pages, in_order))
 
 
 _FIELDS = {
@@ -84,9 +85,9 @@ def page_contents(fetches: DataFrame) -> DataFrame:
             "fetch_id",
             F.expr("path[0].element AS element"),
             F.expr(holder),
-            F.expr(f"slice(path, 2, {CARD_DEPTH}) AS ancestors"),
+            F.expr("slice(path, 2, size(path)) AS ancestors"),
             "text",
-            F.regexp_substr("text", F.lit(_AMOUNT)).alias("amount"),
+            F.nullif(amounts_in("text"), F.array()).alias("amounts"),
             F.substring_index(resolve_link("url", "href"), "#", 1).alias("link"),
         )
     )
@@ -98,7 +99,7 @@ def _card_selectors(contents: DataFrame) -> DataFrame:
 
     Every other element counts a little against its signature. Of two equally good ones, the inner wins.
     """
-    is_card = "min(link) = max(link) AND count(amount) > 0 AND count_if(amount IS NULL AND text != '') > 0"
+    is_card = "min(link) = max(link) AND count(amounts) > 0 AND count_if(amounts IS NULL AND text != '') > 0"
     return (
         contents.withColumn("link", F.when(F.isnotnull("link"), F.xxhash64("link")))
         .selectExpr("*", "inline(ancestors) AS (card, signature)")
@@ -130,8 +131,8 @@ def learn_selectors(contents: DataFrame) -> DataFrame:
         _in_cards(contents.where("text != ''"), materialize(_card_selectors(contents), "card-selectors"))
         .groupBy(*layout, "fetch_id", "card")
         .agg(
-            F.expr("max(struct(length(text), holder)) FILTER (WHERE amount IS NULL) AS longest"),
-            F.expr("collect_set(struct(holder, amount IS NOT NULL AS is_price)) AS parts"),
+            F.expr("max(struct(length(text), holder)) FILTER (WHERE amounts IS NULL) AS longest"),
+            F.expr("collect_set(struct(holder, amounts IS NOT NULL AS is_price)) AS parts"),
         )
     )
 
@@ -163,12 +164,12 @@ def extract_with_selectors(contents: DataFrame, selectors: DataFrame) -> DataFra
 
     return (
         _in_cards(contents, selectors)
-        .withColumn("price", F.when(F.expr(held_by("price_selector")), parse_price("amount")))
+        .withColumn("prices", F.when(F.expr(held_by("price_selector")), F.col("amounts")))
         .groupBy("fetch_id", "card")
         .agg(
             F.expr(f"min_by(text, element) FILTER (WHERE text != '' AND {held_by('name_selector')}) AS name"),
             F.expr("min_by(link, element) FILTER (WHERE link IS NOT NULL) AS enlace"),
-            F.expr("min(price) AS min_price"),
-            F.expr("max(price) AS max_price"),
+            F.expr("min(array_min(prices)) AS min_price"),
+            F.expr("max(array_max(prices)) AS max_price"),
         )
     )

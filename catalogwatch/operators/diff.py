@@ -203,8 +203,9 @@ def one_side(suffix: str, *columns: str) -> list[str]:
 
 def compare_products(products: DataFrame, pairs: DataFrame, rule: DiffRule) -> DataFrame:
     """Compare snapshots that hold each ``product_key`` once: one row per pair and key, ``SAME`` too."""
+    carried = ["prev_stamp", *rule.tests]
     old, new = (
-        side.selectExpr(*RUN, "product_key", f"true AS in_{suffix}", *(f"{c} AS {c}_{suffix}" for c in rule.tests))
+        side.selectExpr(*RUN, "product_key", f"true AS in_{suffix}", *(f"{c} AS {c}_{suffix}" for c in carried))
         for suffix, side in zip(("old", "new"), both_sides(products, pairs))
     )
     change_type = (
@@ -213,7 +214,11 @@ def compare_products(products: DataFrame, pairs: DataFrame, rule: DiffRule) -> D
         .when(rule.is_changed(), "CHANGED")
         .otherwise("SAME")
     )
-    return old.join(new, ["product_key", *RUN], "full").withColumn("change_type", change_type).drop("in_old", "in_new")
+    return (
+        old.join(new, ["product_key", *RUN], "full")
+        .withColumns({"change_type": change_type, "prev_stamp": F.coalesce(*side_by_side("prev_stamp"))})
+        .drop(*side_by_side("in", "prev_stamp"))
+    )
 
 
 def diff_month_ends(rows: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def diff_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     products = materialize(products, "raw-products")
     differences = diff.compare_products(products, snapshot_sequence(products), diff.PRICE_RULE)
     return differences.where("change_type != 'SAME'").select(
-        *RUN, "change_type", "product_key", *diff.side_by_side(*diff.PRICE_RULE.tests)
+        *RUN, "prev_stamp", "change_type", "product_key", *diff.side_by_side(*diff.PRICE_RULE.tests)
     )
 
 

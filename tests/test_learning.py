@@ -48,6 +48,33 @@ def test_categories_are_predicted_without_seeing_held_out_ones(products, tmp_pat
     assert tuples(again.scored, *predictions) == tuples(outcome.scored, *predictions)
 
 
+def made_up_products(spark, size: int, *columns: str):
+    return spark.range(size).selectExpr("'s' AS site", "string(id) AS product_id", "id % 5 = 0 AS held_out", *columns)
+
+
+def test_thousands_of_categories_are_all_learned(spark, tmp_path):
+    columns = "concat('nuevo tipo', id DIV 5) AS name", "'Polo' AS brand", "string(id DIV 5) AS category"
+    outcome = descriptions.learn_categories(made_up_products(spark, 15_000, *columns), f"{tmp_path}/model")
+    assert outcome.quality == {"n_held_out": 3000, "accuracy": 1.0}
+
+
+def test_reading_the_heaviest_weights_first_changes_no_prediction(products, tmp_path, monkeypatch):
+    monkeypatch.setattr(descriptions, "FIRST_DEPTH", 1000)
+    complete = tuples(descriptions.learn_categories(products, f"{tmp_path}/m").scored.drop("confidence"))
+    monkeypatch.setattr(descriptions, "FIRST_DEPTH", 1)
+    assert tuples(descriptions.predict_categories(products, f"{tmp_path}/m").drop("confidence")) == complete
+
+
+def test_the_rarest_of_very_many_terms_still_moves_the_price(spark, tmp_path):
+    common_words = "array_join(transform(sequence(1, 20), n -> concat('w', id DIV 10, 'x', n)), ' ')"
+    rare_brand = "if(id IN (1, 11, 21, 30), 'Lujo', 'Polo') AS brand"
+    price = "if(brand = 'Lujo', 1e4, 1e2) AS regular_price"
+    columns = f"if(id < 40, NULL, {common_words}) AS name", rare_brand, "'Moda' AS category", price
+    scored = descriptions.learn_prices(made_up_products(spark, 20_000, *columns), f"{tmp_path}/model").scored
+    [(luxury,), (plain,)] = scored.where("product_id IN (30, 35)").orderBy("brand").select("predicted_price").collect()
+    assert luxury > 5 * plain
+
+
 def test_prices_are_predicted_without_seeing_held_out_ones(products, tmp_path):
     known = products.toPandas().set_index(["site", "product_id"])
     hidden = products.withColumn("regular_price", F.expr("if(held_out, 1e9, regular_price)"))
@@ -174,3 +201,17 @@ def test_selectors_are_learned_for_a_layout_that_no_pattern_knows(spark):
     ]
     contents = selectors.page_contents(frame(spark, "page_fetches", [page | {"fetch_id": 1}] * 2 + odd))
     assert tuples(selectors.learn_selectors(contents)) == [("new.example", "raw", "li.zz", "a.go", "li.zz s", 4)]
+
+
+def test_cards_are_learned_and_read_however_deep_their_prices_lie(spark):
+    prices = {"329,00 $": (329.0, 329.0), "10.890,00 $ 9.999,50 $": (9999.5, 10_890.0), "$1,299": (1299.0, 1299.0)}
+    cards = "".join(
+        f'<li class="zz"><a class="go" href="/{n}">Lámpara {n}</a>{"<div>" * 11}<s>{text}</s>{"</div>" * 11}</li>'
+        for n, text in enumerate(prices)
+    )
+    page = {"fetch_id": 1, "runner": "raw", "status": 200, "url": "https://new.example/", "html": f"<ol>{cards}</ol>"}
+    contents = selectors.page_contents(frame(spark, "page_fetches", [page]))
+    found = selectors.extract_with_selectors(contents, selectors.learn_selectors(contents))
+    assert tuples(found, "name", "min_price", "max_price") == [
+        (f"Lámpara {n}", *amounts) for n, amounts in enumerate(prices.values())
+    ]
