@@ -74,8 +74,18 @@ def offset_tiles(pages: DataFrame, *keep: str) -> DataFrame:
     Links are resolved against the page's ``url``. A page without tiles gives one row with a null
     ``pos``. Works on streams too.
     """
+    return tile_products(with_raw_tiles(pages), *keep)
+
+
+def with_raw_tiles(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by ``tiles``, the raw values that its products are made from."""
+    return pages.withColumn("tiles", read_elements("html", TILE, _FIELDS)).drop("html")
+
+
+def tile_products(pages: DataFrame, *keep: str) -> DataFrame:
+    """:func:`offset_tiles` of pages :func:`with_raw_tiles`."""
     return (
-        pages.select("*", F.posexplode_outer(read_elements("html", TILE, _FIELDS)).alias("pos", "tile"))
+        pages.select("*", F.posexplode_outer("tiles").alias("pos", "tile"))
         .withColumns(
             {"payload": analytics_product("tile.box.analytics"), "sale": F.coalesce("tile.reduced", "tile.sales")}
         )
@@ -98,7 +108,7 @@ def offset_tiles(pages: DataFrame, *keep: str) -> DataFrame:
                 "sale_price": displayed_price("sale.content", "sale.text"),
                 "availability": first_non_empty(_meta("availability"), "payload.availability"),
                 "image_url": non_empty(_meta("image")),
-                "enlace": resolve_link("url", non_empty("tile.href")),
+                "enlace": F.when(F.col("tile.href") == "", F.col("url")).otherwise(resolve_link("url", "tile.href")),
             }
         )
         .withColumns(

@@ -29,10 +29,12 @@ def _parse(text: Column, members: str) -> Column:
     """Parse into ``struct<value, complete>``.
 
     Spark returns what it has read so far for cut-off JSON and ignores trailing text. Wrapping the
-    text shows both: only after exactly one whole value does the parser reach ``complete``.
+    text shows both: only after a whole value does the parser reach ``complete``, and only after
+    exactly one does the wrapper have two members.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"value struct<{members}>, complete boolean", _STRICT)
+    parsed = F.from_json(wrapped, f"value struct<{members}>, complete boolean", _STRICT)
+    return F.when(F.size(F.json_object_keys(wrapped)) == 2, parsed)
 
 
 def _whole_value(text: Column, members: str) -> Column:

@@ -76,9 +76,12 @@ def resolve_link(base: ColumnOrName, href: ColumnOrName) -> Column:
 
 
 def resolve_rooted_link(base: ColumnOrName, href: ColumnOrName) -> Column:
-    """Resolve a link only if it starts with ``/``; any other stays as written."""
-    href = as_column(href)
-    return F.when(href.startswith("/"), resolve_link(base, href)).otherwise(href)
+    """Resolve a link that starts with ``/`` by the letter of RFC 3986; any other stays as written."""
+    href, link = as_column(href), F.translate(href, "\t\r\n", "")
+    with_own_host = F.concat(F.regexp_extract(base, f"^{_SCHEME}", 0), origin_of(link))
+    origin = F.when(link.startswith("//"), with_own_host).otherwise(origin_of(base))
+    resolved = F.concat(origin, _remove_dot_segments(path_of(link)), F.regexp_extract(link, "(?s)[?#].*", 0))
+    return F.when(href.startswith("/"), resolved).otherwise(href)
 
 
 def form_encode(text: ColumnOrName) -> Column:
@@ -92,6 +95,11 @@ def form_decode(text: ColumnOrName) -> Column:
     return F.url_decode(F.regexp_replace(text, "%(?![0-9a-fA-F]{2})", "%25"))
 
 
+def percent_decode(text: ColumnOrName) -> Column:
+    """Like :func:`form_decode`, but a ``+`` stays."""
+    return form_decode(F.replace(as_column(text), F.lit("+"), F.lit("%2B")))
+
+
 def parameter(name: Column, value: Column) -> Column:
     return F.struct(name.alias("name"), value.alias("value"))
 

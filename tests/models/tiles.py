@@ -57,7 +57,7 @@ def product_in(text: str | None, or_itself: bool = False) -> dict | None:
 
 
 def resolved(page: dict, href: str | None) -> str | None:
-    return urljoin(page["url"], href) if href else None
+    return None if href is None else urljoin(page["url"], href)
 
 
 def resolved_if_rooted(page: dict, href: str | None) -> str | None:
