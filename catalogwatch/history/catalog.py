@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.pruning import near_values
 from catalogwatch.operators.snapshots import PLACE_NUMBER, latest_stamps
 from catalogwatch.sources.schemas import PRICES
 from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 CATALOG = Table("catalog", key=("prefix", "product_id"))
 NEWEST_SNAPSHOTS = Table("newest_snapshots")
@@ -14,10 +16,12 @@ NEWEST_SNAPSHOTS = Table("newest_snapshots")
 _VALUES = ("name", "brand", *PRICES)
 
 
+@temporary_tables()
 def merge_into_catalog(load: DataFrame, store: Store, label: str) -> None:
     """Insert the load's new products and update its known ones; other products are not rewritten.
 
     The newest observation wins, whenever it arrives. Loads can therefore come in any order, or twice.
+    Of the stored catalogue, only the load's listings are read.
     """
     candidates = load.where("product_id IS NOT NULL").selectExpr(
         *CATALOG.key,
@@ -27,8 +31,10 @@ def merge_into_catalog(load: DataFrame, store: Store, label: str) -> None:
         *_VALUES,
         "true AS loaded",
     )
+    newest = materialize(latest_stamps(load), "latest-stamps")
     if store.has(CATALOG.name):
-        candidates = candidates.unionByName(store.read(CATALOG.name), allowMissingColumns=True)
+        known = lookup(near_values(store.read(CATALOG.name), newest, "prefix"), newest, "prefix", "left_semi")
+        candidates = candidates.unionByName(known, allowMissingColumns=True)
     merged = (
         candidates.groupBy("product_id", "prefix")
         .agg(
@@ -39,7 +45,7 @@ def merge_into_catalog(load: DataFrame, store: Store, label: str) -> None:
         .where("loaded")
         .select(*CATALOG.key, "first_stamp", "newest.*")
     )
-    store.publish({CATALOG: merged, NEWEST_SNAPSHOTS: latest_stamps(load)}, label)
+    store.publish({CATALOG: merged.sortWithinPartitions("prefix"), NEWEST_SNAPSHOTS: newest}, label)
 
 
 def read_catalog(store: Store) -> DataFrame:

@@ -9,14 +9,14 @@ from catalogwatch.sources.schemas import PLACE, PRICES
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import temporary_tables
 
-EXPORT = Table("export", whole=True, as_csv=True)
+EXPORT = Table("export", in_place=True, as_csv=True)
 
 
 @temporary_tables()
 def export_latest(rows: DataFrame, store: Store, highlight: float = HIGHLIGHT_DISCOUNT) -> DataFrame:
     """Replace the export by each listing's newest snapshot, and return it as read back.
 
-    The files are in ``store.folders("export")[0]``.
+    The files are in ``<store>/export``.
     """
     latest = distinct_rows(on_display(rows), "product_id", "name", "brand", *PRICES, "enlace")
     columns = {text: non_empty(text) for text in ("product_id", "name", "brand", "enlace")}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.pruning import not_before
 from catalogwatch.operators.snapshots import PLACE_NUMBER, snapshot_sequence
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.store import Store, Table
@@ -37,7 +38,7 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     known = loaded.select(*RUN)
     has_versions = store.has(VERSIONS.name)
     if has_versions:
-        seen = seen.unionByName(store.read(OBSERVATIONS.name))
+        seen = seen.unionByName(not_before(store.read(OBSERVATIONS.name), loaded, "stamp"))
         known = known.unionByName(store.read(SNAPSHOTS.name))
 
     starts = loaded.groupBy("prefix").agg(F.min("stamp").alias("since"))
@@ -45,9 +46,10 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     segments = lookup(seen.where("product_id IS NOT NULL"), timeline.where("stamp >= since"), RUN).selectExpr(
         *_PRODUCT, "stamp AS valid_from", "next_stamp AS valid_to", *_PRICES, "1L AS n_snapshots", "stamp", "place"
     )
-    if has_versions:
-        segments = segments.unionByName(_cut_off(store.read(VERSIONS.name), timeline), allowMissingColumns=True)
     reached = timeline.where("stamp >= since OR next_stamp = since").select(*RUN)
+    if has_versions:
+        lasting = not_before(store.read(VERSIONS.name), reached, "stamp")
+        segments = segments.unionByName(_cut_off(lasting, timeline), allowMissingColumns=True)
     store.publish({VERSIONS: _join_segments(segments), OBSERVATIONS: loaded, SNAPSHOTS: reached}, label)
 
 

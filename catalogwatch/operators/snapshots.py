@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
 from catalogwatch.functions.text import has_text, normalize_label
-from catalogwatch.functions.times import day_of
 from catalogwatch.operators import joins
+from catalogwatch.operators.pruning import on_days, runs_per_day
 from catalogwatch.sources.schemas import PLACE, RUN
 from catalogwatch.sources.workspace import is_small_input, materialize
 
@@ -78,17 +78,16 @@ def latest_stamps(rows: DataFrame) -> DataFrame:
 
 
 def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of some materialized ``runs``, most of them recent, without shuffling the whole history.
+    """The rows of some materialized ``runs``, most of them recent, without reading the whole history.
 
-    Spark broadcasts few runs by itself. Of many, the oldest are broadcast as far as they fit; then only the
-    rows from the days after those need a shuffle.
+    Only the days on which the runs began are scanned. Spark broadcasts few runs by itself. Of many, the oldest
+    are broadcast as far as they fit; then only the rows from the days after those need a shuffle.
     """
-    runs = runs.select(*RUN)
+    runs, days = runs.select(*RUN), runs_per_day(runs)
+    rows = on_days(rows, list(days))
     if is_small_input(runs, joins.BROADCAST_BYTES):
         return joins.lookup(rows, runs, RUN, "left_semi")
-    days = sorted(runs.groupBy(day_of("stamp")).count().collect())
-    totals = accumulate(count for _, count in days)
-    cutoff = next((day for (day, _), total in zip(days, totals) if total > MAX_BROADCAST_RUNS), None)
+    cutoff = next((day for day, total in zip(days, accumulate(days.values())) if total > MAX_BROADCAST_RUNS), None)
     is_old = F.expr(f"stamp < TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true")
     old = rows.where(is_old).join(F.broadcast(runs.where(is_old)), list(RUN), "left_semi")
     return old.unionByName(joins.lookup(rows.where(~is_old), runs, RUN, "left_semi"))

@@ -1,8 +1,16 @@
 """Folder operations on whatever file system Spark reads from: local, HDFS or an object store."""
 
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """For Python code inside a task, the file system of a :meth:`FileSystem.qualified` path and the path on it."""
+    return pyarrow.fs.FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class FileSystem:
     """The Hadoop file system on which ``location`` lies."""
 
@@ -10,6 +18,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it names the same place on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalogwatch.operators.pruning import near_values
 from catalogwatch.sources.schemas import PAGE_FETCHES
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import materialize, temporary_tables
@@ -13,6 +14,8 @@ QUARANTINE = Table("quarantine")
 INGESTED_FILES = Table("ingested_files")
 SAVED_PAGES = Table("saved_pages", key=("capture_id",))
 
+MAX_BROADCAST_LINES = 10_000_000
+
 _DAY = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _DUMP_SCHEMA = T.StructType([*PAGE_FETCHES, T.StructField("damaged_line", T.StringType())])
 _DUMP_OPTIONS = {"columnNameOfCorruptRecord": "damaged_line", "allowSingleQuotes": "false"}
@@ -46,14 +49,9 @@ def ingest_dumps(folder: str, store: Store) -> DataFrame:
     lines = read_page_dumps(store.spark, folder)
     if store.has(INGESTED_FILES.name):
         lines = lines.join(store.read(INGESTED_FILES.name), "source_file", "left_anti")
-    lines = materialize(lines, "dump-lines")
-    pages = lines.where("damaged_line IS NULL").select(*PAGE_FETCHES.names, "log_day")
-    # Lines of one fetch are copies, but may have been dumped on several days.
-    pages = pages.groupBy("fetch_id").agg(F.min_by(F.struct(*pages.columns), F.struct("log_day")).alias("page"))
-    if store.has(PAGES.name):
-        pages = pages.join(store.read(PAGES.name), "fetch_id", "left_anti")
+    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "dump-lines")
     tables = {
-        PAGES: pages.select("page.*"),
+        PAGES: first_deliveries(lines.where("damaged_line IS NULL"), store).select(*PAGE_FETCHES.names, "log_day"),
         QUARANTINE: lines.where("damaged_line IS NOT NULL").select("log_day", "source_file", "damaged_line"),
         INGESTED_FILES: lines.groupBy("source_file", "log_day").agg(
             F.expr("count(*) AS n_lines"), F.expr("count(damaged_line) AS n_malformed")
@@ -63,6 +61,20 @@ def ingest_dumps(folder: str, store: Store) -> DataFrame:
     return ingestion_report(store)
 
 
+def first_deliveries(lines: DataFrame, store: Store) -> DataFrame:
+    """Of the lines of each fetch that the store lacks, one from the earliest day.
+
+    The other lines are found from narrow columns. As long as they are few, no page body is shuffled.
+    """
+    firsts = lines.groupBy("fetch_id").agg(F.expr("min(struct(log_day, line_id)).line_id AS line_id"))
+    if store.has(PAGES.name):
+        firsts = firsts.join(near_values(store.read(PAGES.name), lines, "fetch_id"), "fetch_id", "left_anti")
+    repeats = materialize(lines.select("line_id").join(firsts, "line_id", "left_anti"), "repeated-lines")
+    if repeats.count() <= MAX_BROADCAST_LINES:
+        repeats = F.broadcast(repeats)
+    return lines.join(repeats, "line_id", "left_anti")
+
+
 def ingestion_report(store: Store) -> DataFrame:
     """Per day, the lines read, damaged, accepted and repeated, and the characters of accepted HTML."""
     accepted = store.read(PAGES.name).selectExpr("log_day", "nvl(length(html), 0) AS n_chars")

@@ -6,9 +6,10 @@ A job writes its tables to a staging folder and promotes that folder with a sing
     <root>/commit=00000001-<label>/table=<name>/...    published
 
 Nothing published is ever overwritten or removed, so a job can stop at any point without doing harm.
-A later commit supersedes rows by key, and :meth:`Store.read` returns the current
-ones. The root needs atomic folder renames (HDFS, or an object store with real folders) and one
-writer at a time.
+A later commit supersedes rows by key, and :meth:`Store.read` returns the current ones. Tables meant for
+other tools are instead moved on to ``<root>/<name>``, where any reader sees each row once.
+:meth:`Store.superseded` names the folders that may be deleted. The root needs atomic folder renames
+(HDFS, or an object store with real folders) and one writer at a time.
 """
 
 import json
@@ -31,6 +32,7 @@ from catalogwatch.sources.workspace import scratch_folder
 
 _LAYOUT_FILE = "_layout.json"
 _WHOLE_MARKER = "_whole"
+_WAITING, _SUPERSEDED = "_waiting", "_superseded"
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,15 @@ class Table:
 
     By default commits append. With a ``key``, a row replaces the earlier row of that key. With
     ``listed_in`` as well, the key names a group of rows, and a commit replaces every group that it
-    lists in that other table, even by no rows at all. A ``whole`` table replaces everything.
+    lists in that other table, even by no rows at all. A ``whole`` table replaces everything. A table
+    ``in_place`` lies at ``<root>/<name>``, and a commit replaces the partitions that it has rows for.
     """
 
     name: str
     key: tuple[str, ...] = ()
     listed_in: str | None = None
     whole: bool = False
+    in_place: bool = False
     partition_by: tuple[str, ...] = ()
     as_csv: bool = False
 
@@ -67,8 +71,10 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current rows, newest first."""
-        found = []
-        for commit in reversed(self._commits()):
+        found, commits = [], self._settled_commits()
+        if self._files.exists(f"{self.root}/{name}"):
+            return [f"{self.root}/{name}"]
+        for commit in reversed(commits):
             folder = f"{self.root}/{commit}/table={name}"
             if self._files.exists(folder):
                 found.append(folder)
@@ -78,7 +84,7 @@ class Store:
 
     def publish(self, tables: Mapping[Table, DataFrame], label: str) -> None:
         """Write the tables side by side to staging, then make them visible all at once."""
-        numbers = [int(commit.removeprefix("commit=").partition("-")[0]) for commit in self._commits()]
+        numbers = [int(commit.removeprefix("commit=").partition("-")[0]) for commit in self._settled_commits()]
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         try:
             with ThreadPoolExecutor(len(tables)) as pool:
@@ -92,11 +98,12 @@ class Store:
             self._files.remove(staging)
             raise
         self._files.rename(staging, f"{self.root}/commit={max(numbers, default=0) + 1:08d}-{label}")
+        self._settled_commits()
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
+    def read(self, name: str, skip_damaged: bool = False) -> DataFrame:
+        """A table's current rows. Whoever asks to ``skip_damaged`` files must check what is missing."""
         folders = self.folders(name)
-        table, rows = self._scan(name, folders)
+        table, rows = self._scan(name, folders, skip_damaged)
         if not table.key or len(folders) == 1:
             return rows.drop("commit")
         # The oldest commit replaces nothing, and is usually by far the largest.
@@ -106,23 +113,57 @@ class Store:
         current = lookup(rows, replaced, table.key, "left").where("_newest IS NULL OR commit >= _newest")
         return current.selectExpr(*rows.drop("commit").columns)
 
-    def compact(self) -> None:
-        """Republish the current rows of every keyed table, so that reads skip its earlier commits."""
-        names = {
-            entry.removeprefix("table=")
+    def compact(self, min_growth: float = 0.0) -> None:
+        """Republish the current rows of every keyed table, so that reads skip its earlier commits.
+
+        Nothing happens until their later commits have ``min_growth`` times the size of their first.
+        """
+        folders = {name: self.folders(name) for name in sorted(set(self._table_folders().values()))}
+        keyed = [table for table in (self._layout(own[0])[0] for own in folders.values()) if table.key]
+        sizes = [list(map(self._files.size_of, folders[table.name])) for table in keyed]
+        if keyed and sum(sum(own[:-1]) for own in sizes) >= min_growth * sum(own[-1] for own in sizes):
+            self.publish({replace(table, whole=True): self.read(table.name) for table in keyed}, "compacted")
+
+    def superseded(self) -> list[str]:
+        """List the folders that no table needs any more, and that may be deleted while no job is running."""
+        tables = self._table_folders()
+        needed = {folder for name in set(tables.values()) for folder in self.folders(name)}
+        set_aside = [f"{self.root}/{name}" for name in self._files.names_in(self.root) if name == _SUPERSEDED]
+        return sorted(tables.keys() - needed) + set_aside
+
+    def _commits(self) -> list[str]:
+        return [name for name in self._files.names_in(self.root) if name.startswith("commit=")]
+
+    def _table_folders(self) -> dict[str, str]:
+        """The table folders of all commits, each with its table's name."""
+        return {
+            f"{self.root}/{commit}/{entry}": entry.removeprefix("table=")
             for commit in self._commits()
             for entry in self._files.names_in(f"{self.root}/{commit}")
+            if entry.startswith("table=")
         }
-        tables = [self._layout(self.folders(name)[0])[0] for name in sorted(names)]
-        current = {replace(table, whole=True): self.read(table.name) for table in tables if table.key}
-        if current:
-            self.publish(current, "compacted")
 
-    def _commits(self) -> list[str]:
-        return [name for name in self._files.names_in(self.root) if name.startswith("commit=")]
+    def _settled_commits(self) -> list[str]:
+        """The commits, after moving into place whatever the last one has waiting, as it may after a stop."""
+        commits = self._commits()
+        for commit in commits[-1:]:
+            for name in self._files.names_in(f"{self.root}/{commit}/{_WAITING}"):
+                self._move_into_place(commit, name)
+        return commits
+
+    def _move_into_place(self, commit: str, part: str) -> None:
+        new, place = f"{self.root}/{commit}/{_WAITING}/{part}", f"{self.root}/{part}"
+        if any("=" in name for name in self._files.names_in(place)):
+            for partition in (name for name in self._files.names_in(new) if "=" in name):
+                self._move_into_place(commit, f"{part}/{partition}")
+            return
+        if self._files.exists(place):
+            self._files.make_folder(f"{self.root}/{_SUPERSEDED}")
+            self._files.rename(place, f"{self.root}/{_SUPERSEDED}/{commit}-{part.replace('/', '-')}")
+        self._files.rename(new, place)
 
     def _stage(self, table: Table, frame: DataFrame, staging: str) -> None:
-        folder = f"{staging}/table={table.name}"
+        folder = f"{staging}/{_WAITING}/{table.name}" if table.in_place else f"{staging}/table={table.name}"
         if table.as_csv:
             write_csv(frame, folder, table.partition_by)
         else:
@@ -138,12 +179,13 @@ class Store:
         table = replace(table, key=tuple(table.key), partition_by=tuple(table.partition_by))
         return table, StructType.fromJson(layout["schema"])
 
-    def _scan(self, name: str, folders: list[str]) -> tuple[Table, DataFrame]:
+    def _scan(self, name: str, folders: list[str], skip_damaged: bool = False) -> tuple[Table, DataFrame]:
         """A table's rows, superseded ones included, each with the ``commit`` that wrote it."""
         if not folders:
             raise Refused(f"no table {name} has been published in {self.root}")
         table, schema = self._layout(folders[0])
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        base = folders[0] if table.in_place else self.root
+        reader = self.spark.read.schema(schema).options(basePath=base, ignoreCorruptFiles=skip_damaged)
         rows = read_csv(reader, folders) if table.as_csv else reader.parquet(*folders)
         if "commit" not in rows.columns:
             rows = rows.withColumn("commit", F.lit(""))

@@ -26,15 +26,17 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session, whose tasks all run on one machine, may do without one. No setting is changed.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise Refused("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="catalogwatch-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,13 +57,14 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(frame: DataFrame, purpose: str = "table", reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it from there.
 
     This cuts lineage like ``checkpoint()``, but later steps read only the columns they need, and
-    Spark knows the true size when it decides whether to broadcast.
+    Spark knows the true size when it decides whether to broadcast. The result belongs to the
+    frame's session, unless another is given as ``reader``.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

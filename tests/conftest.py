@@ -21,11 +21,12 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which must not affect any result."""
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -43,6 +44,15 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def spoiled_dir() -> str:
+    """A copy of the realistic tables with nulls, repeated rows and repeated keys, where the test data has one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("the test data has no spoiled copy")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A folder of crawl tables full of nulls, copies, ties and broken markup."""

@@ -8,10 +8,16 @@ from catalogwatch.analytics import discounts, lifecycle
 from catalogwatch.extraction.offset import OFFSET_PAGES, offset_tiles
 from catalogwatch.extraction.raw import RAW_PAGES, raw_cards
 from catalogwatch.extraction.search import SEARCH_PAGES, search_tiles
+from catalogwatch.history.monthly import filed_by_month
+from catalogwatch.jobs.reports import HISTORY, RUNS
 from catalogwatch.jobs.selection import select
 from catalogwatch.operators import attempts, diff, pagination, watchlists
+from catalogwatch.operators.pruning import near_values, not_before
+from catalogwatch.operators.snapshots import rows_of_runs
+from catalogwatch.sources.page_dumps import first_deliveries
 from catalogwatch.sources.tables import CrawlTables
-from tests.support import spark_settings
+from catalogwatch.sources.workspace import materialize
+from tests.support import day, frame, snapshot, spark_settings, tuples
 
 
 @pytest.fixture
@@ -83,3 +89,38 @@ def test_comparing_and_matching_use_equality_joins_alone(tables, steps):
     ):
         assert steps(result, "SortMergeJoin")
         assert steps(result, "CartesianProduct|Broadcast|.*EvalPython") == []
+
+
+@pytest.fixture
+def published(spark, store):
+    """A history of two commits, in which one listing's last run is a year older than the other's."""
+    for runs in ([("old", -365), ("shop", -100)], [("shop", 0), ("shop", 1)]):
+        rows = frame(spark, "snapshot_rows", [snapshot(number, {}, prefix=prefix)[0] for prefix, number in runs])
+        store.publish({HISTORY: filed_by_month(rows, HISTORY), RUNS: rows.select(*RUNS.key)}, "runs")
+    return store.read(HISTORY.name)
+
+
+def test_only_the_days_of_the_wanted_runs_are_scanned_however_old(spark, published, steps):
+    runs = frame(spark, "crawl_runs", [{"prefix": "old", "stamp": day(-365)}, {"prefix": "shop", "stamp": day(1)}])
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rows = rows_of_runs(published, materialize(runs))
+        [scan] = (scan for scan in steps(rows, "Scan") if "snapshot_month" in scan)
+    assert re.search(r"PartitionFilters: .*snapshot_month.* IN \(2024-01,2025-01\)", scan)
+    assert re.findall(r"GreaterThanOrEqual\(stamp,([0-9-]+)", scan) == ["2024-01-07", "2025-01-07"]
+    assert tuples(rows, "prefix", "stamp") == [("old", day(-365)), ("shop", day(1))]
+
+
+def test_what_a_load_touches_reaches_every_scan_of_a_stored_table(spark, published, steps):
+    load = frame(spark, "snapshot_rows", snapshot(1, {}) + snapshot(2, {}, prefix="toys"))
+    for narrowed, pushed in (
+        (near_values(published, load, "prefix"), "In(prefix, [shop,toys])"),
+        (near_values(published, load, "prefix", max_values=1), "GreaterThanOrEqual(prefix,shop)"),
+        (not_before(published, load, "stamp"), "GreaterThanOrEqual(stamp,2025-01-07"),
+    ):
+        assert [pushed in scan for scan in steps(narrowed, "Scan")] == [True, True]
+
+
+def test_repeated_dump_lines_go_without_a_shuffle_of_the_pages(tables, store, steps):
+    lines = materialize(tables.page_fetches.selectExpr("*", "date(logged_at) AS log_day", "uuid() AS line_id"))
+    moves = steps(first_deliveries(lines, store), r"Exchange|Sort\b")
+    assert not any("html#" in step for step in moves)

@@ -1,5 +1,6 @@
 """Publishing tables, and the shared folder for intermediate ones."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,6 +53,20 @@ def test_compacting_keeps_the_rows_and_removes_no_file(filled):
     assert files < set(Path(filled.root).rglob("*.parquet"))
 
 
+def test_all_tables_stay_whole_without_the_superseded_folders(filled):
+    assert filled.superseded() == [f"{filled.root}/commit=00000001-first/table=whole"]
+    filled.compact()
+    assert len(filled.superseded()) == 5
+    for folder in filled.superseded():
+        shutil.rmtree(folder)
+    assert {name: tuples(filled.read(name)) for name in CURRENT} == CURRENT
+
+
+def test_tables_that_have_hardly_grown_are_not_rewritten(filled):
+    filled.compact(min_growth=5)
+    assert filled.labels() == ["first", "second-try"]
+
+
 def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
     with pytest.raises(PySparkException):
         store.publish(
