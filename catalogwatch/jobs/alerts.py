@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.operators.diff import STRICT_RULE, compare_snapshots, history_pairs
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.pruning import near_values
 from catalogwatch.operators.snapshots import distinct_rows
 from catalogwatch.operators.watchlists import ALERT_COLUMNS, alert_candidates, exact_hits, number_alerts
 from catalogwatch.sources.store import Store, Table
@@ -13,22 +14,33 @@ from catalogwatch.sources.workspace import materialize, temporary_tables
 
 ALERTS = Table("alerts")
 
+_REPORT = ["watchlist_id", "stamp", "change_type"]
+# With its report, the places of a hit's two rows identify it. A new product's old place is -1.
+_PLACES = ["page_idx", "pos", "page_idx_old", "pos_old"]
+
 
 @temporary_tables()
 def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
     """Append the alerts on new or changed products of watched brands; return the whole alert table.
 
-    A subscriber hears of a run once: runs for which a watchlist already has alerts are skipped.
+    Every hit is raised once. Those whose rows arrived late are numbered after the earlier ones of their run.
     """
-    rows = tables.snapshot_rows.withColumn("product", F.expr("nvl(product_id, '')"))
+    rows = near_values(tables.snapshot_rows, tables.watchlists, "prefix")
+    rows = rows.withColumn("product", F.expr("nvl(product_id, '')"))
     # Few products are ever discounted enough to interest anyone, and only those need comparing.
     of_interest = materialize(exact_hits(rows, tables.watchlists).select("prefix", "product").distinct(), "products")
     watched = materialize(distinct_rows(lookup(rows, of_interest, ["prefix", "product"]), *ALERT_COLUMNS), "watched")
     pairs = history_pairs(rows, STRICT_RULE)
     differences = compare_snapshots(watched, pairs, STRICT_RULE, ALERT_COLUMNS, has_copies=False)
-    hits = exact_hits(alert_candidates(differences), tables.watchlists)
-    if store.has(ALERTS.name):
-        reported = store.read(ALERTS.name).select("watchlist_id", "stamp").distinct()
-        hits = lookup(hits, reported, ["watchlist_id", "stamp"], "left_anti").selectExpr(*hits.columns)
-    store.publish({ALERTS: number_alerts(hits)}, "alerts")
+    candidates = alert_candidates(differences, *_PLACES[2:]).fillna(-1, _PLACES[2:])
+    store.publish({ALERTS: _numbered_news(exact_hits(candidates, tables.watchlists), store)}, "alerts")
     return store.read(ALERTS.name)
+
+
+def _numbered_news(hits: DataFrame, store: Store) -> DataFrame:
+    if not store.has(ALERTS.name):
+        return number_alerts(hits)
+    raised = store.read(ALERTS.name)
+    news = number_alerts(hits.join(raised, _REPORT + _PLACES, "left_anti"))
+    so_far = raised.groupBy(*_REPORT).agg(F.max("alert_no").alias("n_raised"))
+    return lookup(news, so_far, _REPORT, "left").selectExpr(*hits.columns, "alert_no + nvl(n_raised, 0) AS alert_no")

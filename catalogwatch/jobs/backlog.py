@@ -11,7 +11,8 @@ from catalogwatch.jobs.reports import HISTORY, RUNS, Report
 from catalogwatch.jobs.selection import listings_of
 from catalogwatch.operators import diff
 from catalogwatch.operators.joins import lookup
-from catalogwatch.operators.snapshots import distinct_rows, rows_of_runs
+from catalogwatch.operators.pruning import on_days, runs_per_day
+from catalogwatch.operators.snapshots import MAX_BROADCAST_RUNS, distinct_rows, rows_of_runs
 from catalogwatch.plans.pages import Paging
 from catalogwatch.sources import schemas
 from catalogwatch.sources.schemas import PLACE, PRODUCT_COLUMNS, RUN
@@ -89,6 +90,7 @@ class Backlog:
             pending = pending.join(self._published, list(RUN), "left_anti")
         runs = pending.join(listings, "prefix").withColumn("is_due", F.lit(True) if due is None else due)
         self.runs = materialize(runs, "runs")
+        self._runs_per_day = runs_per_day(self.runs)
 
     def is_settled(self) -> bool:
         """Whether an earlier run of the job has left nothing to do."""
@@ -98,6 +100,22 @@ class Backlog:
         """Add the columns of ``runs`` to rows of those runs; rows of other runs are dropped."""
         return lookup(rows, self.runs, RUN)
 
+    def on_its_days(self, rows: DataFrame) -> DataFrame:
+        """Confine a scan to the days on which these runs began."""
+        return on_days(rows, list(self._runs_per_day))
+
+    def worth_parsing(self, fetches: DataFrame, capped: bool = True) -> DataFrame:
+        """Leave out the fetches of other runs and, if ``capped``, of pages beyond ``max_pages``, without a shuffle.
+
+        Only the days of these runs are scanned. If they are too many to broadcast, that is all.
+        """
+        fetches = self.on_its_days(fetches)
+        if sum(self._runs_per_day.values()) > MAX_BROADCAST_RUNS:
+            return fetches
+        runs = self.runs.selectExpr("prefix AS run_prefix", "stamp AS run_stamp", "max_pages")
+        is_wanted = f"prefix = run_prefix AND stamp = run_stamp AND (NOT {capped} OR page_idx < max_pages)"
+        return fetches.join(F.broadcast(runs), F.expr(is_wanted), "left_semi")
+
     def within_cap(self, pages: DataFrame) -> DataFrame:
         """The pages of these runs that lie below their listing's ``max_pages``."""
         capped = self.with_settings(pages).where("page_idx < max_pages")
@@ -111,10 +129,10 @@ class Backlog:
         stored; ``aborted`` runs have none and are passed over.
         """
         finished = self.runs if aborted is None else self.runs.join(aborted, list(RUN), "left_anti")
-        timeline = self._timeline(finished, policy)
+        timeline, earlier_rows = self._predecessors(finished, policy)
         snapshots = snapshots.withColumn("captured_at", format_capture_time("seen_at"))
         built = schemas.conform(snapshots, schemas.HISTORY, keep=["is_due"])
-        rows = materialize(built.unionByName(self._earlier_rows(timeline), allowMissingColumns=True), "snapshots")
+        rows = materialize(built.unionByName(earlier_rows, allowMissingColumns=True), "snapshots")
 
         runs = self._paired_runs(timeline, rows, policy)
         self._warn_of_trouble(runs)
@@ -125,37 +143,49 @@ class Backlog:
             rows = materialize(diff.with_previous_discount(rows, runs), "snapshots")
         return Report(runs.drop("prev_rows"), rows.where("is_due").drop("is_due"), materialize(found, "differences"))
 
-    def _timeline(self, built: DataFrame, policy: Policy) -> DataFrame:
+    def _predecessors(self, built: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+        """The timeline, and the distinct rows of the predecessors that are not built along with the runs.
+
+        A published predecessor that cannot be read back with as many rows as it was written with is unreadable.
+        Where that makes the policy fall back on an older one, that is checked in turn.
+        """
+
+        def rows_of(history: DataFrame, run_state: str) -> DataFrame:
+            wanted = timeline.where(F.col("run_state") == run_state)
+            return rows_of_runs(history, wanted).selectExpr(*PLACE, *PRODUCT_COLUMNS)
+
+        unreadable = self._tables.crawl_runs.where("run_state = 'unreadable'").select(*RUN)
+        timeline, own = self._timeline(built, policy, unreadable), None
+        while self._published is not None:
+            own = materialize(rows_of(self._store.read(HISTORY.name, skip_damaged=True), "published"), "previous")
+            expected = self._published.join(timeline.where("run_state = 'published'"), list(RUN), "left_semi")
+            damaged = expected.where("n_rows > 0").join(diff.snapshot_sizes(own), [*RUN, "n_rows"], "left_anti")
+            if not (n_damaged := damaged.count()):
+                break
+            log.warning("%d published snapshots turn out to be unreadable", n_damaged)
+            unreadable = unreadable.unionByName(damaged.select(*RUN))
+            timeline = self._timeline(built, policy, unreadable)
+        rows = rows_of(self._tables.snapshot_rows, "stored")
+        return timeline, distinct_rows(rows if own is None else rows.unionByName(own), *PRODUCT_COLUMNS)
+
+    def _timeline(self, built: DataFrame, policy: Policy, unreadable: DataFrame) -> DataFrame:
         """The built runs and the other runs that directly precede one, each with its ``run_state``."""
-        earlier = self._tables.crawl_runs.where(
-            "run_state = 'stored'" if policy.skips_unreadable else "run_state != 'pending'"
-        )
-        is_usable = "NOT aborted"
+        earlier, is_usable = self._tables.crawl_runs.where("run_state != 'pending'"), "NOT aborted"
         if self._options.skip_empty_previous:
             filled = self._tables.snapshot_rows.select(*RUN).distinct()
-            earlier, is_usable = earlier.where("run_state = 'stored'").join(filled, list(RUN)), "n_rows > 0"
+            earlier, is_usable = earlier.join(filled, list(RUN)), "n_rows > 0"
         earlier = earlier.select(*RUN, "run_state")
         if self._published is not None:
-            # The store knows best about its own runs, whatever the run log says of them by now.
-            own = self._published.where(is_usable).selectExpr(*RUN, "'published' AS run_state")
-            earlier = earlier.join(self._published, list(RUN), "left_anti").unionByName(own)
+            own = self._published.where(is_usable).select(*RUN)
+            own = own.join(unreadable.withColumn("run_state", F.lit("unreadable")), list(RUN), "left")
+            earlier = earlier.join(self._published, list(RUN), "left_anti").unionByName(own.fillna("published"))
+        if policy.skips_unreadable or self._options.skip_empty_previous:
+            earlier = earlier.where("run_state != 'unreadable'")
         runs = earlier.unionByName(built.select(*RUN, "run_state"))
         next_state = F.lead("run_state").over(Window.partitionBy("prefix").orderBy("stamp"))
         needed = runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
         return materialize(needed.drop("next_state"), "timeline")
 
-    def _earlier_rows(self, timeline: DataFrame) -> DataFrame:
-        """The distinct rows of the predecessors that are not built along with the runs."""
-
-        def rows_of(history: DataFrame, run_state: str) -> DataFrame:
-            wanted = timeline.where(F.col("run_state") == run_state)
-            return rows_of_runs(history, wanted).selectExpr(*PLACE, *PRODUCT_COLUMNS)
-
-        rows = rows_of(self._tables.snapshot_rows, "stored")
-        if self._published is not None:
-            rows = rows.unionByName(rows_of(self._store.read(HISTORY.name), "published"))
-        return distinct_rows(rows, *PRODUCT_COLUMNS)
-
     def _paired_runs(self, timeline: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
         """The due runs, each with its size, its predecessor and the key to compare by."""
         sizes = timeline.join(diff.snapshot_sizes(rows), list(RUN), "left").fillna(0, ["n_rows", "n_ids"])

@@ -62,12 +62,13 @@ def run_jsonfirst_catalog(
     if backlog.is_settled():
         return store.read(RUNS.name)
 
-    pages = backlog.within_cap(last_attempts(tables.page_fetches, "url", "logged_at"))
-    walk = walk_until_dry(pages, _products_on(pages, jsonfirst_products(spread(tables.browser_tiles))), patience)
+    fetches, tiles = map(backlog.on_its_days, (tables.page_fetches, tables.browser_tiles))
+    pages = backlog.within_cap(last_attempts(fetches, "url", "logged_at"))
+    walk = walk_until_dry(pages, _products_on(pages, jsonfirst_products(spread(tiles))), patience)
     report = backlog.compare(_snapshots(backlog, walk), JSONFIRST_POLICY)
     hits = number_alerts(exact_hits(alert_candidates(report.differences), tables.watchlists, threshold))
     hits = hits.sortWithinPartitions("change_type", "watchlist_id", "stamp", "alert_no")
-    store.publish(_with_stale_counts(report, tables.browser_tiles).tables(threshold, hits), "jsonfirst")
+    store.publish(_with_stale_counts(report, tiles).tables(threshold, hits), "jsonfirst")
     return store.read(RUNS.name)
 
 
@@ -91,11 +92,12 @@ def run_dom_catalog(
     if backlog.is_settled():
         return store.read(RUNS.name)
 
-    with_tiles = tables.browser_tiles.selectExpr(*PAGE, "true AS has_tiles").distinct()
-    offers = next_page_offers(tables.page_fetches, "url", "logged_at").join(with_tiles, list(PAGE), "left")
+    fetches, tiles = map(backlog.on_its_days, (tables.page_fetches, tables.browser_tiles))
+    with_tiles = tiles.selectExpr(*PAGE, "true AS has_tiles").distinct()
+    offers = next_page_offers(fetches, "url", "logged_at").join(with_tiles, list(PAGE), "left")
     pages = backlog.within_cap(offers.fillna(False, ["has_tiles"]))
-    walk = walk_next_links(pages, _products_on(pages, dom_products(spread(tables.browser_tiles))))
+    walk = walk_next_links(pages, _products_on(pages, dom_products(spread(tiles))))
     report = backlog.compare(_snapshots(backlog, walk), DOM_POLICY, aborted=walk.ends.where("aborted"))
     hits = casefold_hits(alert_candidates(report.differences), tables.watchlists, threshold)
-    store.publish(_with_stale_counts(report, tables.browser_tiles).tables(threshold, hits), "dom")
+    store.publish(_with_stale_counts(report, tiles).tables(threshold, hits), "dom")
     return store.read(RUNS.name)

@@ -43,6 +43,10 @@ def parse_offset_attempts(fetches: DataFrame) -> DataFrame:
     return parse_attempts(fetches, offset_tiles, OFFSET_PAGES)
 
 
+def _parsed_backlog(backlog: Backlog, tables: CrawlTables) -> DataFrame:
+    return parse_offset_attempts(backlog.worth_parsing(tables.page_fetches))
+
+
 def build_report(backlog: Backlog, parsed: DataFrame, fill_category: bool = False) -> Report:
     """Build and compare the backlog's snapshots from :func:`parse_offset_attempts`."""
     pages = backlog.within_cap(resolved_pages(parsed))
@@ -72,7 +76,7 @@ def run_offset_catalog(
     tables = select(tables, RUNNER, "category", category)
     backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
-        report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
+        report = build_report(backlog, _parsed_backlog(backlog, tables))
         store.publish(report.tables(big_discount), "offset")
     return store.read(RUNS.name)
 
@@ -95,7 +99,7 @@ def run_all_categories(
         tables = tables.narrowed_to(launched)
     backlog = Backlog(tables, store, RUNNER, options, due=due)
     if not backlog.is_settled():
-        report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
+        report = build_report(backlog, _parsed_backlog(backlog, tables))
         tagged = report.tagged_differences().sortWithinPartitions("batch_id", "run_category")
         consolidated = {
             CONSOLIDATED_NEW: new_products(tagged, "batch_id", "run_category"),
@@ -134,7 +138,7 @@ def run_category_group(
     tables = select(select(tables, RUNNER, "category", group), RUNNER, "category", category)
     backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
-        report = build_report(backlog, parse_offset_attempts(tables.page_fetches), fill_category=True)
+        report = build_report(backlog, _parsed_backlog(backlog, tables), fill_category=True)
         store.publish(report.tables(big_discount), "category-group")
     return store.read(RUNS.name)
 
@@ -170,7 +174,7 @@ def run_brand_alerts(
     tables = select(tables, RUNNER, "category", category)
     backlog = Backlog(tables, store, RUNNER, options)
     if not backlog.is_settled():
-        report = build_report(backlog, parse_offset_attempts(tables.page_fetches))
+        report = build_report(backlog, _parsed_backlog(backlog, tables))
         hits = materialize(brand_hits(report, tables.watchlists), "hits")
         counts = hits.groupBy("run_category", *RUN, "change_type").agg(F.expr("count(*) AS n_hits"))
         store.publish(report.tables(hits=hits) | {HITS_CSV: hits, ALERT_COUNTS: counts}, "brand-alerts")

@@ -40,7 +40,7 @@ def run_raw_listings(
     if backlog.is_settled():
         return store.read(RUNS.name)
 
-    parsed = parse_attempts(tables.page_fetches, raw_cards, RAW_PAGES)
+    parsed = parse_attempts(backlog.worth_parsing(tables.page_fetches, capped=False), raw_cards, RAW_PAGES)
     pages = backlog.with_settings(resolved_pages(parsed))
     walk = walk_tolerantly(pages, distinct_rows(winning_tiles(parsed, pages), *CARD_COLUMNS))
     cards = conform(backlog.with_settings(walk.rows).withColumnRenamed("run_category", "categoria"), RAW_SNAPSHOT_ROWS)

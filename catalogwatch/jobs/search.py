@@ -47,7 +47,7 @@ def _select(tables: CrawlTables, gender: str | None, extra_urls: Sequence[str])
 
 
 def _build_report(backlog: Backlog, fetches: DataFrame, highlight: float) -> Report:
-    parsed = parse_attempts(fetches, search_tiles, SEARCH_PAGES)
+    parsed = parse_attempts(backlog.worth_parsing(fetches), search_tiles, SEARCH_PAGES)
     pages = backlog.within_cap(resolved_pages(parsed))
     walk = walk_until_dry(pages, winning_tiles(parsed, pages), PATIENCE, abort_on=F.col("failed"))
     snapshots = backlog.with_settings(walk.rows).withColumns(

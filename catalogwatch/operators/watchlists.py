@@ -69,10 +69,10 @@ def explain_watchlists(watchlists: DataFrame) -> DataFrame:
     return terms.select("watchlist_id", "match_rule", "match_key", "term", "term_no")
 
 
-def alert_candidates(differences: DataFrame) -> DataFrame:
+def alert_candidates(differences: DataFrame, *keep: str) -> DataFrame:
     """The NEW rows and CHANGED pairs, with their current values under the plain column names."""
     current = one_side("new", "page_idx", "pos", *ALERT_COLUMNS)
-    return differences.where("change_type != 'REMOVED'").selectExpr(*RUN, "change_type", *current)
+    return differences.where("change_type != 'REMOVED'").selectExpr(*RUN, "change_type", *current, *keep)
 
 
 def exact_hits(rows: DataFrame, watchlists: DataFrame, default_threshold: float = BIG_DISCOUNT) -> DataFrame:
