@@ -1,8 +1,7 @@
 """Reading crawl tables as streams: live from a folder, or replayed from what is stored."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,6 @@ _MEGABYTE = 1024 * 1024
 # Input per state partition: at least so much for a further core, and at most so much in any case.
 _LEAST_BYTES, _MOST_BYTES = _MEGABYTE, 256 * _MEGABYTE
 
-_starting = threading.Lock()
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The stream of a crawl table's Parquet files as they appear below ``folder``."""
@@ -31,6 +28,15 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
+def as_of_now(table: DataFrame) -> DataFrame:
+    """A table with the files that it has by now. A frame otherwise keeps those that it had when it was made."""
+    catalog, view = table.sparkSession.catalog, f"static_{uuid.uuid4().hex}"
+    table.createTempView(view)
+    catalog.refreshTable(view)
+    catalog.dropTempView(view)
+    return table.select("*")
+
+
 @dataclass(frozen=True)
 class Recording:
     """Stored ``rows``, and the timestamp column that tells when each ``arrived_at``."""
@@ -49,15 +55,16 @@ def replay(job: Callable[..., DataStreamWriter], *recordings: Recording, batches
     spark = recordings[0].rows.sparkSession
     root = scratch_folder(spark, "replay")
     files = FileSystem(spark, root)
-    streams = []
     for number, recording in enumerate(recordings):
         _cut(recording, batches, f"{root}/waiting/{number}")
         files.make_folder(f"{root}/arrived/{number}")
-        reader = spark.readStream.schema(recording.rows.schema).option("recursiveFileLookup", "true")
-        streams.append(reader.parquet(f"{root}/arrived/{number}"))
 
-    with _starting, _state_partitions_for(spark, files.size_of(root)):
-        query = job(*streams).start()
+    session = _session_for(spark, files.size_of(root))
+    streams = [
+        session.readStream.schema(recording.rows.schema).parquet(f"{root}/arrived/{number}", recursiveFileLookup=True)
+        for number, recording in enumerate(recordings)
+    ]
+    query = job(*streams).start()
     try:
         for batch in range(batches):
             for number in range(len(recordings)):
@@ -79,13 +86,11 @@ def _cut(recording: Recording, batches: int, folder: str) -> None:
     timed.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
 
 
-@contextmanager
-def _state_partitions_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
-    """Size a starting stream's partitions by its input: they are fixed for good, and each costs files per batch."""
-    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, max(min(input_bytes // _LEAST_BYTES + 2, cores), input_bytes // _MOST_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _session_for(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of ``spark`` with partitions to suit the input: a stream keeps them, and each costs files per batch."""
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    partitions = max(min(input_bytes // _LEAST_BYTES + 2, cores), input_bytes // _MOST_BYTES)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

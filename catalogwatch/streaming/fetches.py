@@ -1,17 +1,21 @@
 """Watching a crawl while it runs, from the streams of page fetches and browser tiles."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.functions.fetches import is_delivered, is_throttled
 from catalogwatch.operators.attempts import browser_attempts
+from catalogwatch.operators.pruning import near_values, not_before
 from catalogwatch.operators.snapshots import with_site
 from catalogwatch.sources.schemas import PLACE
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import materialize
+from catalogwatch.streaming.arrivals import as_of_now
 from catalogwatch.streaming.lateness import window_start, with_event_time
-from catalogwatch.streaming.sinks import publish_batches, upsert_updates
+from catalogwatch.streaming.sinks import merge_batches, publish_batches
 
 FETCH_HEALTH = Table("fetch_health", key=("site", "window_start"))
 FAILURE_SLOTS = Table("failure_slots", key=("prefix", "slot"))
@@ -36,26 +40,28 @@ def fetch_health(
     judged = fetches.select(
         "fetch_id", "prefix", "fetched_at", "elapsed_ms", is_delivered().alias("ok"), is_throttled().alias("throttled")
     )
-    windows = (
-        with_site(_each_once(judged, max_delay), listings)
-        .groupBy("site", F.window("event_time", HEALTH_WINDOW, HEALTH_SLIDE))
-        .agg(
-            F.expr("count(*) AS n_fetches"),
-            F.expr("count_if(ok) AS n_ok"),
-            F.expr("count_if(throttled) AS n_throttled"),
-            F.expr("max(elapsed_ms) AS max_elapsed_ms"),
-        )
-        .withColumn("window_start", window_start())
-        .selectExpr(
-            *FETCH_HEALTH.key,
-            "n_fetches",
-            "n_ok",
-            "n_throttled",
-            "max_elapsed_ms",
-            f"n_fetches - n_ok >= {MIN_FAILURES} AND n_fetches > 2 * n_ok AS unhealthy",
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return (
+            with_site(batch, as_of_now(listings))
+            .select("*", F.window("event_time", HEALTH_WINDOW, HEALTH_SLIDE))
+            .withColumn("window_start", window_start())
+            .selectExpr(
+                *FETCH_HEALTH.key,
+                "1L AS n_fetches",
+                "bigint(ok <=> true) AS n_ok",
+                "bigint(throttled <=> true) AS n_throttled",
+                "elapsed_ms AS max_elapsed_ms",
+            )
         )
-    )
-    return upsert_updates(windows, store, FETCH_HEALTH)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(count).alias(count) for count in ("n_fetches", "n_ok", "n_throttled"))
+        windows = rows.groupBy(*FETCH_HEALTH.key).agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+        return windows.selectExpr("*", f"n_fetches - n_ok >= {MIN_FAILURES} AND n_fetches > 2 * n_ok AS unhealthy")
+
+    recent = partial(not_before, column="window_start")
+    return merge_batches(_each_once(judged, max_delay), store, FETCH_HEALTH, rows_of, totals, recent)
 
 
 def outage_sessions(fetches: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
@@ -80,7 +86,8 @@ def outage_sessions(fetches: DataFrame, store: Store, max_delay: str | None = No
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
         updated = current = materialize(batch, "failure-slots")
         if store.has(FAILURE_SLOTS.name):
-            earlier = store.read(FAILURE_SLOTS.name).join(updated, "prefix", "left_semi")
+            earlier = near_values(store.read(FAILURE_SLOTS.name), updated, "prefix")
+            earlier = earlier.join(updated, "prefix", "left_semi")
             current = earlier.join(updated, list(FAILURE_SLOTS.key), "left_anti").unionByName(updated)
         return {FAILURE_SLOTS: updated, OUTAGES: _stitch(current)}
 
@@ -135,11 +142,5 @@ def page_tile_counts(
             F.expr("max(last_seen_at) AS last_seen_at"),
         )
 
-    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        if not store.has(PAGE_TILES.name):
-            return {PAGE_TILES: totals(batch)}
-        added = materialize(totals(batch), "page-tiles")
-        earlier = store.read(PAGE_TILES.name).join(added, "fetch_id", "left_semi")
-        return {PAGE_TILES: totals(earlier.unionByName(added))}
-
-    return publish_batches(additions, store, tables_of)
+    nearby = partial(near_values, column="fetch_id")
+    return merge_batches(additions, store, PAGE_TILES, lambda batch: batch, totals, nearby)

@@ -1,18 +1,22 @@
 """Price feeds and alerts from the stream of snapshot rows, in which older snapshots may come late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.functions.prices import moved
+from catalogwatch.operators.pruning import near_values
 from catalogwatch.operators.snapshots import NEWEST_FIRST, observations, product_timeline, with_site
 from catalogwatch.operators.watchlists import exact_hits
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.workspace import materialize
-from catalogwatch.streaming.sinks import publish_batches, upsert_updates
+from catalogwatch.streaming.arrivals import as_of_now
+from catalogwatch.streaming.sinks import merge_batches, publish_batches
 
-OBSERVATIONS = Table("observations")
-PRICE_CHANGES = Table("price_changes", key=("prefix", "product_id"), listed_in=OBSERVATIONS.name)
+PRODUCTS = Table("products", key=("prefix", "product_id"))
+PRICE_CHANGES = Table("price_changes", key=PRODUCTS.key, listed_in=PRODUCTS.name)
 ALERTS = Table("alerts", key=("watchlist_id", "product_id", "price_cents"))
 LATEST_PRICES = Table("latest_prices", key=("site", "product_id"))
 
@@ -39,40 +43,56 @@ def sale_price_changes(rows: DataFrame) -> DataFrame:
 def price_changes(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``price_changes``. A late snapshot takes its place in time, and may add, alter or withdraw changes.
 
-    The observations are kept in a table rather than in state, and a batch replaces the changes of the
-    products in it.
+    A product's sightings are its state. A batch replaces the changes of the products in it, and reads no others.
     """
+    sighting = F.struct("stamp", "page_idx", "pos", "sale_price")
+    seen = rows.where("product_id IS NOT NULL").groupBy(*PRODUCTS.key).agg(F.collect_set(sighting).alias("sightings"))
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        arrived = known = materialize(observations(batch, "page_idx", "pos", "sale_price"), "observations")
-        if store.has(OBSERVATIONS.name):
-            earlier = store.read(OBSERVATIONS.name).join(arrived, list(PRICE_CHANGES.key), "left_semi")
-            known = earlier.unionByName(arrived)
-        return {OBSERVATIONS: arrived, PRICE_CHANGES: sale_price_changes(known)}
+        updated = materialize(batch, "sightings", store.spark)
+        changes = sale_price_changes(updated.select(*PRODUCTS.key, F.inline("sightings")))
+        return {PRODUCTS: updated.select(*PRODUCTS.key), PRICE_CHANGES: changes}
 
-    return publish_batches(rows, store, tables_of)
+    return publish_batches(seen, store, tables_of, "update")
 
 
 def watchlist_alerts(rows: DataFrame, watchlists: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``alerts``: one per watchlist, product and price, however many snapshots show the deal."""
-    alerts = (
-        exact_hits(rows.where("product_id IS NOT NULL AND sale_price IS NOT NULL"), watchlists)
-        .withColumn("price_cents", F.expr("floor(sale_price * 100 + 0.5D)"))
-        .groupBy(*ALERTS.key)
-        .agg(F.expr("min(stamp) AS first_stamp"), F.expr("max(discount_pct) AS best_discount"))
-    )
-    return upsert_updates(alerts, store, ALERTS)
+    """Keep ``alerts``: one per watchlist, product and price, however many snapshots show the deal.
+
+    Each batch is matched with the watchlists that there are by then.
+    """
+
+    def hits_in(batch: DataFrame) -> DataFrame:
+        hits = exact_hits(batch, as_of_now(watchlists)).selectExpr("*", "floor(sale_price * 100 + 0.5D) AS price_cents")
+        return hits.selectExpr(*ALERTS.key, "stamp AS first_stamp", "discount_pct AS best_discount")
+
+    def each_once(hits: DataFrame) -> DataFrame:
+        return hits.groupBy(*ALERTS.key).agg(
+            F.min("first_stamp").alias("first_stamp"), F.max("best_discount").alias("best_discount")
+        )
+
+    priced = rows.where("product_id IS NOT NULL AND sale_price IS NOT NULL AND discount_pct IS NOT NULL")
+    priced = priced.select("prefix", "stamp", "product_id", "brand", "sale_price", "discount_pct")
+    return merge_batches(priced, store, ALERTS, hits_in, each_once, partial(near_values, column="watchlist_id"))
 
 
 def latest_prices(rows: DataFrame, listings: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``latest_prices``: each site's products with their newest price and their lowest ever."""
-    prices = (
-        with_site(rows.where("product_id IS NOT NULL AND sale_price > 0"), listings)
-        .groupBy(*LATEST_PRICES.key)
-        .agg(
-            F.expr(f"min_by(struct(stamp, prefix, sale_price, discount_pct), {NEWEST_FIRST}) AS newest"),
-            F.expr("min(struct(sale_price AS lowest_price, stamp AS lowest_at)) AS lowest"),
+    """Keep ``latest_prices``: each site's products with their newest price, its place, and their lowest ever.
+
+    Each batch is matched with the listings that there are by then.
+    """
+    newest = ["stamp", "prefix", "page_idx", "pos", "sale_price", "discount_pct"]
+
+    def prices_in(batch: DataFrame) -> DataFrame:
+        lowest = "sale_price AS lowest_price", "stamp AS lowest_at"
+        return with_site(batch, as_of_now(listings)).selectExpr(*LATEST_PRICES.key, *newest, *lowest)
+
+    def extremes(prices: DataFrame) -> DataFrame:
+        merged = prices.groupBy(*LATEST_PRICES.key).agg(
+            F.min_by(F.struct(*newest), F.expr(NEWEST_FIRST)).alias("newest"),
+            F.min(F.struct("lowest_price", "lowest_at")).alias("lowest"),
         )
-        .select(*LATEST_PRICES.key, "newest.*", "lowest.*")
-    )
-    return upsert_updates(prices, store, LATEST_PRICES)
+        return merged.select(*LATEST_PRICES.key, "newest.*", "lowest.*")
+
+    priced = rows.where("product_id IS NOT NULL AND sale_price > 0").select("product_id", *newest)
+    return merge_batches(priced, store, LATEST_PRICES, prices_in, extremes, partial(near_values, column="site"))

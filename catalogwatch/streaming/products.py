@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.extraction.browser import tile_key
-from catalogwatch.extraction.offset import OFFSET_PAGES, offset_tiles
+from catalogwatch.extraction.offset import OFFSET_PAGES, tile_products, with_raw_tiles
 from catalogwatch.jobs import offset
 from catalogwatch.jobs.backlog import Backlog
 from catalogwatch.jobs.reports import HISTORY, RUNS, run_table
@@ -14,6 +14,7 @@ from catalogwatch.operators.snapshots import PLACE_NUMBER
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.streaming.arrivals import as_of_now
 from catalogwatch.streaming.lateness import with_event_time
 from catalogwatch.streaming.sinks import publish_batches, upsert_updates
 
@@ -24,10 +25,14 @@ DIFFERENCES = run_table("differences")
 
 
 def page_extraction(fetches: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
-    """Append the tiles of offset pages to ``product_rows``; a page delivered again adds nothing."""
-    tiles = offset_tiles(fetches.where(OFFSET_PAGES), "fetch_id", *PAGE, "fetched_at").where("pos IS NOT NULL")
-    once = with_event_time(tiles, "fetched_at", max_delay).dropDuplicates(["fetch_id", "pos", "event_time"])
-    return publish_batches(once.drop("event_time"), store, lambda batch: {PRODUCT_ROWS: batch})
+    """Append the tiles of offset pages to ``product_rows``; a page delivered again adds nothing.
+
+    Pages are parsed before they are shuffled, and the state has one entry per page.
+    """
+    parsed = with_raw_tiles(fetches.where(OFFSET_PAGES).select("fetch_id", *PAGE, "fetched_at", "url", "html"))
+    once = with_event_time(parsed, "fetched_at", max_delay).dropDuplicates(["fetch_id", "event_time"])
+    tiles = tile_products(once, "fetch_id", *PAGE, "fetched_at").where("pos IS NOT NULL")
+    return publish_batches(tiles, store, lambda batch: {PRODUCT_ROWS: batch})
 
 
 def first_appearances(tiles: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
@@ -56,16 +61,19 @@ def catalog_runs(
     A page is parsed once, on arrival. It may change its run's winners, first appearances and stopping
     page, and with them the comparison of the next run, so a batch rebuilds each affected listing's
     pending runs from its earliest affected one on. Runs without any page yet are listed as empty.
+    The three other tables are read anew in every batch.
     """
-    tables = CrawlTables(store.spark, listings=listings, crawl_runs=crawl_runs, snapshot_rows=stored_rows)
+    static = {"listings": listings, "crawl_runs": crawl_runs, "snapshot_rows": stored_rows}
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        tables = CrawlTables(store.spark, **{name: as_of_now(table) for name, table in static.items()})
         arrived = parsed = offset.parse_offset_attempts(batch)
         earliest = arrived.groupBy("prefix").agg(F.min("stamp").alias("since"))
-        affected = crawl_runs.join(earliest, "prefix").where("stamp >= since")
+        affected = tables.crawl_runs.join(earliest, "prefix").where("stamp >= since")
         backlog = Backlog(tables, store, offset.RUNNER, redo=affected)
         if store.has(PARSED_ATTEMPTS.name):
-            parsed = lookup(store.read(PARSED_ATTEMPTS.name), backlog.runs, RUN, "left_semi").unionByName(arrived)
+            earlier = backlog.on_its_days(store.read(PARSED_ATTEMPTS.name))
+            parsed = lookup(earlier, backlog.runs, RUN, "left_semi").unionByName(arrived)
         report = offset.build_report(backlog, parsed)
         return {
             PARSED_ATTEMPTS: arrived,

@@ -96,4 +96,4 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = CrawlTables(spark, data_dir), scratch_store(spark, "latest-prices")
     rows = _rows(tables, "sale_price", "discount_pct")
     replay(lambda stream: prices.latest_prices(stream, tables.listings, store), rows)
-    return store.read(prices.LATEST_PRICES.name)
+    return store.read(prices.LATEST_PRICES.name).drop("page_idx", "pos")

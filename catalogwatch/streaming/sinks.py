@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.sources.store import Store, Table
-from catalogwatch.sources.workspace import temporary_tables
+from catalogwatch.sources.workspace import materialize, temporary_tables
 
 BATCHES_PER_COMPACTION = 100
+# Waiting until the tables have grown by this share keeps all rewriting in proportion to what arrives.
+GROWTH_BEFORE_COMPACTION = 0.5
 
 
 def publish_batches(
@@ -23,7 +25,7 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
             return
         if number and number % BATCHES_PER_COMPACTION == 0:
-            store.compact()
+            store.compact(GROWTH_BEFORE_COMPACTION)
         store.publish(tables_of(batch), f"batch-{number}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_checkpoint")
@@ -33,3 +35,28 @@ def publish_batches(
 def upsert_updates(aggregated: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregation by writing only the rows that each batch updates."""
     return publish_batches(aggregated, store, lambda updated: {table: updated}, "update")
+
+
+def merge_batches(
+    stream: DataFrame,
+    store: Store,
+    table: Table,
+    rows_of: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    narrow: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Keep a keyed table by merging into it the rows that ``rows_of`` makes of each batch.
+
+    Unlike a join inside the stream, ``rows_of`` can read other tables anew each time. ``merge`` reduces rows of the
+    table to one per key, and ``narrow`` confines the scan of the stored rows to the neighbourhood of the new ones.
+    """
+
+    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        # The store's session has the adaptive execution that a stream's lacks.
+        rows = rows_of(materialize(batch, "batch", store.spark))
+        if store.has(table.name):
+            rows = materialize(merge(rows), table.name)
+            rows = rows.unionByName(narrow(store.read(table.name), rows).join(rows, list(table.key), "left_semi"))
+        return {table: merge(rows).sortWithinPartitions(*table.key)}
+
+    return publish_batches(stream, store, tables_of)

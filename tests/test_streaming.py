@@ -6,10 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from catalogwatch.operators import joins
-from catalogwatch.operators.snapshots import with_site
+from catalogwatch.sources.schemas import TABLES
 from catalogwatch.sources.store import Store
-from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.streaming import fetches, prices, products, sinks
 from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
 from tests.shop import SHOWN, fetch, shop
@@ -38,11 +36,19 @@ class Inbox:
         (self._folder / table).mkdir(exist_ok=True)
         return read_arrivals(self._spark, str(self._folder / table), table)
 
-    def deliver(self, writer, **tables: list[dict]) -> int:
-        """Returns how many entries the job's state then has."""
+    def static(self, table: str):
+        (self._folder / table).mkdir(exist_ok=True)
+        return self._spark.read.schema(TABLES[table]).parquet(str(self._folder / table))
+
+    def put(self, **tables: list[dict]) -> None:
         for table, rows in tables.items():
             self._files += 1
-            pq.write_table(arrow_table(table, rows), self._folder / table / f"{self._files}.parquet")
+            pq.write_table(arrow_table(table, rows), self._folder / "incoming")
+            (self._folder / "incoming").rename(self._folder / table / f"{self._files}.parquet")
+
+    def deliver(self, writer, **tables: list[dict]) -> int:
+        """Returns how many entries the job's state then has."""
+        self.put(**tables)
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
@@ -179,14 +185,37 @@ def test_a_greatest_delay_frees_old_state_and_keeps_old_results(inbox, store, jo
     assert store.read(table).count() == 3
 
 
-def test_a_static_table_is_broadcast_to_a_stream_only_while_it_is_small(spark, inbox, odd_dir, monkeypatch):
-    def plan() -> str:
-        joined = with_site(inbox.stream("snapshot_rows"), CrawlTables(spark, odd_dir).listings)
-        return joined._jdf.queryExecution().analyzed().toString()
+def test_page_extraction_keeps_one_state_entry_per_page(inbox, store):
+    job = products.page_extraction(inbox.stream("page_fetches"), store)
+    assert inbox.deliver(job, page_fetches=[fetch("moda", 30, SHOWN["moda", 30])] * 2) == 1
+    assert store.read("product_rows").count() == 3
+
 
-    assert "broadcast" in plan()
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    assert "broadcast" not in plan()
+@pytest.mark.parametrize(
+    ("job", "streamed", "static", "table"),
+    [
+        (prices.latest_prices, "snapshot_rows", ["listings"], "latest_prices"),
+        (prices.watchlist_alerts, "snapshot_rows", ["watchlists"], "alerts"),
+        (fetches.fetch_health, "page_fetches", ["listings"], "fetch_health"),
+        (products.catalog_runs, "page_fetches", ["listings", "crawl_runs", "snapshot_rows"], "history"),
+    ],
+)
+def test_a_running_stream_sees_listings_runs_and_watchlists_added_later(inbox, store, job, streamed, static, table):
+    added = {
+        "listings": [{"prefix": "moda", "site": "s", "category": "moda", "runner": "offset", "max_pages": 1}],
+        "crawl_runs": [{"prefix": "moda", "stamp": day(1), "batch_id": 1, "run_state": "pending"}],
+        "watchlists": [{"watchlist_id": 1, "prefix": "moda", "terms": "polo"}],
+        "snapshot_rows": price(0, 5.0, discount_pct=60.0),
+        "page_fetches": [fetch("moda", 1, {"1": 5.0})],
+    }
+    query = job(inbox.stream(streamed), *map(inbox.static, static), store).start()
+    try:
+        query.processAllAvailable()
+        inbox.put(**{name: added[name] for name in (*static, streamed)})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not store.read(table).isEmpty()
 
 
 def test_a_replay_delivers_all_rows_in_order_of_arrival(spark):
