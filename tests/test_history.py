@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from catalogwatch.errors import Refused
@@ -9,9 +10,11 @@ from catalogwatch.history import upkeep
 from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.catalog import merge_into_catalog, read_catalog
 from catalogwatch.history.export import export_latest
-from catalogwatch.history.files import latest_files, list_files
+from catalogwatch.history.files import latest_files, reconcile
 from catalogwatch.history.monthly import publish_snapshots
 from catalogwatch.history.versions import merge_into_versions
+from catalogwatch.sources.filesystem import FileSystem
+from catalogwatch.sources.folders import list_files
 from catalogwatch.sources.tables import CrawlTables
 from tests.support import Stopped, day, frame, snapshot, stopping_before_commit, tuples
 
@@ -47,6 +50,23 @@ def test_republishing_replaces_one_snapshot_and_a_stop_changes_nothing(spark, st
     assert months == {"snapshot_month=2025-01", "snapshot_month=2025-02"}
 
 
+def test_any_reader_sees_a_republished_snapshot_once_even_after_a_stop_in_mid_promotion(spark, store, monkeypatch):
+    publish_snapshots(frame(spark, "snapshot_rows", priced(0, a=1.0, b=1.0) + priced(0.5, c=1.0)), store)
+    rename = FileSystem.rename
+
+    def stop_before_the_new_day_is_in_place(files: FileSystem, source: str, target: str) -> None:
+        if target.startswith(f"{store.root}/history"):
+            raise Stopped
+        rename(files, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(FileSystem, "rename", stop_before_the_new_day_is_in_place)
+        publish_snapshots(frame(spark, "snapshot_rows", priced(0, d=2.0)), store)
+    assert tuples(store.read("history"), "product_id") == [("c",), ("d",)]
+    assert sorted(pq.read_table(f"{store.root}/history")["product_id"].to_pylist()) == ["c", "d"]
+    assert store.superseded() == [f"{store.root}/_superseded"]
+
+
 def test_every_distinct_row_is_either_clean_or_quarantined(spark, store, odd_dir):
     tables = CrawlTables(spark, odd_dir)
     quarantine = upkeep.validate_history(tables, store)
@@ -67,7 +87,7 @@ def test_rows_without_a_required_column_are_refused(spark, store, tmp_path):
 def test_the_export_starts_with_a_byte_order_mark_and_replaces_the_last(spark, store):
     export_latest(frame(spark, "snapshot_rows", priced(0, a=1.0)), store)
     assert tuples(export_latest(frame(spark, "snapshot_rows", priced(1, b=1.0)), store), "product_id") == [("b",)]
-    sheets = [file.read_bytes() for file in Path(store.folders("export")[0]).glob("*.csv")]
+    sheets = [file.read_bytes() for file in Path(store.root, "export").glob("*.csv")]
     assert sheets and all(sheet.startswith(b"\xef\xbb\xbfprefix,stamp,") for sheet in sheets)
 
 
@@ -140,3 +160,10 @@ def test_the_newest_file_is_found_in_real_folders(spark, tmp_path):
     (x, x_y) = tuples(latest_files(list_files(spark, str(tmp_path))), "prefix", "n_files", "latest_by_name")
     assert (x[:2], x_y[:2]) == (("x", 2), ("x_y", 1))
     assert x[2].endswith(names[0])
+
+
+def test_an_empty_file_in_a_real_folder_is_unreadable_and_not_missing(spark, tmp_path):
+    (tmp_path / "shop_snapshot_20250106_000000.parquet").touch()
+    assert tuples(reconcile(list_files(spark, str(tmp_path)), stored(spark, [], 0).crawl_runs), "finding") == [
+        ("unreadable",)
+    ]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from catalogwatch.history.legacy import import_legacy_files
+from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
 from tests.shop import fetch
 from tests.support import records, tuples
@@ -77,3 +78,51 @@ def test_legacy_files_of_any_layout_become_one_history(store, tmp_path):
     assert set(tuples(history, "stamp")) == {(datetime(2025, 3, 9, 2, 30),)}
     [(skipped,)] = tuples(store.read("unreadable_files"), "file_path")
     assert "corrupt" in skipped
+
+
+def with_damaged_data(path) -> None:
+    """Overwrite the first page of a Parquet file, and leave its footer intact."""
+    content = path.read_bytes()
+    path.write_bytes(content[:4] + b"\xff" * 30 + content[34:])
+
+
+def test_every_file_is_imported_or_reported(store, tmp_path):
+    folder = tmp_path / "año [2025]"
+    cards = pa.table({"title": ["Añil", ""], "price_raw": ["400,00 $ 299,50 $", ""], "brand": pa.nulls(2), "pid": [7, 7]})
+    save(folder / "empty_snapshot_20250106_000000.parquet", b"")
+    save(folder / "notes.txt", b"no table")
+    for name in ("a%2Fb+{c}*_snapshot_20250106_000000", "x_snapshot_20250106_000000 (1)", "y_snapshot_20250106_000000"):
+        pq.write_table(cards, folder / f"{name}.parquet")
+    with_damaged_data(folder / "y_snapshot_20250106_000000.parquet")
+
+    history = import_legacy_files(str(folder), store)
+    assert tuples(history, "prefix", "layout", "pos", "product_id", "name", "list_price", "sale_price", "discount_pct") == [
+        ("a/b+{c}*", "raw", 0, "7", "Añil", 400.0, 299.5, 25.12),
+        ("a/b+{c}*", "raw", 1, "7", None, None, None, None),
+    ]
+    reported = tuples(store.read("unreadable_files").where("error != ''"), "file_path")
+    assert [path.rpartition("/")[2][:3] for (path,) in reported] == ["emp", "not", "x_s", "y_s"]
+
+
+def test_a_damaged_file_in_a_history_folder_affects_itself_and_its_successor_until_it_is_mended(store, tmp_path, caplog):
+    def write(number: int):
+        path = tmp_path / f"history/2025-01/shop_snapshot_2025010{number}_000000.parquet"
+        rows = {"product_id": ["a", f"b{number}"], "sale_price": [float(number), 1.0], "page_idx": [0, 0], "pos": [0, 1]}
+        pq.write_table(pa.table(rows), path)
+        return path
+
+    def summaries() -> list[tuple]:
+        runs = compare_history_folder(f"{tmp_path}/history", store)
+        return [row[1:] for row in tuples(runs, "stamp", "file_state", "n_new", "n_changed", "n_removed")]
+
+    assert summaries() == []
+    save(tmp_path / "history/2025-01/report.xlsx", b"")
+    with_damaged_data([write(number) for number in range(1, 5)][1])
+    assert summaries() == [("ok", 2, 0, 0), ("unreadable", 0, 0, 0), ("ok", 2, 0, 0), ("ok", 1, 1, 1)]
+    assert "shop_snapshot_20250102_000000.parquet is unreadable" in caplog.text
+    assert tuples(store.read("other_files"), "reason") == [("not named as a snapshot",)]
+
+    write(2)
+    assert summaries() == [("ok", 2, 0, 0)] + [("ok", 1, 1, 1)] * 3
+    assert [store.read(table).count() for table in ("new", "changes", "removed")] == [5, 3, 3]
+    assert pq.read_table(store.folders("runs")[0]).num_rows == 2
