@@ -18,6 +18,7 @@ from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.jobs import alerts, browser, offset, planning, raw, search
 from catalogwatch.jobs.backlog import RunOptions
+from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.operators.diff import NULL_KEY_POLICIES
 from catalogwatch.session import build_session
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
@@ -41,6 +42,7 @@ JOBS = {
     "replay-alerts": alerts.replay_alerts,
     "discover": planning.discover_links,
     "collect-urls": planning.collect_urls,
+    "register-urls": planning.register_urls,
     "resume": planning.plan_resumption,
     "validate": upkeep.validate_history,
     "publish": upkeep.publish_history,
@@ -51,7 +53,12 @@ JOBS = {
 }
 
 # Functions of (folder, store).
-IMPORTS = {"ingest-dumps": ingest_dumps, "ingest-html": ingest_html, "import-legacy": import_legacy_files}
+IMPORTS = {
+    "ingest-dumps": ingest_dumps,
+    "ingest-html": ingest_html,
+    "import-legacy": import_legacy_files,
+    "compare-folder": compare_history_folder,
+}
 
 # Functions of (streams..., static tables..., store), with the tables that they take as streams and as they are.
 STREAMS = {
@@ -75,6 +82,11 @@ OPTIONS = {
     "urls": dict(nargs="+", help="only the listings at these addresses"),
     "gender": dict(help="mujer, hombre or both"),
     "extra_urls": dict(nargs="+", help="also the listings at these addresses"),
+    "site": dict(help="the host whose presets and search are meant"),
+    "url_file": dict(help="a text file with one address per line"),
+    "url": dict(nargs="+", help="addresses to crawl"),
+    "preset": dict(nargs="+", help="categories of the site to crawl"),
+    "search": dict(nargs="+", help="terms to search the site for"),
     "batch_id": dict(type=int, help="only the runs of this launch"),
     "big_discount": dict(type=float, help="the least discount that counts as big"),
     "threshold": dict(type=float, help="the least big discount, and the threshold of watchlists without one"),
@@ -126,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in JOBS.items():
         command = add(name, _headline(job))
+        command.add_argument("--registry", help="a store of register-urls, whose listings count as well")
         for option in chain(*_flags_of(job)):
             command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     for name, job in IMPORTS.items():
@@ -140,7 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", "Show a ready-made query, or write it as Parquet to a new folder.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("queries", help="List the ready-made queries.")
-    commands.add_parser("compact", help=_headline(Store.compact)).add_argument("--out", required=True, help="the store")
+    for chore in (Store.compact, Store.superseded):
+        command = commands.add_parser(chore.__name__, help=_headline(chore))
+        command.add_argument("--out", required=True, help="the store")
     return parser
 
 
@@ -148,6 +163,8 @@ def _run_job(job: Callable, tables: CrawlTables, store: Store, given: dict) -> D
     own, shared = ({name: given[name] for name in names if given[name] is not None} for names in _flags_of(job))
     if shared:
         own["options"] = RunOptions(**shared)
+    if given["registry"]:
+        tables = planning.with_registered(tables, Store(tables.spark, given["registry"]))
     return job(tables, store, **own)
 
 
@@ -171,6 +188,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         writer.trigger(**trigger).start().awaitTermination()
     elif args.command == "compact":
         Store(spark, args.out).compact()
+    elif args.command == "superseded":
+        print(*Store(spark, args.out).superseded(), sep="\n")
     elif args.out:
         named_queries()[args.name](spark, args.data).write.parquet(args.out)
     else:

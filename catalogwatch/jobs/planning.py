@@ -1,10 +1,15 @@
 """The jobs that prepare a crawl. They fetch nothing; each replaces its earlier output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.extraction.menus import menu_links
-from catalogwatch.plans.requests import requested_items, review_requests, start_urls
+from catalogwatch.functions.urls import slug
+from catalogwatch.operators.joins import lookup
+from catalogwatch.plans.registry import WEB_ADDRESS, new_listings, planned_pages
+from catalogwatch.plans.requests import manual_request, requested_items, review_requests, start_urls
 from catalogwatch.plans.worklist import missing_page_ranges
 from catalogwatch.sources.store import Store, Table
 from catalogwatch.sources.tables import CrawlTables
@@ -15,6 +20,9 @@ LINK_COUNTS = Table("link_counts", whole=True)
 START_URLS = Table("start_urls", whole=True)
 REQUEST_REVIEWS = Table("request_reviews", whole=True)
 WORKLIST = Table("worklist", whole=True)
+REGISTERED_LISTINGS = Table("listings")
+PAGE_PLAN = Table("page_plan", whole=True)
+SET_ASIDE_URLS = Table("set_aside_urls", whole=True)
 
 
 @temporary_tables()
@@ -38,6 +46,51 @@ def collect_urls(tables: CrawlTables, store: Store) -> DataFrame:
     return store.read(START_URLS.name)
 
 
+@temporary_tables()
+def register_urls(
+    tables: CrawlTables,
+    store: Store,
+    site: str | None = None,
+    url_file: str | None = None,
+    url: Sequence[str] = (),
+    preset: Sequence[str] = (),
+    search: Sequence[str] = (),
+) -> DataFrame:
+    """Give every requested address a listing, and publish and return the plan of their pages.
+
+    The request consists of the arguments; without any, the ``crawl_requests`` are taken. Addresses that no listing
+    has yet are added to the store's ``listings``, once; see :func:`with_registered`. What is no web address is listed
+    in ``set_aside_urls``, and ``request_reviews`` names unknown presets and requests without any address.
+    """
+    asked = url_file, url, preset, search
+    requests = manual_request(tables.spark, site, *asked) if any(asked) else tables.crawl_requests
+    items = materialize(requested_items(requests, tables.listings), "requested-items")
+    urls = items.where("url IS NOT NULL").groupBy(F.col("url").alias("base_url"))
+    urls = materialize(urls.agg(F.count_distinct("request_id").alias("n_requests")), "requested-urls")
+    is_address = F.col("base_url").rlike(WEB_ADDRESS)
+
+    known = with_registered(tables, store).listings
+    added = new_listings(urls.where(is_address), known)
+    given = tables.listings.selectExpr("prefix", "false AS is_new")
+    listings = known.unionByName(added).join(given, "prefix", "left").fillna({"is_new": True})
+    chosen = listings.groupBy("base_url").agg(F.min_by(F.struct("*"), F.struct("is_new", "prefix")).alias("listing"))
+    chosen = materialize(chosen.select("listing.*").join(urls.where(is_address), "base_url"), "requested-listings")
+    plan = lookup(planned_pages(chosen), chosen.withColumn("slug", slug("base_url")), "prefix").select(
+        "base_url", "page_idx", "page_url", "prefix", "slug", "site", "runner", "is_new", "n_requests"
+    )
+    findings = {SET_ASIDE_URLS: urls.where(~is_address), REQUEST_REVIEWS: review_requests(requests, items)}
+    store.publish({REGISTERED_LISTINGS: added, PAGE_PLAN: plan} | findings, "registration")
+    return store.read(PAGE_PLAN.name)
+
+
+def with_registered(tables: CrawlTables, store: Store) -> CrawlTables:
+    """The tables for any job, with the listings that :func:`register_urls` has added to ``store``."""
+    if not store.has(REGISTERED_LISTINGS.name):
+        return tables
+    added = store.read(REGISTERED_LISTINGS.name).join(tables.listings, "prefix", "left_anti")
+    return tables.replacing(listings=tables.listings.unionByName(added))
+
+
 @temporary_tables()
 def plan_resumption(tables: CrawlTables, store: Store) -> DataFrame:
     """Publish and return the page ranges that the pending runs still have to fetch."""

@@ -99,6 +99,11 @@ def collect_crawl_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.collect_urls(CrawlTables(spark, data_dir), scratch_store(spark, "start-urls"))
 
 
+def register_crawl_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages to crawl for every requested address, under its listing, which is new if it had none."""
+    return planning.register_urls(CrawlTables(spark, data_dir), scratch_store(spark, "registry"))
+
+
 def resume_crawl_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page ranges that pending runs still have to fetch."""
     return planning.plan_resumption(CrawlTables(spark, data_dir), scratch_store(spark, "worklist"))

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogwatch.history.backfill import summarize, with_baselines
+from catalogwatch.operators.snapshots import stored_product_runs
 from catalogwatch.plans import pages
+from catalogwatch.plans.priorities import rank_by_expected_changes
 from catalogwatch.sources.tables import CrawlTables
+from catalogwatch.sources.workspace import materialize
 
 
 def offset_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +28,10 @@ def json_param_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_prefix_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history name that each listing's address gives, and whether it is shared within the site."""
     return pages.history_name_collisions(CrawlTables(spark, data_dir).listings)
+
+
+def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's listings, ranked by the changes that a fresh crawl is likely to find per page."""
+    tables = CrawlTables(spark, data_dir)
+    runs = with_baselines(stored_product_runs(tables.crawl_runs, tables.listings), tables.snapshot_rows)
+    return rank_by_expected_changes(summarize(materialize(runs, "baselines"), tables.snapshot_rows), tables)

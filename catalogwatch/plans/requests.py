@@ -1,12 +1,16 @@
 """Expanding manual crawl requests into the start URLs that they ask for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogwatch.errors import Refused
 from catalogwatch.functions.text import split_list
 from catalogwatch.functions.urls import search_url
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import first_occurrences
+from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.schemas import CRAWL_REQUESTS, conform
 
 # Where a request's URLs come from, in the order in which they are crawled.
@@ -24,6 +28,30 @@ def read_url_files(spark: SparkSession, path: str, site: str) -> DataFrame:
     return conform(files, CRAWL_REQUESTS)
 
 
+def manual_request(
+    spark: SparkSession,
+    site: str | None,
+    url_file: str | None,
+    urls: Sequence[str],
+    presets: Sequence[str],
+    search_terms: Sequence[str],
+) -> DataFrame:
+    """One crawl request. Presets and search terms are those of a ``site``."""
+    if (presets or search_terms) and not site:
+        raise Refused("presets and search terms need a site")
+    if url_file and not FileSystem(spark, url_file).exists(url_file):
+        raise Refused(f"no such file: {url_file}")
+    values = {
+        "site": site,
+        "urls_file": url_file and FileSystem(spark, url_file).read_text(url_file),
+        "urls": "\n".join(urls),
+        "presets": ",".join(presets),
+        "search_terms": "\n".join(search_terms),
+    }
+    request = spark.range(1).toDF("request_id").withColumns({name: F.lit(value) for name, value in values.items()})
+    return conform(request, CRAWL_REQUESTS)
+
+
 def _url_lines(text: str) -> Column:
     return F.filter(split_list(text, "[\r\n]"), lambda line: ~line.startswith("#"))
 

@@ -59,13 +59,16 @@ class CrawlTables:
         """A table with the columns that it really has; the declared schema passes missing ones off as null."""
         return self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
 
+    def replacing(self, **frames: DataFrame) -> "CrawlTables":
+        return CrawlTables(self.spark, self._data_dir, **self._given | frames)
+
     def narrowed_to(self, listings: DataFrame) -> "CrawlTables":
         """The same tables for a selection of the listings.
 
         A small selection is pushed into the scans, so that other listings' pages are not even
         parsed. With a large one, jobs drop the other listings' rows when they join.
         """
-        narrowed = CrawlTables(self.spark, self._data_dir, **{**self._given, "listings": listings})
+        narrowed = self.replacing(listings=listings)
         selected = listings.select("prefix").take(MAX_PREFIXES_IN_FILTER + 1)
         if len(selected) <= MAX_PREFIXES_IN_FILTER:
             narrowed._prefixes = [row.prefix for row in selected]

@@ -6,17 +6,18 @@ import pytest
 
 from catalogwatch.errors import Refused
 from catalogwatch.jobs.alerts import replay_alerts
-from catalogwatch.jobs.backlog import RunOptions
+from catalogwatch.jobs.backlog import Backlog, RunOptions
 from catalogwatch.jobs.browser import run_dom_catalog, run_jsonfirst_catalog
 from catalogwatch.jobs.offset import run_all_categories, run_brand_alerts, run_category_group, run_offset_catalog
-from catalogwatch.jobs.planning import collect_urls, discover_links, plan_resumption
+from catalogwatch.jobs.planning import collect_urls, discover_links, plan_resumption, register_urls, with_registered
 from catalogwatch.jobs.raw import run_raw_listings
 from catalogwatch.jobs.search import run_search_catalog
 from catalogwatch.plans.requests import read_url_files
 from catalogwatch.sources import schemas
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import SHOWN, fetch, shop
-from tests.support import Stopped, day, snapshot, stopping_before_commit, tuples
+from tests.support import Stopped, day, frame, records, snapshot, stopping_before_commit, tuples
 
 COUNTS = ("prefix", "stamp", "n_rows", "n_new", "n_changed", "n_removed")
 
@@ -206,6 +207,80 @@ def test_replaying_alerts_adds_only_those_of_new_runs(spark, store):
     assert tuples(alerts, "stamp", "product_id", "alert_no") == [(day(0), "1", 1), (day(1), "2", 1)]
 
 
+def test_a_hit_that_arrives_late_is_raised_once_after_the_others_of_its_run(spark, store):
+    deals = ({"product_id": str(n), "brand": "POLO", "discount_pct": 70.0 + n} for n in range(2))
+    history = snapshot(0, *deals, prefix="moda")
+    for arrived in (history[:1], history, history):
+        alerts = replay_alerts(shop(spark, "offset", snapshot_rows=arrived), store)
+    assert tuples(alerts, "product_id", "alert_no") == [("0", 1), ("1", 2)]
+
+
+def logged(*states: tuple[str, int, str]) -> list[dict]:
+    return [{"prefix": prefix, "stamp": day(n), "batch_id": n, "run_state": state} for prefix, n, state in states]
+
+
+@pytest.mark.parametrize(
+    ("job", "runner", "state", "expected"),
+    [
+        (run_offset_catalog, "offset", "unreadable", (day(30), 2, 0, 0)),
+        (run_dom_catalog, "dom", "stored", (day(30), 2, 0, 0)),
+        (run_search_catalog, "search", "stored", (day(0), 0, 1, 1)),
+    ],
+)
+def test_a_corrupt_published_snapshot_affects_only_the_run_after_it(spark, store, caplog, job, runner, state, expected):
+    job(shop(spark, runner, crawl_runs=logged(("moda", 30, "pending"))), store)
+    # The damage is made up for the test.
+    for file in Path(store.folders("history")[0]).rglob("*.parquet"):
+        file.write_bytes(file.read_bytes()[:100])
+    job(shop(spark, runner, crawl_runs=logged(("marcas", 30, "pending"))), store)
+
+    earlier = ("moda", 0, "stored"), ("moda", 30, state), ("marcas", 30, "stored")
+    tables = shop(spark, runner, crawl_runs=logged(*earlier, ("moda", 31, "pending"), ("marcas", 31, "pending")))
+    latest = job(tables, store).where("batch_id = 31")
+    assert tuples(latest.where("prefix = 'moda'"), "prev_stamp", "n_new", "n_changed", "n_removed") == [expected]
+    assert tuples(latest.where("prefix = 'marcas'"), "prev_stamp", "prev_state") == [(day(30), "published")]
+    assert "unreadable" in caplog.text
+
+
+def test_only_pages_of_unpublished_runs_below_their_cap_are_parsed(spark, store):
+    run_offset_catalog(shop(spark, "offset", crawl_runs=logged(("moda", 30, "pending"))), store)
+    pages = [fetch("moda", 30, {}), fetch("moda", 31, {}), fetch("moda", 31, {}, page_idx=5)]
+    tables = shop(spark, "offset", page_fetches=pages)
+    parsed = Backlog(tables, store, "offset").worth_parsing(tables.page_fetches)
+    assert tuples(parsed, "stamp", "page_idx") == [(day(31), 0)]
+
+
+def test_new_addresses_get_listings_of_their_own_once_and_can_then_be_run(spark, store, tmp_path):
+    tables = shop(spark, "offset")
+    asked = {"site": "shop.example", "preset": ["moda", "nada"], "search": ["polo", "ñu"], "url": ["ftp://x", "https://"]}
+    plan = register_urls(tables, store, **asked)
+    assert tuples(plan.groupBy("slug", "runner", "is_new").count()) == [
+        ("buscar", "jsonfirst", True, 20), ("moda", "offset", False, 5)
+    ]
+    assert tuples(plan.where("page_idx = 1"), "page_url")[1:] == [
+        ("https://shop.example/buscar?q=polo&params=%7B%22page%22%3A2%7D",),
+        ("https://shop.example/moda/?start=200&sz=200",),
+    ]
+    assert tuples(store.read("set_aside_urls"), "base_url") == [("ftp://x",), ("https://",)]
+    assert tuples(store.read("request_reviews"), "unknown_presets") == [(["nada"],)]
+
+    first = tuples(store.read("listings"), "prefix", "base_url")
+    register_urls(tables, store, **asked | {"url": ["HTTP://Other.example/buscar?q=polo"]})
+    listings = tuples(store.read("listings"), "prefix", "base_url")
+    assert set(first) < set(listings) and len(dict(listings)) == len(listings) == 3
+
+    pending = tables.replacing(crawl_runs=frame(spark, "crawl_runs", logged((first[0][0], 40, "pending"))))
+    summaries = run_jsonfirst_catalog(with_registered(pending, store), Store(spark, f"{tmp_path}/runs"))
+    assert tuples(summaries, "prefix") == [(first[0][0],)]
+
+
+def test_a_new_prefix_avoids_those_that_are_taken(spark, store, tmp_path):
+    [(prefix,)] = tuples(register_urls(shop(spark, "dom"), store, url=["https://s/a"]).select("prefix").distinct())
+    listings = [records(store.read("listings"))[0] | {"base_url": "https://s/b"}]
+    plan = register_urls(shop(spark, "dom", listings=listings), Store(spark, f"{tmp_path}/b"), url=["https://s/a"])
+    assert set(tuples(plan, "prefix")) == {(f"{prefix}_",)}
+
+
 def test_discovery_counts_links_and_previews_the_first_250(spark, store):
     menu = "".join(f'<a class="b-categories_navigation-link_{2 - n % 2}" href="/{n}">x</a>' for n in range(300))
     captures = [

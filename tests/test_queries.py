@@ -1,7 +1,7 @@
 """Every query with a fixed result equals its SQL definition or its plain Python model.
 
-Each runs on realistic tables and on odd ones. On the odd ones, blocks and buckets hold two rows and
-nothing is broadcast, so that small input takes the paths that a marketplace's would.
+Each runs on realistic tables, a spoiled copy of them, and odd ones. On those, blocks and buckets hold two
+rows and nothing is broadcast, so that small input takes the paths that a marketplace's would.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -37,7 +37,7 @@ class Results:
         return self._futures[name].result()
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "spoiled_dir", "odd_dir"])
 def results(request, spark):
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     names = list(dict.fromkeys(case["name"] for case in cases if case["results"] == request.param))
