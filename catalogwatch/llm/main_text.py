@@ -6,7 +6,7 @@ Menus, bylines and notices lie on other paths, with little of either.
 
 import re
 from collections import defaultdict
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,19 +18,25 @@ from catalogwatch.llm.page_blocks import HEADINGS, Block, TagPath, text_blocks
 # Sentence punctuation of Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。，、；：！？]")
 _MAX_LINKED_SHARE = 0.7
-_FROM_ENCLOSING_SECTION = 0.8
+
+# A section takes on this share of the ratios of one that encloses it within so many tags.
+_FROM_ENCLOSING_SECTION, _ENCLOSING_TAGS = 0.8, 8
 _WEIGHT_OUTSIDE_MAIN = 0.02
+# Text counts for more between the title and the body that follows it, and for less outside the element holding both.
+_WEIGHT_BELOW_TITLE, _WEIGHT_APART_FROM_TITLE = 3, 0.5
+
+THRESHOLD = 0.4
 
 
 class _Ratios(NamedTuple):
-    """Characters and punctuation marks per block, and the characters in all on which they were measured."""
+    """Characters and punctuation marks per block, and characters per layout element that holds such blocks."""
 
     text: float = 0.0
     punctuation: float = 0.0
     mass: float = 0.0
 
 
-def main_text(html: Column, threshold: float = 0.15) -> Column:
+def main_text(html: Column, threshold: float = THRESHOLD) -> Column:
     """The article of a page: its blocks in order, white space collapsed, joined by two line feeds.
 
     Blocks are taken if their path scores at least ``threshold`` times the page's best. What the markup declares
@@ -46,14 +52,10 @@ def main_text(html: Column, threshold: float = 0.15) -> Column:
     return extract_main_text(html.cast("binary"))
 
 
-def extract(html: str, threshold: float) -> str:
+def extract(html: str, threshold: float = THRESHOLD) -> str:
     blocks = text_blocks(html)
     scores = {path: _fused(path, ratios) for path, ratios in _smoothed(_path_ratios(blocks)).items()}
-    # Headings are short by nature, so each scores like the text that it introduces.
-    scored = [block.path for block in blocks if block.path in scores]
-    for following, path in pairwise(reversed(scored)):
-        if path.tag in HEADINGS and path.in_main == following.in_main:
-            scores[path] = max(scores[path], scores[following])
+    scores = _in_reading_order(scores, [block.path for block in blocks if block.path in scores], threshold)
     least = threshold * max(scores.values(), default=0)
     return "\n\n".join(block.text for block in blocks if scores.get(block.path, -1) >= least)
 
@@ -69,7 +71,7 @@ def _path_ratios(blocks: list[Block]) -> dict[TagPath, _Ratios]:
         is_title = path.tag in HEADINGS and path.in_main
         if is_title or sum(block.linked for block in own) <= _MAX_LINKED_SHARE * length:
             marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
-            ratios[path] = _Ratios(length / len(own), marks / len(own), length)
+            ratios[path] = _Ratios(length / len(own), marks / len(own), length / len({block.box for block in own}))
     return ratios
 
 
@@ -85,11 +87,11 @@ def _smoothed(ratios: dict[TagPath, _Ratios]) -> dict[TagPath, _Ratios]:
 
     smoothed = {}
     for path, own in ratios.items():
-        mean, above = means[path.section], path.section.parent
         # Boxes directly in the body stand beside the text. Only a table's cells there belong to it.
-        if above and (above.section.parent or path.section.tag == "td"):
-            enclosing = _Ratios(*(_FROM_ENCLOSING_SECTION * value for value in means.get(above.section, _Ratios())))
-            mean = max(mean, enclosing, key=lambda candidate: candidate.mass)
+        above = islice(path.section.upwards(), 1, _ENCLOSING_TAGS)
+        enclosing = [means[each] for each in above if each in means and (each.parent or path.section.tag == "td")]
+        inherited = (_Ratios(*(_FROM_ENCLOSING_SECTION * value for value in mean)) for mean in enclosing)
+        mean = max([means[path.section], *inherited], key=lambda candidate: candidate.mass)
         smoothed[path] = _Ratios((own.text + mean.text) / 2, (own.punctuation + mean.punctuation) / 2, mean.mass)
     return smoothed
 
@@ -101,6 +103,27 @@ def _pooled(paths: list[_Ratios]) -> _Ratios:
 
 
 def _fused(path: TagPath, ratios: _Ratios) -> float:
-    """The geometric mean of the evidence. Where a page marks its main part, what lies outside counts for little."""
-    evidence = (ratios.text * (1 + ratios.punctuation) * ratios.mass) ** (1 / 3)
+    """A geometric mean of the ratios. Where a page marks its main part, what lies outside counts for little."""
+    evidence = (ratios.text * (1 + ratios.punctuation)) ** 0.25 * ratios.mass**0.5
     return evidence if path.in_main else evidence * _WEIGHT_OUTSIDE_MAIN
+
+
+def _in_reading_order(scores: dict[TagPath, float], paths: list[TagPath], threshold: float) -> dict[TagPath, float]:
+    """Smooth the scores along the ``paths`` of the page's blocks: an article begins at its title and hangs together."""
+    scores, least = dict(scores), threshold * max(scores.values(), default=0)
+    title = next((place for place, path in enumerate(paths) if path.tag == "h1"), len(paths))
+    body = next((place for place in range(title + 1, len(paths)) if scores[paths[place]] >= least), None)
+    if body is not None:
+        around_title = set(paths[title].upwards())
+        together = next(path for path in paths[body].upwards() if path in around_title).downwards()
+        for path in set(paths[title:body]):
+            scores[path] = min(_WEIGHT_BELOW_TITLE * scores[path], max(scores[path], scores[paths[body]]))
+        for path in scores.keys() - together:
+            scores[path] *= _WEIGHT_APART_FROM_TITLE
+        if paths[title].in_main == paths[body].in_main:
+            scores[paths[title]] = scores[paths[body]]
+    # Headings are short by nature, so each scores like the text that it introduces.
+    for following, path in pairwise(reversed(paths)):
+        if path.tag in HEADINGS and path.in_main == following.in_main:
+            scores[path] = max(scores[path], scores[following])
+    return scores

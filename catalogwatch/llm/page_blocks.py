@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by the part that they play.
@@ -59,17 +61,35 @@ class TagPath:
             self._children[step] = TagPath(tag, self)
         return self._children[step]
 
+    def upwards(self) -> Iterator["TagPath"]:
+        """This path and all that it continues."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
+    def downwards(self) -> set["TagPath"]:
+        """This path and all that continue it."""
+        found = [self]
+        for path in found:
+            found.extend(path._children.values())
+        return set(found)
+
 
 class Block(NamedTuple):
     path: TagPath
     text: str
     # How many of its characters are inside links.
     linked: int
+    # The number of the layout element around it.
+    box: int
 
 
 class _Open(NamedTuple):
     tag: str
     path: TagPath
+    # The numbers of the layout elements around its own text and around the blocks within it.
+    boxes: tuple[int, int]
     # The tag of the innermost element that keeps this one's text out of the article, if any.
     excluded_by: str | None
 
@@ -98,7 +118,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Open("", TagPath(), None)], Counter()
+        self._open, self._n_open = [_Open("", TagPath(), (0, 0), None)], Counter()
+        self._box_numbers = count(1)
         self._pieces, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,7 +132,7 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        _, path, excluded_by = self._open[-1]
+        _, path, boxes, excluded_by = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         if tag in _UNREAD or (attributes or tag in _FURNITURE) and _is_furniture(tag, attributes, path):
             excluded_by = tag
@@ -120,7 +141,8 @@ class _BlockReader(HTMLParser):
             excluded_by = None
         if tag in _BLOCKS:
             path = path.child(tag, attributes.get("class") or attributes.get("id", ""))
-        self._open.append(_Open(tag, path, excluded_by))
+            boxes = boxes[1], next(self._box_numbers) if path.section is path else boxes[1]
+        self._open.append(_Open(tag, path, boxes, excluded_by))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,5 +168,5 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].path, text, self._linked))
+            self.blocks.append(Block(self._open[-1].path, text, self._linked, self._open[-1].boxes[0]))
         self._pieces, self._linked = [], 0

@@ -13,7 +13,6 @@ from catalogwatch.llm import queries
 from catalogwatch.llm.main_text import extract, main_text
 from tests.llm.corpora import bag, frame, prose
 
-THRESHOLD = 0.15
 ONE, TWO, THREE, OTHER = (", ".join(prose(random.Random(f"{n}{m}"), 9) for m in range(5)) + "." for n in range(4))
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(30))
 STORY = f"<h1>Title</h1><p>{ONE}</p><h2>Part two</h2><p>{TWO}<ul><li>salt<li>lime</ul><p>{THREE}</p>"
@@ -32,13 +31,17 @@ PAGES = {
     "no containers": f"<body><div>Home | Shop</div>{STORY}<div>2024</div></body>",
     "everything in a form": f"<form><div class='has-sidebar'><article>{STORY}</article></div></form>",
     "a table layout": f"<table><tr><td class=left><ul>{LINKS}</ul>Search<td class=middle>{STORY}</table>",
+    "nothing named at all": f"""<div class=a><div class=b>{OTHER[:200]}</div><div class=c>{STORY}</div><div class=d>
+        <h3>Replies</h3>{f"<div class=e><p>Ana</p><p>{OTHER}</p></div>" * 30}</div><div class=f><p>{OTHER}</div>""",
+    "boxes within the article": f"""<div class=a><div class=b><h1>Title</h1></div><div class=c><p>{ONE}</div>
+        <div class=d><h2>Part two</h2><p>{TWO}<div><table><tr><td><div>salt</div><td>lime</table></div><p>{THREE}""",
     "unnamed comments": f"<article>{STORY}</article><div class=x>{f'<div class=y><p>{OTHER}</p></div>' * 30}</div>",
 }
 
 
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert extract(PAGES[layout], THRESHOLD) == STORY_TEXT
+    assert extract(PAGES[layout]) == STORY_TEXT
 
 
 @pytest.mark.parametrize(
@@ -54,13 +57,13 @@ def test_the_article_is_found_whole_and_alone(layout):
     ids=["references", "unread elements", "own header", "stray markup", "deep nesting", "no article"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
-    assert extract(page, THRESHOLD) == text
+    assert extract(page) == text
 
 
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" x", "<p>", "</p>", "<li>", "<td>", "<tr>", "<a>", "<h1>", "<main>"])))
 def test_no_markup_is_an_error(parts):
-    assert isinstance(extract("".join(parts), THRESHOLD), str)
+    assert isinstance(extract("".join(parts)), str)
 
 
 def test_null_empty_repeated_and_very_long_pages(spark):
