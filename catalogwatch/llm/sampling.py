@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
@@ -12,8 +12,9 @@ _DRAWS = 1 << 52
 
 
 def label_counts(rows: DataFrame) -> dict:
-    """The number of rows of each non-null ``label``, in the labels' order."""
-    counts = rows.where("label IS NOT NULL").groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
+    """The number of distinct rows of each non-null ``label``, in the labels' order."""
+    counts = rows.where("label IS NOT NULL").groupBy("label").agg(F.count_distinct(_lot(rows)))
+    counts = counts.orderBy("label").take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise Refused(f"a classifier can tell at most {MAX_LABELS} labels apart")
     return dict(counts)
@@ -25,8 +26,12 @@ def sample_per_label(rows: DataFrame, counts: Mapping, rows_per_label: int) -> D
     Rows are drawn by their hash, so the sample depends on neither order nor partitioning. ``counts`` lets a
     filter discard all but about twice the sample before anything is shuffled.
     """
-    cutoffs = {label: _DRAWS * min(2 * rows_per_label, count) // count for label, count in counts.items()}
+    drawn = 2 * rows_per_label + 20
+    cutoffs = {label: _DRAWS * min(drawn, count) // count for label, count in counts.items()}
     cutoff = F.create_map(*(F.lit(part) for entry in cutoffs.items() for part in entry))[F.col("label")]
-    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    draw = F.row_number().over(Window.partitionBy("label").orderBy(lot)) - 1
-    return rows.where(lot < cutoff).distinct().withColumn("draw", draw).where(F.col("draw") < rows_per_label)
+    draw = F.row_number().over(Window.partitionBy("label").orderBy(_lot(rows))) - 1
+    return rows.where(_lot(rows) < cutoff).distinct().withColumn("draw", draw).where(F.col("draw") < rows_per_label)
+
+
+def _lot(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))

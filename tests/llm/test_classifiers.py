@@ -110,3 +110,8 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
     sample = bag(sample_per_label(rows, label_counts(rows), 100))
     assert bag((label,) for _, label, _ in sample) == {("rare",): 7, ("common",): 100}
     assert sample == bag(sample_per_label(rows.repartition(3), label_counts(rows), 100))
+
+
+def test_a_large_group_of_copies_does_not_crowd_other_rows_out_of_the_sample(spark):
+    rows = spark.range(200_000).selectExpr("least(id, 5) AS text", "'only' AS label")
+    assert sample_per_label(rows, label_counts(rows), 10).count() == 6
