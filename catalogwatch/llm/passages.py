@@ -66,6 +66,15 @@ class _Runs(NamedTuple):
     stops: np.ndarray
 
 
+class _Passage(NamedTuple):
+    doc_order: int
+    doc_variant: int
+    start: int
+    stop: int
+    route: int
+    text: bytes | None
+
+
 def with_repeated_spans(docs: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
     """``doc_id``, the UTF-8 ``text``, and the byte ranges ``spans`` of its repeats, sorted but overlapping."""
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
@@ -219,7 +228,10 @@ def _route(tallies: pa.Table) -> pa.Table:
 
 
 def _cut(block: pa.Table, routed: pa.Table, windows: Windows) -> pa.Table:
-    """Cut the windows of routed anchors out of a block. A passage seen earlier in the block gets no text."""
+    """Cut the windows of routed anchors out of a block.
+
+    A passage seen earlier in the block gets no text, and such passages make one row where they overlap.
+    """
     if not len(routed):
         return _PASSAGE_SCHEMA.empty_table()
     block = _in_corpus_order(block)
@@ -235,9 +247,13 @@ def _cut(block: pa.Table, routed: pa.Table, windows: Windows) -> pa.Table:
             begin, end = int(tokens.starts[window]), int(tokens.stops[last_token])
             text = texts.data[begin:end].tobytes()
             place = len(rows) if windows.within_document else order
-            is_first = first_seen.setdefault(text, place) == place
-            shift = start - offset
-            rows.append((order, variant, begin + shift, end + shift, route, text if is_first else None))
+            passage = _Passage(order, variant, begin + start - offset, end + start - offset, route, text)
+            if first_seen.setdefault(text, place) == place:
+                rows.append(passage)
+            elif rows[-1].text is None and rows[-1][:2] == passage[:2] and rows[-1].stop >= passage.start:
+                rows[-1] = rows[-1]._replace(stop=passage.stop)
+            else:
+                rows.append(passage._replace(text=None))
     return pa.table(list(zip(*rows)), schema=_PASSAGE_SCHEMA)
 
 
