@@ -131,9 +131,13 @@ def _group_count(frame: DataFrame, total: int | None, per_group: int) -> int:
 def _shared_passages(texts: DataFrame, windows: Windows, block_bytes: int) -> DataFrame:
     """The passages whose anchors occur more than once, with their routes.
 
-    Each block reports an anchor only once, so even the most frequent one is small in the shuffle.
+    Each block reports an anchor only once, so even the most frequent one is small in the shuffle. A block drops
+    its repeated rows itself, unless one of them is repeated so often that it would overfill the block.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    sizes = texts.groupBy(*_PLACE, F.octet_length("text").alias("size")).count()
+    total, most_repeated = sizes.selectExpr("sum(size)", "nvl(max(size * (count - 1)), 0)").first()
+    if most_repeated > block_bytes:
+        texts = texts.distinct()
     n_blocks, n_buckets = _group_count(texts, total, block_bytes), _group_count(texts, total, 4 * block_bytes)
     long_enough = texts.where(F.octet_length("text") >= windows.length)
     blocks = long_enough.withColumn("block", F.pmod(F.xxhash64(*_PLACE), F.lit(n_blocks))).groupBy("block")

@@ -17,7 +17,8 @@ LABELS = "doc_id long, quality int"
 
 
 def applied(spark, classify, texts: list) -> list:
-    return [row[0] for row in spark.createDataFrame(zip(texts), "text string").select(classify(F.col("text"))).collect()]
+    results = spark.createDataFrame(zip(texts), "text string").select(classify(F.col("text")))
+    return [row[0] for row in results.collect()]
 
 
 def shouted(rng: random.Random, n_words: int) -> str:

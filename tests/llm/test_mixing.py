@@ -15,7 +15,7 @@ BLOCK_WORDS = 50
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    """Sources of 12,000, 300, 4,000, 0 and 3,700 words, with a very long text, repeated rows and texts without words."""
+    """Sources of 12,000, 300, 4,000, 0 and 3,700 words, with a long text, repeated rows and empty texts."""
     rng = random.Random(0)
     sizes = {"Z": [40] * 100 + [8000], "a": [100] * 3, "b": [25] * 160, "é": [0], None: [35] * 100}
     texts = [(prose(rng, size), source) for source, own in sizes.items() for size in own] + [(None, "a"), (" ", "b")]
@@ -45,7 +45,8 @@ def test_each_source_gives_its_target_and_the_excess_is_shared_again(mix, docs):
     targets = {"Z": 16_050, "a": 600, "b": 8000, "é": 0, None: 5350}
     assert {row.source: row.target for row in rows} == pytest.approx(targets) and dict(taken) == targets
     assert all(0 <= row.taken <= 2 * row.size for row in rows)
-    assert bag((row.doc_id, row.size) for row in rows) == bag((d.doc_id, len((d.text or "").split())) for d in docs.collect())
+    sizes = [(row.doc_id, len((row.text or "").split())) for row in docs.collect()]
+    assert bag((row.doc_id, row.size) for row in rows) == bag(sizes)
 
 
 def test_slots_hold_full_blocks_of_one_source(pieces):

@@ -58,7 +58,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
 
 def test_odd_rows_and_chains_of_edits(spark):
     rng = random.Random(3)
-    words, texts = prose(rng, 400).split(), [None, "", " \t", "One", "one", "a b", "A\x0bB", "É", "é", prose(rng, 30_000)]
+    words = prose(rng, 400).split()
+    texts = [None, "", " \t", "One", "one", "a b", "A\x0bB", "É", "é", prose(rng, 30_000)]
     for _ in range(60):
         words[rng.randrange(400)] = "edit"
         texts.append(" ".join(words))
