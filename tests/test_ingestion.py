@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
+from catalogwatch.sources.schemas import PRICES
 from tests.shop import fetch
 from tests.support import records, tuples
 
@@ -88,15 +89,15 @@ def with_damaged_data(path) -> None:
 
 def test_every_file_is_imported_or_reported(store, tmp_path):
     folder = tmp_path / "año [2025]"
-    cards = pa.table({"title": ["Añil", ""], "price_raw": ["400,00 $ 299,50 $", ""], "brand": pa.nulls(2), "pid": [7, 7]})
+    cards = {"title": ["Añil", ""], "price_raw": ["400,00 $ 299,50 $", ""], "brand": pa.nulls(2), "pid": [7, 7]}
     save(folder / "empty_snapshot_20250106_000000.parquet", b"")
     save(folder / "notes.txt", b"no table")
     for name in ("a%2Fb+{c}*_snapshot_20250106_000000", "x_snapshot_20250106_000000 (1)", "y_snapshot_20250106_000000"):
-        pq.write_table(cards, folder / f"{name}.parquet")
+        pq.write_table(pa.table(cards), folder / f"{name}.parquet")
     with_damaged_data(folder / "y_snapshot_20250106_000000.parquet")
 
     history = import_legacy_files(str(folder), store)
-    assert tuples(history, "prefix", "layout", "pos", "product_id", "name", "list_price", "sale_price", "discount_pct") == [
+    assert tuples(history, "prefix", "layout", "pos", "product_id", "name", *PRICES) == [
         ("a/b+{c}*", "raw", 0, "7", "Añil", 400.0, 299.5, 25.12),
         ("a/b+{c}*", "raw", 1, "7", None, None, None, None),
     ]
@@ -104,10 +105,10 @@ def test_every_file_is_imported_or_reported(store, tmp_path):
     assert [path.rpartition("/")[2][:3] for (path,) in reported] == ["emp", "not", "x_s", "y_s"]
 
 
-def test_a_damaged_file_in_a_history_folder_affects_itself_and_its_successor_until_it_is_mended(store, tmp_path, caplog):
+def test_a_damaged_history_file_affects_itself_and_its_successor_until_it_is_mended(store, tmp_path, caplog):
     def write(number: int):
         path = tmp_path / f"history/2025-01/shop_snapshot_2025010{number}_000000.parquet"
-        rows = {"product_id": ["a", f"b{number}"], "sale_price": [float(number), 1.0], "page_idx": [0, 0], "pos": [0, 1]}
+        rows = {"product_id": ["a", f"b{number}"], "sale_price": [number, 1.0], "page_idx": [0, 0], "pos": [0, 1]}
         pq.write_table(pa.table(rows), path)
         return path
 

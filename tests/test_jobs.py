@@ -252,8 +252,8 @@ def test_only_pages_of_unpublished_runs_below_their_cap_are_parsed(spark, store)
 
 def test_new_addresses_get_listings_of_their_own_once_and_can_then_be_run(spark, store, tmp_path):
     tables = shop(spark, "offset")
-    asked = {"site": "shop.example", "preset": ["moda", "nada"], "search": ["polo", "ñu"], "url": ["ftp://x", "https://"]}
-    plan = register_urls(tables, store, **asked)
+    asked = {"site": "shop.example", "preset": ["moda", "nada"], "search": ["polo", "ñu"]}
+    plan = register_urls(tables, store, url=["ftp://x", "https://"], **asked)
     assert tuples(plan.groupBy("slug", "runner", "is_new").count()) == [
         ("buscar", "jsonfirst", True, 20), ("moda", "offset", False, 5)
     ]
@@ -265,7 +265,7 @@ def test_new_addresses_get_listings_of_their_own_once_and_can_then_be_run(spark,
     assert tuples(store.read("request_reviews"), "unknown_presets") == [(["nada"],)]
 
     first = tuples(store.read("listings"), "prefix", "base_url")
-    register_urls(tables, store, **asked | {"url": ["HTTP://Other.example/buscar?q=polo"]})
+    register_urls(tables, store, url=["HTTP://Other.example/buscar?q=polo"], **asked)
     listings = tuples(store.read("listings"), "prefix", "base_url")
     assert set(first) < set(listings) and len(dict(listings)) == len(listings) == 3
 
