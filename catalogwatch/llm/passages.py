@@ -155,7 +155,7 @@ def _shared_passages(texts: DataFrame, windows: Windows, block_bytes: int) -> Da
 def _without_copied_text(passages: DataFrame, windows: Windows) -> DataFrame:
     """Null the text of every passage that also occurs earlier.
 
-    The blocks have done so among their own passages, so a text comes from each block at most once here.
+    The blocks have done so among their own passages, so a text comes from at most one document of each.
     """
     spread = F.when(F.col("text").isNull(), F.xxhash64(*_PLACE)).otherwise(F.xxhash64("text"))
     equals = Window.partitionBy(spread, "text").orderBy(*(_PLACE if windows.within_document else ["doc_order"]))
