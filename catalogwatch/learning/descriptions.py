@@ -124,12 +124,14 @@ def learn_prices(products: DataFrame, model_path: str, n_features: int = PRICE_F
     training = products.where("regular_price IS NOT NULL AND NOT held_out").select(
         _terms("brand", "category").alias("terms"), F.log("regular_price").alias("label")
     )
-    size, median = training.selectExpr("count(*)", "percentile_approx(label, 0.5)").first()
+    size, median, spread = training.selectExpr("count(*)", "percentile_approx(label, 0.5)", "stddev_pop(label)").first()
     if not size:
         return Outcome(products.selectExpr("*", "double(NULL) AS predicted_price"), {})
 
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features)
-    ridge = LinearRegression(regParam=PRICE_SHRINKAGE / size, standardization=False, solver="l-bfgs", maxIter=25)
+    # Spark divides the penalty by the spread of the labels.
+    penalty = PRICE_SHRINKAGE * spread / size
+    ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=25)
     PipelineModel([hashing, ridge.fit(hashing.transform(training))]).save(model_path)
 
     scored = predict_prices(products, model_path)
