@@ -34,7 +34,9 @@ def _parse(text: Column, members: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"value struct<{members}>, complete boolean", _STRICT)
-    return F.when(F.size(F.json_object_keys(wrapped)) == 2, parsed)
+    # Most payloads close nothing before their end, which spares them the count.
+    is_plain = text.startswith("{") & ~F.rtrim(text, F.lit("}")).contains("}")
+    return F.when(is_plain | (F.size(F.json_object_keys(wrapped)) == 2), parsed)
 
 
 def _whole_value(text: Column, members: str) -> Column:
