@@ -72,7 +72,7 @@ class Store:
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current rows, newest first."""
         found, commits = [], self._settled_commits()
-        if self._files.exists(f"{self.root}/{name}"):
+        if self._files.exists(f"{self.root}/{name}/{_LAYOUT_FILE}"):
             return [f"{self.root}/{name}"]
         for commit in reversed(commits):
             folder = f"{self.root}/{commit}/table={name}"
@@ -163,6 +163,8 @@ class Store:
         self._files.rename(new, place)
 
     def _stage(self, table: Table, frame: DataFrame, staging: str) -> None:
+        if table.in_place and self._files.exists(f"{self.root}/{table.name}") and not self.has(table.name):
+            raise Refused(f"{self.root}/{table.name} exists, and is not a table of this store")
         folder = f"{staging}/{_WAITING}/{table.name}" if table.in_place else f"{staging}/table={table.name}"
         if table.as_csv:
             write_csv(frame, folder, table.partition_by)

@@ -78,6 +78,13 @@ def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
         store.read(LOG.name)
 
 
+def test_a_folder_that_the_store_did_not_make_is_never_replaced(spark, store):
+    Path(store.root, "mine").mkdir(parents=True)
+    with pytest.raises(Refused):
+        store.publish({Table("mine", in_place=True): spark.range(3)}, "first")
+    assert store.labels() == []
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     nothing = spark.createDataFrame([], "k string, v int")
     for label in ("first", "second"):
