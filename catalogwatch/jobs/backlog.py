@@ -11,14 +11,14 @@ from catalogwatch.jobs.reports import HISTORY, RUNS, Report
 from catalogwatch.jobs.selection import listings_of
 from catalogwatch.operators import diff
 from catalogwatch.operators.joins import lookup
-from catalogwatch.operators.pruning import on_days, runs_per_day
+from catalogwatch.operators.pruning import DatedRuns
 from catalogwatch.operators.snapshots import MAX_BROADCAST_RUNS, distinct_rows, rows_of_runs
 from catalogwatch.plans.pages import Paging
 from catalogwatch.sources import schemas
 from catalogwatch.sources.schemas import PLACE, PRODUCT_COLUMNS, RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +89,8 @@ class Backlog:
             self._published = materialize(published, "published-runs")
             pending = pending.join(self._published, list(RUN), "left_anti")
         runs = pending.join(listings, "prefix").withColumn("is_due", F.lit(True) if due is None else due)
-        self.runs = materialize(runs, "runs")
-        self._runs_per_day = runs_per_day(self.runs)
+        self._dated = DatedRuns.of(runs)
+        self.runs = self._dated.runs
 
     def is_settled(self) -> bool:
         """Whether an earlier run of the job has left nothing to do."""
@@ -102,7 +102,7 @@ class Backlog:
 
     def on_its_days(self, rows: DataFrame) -> DataFrame:
         """Confine a scan to the days on which these runs began."""
-        return on_days(rows, list(self._runs_per_day))
+        return self._dated.confine(rows)
 
     def worth_parsing(self, fetches: DataFrame, capped: bool = True) -> DataFrame:
         """Leave out the fetches of other runs and, if ``capped``, of pages beyond ``max_pages``, without a shuffle.
@@ -110,7 +110,7 @@ class Backlog:
         Only the days of these runs are scanned. If they are too many to broadcast, that is all.
         """
         fetches = self.on_its_days(fetches)
-        if sum(self._runs_per_day.values()) > MAX_BROADCAST_RUNS:
+        if self._dated.size > MAX_BROADCAST_RUNS:
             return fetches
         runs = self.runs.selectExpr("prefix AS run_prefix", "stamp AS run_stamp", "max_pages")
         is_wanted = f"prefix = run_prefix AND stamp = run_stamp AND (NOT {capped} OR page_idx < max_pages)"
@@ -135,7 +135,6 @@ class Backlog:
         rows = materialize(built.unionByName(earlier_rows, allowMissingColumns=True), "snapshots")
 
         runs = self._paired_runs(timeline, rows, policy)
-        self._warn_of_trouble(runs)
         found = diff.compare_snapshots(
             rows, policy.compared(runs), policy.rule, PRODUCT_COLUMNS, self._options.null_keys, has_copies=False
         )
@@ -151,14 +150,14 @@ class Backlog:
         """
 
         def rows_of(history: DataFrame, run_state: str) -> DataFrame:
-            wanted = timeline.where(F.col("run_state") == run_state)
+            wanted = timeline._replace(runs=timeline.runs.where(F.col("run_state") == run_state))
             return rows_of_runs(history, wanted).selectExpr(*PLACE, *PRODUCT_COLUMNS)
 
         unreadable = self._tables.crawl_runs.where("run_state = 'unreadable'").select(*RUN)
         timeline, own = self._timeline(built, policy, unreadable), None
         while self._published is not None:
             own = materialize(rows_of(self._store.read(HISTORY.name, skip_damaged=True), "published"), "previous")
-            expected = self._published.join(timeline.where("run_state = 'published'"), list(RUN), "left_semi")
+            expected = self._published.join(timeline.runs.where("run_state = 'published'"), list(RUN), "left_semi")
             damaged = expected.where("n_rows > 0").join(diff.snapshot_sizes(own), [*RUN, "n_rows"], "left_anti")
             if not (n_damaged := damaged.count()):
                 break
@@ -166,10 +165,10 @@ class Backlog:
             unreadable = unreadable.unionByName(damaged.select(*RUN))
             timeline = self._timeline(built, policy, unreadable)
         rows = rows_of(self._tables.snapshot_rows, "stored")
-        return timeline, distinct_rows(rows if own is None else rows.unionByName(own), *PRODUCT_COLUMNS)
+        return timeline.runs, distinct_rows(rows if own is None else rows.unionByName(own), *PRODUCT_COLUMNS)
 
-    def _timeline(self, built: DataFrame, policy: Policy, unreadable: DataFrame) -> DataFrame:
-        """The built runs and the other runs that directly precede one, each with its ``run_state``."""
+    def _timeline(self, built: DataFrame, policy: Policy, unreadable: DataFrame) -> DatedRuns:
+        """The built runs and the others that directly precede one, with their ``run_state``; dated by the others."""
         earlier, is_usable = self._tables.crawl_runs.where("run_state != 'pending'"), "NOT aborted"
         if self._options.skip_empty_previous:
             filled = self._tables.snapshot_rows.select(*RUN).distinct()
@@ -184,7 +183,7 @@ class Backlog:
         runs = earlier.unionByName(built.select(*RUN, "run_state"))
         next_state = F.lead("run_state").over(Window.partitionBy("prefix").orderBy("stamp"))
         needed = runs.withColumn("next_state", next_state).where("'pending' IN (run_state, next_state)")
-        return materialize(needed.drop("next_state"), "timeline")
+        return DatedRuns.of(needed.drop("next_state"), counted="run_state != 'pending'")
 
     def _paired_runs(self, timeline: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
         """The due runs, each with its size, its predecessor and the key to compare by."""
@@ -205,11 +204,11 @@ class Backlog:
                 "nvl(n_rows, 0) AS n_rows",
             )
         )
-        return materialize(runs, "pairs")
-
-    def _warn_of_trouble(self, runs: DataFrame) -> None:
-        n_unreadable, n_aborted = runs.selectExpr("count_if(prev_state = 'unreadable')", "count_if(aborted)").first()
-        if n_unreadable:
-            log.warning("%d runs follow an unreadable snapshot and count as first runs", n_unreadable)
-        if n_aborted:
-            log.warning("%d runs were aborted, and only their summaries are written", n_aborted)
+        runs, trouble = materialize_measuring(
+            runs, "pairs", unreadable="count_if(prev_state = 'unreadable')", aborted="count_if(aborted)"
+        )
+        if trouble["unreadable"]:
+            log.warning("%d runs follow an unreadable snapshot and count as first runs", trouble["unreadable"])
+        if trouble["aborted"]:
+            log.warning("%d runs were aborted, and only their summaries are written", trouble["aborted"])
+        return runs

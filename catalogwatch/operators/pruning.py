@@ -3,31 +3,45 @@
 Each is derived from the rows that are looked for, so it never excludes a match, however old.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.functions.times import day_of
-
-MAX_VALUES_IN_FILTER = 1000
-
-
-def runs_per_day(runs: DataFrame) -> dict:
-    """How many ``runs`` began on each day, in the order of the days."""
-    return dict(sorted(runs.groupBy(day_of("stamp")).count().collect()))
-
-
-def on_days(rows: DataFrame, days: list) -> DataFrame:
-    """The rows whose ``stamp`` lies on one of the sorted days, as ranges and as folders by ``snapshot_month``."""
-    ranges = []
-    for _, consecutive in groupby(enumerate(days), lambda numbered: numbered[1] - timedelta(numbered[0])):
-        own = [day for _, day in consecutive]
-        ranges.append(f"stamp >= TIMESTAMP_NTZ '{own[0]}' AND stamp <= TIMESTAMP_NTZ '{own[-1]} 23:59:59.999999'")
-    if "snapshot_month" in rows.columns:
-        rows = rows.where(F.col("snapshot_month").isin(sorted({day.isoformat()[:7] for day in days})))
-    return rows.where(" OR ".join(ranges) or "false")
+from catalogwatch.sources.workspace import materialize_measuring
+
+MAX_VALUES_IN_FILTER = 256
+
+
+class DatedRuns(NamedTuple):
+    """Materialized ``runs``, their number, and the sorted ``days`` on which they began."""
+
+    runs: DataFrame
+    size: int
+    days: list[date]
+
+    @classmethod
+    def of(cls, runs: DataFrame, counted: str = "true") -> "DatedRuns":
+        """Materialize runs. Size and days are those of the runs that meet the SQL condition ``counted``."""
+        runs, figures = materialize_measuring(
+            runs,
+            "runs",
+            size=f"count_if({counted})",
+            days=f"array_join(collect_set(if({counted}, string(date(stamp)), NULL)), ' ')",
+        )
+        return cls(runs, figures["size"], sorted(map(date.fromisoformat, figures["days"].split())))
+
+    def confine(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``stamp`` lies on one of the days, as ranges and as folders by ``snapshot_month``."""
+        ranges = []
+        for _, consecutive in groupby(enumerate(self.days), lambda numbered: numbered[1] - timedelta(numbered[0])):
+            own = [day for _, day in consecutive]
+            ranges.append(f"stamp >= TIMESTAMP_NTZ '{own[0]}' AND stamp <= TIMESTAMP_NTZ '{own[-1]} 23:59:59.999999'")
+        if "snapshot_month" in rows.columns:
+            rows = rows.where(F.col("snapshot_month").isin(sorted({day.isoformat()[:7] for day in self.days})))
+        return rows.where(" OR ".join(ranges) or "false")
 
 
 def near_values(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.products import product_key
 from catalogwatch.functions.text import has_text, normalize_label
+from catalogwatch.functions.times import day_of
 from catalogwatch.operators import joins
-from catalogwatch.operators.pruning import on_days, runs_per_day
+from catalogwatch.operators.pruning import DatedRuns
 from catalogwatch.sources.schemas import PLACE, RUN
-from catalogwatch.sources.workspace import is_small_input, materialize
+from catalogwatch.sources.workspace import is_small_input
 
 # A row's place in its snapshot as one number, ordered by page and then by position.
 PLACE_NUMBER = "shiftleft(bigint(page_idx), 32) + pos"
@@ -77,17 +78,18 @@ def latest_stamps(rows: DataFrame) -> DataFrame:
     return rows.groupBy("prefix").agg(F.max("stamp").alias("stamp"))
 
 
-def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of some materialized ``runs``, most of them recent, without reading the whole history.
+def rows_of_runs(rows: DataFrame, wanted: DatedRuns) -> DataFrame:
+    """The rows of the ``wanted`` runs, most of them recent, without reading the whole history.
 
     Only the days on which the runs began are scanned. Spark broadcasts few runs by itself. Of many, the oldest
     are broadcast as far as they fit; then only the rows from the days after those need a shuffle.
     """
-    runs, days = runs.select(*RUN), runs_per_day(runs)
-    rows = on_days(rows, list(days))
+    rows, runs = wanted.confine(rows), wanted.runs.select(*RUN)
     if is_small_input(runs, joins.BROADCAST_BYTES):
         return joins.lookup(rows, runs, RUN, "left_semi")
-    cutoff = next((day for day, total in zip(days, accumulate(days.values())) if total > MAX_BROADCAST_RUNS), None)
+    days = sorted(runs.groupBy(day_of("stamp")).count().collect())
+    totals = accumulate(count for _, count in days)
+    cutoff = next((day for (day, _), total in zip(days, totals) if total > MAX_BROADCAST_RUNS), None)
     is_old = F.expr(f"stamp < TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true")
     old = rows.where(is_old).join(F.broadcast(runs.where(is_old)), list(RUN), "left_semi")
     return old.unionByName(joins.lookup(rows.where(~is_old), runs, RUN, "left_semi"))
@@ -95,7 +97,7 @@ def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def on_display(rows: DataFrame) -> DataFrame:
     """The rows of each listing's newest snapshot, copies included."""
-    return rows_of_runs(rows, materialize(latest_stamps(rows), "latest-stamps"))
+    return rows_of_runs(rows, DatedRuns.of(latest_stamps(rows)))
 
 
 def with_site(rows: DataFrame, listings: DataFrame) -> DataFrame:

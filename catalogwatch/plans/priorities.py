@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from catalogwatch.functions.times import epoch_micros
 from catalogwatch.operators.ordering import with_preceding
+from catalogwatch.operators.pruning import DatedRuns
 from catalogwatch.operators.snapshots import rows_of_runs, with_site
 from catalogwatch.sources.schemas import RUN
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize
 
 _MICROS_PER_DAY = 86_400e6
 
@@ -28,11 +28,11 @@ def rank_by_expected_changes(summaries: DataFrame, tables: CrawlTables) -> DataF
             (F.sum(epoch_micros("stamp") - epoch_micros("prev_stamp")) / _MICROS_PER_DAY).alias("n_days"),
         )
     )
-    rates = materialize(with_site(rates, tables.listings), "change-rates")
+    rates = DatedRuns.of(with_site(rates, tables.listings))
     pages = rows_of_runs(tables.snapshot_rows, rates).groupBy(*RUN).agg(F.count_distinct("page_idx").alias("n_pages"))
     now = tables.crawl_runs.agg(F.max(epoch_micros("stamp"))).first()[0]
     expected = (
-        rates.join(pages, list(RUN))
+        rates.runs.join(pages, list(RUN))
         .withColumn("changes_per_day", F.col("n_differences") / F.col("n_days"))
         .withColumn("expected_changes", F.col("changes_per_day") * ((now - epoch_micros("stamp")) / _MICROS_PER_DAY))
     )

@@ -13,7 +13,8 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
 from catalogwatch.sources.filesystem import FileSystem
@@ -70,6 +71,13 @@ def materialize(frame: DataFrame, purpose: str = "table", reader: SparkSession |
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, purpose: str, **figures: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and some SQL aggregates over the rows, which are taken while they are written."""
+    observation = Observation()
+    observed = frame.observe(observation, *(F.expr(figure).alias(name) for name, figure in figures.items()))
+    return materialize(observed, purpose), observation.get
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where bytes understate the work, and Spark would merge them."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

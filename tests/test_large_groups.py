@@ -11,7 +11,7 @@ from catalogwatch.operators import joins, snapshots
 from catalogwatch.operators.components import connected_components
 from catalogwatch.operators.intervals import with_interval_minimum
 from catalogwatch.operators.ordering import exact_medians, with_preceding, with_streak
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.operators.pruning import DatedRuns
 from tests.support import assert_same_rows, frame, snapshot, spark_settings, tuples
 
 
@@ -115,7 +115,7 @@ def test_the_rows_of_runs_are_the_same_however_many_runs_are_broadcast(spark, mo
     rows = [row for prefix in "ab" for half in range(12) for row in snapshot(half / 2, {}, {}, prefix=prefix)]
     history = frame(spark, "snapshot_rows", rows)
     wanted = history.where("prefix = 'a' AND day(stamp) != 8 OR day(stamp) = 11")
-    picked = snapshots.rows_of_runs(history, materialize(wanted.select("prefix", "stamp").distinct()))
+    picked = snapshots.rows_of_runs(history, DatedRuns.of(wanted.select("prefix", "stamp").distinct()))
     assert tuples(picked) == tuples(wanted)
 
 

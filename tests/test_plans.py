@@ -12,7 +12,7 @@ from catalogwatch.history.monthly import filed_by_month
 from catalogwatch.jobs.reports import HISTORY, RUNS
 from catalogwatch.jobs.selection import select
 from catalogwatch.operators import attempts, diff, pagination, watchlists
-from catalogwatch.operators.pruning import near_values, not_before
+from catalogwatch.operators.pruning import DatedRuns, near_values, not_before
 from catalogwatch.operators.snapshots import rows_of_runs
 from catalogwatch.sources.page_dumps import first_deliveries
 from catalogwatch.sources.tables import CrawlTables
@@ -103,7 +103,7 @@ def published(spark, store):
 def test_only_the_days_of_the_wanted_runs_are_scanned_however_old(spark, published, steps):
     runs = frame(spark, "crawl_runs", [{"prefix": "old", "stamp": day(-365)}, {"prefix": "shop", "stamp": day(1)}])
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        rows = rows_of_runs(published, materialize(runs))
+        rows = rows_of_runs(published, DatedRuns.of(runs))
         [scan] = (scan for scan in steps(rows, "Scan") if "snapshot_month" in scan)
     assert re.search(r"PartitionFilters: .*snapshot_month.* IN \(2024-01,2025-01\)", scan)
     assert re.findall(r"GreaterThanOrEqual\(stamp,([0-9-]+)", scan) == ["2024-01-07", "2025-01-07"]
