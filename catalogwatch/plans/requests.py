@@ -17,17 +17,6 @@ from catalogwatch.sources.schemas import CRAWL_REQUESTS, conform
 ORIGINS = ("file", "inline", "preset", "search")
 
 
-def read_url_files(spark: SparkSession, path: str, site: str) -> DataFrame:
-    """Turn each text file below ``path``, one URL per line, into a crawl request for ``site``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("request_id"),
-        F.lit(site).alias("site"),
-        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS requested_at"),
-        F.col("value").alias("urls_file"),
-    )
-    return conform(files, CRAWL_REQUESTS)
-
-
 def manual_request(
     spark: SparkSession,
     site: str | None,

@@ -12,7 +12,7 @@ from catalogwatch.jobs.offset import run_all_categories, run_brand_alerts, run_c
 from catalogwatch.jobs.planning import collect_urls, discover_links, plan_resumption, register_urls, with_registered
 from catalogwatch.jobs.raw import run_raw_listings
 from catalogwatch.jobs.search import run_search_catalog
-from catalogwatch.plans.requests import read_url_files
+from catalogwatch.plans.requests import manual_request
 from catalogwatch.sources import schemas
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
@@ -303,7 +303,7 @@ def test_unknown_presets_are_reported_and_empty_requests_refused(spark, store):
 
 def test_a_file_of_urls_is_a_request(spark, store, tmp_path):
     (tmp_path / "urls.txt").write_text("# ofertas\r\n https://s/b \r\n\r\nhttps://s/a\nhttps://s/b")
-    requests = read_url_files(spark, str(tmp_path / "urls.txt"), "s")
+    requests = manual_request(spark, "s", str(tmp_path / "urls.txt"), [], [], [])
     urls = collect_urls(CrawlTables(spark, crawl_requests=requests, listings=shop(spark, "dom").listings), store)
     assert tuples(urls, "url_no", "url", "origin") == [(1, "https://s/b", "file"), (2, "https://s/a", "file")]
 

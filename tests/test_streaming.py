@@ -229,3 +229,15 @@ def test_a_replay_delivers_all_rows_in_order_of_arrival(spark):
     )
     assert batches == [[(day(3 * batch + number),) for number in range(3)] for batch in range(3)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_replay_starts_its_stream_without_touching_the_callers_session(spark):
+    seen = {}
+
+    def job(stream):
+        for name, session in (("caller", spark), ("stream", stream.sparkSession)):
+            seen[name] = tuple(map(session.conf.get, ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")))
+        return stream.writeStream.foreachBatch(lambda batch, _: None)
+
+    replay(job, Recording(frame(spark, "snapshot_rows", price(0, 1.0)), "loaded_at"), batches=1)
+    assert seen == {"caller": ("8", "America/Los_Angeles"), "stream": ("2", "America/Los_Angeles")}
