@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings, found exactly by a pigeonhole join over subspaces."""
+"""Near-duplicate embeddings, found exactly by a pigeonhole join over subspaces.
+
+A vector is copied to several cells of every block, so the range joins see only its *point*, of one byte per
+coordinate. They name the vectors that may have a partner in a cell, and only those are shuffled whole to be verified.
+"""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -6,10 +10,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogwatch.llm.arrays import Forest, packed, unpacked
+from catalogwatch.llm.arrays import Forest, Texts, packed, unpacked
 from catalogwatch.llm.groups import with_group_minimum
 from catalogwatch.llm.subspaces import Subspaces
 from catalogwatch.operators.joins import lookup
@@ -18,6 +22,9 @@ from catalogwatch.sources.workspace import materialize
 CELL_ROWS = 16384
 _TILE_CELLS = 3
 _CELL = ["dims", "block", "cell"]
+# Two tiles of a cell that are joined in one task, and a vector's place in that meeting.
+_MEETING = [*_CELL, "low", "high"]
+_SEAT = [*_MEETING, "node", "tile", "at_home"]
 
 
 def embedding_groups(
@@ -27,7 +34,7 @@ def embedding_groups(
 
     Equal vectors are joined as one. Each block of ``block_dims`` rotated coordinates is range-joined on a grid
     with up to ``cell_rows`` vectors per cell (:mod:`catalogwatch.llm.subspaces`); a crowded cell is cut into tiles.
-    Tasks return counts and a forest, never pairs. Neither parameter changes the result.
+    Tasks return vectors, counts and a forest, never pairs. Neither parameter changes the result.
 
     Returns one row per input row: ``vec_id``, the number of other rows linked with it as ``n_links``, the least id
     of its group as ``component_id``, and ``kept`` if that is its own. Repeated rows are linked with each other.
@@ -37,18 +44,20 @@ def embedding_groups(
     stored_type = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     embedding = F.col("embedding").cast(stored_type)
     usable = F.forall(embedding, lambda value: F.abs(value) < float("inf")) & F.exists(embedding, lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, embedding).alias("embedding"))
-    distinct = rows.where("embedding IS NOT NULL").groupBy("embedding").agg(F.count("*").alias("copies"))
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
+    distinct = rows.where(usable).groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = distinct.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")})
 
     subspaces = partial(Subspaces, block_dims=block_dims, min_cosine=min_cosine)
     cell_bits = (max(vectors.count() - 1, 0) // cell_rows).bit_length()
-    points = materialize(_placed(distinct, subspaces, cell_bits), "points")
-    links = materialize(_joined(_tiles(points, _TILE_CELLS * cell_rows), subspaces), "links")
+    points = materialize(_placed(distinct, subspaces, cell_bits).withColumn("digest", _digest()), "points")
+    seats = materialize(_screened(_tiles(points, _TILE_CELLS * cell_rows), subspaces), "candidates")
+    candidates = lookup(points.select("node", "copies", "embedding", "point"), seats, "node")
+    links = materialize(_verified(candidates, subspaces), "links")
 
     nodes = lookup(points, links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-    nodes = nodes.selectExpr("embedding", "node", "copies - 1 + coalesce(n_links, 0) AS n_links")
-    rows = lookup(rows, nodes, "embedding", "left").drop("embedding")
+    nodes = nodes.selectExpr("digest", "node", "copies - 1 + coalesce(n_links, 0) AS n_links")
+    rows = lookup(rows.select("vec_id", _digest().alias("digest")), nodes, "digest", "left").drop("digest")
     return with_group_minimum(rows, "node", links.select("node", "root"), F.col("vec_id")).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
@@ -57,6 +66,12 @@ def embedding_groups(
     )
 
 
+def _digest() -> Column:
+    """What stands for ``embedding`` in a join: 128 bits of hash, and its length, as hashing skips null components."""
+    halves = (F.xxhash64(F.lit(seed), "embedding").alias(f"half{seed}") for seed in range(2))
+    return F.struct(*halves, F.array_size("embedding").alias("dims"))
+
+
 def _placed(distinct: DataFrame, subspaces: Callable[[int], Subspaces], cell_bits: int) -> DataFrame:
     """Add each vector's rotated ``point`` and, in parallel lists, the cells in which it is joined."""
 
@@ -80,9 +95,7 @@ def _placed(distinct: DataFrame, subspaces: Callable[[int], Subspaces], cell_bit
 
 def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
     """Deal each cell's members into tiles, and copy them so that any two tiles meet in one task."""
-    members = points.select(
-        "node", "copies", "embedding", "point", "dims", F.inline(F.arrays_zip("block", "cell", "at_home"))
-    )
+    members = points.select("node", "point", "dims", F.inline(F.arrays_zip("block", "cell", "at_home")))
     sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
     return (
         lookup(members, materialize(sizes, "cells"), _CELL)
@@ -91,27 +104,47 @@ def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _joined(tiles: DataFrame, subspaces: Callable[[int], Subspaces]) -> DataFrame:
-    """For each linked ``node`` of each task, the rows linked with it there and the ``root`` of its local group."""
+def _meeting(members: pa.Table) -> tuple[np.ndarray, int, list[list[np.ndarray]]]:
+    """A meeting's points, its block, and the sets of rows to join: one with itself, or two with each other."""
+    block, low, high = (members[name][0].as_py() for name in ("block", "low", "high"))
+    points = Texts.of(members["point"]).data.view(np.int8).reshape(len(members), -1)
+    at_home, in_low = members["at_home"].to_numpy(), members["tile"].to_numpy() == low
+    if low == high:
+        joins = [(at_home,), (at_home, ~at_home)]
+    else:
+        joins = [(in_low & at_home, ~in_low), (in_low & ~at_home, ~in_low & at_home)]
+    return points, block, [list(map(np.flatnonzero, sides)) for sides in joins]
+
+
+def _screened(tiles: DataFrame, subspaces: Callable[[int], Subspaces]) -> DataFrame:
+    """The seats of the vectors whose points allow them a link in that meeting, each once."""
+
+    def screen(members: pa.Table) -> pa.Table:
+        points, block, joins = _meeting(members)
+        space, has_candidate = subspaces(points.shape[1]), np.zeros(len(points), bool)
+        for sides in joins:
+            for rows, columns, _ in space.candidates(points, block, *sides):
+                has_candidate[rows] = has_candidate[columns] = True
+        return members.select(_SEAT).filter(has_candidate)
+
+    return tiles.groupBy(*_MEETING).applyInArrow(screen, tiles.select(*_SEAT).schema.toNullable())
+
+
+def _verified(candidates: DataFrame, subspaces: Callable[[int], Subspaces]) -> DataFrame:
+    """For each linked ``node`` of each meeting, the rows linked with it there and the ``root`` of its local group."""
 
-    def join(members: pa.Table) -> pa.Table:
+    def verify(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        dims, block, low, high = (members[name][0].as_py() for name in ("dims", "block", "low", "high"))
-        nodes, copies, at_home = (members[name].to_numpy() for name in ("node", "copies", "at_home"))
-        points = np.frombuffer(b"".join(members["point"].to_pylist()), np.int16).reshape(-1, dims)
-        vectors, in_low = unpacked(members, "embedding").reshape(-1, dims), members["tile"].to_numpy() == low
-        if low == high:
-            meetings = [(at_home,), (at_home, ~at_home)]
-        else:
-            meetings = [(in_low & at_home, ~in_low), (in_low & ~at_home, ~in_low & at_home)]
-
-        space, forest, n_links = subspaces(dims), Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for sides in meetings:
-            for rows, columns, linked in space.links(points, vectors, block, *map(np.flatnonzero, sides)):
+        points, block, joins = _meeting(members)
+        nodes, copies = (members[name].to_numpy() for name in ("node", "copies"))
+        vectors = unpacked(members, "embedding").reshape(points.shape)
+        space, forest, n_links = subspaces(points.shape[1]), Forest(len(nodes)), np.zeros(len(nodes), np.int64)
+        for sides in joins:
+            for rows, columns, linked in space.links(points, vectors, block, *sides):
                 n_links[rows] += linked @ copies[columns]
                 n_links[columns] += copies[rows] @ linked
                 row, column = np.nonzero(linked & (forest.roots[rows, None] != forest.roots[columns]))
                 forest.link(rows[row], columns[column])
         return pa.table({"node": nodes, "n_links": n_links, "root": nodes[forest.roots]}).filter(n_links > 0)
 
-    return tiles.groupBy(*_CELL, "low", "high").applyInArrow(join, "node long, n_links long, root long")
+    return candidates.groupBy(*_MEETING).applyInArrow(verify, "node long, n_links long, root long")

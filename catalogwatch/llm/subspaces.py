@@ -2,21 +2,25 @@
 
 Unit vectors with a cosine of at least ``c`` are within a squared distance of ``2 - 2c``. If their coordinates
 are split into blocks, then in at least one block they are within that block's proportional share of it. A random
-rotation first spreads every vector evenly over the blocks. Rotated coordinates are rounded to an integer grid,
-and the shares widened by the rounding error, so that all tasks agree exactly on which block finds a pair.
+rotation first spreads every vector evenly over the blocks. Rotated coordinates are rounded to one byte each,
+and the shares widened by the rounding error, so that no pair is lost and all tasks agree on which block finds it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
 
 from catalogwatch.llm.arrays import ranges
 
-# Products of coordinates on this grid are exact in single precision.
-_GRID = 1024
+# Grid steps in one standard deviation of a rotated coordinate, so that a byte reaches four of them.
+_DEVIATION = 32
 _ROWS_PER_STEP = 128
 
+# Some rows, some columns, and a boolean matrix of which go together: near copies may all be linked with each other.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
@@ -29,12 +33,12 @@ class Subspaces:
     def __init__(self, dims: int, block_dims: int, min_cosine: float):
         self._dims, self._min_cosine = dims, min_cosine
         self.blocks = np.array_split(np.arange(dims), -(-dims // block_dims))
-        per_axis = (_GRID * np.sqrt((2 - 2 * min_cosine) / dims) + 1) ** 2
-        self._budgets = [int(len(axes) * per_axis) + 1 for axes in self.blocks]
+        self._budget_per_axis = (_DEVIATION * np.sqrt(2 - 2 * min_cosine) + 1) ** 2
 
     def on_grid(self, vectors: np.ndarray) -> np.ndarray:
-        rotation, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((self._dims, self._dims)))
-        return np.rint(_GRID * unit_vectors(vectors) @ (rotation * np.sign(np.diag(triangle)))).astype(np.int16)
+        """The vectors' points. Clipping an outlying coordinate only ever brings two points closer."""
+        rotated = unit_vectors(vectors) @ _rotation(self._dims)
+        return np.rint(_DEVIATION * np.sqrt(self._dims) * rotated).clip(-127, 127).astype(np.int8)
 
     def cells(self, points: np.ndarray, block: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place points in the ``2 ** bits`` cells of a block: each point's row, a cell, and whether it lies in it.
@@ -42,9 +46,9 @@ class Subspaces:
         Besides its home, a point visits the cells with greater numbers that are within the block's budget. Any two
         points in range thus meet exactly once with one of them at home.
         """
-        axes, spread = self.blocks[block], NormalDist(0, _GRID / np.sqrt(self._dims))
+        axes, spread = self.blocks[block], NormalDist(0, _DEVIATION)
         rows, homes = np.arange(len(points)), np.zeros(len(points), np.int64)
-        cells, left = homes.copy(), np.full(len(points), float(self._budgets[block]))
+        cells, left = homes.copy(), np.full(len(points), float(self._budget(axes)))
         for place, axis in enumerate(axes[:bits]):
             n_slices = 2 ** len(range(place, bits, len(axes)))
             cuts = np.rint([spread.inv_cdf(cut / n_slices) for cut in range(1, n_slices)])
@@ -58,48 +62,87 @@ class Subspaces:
         at_home, wanted = cells == homes[rows], cells >= homes[rows]
         return rows[wanted], cells[wanted], at_home[wanted]
 
+    def candidates(
+        self, points: np.ndarray, block: int, left: np.ndarray, right: np.ndarray | None = None
+    ) -> Iterator[Pairs]:
+        """All of the :meth:`links`, and the few other pairs that their points alone cannot tell from links."""
+        axes = np.arange(self._dims)
+
+        def may_be_similar(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return self._in_range(points[rows], points[columns], axes)
+
+        return self._range_join(points, block, left, right, may_be_similar)
+
     def links(
         self, points: np.ndarray, vectors: np.ndarray, block: int, left: np.ndarray, right: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The similar pairs of ``left`` and ``right`` rows, or within ``left``, that no earlier block finds.
+    ) -> Iterator[Pairs]:
+        """The pairs of ``left`` and ``right`` rows, or within ``left``, that this block is the first to find.
 
-        They come as rows, columns and a boolean matrix, since near copies may all be linked with each other. The
-        range join sweeps along the block's last axis; what it finds is verified by cosine in double precision.
+        Each is verified by its cosine in double precision.
         """
-        sweep, reach = points[:, self.blocks[block][-1]].astype(np.int32), int(np.sqrt(self._budgets[block]))
+
+        def are_similar(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return unit_vectors(vectors[rows]) @ unit_vectors(vectors[columns]).T >= self._min_cosine
+
+        return self._range_join(points, block, left, right, are_similar)
+
+    def _range_join(
+        self,
+        points: np.ndarray,
+        block: int,
+        left: np.ndarray,
+        right: np.ndarray | None,
+        accepted: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> Iterator[Pairs]:
+        """Sweep along the block's last axis for the ``accepted`` pairs in its range and in no earlier block's."""
+        axes = self.blocks[block]
+        sweep, reach = points[:, axes[-1]].astype(np.int32), int(np.sqrt(self._budget(axes)))
         left = left[np.argsort(sweep[left])]
         others = left if right is None else right[np.argsort(sweep[right])]
-        targets, swept = self._as_targets(points[others], block), sweep[others]
+        probes, targets, swept = self._probes(points[left], axes), _targets(points[others], axes), sweep[others]
         for start in range(0, len(left), _ROWS_PER_STEP):
             rows = left[start : start + _ROWS_PER_STEP]
             low = start if right is None else np.searchsorted(swept, sweep[rows[0]] - reach)
             high = np.searchsorted(swept, sweep[rows[-1]] + reach, "right")
-            linked = self._in_range(points[rows], targets[low:high], block)
+            found = probes[start : start + _ROWS_PER_STEP] @ targets[low:high].T >= 0
             if right is None:
-                linked[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
-            rows, columns, linked = _trimmed(rows, others[low:high], linked)
-            linked &= unit_vectors(vectors[rows]) @ unit_vectors(vectors[columns]).T >= self._min_cosine
-            for earlier in range(block):
-                rows, columns, linked = _trimmed(rows, columns, linked)
+                found[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
+            rows, columns, found = _trimmed(rows, others[low:high], found)
+            rows, columns, found = _trimmed(rows, columns, found & accepted(rows, columns))
+            for earlier in self.blocks[:block]:
                 if not len(rows):
                     break
-                linked &= ~self._in_range(points[rows], self._as_targets(points[columns], earlier), earlier)
-            yield rows, columns, linked
-
-    def _as_targets(self, points: np.ndarray, block: int) -> np.ndarray:
-        """Rows ``(2y, -|y|²)``, whose product with ``(x, 1)`` is ``|x|² - |x - y|²``."""
-        part = points[:, self.blocks[block]].astype(np.float32)
-        return np.column_stack([2 * part, -np.square(part).sum(axis=1)])
-
-    def _in_range(self, points: np.ndarray, targets: np.ndarray, block: int) -> np.ndarray:
-        part = points[:, self.blocks[block]].astype(np.float32)
-        products = np.column_stack([part, np.ones(len(part), np.float32)]) @ targets.T
-        return products >= np.square(part).sum(axis=1, keepdims=True) - self._budgets[block]
-
-
-def _trimmed(rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Without the rows and columns that have no link."""
-    used_columns = np.flatnonzero(linked.any(axis=0))
-    linked = linked.take(used_columns, axis=1)
-    used_rows = linked.any(axis=1)
-    return rows[used_rows], columns[used_columns], linked[used_rows]
+                found &= ~self._in_range(points[rows], points[columns], earlier)
+                rows, columns, found = _trimmed(rows, columns, found)
+            yield rows, columns, found
+
+    def _budget(self, axes: np.ndarray) -> int:
+        return int(len(axes) * self._budget_per_axis) + 1
+
+    def _probes(self, points: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """Rows ``(x, budget - |x|², 1)``, whose product with one of the :func:`_targets` is ``budget - |x - y|²``."""
+        part = points[:, axes].astype(np.float32)
+        return np.column_stack([part, self._budget(axes) - np.square(part).sum(axis=1), np.ones_like(part[:, 0])])
+
+    def _in_range(self, points: np.ndarray, others: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        return self._probes(points, axes) @ _targets(others, axes).T >= 0
+
+
+@lru_cache(maxsize=4)
+def _rotation(dims: int) -> np.ndarray:
+    rotation, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dims, dims)))
+    return rotation * np.sign(np.diag(triangle))
+
+
+def _targets(points: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Rows ``(2y, 1, -|y|²)``. Products of such small integers are exact in single precision."""
+    part = points[:, axes].astype(np.float32)
+    return np.column_stack([2 * part, np.ones_like(part[:, 0]), -np.square(part).sum(axis=1)])
+
+
+def _trimmed(rows: np.ndarray, columns: np.ndarray, found: np.ndarray) -> Pairs:
+    """Without the rows and columns that are in no pair."""
+    used_columns = np.flatnonzero(found.any(axis=0))
+    found = found.take(used_columns, axis=1)
+    used_rows = found.any(axis=1)
+    return rows[used_rows], columns[used_columns], found[used_rows]

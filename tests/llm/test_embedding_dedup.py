@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from catalogwatch.llm.embedding_dedup import embedding_groups
-from catalogwatch.llm.subspaces import Subspaces
+from catalogwatch.llm.subspaces import Subspaces, unit_vectors
 from tests.llm.corpora import bag, frame, groups_of
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -58,3 +58,34 @@ def test_on_a_fine_grid_every_similar_pair_is_still_found_once():
                     found[np.ix_(rows, columns)] += linked
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert np.array_equal(found + found.T + np.eye(len(vectors)), units @ units.T >= 0.95)
+
+
+def candidate_counts(vectors: np.ndarray) -> np.ndarray:
+    """How many blocks name each pair of vectors as a candidate."""
+    space = Subspaces(vectors.shape[1], 8, 0.95)
+    points, found = space.on_grid(vectors), np.zeros((len(vectors),) * 2, int)
+    for block in range(len(space.blocks)):
+        for rows, columns, named in space.candidates(points, block, np.arange(len(vectors))):
+            found[np.ix_(rows, columns)] += named
+    return found + found.T
+
+
+@pytest.mark.parametrize("dims", [2, 64, 768])
+def test_rounding_and_clipping_lose_no_pair_on_the_threshold(dims):
+    rng, space = np.random.default_rng(dims), Subspaces(dims, 8, 0.95)
+    along_rotated_axes = space.on_grid(np.eye(dims)).T[:50].astype(float)
+    firsts = unit_vectors(np.vstack([rng.standard_normal((200, dims)), along_rotated_axes]))
+    aside = rng.standard_normal(firsts.shape)
+    aside = unit_vectors(aside - (aside * firsts).sum(axis=1, keepdims=True) * firsts)
+    found = candidate_counts(np.vstack([firsts, 0.95 * firsts + np.sqrt(1 - 0.95**2) * aside]))
+    assert (np.diagonal(found, len(firsts)) == 1).all()
+
+
+def test_unrelated_vectors_are_not_sent_to_be_verified():
+    assert not candidate_counts(np.random.default_rng(0).standard_normal((2000, 64))).any()
+
+
+def test_a_vector_with_a_null_is_not_taken_for_the_one_without_it(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, None, 2.0]), (3, [1.0, 2.0])]
+    expected = [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False)]
+    assert bag(embedding_groups(frame(spark, rows, SCHEMA))) == bag(expected)
