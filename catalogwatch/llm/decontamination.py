@@ -6,9 +6,10 @@ question's and its answer's overlap with the passage. Documents are searched whe
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from catalogwatch.sources.workspace import materialize
 INDEX_BYTES = 4 << 20
 
 _TERM_WORDS = 3
+_ENTRY_TERMS = 32
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _LEAK = pa.schema(
     {
@@ -71,9 +73,8 @@ def find_leaks(
     leaks = [docs.sparkSession.createDataFrame(_LEAK.empty_table())]
     for index in range(n_indexes):
         indexed = items.where(F.pmod(F.xxhash64(*parts), F.lit(n_indexes)) == index).collect()
-        if indexed:
-            found = texts.mapInArrow(_Benchmark(indexed, rule).search, from_arrow_schema(_LEAK))
-            leaks.append(materialize(found, "leaks"))
+        if indexed and (benchmark := _Benchmark(indexed, rule)).has_terms():
+            leaks.append(materialize(texts.mapInArrow(benchmark.search, from_arrow_schema(_LEAK)), "leaks"))
     return reduce(DataFrame.unionByName, leaks)
 
 
@@ -103,6 +104,26 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> tuple[float | None, int]:
     return float(found.mean()), int((stops - starts + width - 1).max(initial=0))
 
 
+def _evidence(figures: tuple[float, float | None, float | None]) -> tuple[float, float, float]:
+    """Ranks passages by how much they hold of the question, then of the answer, then by their score."""
+    score, question, answer = figures
+    return question or 0, answer or 0, score
+
+
+def _entries(parts: Iterable[np.ndarray], run_words: int) -> list[np.ndarray]:
+    """The terms of an item as entries of the index, such that every run of ``run_words`` lies whole in one.
+
+    BM25 discounts the terms of a long entry, so a question that was indexed together with a long answer could be
+    quoted in full and still not be retrieved.
+    """
+    parts = [terms for part in parts if len(terms := gram_hashes(part, _TERM_WORDS))]
+    if 0 < sum(map(len, parts)) <= _ENTRY_TERMS:
+        return [np.concatenate(parts)]
+    shared = max(run_words - _TERM_WORDS, 0)
+    size = max(_ENTRY_TERMS, 2 * shared)
+    return [terms[at : at + size] for terms in parts for at in range(0, max(len(terms) - shared, 1), size - shared)]
+
+
 class _Benchmark:
     """The index of some items, with what is needed to verify them. It travels to the tasks."""
 
@@ -114,16 +135,21 @@ class _Benchmark:
         words = _words(pa.array([part for text in texts for part in text]))
         self._rule, self._ids = rule, [list(ids_by_text[text]) for text in texts]
         self._codes, self._bounds = words.codes, words.firsts
-        terms = ([gram_hashes(part, _TERM_WORDS) for part in self._parts(item)] for item in range(len(texts)))
-        self._index = Bm25Index(list(map(np.concatenate, terms)))
+        entries = [_entries(self._parts(item), rule.min_run) for item in range(len(texts))]
+        self._owners = np.repeat(np.arange(len(texts)), list(map(len, entries)))
+        self._index = Bm25Index(list(chain.from_iterable(entries))) if len(self._owners) else None
+
+    def has_terms(self) -> bool:
+        return self._index is not None
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "text"):
             best = {}
             for row, passage, terms in self._queries(_words(batch["text"])):
-                for item, score in self._index.search(terms, self._rule.min_score):
-                    if score > best.get((row, item), [0])[0] and (overlaps := self._verified(item, passage)):
-                        best[row, item] = (score, *overlaps)
+                for item, score in self._retrieved(terms).items():
+                    if overlaps := self._verified(item, passage):
+                        figures = (score, *overlaps)
+                        best[row, item] = max(best.get((row, item), figures), figures, key=_evidence)
             leaks = [(row, item_id, *figures) for (row, item), figures in best.items() for item_id in self._ids[item]]
             if leaks:
                 rows, *columns = zip(*leaks)
@@ -151,6 +177,11 @@ class _Benchmark:
         for query in np.flatnonzero(bounds[lasts] - bounds[firsts] >= self._rule.min_score - 1e-6):
             yield int(rows[query]), words.codes[starts[query] : stops[query]], terms[firsts[query] : lasts[query]]
 
+    def _retrieved(self, terms: np.ndarray) -> dict[int, float]:
+        """The items that reach the least score, each with that of its best entry."""
+        found = sorted(self._index.search(terms, self._rule.min_score), key=lambda hit: hit[1])
+        return {int(self._owners[entry]): score for entry, score in found}
+
     def _verified(self, item: int, passage: np.ndarray) -> tuple[float | None, float | None] | None:
         """The overlaps of question and answer, if the passage gives the item away."""
         shares, runs = zip(*(_overlap(part, passage) for part in self._parts(item)))

@@ -89,3 +89,22 @@ def test_the_query_flags_the_sample_documents_that_share_a_long_run_with_an_item
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     found = queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")
     assert bag(found) == bag((row.doc_id, bool(runs(row.text) & known)) for row in docs)
+
+
+def test_the_length_of_an_item_does_not_hide_a_leak(spark):
+    rng = random.Random(1)
+    question, solution = prose(rng, 8), prose(rng, 900, "north").split()
+    items = [(0, question, " ".join(solution)), *((number, prose(rng, 9, "south"), "a") for number in range(1, 100))]
+    excerpts = [question, *(" ".join(solution[start : start + 13]) for start in (*range(40), 887))]
+    docs = [(doc_id, f"{prose(rng, 20, 'east')} {excerpt}") for doc_id, excerpt in enumerate(excerpts)]
+    too_short = (-1, " ".join(solution[:12]))
+    leaks = find_leaks(frame(spark, [*docs, too_short]), frame(spark, items, ITEMS))
+    assert bag(leaks.select("doc_id", "item_id")) == bag((doc_id, 0) for doc_id, _ in docs)
+
+
+def test_the_passage_with_most_of_the_question_gives_the_figures(spark):
+    rng = random.Random(2)
+    question = prose(rng, 100, "south")
+    docs = frame(spark, [(shift, f"{prose(rng, shift)} {question}") for shift in range(150, 250, 10)])
+    leaks = find_leaks(docs, frame(spark, [(1, question, None)], ITEMS))
+    assert bag(leaks.select("question_overlap")) == {(1.0,): 10}
