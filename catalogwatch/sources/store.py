@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        # A commit never changes, so a stream that reads in every batch probes only the commits that are new.
+        self._is_committed = cache(self._files.exists)
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first: the record of which work is finished."""
@@ -76,9 +79,9 @@ class Store:
             return [f"{self.root}/{name}"]
         for commit in reversed(commits):
             folder = f"{self.root}/{commit}/table={name}"
-            if self._files.exists(folder):
+            if self._is_committed(folder):
                 found.append(folder)
-                if self._files.exists(f"{folder}/{_WHOLE_MARKER}"):
+                if self._is_committed(f"{folder}/{_WHOLE_MARKER}"):
                     break
         return found
 

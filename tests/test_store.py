@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from catalogwatch.errors import Refused
-from catalogwatch.sources.store import Table, scratch_store
+from catalogwatch.sources.filesystem import FileSystem
+from catalogwatch.sources.store import Store, Table, scratch_store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, shared_folder, spread, temporary_tables
 from tests.support import Stopped, tuples
@@ -45,6 +46,16 @@ def test_later_commits_append_upsert_or_replace(filled):
     assert filled.labels() == ["first", "second-try"]
 
 
+def test_a_reader_probes_only_the_commits_that_are_new_to_it(spark, filled, monkeypatch):
+    probed, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probed.append(path) or exists(files, path))
+    reader = Store(spark, filled.root)
+    filled.publish({LOG: reader.read(LOG.name)}, "third")
+    probed.clear()
+    assert tuples(reader.read(LOG.name)) == sorted(2 * CURRENT["log"])
+    assert {path.split("commit=")[1].split("/")[0] for path in probed if "commit=" in path} == {"00000003-third"}
+
+
 def test_compacting_keeps_the_rows_and_removes_no_file(filled):
     files = set(Path(filled.root).rglob("*.parquet"))
     filled.compact()
