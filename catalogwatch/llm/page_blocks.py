@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -35,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget
     """.split()
 )
+# Those that also turn up in the longer names of elements around an article, such as "layout-sidebar-right".
+_WRAPPER_WORDS = frozenset("ads comments share sidebar social widget".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -85,6 +89,13 @@ class Block(NamedTuple):
     box: int
 
 
+class _Role(Enum):
+    CONTENT = auto()
+    FURNITURE = auto()
+    # Named like furniture, in a way that the elements around an article may be too.
+    DOUBTFUL = auto()
+
+
 class _Open(NamedTuple):
     tag: str
     path: TagPath
@@ -95,33 +106,54 @@ class _Open(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, without those that the markup itself declares hidden or furniture."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
-    reader.end_block()
+    """The blocks of a page in order, without those that the markup itself declares hidden or furniture.
+
+    If doubtful names alone have cost the page its title, the elements around the title are read after all.
+    """
+    reader = _BlockReader(wrappers=set()).read(html)
+    if reader.around_title and not any(block.path.tag == "h1" for block in reader.blocks):
+        reader = _BlockReader(wrappers=reader.around_title).read(html)
     return reader.blocks
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], path: TagPath) -> bool:
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
+def _role(tag: str, attributes: dict[str, str], path: TagPath) -> _Role:
+    if tag in _UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return _Role.FURNITURE
+    if not attributes and tag not in _FURNITURE:
+        return _Role.CONTENT
     names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    signs = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | _FURNITURE & {tag}
-    # An article's own header holds its title.
-    return bool(signs - {"header"} if path.in_main else signs)
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
+    if path.in_main or words & _ARTICLE_WORDS:
+        # An article's own header holds its title.
+        signs.discard("header")
+    if not signs:
+        return _Role.CONTENT
+    return _Role.DOUBTFUL if signs <= _WRAPPER_WORDS and signs != words else _Role.FURNITURE
 
 
 class _BlockReader(HTMLParser):
-    """Tolerates unclosed and stray tags, and any depth of nesting."""
+    """Tolerates unclosed and stray tags, and any depth of nesting.
 
-    def __init__(self) -> None:
+    Doubtful elements are left out unless they start at one of the positions ``wrappers``. The positions of those
+    that hide a title are noted in ``around_title``.
+    """
+
+    def __init__(self, wrappers: set[tuple[int, int]]) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.around_title: set[tuple[int, int]] = set()
+        self._wrappers, self._doubtful_by_depth = wrappers, {}
         self._open, self._n_open = [_Open("", TagPath(), (0, 0), None)], Counter()
         self._box_numbers = count(1)
         self._pieces, self._linked = [], 0
 
+    def read(self, html: str) -> "_BlockReader":
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.close()
+        self.end_block()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -134,11 +166,16 @@ class _BlockReader(HTMLParser):
 
         _, path, boxes, excluded_by = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        if tag in _UNREAD or (attributes or tag in _FURNITURE) and _is_furniture(tag, attributes, path):
+        role = _role(tag, attributes, path)
+        if role is _Role.FURNITURE:
             excluded_by = tag
+        elif role is _Role.DOUBTFUL and self.getpos() not in self._wrappers:
+            excluded_by, self._doubtful_by_depth[len(self._open)] = tag, self.getpos()
         elif tag == "main" and excluded_by not in _UNREAD or (tag, excluded_by) == ("article", "form"):
             # Some sites wrap the whole page in a form or in an element named after its sidebar.
             excluded_by = None
+        if tag == "h1" and not self.around_title:
+            self.around_title.update(self._doubtful_by_depth.values())
         if tag in _BLOCKS:
             path = path.child(tag, attributes.get("class") or attributes.get("id", ""))
             boxes = boxes[1], next(self._box_numbers) if path.section is path else boxes[1]
@@ -156,6 +193,7 @@ class _BlockReader(HTMLParser):
             if closed in _BLOCKS:
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
+            self._doubtful_by_depth.pop(len(self._open), None)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].excluded_by:

@@ -35,6 +35,11 @@ PAGES = {
         <h3>Replies</h3>{f"<div class=e><p>Ana</p><p>{OTHER}</p></div>" * 30}</div><div class=f><p>{OTHER}</div>""",
     "boxes within the article": f"""<div class=a><div class=b><h1>Title</h1></div><div class=c><p>{ONE}</div>
         <div class=d><h2>Part two</h2><p>{TWO}<div><table><tr><td><div>salt</div><td>lime</table></div><p>{THREE}""",
+    "wrappers named after their furniture": f"""<div class="site-header"><h1>Site</h1></div>
+        <div class="layout-sidebar-right"><article class="post comments-open">{STORY}
+        <div class="share-box"><p>{OTHER}</p></div></article><div class="sidebar"><h1>More</h1><p>{OTHER}</div>""",
+    "a title in a named header": f"""<div class="page-header"><p>{OTHER}</p></div><div class=a>
+        <div class="entry-header"><h1>Title</h1></div><div class=b>{STORY.removeprefix("<h1>Title</h1>")}</div>""",
     "unnamed comments": f"<article>{STORY}</article><div class=x>{f'<div class=y><p>{OTHER}</p></div>' * 30}</div>",
 }
 
@@ -53,8 +58,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("</div><![if x]><![unknown[ ]]>plain text", "plain text"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{ONE}</nav><ul>{LINKS}</ul>", ""),
+        (f"<div class=sidebar><h1>More</h1><p>{ONE}</div><div class=cookie-box><h1>Cookies</h1><p>{TWO}</div>", ""),
     ],
-    ids=["references", "unread elements", "own header", "stray markup", "deep nesting", "no article"],
+    ids=["references", "unread elements", "own header", "stray markup", "deep nesting", "no article", "only boxes"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert extract(page) == text
