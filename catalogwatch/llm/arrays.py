@@ -1,5 +1,6 @@
 """Array routines for the work inside one task, on batches of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIXER = 0x9E3779B97F4A7C15
+_PORTION = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 class Texts(NamedTuple):
@@ -65,6 +67,15 @@ def word_tokens(texts: Texts, in_word: np.ndarray | None = None) -> Tokens:
     return Tokens(scramble(codes), starts, stops, np.searchsorted(starts, offsets))
 
 
+def words_in_portions(text: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, some thousands at a time; as objects they take ten times their bytes."""
+    return (portion.group().split() for portion in _PORTION.finditer(text))
+
+
+def count_words(text: bytes) -> int:
+    return sum(map(len, words_in_portions(text)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values."""
     values = (values ^ (values >> 32)) * np.uint64(_MIXER)

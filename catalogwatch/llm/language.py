@@ -6,6 +6,7 @@ the better its classifier knows that language (the loss-weighted decoding of Esc
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ SAMPLE_ROWS = 8000
 
 _FEATURE_BITS = 15
 _LONGEST_GRAM = 4
+_LETTERS_PER_STEP = 1 << 16
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 _MOST_LANGUAGES_WITH_ALL_SPLITS = 6
 _ROWS_PER_TRAINER = 1000
@@ -108,13 +110,20 @@ def make_codewords(n_languages: int) -> np.ndarray:
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of the lower-cased letters' bytes, and the square roots of their frequencies."""
     letters = np.frombuffer(f" {text.lower()} ".encode().translate(_ONLY_LETTERS), np.uint8)
-    letters = letters[np.append(True, (letters[1:] != 0x20) | (letters[:-1] != 0x20))].astype(np.uint32)
-    grams = [letters]
+    letters = letters[np.append(True, (letters[1:] != 0x20) | (letters[:-1] != 0x20))]
+    counts = reduce(np.add, (_gram_counts(letters[start:]) for start in range(0, len(letters), _LETTERS_PER_STEP)))
+    present = np.flatnonzero(counts > 0)
+    counts = counts[present]
+    return present, np.sqrt(counts / counts.sum(), dtype=np.float32)
+
+
+def _gram_counts(letters: np.ndarray) -> np.ndarray:
+    """By hash, the number of n-grams that start in the first step. Steps bound the memory for a long text."""
+    grams = [letters[: _LETTERS_PER_STEP + _LONGEST_GRAM - 1].astype(np.uint32)]
     for length in range(1, _LONGEST_GRAM):
-        grams.append(grams[-1][:-1] << 8 | letters[length:])
-    hashes = np.concatenate(grams) * np.uint32(0x9E3779B1) >> (32 - _FEATURE_BITS)
-    present, counts = np.unique(hashes, return_counts=True)
-    return present, np.sqrt(counts / len(hashes), dtype=np.float32)
+        grams.append(grams[-1][:-1] << 8 | grams[0][length:])
+    hashes = np.concatenate([own[:_LETTERS_PER_STEP] for own in grams]) * np.uint32(0x9E3779B1)
+    return np.bincount(hashes >> (32 - _FEATURE_BITS), minlength=1 << _FEATURE_BITS)
 
 
 def _train(texts: list[bytes], labels: list[int], codewords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

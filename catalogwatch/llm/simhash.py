@@ -1,5 +1,6 @@
 """Near-duplicate groups by SimHash, compared in bit slices."""
 
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
-from catalogwatch.llm.arrays import Forest, run_openings
+from catalogwatch.llm.arrays import Forest, run_openings, words_in_portions
 from catalogwatch.llm.bit_slices import close_pairs
 from catalogwatch.llm.documents import KEY, keyed, one_row_each, wrapped
 from catalogwatch.llm.groups import with_group_minimum
@@ -110,9 +111,20 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
     return [mask + sum(free[share :: radius + 1]) for share in range(radius + 1)]
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles in portions, so that the memory for them does not grow with its length."""
+    words, n_words = [], 0
+    for portion in words_in_portions(text.lower()):
+        words, n_words = words[max(len(words) - shingle_words + 1, 0) :] + portion, n_words + len(portion)
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
+    lead = np.zeros(64, np.int64)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        lead += 2 * votes - len(hashes)
+    return int(np.packbits(lead > 0, bitorder="little").view("<i8")[0])

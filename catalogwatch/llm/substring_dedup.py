@@ -65,6 +65,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             kept, removed = cut_out(text, spans)
-            n_removed = sum(len(text[start:stop].split()) for start, stop in removed)
-            rows.append((kept, removed, len(kept.split()) + n_removed, n_removed))
+            n_removed = sum(arrays.count_words(text[start:stop]) for start, stop in removed)
+            rows.append((kept, removed, arrays.count_words(kept) + n_removed, n_removed))
         yield pa.record_batch([batch["doc_id"], *zip(*rows)], schema=_RESULT)
