@@ -55,15 +55,11 @@ class Bm25Index:
         firsts = np.flatnonzero(run_openings(hashes))
         self._hashes, self._firsts = hashes[firsts], np.append(firsts, len(hashes))
         n_postings = np.diff(self._firsts)
-        idf = np.log((len(items) + 1) / (n_postings + 0.5)) / np.log((len(items) + 1) / 1.5)
+        self.idf = np.log((len(items) + 1) / (n_postings + 0.5)) / np.log((len(items) + 1) / 1.5)
         saturation = frequencies + _K1 * (1 - _B + _B * lengths[self._items] / lengths.mean())
-        self._weights = np.repeat(idf, n_postings) * frequencies * (_K1 + 1) / saturation
-
-        n_blocks = -(-n_postings // POSTINGS_PER_BLOCK)
-        block_starts = np.repeat(firsts, n_blocks) + POSTINGS_PER_BLOCK * ranges(np.zeros_like(firsts), n_blocks)
-        self._first_blocks = np.append(0, np.cumsum(n_blocks))
-        self._block_maxima = np.maximum.reduceat(self._weights, block_starts)
-        self.upper_bounds = np.maximum.reduceat(self._weights, firsts)
+        self._weights = np.repeat(self.idf, n_postings) * frequencies * (_K1 + 1) / saturation
+        self._pairs = np.repeat(np.arange(len(firsts)), n_postings) << 32 | self._items
+        self._set_bounds()
 
         # Nearly all terms of a corpus are in no item. A table of hash prefixes rules most of them out in one read.
         self._shift = 60 - len(self._hashes).bit_length()
@@ -77,6 +73,17 @@ class Bm25Index:
         known = self._hashes[terms] == hashes[positions]
         return positions[known], terms[known]
 
+    def score(self, item: int, terms: np.ndarray) -> float:
+        """One item's score for the distinct ``terms``."""
+        pairs = np.unique(terms) << 32 | item
+        postings = np.searchsorted(self._pairs, pairs, "right") - 1
+        return float(self._weights[postings[self._pairs[postings] == pairs]].sum())
+
+    def boost(self, factors: np.ndarray) -> None:
+        """Multiply each item's scores by its factor. The bounds follow, so that searches stay exact."""
+        self._weights *= factors[self._items]
+        self._set_bounds()
+
     def search(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Every item that scores at least ``threshold`` for the distinct ``terms``, with its score."""
         cursors = list(map(self._cursor, np.unique(terms).tolist()))
@@ -99,6 +106,13 @@ class Bm25Index:
             for cursor in leading:
                 cursor.seek(target)
 
+    def _set_bounds(self) -> None:
+        firsts, n_blocks = self._firsts[:-1], -(-np.diff(self._firsts) // POSTINGS_PER_BLOCK)
+        block_starts = np.repeat(firsts, n_blocks) + POSTINGS_PER_BLOCK * ranges(np.zeros_like(firsts), n_blocks)
+        self._first_blocks = np.append(0, np.cumsum(n_blocks))
+        self._block_maxima = np.maximum.reduceat(self._weights, block_starts)
+        self.upper_bounds = np.maximum.reduceat(self._weights, firsts)
+
     def _cursor(self, term: int) -> _Cursor:
         postings, blocks = slice(*self._firsts[term : term + 2]), slice(*self._first_blocks[term : term + 2])
         maxima = self._block_maxima[blocks]

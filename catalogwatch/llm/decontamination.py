@@ -42,15 +42,18 @@ _LEAK = pa.schema(
 class LeakRule:
     """When a passage gives an item away.
 
-    The item must be retrieved with ``min_score``, for which it takes about five of its words. Then the passage must
-    hold the share ``min_overlap`` of the question's trigrams, or ``min_run`` consecutive words of the question or
-    of the answer. Passages have ``passage_words`` words and overlap by half.
+    The item must be retrieved with ``min_score``, for which it takes about five words that no other item has. An
+    item that is short or mostly a shared template needs only the share ``min_copy_share`` of what a copy of it
+    scores, if that is less. Then the passage must hold the share ``min_overlap`` of the question's trigrams, or
+    ``min_run`` consecutive words of the question or of the answer. A question of one or two words has no trigram,
+    and is no leak by itself. Passages have ``passage_words`` words and overlap by half.
     """
 
     min_score: float = 2.5
     min_overlap: float = 0.5
     min_run: int = 13
     passage_words: int = 256
+    min_copy_share: float = 0.9
 
 
 def find_leaks(
@@ -138,6 +141,9 @@ class _Benchmark:
         entries = [_entries(self._parts(item), rule.min_run) for item in range(len(texts))]
         self._owners = np.repeat(np.arange(len(texts)), list(map(len, entries)))
         self._index = Bm25Index(list(chain.from_iterable(entries))) if len(self._owners) else None
+        self._boosts, self._weak_copies = np.ones(len(self._owners)), defaultdict(list)
+        if self.has_terms():
+            self._boost_weak_entries(entries)
 
     def has_terms(self) -> bool:
         return self._index is not None
@@ -159,6 +165,33 @@ class _Benchmark:
         question, answer, end = self._bounds[2 * item : 2 * item + 3]
         return self._codes[question:answer], self._codes[answer:end]
 
+    def _boost_weak_entries(self, entries: list[list[np.ndarray]]) -> None:
+        """Raise the weights of entries until the share ``min_copy_share`` of a copy reaches ``min_score``."""
+        first = 0
+        for item, own in enumerate(entries):
+            for entry, terms in self._copies(item, dict(enumerate(own, first))):
+                boost = self._rule.min_score / (self._rule.min_copy_share * self._index.score(entry, terms))
+                if boost > 1:
+                    self._boosts[entry] = max(self._boosts[entry], boost)
+                    self._weak_copies[entry].append(terms)
+            first += len(own)
+        self._index.boost(self._boosts)
+
+    def _copies(self, item: int, entries: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """The terms that a copy of the question, or of an answer long enough to be a leak, has in each entry.
+
+        Entries without one of the copy's rarest terms are left out, as a bare template would match them in full.
+        """
+        for part, least_words in zip(self._parts(item), (_TERM_WORDS, max(self._rule.min_run, _TERM_WORDS))):
+            if len(part) < least_words:
+                continue
+            terms = self._index.known_terms(gram_hashes(part, _TERM_WORDS))[1]
+            quoted, rarest = set(terms.tolist()), self._index.idf[terms].max()
+            for entry, hashes in entries.items():
+                shared = list(quoted.intersection(self._index.known_terms(hashes)[1].tolist()))
+                if shared and self._index.idf[shared].max() == rarest:
+                    yield entry, np.array(shared)
+
     def _queries(self, words: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The row, words and known terms of each passage that has a pivot.
 
@@ -179,8 +212,18 @@ class _Benchmark:
 
     def _retrieved(self, terms: np.ndarray) -> dict[int, float]:
         """The items that reach the least score, each with that of its best entry."""
-        found = sorted(self._index.search(terms, self._rule.min_score), key=lambda hit: hit[1])
-        return {int(self._owners[entry]): score for entry, score in found}
+        hits = self._index.search(terms, self._rule.min_score)
+        return {
+            int(self._owners[entry]): score
+            for score, entry in sorted((float(boosted / self._boosts[entry]), entry) for entry, boosted in hits)
+            if score >= self._rule.min_score or self._holds_copy(entry, terms)
+        }
+
+    def _holds_copy(self, entry: int, terms: np.ndarray) -> bool:
+        """Question and answer may share an entry and its boost, but each is held to the score of its own copy."""
+        score, share = self._index.score, self._rule.min_copy_share
+        copies = self._weak_copies[entry]
+        return any(score(entry, np.intersect1d(terms, copy)) >= share * score(entry, copy) for copy in copies)
 
     def _verified(self, item: int, passage: np.ndarray) -> tuple[float | None, float | None] | None:
         """The overlaps of question and answer, if the passage gives the item away."""

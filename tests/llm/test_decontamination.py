@@ -108,3 +108,34 @@ def test_the_passage_with_most_of_the_question_gives_the_figures(spark):
     docs = frame(spark, [(shift, f"{prose(rng, shift)} {question}") for shift in range(150, 250, 10)])
     leaks = find_leaks(docs, frame(spark, [(1, question, None)], ITEMS))
     assert bag(leaks.select("question_overlap")) == {(1.0,): 10}
+
+
+@pytest.mark.parametrize("n_words, n_templated, n_others", [(10, 1000, 2000), (16, 200, 0), (36, 1500, 0), (3, 5, 5)])
+def test_a_copy_of_a_templated_item_is_a_leak_and_the_bare_template_is_not(spark, n_words, n_templated, n_others):
+    rng = random.Random(3)
+    template = prose(rng, n_words - 1, "south")
+    questions = [f"{template} town{number}?" for number in range(n_templated)]
+    docs = [(number, f"{prose(rng, 20)} {question} {prose(rng, 20)}") for number, question in enumerate(questions)]
+    docs += [(-1, template), (-2, f"{template} nowhere?")]
+    questions += [prose(rng, n_words, "north") for _ in range(n_others)]
+    leaks = find_leaks(frame(spark, docs), frame(spark, list(enumerate(questions)), "item_id long, question string"))
+    assert leaks.count() == n_templated
+    assert bag(leaks.select("doc_id", "item_id")) == bag((number, number) for number in range(n_templated))
+    assert leaks.where("score >= 2.5").isEmpty()
+
+
+def test_a_templated_question_or_answer_is_found_without_the_other(spark):
+    rng = random.Random(4)
+    question, answer = prose(rng, 9, "south"), prose(rng, 15, "north")
+    items = [(number, f"{question} town{number}", f"{answer} river{number}") for number in range(200)]
+    docs = [(1, items[1][1]), (2, items[2][2]), (3, f"{question} {answer}")]
+    leaks = find_leaks(frame(spark, docs), frame(spark, items, ITEMS))
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(1, 1), (2, 2)])
+
+
+def test_an_answer_that_all_items_share_does_not_make_their_template_a_leak(spark):
+    rng = random.Random(5)
+    question, answer = prose(rng, 9, "south"), prose(rng, 15, "north")
+    items = [(number, f"{question} town{number}", answer) for number in range(200)]
+    leaks = find_leaks(frame(spark, [(1, items[1][1]), (2, question)]), frame(spark, items, ITEMS))
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(1, 1)])
