@@ -8,7 +8,7 @@ question's and its answer's overlap with the passage. Documents are searched whe
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -46,7 +46,8 @@ class LeakRule:
     item that is short or mostly a shared template needs only the share ``min_copy_share`` of what a copy of it
     scores, if that is less. Then the passage must hold the share ``min_overlap`` of the question's trigrams, or
     ``min_run`` consecutive words of the question or of the answer. A question of one or two words has no trigram,
-    and is no leak by itself. Passages have ``passage_words`` words and overlap by half.
+    and is no leak by itself. Passages have ``passage_words`` words and overlap by half; to verify an item that
+    might not fit into one, the passage is widened by the item's length on both sides.
     """
 
     min_score: float = 2.5
@@ -150,10 +151,13 @@ class _Benchmark:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "text"):
-            best = {}
-            for row, passage, terms in self._queries(_words(batch["text"])):
+            best, words = {}, _words(batch["text"])
+            overlap = lru_cache(1024)(partial(self._overlap_in, words.codes))
+            for row, passage, terms in self._queries(words):
+                document = range(*words.firsts[row : row + 2])
                 for item, score in self._retrieved(terms).items():
-                    if overlaps := self._verified(item, passage):
+                    stretches = enumerate(self._stretches(item, passage, document))
+                    if overlaps := self._verified(overlap(item, part, stretch) for part, stretch in stretches):
                         figures = (score, *overlaps)
                         best[row, item] = max(best.get((row, item), figures), figures, key=_evidence)
             leaks = [(row, item_id, *figures) for (row, item), figures in best.items() for item_id in self._ids[item]]
@@ -192,8 +196,8 @@ class _Benchmark:
                 if shared and self._index.idf[shared].max() == rarest:
                     yield entry, np.array(shared)
 
-    def _queries(self, words: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The row, words and known terms of each passage that has a pivot.
+    def _queries(self, words: Tokens) -> Iterator[tuple[int, range, np.ndarray]]:
+        """The row, word positions and known terms of each passage that has a pivot.
 
         This is WAND's first step, taken for all passages at once: if the upper bounds of all its terms do not reach
         the threshold, a query has no result.
@@ -208,7 +212,7 @@ class _Benchmark:
         firsts, lasts = np.searchsorted(positions, starts), np.searchsorted(positions, stops - _TERM_WORDS, "right")
         bounds = np.append(0, np.cumsum(self._index.upper_bounds[terms]))
         for query in np.flatnonzero(bounds[lasts] - bounds[firsts] >= self._rule.min_score - 1e-6):
-            yield int(rows[query]), words.codes[starts[query] : stops[query]], terms[firsts[query] : lasts[query]]
+            yield int(rows[query]), range(starts[query], stops[query]), terms[firsts[query] : lasts[query]]
 
     def _retrieved(self, terms: np.ndarray) -> dict[int, float]:
         """The items that reach the least score, each with that of its best entry."""
@@ -225,7 +229,22 @@ class _Benchmark:
         copies = self._weak_copies[entry]
         return any(score(entry, np.intersect1d(terms, copy)) >= share * score(entry, copy) for copy in copies)
 
-    def _verified(self, item: int, passage: np.ndarray) -> tuple[float | None, float | None] | None:
-        """The overlaps of question and answer, if the passage gives the item away."""
-        shares, runs = zip(*(_overlap(part, passage) for part in self._parts(item)))
+    def _stretches(self, item: int, passage: range, document: range) -> Iterator[range]:
+        """Where to look for the question, and where for the answer, so that a long copy is seen whole."""
+        question, answer = map(len, self._parts(item))
+        for reach in (question, question + answer):
+            if reach <= self._rule.passage_words // 2:
+                yield passage
+                continue
+            # Rounded ends let the many passages of a long copy share a few stretches, and their overlaps.
+            step = reach // 8 + 1
+            start, stop = passage.start - document.start - reach, passage.stop - document.start + reach
+            yield document[max(start, 0) // step * step : -(-stop // step) * step]
+
+    def _overlap_in(self, codes: np.ndarray, item: int, part: int, stretch: range) -> tuple[float | None, int]:
+        return _overlap(self._parts(item)[part], codes[stretch.start : stretch.stop])
+
+    def _verified(self, overlaps: Iterable[tuple[float | None, int]]) -> tuple[float | None, float | None] | None:
+        """The shares of question and answer, if their overlaps give the item away."""
+        shares, runs = zip(*overlaps)
         return shares if (shares[0] or 0) >= self._rule.min_overlap or max(runs) >= self._rule.min_run else None

@@ -139,3 +139,15 @@ def test_an_answer_that_all_items_share_does_not_make_their_template_a_leak(spar
     items = [(number, f"{question} town{number}", answer) for number in range(200)]
     leaks = find_leaks(frame(spark, [(1, items[1][1]), (2, question)]), frame(spark, items, ITEMS))
     assert bag(leaks.select("doc_id", "item_id")) == bag([(1, 1)])
+
+
+@pytest.mark.parametrize("n_words", [240, 1200])
+def test_a_question_that_no_passage_holds_is_verified_whole(spark, n_words):
+    rng = random.Random(6)
+    question, answer = [f"word{number}" for number in range(n_words)], prose(rng, 400, "north")
+    edited = ["other" if number % 12 == 11 else word for number, word in enumerate(question)]
+    quotes = [[*question, answer], edited, edited[: n_words // 2]]
+    docs = [(number, " ".join([prose(rng, 700), *quote, prose(rng, 700)])) for number, quote in enumerate(quotes)]
+    leaks = find_leaks(frame(spark, docs).coalesce(1), frame(spark, [(1, " ".join(question), answer)], ITEMS))
+    overlaps = sorted(bag(leaks.select("doc_id", "question_overlap", "answer_overlap")))
+    assert overlaps == [(0, 1.0, 1.0), (1, 0.75 * n_words / (n_words - 2), 0.0)]
