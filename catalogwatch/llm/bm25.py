@@ -4,6 +4,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +14,17 @@ POSTINGS_PER_BLOCK = 32
 _K1, _B = 1.2, 0.75
 
 
+class Statistics(NamedTuple):
+    """What one index needs to know of a collection that is split over several.
+
+    ``n_holders`` counts the collection's items that have each term of this index, in the order of the terms' hashes.
+    """
+
+    n_items: int
+    mean_length: float
+    n_holders: np.ndarray
+
+
 class _Cursor:
     """A position in one term's postings; ``item`` is infinite at their end."""
 
@@ -41,10 +53,11 @@ class Bm25Index:
     """An index of items, each given as the 64-bit hashes of its terms.
 
     Scores are divided by the IDF of a term that only one item has. A score of 3 is thus worth three such terms
-    in an item of average length, however many items there are.
+    in an item of average length, however many items there are. Given the ``statistics`` of a larger collection, the
+    items score as they would in an index of all of it.
     """
 
-    def __init__(self, items: Sequence[np.ndarray]):
+    def __init__(self, items: Sequence[np.ndarray], statistics: Statistics | None = None):
         lengths = np.array([len(terms) for terms in items])
         hashes, owners = np.concatenate(items), np.repeat(np.arange(len(items), dtype=np.int32), lengths)
         order = np.argsort(hashes, kind="stable")
@@ -55,8 +68,9 @@ class Bm25Index:
         firsts = np.flatnonzero(run_openings(hashes))
         self._hashes, self._firsts = hashes[firsts], np.append(firsts, len(hashes))
         n_postings = np.diff(self._firsts)
-        self.idf = np.log((len(items) + 1) / (n_postings + 0.5)) / np.log((len(items) + 1) / 1.5)
-        saturation = frequencies + _K1 * (1 - _B + _B * lengths[self._items] / lengths.mean())
+        n_items, mean_length, n_holders = statistics or Statistics(len(items), lengths.mean(), n_postings)
+        self.idf = np.log((n_items + 1) / (n_holders + 0.5)) / np.log((n_items + 1) / 1.5)
+        saturation = frequencies + _K1 * (1 - _B + _B * lengths[self._items] / mean_length)
         self._weights = np.repeat(self.idf, n_postings) * frequencies * (_K1 + 1) / saturation
         self._pairs = np.repeat(np.arange(len(firsts)), n_postings) << 32 | self._items
         self._set_bounds()

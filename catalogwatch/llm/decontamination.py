@@ -8,27 +8,32 @@ question's and its answer's overlap with the passage. Documents are searched whe
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
-from itertools import chain
+from functools import lru_cache, partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalogwatch.llm import arrays
 from catalogwatch.llm.arrays import Texts, Tokens, gram_hashes
-from catalogwatch.llm.bm25 import Bm25Index
+from catalogwatch.llm.bm25 import Bm25Index, Statistics
 from catalogwatch.llm.documents import KEY, keyed, wrapped
 from catalogwatch.operators.joins import lookup
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.filesystem import FileSystem, task_file_system
+from catalogwatch.sources.workspace import materialize, scratch_folder
 
 INDEX_BYTES = 4 << 20
 
 _TERM_WORDS = 3
 _ENTRY_TERMS = 32
+_PIECE_BYTES = 256 << 10
+_BATCHES_PER_LOAD = 32
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _LEAK = pa.schema(
     {
@@ -65,7 +70,8 @@ def find_leaks(
     ``items`` has an integer ``item_id``, a ``question`` and perhaps an ``answer``. The result has ``doc_id``, the
     document's key, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``; an overlap is null if that
     part has no words. Null and empty texts match nothing, repeated items count once, and all items with one
-    text are reported. An index holds about ``index_bytes`` of items; more of them take one pass each.
+    text are reported. An index holds about ``index_bytes`` of items. If it takes several, tasks build them in the
+    shared folder and read them from there; the results are the same, and the documents are still read once.
     """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None)
     parts = {"question": _valid_text(F.col("question")), "answer": _valid_text(answer)}
@@ -74,12 +80,13 @@ def find_leaks(
     n_indexes = size // index_bytes + 1
     texts = keyed(docs).withColumn("text", _valid_text(F.col("text")))
 
-    leaks = [docs.sparkSession.createDataFrame(_LEAK.empty_table())]
-    for index in range(n_indexes):
-        indexed = items.where(F.pmod(F.xxhash64(*parts), F.lit(n_indexes)) == index).collect()
-        if indexed and (benchmark := _Benchmark(indexed, rule)).has_terms():
-            leaks.append(materialize(texts.mapInArrow(benchmark.search, from_arrow_schema(_LEAK)), "leaks"))
-    return reduce(DataFrame.unionByName, leaks)
+    if n_indexes > 1:
+        search = partial(_search_all, _write_indexes(items, rule, n_indexes))
+    elif size and (benchmark := _Benchmark(items.collect(), rule)).build_index():
+        search = benchmark.search
+    else:
+        return docs.sparkSession.createDataFrame(_LEAK.empty_table())
+    return materialize(texts.mapInArrow(search, from_arrow_schema(_LEAK)), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -87,6 +94,54 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return lookup(wrapped(docs), find_leaks(docs, items, rule).select(*KEY), KEY, "left_anti").select("row.*")
 
 
+def _write_indexes(items: DataFrame, rule: LeakRule, n_indexes: int) -> list[str]:
+    """Index shards of the items in tasks, with the statistics of all of them. Returns the folder of each index."""
+
+    def benchmark_of(rows: pa.Table) -> _Benchmark:
+        return _Benchmark(zip(*(rows[name].to_pylist() for name in ("item_id", "question", "answer"))), rule)
+
+    def list_entries(rows: pa.Table) -> pa.Table:
+        entries = chain.from_iterable(benchmark_of(rows).entries())
+        terms = pa.array([entry.view(np.int64) for entry in entries], pa.list_(pa.int64()))
+        return pa.table({"shard": pa.repeat(rows["shard"][0], len(terms)), "terms": terms})
+
+    # Equal texts meet in one shard, so that they count once.
+    items = items.withColumn("shard", F.pmod(F.xxhash64("question", "answer"), F.lit(n_indexes)))
+    shards = items.repartition(n_indexes, "shard").groupBy("shard")
+    entries = materialize(shards.applyInArrow(list_entries, "shard long, terms array<long>"), "entries")
+    n_entries, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    postings = entries.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = postings.groupBy("shard", "term").count()
+    counts = counts.select("shard", "term", F.sum("count").over(Window.partitionBy("term")).alias("n_holders"))
+
+    def build(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        benchmark, order = benchmark_of(rows), np.argsort(terms["term"].to_numpy().view(np.uint64))
+        statistics = Statistics(n_entries, mean_length, terms["n_holders"].to_numpy()[order])
+        data = cloudpickle.dumps(benchmark) if benchmark.build_index(statistics) else b""
+        starts = np.arange(0, len(data), _PIECE_BYTES)
+        pieces = pa.array([data[start : start + _PIECE_BYTES] for start in starts], pa.binary())
+        return pa.table({"shard": pa.repeat(rows["shard"][0], len(starts)), "start": starts, "piece": pieces})
+
+    folder = scratch_folder(items.sparkSession, "indexes")
+    indexes = shards.cogroup(counts.groupBy("shard")).applyInArrow(build, "shard long, start long, piece binary")
+    indexes.write.partitionBy("shard").parquet(folder)
+    files = FileSystem(items.sparkSession, folder)
+    return [files.qualified(f"{folder}/{name}") for name in files.names_in(folder) if name.startswith("shard=")]
+
+
+def _read_index(folder: str) -> "_Benchmark":
+    file_system, path = task_file_system(folder)
+    pieces = pq.read_table(path, filesystem=file_system, partitioning=None).sort_by("start")["piece"]
+    return cloudpickle.loads(Texts.of(pieces).data)
+
+
+def _search_all(folders: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search some megabytes of documents with each index in turn, so that a task holds only one index at a time."""
+    for held in batched(arrays.small_batches(batches, "text"), _BATCHES_PER_LOAD):
+        for folder in folders:
+            yield from _read_index(folder).search(iter(held))
+
+
 def _valid_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -131,7 +186,7 @@ def _entries(parts: Iterable[np.ndarray], run_words: int) -> list[np.ndarray]:
 class _Benchmark:
     """The index of some items, with what is needed to verify them. It travels to the tasks."""
 
-    def __init__(self, items: list[tuple[int | None, str, str]], rule: LeakRule):
+    def __init__(self, items: Iterable[tuple[int | None, str, str]], rule: LeakRule):
         ids_by_text = defaultdict(set)
         for item_id, *text in items:
             ids_by_text[tuple(text)].add(item_id)
@@ -139,15 +194,20 @@ class _Benchmark:
         words = _words(pa.array([part for text in texts for part in text]))
         self._rule, self._ids = rule, [list(ids_by_text[text]) for text in texts]
         self._codes, self._bounds = words.codes, words.firsts
-        entries = [_entries(self._parts(item), rule.min_run) for item in range(len(texts))]
-        self._owners = np.repeat(np.arange(len(texts)), list(map(len, entries)))
-        self._index = Bm25Index(list(chain.from_iterable(entries))) if len(self._owners) else None
-        self._boosts, self._weak_copies = np.ones(len(self._owners)), defaultdict(list)
-        if self.has_terms():
-            self._boost_weak_entries(entries)
 
-    def has_terms(self) -> bool:
-        return self._index is not None
+    def entries(self) -> list[list[np.ndarray]]:
+        return [_entries(self._parts(item), self._rule.min_run) for item in range(len(self._ids))]
+
+    def build_index(self, statistics: Statistics | None = None) -> bool:
+        """Prepare for :meth:`search`, and say whether there is any term to search for."""
+        entries = self.entries()
+        if not any(entries):
+            return False
+        self._owners = np.repeat(np.arange(len(entries)), list(map(len, entries)))
+        self._index = Bm25Index(list(chain.from_iterable(entries)), statistics)
+        self._boosts, self._weak_copies = np.ones(len(self._owners)), defaultdict(list)
+        self._boost_weak_entries(entries)
+        return True
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "text"):

@@ -151,3 +151,34 @@ def test_a_question_that_no_passage_holds_is_verified_whole(spark, n_words):
     leaks = find_leaks(frame(spark, docs).coalesce(1), frame(spark, [(1, " ".join(question), answer)], ITEMS))
     overlaps = sorted(bag(leaks.select("doc_id", "question_overlap", "answer_overlap")))
     assert overlaps == [(0, 1.0, 1.0), (1, 0.75 * n_words / (n_words - 2), 0.0)]
+
+
+def test_a_split_index_scores_like_a_whole_one_and_reads_the_documents_once(spark, monkeypatch):
+    rng = random.Random(7)
+    template = prose(rng, 15, "south")
+    items = [(number, f"{template} town{number}", None) for number in range(12)]
+    items += [(number, prose(rng, 2 * number - 19, "north"), prose(rng, 4)) for number in range(12, 40)]
+    rows = [(-1, template), *((number, question) for number, question, _ in items)]
+    items = frame(spark, [*items, items[0], (None, *items[1][1:]), (41, "", "yes")], ITEMS).coalesce(2)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, rows).coalesce(2)
+    whole = {(row.doc_id, row.item_id): row.score for row in find_leaks(docs, items).collect()}
+    collect, collected = type(docs).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", lambda table: collected.extend(table.columns) or collect(table))
+        split = find_leaks(docs.mapInArrow(counted, docs.schema), items, index_bytes=2000)
+    scores = {(row.doc_id, row.item_id): row.score for row in split.collect()}
+    assert scores == pytest.approx(whole) and split.count() == len(whole)
+    assert scores.keys() >= {(1, None), *((number, number) for number in range(40))}
+    assert n_read.value == len(rows) and "question" not in collected
+
+
+def test_a_split_index_without_terms_finds_nothing(spark):
+    items = frame(spark, [(number, None, f"no{number}") for number in range(4)], ITEMS)
+    assert find_leaks(frame(spark, [(1, "no1 no2 no3")]), items, index_bytes=10).collect() == []
