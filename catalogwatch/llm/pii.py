@@ -6,7 +6,9 @@ personal data; whatever else looks like an identifier next to it becomes known t
 patterns trusted. Everything runs as Spark SQL expressions.
 """
 
+import warnings
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,12 +42,13 @@ class Bootstrap:
     """A pattern is trusted once it has ``min_support`` distinct known instances and reaches ``min_confidence``.
 
     Its confidence is the summed confidence of the mentions next to it, divided by one more than the number of
-    times that its words occur at all. Learning stops when the confidences settle, or after ``max_iterations``.
+    times that its words occur at all. Learning goes on until the confidences settle, which they must, since they
+    only rise and none exceeds one. If ``max_iterations`` is given and ends it sooner, there is a warning.
     """
 
     min_confidence: float = 0.5
     min_support: int = 3
-    max_iterations: int = 4
+    max_iterations: int | None = None
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -177,7 +180,7 @@ def _instances(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> Da
 
     known = seeds = materialize(seeds, "instances")
     certainty = 0.0
-    for _ in range(bootstrap.max_iterations):
+    for _ in islice(count(), bootstrap.max_iterations):
         evidence = (
             lookup(edges, known, "value")
             .groupBy(*_PATTERN)
@@ -198,6 +201,9 @@ def _instances(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> Da
         before, certainty = certainty, known.agg(F.sum("confidence")).first()[0]
         if certainty - before < _LEAST_PROGRESS:
             break
+    else:
+        message = f"max_iterations={bootstrap.max_iterations} ended learning early; identifiers may be missed"
+        warnings.warn(message, RuntimeWarning, stacklevel=4)
     return known
 
 

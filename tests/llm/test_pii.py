@@ -118,3 +118,23 @@ def test_the_query_on_sample_documents(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS]
         expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert bag(queries.personal_data(spark, sample_dir)) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def six_generations() -> list[tuple]:
+    """Made-up addresses and handles: each cue stands before three known values often, and before three new ones."""
+    lines, known = [], [f"user{number}@example.org" for number in range(3)]
+    for cue in ("mail", "ping", "call", "page", "text", "buzz"):
+        new = [f"@{cue}{number}" for number in range(3)]
+        lines += [f"{cue} {value}" for value in known * 30 + new]
+        known = new
+    return list(enumerate(lines))
+
+
+def test_learning_goes_on_while_it_finds_identifiers(spark, six_generations):
+    assert len(set(learned_values(spark, six_generations, Bootstrap()))) == 18
+
+
+def test_a_limit_that_ends_learning_early_is_reported(spark, six_generations):
+    with pytest.warns(RuntimeWarning, match="max_iterations"):
+        assert len(set(learned_values(spark, six_generations, Bootstrap(max_iterations=1)))) == 3
