@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogwatch.llm.byte_bpe import BytePairCodec, rank_file
 from catalogwatch.llm.decontamination import find_leaks
 from catalogwatch.llm.documents import KEY, SPACE, in_fold, keyed
 from catalogwatch.llm.embedding_dedup import embedding_groups
@@ -120,3 +121,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words the :func:`standard_mix` takes."""
     documents = standard_mix(read_table(spark, data_dir, "documents")).documents
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens in a 50,000-token vocabulary, and digests of their ids and their bytes."""
+    codec = BytePairCodec(spark, rank_file("byte_bpe_50k.tiktoken"))
+    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
