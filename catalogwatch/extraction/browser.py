@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogwatch.functions.payloads import analytics_product, decode_entities, is_json, is_json_object
+from catalogwatch.functions.entities import decode_entities
+from catalogwatch.functions.payloads import analytics_product, read_payload
 from catalogwatch.functions.prices import DEFAULT_CURRENCY, discount, displayed_price, signed_discount, to_number
-from catalogwatch.functions.text import first_non_empty, non_empty, normalize_label, strip
+from catalogwatch.functions.text import bound, first_non_empty, non_empty, normalize_label, strip
 from catalogwatch.sources.schemas import PLACE, PRICES, RUN
 
 # The kinds of link that lead to the product, best first, and what marks any other product link.
@@ -21,6 +22,10 @@ def _first_href() -> Column:
     return non_empty(F.expr("get(links, 0).href"))
 
 
+def _decoded_product() -> Column:
+    return bound(decode_entities("analytics"), analytics_product)
+
+
 def tile_key() -> Column:
     """A cheap key that needs no payload: the id attribute, else the first link; null if stale."""
     return F.when(~F.col("stale"), first_non_empty("data_pid", _first_href()))
@@ -28,7 +33,7 @@ def tile_key() -> Column:
 
 def tile_identity() -> Column:
     """What identifies a tile on screen: the payload's id, the id in its link, else the link."""
-    payload_id = analytics_product(decode_entities("analytics"))["id"]
+    payload_id = _decoded_product()["id"]
     return first_non_empty(payload_id, F.regexp_extract(_first_href(), ID_IN_LINK, 1), _first_href())
 
 
@@ -44,10 +49,11 @@ def jsonfirst_products(tiles: DataFrame) -> DataFrame:
     signed. Copies of a tile give copies of the row.
     """
     links = [f"link.kind = '{kind}'" for kind in PRODUCT_LINK_KINDS] + [f"contains(link.href, '{PRODUCT_PATH}')"]
-    is_trusted = F.expr("payload IS NOT NULL OR analytics = ''") | is_json_object("analytics")
+    is_trusted = (F.col("analytics") == "") | F.isnotnull("parsed") & F.col("analytics").rlike(r"^\s*\{")
     return (
         tiles.where("NOT stale")
-        .withColumn("payload", analytics_product("analytics"))
+        .withColumn("parsed", read_payload("analytics"))
+        .withColumn("payload", F.col("parsed.product"))
         .withColumns(
             {
                 "product_id": F.when(is_trusted, first_non_empty("data_pid", "payload.id")),
@@ -87,7 +93,7 @@ def dom_products(tiles: DataFrame) -> DataFrame:
         tiles.where("NOT stale")
         .withColumns(
             {
-                "payload": analytics_product(decode_entities("analytics")),
+                "payload": _decoded_product(),
                 "enlace": _first_href(),
                 "amounts": F.filter(F.transform("prices", read), lambda price: price["amount"].isNotNull()),
             }
@@ -117,13 +123,14 @@ def audit_payloads(tiles: DataFrame) -> DataFrame:
     payload_class = (
         F.when(F.col("stale"), "stale")
         .when(F.expr("nvl(analytics, '') = ''"), "missing")
-        .when(analytics_product("analytics").isNotNull(), "ok")
-        .when(is_json("analytics"), "no_product")
-        .when(analytics_product(decode_entities("analytics")).isNotNull(), "encoded")
+        .when(F.isnotnull("parsed.product"), "ok")
+        .when(F.isnotnull("parsed"), "no_product")
+        .when(_decoded_product().isNotNull(), "encoded")
         .otherwise("malformed")
     )
     return (
-        tiles.select(*PLACE, payload_class.alias("payload_class"), F.expr("data_pid != '' AS has_pid"))
+        tiles.withColumn("parsed", read_payload("analytics"))
+        .select(*PLACE, payload_class.alias("payload_class"), F.expr("data_pid != '' AS has_pid"))
         .distinct()
         .groupBy(*RUN, "payload_class")
         .agg(F.expr("count(*) AS n_tiles"), F.expr("count_if(has_pid) AS n_with_pid"))

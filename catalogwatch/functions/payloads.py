@@ -1,11 +1,9 @@
-"""Reading the analytics JSON that shops attach to product tiles."""
+"""Reading the analytics JSON that shops attach to product tiles. A payload is parsed once, into a VARIANT."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catalogwatch.functions.markup import decode_text
-from catalogwatch.functions.text import ColumnOrName, as_column
+from catalogwatch.functions.text import ColumnOrName, as_column, bound
 
 # The members of an analytics product object. All are read as text, since numbers come either way.
 PRODUCT_MEMBERS = (
@@ -21,54 +19,47 @@ PRODUCT_MEMBERS = (
     "priceCurrency",
     "availability",
 )
-_MEMBERS = ", ".join(f"{member}: string" for member in PRODUCT_MEMBERS)
+_PRODUCT = f"struct<{', '.join(f'{member}: string' for member in PRODUCT_MEMBERS)}>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(text: Column, members: str) -> Column:
-    """Parse into ``struct<value, complete>``.
+def read_payload(text: ColumnOrName, or_self: bool = False) -> Column:
+    """A struct that holds the payload's ``product`` object, if any; null unless the text is one strict JSON value.
 
-    Spark returns what it has read so far for cut-off JSON and ignores trailing text. Wrapping the
-    text shows both: only after a whole value does the parser reach ``complete``, and only after
-    exactly one does the wrapper have two members.
+    With ``or_self``, a payload without that member is itself the product. Spark ignores what follows a JSON value,
+    so the text is parsed in a list with its own hash, which comes second only after exactly one whole value.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value struct<{members}>, complete boolean", _STRICT)
-    return F.when(F.size(F.json_object_keys(wrapped)) == 2, parsed)
-
-
-def _whole_value(text: Column, members: str) -> Column:
-    whole = F.filter(F.array(_parse(text, members)), lambda parsed: parsed["complete"])
-    return F.get(whole, 0)["value"]
+    text = as_column(text)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+
+    def from_variant(parsed: Column) -> Column:
+        product = F.try_variant_get(parsed, "$[0].product", _PRODUCT)
+        if or_self:
+            is_bare = F.try_variant_get(parsed, "$[0].product", "variant").isNull()
+            product = F.when(is_bare, F.try_variant_get(parsed, "$[0]", _PRODUCT)).otherwise(product)
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == seal, F.struct(product.alias("product")))
+
+    # JSON may name a member twice, and the last one counts. A VARIANT may not, so what it rejects is looked at again.
+    product = F.from_json(text, f"product {_PRODUCT}")["product"]
+    if or_self:
+        product = F.when(F.array_contains(F.json_object_keys(text), "product"), product)
+        product = product.otherwise(F.from_json(text, _PRODUCT))
+    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    with_repeated_members = F.when(is_whole, F.struct(product.alias("product")))
+    return F.when(text != "", F.coalesce(bound(F.try_parse_json(sealed), from_variant), with_repeated_members))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one strictly valid JSON value; false for null."""
-    return _parse(as_column(text), "id: string")["complete"].isNotNull()
-
-
-def is_json_object(text: ColumnOrName) -> Column:
-    return is_json(text) & as_column(text).rlike(r"^\s*\{")
+    return read_payload(text).isNotNull()
 
 
 def analytics_product(text: ColumnOrName) -> Column:
     """The ``product`` object of an analytics payload as a struct; null if missing or unparsable."""
-    return _whole_value(as_column(text), f"product: struct<{_MEMBERS}>")["product"]
+    return read_payload(text)["product"]
 
 
 def analytics_product_or_self(text: ColumnOrName) -> Column:
     """Like :func:`analytics_product`, but a payload without that member is itself the product."""
-    text = as_column(text)
-    is_wrapped = F.array_contains(F.json_object_keys(text), "product")
-    wrapped = F.when(is_wrapped, text).otherwise(F.concat(F.lit('{"product":'), text, F.lit("}")))
-    return analytics_product(F.when(is_wrapped.isNotNull(), wrapped))
-
-
-def _decode_texts(texts: pa.Array) -> pa.Array:
-    return pa.array([text and decode_text(text) for text in texts.to_pylist()], pa.string())
-
-
-def decode_entities(text: ColumnOrName) -> Column:
-    """Decode HTML entities once. Only texts with an ``&`` leave the JVM for it."""
-    text = as_column(text)
-    return F.coalesce(F.arrow_udf(_decode_texts, "string")(F.when(text.contains("&"), text)), text)
+    return read_payload(text, or_self=True)["product"]

@@ -1,6 +1,6 @@
 """Text cleaning that treats every Unicode white-space character as white space."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -21,6 +21,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strip(text: ColumnOrName) -> Column:
     """Remove white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
