@@ -17,16 +17,15 @@ from catalogwatch.operators.diff import one_side
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.ordering import first_occurrences, page_block, with_preceding
 from catalogwatch.operators.snapshots import distinct_rows, on_display
+from catalogwatch.operators.term_trie import contained_terms
 from catalogwatch.sources.schemas import PRICES, RUN
 from catalogwatch.sources.workspace import materialize
 
 # What an alert tells about a product.
 ALERT_COLUMNS = ("product_id", "brand", "name", *PRICES, "promo", "enlace")
 
-# Up to this many terms, each is tried on each of the listing's rows. Beyond it, a row only meets
-# the terms whose first ANCHOR_LENGTH characters it contains.
+# Up to this many terms, each is tried on each of the listing's rows. Beyond it, the rows walk a trie of them.
 TERMS_TRIED_DIRECTLY = 1000
-ANCHOR_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -103,26 +102,26 @@ def mentions(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Each row once per distinct ``match_key`` of its listing that its brand or name contains.
 
     A term that many subscribers watch is tried once, and the rows of a listing with very many terms
-    meet only those that they could contain.
+    meet only those that they do contain.
     """
     distinct = terms.select("prefix", "match_key").distinct()
-    widths = distinct.groupBy("prefix").agg(
-        F.expr(f"if(count(*) > {TERMS_TRIED_DIRECTLY}, {ANCHOR_LENGTH}, 0) AS _width")
-    )
-    anchored_terms = lookup(distinct, widths, "prefix").selectExpr(
-        "prefix", "match_key", "if(length(match_key) >= _width, left(match_key, _width), '') AS _anchor"
-    )
-    every_anchor = f"regexp_extract_all(concat_ws(' ', _brand, _name), '(?s)(?=(.{{{ANCHOR_LENGTH}}})).')"
-    anchored_rows = (
-        lookup(rows, widths, "prefix")
-        .withColumns({"_brand": SUBSTRING.match_key("brand"), "_name": SUBSTRING.match_key("name")})
-        .withColumn("_anchor", F.expr(f"explode(if(_width = 0, array(''), array_union(array(''), {every_anchor})))"))
-    )
-    return (
-        lookup(anchored_rows, anchored_terms, ["prefix", "_anchor"])
-        .where("contains(_brand, match_key) OR contains(_name, match_key)")
-        .selectExpr(*rows.columns, "match_key")
-    )
+    texts = {"_brand": SUBSTRING.match_key("brand"), "_name": SUBSTRING.match_key("name")}
+
+    def by_trying(few_terms: DataFrame) -> DataFrame:
+        is_mentioned = "contains(_brand, match_key) OR contains(_name, match_key)"
+        pairs = lookup(rows.withColumns(texts), few_terms, "prefix").where(is_mentioned)
+        return pairs.select(*rows.columns, "match_key")
+
+    long_lists = distinct.groupBy("prefix").count().where(F.col("count") > TERMS_TRIED_DIRECTLY).select("prefix")
+    if long_lists.isEmpty():
+        return by_trying(distinct)
+    long_lists, rows = materialize(long_lists, "long-lists"), materialize(rows, "searched-rows")
+    text_id = F.unhex(F.sha2(F.to_json(F.array("brand", "name")), 256))
+    searched = lookup(rows, long_lists, "prefix", "left_semi").withColumn("text_id", text_id)
+    spelled = searched.select("prefix", "text_id", F.explode(F.array(*texts.values())).alias("text")).distinct()
+    found = contained_terms(spelled, lookup(distinct, long_lists, "prefix", "left_semi"))
+    by_trie = lookup(searched, found, ["prefix", "text_id"]).select(*rows.columns, "match_key")
+    return by_trying(lookup(distinct, long_lists, "prefix", "left_anti")).union(by_trie)
 
 
 def substring_hits(rows: DataFrame, watchlists: DataFrame) -> DataFrame:

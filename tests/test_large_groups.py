@@ -7,11 +7,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from catalogwatch.operators import joins, snapshots
+from catalogwatch.operators import joins, snapshots, term_trie
 from catalogwatch.operators.components import connected_components
 from catalogwatch.operators.intervals import with_interval_minimum
 from catalogwatch.operators.ordering import exact_medians, with_preceding, with_streak
 from catalogwatch.operators.pruning import DatedRuns
+from catalogwatch.operators.watchlists import mentions
 from tests.support import assert_same_rows, frame, snapshot, spark_settings, tuples
 
 
@@ -154,3 +155,28 @@ def test_components_of_chains_stars_and_loops(spark, chance):
 
 def test_a_graph_without_edges_has_no_linked_nodes(spark):
     assert tuples(connected_components(spark.createDataFrame([], "a string, b string"))) == []
+
+
+def test_long_and_short_lists_of_terms_match_as_plain_substrings(spark, chance):
+    def spelled(most: int) -> str:
+        return "".join(chance.choices("abñ😀 ", (9, 9, 1, 1, 1), k=chance.randint(1, most)))
+
+    terms = [(prefix, spelled(18)) for prefix, count in (("long", 3000), ("short", 30)) for _ in range(count)]
+    rows = [(prefix, chance.choice([None, "", spelled(6)]), spelled(5) + term.upper()) for prefix, term in terms[::15]]
+    rows = [(number, *row) for number, row in enumerate(rows + rows[:3])]
+    found = mentions(
+        spark.createDataFrame(rows, "pos int, prefix string, brand string, name string"),
+        spark.createDataFrame(terms, "prefix string, match_key string"),
+    )
+    assert tuples(found, "pos", "match_key") == sorted(
+        (pos, term)
+        for listing, term in set(terms)
+        for pos, prefix, brand, name in rows
+        if listing == prefix and (term in (brand or "") or term in name.lower())
+    )
+
+
+def test_a_text_does_not_meet_the_thousands_of_terms_that_merely_begin_like_it(spark):
+    terms = spark.range(5000).selectExpr("'shop' AS prefix", "'polo ralph lauren ' || (10000 + id) AS match_key")
+    texts = spark.range(1).selectExpr("'shop' AS prefix", "id AS text_id", "'a polo ralph lauren 10042 shirt' AS text")
+    assert tuples(term_trie.walk(texts, term_trie.trie_nodes(terms)), "stem") == [("polo ralph lauren 10042",)]
