@@ -7,7 +7,8 @@ from catalogwatch.functions.prices import BIG_DISCOUNT
 from catalogwatch.functions.text import has_text, normalize_label
 from catalogwatch.functions.times import month_of, month_start
 from catalogwatch.operators.snapshots import brand_totals, distinct_rows, with_site
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import Store
 
 PRODUCT_SKETCHES = Table("product_sketches")
 

@@ -16,10 +16,12 @@ from catalogwatch.errors import Refused
 from catalogwatch.history import upkeep
 from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.legacy import import_legacy_files
+from catalogwatch.history.repair import repair_history
+from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs import alerts, browser, offset, planning, raw, search
 from catalogwatch.jobs.backlog import RunOptions
 from catalogwatch.jobs.folder import compare_history_folder
-from catalogwatch.operators.diff import NULL_KEY_POLICIES
+from catalogwatch.operators.diff import NULL_KEY_POLICIES, RULES
 from catalogwatch.session import build_session
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
 from catalogwatch.sources.store import Store
@@ -47,6 +49,9 @@ JOBS = {
     "validate": upkeep.validate_history,
     "publish": upkeep.publish_history,
     "export": upkeep.export_history,
+    "export-files": upkeep.export_run_files,
+    "repair": repair_history,
+    "compare-new": upkeep.compare_new_snapshots,
     "update-catalog": upkeep.update_catalog,
     "update-versions": upkeep.update_versions,
     "backfill": backfill_summaries,
@@ -58,6 +63,7 @@ IMPORTS = {
     "ingest-html": ingest_html,
     "import-legacy": import_legacy_files,
     "compare-folder": compare_history_folder,
+    "sync-folder": sync_folder,
 }
 
 # Functions of (streams..., static tables..., store), with the tables that they take as streams and as they are.
@@ -99,6 +105,8 @@ OPTIONS = {
     "max_pages": dict(type=int, help="read at most this many pages of a run"),
     "rebuild": dict(action="store_true", help="also redo published runs, as when more of their pages have come"),
     "skip_empty_previous": dict(action="store_true", help="compare with the last snapshot that has rows"),
+    "history": dict(help="a store of publish or sync-folder, whose snapshots are meant instead of the stored ones"),
+    "rule": dict(choices=RULES, help="what counts as a change"),
     "null_keys": dict(choices=NULL_KEY_POLICIES, help="what a comparison does with rows that have no key"),
 }
 
@@ -128,6 +136,7 @@ def _flags_of(job: Callable) -> tuple[list[str], list[str]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="catalogwatch", description="Catalogue snapshots and price analytics.")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    parser.add_argument("--buckets", type=int, help="how many files a new bucketed table is dealt into")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, summary: str, data: str = "the folder of <table>.parquet inputs") -> argparse.ArgumentParser:
@@ -153,8 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", "Show a ready-made query, or write it as Parquet to a new folder.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("queries", help="List the ready-made queries.")
-    for chore in (Store.compact, Store.superseded):
-        command = commands.add_parser(chore.__name__, help=_headline(chore))
+    for chore in (Store.finish_promotion, Store.superseded):
+        command = commands.add_parser(chore.__name__.replace("_", "-"), help=_headline(chore))
         command.add_argument("--out", required=True, help="the store")
     return parser
 
@@ -178,18 +187,19 @@ def _stream_writer(tables: CrawlTables, store: Store, args: argparse.Namespace)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.out, args.buckets) if args.out else None
     if args.command in JOBS:
-        _run_job(JOBS[args.command], CrawlTables(spark, args.data), Store(spark, args.out), vars(args)).show()
+        _run_job(JOBS[args.command], CrawlTables(spark, args.data), store, vars(args)).show()
     elif args.command in IMPORTS:
-        IMPORTS[args.command](args.data, Store(spark, args.out)).show()
+        IMPORTS[args.command](args.data, store).show()
     elif args.command == "stream":
-        writer = _stream_writer(CrawlTables(spark, args.data), Store(spark, args.out), args)
+        writer = _stream_writer(CrawlTables(spark, args.data), store, args)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
         writer.trigger(**trigger).start().awaitTermination()
-    elif args.command == "compact":
-        Store(spark, args.out).compact()
+    elif args.command == "finish-promotion":
+        store.finish_promotion()
     elif args.command == "superseded":
-        print(*Store(spark, args.out).superseded(), sep="\n")
+        print(*store.superseded(), sep="\n")
     elif args.out:
         named_queries()[args.name](spark, args.data).write.parquet(args.out)
     else:

@@ -10,8 +10,9 @@ from catalogwatch.history.loads import in_months
 from catalogwatch.operators.diff import OFFSET_RULE
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import keyed_products, stored_product_runs
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import RUN
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
@@ -74,11 +75,12 @@ def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 @temporary_tables()
 def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:
-    """Summarise every stored run, one commit per month, and return all summaries.
+    """Summarise every stored run, one load per month, and return all summaries.
 
-    A month's commit records it as finished, so a restart does only the others, and those that have gained
+    A month's load records it as finished, so a restart does only the others, and those that have gained
     runs or snapshots since.
     """
+    store.finish_promotion()
     rows = tables.snapshot_rows
     runs = materialize(with_baselines(stored_product_runs(tables.crawl_runs, tables.listings), rows), "baselines")
     months = runs.groupBy(month_start("stamp")).agg(

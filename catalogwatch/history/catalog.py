@@ -4,48 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.joins import lookup
-from catalogwatch.operators.pruning import near_values
 from catalogwatch.operators.snapshots import PLACE_NUMBER, latest_stamps
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PRICES
-from catalogwatch.sources.store import Store, Table
-from catalogwatch.sources.workspace import materialize, temporary_tables
-
-CATALOG = Table("catalog", key=("prefix", "product_id"))
-NEWEST_SNAPSHOTS = Table("newest_snapshots")
+from catalogwatch.sources.store import Store
 
+_PRODUCT = ("prefix", "product_id")
 _VALUES = ("name", "brand", *PRICES)
 
 
-@temporary_tables()
+def _one_per_product(sightings: DataFrame) -> DataFrame:
+    merged = sightings.groupBy(*_PRODUCT).agg(
+        F.expr("min(first_stamp) AS first_stamp"),
+        F.expr(f"max_by(struct(last_stamp, place, {', '.join(_VALUES)}), struct(last_stamp, -place)) AS newest"),
+    )
+    return merged.select(*_PRODUCT, "first_stamp", "newest.*")
+
+
+CATALOG = Table("catalog", key=_PRODUCT, merge=_one_per_product, bucket_by=_PRODUCT)
+NEWEST_SNAPSHOTS = Table("newest_snapshots")
+
+
 def merge_into_catalog(load: DataFrame, store: Store, label: str) -> None:
-    """Insert the load's new products and update its known ones; other products are not rewritten.
+    """Insert the load's new products and update its known ones. Only the buckets of these are read and written.
 
     The newest observation wins, whenever it arrives. Loads can therefore come in any order, or twice.
-    Of the stored catalogue, only the load's listings are read.
     """
-    candidates = load.where("product_id IS NOT NULL").selectExpr(
-        *CATALOG.key,
-        "stamp AS first_stamp",
-        "stamp AS last_stamp",
-        f"{PLACE_NUMBER} AS place",
-        *_VALUES,
-        "true AS loaded",
-    )
-    newest = materialize(latest_stamps(load), "latest-stamps")
-    if store.has(CATALOG.name):
-        known = lookup(near_values(store.read(CATALOG.name), newest, "prefix"), newest, "prefix", "left_semi")
-        candidates = candidates.unionByName(known, allowMissingColumns=True)
-    merged = (
-        candidates.groupBy("product_id", "prefix")
-        .agg(
-            F.expr("min(first_stamp) AS first_stamp"),
-            F.expr(f"max_by(struct(last_stamp, place, {', '.join(_VALUES)}), struct(last_stamp, -place)) AS newest"),
-            F.expr("bool_or(loaded) AS loaded"),
-        )
-        .where("loaded")
-        .select(*CATALOG.key, "first_stamp", "newest.*")
+    sightings = load.where("product_id IS NOT NULL").selectExpr(
+        *_PRODUCT, "stamp AS first_stamp", "stamp AS last_stamp", f"{PLACE_NUMBER} AS place", *_VALUES
     )
-    store.publish({CATALOG: merged.sortWithinPartitions("prefix"), NEWEST_SNAPSHOTS: newest}, label)
+    store.publish({CATALOG: sightings, NEWEST_SNAPSHOTS: latest_stamps(load)}, label)
 
 
 def read_catalog(store: Store) -> DataFrame:

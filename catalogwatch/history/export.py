@@ -5,20 +5,23 @@ from pyspark.sql import DataFrame
 from catalogwatch.functions.prices import HIGHLIGHT_DISCOUNT, is_highlighted
 from catalogwatch.functions.text import non_empty
 from catalogwatch.operators.snapshots import distinct_rows, on_display
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PLACE, PRICES
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import temporary_tables
 
-EXPORT = Table("export", in_place=True, as_csv=True)
+EXPORT = Table("export", whole=True, as_csv=True)
 
 
 @temporary_tables()
-def export_latest(rows: DataFrame, store: Store, highlight: float = HIGHLIGHT_DISCOUNT) -> DataFrame:
+def export_latest(
+    rows: DataFrame, store: Store, highlight: float = HIGHLIGHT_DISCOUNT, runs: DataFrame | None = None
+) -> DataFrame:
     """Replace the export by each listing's newest snapshot, and return it as read back.
 
-    The files are in ``<store>/export``.
+    The files are in ``<store>/export``. A list of the ``runs`` that have rows spares a scan of all of them.
     """
-    latest = distinct_rows(on_display(rows), "product_id", "name", "brand", *PRICES, "enlace")
+    latest = distinct_rows(on_display(rows, runs), "product_id", "name", "brand", *PRICES, "enlace")
     columns = {text: non_empty(text) for text in ("product_id", "name", "brand", "enlace")}
     exported = latest.withColumns(columns | {"highlight": is_highlighted("discount_pct", highlight)})
     store.publish({EXPORT: exported.sortWithinPartitions(*PLACE)}, "export")

@@ -18,10 +18,11 @@ def in_months(timestamp: str, first: date, last: date) -> Column:
 def merge_monthly_loads(rows: DataFrame, store: Store, merge: Callable[[DataFrame, Store, str], None]) -> None:
     """Call ``merge(load, store, label)`` for each calendar month of ``loaded_at``, oldest first.
 
-    A merge commits under its label, which records the load as merged, so after a stop this resumes with
+    A merge publishes under its label, which records the load as merged, so after a stop this resumes with
     the first one that is missing. The label includes the load's size: a month that has grown since is
     merged again, which must change nothing for the rows that it had before.
     """
+    store.finish_promotion()
     merged = set(store.labels())
     loads = sorted(rows.groupBy(month_start("loaded_at")).count().collect())
     if not loads and not merged:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogwatch.history import backfill, files, monthly, upkeep
-from catalogwatch.operators.snapshots import on_display
-from catalogwatch.sources.schemas import PLACE
+from catalogwatch.history import backfill, bucketed, files, handback, monthly, repair, upkeep
+from catalogwatch.operators.diff import OFFSET_RULE, side_by_side
+from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.snapshots import latest_stamps, on_display
+from catalogwatch.sources.schemas import PLACE, PRICES, RUN
 from catalogwatch.sources.store import scratch_store
 from catalogwatch.sources.tables import CrawlTables
 
+_DESCRIPTION = ("product_id", "name", "brand")
+
 
 def validate_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that break a rule which comparisons rely on, with the reasons."""
@@ -23,6 +27,37 @@ def publish_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_overview(store)
 
 
+def newest_published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products now on display, read from the published history by its list of snapshots."""
+    store = scratch_store(spark, "monthly-history")
+    monthly.publish_snapshots(CrawlTables(spark, data_dir).snapshot_rows, store)
+    return monthly.newest_snapshots(store).select(*PLACE, *_DESCRIPTION, *PRICES)
+
+
+def diff_newest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each listing's newest snapshot differs from the one before, which is in a bucketed history."""
+    rows, store = CrawlTables(spark, data_dir).snapshot_rows, scratch_store(spark, "bucketed-history")
+    bucketed.add_snapshots(lookup(rows, latest_stamps(rows), RUN, "left_anti"), store)
+    differences = bucketed.differences_from_stored(on_display(rows), store, OFFSET_RULE)
+    return differences.select(*RUN, "prev_stamp", "change_type", "diff_key", *side_by_side("name", "brand", *PRICES))
+
+
+def repair_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with lost ids, names and brands restored and wrong discounts recomputed."""
+    repaired = repair.repair_history(CrawlTables(spark, data_dir), scratch_store(spark, "repair"))
+    return repaired.select(*PLACE, *_DESCRIPTION, *PRICES, "enlace", "repairs")
+
+
+def export_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a file per stored run, refresh each listing's newest, and read all files back."""
+    tables, store = CrawlTables(spark, data_dir), scratch_store(spark, "run-files")
+    written = upkeep.export_run_files(tables, store)
+    handback.write_run_files(tables, handback.stored_runs(tables).join(latest_stamps(written), list(RUN)), store.root)
+    return handback.read_run_files(spark, store.root).select(
+        *RUN, "file_pos", "month_folder", *_DESCRIPTION, "price_raw", *PRICES, "promo", "enlace"
+    )
+
+
 def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's newest snapshot, as read back from its CSV export."""
     return upkeep.export_history(CrawlTables(spark, data_dir), scratch_store(spark, "export"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from catalogwatch.functions.products import product_key
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PLACE, PRICES, RUN, require_columns
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
 CLEAN = Table("clean", whole=True)

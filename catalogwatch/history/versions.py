@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.pruning import not_before
 from catalogwatch.operators.snapshots import PLACE_NUMBER, snapshot_sequence
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import RUN
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
 OBSERVATIONS = Table("observations")
@@ -31,6 +32,7 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     What lies before a listing's earliest snapshot in the load cannot change. Versions that were closed by
     then are left alone; the others are cut off there, and the observations from there on laid behind them.
     """
+    store.finish_promotion()
     # Rows without an id stay, as one per snapshot, because their snapshot ends versions too.
     firsts = [F.expr(f"min_by({price}, {PLACE_NUMBER}) AS {price}") for price in _PRICES]
     loaded = load.groupBy("product_id", *RUN).agg(F.expr(f"min({PLACE_NUMBER}) AS place"), *firsts)
@@ -39,7 +41,7 @@ def merge_into_versions(load: DataFrame, store: Store, label: str) -> None:
     has_versions = store.has(VERSIONS.name)
     if has_versions:
         seen = seen.unionByName(not_before(store.read(OBSERVATIONS.name), loaded, "stamp"))
-        known = known.unionByName(store.read(SNAPSHOTS.name))
+        known = known.unionByName(store.near(SNAPSHOTS.name, loaded.select("prefix")))
 
     starts = loaded.groupBy("prefix").agg(F.min("stamp").alias("since"))
     timeline = materialize(snapshot_sequence(known).join(starts, "prefix"), "timeline")

@@ -1,5 +1,5 @@
 """Whole jobs: from fetched pages to published snapshots, reports and alerts.
 
-A job handles all pending runs of its runner at once and publishes them in one commit. Running it
+A job handles all pending runs of its runner at once and publishes them in one load. Running it
 again publishes only runs that are still missing, so each run's output exists exactly once.
 """

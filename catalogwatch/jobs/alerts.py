@@ -8,7 +8,8 @@ from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.pruning import near_values
 from catalogwatch.operators.snapshots import distinct_rows
 from catalogwatch.operators.watchlists import ALERT_COLUMNS, alert_candidates, exact_hits, number_alerts
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
@@ -25,6 +26,13 @@ def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
 
     Every hit is raised once. Those whose rows arrived late are numbered after the earlier ones of their run.
     """
+    store.finish_promotion()
+    store.publish({ALERTS: _numbered_news(history_hits(tables), store)}, "alerts")
+    return store.read(ALERTS.name)
+
+
+def history_hits(tables: CrawlTables) -> DataFrame:
+    """Per watchlist, every new or changed product of the history that has a watched brand and enough of a discount."""
     rows = near_values(tables.snapshot_rows, tables.watchlists, "prefix")
     rows = rows.withColumn("product", F.expr("nvl(product_id, '')"))
     # Few products are ever discounted enough to interest anyone, and only those need comparing.
@@ -33,8 +41,7 @@ def replay_alerts(tables: CrawlTables, store: Store) -> DataFrame:
     pairs = history_pairs(rows, STRICT_RULE)
     differences = compare_snapshots(watched, pairs, STRICT_RULE, ALERT_COLUMNS, has_copies=False)
     candidates = alert_candidates(differences, *_PLACES[2:]).fillna(-1, _PLACES[2:])
-    store.publish({ALERTS: _numbered_news(exact_hits(candidates, tables.watchlists), store)}, "alerts")
-    return store.read(ALERTS.name)
+    return exact_hits(candidates, tables.watchlists)
 
 
 def _numbered_news(hits: DataFrame, store: Store) -> DataFrame:

@@ -77,6 +77,7 @@ class Backlog:
         redo: DataFrame | None = None,
         due: Column | None = None,
     ):
+        store.finish_promotion()
         self._tables, self._store, self._options = tables, store, options
         listings = options.apply_to(listings_of(tables, runner)).withColumnRenamed("category", "run_category")
         pending = tables.crawl_runs.where("run_state = 'pending'")

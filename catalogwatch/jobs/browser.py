@@ -54,8 +54,8 @@ def run_jsonfirst_catalog(
 
     A run ends after ``patience`` pages in succession that add nothing. Comparison is strict and names
     the changed fields. Hits on watched brands are numbered by brand and then deepest discount;
-    ``threshold`` applies to watchlists without their own. History and reports appear in the same
-    commit, so no snapshot is in the history without its report. Returns the summaries.
+    ``threshold`` applies to watchlists without their own. The reports are promoted before the
+    history, so no snapshot is in it without its report. Returns the summaries.
     """
     tables = select(tables, "jsonfirst", "prefix", prefixes)
     backlog = Backlog(tables, store, "jsonfirst", options)

@@ -11,7 +11,8 @@ from catalogwatch.operators.joins import lookup
 from catalogwatch.plans.registry import WEB_ADDRESS, new_listings, planned_pages
 from catalogwatch.plans.requests import manual_request, requested_items, review_requests, start_urls
 from catalogwatch.plans.worklist import missing_page_ranges
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
@@ -62,6 +63,7 @@ def register_urls(
     has yet are added to the store's ``listings``, once; see :func:`with_registered`. What is no web address is listed
     in ``set_aside_urls``, and ``request_reviews`` names unknown presets and requests without any address.
     """
+    store.finish_promotion()
     asked = url_file, url, preset, search
     requests = manual_request(tables.spark, site, *asked) if any(asked) else tables.crawl_requests
     items = materialize(requested_items(requests, tables.listings), "requested-items")

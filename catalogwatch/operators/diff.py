@@ -83,6 +83,8 @@ STRICT_RULE = DiffRule(
 # Prices alone, for comparisons across runners that store discounts differently.
 PRICE_RULE = DiffRule({"list_price": moved, "sale_price": moved_or_toggled})
 
+RULES = {"offset": OFFSET_RULE, "search": SEARCH_RULE, "dom": DOM_RULE, "strict": STRICT_RULE, "price": PRICE_RULE}
+
 
 def snapshot_sizes(rows: DataFrame) -> DataFrame:
     """Per snapshot, its rows ``n_rows`` and those with a product id ``n_ids``, copies included."""
@@ -167,19 +169,24 @@ def compare_snapshots(
     if has_copies:
         rows = distinct_rows(rows, "product_id", rule.fallback_key, *carried)
     old, new = _keyed_sides(rows, pairs, rule, ["prev_stamp", *carried], null_keys)
+    joined = joins.balanced_join(old, new, _JOIN_KEYS, "full", crowded)
+    return differing_pairs(joined.selectExpr("*", "if(key_class = 0, key_text, NULL) AS diff_key"), rule, RUN, carried)
+
+
+def differing_pairs(joined: DataFrame, rule: DiffRule, shared: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """The rows of a full outer join on ``diff_key`` that lack a side or have changed, and which of these it is."""
     changes = rule.changes()
     is_pair = F.expr("pos_old IS NOT NULL AND pos_new IS NOT NULL")
     changed_fields = F.concat_ws(", ", *(F.when(changed, name) for name, changed in changes.items()))
     return (
-        joins.balanced_join(old, new, _JOIN_KEYS, "full", crowded)
-        .where(~is_pair | reduce(or_, changes.values()))
+        joined.where(~is_pair | reduce(or_, changes.values()))
         .withColumn("changed_fields", F.when(is_pair, changed_fields))
         .selectExpr(
-            *RUN,
+            *shared,
             "coalesce(prev_stamp_new, prev_stamp_old) AS prev_stamp",
             "CASE WHEN pos_old IS NULL THEN 'NEW' WHEN pos_new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END"
             " AS change_type",
-            "if(key_class = 0, key_text, NULL) AS diff_key",
+            "diff_key",
             "changed_fields",
             *side_by_side(*carried),
         )

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from catalogwatch.sources.workspace import materialize_measuring
@@ -44,13 +44,31 @@ class DatedRuns(NamedTuple):
         return rows.where(" OR ".join(ranges) or "false")
 
 
-def near_values(
-    rows: DataFrame, wanted: DataFrame, column: str, max_values: int | None = MAX_VALUES_IN_FILTER
-) -> DataFrame:
-    """The rows whose ``column`` has a value of ``wanted``; of more than ``max_values``, any within their range."""
-    values = wanted.select(column).distinct()
-    listed = values.collect() if max_values is None else values.take(max_values + 1)
-    if max_values is None or len(listed) <= max_values:
+def extremes(keys: DataFrame) -> Column:
+    """An aggregate: per column its least and greatest value, as text, in which no time zone can shift them."""
+    return F.struct(*(F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in keys.columns))
+
+
+def within_extremes(rows: DataFrame, found: Row) -> DataFrame:
+    """The rows that lie within these :func:`extremes` in every column."""
+    for name, ends in found.asDict().items():
+        rows = rows.where(F.col(name).between(*(F.lit(end).cast(rows.schema[name].dataType) for end in ends)))
+    return rows
+
+
+def among_values(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have, in each column of a few ``keys``, one of their values."""
+    listed = keys.select(*(F.col(name).cast("string") for name in keys.columns)).collect()
+    for name in keys.columns:
+        kind = rows.schema[name].dataType.simpleString()
+        rows = rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in {key[name] for key in listed}]))
+    return rows
+
+
+def near_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value of ``wanted``; if those are many, any within their range."""
+    listed = wanted.select(column).distinct().take(MAX_VALUES_IN_FILTER + 1)
+    if len(listed) <= MAX_VALUES_IN_FILTER:
         return rows.where(F.col(column).isin([row[0] for row in listed]))
     return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
 

@@ -95,9 +95,12 @@ def rows_of_runs(rows: DataFrame, wanted: DatedRuns) -> DataFrame:
     return old.unionByName(joins.lookup(rows.where(~is_old), runs, RUN, "left_semi"))
 
 
-def on_display(rows: DataFrame) -> DataFrame:
-    """The rows of each listing's newest snapshot, copies included."""
-    return rows_of_runs(rows, DatedRuns.of(latest_stamps(rows)))
+def on_display(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The rows of each listing's newest snapshot, copies included.
+
+    Given the ``runs`` that have rows, the rows themselves need not be scanned to find the newest.
+    """
+    return rows_of_runs(rows, DatedRuns.of(latest_stamps(rows if runs is None else runs)))
 
 
 def with_site(rows: DataFrame, listings: DataFrame) -> DataFrame:

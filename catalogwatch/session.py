@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +31,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and then these, which leaves the caller's own untouched."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can put settings of the whole application into a session, where nobody else may.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    return session

@@ -1,7 +1,11 @@
 """Folder operations on whatever file system Spark reads from: local, HDFS or an object store."""
 
+import os
+from collections.abc import Iterator, Mapping
+from posixpath import basename, dirname
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
@@ -15,7 +19,7 @@ class FileSystem:
     """The Hadoop file system on which ``location`` lies."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -31,6 +35,13 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def visible_below(self, folder: str, levels: int = 1) -> list[str]:
+        """The relative paths so many levels below a folder, without the names that readers of tables pass over."""
+        names = [name for name in self.names_in(folder) if not name.startswith(("_", "."))]
+        if levels == 1:
+            return names
+        return [f"{name}/{path}" for name in names for path in self.visible_below(f"{folder}/{name}", levels - 1)]
+
     def size_of(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -39,10 +50,40 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
 
     def rename(self, source: str, target: str) -> None:
-        """Move a file or folder to a name that is not taken yet."""
+        """Move a file or folder to a name that is not taken yet, in a folder that need not exist yet."""
+        self.make_folder(dirname(target))
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def duplicate(self, copies: Mapping[str, str]) -> None:
+        """Give each file the second path that it is mapped to: as a hard link, or else as a copy made by a task."""
+        pairs = [(self.qualified(path), self.qualified(copy)) for path, copy in copies.items()]
+        if self._is_local():
+            for path, copy in (map(_local, pair) for pair in pairs):
+                os.makedirs(dirname(copy), exist_ok=True)
+                os.link(path, copy)
+        elif pairs:
+            tasks = self._spark.createDataFrame(pairs, "path string, copy string")
+            tasks.mapInArrow(_copy_files, tasks.schema).write.format("noop").mode("append").save()
+
+    def replace(self, source: str, target: str, kept_as: str) -> None:
+        """In one step, put a file in the place of one that has a :meth:`duplicate` at ``kept_as``."""
+        if not self.exists(kept_as):
+            raise OSError(f"replacing {target} would lose it")
+        if self._is_local():
+            source, target, kept_as = (_local(self.qualified(path)) for path in (source, target, kept_as))
+            # Hadoop would hold the new file to the checksums of the old one.
+            if os.path.exists(_checksums(target)):
+                os.rename(_checksums(target), _checksums(kept_as))
+            os.replace(source, target)
+            return
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(source), self._path(target), options)
+
     def remove(self, folder: str) -> None:
         """Remove a scratch or staging folder that this application has made."""
         self._fs.delete(self._path(folder), True)
@@ -61,3 +102,23 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
+
+def _local(qualified_path: str) -> str:
+    return qualified_path.removeprefix("file:")
+
+
+def _checksums(path: str) -> str:
+    return f"{dirname(path)}/.{basename(path)}.crc"
+
+
+def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pair in batch.to_pylist():
+            (files, path), (_, copy) = map(task_file_system, pair.values())
+            files.create_dir(dirname(copy))
+            files.copy_file(path, copy)
+        yield batch

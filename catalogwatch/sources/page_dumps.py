@@ -1,12 +1,16 @@
 """Loading pages that a crawler saved as files: JSON lines, or one HTML file per page."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalogwatch.operators.pruning import near_values
+from catalogwatch.sources.filesystem import FileSystem
+from catalogwatch.sources.folders import list_files, literal_paths, read_in_passes, scanned_path
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PAGE_FETCHES
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
 PAGES = Table("pages", partition_by=("log_day",))
@@ -14,29 +18,32 @@ QUARANTINE = Table("quarantine")
 INGESTED_FILES = Table("ingested_files")
 SAVED_PAGES = Table("saved_pages", key=("capture_id",))
 
-MAX_BROADCAST_LINES = 10_000_000
+MAX_BROADCAST_LINES = 1_000_000
 
+_TOTALS = ("n_lines", "n_malformed", "n_accepted", "n_repeated", "html_chars")
 _DAY = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _DUMP_SCHEMA = T.StructType([*PAGE_FETCHES, T.StructField("damaged_line", T.StringType())])
 _DUMP_OPTIONS = {"columnNameOfCorruptRecord": "damaged_line", "allowSingleQuotes": "false"}
 
 
-def read_page_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder``, parsed as a ``page_fetches`` row, with ``source_file`` and ``log_day``.
+def read_page_dumps(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """Every line of the listed ``files``, parsed as a ``page_fetches`` row, with ``source_file`` and ``log_day``.
 
     The day is the date in the name of the file's folder. A line that is not a fetch in valid JSON has
     its text in ``damaged_line``.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.from_json("value", _DUMP_SCHEMA, _DUMP_OPTIONS).alias("fetch"),
-        "value",
-    )
+    lines = spark.range(0).selectExpr("'' AS value", "'' AS source_file")
+    if files:
+        lines = spark.read.text(literal_paths(file.file_path for file in files), lineSep="\n")
+        lines = lines.withColumn("source_file", scanned_path())
+    lines = lines.withColumn("fetch", F.from_json("value", _DUMP_SCHEMA, _DUMP_OPTIONS))
     return lines.selectExpr(
         "source_file",
         f"try_cast(regexp_extract(source_file, '{_DAY}/[^/]*$') AS date) AS log_day",
         *(f"fetch.{column}" for column in PAGE_FETCHES.names),
         "if(fetch.damaged_line IS NOT NULL OR fetch.fetch_id IS NULL, value, NULL) AS damaged_line",
+        "length(fetch.html) AS html_chars",
+        "struct(xxhash64(source_file) AS file, monotonically_increasing_id() AS number) AS line_id",
     )
 
 
@@ -44,18 +51,26 @@ def read_page_dumps(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_dumps(folder: str, store: Store) -> DataFrame:
     """Add the dumps' fetches to ``pages``, each once, and their damaged lines to ``quarantine``.
 
-    Files that were ingested before add nothing. Returns, per day, what became of all lines so far.
+    Files that were ingested before are not opened again, and hidden ones never. Returns, per day, what became of
+    all lines so far.
     """
-    lines = read_page_dumps(store.spark, folder)
+    store.finish_promotion()
+    below = F.substr("file_path", F.lit(len(FileSystem(store.spark, folder).qualified(folder)) + 1))
+    files = list_files(store.spark, folder).where(~below.rlike("/[._]")).where("size_bytes > 0").select("file_path")
     if store.has(INGESTED_FILES.name):
-        lines = lines.join(store.read(INGESTED_FILES.name), "source_file", "left_anti")
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "dump-lines")
+        files = files.subtract(store.read(INGESTED_FILES.name).select("source_file"))
+    lines = read_in_passes(files, read_page_dumps)
+    pages = first_deliveries(lines.where("damaged_line IS NULL"), store)
+    counts = lines.groupBy("source_file", "log_day").agg(
+        F.expr("count(*) AS n_lines"), F.expr("count(damaged_line) AS n_malformed")
+    )
+    accepted = pages.groupBy("source_file").agg(
+        F.expr("count(*) AS n_accepted"), F.expr("sum(html_chars) AS html_chars")
+    )
     tables = {
-        PAGES: first_deliveries(lines.where("damaged_line IS NULL"), store).select(*PAGE_FETCHES.names, "log_day"),
+        PAGES: pages.select(*PAGE_FETCHES.names, "log_day"),
         QUARANTINE: lines.where("damaged_line IS NOT NULL").select("log_day", "source_file", "damaged_line"),
-        INGESTED_FILES: lines.groupBy("source_file", "log_day").agg(
-            F.expr("count(*) AS n_lines"), F.expr("count(damaged_line) AS n_malformed")
-        ),
+        INGESTED_FILES: counts.join(accepted, "source_file", "left").fillna(0, ["n_accepted", "html_chars"]),
     }
     store.publish(tables, "page-dumps")
     return ingestion_report(store)
@@ -68,7 +83,7 @@ def first_deliveries(lines: DataFrame, store: Store) -> DataFrame:
     """
     firsts = lines.groupBy("fetch_id").agg(F.expr("min(struct(log_day, line_id)).line_id AS line_id"))
     if store.has(PAGES.name):
-        firsts = firsts.join(near_values(store.read(PAGES.name), lines, "fetch_id"), "fetch_id", "left_anti")
+        firsts = firsts.join(store.near(PAGES.name, lines.select("fetch_id")), "fetch_id", "left_anti")
     repeats = materialize(lines.select("line_id").join(firsts, "line_id", "left_anti"), "repeated-lines")
     if repeats.count() <= MAX_BROADCAST_LINES:
         repeats = F.broadcast(repeats)
@@ -77,18 +92,11 @@ def first_deliveries(lines: DataFrame, store: Store) -> DataFrame:
 
 def ingestion_report(store: Store) -> DataFrame:
     """Per day, the lines read, damaged, accepted and repeated, and the characters of accepted HTML."""
-    accepted = store.read(PAGES.name).selectExpr("log_day", "nvl(length(html), 0) AS n_chars")
     return (
         store.read(INGESTED_FILES.name)
-        .unionByName(accepted, allowMissingColumns=True)
+        .withColumn("n_repeated", F.expr("n_lines - n_malformed - n_accepted"))
         .groupBy("log_day")
-        .agg(
-            F.expr("sum(n_lines) AS n_lines"),
-            F.expr("sum(n_malformed) AS n_malformed"),
-            F.expr("count(n_chars) AS n_accepted"),
-            F.expr("sum(n_lines) - sum(n_malformed) - count(n_chars) AS n_repeated"),
-            F.expr("nvl(sum(n_chars), 0) AS html_chars"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
     )
 
 

@@ -25,7 +25,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """
     first = next(column for column in frame.columns if column not in partition_by)
     marked = frame.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
+    marked.write.options(**_DIALECT, maxRecordsPerFile=0).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

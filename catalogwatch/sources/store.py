@@ -1,203 +1,183 @@
-"""Publishing result tables so that they appear together, whole and once.
+"""Publishing result tables as plain folders, in which any Parquet or CSV reader finds the current rows once::
 
-A job writes its tables to a staging folder and promotes that folder with a single rename::
+    <root>/<table>/...               the tables
+    <root>/_staging/<random>/        files that are being written
+    <root>/_promoting/               files that are all written, and are being moved into the tables
+    <root>/_loads/<label>/<time>/    the record of a finished load, with the files that it ``superseded``
 
-    <root>/_staging/<random>/table=<name>/...          invisible to readers
-    <root>/commit=00000001-<label>/table=<name>/...    published
-
-Nothing published is ever overwritten or removed, so a job can stop at any point without doing harm.
-A later commit supersedes rows by key, and :meth:`Store.read` returns the current ones. Tables meant for
-other tools are instead moved on to ``<root>/<name>``, where any reader sees each row once.
-:meth:`Store.superseded` names the folders that may be deleted. The root needs atomic folder renames
-(HDFS, or an object store with real folders) and one writer at a time.
+Each move takes one step and concerns only the rows that the load replaces or adds, so a stop leaves all others
+readable. The next writer finishes the moves; reading never moves anything. No published file is deleted. The root
+needs atomic renames (HDFS, or an object store with real folders) and one writer at a time.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
 from functools import cache
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from catalogwatch.errors import Refused
 from catalogwatch.operators.joins import lookup
 from catalogwatch.sources.filesystem import FileSystem
-from catalogwatch.sources.spreadsheet import read_csv, write_csv
-from catalogwatch.sources.workspace import scratch_folder
+from catalogwatch.sources.published import LAYOUT_FILE, PATH, Published, Table
+from catalogwatch.sources.staging import stage_rows, stage_upsert
+from catalogwatch.sources.workspace import materialize, scratch_folder, task_count, temporary_tables
+
+# What is done with a file or folder: one of "retire", "replace" and "add", and its path below the root.
+Move = tuple[str, str]
 
-_LAYOUT_FILE = "_layout.json"
-_WHOLE_MARKER = "_whole"
-_WAITING, _SUPERSEDED = "_waiting", "_superseded"
 
+class Store:
+    """A folder of published tables. New bucketed ones get ``n_buckets``, by default one per task of the cluster."""
 
-@dataclass(frozen=True)
-class Table:
-    """How a table is filed, and what a later commit does to its earlier rows.
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
+        self.spark, self.root = spark, str(root).rstrip("/")
+        self._files, self._n_buckets = FileSystem(spark, self.root), n_buckets or task_count(spark)
 
-    By default commits append. With a ``key``, a row replaces the earlier row of that key. With
-    ``listed_in`` as well, the key names a group of rows, and a commit replaces every group that it
-    lists in that other table, even by no rows at all. A ``whole`` table replaces everything. A table
-    ``in_place`` lies at ``<root>/<name>``, and a commit replaces the partitions that it has rows for.
-    """
+    def folder(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    name: str
-    key: tuple[str, ...] = ()
-    listed_in: str | None = None
-    whole: bool = False
-    in_place: bool = False
-    partition_by: tuple[str, ...] = ()
-    as_csv: bool = False
+    def has(self, name: str) -> bool:
+        return self._files.exists(f"{self.folder(name)}/{LAYOUT_FILE}")
 
+    def table(self, name: str) -> Published:
+        if not self.has(name):
+            raise Refused(f"no table {name} has been published in {self.root}")
+        return Published(self.spark, self.folder(name))
 
-class Store:
-    """A folder of published tables."""
+    def read(self, name: str, skip_damaged: bool = False) -> DataFrame:
+        """A table's rows until its next load. Whoever asks to ``skip_damaged`` files must check what is missing."""
+        return self.table(name).scan(skip_damaged).drop(PATH)
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The part of a table that is worth joining with ``keys``; see :meth:`Published.near`."""
+        return self.table(name).near(keys).drop(PATH)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._files = FileSystem(spark, self.root)
-        # A commit never changes, so a stream that reads in every batch probes only the commits that are new.
-        self._is_committed = cache(self._files.exists)
+    def has_loaded(self, label: str) -> bool:
+        return bool(self._files.names_in(self.folder(f"_loads/{label}")))
 
     def labels(self) -> list[str]:
-        """The labels of all commits, oldest first: the record of which work is finished."""
-        return [commit.partition("-")[2] for commit in self._commits()]
+        """The labels of all finished loads, oldest first."""
+        return [dirname(load) for load in self._loads()]
 
-    def has(self, name: str) -> bool:
-        return bool(self.folders(name))
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows, newest first."""
-        found, commits = [], self._settled_commits()
-        if self._files.exists(f"{self.root}/{name}/{_LAYOUT_FILE}"):
-            return [f"{self.root}/{name}"]
-        for commit in reversed(commits):
-            folder = f"{self.root}/{commit}/table={name}"
-            if self._is_committed(folder):
-                found.append(folder)
-                if self._is_committed(f"{folder}/{_WHOLE_MARKER}"):
-                    break
-        return found
-
-    def publish(self, tables: Mapping[Table, DataFrame], label: str) -> None:
-        """Write the tables side by side to staging, then make them visible all at once."""
-        numbers = [int(commit.removeprefix("commit=").partition("-")[0]) for commit in self._settled_commits()]
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+    def superseded(self) -> list[str]:
+        """List the folders that no table needs any more, and that may be deleted while no job is running."""
+        abandoned = [f"_staging/{name}" for name in self._files.names_in(self.folder("_staging"))]
+        folders = map(self.folder, [*(f"_loads/{load}/superseded" for load in self._loads()), *abandoned])
+        return list(filter(self._files.exists, folders))
+
+    @temporary_tables()
+    def publish(
+        self, tables: Mapping[Table, DataFrame], label: str, replacing: Mapping[Table, DataFrame] | None = None
+    ) -> None:
+        """Stage the tables side by side, and then promote them in the order given.
+
+        ``replacing`` may state the keys whose stored rows a table loses, if its new rows do not tell.
+        """
+        self.finish_promotion()
+        staging, record = self.folder(f"_staging/{uuid.uuid4().hex}"), f"_loads/{label}/{time.time_ns()}"
         try:
             with ThreadPoolExecutor(len(tables)) as pool:
-                writes = [
-                    pool.submit(inheritable_thread_target(self.spark)(self._stage), table, frame, staging)
-                    for table, frame in tables.items()
+                staged = [
+                    pool.submit(inheritable_thread_target(self.spark)(self._stage), *change, f"{staging}/tables")
+                    for change in self._with_replaced_keys(tables, replacing or {})
                 ]
-            for write in writes:
-                write.result()
+            moves = [move for table in staged for move in table.result()]
+            replaced = (path for action, path in moves if action == "replace")
+            self._files.duplicate({self.folder(path): f"{staging}/superseded/{path}" for path in replaced})
+            self._files.write_text(f"{staging}/moves.json", json.dumps([record, moves]))
         except Exception:
             self._files.remove(staging)
             raise
-        self._files.rename(staging, f"{self.root}/commit={max(numbers, default=0) + 1:08d}-{label}")
-        self._settled_commits()
+        self._files.rename(staging, self.folder("_promoting"))
+        self.finish_promotion()
+        self._files.remove(self.folder(f"{record}/tables"))
 
-    def read(self, name: str, skip_damaged: bool = False) -> DataFrame:
-        """A table's current rows. Whoever asks to ``skip_damaged`` files must check what is missing."""
-        folders = self.folders(name)
-        table, rows = self._scan(name, folders, skip_damaged)
-        if not table.key or len(folders) == 1:
-            return rows.drop("commit")
-        # The oldest commit replaces nothing, and is usually by far the largest.
-        listing = table.listed_in or name
-        later = [folder for folder in self.folders(listing) if dirname(folder) > dirname(folders[-1])]
-        replaced = self._scan(listing, later)[1].groupBy(*table.key).agg(F.max("commit").alias("_newest"))
-        current = lookup(rows, replaced, table.key, "left").where("_newest IS NULL OR commit >= _newest")
-        return current.selectExpr(*rows.drop("commit").columns)
-
-    def compact(self, min_growth: float = 0.0) -> None:
-        """Republish the current rows of every keyed table, so that reads skip its earlier commits.
-
-        Nothing happens until their later commits have ``min_growth`` times the size of their first.
-        """
-        folders = {name: self.folders(name) for name in sorted(set(self._table_folders().values()))}
-        keyed = [table for table in (self._layout(own[0])[0] for own in folders.values()) if table.key]
-        sizes = [list(map(self._files.size_of, folders[table.name])) for table in keyed]
-        if keyed and sum(sum(own[:-1]) for own in sizes) >= min_growth * sum(own[-1] for own in sizes):
-            self.publish({replace(table, whole=True): self.read(table.name) for table in keyed}, "compacted")
+    def finish_promotion(self) -> None:
+        """Make the moves that a stopped job has left undone.
 
-    def superseded(self) -> list[str]:
-        """List the folders that no table needs any more, and that may be deleted while no job is running."""
-        tables = self._table_folders()
-        needed = {folder for name in set(tables.values()) for folder in self.folders(name)}
-        set_aside = [f"{self.root}/{name}" for name in self._files.names_in(self.root) if name == _SUPERSEDED]
-        return sorted(tables.keys() - needed) + set_aside
-
-    def _commits(self) -> list[str]:
-        return [name for name in self._files.names_in(self.root) if name.startswith("commit=")]
-
-    def _table_folders(self) -> dict[str, str]:
-        """The table folders of all commits, each with its table's name."""
-        return {
-            f"{self.root}/{commit}/{entry}": entry.removeprefix("table=")
-            for commit in self._commits()
-            for entry in self._files.names_in(f"{self.root}/{commit}")
-            if entry.startswith("table=")
+        A job calls this before it reads the store that it will write to.
+        """
+        files, promoting = self._files, self.folder("_promoting")
+        if not files.exists(promoting):
+            return
+        record, moves = json.loads(files.read_text(f"{promoting}/moves.json"))
+        for action, path in moves:
+            staged, place, kept = f"{promoting}/tables/{path}", self.folder(path), f"{promoting}/superseded/{path}"
+            if action == "retire" and not files.exists(kept):
+                files.rename(place, kept)
+            elif action == "replace" and files.exists(staged):
+                files.replace(staged, place, kept)
+            elif action == "add" and files.exists(staged):
+                files.rename(staged, place)
+        files.rename(promoting, self.folder(record))
+
+    def _loads(self) -> list[str]:
+        return sorted(self._files.visible_below(self.folder("_loads"), 2), key=lambda load: load.rpartition("/")[2])
+
+    def _with_replaced_keys(
+        self, tables: Mapping[Table, DataFrame], replacing: Mapping[Table, DataFrame]
+    ) -> Iterator[tuple[Table, DataFrame, DataFrame | None]]:
+        frames = {table.name: table.merge(rows) if table.merge else rows for table, rows in tables.items()}
+        upserted = [table for table in tables if table.key and self.has(table.name)]
+        for name in {table.listed_in or table.name for table in upserted if table not in replacing}:
+            frames[name] = materialize(frames[name], name, self.spark)
+
+        @cache
+        def listed_again(name: str, key: tuple[str, ...]) -> DataFrame:
+            listed = frames[name].select(*key)
+            return materialize(lookup(listed, self.near(name, listed), key, "left_semi"), "replaced-keys")
+
+        for table in tables:
+            keys = replacing.get(table) if table in upserted else None
+            if table in upserted and keys is None:
+                keys = listed_again(table.listed_in, table.key) if table.listed_in else frames[table.name]
+            yield table, frames[table.name], keys and keys.select(*table.key)
+
+    def _stage(self, table: Table, rows: DataFrame, keys: DataFrame | None, staging: str) -> list[Move]:
+        files, name, folder = self._files, table.name, f"{staging}/{table.name}"
+        if files.exists(self.folder(name)) and not self.has(name):
+            raise Refused(f"{self.folder(name)} exists, and is not a table of this store")
+        if table.whole or not self.has(name):
+            stage_rows(table, rows, folder, self._n_buckets)
+            files.write_text(f"{folder}/{LAYOUT_FILE}", table.layout(rows.schema, self._n_buckets))
+            return [("retire", name), ("add", name)] if self.has(name) else [("add", name)]
+
+        stored, outdated = self.table(name), []
+        if set(rows.columns) != set(stored.schema.names):
+            raise Refused(f"{self.folder(name)} has other columns; give each job a store of its own")
+        if keys is None:
+            stage_rows(table, rows.select(stored.schema.names), folder, stored.n_buckets)
+        else:
+            outdated = stage_upsert(table, rows.select(stored.schema.names), keys, stored, folder)
+        emptied = {f"{name}/{path}" for path in outdated if not files.exists(f"{folder}/{path}")}
+        retired = self._as_folders({path for path in emptied if files.exists(self.folder(path))})
+        # Old rows leave before new ones come, so that no key is ever there twice.
+        arrivals = self._arrivals(staging, name, len(table.partition_by) + 1, retired)
+        return [*(("retire", path) for path in sorted(retired)), *sorted(arrivals, key=lambda move: move[0] == "add")]
+
+    def _as_folders(self, paths: set[str]) -> set[str]:
+        """The files, but a partition's folder in place of all its files, so that they go in one step."""
+        whole = {
+            folder
+            for folder in set(map(dirname, paths))
+            if "/" in folder and {f"{folder}/{name}" for name in self._files.visible_below(self.folder(folder))} <= paths
         }
+        return whole | {path for path in paths if dirname(path) not in whole}
 
-    def _settled_commits(self) -> list[str]:
-        """The commits, after moving into place whatever the last one has waiting, as it may after a stop."""
-        commits = self._commits()
-        for commit in commits[-1:]:
-            for name in self._files.names_in(f"{self.root}/{commit}/{_WAITING}"):
-                self._move_into_place(commit, name)
-        return commits
-
-    def _move_into_place(self, commit: str, part: str) -> None:
-        new, place = f"{self.root}/{commit}/{_WAITING}/{part}", f"{self.root}/{part}"
-        if any("=" in name for name in self._files.names_in(place)):
-            for partition in (name for name in self._files.names_in(new) if "=" in name):
-                self._move_into_place(commit, f"{part}/{partition}")
-            return
-        if self._files.exists(place):
-            self._files.make_folder(f"{self.root}/{_SUPERSEDED}")
-            self._files.rename(place, f"{self.root}/{_SUPERSEDED}/{commit}-{part.replace('/', '-')}")
-        self._files.rename(new, place)
-
-    def _stage(self, table: Table, frame: DataFrame, staging: str) -> None:
-        if table.in_place and self._files.exists(f"{self.root}/{table.name}") and not self.has(table.name):
-            raise Refused(f"{self.root}/{table.name} exists, and is not a table of this store")
-        folder = f"{staging}/{_WAITING}/{table.name}" if table.in_place else f"{staging}/table={table.name}"
-        if table.as_csv:
-            write_csv(frame, folder, table.partition_by)
+    def _arrivals(self, staging: str, path: str, levels: int, retired: set[str]) -> Iterator[Move]:
+        if path in retired or not self._files.exists(self.folder(path)):
+            yield "add", path
+        elif not levels:
+            yield "replace", path
         else:
-            frame.write.partitionBy(*table.partition_by).parquet(folder)
-        layout = {"table": asdict(table), "schema": frame.schema.jsonValue()}
-        self._files.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
-        if table.whole:
-            self._files.write_text(f"{folder}/{_WHOLE_MARKER}", "")
-
-    def _layout(self, folder: str) -> tuple[Table, StructType]:
-        layout = json.loads(self._files.read_text(f"{folder}/{_LAYOUT_FILE}"))
-        table = Table(**layout["table"])
-        table = replace(table, key=tuple(table.key), partition_by=tuple(table.partition_by))
-        return table, StructType.fromJson(layout["schema"])
-
-    def _scan(self, name: str, folders: list[str], skip_damaged: bool = False) -> tuple[Table, DataFrame]:
-        """A table's rows, superseded ones included, each with the ``commit`` that wrote it."""
-        if not folders:
-            raise Refused(f"no table {name} has been published in {self.root}")
-        table, schema = self._layout(folders[0])
-        base = folders[0] if table.in_place else self.root
-        reader = self.spark.read.schema(schema).options(basePath=base, ignoreCorruptFiles=skip_damaged)
-        rows = read_csv(reader, folders) if table.as_csv else reader.parquet(*folders)
-        if "commit" not in rows.columns:
-            rows = rows.withColumn("commit", F.lit(""))
-        if table.partition_by:
-            # Spark files an empty text under the folder for nulls.
-            rows = rows.fillna("", list(table.partition_by))
-        return table, rows.selectExpr(*schema.names, "commit")
+            for name in self._files.visible_below(f"{staging}/{path}"):
+                yield from self._arrivals(staging, f"{path}/{name}", levels - 1, retired)
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:

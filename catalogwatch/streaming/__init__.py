@@ -2,7 +2,7 @@
 
 Every job takes streams and a :class:`~catalogwatch.sources.store.Store`, and returns a stream writer
 for the caller to start with a trigger of their choice. The checkpoint lies inside the store, and a
-batch is one commit, so a restart neither loses nor repeats rows.
+batch is one load, so a restart neither loses nor repeats rows.
 
 By default a row counts however late it is, and state is one small entry per key ever seen; use the
 RocksDB state store on a cluster. The jobs whose keys are fetches or runs, and so never stop growing,

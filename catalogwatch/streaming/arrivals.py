@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.functions.times import epoch_micros
+from catalogwatch.session import derived_session
 from catalogwatch.sources import schemas
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.workspace import scratch_folder, temporary_tables
@@ -88,9 +89,6 @@ def _cut(recording: Recording, batches: int, folder: str) -> None:
 
 def _session_for(spark: SparkSession, input_bytes: int) -> SparkSession:
     """A copy of ``spark`` with partitions to suit the input: a stream keeps them, and each costs files per batch."""
-    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
-    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(setting, value)
+    cores = spark.sparkContext.defaultParallelism
     partitions = max(min(input_bytes // _LEAST_BYTES + 2, cores), input_bytes // _MOST_BYTES)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+    return derived_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})

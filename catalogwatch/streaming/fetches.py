@@ -1,27 +1,20 @@
 """Watching a crawl while it runs, from the streams of page fetches and browser tiles."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.functions.fetches import is_delivered, is_throttled
 from catalogwatch.operators.attempts import browser_attempts
-from catalogwatch.operators.pruning import near_values, not_before
 from catalogwatch.operators.snapshots import with_site
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PLACE
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize
 from catalogwatch.streaming.arrivals import as_of_now
 from catalogwatch.streaming.lateness import window_start, with_event_time
 from catalogwatch.streaming.sinks import merge_batches, publish_batches
 
-FETCH_HEALTH = Table("fetch_health", key=("site", "window_start"))
-FAILURE_SLOTS = Table("failure_slots", key=("prefix", "slot"))
-OUTAGES = Table("outages", key=("prefix",), listed_in=FAILURE_SLOTS.name)
-PAGE_TILES = Table("page_tiles", key=("fetch_id",))
-
 HEALTH_WINDOW, HEALTH_SLIDE = "10 minutes", "5 minutes"
 OUTAGE_GAP = "300 SECONDS"
 # Fewer failures than this make neither an unhealthy window nor an outage.
@@ -29,6 +22,26 @@ MIN_FAILURES = 3
 TILE_DEADLINE = "10 MINUTES"
 
 
+def _health_totals(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(count).alias(count) for count in ("n_fetches", "n_ok", "n_throttled"))
+    windows = rows.groupBy(*FETCH_HEALTH.key).agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
+    return windows.selectExpr("*", f"n_fetches - n_ok >= {MIN_FAILURES} AND n_fetches > 2 * n_ok AS unhealthy")
+
+
+def _tile_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("fetch_id", "prefix", "page_idx").agg(
+        F.expr("sum(n_tiles) AS n_tiles"),
+        F.expr("sum(n_stale) AS n_stale"),
+        F.expr("max(last_seen_at) AS last_seen_at"),
+    )
+
+
+FETCH_HEALTH = Table("fetch_health", key=("site", "window_start"), merge=_health_totals)
+FAILURE_SLOTS = Table("failure_slots", key=("prefix", "slot"), bucket_by=("prefix",))
+OUTAGES = Table("outages", key=("prefix",), listed_in=FAILURE_SLOTS.name, bucket_by=("prefix",))
+PAGE_TILES = Table("page_tiles", key=("fetch_id",), merge=_tile_totals)
+
+
 def _each_once(fetches: DataFrame, max_delay: str | None) -> DataFrame:
     return with_event_time(fetches, "fetched_at", max_delay).dropDuplicates(["fetch_id", "event_time"])
 
@@ -55,13 +68,7 @@ def fetch_health(
             )
         )
 
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(count).alias(count) for count in ("n_fetches", "n_ok", "n_throttled"))
-        windows = rows.groupBy(*FETCH_HEALTH.key).agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
-        return windows.selectExpr("*", f"n_fetches - n_ok >= {MIN_FAILURES} AND n_fetches > 2 * n_ok AS unhealthy")
-
-    recent = partial(not_before, column="window_start")
-    return merge_batches(_each_once(judged, max_delay), store, FETCH_HEALTH, rows_of, totals, recent)
+    return merge_batches(_each_once(judged, max_delay), store, FETCH_HEALTH, rows_of)
 
 
 def outage_sessions(fetches: DataFrame, store: Store, max_delay: str | None = None) -> DataStreamWriter:
@@ -84,9 +91,9 @@ def outage_sessions(fetches: DataFrame, store: Store, max_delay: str | None = No
     )
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        updated = current = materialize(batch, "failure-slots")
+        updated = current = materialize(batch, "failure-slots", store.spark)
         if store.has(FAILURE_SLOTS.name):
-            earlier = near_values(store.read(FAILURE_SLOTS.name), updated, "prefix")
+            earlier = store.near(FAILURE_SLOTS.name, updated.select("prefix"))
             earlier = earlier.join(updated, "prefix", "left_semi")
             current = earlier.join(updated, list(FAILURE_SLOTS.key), "left_anti").unionByName(updated)
         return {FAILURE_SLOTS: updated, OUTAGES: _stitch(current)}
@@ -134,13 +141,4 @@ def page_tile_counts(
         .selectExpr(*page, "1L AS n_tiles", "bigint(stale) AS n_stale", "seen_at AS last_seen_at")
     )
     additions = matches.unionByName(pages.selectExpr(*page, "0L AS n_tiles", "0L AS n_stale"), allowMissingColumns=True)
-
-    def totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*page).agg(
-            F.expr("sum(n_tiles) AS n_tiles"),
-            F.expr("sum(n_stale) AS n_stale"),
-            F.expr("max(last_seen_at) AS last_seen_at"),
-        )
-
-    nearby = partial(near_values, column="fetch_id")
-    return merge_batches(additions, store, PAGE_TILES, lambda batch: batch, totals, nearby)
+    return publish_batches(additions, store, lambda batch: {PAGE_TILES: batch})

@@ -1,59 +1,112 @@
 """Price feeds and alerts from the stream of snapshot rows, in which older snapshots may come late."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.functions.prices import moved
-from catalogwatch.operators.pruning import near_values
-from catalogwatch.operators.snapshots import NEWEST_FIRST, observations, product_timeline, with_site
+from catalogwatch.operators.snapshots import NEWEST_FIRST, PLACE_NUMBER, with_site
 from catalogwatch.operators.watchlists import exact_hits
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize
 from catalogwatch.streaming.arrivals import as_of_now
-from catalogwatch.streaming.sinks import merge_batches, publish_batches
-
-PRODUCTS = Table("products", key=("prefix", "product_id"))
-PRICE_CHANGES = Table("price_changes", key=PRODUCTS.key, listed_in=PRODUCTS.name)
-ALERTS = Table("alerts", key=("watchlist_id", "product_id", "price_cents"))
-LATEST_PRICES = Table("latest_prices", key=("site", "product_id"))
-
-
-def sale_price_changes(rows: DataFrame) -> DataFrame:
-    """The observations whose sale price is more than a cent from the product's last known one."""
-    timeline = product_timeline()
-    return (
-        observations(rows, "sale_price")
-        .where("sale_price IS NOT NULL")
-        .select(
-            "prefix",
-            "product_id",
-            "stamp",
-            F.lag("stamp").over(timeline).alias("prev_stamp"),
-            F.lag("sale_price").over(timeline).alias("sale_price_old"),
-            F.col("sale_price").alias("sale_price_new"),
-        )
-        .where(moved(F.col("sale_price_old"), F.col("sale_price_new")))
-        .withColumn("direction", F.expr("if(sale_price_new < sale_price_old, 'down', 'up')"))
+from catalogwatch.streaming.sinks import for_each_batch_once, merge_batches
+
+_PRODUCT = ("prefix", "product_id")
+_DEAL = ("watchlist_id", "product_id", "price_cents")
+_SITE_PRODUCT = ("site", "product_id")
+_NEWEST = ("stamp", "prefix", "page_idx", "pos", "sale_price", "discount_pct")
+
+
+def _each_deal_once(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_DEAL).agg(
+        F.min("first_stamp").alias("first_stamp"), F.max("best_discount").alias("best_discount")
+    )
+
+
+def _newest_and_lowest(prices: DataFrame) -> DataFrame:
+    merged = prices.groupBy(*_SITE_PRODUCT).agg(
+        F.min_by(F.struct(*_NEWEST), F.expr(NEWEST_FIRST)).alias("newest"),
+        F.min(F.struct("lowest_price", "lowest_at")).alias("lowest"),
     )
+    return merged.select(*_SITE_PRODUCT, "newest.*", "lowest.*")
+
+
+SIGHTINGS = Table("sightings", bucket_by=_PRODUCT)
+LAST_PRICES = Table("last_prices", key=_PRODUCT, bucket_by=_PRODUCT)
+PRICE_CHANGES = Table("price_changes", key=(*_PRODUCT, "stamp"))
+ALERTS = Table("alerts", key=_DEAL, merge=_each_deal_once, bucket_by=_DEAL)
+LATEST_PRICES = Table("latest_prices", key=_SITE_PRODUCT, merge=_newest_and_lowest, bucket_by=_SITE_PRODUCT)
 
 
 def price_changes(rows: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``price_changes``. A late snapshot takes its place in time, and may add, alter or withdraw changes.
+    """Keep ``price_changes``: the sale prices that are more than a cent from the product's last known one.
 
-    A product's sightings are its state. A batch replaces the changes of the products in it, and reads no others.
+    A product whose rows come in order needs only its entry in ``last_prices``. A late snapshot takes its place in
+    time: the product's ``sightings`` are looked up, and its changes from then on are added, altered or withdrawn.
+    The stream itself keeps no state.
     """
-    sighting = F.struct("stamp", "page_idx", "pos", "sale_price")
-    seen = rows.where("product_id IS NOT NULL").groupBy(*PRODUCTS.key).agg(F.collect_set(sighting).alias("sightings"))
 
-    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        updated = materialize(batch, "sightings", store.spark)
-        changes = sale_price_changes(updated.select(*PRODUCTS.key, F.inline("sightings")))
-        return {PRODUCTS: updated.select(*PRODUCTS.key), PRICE_CHANGES: changes}
+    def load(batch: DataFrame, label: str) -> None:
+        placed = batch.withColumn("place", F.expr(PLACE_NUMBER)).groupBy(*PRICE_CHANGES.key)
+        arrived = placed.agg(F.min("place").alias("place"), F.min_by("sale_price", "place").alias("sale_price"))
+        arrived = materialize(arrived, "sightings", store.spark)
+        timelines = materialize(_timelines(arrived, store), "timelines")
+        redone = timelines.where("stamp >= since")
+        changes = redone.where(moved(F.col("before.sale_price"), F.col("sale_price"))).selectExpr(
+            *PRICE_CHANGES.key,
+            "before.stamp AS prev_stamp",
+            "before.sale_price AS sale_price_old",
+            "sale_price AS sale_price_new",
+            "if(sale_price < before.sale_price, 'down', 'up') AS direction",
+        )
+        last = timelines.where("is_last").selectExpr(*_PRODUCT, "stamp AS last_seen", "so_far.*")
+        tables = {PRICE_CHANGES: changes, SIGHTINGS: arrived, LAST_PRICES: last}
+        store.publish(tables, label, replacing={PRICE_CHANGES: redone.where("was_stored")})
+
+    identified = rows.where("product_id IS NOT NULL").select(*PRICE_CHANGES.key, "page_idx", "pos", "sale_price")
+    return for_each_batch_once(identified, store, load)
 
-    return publish_batches(seen, store, tables_of, "update")
+
+def _stored_context(arrived: DataFrame, store: Store) -> DataFrame:
+    """The last priced sighting of each arrived product, or all its sightings if an arrived one is not after them."""
+    products = arrived.groupBy(*_PRODUCT).agg(F.min("stamp").alias("since"))
+    known = store.near(LAST_PRICES.name, arrived.select(*_PRODUCT)).join(products, list(_PRODUCT))
+    known = materialize(known, "known-products")
+    late = known.where("last_seen >= since").select(*_PRODUCT)
+    last_priced = known.where("last_seen < since AND stamp IS NOT NULL").select(*PRICE_CHANGES.key, "sale_price")
+    earlier = store.near(SIGHTINGS.name, late).join(late, list(_PRODUCT), "left_semi")
+    return earlier.unionByName(last_priced, allowMissingColumns=True)
+
+
+def _timelines(arrived: DataFrame, store: Store) -> DataFrame:
+    """Per product and snapshot its first sighting, with the last priced one ``before`` it and ``so_far``.
+
+    ``since`` is the product's earliest arrived stamp.
+    """
+    sightings = arrived.withColumn("is_new", F.lit(True))
+    if store.has(LAST_PRICES.name):
+        sightings = sightings.unionByName(_stored_context(arrived, store).withColumn("is_new", F.lit(False)))
+    firsts = (
+        sightings.repartition(*_PRODUCT)
+        .groupBy(*PRICE_CHANGES.key)
+        .agg(
+            F.expr("min_by(sale_price, nvl(place, 0)) AS sale_price"),
+            F.expr("bool_or(is_new) AS has_arrived"),
+            F.expr("NOT bool_and(is_new) AS was_stored"),
+        )
+    )
+    in_time = Window.partitionBy(*_PRODUCT).orderBy("stamp")
+    priced = F.last(F.expr("if(sale_price IS NULL, NULL, struct(stamp, sale_price))"), ignorenulls=True)
+    return firsts.withColumns(
+        {
+            "since": F.min(F.expr("if(has_arrived, stamp, NULL)")).over(in_time),
+            "before": priced.over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+            "so_far": priced.over(in_time),
+            "is_last": F.lead("stamp").over(in_time).isNull(),
+        }
+    )
 
 
 def watchlist_alerts(rows: DataFrame, watchlists: DataFrame, store: Store) -> DataStreamWriter:
@@ -66,14 +119,9 @@ def watchlist_alerts(rows: DataFrame, watchlists: DataFrame, store: Store) -> Da
         hits = exact_hits(batch, as_of_now(watchlists)).selectExpr("*", "floor(sale_price * 100 + 0.5D) AS price_cents")
         return hits.selectExpr(*ALERTS.key, "stamp AS first_stamp", "discount_pct AS best_discount")
 
-    def each_once(hits: DataFrame) -> DataFrame:
-        return hits.groupBy(*ALERTS.key).agg(
-            F.min("first_stamp").alias("first_stamp"), F.max("best_discount").alias("best_discount")
-        )
-
     priced = rows.where("product_id IS NOT NULL AND sale_price IS NOT NULL AND discount_pct IS NOT NULL")
     priced = priced.select("prefix", "stamp", "product_id", "brand", "sale_price", "discount_pct")
-    return merge_batches(priced, store, ALERTS, hits_in, each_once, partial(near_values, column="watchlist_id"))
+    return merge_batches(priced, store, ALERTS, hits_in)
 
 
 def latest_prices(rows: DataFrame, listings: DataFrame, store: Store) -> DataStreamWriter:
@@ -81,18 +129,10 @@ def latest_prices(rows: DataFrame, listings: DataFrame, store: Store) -> DataStr
 
     Each batch is matched with the listings that there are by then.
     """
-    newest = ["stamp", "prefix", "page_idx", "pos", "sale_price", "discount_pct"]
 
     def prices_in(batch: DataFrame) -> DataFrame:
         lowest = "sale_price AS lowest_price", "stamp AS lowest_at"
-        return with_site(batch, as_of_now(listings)).selectExpr(*LATEST_PRICES.key, *newest, *lowest)
-
-    def extremes(prices: DataFrame) -> DataFrame:
-        merged = prices.groupBy(*LATEST_PRICES.key).agg(
-            F.min_by(F.struct(*newest), F.expr(NEWEST_FIRST)).alias("newest"),
-            F.min(F.struct("lowest_price", "lowest_at")).alias("lowest"),
-        )
-        return merged.select(*LATEST_PRICES.key, "newest.*", "lowest.*")
+        return with_site(batch, as_of_now(listings)).selectExpr(*LATEST_PRICES.key, *_NEWEST, *lowest)
 
-    priced = rows.where("product_id IS NOT NULL AND sale_price > 0").select("product_id", *newest)
-    return merge_batches(priced, store, LATEST_PRICES, prices_in, extremes, partial(near_values, column="site"))
+    priced = rows.where("product_id IS NOT NULL AND sale_price > 0").select("product_id", *_NEWEST)
+    return merge_batches(priced, store, LATEST_PRICES, prices_in)

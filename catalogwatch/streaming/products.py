@@ -11,8 +11,9 @@ from catalogwatch.jobs.backlog import Backlog
 from catalogwatch.jobs.reports import HISTORY, RUNS, run_table
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import PLACE_NUMBER
+from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PAGE, RUN
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.streaming.arrivals import as_of_now
 from catalogwatch.streaming.lateness import with_event_time

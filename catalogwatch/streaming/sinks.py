@@ -5,31 +5,34 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from catalogwatch.sources.store import Store, Table
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import Store
 from catalogwatch.sources.workspace import materialize, temporary_tables
 
-BATCHES_PER_COMPACTION = 100
-# Waiting until the tables have grown by this share keeps all rewriting in proportion to what arrives.
-GROWTH_BEFORE_COMPACTION = 0.5
 
-
-def publish_batches(
-    stream: DataFrame, store: Store, tables_of: Callable[[DataFrame], Mapping[Table, DataFrame]], mode: str = "append"
+def for_each_batch_once(
+    stream: DataFrame, store: Store, load: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """Publish the tables that ``tables_of`` makes of each batch, in one commit labelled with its number."""
+    """Call ``load(batch, label)``, which must publish under that label, for every batch that the store lacks."""
 
     @temporary_tables()
-    def publish(batch: DataFrame, number: int) -> None:
-        if f"batch-{number}" in store.labels():
-            # The stop came between our commit and Spark's. Its state only advances if the batch is run.
+    def load_once(batch: DataFrame, number: int) -> None:
+        store.finish_promotion()
+        if store.has_loaded(f"batch-{number}"):
+            # The stop came between our load and Spark's commit. Its state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
-            return
-        if number and number % BATCHES_PER_COMPACTION == 0:
-            store.compact(GROWTH_BEFORE_COMPACTION)
-        store.publish(tables_of(batch), f"batch-{number}")
+        else:
+            load(batch, f"batch-{number}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_checkpoint")
-    return writer.foreachBatch(publish)
+    return writer.foreachBatch(load_once)
+
+
+def publish_batches(
+    stream: DataFrame, store: Store, tables_of: Callable[[DataFrame], Mapping[Table, DataFrame]], mode: str = "append"
+) -> DataStreamWriter:
+    """Publish the tables that ``tables_of`` makes of each batch."""
+    return for_each_batch_once(stream, store, lambda batch, label: store.publish(tables_of(batch), label), mode)
 
 
 def upsert_updates(aggregated: DataFrame, store: Store, table: Table) -> DataStreamWriter:
@@ -38,25 +41,11 @@ def upsert_updates(aggregated: DataFrame, store: Store, table: Table) -> DataStr
 
 
 def merge_batches(
-    stream: DataFrame,
-    store: Store,
-    table: Table,
-    rows_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    narrow: Callable[[DataFrame, DataFrame], DataFrame],
+    stream: DataFrame, store: Store, table: Table, rows_of: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Keep a keyed table by merging into it the rows that ``rows_of`` makes of each batch.
+    """Keep a table by merging into it the rows that ``rows_of`` makes of each batch.
 
-    Unlike a join inside the stream, ``rows_of`` can read other tables anew each time. ``merge`` reduces rows of the
-    table to one per key, and ``narrow`` confines the scan of the stored rows to the neighbourhood of the new ones.
+    Unlike a join inside the stream, ``rows_of`` can read other tables anew each time. It runs in the store's
+    session, which has the adaptive execution that a stream's lacks.
     """
-
-    def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        # The store's session has the adaptive execution that a stream's lacks.
-        rows = rows_of(materialize(batch, "batch", store.spark))
-        if store.has(table.name):
-            rows = materialize(merge(rows), table.name)
-            rows = rows.unionByName(narrow(store.read(table.name), rows).join(rows, list(table.key), "left_semi"))
-        return {table: merge(rows).sortWithinPartitions(*table.key)}
-
-    return publish_batches(stream, store, tables_of)
+    return publish_batches(stream, store, lambda batch: {table: rows_of(materialize(batch, "batch", store.spark))})

@@ -1,18 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogwatch.sources import schemas
 from catalogwatch.sources.filesystem import FileSystem
+from catalogwatch.sources.store import Store
 
 # A Monday.
 START = datetime(2025, 1, 6)
@@ -95,6 +99,7 @@ def shrink_blocks(monkeypatch) -> None:
         "operators.snapshots.MAX_BROADCAST_RUNS": 3,
         "operators.attempts.POSITIONS_PER_BLOCK": 7,
         "operators.watchlists.TERMS_TRIED_DIRECTLY": 2,
+        "history.monthly.MAX_SHARED_ROWS": 12,
         "plans.pages.PAGES_PER_ROW": 2,
         "analytics.assortment.LISTINGS_PER_TASK": 2,
     }.items():
@@ -106,12 +111,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit(number: int = 1) -> Iterator[None]:
-    """Stop a job when it has staged its commit of that number, and is about to promote it."""
+def stopping_before_promotion(number: int = 1) -> Iterator[None]:
+    """Stop a job when it has staged its store's load of that number, and is about to promote it."""
     rename = FileSystem.rename
 
     def interrupted(files: FileSystem, source: str, target: str) -> None:
-        if f"commit={number:08d}" in target:
+        root, _, name = target.rpartition("/")
+        if name == "_promoting" and len(files.visible_below(f"{root}/_loads", 2)) + 1 == number:
             raise Stopped
         rename(files, source, target)
 
@@ -119,6 +125,41 @@ def stopping_before_commit(number: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_after_moves(count: int) -> Iterator[None]:
+    """Stop a promotion when it has moved so many files or folders."""
+    moves = itertools.count()
+
+    def interrupted(move: Callable) -> Callable:
+        def counted(files: FileSystem, source: str, target: str, *others: str) -> None:
+            if ("/_promoting" in source or "/_promoting/" in target) and next(moves) >= count:
+                raise Stopped
+            move(files, source, target, *others)
+
+        return counted
+
+    patches = {name: interrupted(getattr(FileSystem, name)) for name in ("rename", "replace")}
+    with mock.patch.multiple(FileSystem, **patches):
+        yield
+
+
+def plain_rows(store: Store, table: str, *columns: str) -> list[tuple]:
+    """A table as a Parquet reader sees it that knows nothing of stores."""
+    rows = pq.read_table(store.folder(table)).select(columns).to_pylist()
+    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
+
+
+def file_versions(folder: str | Path) -> dict[Path, tuple[int, int]]:
+    """The Parquet files below a folder, each with what tells it from another file in its place."""
+    return {file: (file.stat().st_ino, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Fill files with made-up damage, so that whatever opens one of them fails."""
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

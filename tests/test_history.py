@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from catalogwatch.errors import Refused
@@ -12,11 +11,12 @@ from catalogwatch.history.catalog import merge_into_catalog, read_catalog
 from catalogwatch.history.export import export_latest
 from catalogwatch.history.files import latest_files, reconcile
 from catalogwatch.history.monthly import publish_snapshots
+from catalogwatch.history.repair import repair_history
 from catalogwatch.history.versions import merge_into_versions
-from catalogwatch.sources.filesystem import FileSystem
+from catalogwatch.operators.diff import OFFSET_RULE, diff_history
 from catalogwatch.sources.folders import list_files
 from catalogwatch.sources.tables import CrawlTables
-from tests.support import Stopped, day, frame, snapshot, stopping_before_commit, tuples
+from tests.support import Stopped, day, file_versions, frame, snapshot, stopping_before_promotion, tuples
 
 
 def priced(number: float, **prices: float | None) -> list[dict]:
@@ -40,33 +40,16 @@ def test_republishing_replaces_one_snapshot_and_a_stop_changes_nothing(spark, st
         frame(spark, "snapshot_rows", priced(0, a=1.0) + priced(1, a=1.0, b=1.0) + priced(30, a=1.0)), store
     )
     corrected = frame(spark, "snapshot_rows", priced(1, c=2.0))
-    with stopping_before_commit(2), pytest.raises(Stopped):
+    with stopping_before_promotion(2), pytest.raises(Stopped):
         publish_snapshots(corrected, store)
     assert store.read("history").count() == 4
 
     publish_snapshots(corrected, store)
     assert tuples(store.read("history"), "stamp", "product_id") == [(day(0), "a"), (day(1), "c"), (day(30), "a")]
-    months = {folder.name for folder in Path(store.folders("history")[-1]).glob("snapshot_month=*")}
+    months = {folder.name for folder in Path(store.folder("history")).glob("snapshot_month=*")}
     assert months == {"snapshot_month=2025-01", "snapshot_month=2025-02"}
 
 
-def test_any_reader_sees_a_republished_snapshot_once_even_after_a_stop_in_mid_promotion(spark, store, monkeypatch):
-    publish_snapshots(frame(spark, "snapshot_rows", priced(0, a=1.0, b=1.0) + priced(0.5, c=1.0)), store)
-    rename = FileSystem.rename
-
-    def stop_before_the_new_day_is_in_place(files: FileSystem, source: str, target: str) -> None:
-        if target.startswith(f"{store.root}/history"):
-            raise Stopped
-        rename(files, source, target)
-
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(FileSystem, "rename", stop_before_the_new_day_is_in_place)
-        publish_snapshots(frame(spark, "snapshot_rows", priced(0, d=2.0)), store)
-    assert tuples(store.read("history"), "product_id") == [("c",), ("d",)]
-    assert sorted(pq.read_table(f"{store.root}/history")["product_id"].to_pylist()) == ["c", "d"]
-    assert store.superseded() == [f"{store.root}/_superseded"]
-
-
 def test_every_distinct_row_is_either_clean_or_quarantined(spark, store, odd_dir):
     tables = CrawlTables(spark, odd_dir)
     quarantine = upkeep.validate_history(tables, store)
@@ -104,7 +87,7 @@ def test_a_late_load_does_not_overwrite_newer_values(spark, store):
 
 def test_merging_resumes_with_the_first_missing_load_and_notices_growth(spark, store):
     rows = priced(0, a=1.0) + priced(30, a=2.0)
-    with stopping_before_commit(2), pytest.raises(Stopped):
+    with stopping_before_promotion(2), pytest.raises(Stopped):
         upkeep.update_catalog(stored(spark, rows), store)
     assert tuples(upkeep.update_catalog(stored(spark, rows), store), "sale_price") == [(2.0,)]
     assert tuples(upkeep.update_catalog(stored(spark, rows + priced(31, a=3.0)), store), "sale_price") == [(3.0,)]
@@ -126,16 +109,18 @@ def test_a_late_snapshot_splits_and_extends_versions(spark, store):
     ]
 
 
-def test_a_load_leaves_closed_versions_unwritten(spark, store):
+def test_a_load_does_not_recompute_closed_versions(spark, store):
     merge_into_versions(frame(spark, "snapshot_rows", priced(0, a=1.0) + priced(1, a=2.0)), store, "first")
+    earlier = file_versions(store.folder("versions"))
     merge_into_versions(frame(spark, "snapshot_rows", priced(2, a=3.0)), store, "second")
-    assert tuples(spark.read.parquet(store.folders("versions")[0]), "sale_price") == [(2.0,), (3.0,)]
+    added = map(str, file_versions(store.folder("versions")).keys() - earlier.keys())
+    assert tuples(spark.read.parquet(*added), "sale_price") == [(2.0,), (3.0,)]
     assert tuples(store.read("versions"), "sale_price", "valid_to") == [(1.0, day(1)), (2.0, day(2)), (3.0, None)]
 
 
 def test_a_backfill_resumes_skips_empty_baselines_and_follows_late_snapshots(spark, store):
     rows = priced(0, a=1.0, b=1.0) + priced(60, a=2.0, c=1.0)
-    with stopping_before_commit(2), pytest.raises(Stopped):
+    with stopping_before_promotion(2), pytest.raises(Stopped):
         backfill_summaries(stored(spark, rows, 30), store)
     columns = ("stamp", "prev_stamp", "n_products", "n_new", "n_changed", "n_removed")
     assert tuples(backfill_summaries(stored(spark, rows, 30), store), *columns) == [
@@ -167,3 +152,25 @@ def test_an_empty_file_in_a_real_folder_is_unreadable_and_not_missing(spark, tmp
     assert tuples(reconcile(list_files(spark, str(tmp_path)), stored(spark, [], 0).crawl_runs), "finding") == [
         ("unreadable",)
     ]
+
+
+def test_a_repair_records_every_correction_and_a_second_one_finds_nothing(spark, store):
+    known = {"product_id": "1", "name": "Old", "enlace": "/p?a", "list_price": 200.0, "sale_price": 150.0}
+    rows = snapshot(0, known | {"discount_pct": 25.0}, {"product_id": "2", "enlace": "/q"}, {"enlace": "/q"})
+    rows += snapshot(1, known | {"product_id": "", "name": None, "enlace": "/p#b"}, brand="Polo", discount_pct=24.0)
+    rows += snapshot(2, known | {"name": "New"}, {"product_id": "3", "enlace": "/q"})
+    rows += snapshot(0, {"enlace": "/p"}, prefix="another site")
+    tables = stored(spark, rows * 2)
+    repaired = repair_history(tables, store)
+    assert tuples(store.read("corrections"), "stamp", "column_name", "old_value", "new_value") == [
+        (day(0), "brand", None, "Polo"),
+        (day(1), "discount_pct", "24.0", "25.0"),
+        (day(1), "name", None, "Old"),
+        (day(1), "product_id", "", "1"),
+        (day(2), "brand", None, "Polo"),
+        (day(2), "discount_pct", None, "25.0"),
+    ]
+    assert tuples(diff_history(repaired, OFFSET_RULE).where("diff_key = '1'"), "change_type") == [("NEW",)]
+
+    again = repair_history(tables.replacing(snapshot_rows=repaired), store)
+    assert tuples(again, "repairs") == [("",)] * len(rows) and store.read("corrections").isEmpty()

@@ -11,7 +11,7 @@ from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
 from catalogwatch.sources.schemas import PRICES
 from tests.shop import fetch
-from tests.support import records, tuples
+from tests.support import file_versions, records, tuples
 
 
 def save(path, content: bytes) -> None:
@@ -25,6 +25,8 @@ def test_dumps_are_loaded_once_and_damaged_lines_set_aside(store, tmp_path):
     folder = tmp_path / "dumps"
     save(folder / "2025-01-06/a.jsonl", "\n".join([*lines[:3], lines[2], lines[0][:40], "[]"]).encode())
     ingest_dumps(str(folder), store)
+    # Spark fails on a file that disagrees with its checksums, so the first dump cannot be opened again unnoticed.
+    save(folder / "2025-01-06/.a.jsonl.crc", b"crc\0\0\0\2\0" + bytes(64))
     save(folder / "day=2025-01-07/b.jsonl", "\n".join(lines[2:]).encode())
 
     for _ in range(2):
@@ -123,7 +125,8 @@ def test_a_damaged_history_file_affects_itself_and_its_successor_until_it_is_men
     assert "shop_snapshot_20250102_000000.parquet is unreadable" in caplog.text
     assert tuples(store.read("other_files"), "reason") == [("not named as a snapshot",)]
 
+    earlier = file_versions(store.folder("runs"))
     write(2)
     assert summaries() == [("ok", 2, 0, 0)] + [("ok", 1, 1, 1)] * 3
     assert [store.read(table).count() for table in ("new", "changes", "removed")] == [5, 3, 3]
-    assert pq.read_table(store.folders("runs")[0]).num_rows == 2
+    assert sum(len(pq.read_table(file)) for file in file_versions(store.folder("runs")).keys() - earlier.keys()) == 2

@@ -17,23 +17,20 @@ from catalogwatch.sources import schemas
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import SHOWN, fetch, shop
-from tests.support import Stopped, day, frame, records, snapshot, stopping_before_commit, tuples
+from tests.support import Stopped, day, frame, plain_rows, records, snapshot, stopping_before_promotion, tuples
 
 COUNTS = ("prefix", "stamp", "n_rows", "n_new", "n_changed", "n_removed")
 
 
 def files_of(store, table: str, suffix: str) -> dict[str, bytes]:
     """A table's data files by the folder that they lie in."""
-    return {
-        str(file.parent.relative_to(folder)): file.read_bytes()
-        for folder in store.folders(table)
-        for file in Path(folder).rglob(f"*.{suffix}")
-    }
+    folder = Path(store.folder(table))
+    return {str(file.parent.relative_to(folder)): file.read_bytes() for file in folder.rglob(f"*.{suffix}")}
 
 
 def test_the_offset_job_survives_a_stop_and_publishes_each_run_once(spark, store, caplog):
     tables = shop(spark, "offset")
-    with stopping_before_commit(), pytest.raises(Stopped):
+    with stopping_before_promotion(), pytest.raises(Stopped):
         run_offset_catalog(tables, store)
     assert not store.has("history")
 
@@ -62,7 +59,7 @@ def test_rebuilding_replaces_the_output_of_a_resumed_crawl(spark, store):
     summaries = run_offset_catalog(shop(spark, "offset"), store, "moda", RunOptions(rebuild=True))
     assert tuples(summaries, "prefix", "n_rows") == [("marcas", 0), ("marcas", 0), ("moda", 2), ("moda", 3)]
     assert tuples(store.read("new"), "product_id") == [("10004",)]
-    assert store.read("history").count() == 5
+    assert store.read("history").count() == len(plain_rows(store, "history", "pos")) == 5
 
 
 def test_a_published_run_is_the_next_ones_baseline_after_its_pages_are_gone(spark, store):
@@ -230,7 +227,7 @@ def logged(*states: tuple[str, int, str]) -> list[dict]:
 def test_a_corrupt_published_snapshot_affects_only_the_run_after_it(spark, store, caplog, job, runner, state, expected):
     job(shop(spark, runner, crawl_runs=logged(("moda", 30, "pending"))), store)
     # The damage is made up for the test.
-    for file in Path(store.folders("history")[0]).rglob("*.parquet"):
+    for file in Path(store.folder("history")).rglob("*.parquet"):
         file.write_bytes(file.read_bytes()[:100])
     job(shop(spark, runner, crawl_runs=logged(("marcas", 30, "pending"))), store)
 

@@ -93,7 +93,7 @@ def test_comparing_and_matching_use_equality_joins_alone(tables, steps):
 
 @pytest.fixture
 def published(spark, store):
-    """A history of two commits, in which one listing's last run is a year older than the other's."""
+    """A history of two loads, in which one listing's last run is a year older than the other's."""
     for runs in ([("old", -365), ("shop", -100)], [("shop", 0), ("shop", 1)]):
         rows = frame(spark, "snapshot_rows", [snapshot(number, {}, prefix=prefix)[0] for prefix, number in runs])
         store.publish({HISTORY: filed_by_month(rows, HISTORY), RUNS: rows.select(*RUNS.key)}, "runs")

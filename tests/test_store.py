@@ -10,16 +10,18 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from catalogwatch.errors import Refused
-from catalogwatch.sources.filesystem import FileSystem
-from catalogwatch.sources.store import Store, Table, scratch_store
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.store import scratch_store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, shared_folder, spread, temporary_tables
-from tests.support import Stopped, tuples
+from tests.support import Stopped, plain_rows, tuples
 
 LOG = Table("log")
 LATEST = Table("latest", key=("k",))
 GROUPS = Table("groups", key=("k",), listed_in=LATEST.name, partition_by=("k",))
 WHOLE = Table("whole", whole=True)
+BUCKETS = Table("buckets", key=("k",), listed_in=LATEST.name, bucket_by=("k",))
+SHEET = Table("sheet", key=("k",), as_csv=True)
 
 
 @pytest.fixture
@@ -28,8 +30,10 @@ def filled(spark, store):
         return spark.createDataFrame(list(pairs), "k string, v int")
 
     first, second = rows(("", 1), ("a/b", 1), ("c", 1)), rows(("a/b", 2), ("c", 2))
-    store.publish({LOG: first, LATEST: first, GROUPS: first.union(first), WHOLE: first}, "first")
-    store.publish({LOG: second, LATEST: second, GROUPS: rows(("a/b", 2)), WHOLE: second}, "second-try")
+    loads = {"first": (first, first.union(first)), "second-try": (second, rows(("a/b", 2)))}
+    for label, (single, grouped) in loads.items():
+        tables = dict.fromkeys([LOG, LATEST, WHOLE, SHEET], single.coalesce(1))
+        store.publish(tables | dict.fromkeys([GROUPS, BUCKETS], grouped), label)
     return store
 
 
@@ -37,48 +41,29 @@ CURRENT = {
     "log": [("", 1), ("a/b", 1), ("a/b", 2), ("c", 1), ("c", 2)],
     "latest": [("", 1), ("a/b", 2), ("c", 2)],
     "groups": [("", 1), ("", 1), ("a/b", 2)],
+    "buckets": [("", 1), ("", 1), ("a/b", 2)],
+    "sheet": [("", 1), ("a/b", 2), ("c", 2)],
     "whole": [("a/b", 2), ("c", 2)],
 }
 
 
-def test_later_commits_append_upsert_or_replace(filled):
-    assert {name: tuples(filled.read(name)) for name in CURRENT} == CURRENT
+def test_later_loads_append_upsert_or_replace_for_any_reader(filled):
+    [superseded] = filled.superseded()
+    assert {folder.name for folder in Path(superseded).iterdir()} == CURRENT.keys() - {"log"}
+    shutil.rmtree(superseded)
+    assert {name: tuples(filled.read(name).fillna("")) for name in CURRENT} == CURRENT
+    for name in CURRENT.keys() - {"sheet"}:
+        assert plain_rows(filled, name, "v") == sorted((v,) for _, v in CURRENT[name])
     assert filled.labels() == ["first", "second-try"]
 
 
-def test_a_reader_probes_only_the_commits_that_are_new_to_it(spark, filled, monkeypatch):
-    probed, exists = [], FileSystem.exists
-    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probed.append(path) or exists(files, path))
-    reader = Store(spark, filled.root)
-    filled.publish({LOG: reader.read(LOG.name)}, "third")
-    probed.clear()
-    assert tuples(reader.read(LOG.name)) == sorted(2 * CURRENT["log"])
-    assert {path.split("commit=")[1].split("/")[0] for path in probed if "commit=" in path} == {"00000003-third"}
+def test_rows_with_other_columns_are_refused(spark, store):
+    store.publish({LOG: spark.range(1)}, "first")
+    with pytest.raises(Refused, match="other columns"):
+        store.publish({LOG: spark.range(1).toDF("other")}, "second")
 
 
-def test_compacting_keeps_the_rows_and_removes_no_file(filled):
-    files = set(Path(filled.root).rglob("*.parquet"))
-    filled.compact()
-    assert {name: tuples(filled.read(name)) for name in CURRENT} == CURRENT
-    assert {name: len(filled.folders(name)) for name in CURRENT} == {"log": 2, "latest": 1, "groups": 1, "whole": 1}
-    assert files < set(Path(filled.root).rglob("*.parquet"))
-
-
-def test_all_tables_stay_whole_without_the_superseded_folders(filled):
-    assert filled.superseded() == [f"{filled.root}/commit=00000001-first/table=whole"]
-    filled.compact()
-    assert len(filled.superseded()) == 5
-    for folder in filled.superseded():
-        shutil.rmtree(folder)
-    assert {name: tuples(filled.read(name)) for name in CURRENT} == CURRENT
-
-
-def test_tables_that_have_hardly_grown_are_not_rewritten(filled):
-    filled.compact(min_growth=5)
-    assert filled.labels() == ["first", "second-try"]
-
-
-def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
+def test_a_load_with_a_failing_table_publishes_nothing(spark, store):
     with pytest.raises(PySparkException):
         store.publish(
             {LOG: spark.range(3), WHOLE: spark.range(3).selectExpr("int(raise_error('full')) AS id")}, "broken"
@@ -92,7 +77,7 @@ def test_a_commit_with_a_failing_table_publishes_nothing(spark, store):
 def test_a_folder_that_the_store_did_not_make_is_never_replaced(spark, store):
     Path(store.root, "mine").mkdir(parents=True)
     with pytest.raises(Refused):
-        store.publish({Table("mine", in_place=True): spark.range(3)}, "first")
+        store.publish({Table("mine", whole=True): spark.range(3)}, "first")
     assert store.labels() == []
 
 

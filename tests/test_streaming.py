@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from catalogwatch.sources.schemas import TABLES
 from catalogwatch.sources.store import Store
-from catalogwatch.streaming import fetches, prices, products, sinks
+from catalogwatch.streaming import fetches, prices, products
 from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
 from tests.shop import SHOWN, fetch, shop
 from tests.support import (
@@ -16,10 +16,12 @@ from tests.support import (
     Stopped,
     arrow_table,
     day,
+    file_versions,
     frame,
     snapshot,
     spark_settings,
-    stopping_before_commit,
+    spoil,
+    stopping_before_promotion,
     tuples,
 )
 
@@ -71,7 +73,7 @@ def price(number: float, sale_price: float, **other) -> list[dict]:
 def test_stops_on_either_side_of_a_commit_neither_lose_nor_repeat_rows(inbox, store, monkeypatch):
     job = products.page_extraction(inbox.stream("page_fetches"), store)
     first, second = fetch("moda", 0, {"1": 5.0}), fetch("moda", 1, {"2": 5.0})
-    with stopping_before_commit(), pytest.raises(StreamingQueryException):
+    with stopping_before_promotion(), pytest.raises(StreamingQueryException):
         inbox.deliver(job, page_fetches=[first])
 
     def publish_and_stop(tables, label):
@@ -139,8 +141,7 @@ def test_tiles_may_arrive_before_and_after_their_page(inbox, store):
     assert counts == [(1, 2, 1, day(600 * SECOND)), (2, 0, 0, None)]
 
 
-def test_late_rows_alter_and_withdraw_price_changes(inbox, store, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+def test_late_rows_alter_and_withdraw_price_changes(inbox, store):
     job = prices.price_changes(inbox.stream("snapshot_rows"), store)
     inbox.deliver(job, snapshot_rows=price(0, 10.0, pos=1) + price(2, 8.0))
     assert tuples(store.read("price_changes"), "stamp", "direction") == [(day(2), "down")]
@@ -148,7 +149,17 @@ def test_late_rows_alter_and_withdraw_price_changes(inbox, store, monkeypatch):
     assert tuples(store.read("price_changes"), "stamp", "direction") == [(day(1), "down")]
     inbox.deliver(job, snapshot_rows=price(0, 8.0, pos=0))
     assert tuples(store.read("price_changes")) == []
-    assert store.labels() == ["batch-0", "batch-1", "compacted", "batch-2"]
+    assert store.labels() == ["batch-0", "batch-1", "batch-2"]
+
+
+def test_rows_that_come_in_order_read_no_past_sightings_and_rewrite_no_past_change(inbox, store):
+    job = prices.price_changes(inbox.stream("snapshot_rows"), store)
+    assert inbox.deliver(job, snapshot_rows=price(0, 10.0) + price(1, 8.0) + price(2, None)) == 0
+    spoil(file_versions(store.folder("sightings")))
+    earlier = file_versions(store.folder("price_changes"))
+    inbox.deliver(job, snapshot_rows=price(3, 9.0))
+    assert earlier.items() < file_versions(store.folder("price_changes")).items()
+    assert tuples(store.read("price_changes"), "stamp", "prev_stamp") == [(day(1), day(0)), (day(3), day(1))]
 
 
 def test_a_deal_is_alerted_once_and_then_updated(spark, inbox, store):
