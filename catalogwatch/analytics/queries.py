@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogwatch.analytics import assortment, discounts, indexes, lifecycle, prices, quality, summaries
+from catalogwatch.analytics import assortment, discounts, indexes, lifecycle, prices, quality, summaries, timing
+from catalogwatch.jobs.alerts import history_hits
 from catalogwatch.operators.snapshots import stored_product_runs
 from catalogwatch.sources.store import scratch_store
 from catalogwatch.sources.tables import CrawlTables
@@ -144,3 +145,19 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands with at least one percent of all big discounts."""
     return summaries.dominant_brands(_rows(spark, data_dir))
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the deal behind each watchlist alert lasted, how it ended, and the lowest price after it."""
+    tables = CrawlTables(spark, data_dir)
+    return timing.deal_outcomes(history_hits(tables), tables.snapshot_rows)
+
+
+def time_to_first_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, the share of new products that are still at full price at each age."""
+    return timing.full_price_survival(*_rows_and_listings(spark, data_dir))
+
+
+def sale_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's stretches of weeks in which unusually many prices were cut."""
+    return timing.sale_periods(*_rows_and_listings(spark, data_dir))
