@@ -1,7 +1,8 @@
 """The main text of web pages, by tag-path ratios.
 
 An article's paragraphs share a few paths of tags, on which there is much text and punctuation per block.
-Menus, bylines and notices lie on other paths, with little of either.
+Menus, bylines and notices lie on other paths, with little of either. Every visible block's path gets a score from
+these ratios. What the markup calls an element only weighs that score, and a page without any such names is read alike.
 """
 
 import re
@@ -21,27 +22,36 @@ _MAX_LINKED_SHARE = 0.7
 
 # A section takes on this share of the ratios of one that encloses it within so many tags.
 _FROM_ENCLOSING_SECTION, _ENCLOSING_TAGS = 0.8, 8
-_WEIGHT_OUTSIDE_MAIN = 0.02
+_WEIGHT_OUTSIDE_MAIN, _WEIGHT_OF_FURNITURE, _WEIGHT_WITH_TITLE = 0.02, 0.05, 10
 # Text counts for more between the title and the body that follows it, and for less outside the element holding both.
 _WEIGHT_BELOW_TITLE, _WEIGHT_APART_FROM_TITLE = 3, 0.5
+# The score of about 500 characters of prose. Any notice may have that much, so only the excess speaks for a text
+# whose name or place speaks against it.
+_NOTICE_SCORE = 150
 
 THRESHOLD = 0.4
 
+Scores = dict[TagPath, float]
 
-class _Ratios(NamedTuple):
-    """Characters and punctuation marks per block, and characters per layout element that holds such blocks."""
 
-    text: float = 0.0
-    punctuation: float = 0.0
-    mass: float = 0.0
+class Ratios(NamedTuple):
+    """Characters outside links and punctuation marks per block, and such characters per layout element."""
+
+    text: float
+    punctuation: float
+    mass: float
+
+    def fused(self) -> float:
+        return (self.text * (1 + self.punctuation)) ** 0.25 * self.mass**0.5
 
 
 def main_text(html: Column, threshold: float = THRESHOLD) -> Column:
     """The article of a page: its blocks in order, white space collapsed, joined by two line feeds.
 
-    Blocks are taken if their path scores at least ``threshold`` times the page's best. What the markup declares
-    to be menus, headers, footers, sidebars, notices, adverts, forms, scripts or comments never is. A null or
-    empty page, or one without an article, gives the empty string; broken markup is read as far as it goes.
+    Blocks are taken if their path scores at least ``threshold`` times the page's best, ties included. Only what a
+    browser does not show as text is left out unscored. A null or empty page, or one without an article, gives the
+    empty string; broken markup is read as far as it goes. Each row is read by itself, so repeated rows get equal
+    texts and an empty table stays empty. A task holds the blocks of one page at a time.
     """
 
     @F.arrow_udf("string")
@@ -54,29 +64,57 @@ def main_text(html: Column, threshold: float = THRESHOLD) -> Column:
 
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     blocks = text_blocks(html)
-    scores = {path: _fused(path, ratios) for path, ratios in _smoothed(_path_ratios(blocks)).items()}
-    scores = _in_reading_order(scores, [block.path for block in blocks if block.path in scores], threshold)
-    least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if scores.get(block.path, -1) >= least)
+    scores = path_scores(blocks) if blocks else {}
+    best = max(scores.values(), default=0)
+    return "\n\n".join(block.text for block in blocks if best and scores[block.path] >= threshold * best)
+
+
+def path_ratios(blocks: list[Block]) -> dict[TagPath, Ratios]:
+    ratios = {}
+    for path, own in _by_path(blocks).items():
+        length = sum(max(len(block.text) - block.linked, 1) for block in own)
+        marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
+        ratios[path] = Ratios(length / len(own), marks / len(own), length / len({block.box for block in own}))
+    return ratios
+
 
+def path_scores(blocks: list[Block]) -> Scores:
+    """The smoothed and fused ratios of each path, weighed by its names, its links and its place by the title."""
+    ratios = path_ratios(blocks)
+    evidence, menus = _smoothed(ratios), _menus(blocks)
+    doubts = _doubts(blocks, evidence)
 
-def _path_ratios(blocks: list[Block]) -> dict[TagPath, _Ratios]:
-    """The ratios of all paths but those that hold little else than links."""
+    def weighed() -> Scores:
+        return {path: _weighed(path, evidence[path], doubts[path] + (path in menus)) for path in evidence}
+
+    places = [place for place, block in enumerate(blocks) if not doubts[block.path] and block.path not in menus]
+    if not (opening := _title_and_body(blocks, places, weighed())):
+        return _with_headings(weighed(), [blocks[place].path for place in places])
+
+    # An article hangs together, so the paths in the element around its opening are smoothed apart from the others.
+    (title, body), element = opening, blocks[opening[0]].element
+    while element.stop <= body:
+        element = element.parent
+    within = {block.path: ratios[block.path] for block in blocks[element.start : element.stop]}
+    apart = _smoothed({path: own for path, own in ratios.items() if path not in within})
+    evidence = _smoothed(within) | {path: _WEIGHT_APART_FROM_TITLE * _excess(apart[path]) for path in apart}
+    scores = weighed()
+    for path in {blocks[place].path for place in places if title <= place < body}:
+        scores[path] = min(_WEIGHT_BELOW_TITLE * scores[path], max(scores[path], scores[blocks[body].path]))
+    if blocks[title].path.in_main == blocks[body].path.in_main:
+        scores[blocks[title].path] = scores[blocks[body].path]
+    return _with_headings(scores, [blocks[place].path for place in places])
+
+
+def _by_path(blocks: list[Block]) -> dict[TagPath, list[Block]]:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    ratios = {}
-    for path, own in by_path.items():
-        length = sum(len(block.text) for block in own)
-        is_title = path.tag in HEADINGS and path.in_main
-        if is_title or sum(block.linked for block in own) <= _MAX_LINKED_SHARE * length:
-            marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
-            ratios[path] = _Ratios(length / len(own), marks / len(own), length / len({block.box for block in own}))
-    return ratios
+    return by_path
 
 
-def _smoothed(ratios: dict[TagPath, _Ratios]) -> dict[TagPath, _Ratios]:
-    """Pull each path halfway to the mean of its section, or of the one around that if it is much richer.
+def _smoothed(ratios: dict[TagPath, Ratios]) -> Scores:
+    """Pull each path halfway to the mean of its section, or of the one around that if it is much richer, and fuse.
 
     Lists, captions and quotes thereby follow the paragraphs among which they stand.
     """
@@ -85,44 +123,102 @@ def _smoothed(ratios: dict[TagPath, _Ratios]) -> dict[TagPath, _Ratios]:
         members[path.section].append(own)
     means = {section: _pooled(own) for section, own in members.items()}
 
-    smoothed = {}
+    scores = {}
     for path, own in ratios.items():
         # Boxes directly in the body stand beside the text. Only a table's cells there belong to it.
         above = islice(path.section.upwards(), 1, _ENCLOSING_TAGS)
         enclosing = [means[each] for each in above if each in means and (each.parent or path.section.tag == "td")]
-        inherited = (_Ratios(*(_FROM_ENCLOSING_SECTION * value for value in mean)) for mean in enclosing)
+        inherited = (Ratios(*(_FROM_ENCLOSING_SECTION * value for value in mean)) for mean in enclosing)
         mean = max([means[path.section], *inherited], key=lambda candidate: candidate.mass)
-        smoothed[path] = _Ratios((own.text + mean.text) / 2, (own.punctuation + mean.punctuation) / 2, mean.mass)
-    return smoothed
+        scores[path] = Ratios((own.text + mean.text) / 2, (own.punctuation + mean.punctuation) / 2, mean.mass).fused()
+    return scores
 
 
-def _pooled(paths: list[_Ratios]) -> _Ratios:
+def _pooled(paths: list[Ratios]) -> Ratios:
     mass = sum(path.mass for path in paths)
     text = sum(path.text * path.mass for path in paths) / mass
-    return _Ratios(text, sum(path.punctuation * path.mass for path in paths) / mass, mass)
-
-
-def _fused(path: TagPath, ratios: _Ratios) -> float:
-    """A geometric mean of the ratios. Where a page marks its main part, what lies outside counts for little."""
-    evidence = (ratios.text * (1 + ratios.punctuation)) ** 0.25 * ratios.mass**0.5
-    return evidence if path.in_main else evidence * _WEIGHT_OUTSIDE_MAIN
-
-
-def _in_reading_order(scores: dict[TagPath, float], paths: list[TagPath], threshold: float) -> dict[TagPath, float]:
-    """Smooth the scores along the ``paths`` of the page's blocks: an article begins at its title and hangs together."""
-    scores, least = dict(scores), threshold * max(scores.values(), default=0)
-    title = next((place for place, path in enumerate(paths) if path.tag == "h1"), len(paths))
-    body = next((place for place in range(title + 1, len(paths)) if scores[paths[place]] >= least), None)
-    if body is not None:
-        around_title = set(paths[title].upwards())
-        together = next(path for path in paths[body].upwards() if path in around_title).downwards()
-        for path in set(paths[title:body]):
-            scores[path] = min(_WEIGHT_BELOW_TITLE * scores[path], max(scores[path], scores[paths[body]]))
-        for path in scores.keys() - together:
-            scores[path] *= _WEIGHT_APART_FROM_TITLE
-        if paths[title].in_main == paths[body].in_main:
-            scores[paths[title]] = scores[paths[body]]
-    # Headings are short by nature, so each scores like the text that it introduces.
+    return Ratios(text, sum(path.punctuation * path.mass for path in paths) / mass, mass)
+
+
+def _excess(evidence: float) -> float:
+    return max(evidence - _NOTICE_SCORE, 0)
+
+
+def _weight(path: TagPath, doubts: int) -> float:
+    """Where a page marks its main part, what lies outside counts for little."""
+    return _WEIGHT_OF_FURNITURE**doubts * (1 if path.in_main else _WEIGHT_OUTSIDE_MAIN)
+
+
+def _weighed(path: TagPath, evidence: float, doubts: int) -> float:
+    return _weight(path, doubts) * (_excess(evidence) if doubts else evidence)
+
+
+def _menus(blocks: list[Block]) -> set[TagPath]:
+    """The paths with little else than links, unless they follow other text in its box, as a list of sources does."""
+    linked = {
+        path
+        for path, own in _by_path(blocks).items()
+        if sum(block.linked - _MAX_LINKED_SHARE * len(block.text) for block in own) > 0
+        and not (path.tag in HEADINGS and path.in_main)
+    }
+    menus, with_text = set(), set()
+    for block in blocks:
+        if block.path not in linked:
+            with_text.add(block.element.layout)
+        elif block.element.layout not in with_text or not block.element.layout.parent:
+            menus.add(block.path)
+    return menus
+
+
+def _doubts(blocks: list[Block], evidence: Scores) -> dict[TagPath, int]:
+    """How many of the elements around each path are named like furniture, without those around the article itself.
+
+    Pages are wrapped in forms, and in boxes named after their header or sidebar. So the best path's own names do not
+    count if it is marked as main, is more than a notice, or shows two of three lesser signs of being the article.
+    """
+    titled = {path.furniture for path in evidence if path.tag == "h1"}
+
+    def standing(path: TagPath) -> float:
+        return evidence[path] * _weight(path, path.doubts) * (_WEIGHT_WITH_TITLE if path.furniture in titled else 1)
+
+    best, doubts = max(evidence, key=standing), {path: path.doubts for path in evidence}
+    if not best.furniture:
+        return doubts
+    wrapped = best.furniture.downwards()
+    fills_page = sum(len(block.text) * ((block.path in wrapped) - 0.9) for block in blocks) >= 0
+    signs = (best.furniture in titled) + (best.section is not best.furniture) + fills_page
+    if not (best.in_main or _excess(evidence[best]) or signs >= 2):
+        return doubts
+    excused = {path: path.doubts for path in best.upwards()}
+    for path in doubts:
+        own_way = []
+        for above in path.upwards():
+            if above in excused:
+                excused |= dict.fromkeys(own_way, excused[above])
+                break
+            own_way.append(above)
+    return {path: doubts[path] - excused[path] for path in doubts}
+
+
+def _title_and_body(blocks: list[Block], places: list[int], scores: Scores) -> tuple[int, int] | None:
+    """Among these ``places``, that of the title and that of the first text after it that scores well.
+
+    Text in the title's own box is the body however short it is, unless paragraphs or more than a notice follow.
+    """
+    title = next((place for place in places if blocks[place].path.tag == "h1"), len(blocks))
+    following, least = [place for place in places if place > title], THRESHOLD * max(scores.values())
+    if not following:
+        return None
+    box, first = blocks[title].element.layout, following[0]
+    body = next((place for place in following if scores[blocks[place].path] >= least), None)
+    is_notice = body is None or scores[blocks[body].path] <= _NOTICE_SCORE * _weight(blocks[title].path, 0)
+    if box.parent and first < box.stop and is_notice and (body is None or blocks[body].path.tag != "p"):
+        body = first
+    return None if body is None else (title, body)
+
+
+def _with_headings(scores: Scores, paths: list[TagPath]) -> Scores:
+    """Headings are short by nature, so each scores like the text that it introduces."""
     for following, path in pairwise(reversed(paths)):
         if path.tag in HEADINGS and path.in_main == following.in_main:
             scores[path] = max(scores[path], scores[following])

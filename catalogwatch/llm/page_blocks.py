@@ -1,10 +1,10 @@
 """A web page as a list of text blocks, each on its path of tags from the root."""
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from enum import Enum, auto
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -28,7 +28,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words by which a class, id or role says that an element is not part of the article.
+# Words by which a class, id or role suggests that an element is not part of the article.
 _FURNITURE_WORDS = frozenset(
     """
     ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -36,33 +36,37 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget
     """.split()
 )
-# Those that also turn up in the longer names of elements around an article, such as "layout-sidebar-right".
-_WRAPPER_WORDS = frozenset("ads comments share sidebar social widget".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-# Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """The block-level tags from the root down to ``tag``. Layout elements are also told apart by their classes."""
+    """The block-level tags from the root down to ``tag``. Layout elements are also told apart by their classes.
+
+    ``doubts`` counts the elements on the way that are named like furniture, and ``furniture`` is the last of them.
+    """
 
     tag: str = ""
     parent: "TagPath | None" = field(default=None, repr=False)
+    is_furniture: bool = False
 
     def __post_init__(self) -> None:
         parent, self._children = self.parent, {}
         self.in_article = self.tag == "article" or bool(parent and parent.in_article)
         self.in_main = self.tag in ("article", "main") or bool(parent and parent.in_main)
-        # An article is one section. Elsewhere every layout element begins a new one.
-        self.section = parent.section if parent and (parent.in_article or self.tag not in _LAYOUT) else self
-
-    def child(self, tag: str, name: str) -> "TagPath":
-        step = (tag, re.sub(r"\d+", "", name) if tag in _LAYOUT else "")
+        self.doubts = parent.doubts + self.is_furniture if parent else 0
+        self.furniture = self if self.is_furniture else parent and parent.furniture
+        # An article is one section, but for its furniture. Elsewhere every layout element begins a new one.
+        continues = parent and not self.is_furniture and (parent.in_article or self.tag not in _LAYOUT)
+        self.section = parent.section if continues else self
+
+    def child(self, tag: str, attributes: dict[str, str]) -> "TagPath":
+        name = attributes.get("class") or attributes.get("id", "") if tag in _LAYOUT else ""
+        step = (tag, re.sub(r"\d+", "", name), _is_named_like_furniture(tag, attributes, self))
         if step not in self._children:
-            self._children[step] = TagPath(tag, self)
+            self._children[step] = TagPath(tag, self, step[2])
         return self._children[step]
 
     def upwards(self) -> Iterator["TagPath"]:
@@ -80,80 +84,69 @@ class TagPath:
         return set(found)
 
 
+class Element:
+    """A block-level element, with the numbers of its blocks from ``start`` to ``stop``."""
+
+    def __init__(self, tag: str, parent: "Element | None", start: int):
+        self.parent, self.start, self.stop = parent, start, sys.maxsize
+        self.layout = parent.layout if parent and tag not in _LAYOUT else self
+
+
 class Block(NamedTuple):
     path: TagPath
     text: str
     # How many of its characters are inside links.
     linked: int
-    # The number of the layout element around it.
+    # The number of the section around it.
     box: int
-
-
-class _Role(Enum):
-    CONTENT = auto()
-    FURNITURE = auto()
-    # Named like furniture, in a way that the elements around an article may be too.
-    DOUBTFUL = auto()
+    element: Element
 
 
 class _Open(NamedTuple):
     tag: str
     path: TagPath
-    # The numbers of the layout elements around its own text and around the blocks within it.
+    # The numbers of the sections around its own text and around the blocks within it.
     boxes: tuple[int, int]
-    # The tag of the innermost element that keeps this one's text out of the article, if any.
-    excluded_by: str | None
+    element: Element
+    is_shown: bool
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, without those that the markup itself declares hidden or furniture.
-
-    If doubtful names alone have cost the page its title, the elements around the title are read after all.
-    """
-    reader = _BlockReader(wrappers=set()).read(html)
-    if reader.around_title and not any(block.path.tag == "h1" for block in reader.blocks):
-        reader = _BlockReader(wrappers=reader.around_title).read(html)
+    """The blocks of text that a browser would show, in order."""
+    reader = _BlockReader()
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.close()
+    reader.end_block()
     return reader.blocks
 
 
-def _role(tag: str, attributes: dict[str, str], path: TagPath) -> _Role:
-    if tag in _UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-        return _Role.FURNITURE
-    if not attributes and tag not in _FURNITURE:
-        return _Role.CONTENT
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    if path.in_main or words & _ARTICLE_WORDS:
+def _is_named_like_furniture(tag: str, attributes: dict[str, str], parent: TagPath) -> bool:
+    def words(*names: str) -> set[str]:
+        return {word.lower() for name in names for word in _NAME_WORD.findall(attributes.get(name, ""))}
+
+    if tag in HEADINGS or not attributes and tag not in _FURNITURE:
+        return False
+    names = words("class", "role")
+    # Within the main part, ids are anchors made from headings, in which any word may occur.
+    if not parent.in_main and tag != "section" or words("id") <= _FURNITURE_WORDS:
+        names |= words("id")
+    signs = names & _FURNITURE_WORDS | {tag} & _FURNITURE
+    if parent.in_main or names & _ARTICLE_WORDS:
         # An article's own header holds its title.
         signs.discard("header")
-    if not signs:
-        return _Role.CONTENT
-    return _Role.DOUBTFUL if signs <= _WRAPPER_WORDS and signs != words else _Role.FURNITURE
+    return bool(signs)
 
 
 class _BlockReader(HTMLParser):
-    """Tolerates unclosed and stray tags, and any depth of nesting.
-
-    Doubtful elements are left out unless they start at one of the positions ``wrappers``. The positions of those
-    that hide a title are noted in ``around_title``.
-    """
+    """Tolerates unclosed and stray tags, and any depth of nesting."""
 
-    def __init__(self, wrappers: set[tuple[int, int]]) -> None:
+    def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.around_title: set[tuple[int, int]] = set()
-        self._wrappers, self._doubtful_by_depth = wrappers, {}
-        self._open, self._n_open = [_Open("", TagPath(), (0, 0), None)], Counter()
+        self._open, self._n_open = [_Open("", TagPath(), (0, 0), Element("", None, 0), True)], Counter()
         self._box_numbers = count(1)
         self._pieces, self._linked = [], 0
 
-    def read(self, html: str) -> "_BlockReader":
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
-        self.end_block()
-        return self
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -164,39 +157,27 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        _, path, boxes, excluded_by = self._open[-1]
+        _, path, boxes, element, is_shown = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        role = _role(tag, attributes, path)
-        if role is _Role.FURNITURE:
-            excluded_by = tag
-        elif role is _Role.DOUBTFUL and self.getpos() not in self._wrappers:
-            excluded_by, self._doubtful_by_depth[len(self._open)] = tag, self.getpos()
-        elif tag == "main" and excluded_by not in _UNREAD or (tag, excluded_by) == ("article", "form"):
-            # Some sites wrap the whole page in a form or in an element named after its sidebar.
-            excluded_by = None
-        if tag == "h1" and not self.around_title:
-            self.around_title.update(self._doubtful_by_depth.values())
+        if tag in _UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+            is_shown = False
         if tag in _BLOCKS:
-            path = path.child(tag, attributes.get("class") or attributes.get("id", ""))
+            path, element = path.child(tag, attributes), Element(tag, element, len(self.blocks))
             boxes = boxes[1], next(self._box_numbers) if path.section is path else boxes[1]
-        self._open.append(_Open(tag, path, boxes, excluded_by))
+        self._open.append(_Open(tag, path, boxes, element, is_shown))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._n_open[tag]:
-            return
-        if tag in _BLOCKS:
-            self.end_block()
-        closed = None
+        closed = None if self._n_open[tag] else tag
         while closed != tag:
             closed = self._open[-1].tag
             if closed in _BLOCKS:
                 self.end_block()
+                self._open[-1].element.stop = len(self.blocks)
             self._n_open[self._open.pop().tag] -= 1
-            self._doubtful_by_depth.pop(len(self._open), None)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].excluded_by:
+        if self._open[-1].is_shown:
             self._pieces.append(data)
             self._linked += len(" ".join(data.split())) if self._n_open["a"] else 0
 
@@ -206,5 +187,6 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].path, text, self._linked, self._open[-1].boxes[0]))
+            inner = self._open[-1]
+            self.blocks.append(Block(inner.path, text, self._linked, inner.boxes[0], inner.element))
         self._pieces, self._linked = [], 0

@@ -4,13 +4,15 @@ import html
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from catalogwatch.llm import queries
-from catalogwatch.llm.main_text import extract, main_text
+from catalogwatch.llm.main_text import extract, main_text, path_ratios
+from catalogwatch.llm.page_blocks import text_blocks
 from tests.llm.corpora import bag, frame, prose
 
 ONE, TWO, THREE, OTHER = (", ".join(prose(random.Random(f"{n}{m}"), 9) for m in range(5)) + "." for n in range(4))
@@ -40,6 +42,11 @@ PAGES = {
         <div class="share-box"><p>{OTHER}</p></div></article><div class="sidebar"><h1>More</h1><p>{OTHER}</div>""",
     "a title in a named header": f"""<div class="page-header"><p>{OTHER}</p></div><div class=a>
         <div class="entry-header"><h1>Title</h1></div><div class=b>{STORY.removeprefix("<h1>Title</h1>")}</div>""",
+    "a wrapper named after its header": f'<div class="site header-fixed"><article>{STORY}</article></div>',
+    "a wrapper named after its menu": f'<div class="page nav-closed"><div class=a>{STORY}</div></div><div>2024, us.',
+    "a story in a form": f"<form><div class=a><ul>{LINKS}</ul></div><div class=b>{STORY}</div></form><p>Imprint",
+    "an unclosed menu": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>{OTHER}</footer>",
+    "very many named comments": f"<div class=a>{STORY}</div><div class=comments>{f'<p>{OTHER}</p>' * 200}</div>",
     "unnamed comments": f"<article>{STORY}</article><div class=x>{f'<div class=y><p>{OTHER}</p></div>' * 30}</div>",
 }
 
@@ -76,7 +83,7 @@ def test_null_empty_repeated_and_very_long_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>x"), (3, "<p>x"), (None, f"<p>{ONE}" * 10_000)]
     found = frame(spark, rows, "page_id long, html string").select("page_id", main_text(F.col("html")))
     assert bag(found) == bag([(1, ""), (2, ""), (3, "x"), (3, "x"), (None, "\n\n".join([ONE] * 10_000))])
-    assert found.limit(0).collect() == []
+    assert frame(spark, [], "html string").select(main_text(F.col("html"))).collect() == []
 
 
 def test_the_query_returns_the_articles_of_the_sample_pages(spark, sample_dir):
@@ -87,3 +94,25 @@ def test_the_query_returns_the_articles_of_the_sample_pages(spark, sample_dir):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page.page_id, page.url, text, len(text)))
     assert bag(queries.page_main_text(spark, sample_dir)) == bag(expected)
+
+
+def test_parts_of_an_article_stay_whatever_they_are_called():
+    parts = {
+        f'<section id="related-work"><h2>Related</h2><p>{OTHER}</section>': ["Related", OTHER],
+        '<section id="social-impact"><p>Little.</section>': ["Little."],
+        '<h2 id="market-share">Share</h2><pre>x <span class="hljs-comment"># why</span></pre>': ["Share", "x # why"],
+        "<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>": ["First source", "Second source"],
+    }
+    page = f"<nav>{LINKS}</nav><article>{STORY}{''.join(parts)}<div><a href=/t>A tag</a></div></article>"
+    assert extract(page) == "\n\n".join([STORY_TEXT, *sum(parts.values(), [])])
+
+
+def test_ratios_are_plain_sums_per_tag_path():
+    page = "<div><p>One, two.<p>Three <a>link</a></div><div><p>Four!</p><ul><li>x</ul></div>"
+    assert list(path_ratios(text_blocks(page)).values()) == [(20 / 3, 1, 10), (1, 0, 1)]
+
+
+def test_the_ratios_alone_find_the_articles_of_the_sample_pages(sample_dir):
+    for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        nameless = re.sub("<(/?)(?:article|nav|footer)>", r"<\1div>", page).replace('class="ad"', 'class="x"')
+        assert extract(nameless) == extract(page) != extract(page, threshold=0)
