@@ -1,15 +1,18 @@
 """Finding benchmark items in training text.
 
-The items are indexed for BM25, with word trigrams as terms and without regard to case or punctuation. Every
-passage of every document is a query, all items above a score are retrieved, and each is then verified by its
-question's and its answer's overlap with the passage. Documents are searched where they are read.
+The items are indexed for BM25, with word trigrams as terms and without regard to case or punctuation. A shorter
+question is one term, and in scripts without spaces each character is a word. Every passage of every document is a
+query, all items above a score are retrieved, and each is then verified by its question's and its answer's overlap
+with the passage. Documents are searched where they are read.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,10 @@ _TERM_WORDS = 3
 _ENTRY_TERMS = 32
 _PIECE_BYTES = 256 << 10
 _BATCHES_PER_LOAD = 32
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+# In every language the everyday words are the short ones.
+_TELLING_WORD = re.compile(r"\w{6}|\d")
+_WORDS_BEFORE_ANSWER = 8
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _LEAK = pa.schema(
     {
@@ -49,10 +56,16 @@ class LeakRule:
 
     The item must be retrieved with ``min_score``, for which it takes about five words that no other item has. An
     item that is short or mostly a shared template needs only the share ``min_copy_share`` of what a copy of it
-    scores, if that is less. Then the passage must hold the share ``min_overlap`` of the question's trigrams, or
-    ``min_run`` consecutive words of the question or of the answer. A question of one or two words has no trigram,
-    and is no leak by itself. Passages have ``passage_words`` words and overlap by half; to verify an item that
-    might not fit into one, the passage is widened by the item's length on both sides.
+    scores, if that is less. Then the passage must hold one of these:
+
+    - ``min_run`` consecutive words of the question or of the answer.
+    - The whole question. One of fewer than ``min_words`` may be an everyday phrase, so it must also be followed by its
+      answer, be most of the document, or have a long word or a number and be quoted letter for letter.
+    - The share ``min_overlap`` both of the question's terms and of those that the fewest other items have. If that
+      is all in one stretch, like a stock opening, the answer must follow it.
+
+    Passages have ``passage_words`` words and overlap by half; to verify an item that might not fit into one, the
+    passage is widened by the item's length on both sides.
     """
 
     min_score: float = 2.5
@@ -60,6 +73,7 @@ class LeakRule:
     min_run: int = 13
     passage_words: int = 256
     min_copy_share: float = 0.9
+    min_words: int = 6
 
 
 def find_leaks(
@@ -71,7 +85,8 @@ def find_leaks(
     document's key, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``; an overlap is null if that
     part has no words. Null and empty texts match nothing, repeated items count once, and all items with one
     text are reported. An index holds about ``index_bytes`` of items. If it takes several, tasks build them in the
-    shared folder and read them from there; the results are the same, and the documents are still read once.
+    shared folder and read them from there; the results are the same, and the documents are still read once. An
+    empty table of either kind gives no rows. A task holds one megabyte of text, or its longest, at about 40 times that.
     """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None)
     parts = {"question": _valid_text(F.col("question")), "answer": _valid_text(answer)}
@@ -148,19 +163,34 @@ def _valid_text(text: Column) -> Column:
 
 def _words(texts: pa.Array) -> Tokens:
     """The lower-cased runs of letters and digits."""
-    plain = Texts.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    plain = Texts.of(pc.replace_substring_regex(letters, _UNSPACED, r" \1 "))
     return arrays.word_tokens(plain, _IN_WORD.take(plain.data))
 
 
-def _overlap(part: np.ndarray, passage: np.ndarray) -> tuple[float | None, int]:
-    """The share of a question's or answer's terms in a passage, and the most consecutive words that they cover."""
-    if not len(part):
-        return None, 0
-    width = min(_TERM_WORDS, len(part))
-    present = set(gram_hashes(passage, width).tolist())
-    found = np.array([term in present for term in gram_hashes(part, width).tolist()])
-    starts, stops = arrays.true_runs(found)
-    return float(found.mean()), int((stops - starts + width - 1).max(initial=0))
+def _terms(part: np.ndarray) -> np.ndarray:
+    return gram_hashes(part, min(_TERM_WORDS, len(part)))
+
+
+class _Overlap(NamedTuple):
+    """Which terms are ``found`` in a passage, the words in each of their ``runs``, and where the last one ``ends``."""
+
+    found: np.ndarray
+    runs: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, part: np.ndarray, codes: np.ndarray, stretch: range) -> "_Overlap":
+        width, terms = min(_TERM_WORDS, len(part)), _terms(part)
+        present = gram_hashes(codes[stretch.start : stretch.stop], width)
+        found = np.isin(terms, present)
+        starts, stops = arrays.true_runs(found)
+        ends = np.flatnonzero(np.isin(present, terms[found][-1:])) + stretch.start + width
+        return cls(found, stops - starts + width - 1, ends)
+
+    @property
+    def share(self) -> float | None:
+        return float(self.found.mean()) if len(self.found) else None
 
 
 def _evidence(figures: tuple[float, float | None, float | None]) -> tuple[float, float, float]:
@@ -175,7 +205,8 @@ def _entries(parts: Iterable[np.ndarray], run_words: int) -> list[np.ndarray]:
     BM25 discounts the terms of a long entry, so a question that was indexed together with a long answer could be
     quoted in full and still not be retrieved.
     """
-    parts = [terms for part in parts if len(terms := gram_hashes(part, _TERM_WORDS))]
+    question, answer = parts
+    parts = [terms for terms in (_terms(question), gram_hashes(answer, _TERM_WORDS)) if len(terms)]
     if 0 < sum(map(len, parts)) <= _ENTRY_TERMS:
         return [np.concatenate(parts)]
     shared = max(run_words - _TERM_WORDS, 0)
@@ -194,6 +225,10 @@ class _Benchmark:
         words = _words(pa.array([part for text in texts for part in text]))
         self._rule, self._ids = rule, [list(ids_by_text[text]) for text in texts]
         self._codes, self._bounds = words.codes, words.firsts
+        lengths = np.diff(words.firsts)[::2]
+        self._widths = sorted({_TERM_WORDS, *lengths.clip(max=_TERM_WORDS).tolist()} - {0})
+        short = {item: texts[item][0].strip() for item in np.flatnonzero(lengths < rule.min_words).tolist()}
+        self._quotes = {item: question for item, question in short.items() if _TELLING_WORD.search(question)}
 
     def entries(self) -> list[list[np.ndarray]]:
         return [_entries(self._parts(item), self._rule.min_run) for item in range(len(self._ids))]
@@ -213,12 +248,14 @@ class _Benchmark:
         for batch in arrays.small_batches(batches, "text"):
             best, words = {}, _words(batch["text"])
             overlap = lru_cache(1024)(partial(self._overlap_in, words.codes))
+            is_quoted = lru_cache(1024)(partial(self._is_quoted, batch["text"]))
             for row, passage, terms in self._queries(words):
                 document = range(*words.firsts[row : row + 2])
                 for item, score in self._retrieved(terms).items():
                     stretches = enumerate(self._stretches(item, passage, document))
-                    if overlaps := self._verified(overlap(item, part, stretch) for part, stretch in stretches):
-                        figures = (score, *overlaps)
+                    question, answer = (overlap(item, part, stretch) for part, stretch in stretches)
+                    if self._gives_away(item, question, answer, words.codes, document) or is_quoted(item, row):
+                        figures = (score, question.share, answer.share)
                         best[row, item] = max(best.get((row, item), figures), figures, key=_evidence)
             leaks = [(row, item_id, *figures) for (row, item), figures in best.items() for item_id in self._ids[item]]
             if leaks:
@@ -246,10 +283,10 @@ class _Benchmark:
 
         Entries without one of the copy's rarest terms are left out, as a bare template would match them in full.
         """
-        for part, least_words in zip(self._parts(item), (_TERM_WORDS, max(self._rule.min_run, _TERM_WORDS))):
+        for part, least_words in zip(self._parts(item), (1, max(self._rule.min_run, _TERM_WORDS))):
             if len(part) < least_words:
                 continue
-            terms = self._index.known_terms(gram_hashes(part, _TERM_WORDS))[1]
+            terms = self._index.known_terms(_terms(part))[1]
             quoted, rarest = set(terms.tolist()), self._index.idf[terms].max()
             for entry, hashes in entries.items():
                 shared = list(quoted.intersection(self._index.known_terms(hashes)[1].tolist()))
@@ -268,11 +305,17 @@ class _Benchmark:
         starts = words.firsts[rows] + stride * arrays.ranges(np.zeros_like(n_passages), n_passages)
         stops = np.minimum(starts + 2 * stride, words.firsts[rows + 1])
 
-        positions, terms = self._index.known_terms(gram_hashes(words.codes, _TERM_WORDS))
-        firsts, lasts = np.searchsorted(positions, starts), np.searchsorted(positions, stops - _TERM_WORDS, "right")
-        bounds = np.append(0, np.cumsum(self._index.upper_bounds[terms]))
-        for query in np.flatnonzero(bounds[lasts] - bounds[firsts] >= self._rule.min_score - 1e-6):
-            yield int(rows[query]), range(starts[query], stops[query]), terms[firsts[query] : lasts[query]]
+        by_width, bounds = [], np.zeros(len(rows))
+        for width in self._widths:
+            positions, terms = self._index.known_terms(gram_hashes(words.codes, width))
+            firsts = np.searchsorted(positions, starts)
+            lasts = np.searchsorted(positions, stops - width, "right").clip(min=firsts)
+            running = np.append(0, np.cumsum(self._index.upper_bounds[terms]))
+            bounds += running[lasts] - running[firsts]
+            by_width.append((terms, firsts, lasts))
+        for query in np.flatnonzero(bounds >= self._rule.min_score - 1e-6):
+            own = [terms[firsts[query] : lasts[query]] for terms, firsts, lasts in by_width]
+            yield int(rows[query]), range(starts[query], stops[query]), np.concatenate(own)
 
     def _retrieved(self, terms: np.ndarray) -> dict[int, float]:
         """The items that reach the least score, each with that of its best entry."""
@@ -301,10 +344,25 @@ class _Benchmark:
             start, stop = passage.start - document.start - reach, passage.stop - document.start + reach
             yield document[max(start, 0) // step * step : -(-stop // step) * step]
 
-    def _overlap_in(self, codes: np.ndarray, item: int, part: int, stretch: range) -> tuple[float | None, int]:
-        return _overlap(self._parts(item)[part], codes[stretch.start : stretch.stop])
+    def _overlap_in(self, codes: np.ndarray, item: int, part: int, stretch: range) -> _Overlap:
+        return _Overlap.of(self._parts(item)[part], codes, stretch)
 
-    def _verified(self, overlaps: Iterable[tuple[float | None, int]]) -> tuple[float | None, float | None] | None:
-        """The shares of question and answer, if their overlaps give the item away."""
-        shares, runs = zip(*overlaps)
-        return shares if (shares[0] or 0) >= self._rule.min_overlap or max(runs) >= self._rule.min_run else None
+    def _is_quoted(self, texts: pa.Array, item: int, row: int) -> bool:
+        return item in self._quotes and self._quotes[item] in texts[row].as_py()
+
+    def _gives_away(self, item: int, question: _Overlap, answer: _Overlap, codes: np.ndarray, document: range) -> bool:
+        rule, (asked, answered) = self._rule, self._parts(item)
+        if max([0, *question.runs, *answer.runs]) >= rule.min_run:
+            return True
+        if (question.share or 0) < rule.min_overlap:
+            return False
+        if question.share == 1:
+            is_plain = len(asked) >= rule.min_words or 2 * len(asked) > len(document)
+        else:
+            idf = self._index.idf[self._index.known_terms(_terms(asked))[1]]
+            if question.found[idf == idf.max()].mean() < rule.min_overlap:
+                return False
+            is_plain = len(question.runs) > 1
+        reach = len(asked) - question.runs.sum() + _WORDS_BEFORE_ANSWER + len(answered)
+        after = (range(end, min(end + reach, document.stop)) for end in question.ends)
+        return is_plain or any((_Overlap.of(answered, codes, own).share or 0) >= rule.min_overlap for own in after)

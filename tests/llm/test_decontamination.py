@@ -182,3 +182,37 @@ def test_a_split_index_scores_like_a_whole_one_and_reads_the_documents_once(spar
 def test_a_split_index_without_terms_finds_nothing(spark):
     items = frame(spark, [(number, None, f"no{number}") for number in range(4)], ITEMS)
     assert find_leaks(frame(spark, [(1, "no1 no2 no3")]), items, index_bytes=10).collect() == []
+
+
+def test_short_and_unspaced_questions_are_found_and_everyday_phrases_are_not(spark):
+    opening, filler = "Which of the following statements is true about", prose(random.Random(8), 40)
+    items = [
+        (1, "中国的首都是哪一座城市，它有多少人口？", None),
+        (2, "Define photosynthesis.", None),
+        (3, "What is it?", "A barn owl"),
+        (4, f"{opening} enzymes?", None),
+        (5, f"{opening} ocean tides?", "The moon causes them"),
+        (6, "How many of the people who live in Lima fish?", None),
+        (7, "Mitochondria?", None),
+    ]
+    leaking = [
+        (1, items[0][1]),
+        (1, f"今天的问题{items[0][1]}请回答。"),
+        (2, "define photosynthesis"),
+        (2, f"{filler} Define photosynthesis. {filler}"),
+        (3, "What is it?"),
+        (3, f"{filler} what is it - it is a barn owl {filler}"),
+        (4, f"{filler} {opening.upper()} enzymes {filler}"),
+        (7, f"{filler} Mitochondria?"),
+    ]
+    clean = [
+        f"{filler} I wonder what is it that keeps them going. {filler}",
+        f"What is it? she asked. {filler} A barn owl flew by.",
+        f"{opening} your last holiday? Tell us.",
+        f"How many of the people who live in this street own a car? {filler}",
+        f"{filler} cells have mitochondria",
+        "中国的河流很多，它们都很长。",
+    ]
+    docs = frame(spark, list(enumerate([*(text for _, text in leaking), *clean])))
+    leaks = find_leaks(docs, frame(spark, items, ITEMS))
+    assert bag(leaks.select("doc_id", "item_id")) == bag(enumerate(item for item, _ in leaking))
