@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.llm.arrays import unpacked
@@ -43,8 +43,9 @@ class LanguageIdentifier:
     def fit(cls, examples: DataFrame, sample_rows: int = SAMPLE_ROWS) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``, on at most ``sample_rows`` whole texts shared evenly among the languages.
 
-        Rows without a language or without a letter teach nothing, and repeated rows count once. Parts of the
-        sample are trained in parallel and their weights averaged.
+        Rows without a language or without a letter teach nothing, and repeated rows count once. There may be any
+        number of languages, each with one text at least. Parts of the sample are trained in parallel and their weights
+        averaged; a language with fewer texts than parts lends them to several. An empty table teaches no language.
         """
         examples = examples.where(F.col("text").cast("string").rlike(r"\p{L}"))
         examples = examples.select(F.col("lang").cast("string").alias("label"), F.col("text").cast("binary"))
@@ -61,8 +62,9 @@ class LanguageIdentifier:
 
         share = max(sample_rows // len(languages), 1)
         n_trainers = -(-sum(min(count, share) for count in counts.values()) // _ROWS_PER_TRAINER)
-        n_trainers = min(n_trainers, share, *counts.values())
-        sample = sample_per_label(examples, counts, share).withColumn("trainer", F.col("draw") % n_trainers)
+        n_drawn = F.count("*").over(Window.partitionBy("label")).cast("int")
+        sample = sample_per_label(examples, counts, share).withColumn("n_drawn", n_drawn)
+        sample = sample.selectExpr("*", f"explode(sequence(draw % {n_trainers}, {n_trainers - 1}, n_drawn)) AS trainer")
         trained = sample.groupBy("trainer").applyInArrow(train, "trainer int, weights array<float>, hits array<float>")
         trained = trained.toArrow().sort_by("trainer")
         weights = unpacked(trained, "weights").reshape(len(trained), -1, codewords.shape[1]).mean(axis=0)
@@ -73,7 +75,8 @@ class LanguageIdentifier:
         """A struct of the nearest ``lang``, its ``score`` from 0 to 1, and whether the text is ``ambiguous``.
 
         It is ambiguous if the runner-up's score is less than ``min_lead`` behind. A null text, one without a
-        letter, and any text if no language was learned, is :data:`UNDETERMINED` and ambiguous, with score 0.
+        letter, and any text if no language was learned, is :data:`UNDETERMINED` and ambiguous, with score 0. In
+        an exact tie, the language whose name sorts first wins.
         """
 
         @F.arrow_udf("lang string, score double, ambiguous boolean")

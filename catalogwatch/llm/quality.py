@@ -5,6 +5,7 @@ saved, per byte of text, are turned into a probability by a logistic curve fitte
 dictionaries have not seen.
 """
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from catalogwatch.llm.documents import whole_text
 from catalogwatch.llm.sampling import label_counts, sample_per_label
-from catalogwatch.sources.workspace import materialize, temporary_tables
+from catalogwatch.sources.workspace import materialize, materialize_measuring, task_count, temporary_tables
 
 SAMPLE_ROWS = 6000
 DICTIONARY_BYTES = 110 * 1024
+TRAINER_BYTES = 32 << 20
 
 # Further into a text its own history outweighs any dictionary, so texts are compressed piece by piece.
 _PIECE_BYTES = 1024
-_PIECES_PER_DICTIONARY = 4000
+_LEAST_TRAINING_BYTES = 16 * _PIECE_BYTES
 _LEVEL = 3
 _FOLDS = 3
 # In texts of about this size, a few bytes more or less are chance.
@@ -42,8 +44,9 @@ class QualityClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> "QualityClassifier":
         """Learn from the documents of at most ``sample_rows`` of the ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-        Other labels, and labels without a document, are ignored. Repeated rows count once, and a document with
-        both labels counts for both. Unless both labels occur, every text scores the smoothed share of label 1.
+        All of each sampled text is trained on. Other labels, and labels without a document, are ignored. Repeated rows
+        count once, and a document with both labels counts for both. Unless there is text for both labels, as with an
+        empty table, every text scores the smoothed share of label 1.
         """
         labels = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
         labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
@@ -55,19 +58,18 @@ class QualityClassifier:
 
         drawn = F.broadcast(sample_per_label(labels, counts, max(sample_rows // 2, 1)))
         sample = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(drawn, "doc_id")
-        sample = materialize(sample.groupBy("label", "draw").agg(F.max("text").alias("text")), "quality-sample")
-        pieces = _training_pieces(sample)
-        if not all(pieces):
+        sample = sample.groupBy("label", "draw").agg(F.max("text").alias("text"))
+        sample, n_texts = materialize_measuring(
+            sample, "quality-sample", **{f"n{label}": f"count_if(label = {label} AND text != X'')" for label in (0, 1)}
+        )
+        if not all(n_texts.values()):
             return uninformed
 
-        without_fold = [
-            _dictionaries([[piece for draw, piece in side if draw % _FOLDS != fold] for side in pieces])
-            for fold in range(_FOLDS)
-        ]
+        *without_fold, dictionaries = _dictionary_pairs(_condensed(_pieces(sample)))
         evidence = _evidence(F.col("text"), without_fold, F.col("draw") % _FOLDS)
         unseen = np.array(sorted(sample.select("label", *evidence).collect()), float)
         coefficients = _calibrate(unseen[:, 1:], unseen[:, 0] == 1, prior)
-        return cls(_dictionaries([[piece for _, piece in side] for side in pieces]), coefficients)
+        return cls(dictionaries, coefficients)
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the whole text. A null text scores like the empty one."""
@@ -76,23 +78,43 @@ class QualityClassifier:
         return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def _training_pieces(sample: DataFrame) -> list[list[tuple[int, bytes]]]:
-    """For each label a bounded number of ``(draw, piece)``. All texts give a piece before any gives another."""
-    pieces = sample.selectExpr("*", f"ceil(octet_length(text) / {_PIECE_BYTES}) AS n_pieces").where("n_pieces > 0")
-    pieces = pieces.selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS turn")
-    piece = F.expr(f"substring(text, int(pmod(hash(draw) + turn, n_pieces)) * {_PIECE_BYTES} + 1, {_PIECE_BYTES})")
-    pieces = pieces.select("label", "turn", "draw", piece.alias("piece"))
-    sides = (pieces.where(F.col("label") == label).orderBy("turn", "draw") for label in (0, 1))
-    return [[(row.draw, bytes(row.piece)) for row in side.take(_PIECES_PER_DICTIONARY)] for side in sides]
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Every ``piece`` of every text, with its ``label`` and the fold of its ``draw``."""
+    starts = f"explode(sequence(1, octet_length(text), {_PIECE_BYTES})) AS start"
+    pieces = texts.where("text != X''").selectExpr("*", starts)
+    piece = f"substring(text, start, {_PIECE_BYTES}) AS piece"
+    return pieces.selectExpr("label", f"draw % {_FOLDS} AS draw", "xxhash64(draw, start) AS lot", piece)
 
 
-def _dictionaries(sides: list[list[bytes]]) -> tuple[bytes, bytes]:
-    """Trained dictionaries; where a side has too few pieces to train on, both are the plain pieces instead."""
-    try:
-        trained = [zstandard.train_dictionary(DICTIONARY_BYTES, side, k=200, d=8, level=_LEVEL) for side in sides]
-    except zstandard.ZstdError:
-        return tuple(b"".join(side)[:DICTIONARY_BYTES] for side in sides)
-    return tuple(dictionary.as_bytes() for dictionary in trained)
+def _trained(pieces: DataFrame, *group: str) -> DataFrame:
+    """Per ``label``, ``draw`` and group, the dictionary of its pieces as ``text``."""
+
+    def train(own: pa.Table) -> pa.Table:
+        samples = sorted(own["piece"].to_pylist(), key=lambda piece: (zlib.crc32(piece), piece))
+        # The trainer refuses a handful of bytes, so these are shown to it several times.
+        samples *= -(-_LEAST_TRAINING_BYTES // sum(map(len, samples)))
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8, level=_LEVEL, split_point=1.0)
+        return own.select(["label", "draw"])[:1].append_column("text", pa.array([dictionary.as_bytes()]))
+
+    group = ["label", "draw", *group]
+    dealt = pieces.repartition(task_count(pieces.sparkSession), *group)
+    return dealt.groupBy(*group).applyInArrow(train, "label int, draw int, text binary")
+
+
+def _condensed(pieces: DataFrame) -> DataFrame:
+    """Pieces that fit one trainer. More are dealt to several, and the dictionaries of those are the new pieces."""
+    while (size := pieces.agg(F.sum(F.octet_length("piece"))).first()[0]) > TRAINER_BYTES:
+        dealt = pieces.withColumn("trainer", F.pmod(F.xxhash64("piece", "lot"), F.lit(size // TRAINER_BYTES)))
+        pieces = _pieces(materialize(_trained(dealt, "trainer"), "dictionaries"))
+    return pieces
+
+
+def _dictionary_pairs(pieces: DataFrame) -> list[tuple[bytes, bytes]]:
+    """The dictionaries of bad and good text without each fold in turn, and then with all."""
+    left_out = F.explode(F.array_remove(F.lit(list(range(_FOLDS + 1))), F.col("draw")))
+    rows = _trained(pieces.withColumn("draw", left_out)).collect()
+    trained = {(row.draw, row.label): bytes(row.text) for row in rows}
+    return [tuple(trained.get((fold, label), b"") for label in (0, 1)) for fold in range(_FOLDS + 1)]
 
 
 def _evidence(text: Column, dictionary_pairs: list[tuple[bytes, bytes]], pair: Column) -> list[Column]:

@@ -5,19 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogwatch.errors import Refused
-
-MAX_LABELS = 1000
 _DRAWS = 1 << 52
 
 
 def label_counts(rows: DataFrame) -> dict:
     """The number of distinct rows of each non-null ``label``, in the labels' order."""
     counts = rows.where("label IS NOT NULL").groupBy("label").agg(F.count_distinct(_lot(rows)))
-    counts = counts.orderBy("label").take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise Refused(f"a classifier can tell at most {MAX_LABELS} labels apart")
-    return dict(counts)
+    return dict(sorted(counts.collect()))
 
 
 def sample_per_label(rows: DataFrame, counts: Mapping, rows_per_label: int) -> DataFrame:

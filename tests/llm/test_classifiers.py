@@ -1,12 +1,14 @@
 """Language and quality classifiers, by their accuracy on held-out texts."""
 
+import math
 import random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from catalogwatch.llm import queries
+from catalogwatch.llm import language, quality, queries
 from catalogwatch.llm.language import LanguageIdentifier, make_codewords
 from catalogwatch.llm.quality import QualityClassifier
 from catalogwatch.llm.sampling import label_counts, sample_per_label
@@ -116,3 +118,56 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
 def test_a_large_group_of_copies_does_not_crowd_other_rows_out_of_the_sample(spark):
     rows = spark.range(200_000).selectExpr("least(id, 5) AS text", "'only' AS label")
     assert sample_per_label(rows, label_counts(rows), 10).count() == 6
+
+
+def test_a_rare_language_goes_to_every_trainer(spark, monkeypatch):
+    monkeypatch.setattr(language, "_ROWS_PER_TRAINER", 10)
+    n_trained, unpack = [], language.unpacked
+    monkeypatch.setattr(language, "unpacked", lambda table, name: n_trained.append(len(table)) or unpack(table, name))
+    rng = random.Random(4)
+    rows = [(prose(rng, 40, name), name) for name in ["north", "south"] * 20 + ["east"]]
+    learned = LanguageIdentifier.fit(frame(spark, rows, EXAMPLES))
+    assert n_trained[0] == 5 and applied(spark, learned.identify, [prose(rng, 30, "east")])[0].lang == "east"
+
+
+def test_there_may_be_any_number_of_labels(spark):
+    assert len(label_counts(spark.range(1500).toDF("label"))) == 1500
+
+
+def test_decoding_equals_plain_weighted_losses_and_a_tie_goes_to_the_first_name(spark, identifier):
+    text = "skør cióndo thing"
+    grams, values = language._features(text)
+    margins = [sum(float(value * own[gram]) for gram, value in zip(grams, values)) for own in identifier.weights.T]
+    odds = [
+        math.exp(-2 * sum(trust * math.log1p(math.exp(-bit * margin)) for bit, trust, margin in zip(*own, margins)))
+        for own in zip(identifier.codewords, identifier.reliabilities)
+    ]
+    [verdict] = applied(spark, identifier.identify, [text])
+    assert verdict[:2] == (identifier.languages[np.argmax(odds)], pytest.approx(max(odds) / sum(odds), rel=1e-4))
+    undecided = LanguageIdentifier(["a", "b"], make_codewords(2), 0 * identifier.weights[:, :1], np.ones((2, 1)))
+    assert applied(spark, undecided.identify, [text]) == [("a", 0.5, True)]
+
+
+def test_long_texts_are_trained_on_to_their_end_and_scored_by_plain_compression(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINER_BYTES", 2 << 20)
+    rng = random.Random(5)
+    rows = [(number, f"{'.' * 400_000} {(shouted, prose)[number % 2](rng, 3000)}") for number in range(12)]
+    labels = frame(spark, [(number, number % 2) for number in range(12)], LABELS)
+    classifier, texts = QualityClassifier.fit(frame(spark, rows), labels), [shouted(rng, 300), prose(rng, 300)]
+    savings = []
+    for text in map(str.encode, texts):
+        bad, good = (
+            zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(own), write_dict_id=False).compress
+            for own in classifier.dictionaries
+        )
+        pieces = [text[start : start + 1024] for start in range(0, len(text), 1024)]
+        savings.append((sum(len(bad(piece)) - len(good(piece)) for piece in pieces), len(text) + 128))
+    assert savings[0][0] < 0 < savings[1][0]
+    log_odds = [np.dot(classifier.coefficients, [1, 100 * saved / size, 128 / size]) for saved, size in savings]
+    assert applied(spark, classifier.score, texts) == pytest.approx([(1 + math.tanh(own / 2)) / 2 for own in log_odds])
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (2, "b")]])
+def test_no_documents_or_tiny_ones_still_give_a_score(spark, rows):
+    classifier = QualityClassifier.fit(frame(spark, rows), frame(spark, [(1, 1), (2, 0)], LABELS))
+    assert applied(spark, classifier.score, [""]) == pytest.approx([0.5], abs=0.2)
