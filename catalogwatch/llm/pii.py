@@ -1,9 +1,11 @@
 """Personal data: well-formed entities, and further identifiers learned from the contexts in which those stand.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the *seeds*. The one or two words before or
-after a mention are a *pattern*. A pattern is trusted if much of its use in the whole corpus is next to known
-personal data; whatever else looks like an identifier next to it becomes known too, and may in turn make further
-patterns trusted. Everything runs as Spark SQL expressions.
+E-mail addresses, IP addresses, card numbers, phone numbers and access keys are the *seeds*. The one or two words
+before or after a mention are a *pattern*.
+
+A pattern is trusted if much of its use in the whole corpus is next to known personal data; whatever else looks like
+an identifier next to it becomes known too, and may in turn make further patterns trusted.
+Everything runs as Spark SQL expressions.
 """
 
 import warnings
@@ -25,13 +27,17 @@ SEED_FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+SECRET = "secret"
+# A long run of key characters with a digit, after a name such as "token =" or with a well-known issuer's prefix.
+_SECRET_FORM = (
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?:(?=AKIA|gh[opsu]_|sk[-_]|xox[abp]-)"
+    r"""|(?<=(?i:token|secret|password|key)["']?\s{0,3}[=:]\s{0,3}["']?))(?=[A-Za-z_+/-]*+[0-9])[\w+/-]++=*+"""
+)
 LEARNED = "identifier"
 # A token with a digit or an at sign, and any groups of digits that follow it.
 _IDENTIFIER_FORM = r"(?<![\p{L}0-9._@+/-])[\p{L}._+/-]*+[0-9@](?:[._@+/-]*+[\p{L}0-9]++|(?<=[0-9])\)? \(?[0-9]++)*+"
-_FORMS = {**SEED_FORMS, LEARNED: _IDENTIFIER_FORM}
-_LEAST_IDENTIFIER_LENGTH = 5
+_FORMS = {**SEED_FORMS, SECRET: _SECRET_FORM, LEARNED: _IDENTIFIER_FORM}
 
-_CONTEXT_CHARACTERS = 80
 _MAX_BROADCAST_PHRASES = 1_000_000
 _LEAST_PROGRESS = 0.01
 _PATTERN = ["side", "phrase"]
@@ -44,11 +50,15 @@ class Bootstrap:
     Its confidence is the summed confidence of the mentions next to it, divided by one more than the number of
     times that its words occur at all. Learning goes on until the confidences settle, which they must, since they
     only rise and none exceeds one. If ``max_iterations`` is given and ends it sooner, there is a warning.
+
+    An identifier of any length is learned if at least ``min_share`` of its contexts are trusted patterns. That keeps
+    an everyday number which once follows "write to" from being taken for personal data everywhere.
     """
 
     min_confidence: float = 0.5
     min_support: int = 3
     max_iterations: int | None = None
+    min_share: float = 0.01
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -56,8 +66,10 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Positions are code points. Spans are sorted by start and then by kind, in the order of :data:`SEED_FORMS`.
     Each kind is matched leftmost and without overlaps; an address with a part over 255, a card number that fails
-    the Luhn check or has not 12 to 19 digits, and a phone number that has not 9 to 15 are dropped. Any other mention
-    of a known value has the kind :data:`LEARNED`, and overlaps no other span. A null or empty text has no spans.
+    the Luhn check or has not 12 to 19 digits, and a phone number that has not 9 to 15 are dropped. Access keys have
+    the kind :data:`SECRET`. Any other mention of a known value has the kind :data:`LEARNED`, and overlaps no other
+    span. A null or empty text has no spans, and an empty table gives no rows. A task holds the words of one whole text
+    at a time, which take about ten times its size.
     """
     found = lookup(keyed(docs).drop("text"), _spans_by_document(docs, bootstrap), KEY, "left")
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -122,11 +134,16 @@ def _matches(docs: DataFrame) -> DataFrame:
         "value",
         F.length(before).alias("gap"),
         F.octet_length(before).alias("gap_bytes"),
-        _phrases(F.reverse(_words(F.right(before, F.lit(_CONTEXT_CHARACTERS)))), backwards=True).alias("before"),
-        _phrases(_words(F.left(after, F.lit(_CONTEXT_CHARACTERS))), backwards=False).alias("after"),
+        _phrases(F.reverse(_words(F.reverse(_two_words(F.reverse(before))))), backwards=True).alias("before"),
+        _phrases(_words(_two_words(after)), backwards=False).alias("after"),
     )
 
 
+def _two_words(text: Column) -> Column:
+    """The text up to the end of its second word, however far that is."""
+    return F.regexp_extract(text, r"^(?:\P{L}*+\p{L}*+){2}", 0)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
@@ -164,7 +181,6 @@ def _is_well_formed() -> Column:
         F.when(kind == "ip", F.col("value").rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"))
         .when(kind == "card", F.when(F.length(digits).between(12, 19), luhn_sum % 10 == 0).otherwise(False))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == LEARNED, F.length("value") >= _LEAST_IDENTIFIER_LENGTH)
         .otherwise(True)
     )
 
@@ -195,9 +211,11 @@ def _instances(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> Da
         if trusted.isEmpty():
             break
         # An instance is in doubt only as far as all its patterns are.
-        doubts = lookup(edges, trusted, _PATTERN).select("value", "confidence").unionByName(seeds)
-        confidence = 1 - F.product(1 - F.col("confidence"))
-        known = materialize(doubts.groupBy("value").agg(confidence.alias("confidence")), "instances")
+        confidence = (1 - F.product(1 - F.col("confidence"))).alias("confidence")
+        share = F.expr("sum(n_mentions) FILTER (WHERE confidence IS NOT NULL) / sum(n_mentions) AS share")
+        learned = lookup(edges, trusted, _PATTERN, "left").groupBy("value").agg(confidence, share)
+        learned = learned.where(F.col("share") >= bootstrap.min_share).drop("share").join(seeds, "value", "left_anti")
+        known = materialize(seeds.unionByName(learned), "instances")
         before, certainty = certainty, known.agg(F.sum("confidence")).first()[0]
         if certainty - before < _LEAST_PROGRESS:
             break

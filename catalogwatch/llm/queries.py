@@ -10,7 +10,7 @@ from catalogwatch.llm.embedding_dedup import embedding_groups
 from catalogwatch.llm.language import LanguageIdentifier
 from catalogwatch.llm.main_text import main_text
 from catalogwatch.llm.mixing import Mix, cycled_weights, mix_sources
-from catalogwatch.llm.pii import LEARNED, SEED_FORMS, find_personal_data
+from catalogwatch.llm.pii import SEED_FORMS, find_personal_data
 from catalogwatch.llm.quality import QualityClassifier
 from catalogwatch.llm.simhash import near_duplicate_groups
 from catalogwatch.llm.substring_dedup import remove_repeated_words
@@ -40,7 +40,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its well-formed personal data, and all spans including learned ones."""
+    """Per document, counts and a digest of its well-formed personal data, and its spans of every kind."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -51,7 +51,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *map(count, SEED_FORMS),
-        F.sha2(listed(F.filter("spans", lambda span: span.kind != LEARNED)), 256).alias("base_sha256"),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind.isin(*SEED_FORMS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

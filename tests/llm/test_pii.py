@@ -98,6 +98,7 @@ def test_redaction_keeps_every_row_and_column(spark):
         (3, "version 1.2.3.400", "version 1.2.3.400"),
         *[(None, "a@b.c", "<EMAIL>")] * 2,
         (4, None, None),
+        (6, f'token = "{"0a" * 20}" or commit {"1b" * 20}', f'token = "<SECRET>" or commit {"1b" * 20}'),
         (5, "", ""),
     ]
     docs = frame(spark, [case[:2] for case in cases])
@@ -116,7 +117,9 @@ def test_the_query_on_sample_documents(spark, sample_dir):
         spans = plain_spans(row.text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS]
-        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        secrets = [("secret", *found.span()) for found in re.finditer('(?<=token = ")[0-9a-f]{40}|AKIA\\w+', row.text)]
+        everything = ",".join(":".join(map(str, span)) for span in sorted([*spans, *secrets], key=lambda span: span[1]))
+        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), everything))
     assert bag(queries.personal_data(spark, sample_dir)) == bag(expected)
 
 
@@ -138,3 +141,9 @@ def test_learning_goes_on_while_it_finds_identifiers(spark, six_generations):
 def test_a_limit_that_ends_learning_early_is_reported(spark, six_generations):
     with pytest.warns(RuntimeWarning, match="max_iterations"):
         assert len(set(learned_values(spark, six_generations, Bootstrap(max_iterations=1)))) == 3
+
+
+def test_short_identifiers_and_distant_context_words_count_but_everyday_numbers_do_not(spark):
+    cue = f"{'w' * 100} {'.' * 100}"
+    lines = [f"{cue} user{number}@example.org" for number in range(12)] + [f"{cue} k9", f"{cue} 3", "chapter 3 " * 200]
+    assert learned_values(spark, list(enumerate(lines)), Bootstrap()) == ["k9"]
