@@ -7,7 +7,6 @@ and the shares widened by the rounding error, so that no pair is lost and all ta
 """
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -17,6 +16,8 @@ from catalogwatch.llm.arrays import ranges
 # Grid steps in one standard deviation of a rotated coordinate, so that a byte reaches four of them.
 _DEVIATION = 32
 _ROWS_PER_STEP = 128
+# A plain dictionary travels to tasks by value, which a function wrapped by functools.cache does not.
+_ROTATIONS: dict[int, np.ndarray] = {}
 
 # Some rows, some columns, and a boolean matrix of which go together: near copies may all be linked with each other.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -128,10 +129,11 @@ class Subspaces:
         return self._probes(points, axes) @ _targets(others, axes).T >= 0
 
 
-@lru_cache(maxsize=4)
 def _rotation(dims: int) -> np.ndarray:
-    rotation, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dims, dims)))
-    return rotation * np.sign(np.diag(triangle))
+    if dims not in _ROTATIONS:
+        rotation, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dims, dims)))
+        _ROTATIONS[dims] = rotation * np.sign(np.diag(triangle))
+    return _ROTATIONS[dims]
 
 
 def _targets(points: np.ndarray, axes: np.ndarray) -> np.ndarray:
