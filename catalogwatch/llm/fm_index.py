@@ -5,54 +5,77 @@ import numpy as np
 from catalogwatch.llm.suffixes import TERMINATOR, burrows_wheeler
 
 _PATTERNS_PER_STEP = 1 << 14
+_BLOCK = 8
+_LOW_BITS = np.array([(1 << count) - 1 for count in range(64)], np.uint64)
 
 
 class WaveletTree:
     """A sequence stored as one bit vector per bit of its symbols, in the pointerless layout of a wavelet matrix.
 
-    Each 64-bit cell of a vector holds 32 bits and the number of ones before them, so a rank reads one cell.
+    A vector is kept in 64-bit words, each with the number of ones before it. The levels go from the lowest bit up,
+    so that below the last one the symbols are sorted.
     """
 
     def __init__(self, symbols: np.ndarray):
-        alphabet = np.arange(int(symbols.max()) + 1)
         self._levels = []
-        for level in range(int(alphabet[-1]).bit_length()):
+        for level in range(int(symbols.max()).bit_length()):
             bits = (symbols >> level) & 1 == 1
-            words = np.packbits(np.append(bits, np.zeros(32 - len(bits) % 32, bool)), bitorder="little").view("<u4")
+            words = np.packbits(np.append(bits, np.zeros(64 - len(bits) % 64, bool)), bitorder="little").view("<u8")
             ones = np.bitwise_count(words).astype(np.int64)
-            self._levels.append(((np.cumsum(ones) - ones) << 32 | words, len(bits) - ones.sum()))
+            self._levels.append((words, (np.cumsum(ones) - ones).astype(np.int32), len(bits) - ones.sum()))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
-        self._leaf_starts = self._descend(alphabet, np.zeros_like(alphabet))
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before the position, or row of positions, given for it."""
-        return self._descend(symbols, positions) - self._leaf_starts[symbols]
+        return self.sorted_position(symbols, positions) - self.sorted_position(symbols, np.zeros_like(symbols))
 
-    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for level, (vector, n_zeros) in enumerate(self._levels):
-            cells = vector.take(positions >> 5)
-            ones = (cells >> 32) + np.bitwise_count(cells & ((1 << (positions & 31)) - 1))
+    def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The :meth:`rank` plus the number of all smaller symbols."""
+        for level, (words, ones_before, n_zeros) in enumerate(self._levels):
+            cells = positions >> 6
+            ones = ones_before.take(cells) + np.bitwise_count(words.take(cells) & _LOW_BITS.take(positions & 63))
             zeros = positions - ones
             positions = zeros + ((symbols >> level) & 1) * (n_zeros + ones - zeros)
         return positions
 
 
+class BlockMinima:
+    """Values and the minima of ever larger blocks of them, which add a seventh to their size."""
+
+    def __init__(self, values: np.ndarray):
+        self._levels = [values.astype(np.min_scalar_type(values.max()))]
+        while len(below := self._levels[-1]) > 1:
+            self._levels.append(np.minimum.reduceat(below, np.arange(0, len(below), _BLOCK)))
+
+    def has_less(self, starts: np.ndarray, stops: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each range holds a value below its limit. Each level looks at the ends that fill no whole block."""
+        found, undecided = np.zeros(len(starts), bool), np.flatnonzero(starts < stops)
+        starts, stops = starts.copy(), stops.copy()
+        for level in self._levels:
+            for ends, step in ((starts, 1), (stops, -1)):
+                ragged = undecided
+                while len(ragged := ragged[(ends[ragged] % _BLOCK > 0) & (starts[ragged] < stops[ragged])]):
+                    found[ragged] = is_less = level[ends[ragged] + min(step, 0)] < limits[ragged]
+                    ragged = ragged[~is_less]
+                    ends[ragged] += step
+                undecided = undecided[~found[undecided] & (starts[undecided] < stops[undecided])]
+            starts[undecided] //= _BLOCK
+            stops[undecided] //= _BLOCK
+        return found
+
+
 class FmIndex:
     """Terminated passages as a Burrows-Wheeler transform in a wavelet tree; text and suffix array are not kept.
 
-    ``owners`` numbers the document of every symbol. A sparse table of minima over them tells the first document
-    in which a pattern occurs without locating its occurrences.
+    ``owners`` numbers the document of every symbol. Their block minima tell the first document in
+    which a pattern occurs without locating its occurrences.
     """
 
     def __init__(self, text: np.ndarray, owners: np.ndarray):
         transform = burrows_wheeler(text)
         self._tree = WaveletTree(transform.symbols)
-        self._first_rows = np.append(0, np.cumsum(np.bincount(text)))
-        self._minima = np.empty((len(text).bit_length(), len(text)), np.min_scalar_type(owners.max()))
-        self._minima[:] = owners[transform.positions]
-        for level in range(1, len(self._minima)):
-            half, below = 1 << (level - 1), self._minima[level - 1]
-            np.minimum(below[:-half], below[half:], out=self._minima[level, :-half])
+        self._all_rows = np.array([[0], [len(text)]])
+        self._owners = BlockMinima(owners[transform.positions])
 
     def matching_statistics(self, stream: np.ndarray, owners: np.ndarray, limit: int) -> np.ndarray:
         """For each position of terminated passages, the longest match that ends there, up to ``limit`` symbols.
@@ -65,9 +88,9 @@ class FmIndex:
         ends = np.flatnonzero(stream != TERMINATOR)
         for first in range(0, len(ends), _PATTERNS_PER_STEP):
             alive = ends[first : first + _PATTERNS_PER_STEP]
-            rows = self._first_rows[np.stack([stream[alive], stream[alive] + 1])]
+            rows = self._extend_left(self._all_rows, stream[alive])
             for length in range(1, limit + 1):
-                matched = self._occurs_before(rows, owners[alive])
+                matched = self._owners.has_less(*rows, owners[alive])
                 lengths[alive[matched]] = length
                 going_on = np.flatnonzero(matched & (stream[alive - length] != TERMINATOR))
                 if length == limit or not len(going_on):
@@ -78,10 +101,4 @@ class FmIndex:
 
     def _extend_left(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """One step of backward search, on the first and exclusive last rows that begin with each pattern."""
-        return self._first_rows[symbols] + self._tree.rank(symbols, rows)
-
-    def _occurs_before(self, rows: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        found = rows[0] < rows[1]
-        low, high = rows[0] * found, np.maximum(rows[1] * found, 1)
-        level = np.frexp(high - low)[1] - 1
-        return found & (np.minimum(self._minima[level, low], self._minima[level, high - (1 << level)]) < owners)
+        return self._tree.sorted_position(symbols, rows)

@@ -34,7 +34,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, shard_bytes: int =
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed`` ranges of UTF-8 bytes,
     ``n_words`` and ``n_removed``. A null text has no words. Rows with the same id, null included, remove nothing
-    from each other, and a null id comes last.
+    from each other, and a null id comes last. An empty table gives no rows. A task holds one block of four
+    ``shard_bytes`` of text, or one longer text, at a time.
     """
     windows = Windows(arrays.word_tokens, window, max(1, window // 2), within_document=False, search=_search_shard)
     result = with_repeated_spans(docs, windows, shard_bytes).mapInArrow(_remove, from_arrow_schema(_RESULT))
