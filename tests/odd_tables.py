@@ -104,6 +104,18 @@ class OddTables:
             "home_pages": [self._home_page(number) for number in range(20)],
             "crawl_requests": [self._request(number) for number in range(20)],
         }
+        self.tables["snapshot_rows"] += self._weeks_with_sales()
+
+    @staticmethod
+    def _weeks_with_sales() -> list[dict]:
+        """Chance alone makes no sale, so one listing has two early ones, the first across a week without a crawl."""
+        prices_by_week = {0: 90.0, 1: 80.0, 3: 60.0, 4: 60.0, 5: 50.0}
+        return [
+            dict(prefix="x", stamp=stamp, loaded_at=stamp, page_idx=0, pos=n, product_id=f"s{n}", sale_price=price + n)
+            for week, price in prices_by_week.items()
+            for stamp in [datetime(2024, 11, 18) + timedelta(weeks=week)]
+            for n in range(13)
+        ]
 
     def write(self, folder: Path) -> str:
         for name, rows in self.tables.items():
