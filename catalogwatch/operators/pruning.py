@@ -65,10 +65,10 @@ def among_values(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
-def near_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` has a value of ``wanted``; if those are many, any within their range."""
-    listed = wanted.select(column).distinct().take(MAX_VALUES_IN_FILTER + 1)
-    if len(listed) <= MAX_VALUES_IN_FILTER:
+def near_values(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = MAX_VALUES_IN_FILTER) -> DataFrame:
+    """The rows whose ``column`` has a value of ``wanted``; of more than ``max_values``, any within their range."""
+    listed = wanted.select(column).distinct().take(max_values + 1)
+    if len(listed) <= max_values:
         return rows.where(F.col(column).isin([row[0] for row in listed]))
     return rows.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))
 
