@@ -39,7 +39,7 @@ def embedding_groups(
     Returns one row per input row: ``vec_id``, the number of other rows linked with it as ``n_links``, the least id
     of its group as ``component_id``, and ``kept`` if that is its own. Repeated rows are linked with each other.
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and nor do
-    vectors of different lengths.
+    vectors of different lengths. An empty table gives no rows.
     """
     stored_type = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     embedding = F.col("embedding").cast(stored_type)

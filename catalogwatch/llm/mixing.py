@@ -55,7 +55,8 @@ def mix_sources(
     No source gives more than ``max_epochs`` times its size; what it cannot give is shared among the others by
     weight. Each source gives exactly its target rounded to a word, so its last block may be short and its last
     document cut. The null source is a source like any other; one without a positive weight gives nothing, and nor
-    do texts without words. Repeated rows are taken separately. Reruns with one ``seed`` agree.
+    do texts without words. Repeated rows are taken separately. Reruns with one ``seed`` agree. An empty table gives an
+    empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = docs.select("doc_id", *key_columns(), F.col("source").cast("string"), _source_key(), size)
@@ -77,7 +78,10 @@ def mix_sources(
 
 
 def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
-    """Replace the document key of each of a mix's ``pieces`` by its ``text``, with the original white space."""
+    """Replace the document key of each of a mix's ``pieces`` by its ``text``, with the original white space.
+
+    A task holds the words of one whole text at a time, which take about ten times its size.
+    """
     columns = [name for name in pieces.columns if name not in KEY]
     wanted = pieces.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("pieces"))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)

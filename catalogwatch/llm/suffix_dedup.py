@@ -35,7 +35,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
 
     Returns one row per input row: ``doc_id``, the ``kept`` bytes (a cut may fall inside a character), the
     maximal ``removed`` ranges and ``n_bytes``. A null text is empty. Repeated rows are one document and remove
-    nothing from each other; a null id comes last.
+    nothing from each other; a null id comes last. An empty table gives no rows. A task holds one block of four
+    ``shard_bytes`` of text, or one longer text, at a time.
     """
     windows = Windows(arrays.byte_tokens, length, max(1, length // 3 - 1), within_document=True, search=_search_shard)
     return with_repeated_spans(docs, windows, shard_bytes).mapInArrow(_remove, from_arrow_schema(_RESULT))

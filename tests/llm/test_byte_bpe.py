@@ -75,8 +75,9 @@ def test_very_long_texts_words_and_blanks(spark, codec, unsplit):
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, codec, ranks):
-    cases = [([ranks[b"\xe4"]], b"\xe4"), ([], b""), *((ids, None) for ids in (None, [1, None], [-1], [2**40], [60_000]))]
-    tokens = frame(spark, [(number, ids) for number, (ids, _) in enumerate(cases)], "doc_id long, token_ids array<long>")
+    cases = [([ranks[b"\xe4"]], b"\xe4"), ([], b"")]
+    cases += [(ids, None) for ids in (None, [1, None], [-1], [2**40], [60_000])]
+    tokens = frame(spark, list(enumerate(ids for ids, _ in cases)), "doc_id long, token_ids array<long>")
     assert codec.decode(tokens).toArrow().sort_by("doc_id")["decoded"].to_pylist() == [raw for _, raw in cases]
 
 

@@ -5,6 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from catalogwatch.llm import queries
 from catalogwatch.llm.embedding_dedup import embedding_groups
 from catalogwatch.llm.subspaces import Subspaces, unit_vectors
 from tests.llm.corpora import bag, frame, groups_of
@@ -89,3 +90,12 @@ def test_a_vector_with_a_null_is_not_taken_for_the_one_without_it(spark):
     rows = [(1, [1.0, 2.0]), (2, [1.0, None, 2.0]), (3, [1.0, 2.0])]
     expected = [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False)]
     assert bag(embedding_groups(frame(spark, rows, SCHEMA))) == bag(expected)
+
+
+def test_the_query_on_a_stored_table(spark, tmp_path):
+    vectors = cloud(16)[:150]
+    frame(spark, list(enumerate(vectors.tolist())), SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    linked = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.95
+    groups = groups_of(len(vectors), lambda one, other: linked[one, other])
+    found = queries.embedding_near_dedup(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept")
+    assert bag(found) == bag((row, linked[row].sum() - 1, group, row == group) for row, group in enumerate(groups))

@@ -25,8 +25,8 @@ def plain_triples(rows: list[tuple]) -> list[tuple]:
         scores = {other: sum(x * y for x, y in zip(vector, scaled[other][0])) for other in scaled if other != anchor}
         ranked = sorted(scores, key=lambda other: (-scores[other], other))
         for positive in [other for other in ranked if scaled[other][1] == label][:5]:
-            best = scores[positive]
-            hard = [each for each in ranked if scaled[each][1] != label and 50 * best <= 100 * scores[each] <= 95 * best]
+            best, negatives = scores[positive], (other for other in ranked if scaled[other][1] != label)
+            hard = [each for each in negatives if 50 * best <= 100 * scores[each] <= 95 * best]
             triples += [(anchor, positive, rank, each, best, scores[each]) for rank, each in enumerate(hard[:3], 1)]
     return triples
 

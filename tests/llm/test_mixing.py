@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from catalogwatch.llm import queries
 from catalogwatch.llm.mixing import cycled_weights, golden_stride, mix_sources, with_piece_texts
 from tests.llm.corpora import bag, frame, prose
 
@@ -99,3 +100,20 @@ def test_the_lattice_hits_every_point_once_and_evenly(n_slots):
     assert len(np.unique(points)) == n_slots
     in_share = points < 0.3 * n_slots
     assert np.abs(np.cumsum(in_share - in_share.mean())).max() < 5
+
+
+def test_the_query_meets_the_targets_of_plain_resharing(spark, sample_dir):
+    sizes, taken = Counter(), Counter()
+    for row in queries.read_table(spark, sample_dir, "documents").collect():
+        sizes[row.source] += len(row.text.encode().split())
+    weights = {source: (3, 1, 2)[number % 3] for number, source in enumerate(sorted(sizes))}
+    targets, excess = Counter(), 1.5 * sizes.total()
+    while excess > 1e-6:
+        below = {source: weight for source, weight in weights.items() if targets[source] < 2 * sizes[source]}
+        for source, weight in below.items():
+            targets[source] = min(targets[source] + excess * weight / sum(below.values()), 2 * sizes[source])
+        excess = 1.5 * sizes.total() - targets.total()
+    for row in queries.source_mix(spark, sample_dir).collect():
+        assert row.target == pytest.approx(targets[row.source])
+        taken[row.source] += row.taken
+    assert dict(taken) == pytest.approx(dict(targets), abs=0.51)
