@@ -22,8 +22,8 @@ def _first_href() -> Column:
     return non_empty(F.expr("get(links, 0).href"))
 
 
-def _decoded_product() -> Column:
-    return bound(decode_entities("analytics"), analytics_product)
+def _decoded_product(*members: str) -> Column:
+    return bound(decode_entities("analytics"), lambda decoded: analytics_product(decoded, members))
 
 
 def tile_key() -> Column:
@@ -33,7 +33,7 @@ def tile_key() -> Column:
 
 def tile_identity() -> Column:
     """What identifies a tile on screen: the payload's id, the id in its link, else the link."""
-    payload_id = _decoded_product()["id"]
+    payload_id = _decoded_product("id")["id"]
     return first_non_empty(payload_id, F.regexp_extract(_first_href(), ID_IN_LINK, 1), _first_href())
 
 
@@ -49,10 +49,11 @@ def jsonfirst_products(tiles: DataFrame) -> DataFrame:
     signed. Copies of a tile give copies of the row.
     """
     links = [f"link.kind = '{kind}'" for kind in PRODUCT_LINK_KINDS] + [f"contains(link.href, '{PRODUCT_PATH}')"]
+    members = ("id", "name", "brand", "category", "departmentName", "departmentID", "price", "metric1")
     is_trusted = (F.col("analytics") == "") | F.isnotnull("parsed") & F.col("analytics").rlike(r"^\s*\{")
     return (
         tiles.where("NOT stale")
-        .withColumn("parsed", read_payload("analytics"))
+        .withColumn("parsed", read_payload("analytics", members))
         .withColumn("payload", F.col("parsed.product"))
         .withColumns(
             {
@@ -93,7 +94,7 @@ def dom_products(tiles: DataFrame) -> DataFrame:
         tiles.where("NOT stale")
         .withColumns(
             {
-                "payload": _decoded_product(),
+                "payload": _decoded_product("id", "name", "brand"),
                 "enlace": _first_href(),
                 "amounts": F.filter(F.transform("prices", read), lambda price: price["amount"].isNotNull()),
             }
@@ -125,11 +126,11 @@ def audit_payloads(tiles: DataFrame) -> DataFrame:
         .when(F.expr("nvl(analytics, '') = ''"), "missing")
         .when(F.isnotnull("parsed.product"), "ok")
         .when(F.isnotnull("parsed"), "no_product")
-        .when(_decoded_product().isNotNull(), "encoded")
+        .when(_decoded_product("id").isNotNull(), "encoded")
         .otherwise("malformed")
     )
     return (
-        tiles.withColumn("parsed", read_payload("analytics"))
+        tiles.withColumn("parsed", read_payload("analytics", ["id"]))
         .select(*PLACE, payload_class.alias("payload_class"), F.expr("data_pid != '' AS has_pid"))
         .distinct()
         .groupBy(*RUN, "payload_class")

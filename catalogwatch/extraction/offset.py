@@ -84,11 +84,11 @@ def with_raw_tiles(pages: DataFrame) -> DataFrame:
 
 def tile_products(pages: DataFrame, *keep: str) -> DataFrame:
     """:func:`offset_tiles` of pages :func:`with_raw_tiles`."""
+    members = ("id", "name", "brand", "category", "departmentName", "priceCurrency", "availability")
+    payload = analytics_product("tile.box.analytics", members)
     return (
         pages.select("*", F.posexplode_outer("tiles").alias("pos", "tile"))
-        .withColumns(
-            {"payload": analytics_product("tile.box.analytics"), "sale": F.coalesce("tile.reduced", "tile.sales")}
-        )
+        .withColumns({"payload": payload, "sale": F.coalesce("tile.reduced", "tile.sales")})
         .withColumns(
             {
                 "product_id": first_non_empty(_meta("productID"), "tile.box.pid", "tile.box.item_id", "payload.id"),

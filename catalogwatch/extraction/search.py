@@ -69,7 +69,8 @@ def _tiles(pages: DataFrame, fields: dict) -> DataFrame:
 
 def _describe(tiles: DataFrame) -> DataFrame:
     sku = non_empty(F.coalesce(strip("tile.pid"), F.regexp_extract("tile.href", SKU_IN_LINK, 0)))
-    return tiles.withColumns({"payload": analytics_product_or_self("tile.analytics"), "sku": sku}).withColumns(
+    members = ("id", "name", "brand", "category", "departmentName", "department")
+    return tiles.withColumns({"payload": analytics_product_or_self("tile.analytics", members), "sku": sku}).withColumns(
         {
             "product_id": first_non_empty("sku", "payload.id"),
             "name": first_non_empty(F.coalesce("tile.name", strip("tile.meta_name")), "payload.name"),

@@ -1,5 +1,7 @@
 """Reading the analytics JSON that shops attach to product tiles. A payload is parsed once, into a VARIANT."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,47 +21,48 @@ PRODUCT_MEMBERS = (
     "priceCurrency",
     "availability",
 )
-_PRODUCT = f"struct<{', '.join(f'{member}: string' for member in PRODUCT_MEMBERS)}>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_payload(text: ColumnOrName, or_self: bool = False) -> Column:
+def read_payload(text: ColumnOrName, members: Sequence[str] = PRODUCT_MEMBERS, or_self: bool = False) -> Column:
     """A struct that holds the payload's ``product`` object, if any; null unless the text is one strict JSON value.
 
-    With ``or_self``, a payload without that member is itself the product. Spark ignores what follows a JSON value,
-    so the text is parsed in a list with its own hash, which comes second only after exactly one whole value.
+    Only the product's ``members`` that are asked for are converted. With ``or_self``, a payload without a product is
+    itself one. Spark ignores what follows a JSON value, so the text is parsed in a list with its own hash, which
+    comes second only after exactly one whole value.
     """
-    text = as_column(text)
+    text, kind = as_column(text), f"struct<{', '.join(f'{member}: string' for member in members)}>"
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
 
     def from_variant(parsed: Column) -> Column:
-        product = F.try_variant_get(parsed, "$[0].product", _PRODUCT)
+        product = F.try_variant_get(parsed, "$[0].product", kind)
         if or_self:
             is_bare = F.try_variant_get(parsed, "$[0].product", "variant").isNull()
-            product = F.when(is_bare, F.try_variant_get(parsed, "$[0]", _PRODUCT)).otherwise(product)
+            product = F.when(is_bare, F.try_variant_get(parsed, "$[0]", kind)).otherwise(product)
         return F.when(F.try_variant_get(parsed, "$[1]", "string") == seal, F.struct(product.alias("product")))
 
     # JSON may name a member twice, and the last one counts. A VARIANT may not, so what it rejects is looked at again.
-    product = F.from_json(text, f"product {_PRODUCT}")["product"]
+    product = F.from_json(text, f"product {kind}")["product"]
     if or_self:
         product = F.when(F.array_contains(F.json_object_keys(text), "product"), product)
-        product = product.otherwise(F.from_json(text, _PRODUCT))
-    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+        product = product.otherwise(F.from_json(text, kind))
+    may_have_members = text.contains('"') & F.right(F.btrim(text, F.lit(" \t\r\n")), F.lit(1)).isin("}", "]")
+    is_whole = may_have_members & (F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal)
     with_repeated_members = F.when(is_whole, F.struct(product.alias("product")))
     return F.when(text != "", F.coalesce(bound(F.try_parse_json(sealed), from_variant), with_repeated_members))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one strictly valid JSON value; false for null."""
-    return read_payload(text).isNotNull()
+    return read_payload(text, ["id"]).isNotNull()
 
 
-def analytics_product(text: ColumnOrName) -> Column:
+def analytics_product(text: ColumnOrName, members: Sequence[str] = PRODUCT_MEMBERS) -> Column:
     """The ``product`` object of an analytics payload as a struct; null if missing or unparsable."""
-    return read_payload(text)["product"]
+    return read_payload(text, members)["product"]
 
 
-def analytics_product_or_self(text: ColumnOrName) -> Column:
+def analytics_product_or_self(text: ColumnOrName, members: Sequence[str] = PRODUCT_MEMBERS) -> Column:
     """Like :func:`analytics_product`, but a payload without that member is itself the product."""
-    return read_payload(text, or_self=True)["product"]
+    return read_payload(text, members, or_self=True)["product"]

@@ -58,12 +58,8 @@ class FileSystem:
     def duplicate(self, copies: Mapping[str, str]) -> None:
         """Give each file the second path that it is mapped to: as a hard link, or else as a copy made by a task."""
         pairs = [(self.qualified(path), self.qualified(copy)) for path, copy in copies.items()]
-        if self._is_local():
-            for path, copy in (map(_local, pair) for pair in pairs):
-                os.makedirs(dirname(copy), exist_ok=True)
-                os.link(path, copy)
-        elif pairs:
-            tasks = self._spark.createDataFrame(pairs, "path string, copy string")
+        if unlinked := [pair for pair in pairs if not (self._is_local() and _linked(*map(_local, pair)))]:
+            tasks = self._spark.createDataFrame(unlinked, "path string, copy string")
             tasks.mapInArrow(_copy_files, tasks.schema).write.format("noop").mode("append").save()
 
     def replace(self, source: str, target: str, kept_as: str) -> None:
@@ -111,6 +107,16 @@ def _local(qualified_path: str) -> str:
     return qualified_path.removeprefix("file:")
 
 
+def _linked(path: str, link: str) -> bool:
+    """Make a hard link, unless the mounted file system has none."""
+    os.makedirs(dirname(link), exist_ok=True)
+    try:
+        os.link(path, link)
+    except OSError:
+        return False
+    return True
+
+
 def _checksums(path: str) -> str:
     return f"{dirname(path)}/.{basename(path)}.crc"
 

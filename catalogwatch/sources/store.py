@@ -137,7 +137,7 @@ class Store:
             keys = replacing.get(table) if table in upserted else None
             if table in upserted and keys is None:
                 keys = listed_again(table.listed_in, table.key) if table.listed_in else frames[table.name]
-            yield table, frames[table.name], keys and keys.select(*table.key)
+            yield table, frames[table.name], None if keys is None else keys.select(*table.key)
 
     def _stage(self, table: Table, rows: DataFrame, keys: DataFrame | None, staging: str) -> list[Move]:
         files, name, folder = self._files, table.name, f"{staging}/{table.name}"
@@ -163,11 +163,11 @@ class Store:
 
     def _as_folders(self, paths: set[str]) -> set[str]:
         """The files, but a partition's folder in place of all its files, so that they go in one step."""
-        whole = {
-            folder
-            for folder in set(map(dirname, paths))
-            if "/" in folder and {f"{folder}/{name}" for name in self._files.visible_below(self.folder(folder))} <= paths
-        }
+        whole = set()
+        for folder in set(map(dirname, paths)):
+            held = {f"{folder}/{name}" for name in self._files.visible_below(self.folder(folder))}
+            if "/" in folder and held <= paths:
+                whole.add(folder)
         return whole | {path for path in paths if dirname(path) not in whole}
 
     def _arrivals(self, staging: str, path: str, levels: int, retired: set[str]) -> Iterator[Move]:
