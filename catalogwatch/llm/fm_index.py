@@ -6,7 +6,6 @@ from catalogwatch.llm.suffixes import TERMINATOR, burrows_wheeler
 
 _PATTERNS_PER_STEP = 1 << 14
 _BLOCK = 8
-_LOW_BITS = np.array([(1 << count) - 1 for count in range(64)], np.uint64)
 
 
 class WaveletTree:
@@ -22,7 +21,7 @@ class WaveletTree:
             bits = (symbols >> level) & 1 == 1
             words = np.packbits(np.append(bits, np.zeros(64 - len(bits) % 64, bool)), bitorder="little").view("<u8")
             ones = np.bitwise_count(words).astype(np.int64)
-            self._levels.append((words, (np.cumsum(ones) - ones).astype(np.int32), len(bits) - ones.sum()))
+            self._levels.append((words, (np.cumsum(ones) - ones).astype(np.int32), len(bits) - int(ones.sum())))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -31,9 +30,10 @@ class WaveletTree:
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The :meth:`rank` plus the number of all smaller symbols."""
+        symbols, positions = symbols.astype(np.int32), positions.astype(np.int32)
         for level, (words, ones_before, n_zeros) in enumerate(self._levels):
-            cells = positions >> 6
-            ones = ones_before.take(cells) + np.bitwise_count(words.take(cells) & _LOW_BITS.take(positions & 63))
+            cells, n_above = (positions >> 6).astype(np.intp), (64 - (positions & 63)).astype(np.uint64)
+            ones = ones_before.take(cells) + np.bitwise_count(words.take(cells) << n_above)
             zeros = positions - ones
             positions = zeros + ((symbols >> level) & 1) * (n_zeros + ones - zeros)
         return positions
@@ -54,7 +54,7 @@ class BlockMinima:
         for level in self._levels:
             for ends, step in ((starts, 1), (stops, -1)):
                 ragged = undecided
-                while len(ragged := ragged[(ends[ragged] % _BLOCK > 0) & (starts[ragged] < stops[ragged])]):
+                while len(ragged := ragged[(ends[ragged] & (_BLOCK - 1) > 0) & (starts[ragged] < stops[ragged])]):
                     found[ragged] = is_less = level[ends[ragged] + min(step, 0)] < limits[ragged]
                     ragged = ragged[~is_less]
                     ends[ragged] += step
@@ -89,14 +89,18 @@ class FmIndex:
         for first in range(0, len(ends), _PATTERNS_PER_STEP):
             alive = ends[first : first + _PATTERNS_PER_STEP]
             rows = self._extend_left(self._all_rows, stream[alive])
+            n_before = -1
             for length in range(1, limit + 1):
-                matched = self._owners.has_less(*rows, owners[alive])
+                # A pattern that has lost no occurrence by growing is still in the same documents.
+                matched = rows[1] - rows[0] == n_before
+                thinned = np.flatnonzero(~matched)
+                matched[thinned] = self._owners.has_less(*rows.take(thinned, axis=1), owners[alive[thinned]])
                 lengths[alive[matched]] = length
                 going_on = np.flatnonzero(matched & (stream[alive - length] != TERMINATOR))
                 if length == limit or not len(going_on):
                     break
-                alive = alive[going_on]
-                rows = self._extend_left(rows.take(going_on, axis=1), stream[alive - length])
+                alive, rows = alive[going_on], rows.take(going_on, axis=1)
+                n_before, rows = rows[1] - rows[0], self._extend_left(rows, stream[alive - length])
         return lengths
 
     def _extend_left(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
