@@ -11,7 +11,7 @@ equal anchors, so no repeat is lost, and each shard is searched only with its ow
 4. Routes are dealt into shards and searched. A route too large for a shard, such as a common line in ever
    different surroundings, is sharded again with whole windows as anchors.
 
-Hashes only decide where text goes. Whether it repeats is always decided on the text itself.
+Anchors only decide where text goes. Whether it repeats is decided on the text itself, or on its SHA-256.
 """
 
 from collections.abc import Callable
@@ -35,6 +35,7 @@ SHARD_BYTES = 1 << 20
 # Anchors follow a stretch of this many bytes unless they occur so often that its copies would overfill a shard.
 _STRETCH_BYTES = 2048
 _FREQUENT = 256
+_FEW_COPIES = 64
 _WINDOWS_PER_PASSAGE = 1 << 15
 _WINDOWS_PER_SCAN = 1 << 15
 
@@ -153,13 +154,21 @@ def _shared_passages(texts: DataFrame, windows: Windows, block_bytes: int) -> Da
 
 
 def _without_copied_text(passages: DataFrame, windows: Windows) -> DataFrame:
-    """Null the text of every passage that also occurs earlier.
+    """Null the text of every passage that also occurs earlier, as the blocks have done among their own.
 
-    The blocks have done so among their own passages, so a text comes from at most one document of each.
+    The copies of a rare passage meet in a window. The first place of a frequent one is found by an aggregate, so that
+    its copies can stay apart.
     """
-    spread = F.when(F.col("text").isNull(), F.xxhash64(*_PLACE)).otherwise(F.xxhash64("text"))
-    equals = Window.partitionBy(spread, "text").orderBy(*(_PLACE if windows.within_document else ["doc_order"]))
-    return passages.withColumn("text", F.when(F.rank().over(equals) == 1, F.col("text")))
+    passages = materialize(passages, "cut-passages").withColumn("digest", F.unhex(F.sha2("text", 256)))
+    place = F.struct(*_PLACE) if windows.within_document else F.col("doc_order")
+    equals = passages.where("text IS NOT NULL").groupBy("digest")
+    frequent = equals.agg(F.min(place).alias("first"), F.count("*").alias("n_equal")).where(f"n_equal > {_FEW_COPIES}")
+    passages = lookup(passages, materialize(frequent.drop("n_equal"), "frequent-passages"), "digest", "left")
+
+    stays_apart = F.isnull("text") | F.isnotnull("first")
+    spread = F.when(stays_apart, F.xxhash64(*_PLACE)).otherwise(F.xxhash64("text"))
+    first = F.coalesce("first", F.min(place).over(Window.partitionBy(spread, "text")))
+    return passages.withColumn("text", F.when(first == place, F.col("text"))).drop("digest", "first")
 
 
 def _in_corpus_order(block: pa.Table) -> pa.Table:
