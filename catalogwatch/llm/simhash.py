@@ -15,7 +15,7 @@ from catalogwatch.llm.bit_slices import close_pairs
 from catalogwatch.llm.documents import KEY, keyed, one_row_each, wrapped
 from catalogwatch.llm.groups import with_group_minimum
 from catalogwatch.operators.joins import lookup
-from catalogwatch.sources.workspace import materialize, task_count
+from catalogwatch.sources.workspace import materialize, materialize_measuring, task_count
 
 BUCKET_ROWS = 4096
 MAX_RADIUS = 7
@@ -46,7 +46,7 @@ def near_duplicate_groups(
     Returns one row per input row: ``doc_id`` and the document's key, its ``fingerprint``, the least ``doc_id``
     of its group as ``component_id``, and whether it is the group's first document, ``kept``. Texts without
     words are one group. ``component_id`` is null only if all ids of the group are. No link is lost, whatever
-    ``bucket_rows`` is.
+    ``bucket_rows`` is. An empty table gives no rows.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise Refused(f"the radius must be between 0 and {MAX_RADIUS} bits")
@@ -60,8 +60,14 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, that with the least id, with all its columns."""
-    firsts = near_duplicate_groups(docs, shingle_words, radius).where("kept").select(*KEY).distinct()
-    return one_row_each(wrapped(docs)).join(firsts, KEY, "left_semi").select("row.*")
+    groups = near_duplicate_groups(docs, shingle_words, radius).groupBy(*KEY, "kept").count()
+    # Only the documents that lose a row are joined, so that the text of all others stays where it is if these are few.
+    thinned = groups.where("NOT kept OR count > 1")
+    thinned, figures = materialize_measuring(thinned, "thinned", repeated="count_if(kept)")
+    rows = lookup(wrapped(docs), thinned, KEY, "left_anti")
+    if figures["repeated"]:
+        rows = rows.unionByName(one_row_each(lookup(wrapped(docs), thinned.where("kept"), KEY, "left_semi")))
+    return rows.select("row.*")
 
 
 def link_fingerprints(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
