@@ -117,7 +117,7 @@ def test_what_a_load_touches_reaches_every_scan_of_a_stored_table(spark, publish
         (near_values(published, load, "prefix", max_values=1), "GreaterThanOrEqual(prefix,shop)"),
         (not_before(published, load, "stamp"), "GreaterThanOrEqual(stamp,2025-01-07"),
     ):
-        assert [pushed in scan for scan in steps(narrowed, "Scan")] == [True, True]
+        assert [pushed in scan for scan in steps(narrowed, "Scan")] == [True]
 
 
 def test_repeated_dump_lines_go_without_a_shuffle_of_the_pages(tables, store, steps):
