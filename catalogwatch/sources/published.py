@@ -74,6 +74,11 @@ class Published:
         # Spark files an empty text under the folder for nulls.
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
+    def with_stored_types(self, rows: DataFrame) -> DataFrame:
+        """Cast some of the table's columns to their types in it. The same number hashes differently in each width."""
+        fields = [field for field in self.schema if field.name in rows.columns]
+        return rows.selectExpr(*(f"cast({each.name} AS {each.dataType.simpleString()}) {each.name}" for each in fields))
+
     def in_buckets(self, buckets: Iterable[int], skip_damaged: bool = False) -> DataFrame:
         """The rows of these buckets. Spark applies the filter to the list of files, so the others stay unopened."""
         listed = ", ".join(map(str, buckets)) or "NULL"
@@ -85,6 +90,7 @@ class Published:
         Buckets and the range of each column rule out files however many the keys are. Few keys are also put to
         the Bloom filters.
         """
+        keys = self.with_stored_types(keys)
         figures = [F.count("*").alias("n_keys"), pruning.extremes(keys).alias("extremes")]
         is_bucketed = self._bucket_by and set(self._bucket_by) <= set(keys.columns)
         if is_bucketed:

@@ -30,7 +30,8 @@ def stage_upsert(table: Table, rows: DataFrame, keys: DataFrame, stored: Publish
     A file that keeps some rows is staged again under its own name. No other file is read in full or written.
     """
     if table.has_one_file_per_bucket:
-        buckets = keys.agg(F.collect_set(bucket_of(table.bucket_by, stored.n_buckets))).first()[0]
+        touched = keys.union(rows.select(keys.columns))
+        buckets = touched.agg(F.collect_set(bucket_of(table.bucket_by, stored.n_buckets))).first()[0]
         old = stored.in_buckets(buckets).drop(PATH)
         if table.merge:
             rows = table.merge(old.unionByName(rows).repartition(stored.n_buckets, *table.bucket_by))

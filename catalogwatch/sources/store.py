@@ -151,10 +151,11 @@ class Store:
         stored, outdated = self.table(name), []
         if set(rows.columns) != set(stored.schema.names):
             raise Refused(f"{self.folder(name)} has other columns; give each job a store of its own")
+        rows = stored.with_stored_types(rows)
         if keys is None:
-            stage_rows(table, rows.select(stored.schema.names), folder, stored.n_buckets)
+            stage_rows(table, rows, folder, stored.n_buckets)
         else:
-            outdated = stage_upsert(table, rows.select(stored.schema.names), keys, stored, folder)
+            outdated = stage_upsert(table, rows, stored.with_stored_types(keys), stored, folder)
         emptied = {f"{name}/{path}" for path in outdated if not files.exists(f"{folder}/{path}")}
         retired = self._as_folders({path for path in emptied if files.exists(self.folder(path))})
         # Old rows leave before new ones come, so that no key is ever there twice.
