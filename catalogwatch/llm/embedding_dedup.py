@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found exactly by a pigeonhole join over subspaces.
 
-A vector is copied to several cells of every block, so the range joins see only its *point*, of one byte per
-coordinate. They name the vectors that may have a partner in a cell, and only those are shuffled whole to be verified.
+A vector is copied to several cells of every block, so the range joins see only a section of its *point*, of one byte
+per coordinate. They name the vectors that may have a partner in a cell, and only those are shuffled whole to be
+verified.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,20 +22,24 @@ from catalogwatch.sources.workspace import materialize
 
 CELL_ROWS = 16384
 _TILE_CELLS = 3
+_COPIES_PER_BATCH = 1 << 20
 _CELL = ["dims", "block", "cell"]
 # Two tiles of a cell that are joined in one task, and a vector's place in that meeting.
 _MEETING = [*_CELL, "low", "high"]
 _SEAT = [*_MEETING, "node", "tile", "at_home"]
+# Where one copy of a vector goes, and which of its coordinates go there.
+_COPY = {"block": "long", "cell": "long", "at_home": "boolean", "first_axis": "int", "n_axes": "int"}
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.95, block_dims: int = 8, cell_rows: int = CELL_ROWS
+    vectors: DataFrame, min_cosine: float = 0.95, block_dims: int | None = None, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Link every two rows whose ``embedding`` has a cosine of at least ``min_cosine``, and group linked rows.
 
     Equal vectors are joined as one. Each block of ``block_dims`` rotated coordinates is range-joined on a grid
     with up to ``cell_rows`` vectors per cell (:mod:`catalogwatch.llm.subspaces`); a crowded cell is cut into tiles.
-    Tasks return vectors, counts and a forest, never pairs. Neither parameter changes the result.
+    By default, blocks get the width that makes the fewest copies for the number of rows. Tasks return vectors, counts
+    and a forest, never pairs. Neither parameter changes the result.
 
     Returns one row per input row: ``vec_id``, the number of other rows linked with it as ``n_links``, the least id
     of its group as ``component_id``, and ``kept`` if that is its own. Repeated rows are linked with each other.
@@ -48,8 +53,11 @@ def embedding_groups(
     distinct = rows.where(usable).groupBy("embedding").agg(F.count("*").alias("copies"))
     distinct = distinct.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")})
 
-    subspaces = partial(Subspaces, block_dims=block_dims, min_cosine=min_cosine)
     cell_bits = (max(vectors.count() - 1, 0) // cell_rows).bit_length()
+    if block_dims is None:
+        subspaces = partial(Subspaces.with_fewest_copies, min_cosine=min_cosine, bits=cell_bits)
+    else:
+        subspaces = partial(Subspaces, block_dims=block_dims, min_cosine=min_cosine)
     points = materialize(_placed(distinct, subspaces, cell_bits).withColumn("digest", _digest()), "points")
     seats = materialize(_screened(_tiles(points, _TILE_CELLS * cell_rows), subspaces), "candidates")
     candidates = lookup(points.select("node", "copies", "embedding", "point"), seats, "node")
@@ -79,23 +87,31 @@ def _placed(distinct: DataFrame, subspaces: Callable[[int], Subspaces], cell_bit
         for batch in batches:
             for dims in batch["dims"].unique():
                 rows, space = batch.filter(pc.equal(batch["dims"], dims)), subspaces(dims.as_py())
-                points = space.on_grid(unpacked(rows, "embedding").reshape(len(rows), -1))
-                by_block = [space.cells(points, block, cell_bits) for block in range(len(space.blocks))]
-                owners, cells, at_home = map(np.concatenate, zip(*by_block))
-                blocks = np.repeat(np.arange(len(by_block)), [len(placed) for placed, _, _ in by_block])
-                lists = packed("row", owners, block=blocks, cell=cells, at_home=at_home)
-                rows = rows.append_column("point", pa.array([point.tobytes() for point in points]))
-                for name in ("block", "cell", "at_home"):
-                    rows = rows.append_column(name, lists[name].combine_chunks())
-                yield rows
+                step = int(_COPIES_PER_BATCH / space.copies(cell_bits)) + 1
+                for start in range(0, len(rows), step):
+                    yield _with_copies(rows.take(np.arange(start, min(start + step, len(rows)))), space, cell_bits)
+
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _COPY.items())
+    return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, point binary, {lists}")
+
 
-    added = "point binary, block array<long>, cell array<long>, at_home array<boolean>"
-    return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, {added}")
+def _with_copies(rows: pa.RecordBatch, space: Subspaces, cell_bits: int) -> pa.RecordBatch:
+    points = space.on_grid(unpacked(rows, "embedding").reshape(len(rows), -1))
+    by_block = [space.cells(points, block, cell_bits) for block in range(len(space.blocks))]
+    owners, cells, at_home = map(np.concatenate, zip(*by_block))
+    blocks = np.repeat(np.arange(len(by_block)), [len(placed) for placed, _, _ in by_block])
+    first_axes, n_axes = np.array([(axes[0], len(axes)) for axes in space.sections], np.int32)[blocks].T
+    lists = packed("row", owners, block=blocks, cell=cells, at_home=at_home, first_axis=first_axes, n_axes=n_axes)
+    rows = rows.append_column("point", pa.array([point.tobytes() for point in points]))
+    for name in _COPY:
+        rows = rows.append_column(name, lists[name].combine_chunks())
+    return rows
 
 
 def _tiles(points: DataFrame, tile_rows: int) -> DataFrame:
     """Deal each cell's members into tiles, and copy them so that any two tiles meet in one task."""
-    members = points.select("node", "point", "dims", F.inline(F.arrays_zip("block", "cell", "at_home")))
+    members = points.select("node", "point", "dims", F.inline(F.arrays_zip(*_COPY)))
+    members = members.selectExpr(*_CELL, "node", "at_home", "substring(point, first_axis + 1, n_axes) AS point")
     sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
     return (
         lookup(members, materialize(sizes, "cells"), _CELL)
@@ -121,9 +137,10 @@ def _screened(tiles: DataFrame, subspaces: Callable[[int], Subspaces]) -> DataFr
 
     def screen(members: pa.Table) -> pa.Table:
         points, block, joins = _meeting(members)
-        space, has_candidate = subspaces(points.shape[1]), np.zeros(len(points), bool)
+        section, number = subspaces(members["dims"][0].as_py()).section_of(block)
+        has_candidate = np.zeros(len(points), bool)
         for sides in joins:
-            for rows, columns, _ in space.candidates(points, block, *sides):
+            for rows, columns, _ in section.candidates(points, number, *sides):
                 has_candidate[rows] = has_candidate[columns] = True
         return members.select(_SEAT).filter(has_candidate)
 

@@ -4,6 +4,10 @@ Unit vectors with a cosine of at least ``c`` are within a squared distance of ``
 are split into blocks, then in at least one block they are within that block's proportional share of it. A random
 rotation first spreads every vector evenly over the blocks. Rotated coordinates are rounded to one byte each,
 and the shares widened by the rounding error, so that no pair is lost and all tasks agree on which block finds it.
+
+The argument holds twice over. Blocks lie in wider *sections*, and a similar pair is within the share of some section
+and of one of that section's blocks. A block's cells therefore need the coordinates of its own section only, however
+many the vectors have. These still tell unrelated vectors apart, which the few of the block itself would not.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +20,12 @@ from catalogwatch.llm.arrays import ranges
 # Grid steps in one standard deviation of a rotated coordinate, so that a byte reaches four of them.
 _DEVIATION = 32
 _ROWS_PER_STEP = 128
+_SECTION_DIMS = 64
+_BLOCK_DIMS = (4, 8, 16)
+_TRIAL_POINTS = 512
 # A plain dictionary travels to tasks by value, which a function wrapped by functools.cache does not.
 _ROTATIONS: dict[int, np.ndarray] = {}
+_COPIES: dict[tuple[int, float, int], float] = {}
 
 # Some rows, some columns, and a boolean matrix of which go together: near copies may all be linked with each other.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -29,13 +37,29 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 
 class Subspaces:
-    """The ``blocks`` of a space of ``dims`` dimensions, and the squared distance that each may use."""
+    """The axes of the ``blocks`` of a space of ``dims`` dimensions, and in ``sections`` those of each one's section."""
 
     def __init__(self, dims: int, block_dims: int, min_cosine: float):
-        self._dims, self._min_cosine = dims, min_cosine
-        self.blocks = np.array_split(np.arange(dims), -(-dims // block_dims))
+        self._dims, self._block_dims, self._min_cosine = dims, block_dims, min_cosine
+        sections = _split(np.arange(dims), _SECTION_DIMS)
+        self.sections, self.blocks = zip(*((wide, block) for wide in sections for block in _split(wide, block_dims)))
         self._budget_per_axis = (_DEVIATION * np.sqrt(2 - 2 * min_cosine) + 1) ** 2
 
+    @classmethod
+    def with_fewest_copies(cls, dims: int, min_cosine: float, bits: int) -> "Subspaces":
+        """Wide blocks are few, but reach into more cells. So they suit a coarse grid, and narrow ones a fine one."""
+        return min((cls(dims, width, min_cosine) for width in _BLOCK_DIMS), key=lambda space: space.copies(bits))
+
+    def copies(self, bits: int) -> float:
+        """To how many :meth:`cells` of all blocks a vector goes, on average over all directions."""
+        return sum(self._copies_in(len(axes), bits) for axes in self.blocks)
+
+    def section_of(self, block: int) -> tuple["Subspaces", int]:
+        """A block's section as a space of its own, and the block's number there."""
+        section = self.sections[block]
+        number = sum(int(earlier[0] == section[0]) for earlier in self.sections[:block])
+        return Subspaces(len(section), self._block_dims, self._min_cosine), number
+
     def on_grid(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors' points. Clipping an outlying coordinate only ever brings two points closer."""
         rotated = unit_vectors(vectors) @ _rotation(self._dims)
@@ -95,7 +119,10 @@ class Subspaces:
         right: np.ndarray | None,
         accepted: Callable[[np.ndarray, np.ndarray], np.ndarray],
     ) -> Iterator[Pairs]:
-        """Sweep along the block's last axis for the ``accepted`` pairs in its range and in no earlier block's."""
+        """Sweep along the block's last axis for the ``accepted`` pairs that it finds and no earlier block does.
+
+        A block finds the pairs that are in its own range and in that of its section.
+        """
         axes = self.blocks[block]
         sweep, reach = points[:, axes[-1]].astype(np.int32), int(np.sqrt(self._budget(axes)))
         left = left[np.argsort(sweep[left])]
@@ -110,12 +137,26 @@ class Subspaces:
                 found[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
             rows, columns, found = _trimmed(rows, others[low:high], found)
             rows, columns, found = _trimmed(rows, columns, found & accepted(rows, columns))
-            for earlier in self.blocks[:block]:
+            found &= self._in_section_range(points[rows], points[columns], block)
+            for earlier in range(block):
+                rows, columns, found = _trimmed(rows, columns, found)
                 if not len(rows):
                     break
-                found &= ~self._in_range(points[rows], points[columns], earlier)
-                rows, columns, found = _trimmed(rows, columns, found)
-            yield rows, columns, found
+                pairs = points[rows], points[columns]
+                found &= ~(self._in_range(*pairs, self.blocks[earlier]) & self._in_section_range(*pairs, earlier))
+            yield _trimmed(rows, columns, found)
+
+    def _in_section_range(self, points: np.ndarray, others: np.ndarray, block: int) -> np.ndarray | bool:
+        """Accepted pairs are always in range of a section that is the whole space."""
+        return len(self.sections[block]) == self._dims or self._in_range(points, others, self.sections[block])
+
+    def _copies_in(self, width: int, bits: int) -> float:
+        key = (width, self._min_cosine, bits)
+        if key not in _COPIES:
+            points = np.rint(np.random.RandomState(0).normal(0, _DEVIATION, (_TRIAL_POINTS, width)))
+            rows, _, _ = Subspaces(width, width, self._min_cosine).cells(points, 0, bits)
+            _COPIES[key] = len(rows) / _TRIAL_POINTS
+        return _COPIES[key]
 
     def _budget(self, axes: np.ndarray) -> int:
         return int(len(axes) * self._budget_per_axis) + 1
@@ -129,6 +170,10 @@ class Subspaces:
         return self._probes(points, axes) @ _targets(others, axes).T >= 0
 
 
+def _split(axes: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(axes, -(-len(axes) // most))
+
+
 def _rotation(dims: int) -> np.ndarray:
     if dims not in _ROTATIONS:
         rotation, triangle = np.linalg.qr(np.random.RandomState(0).standard_normal((dims, dims)))

@@ -23,7 +23,7 @@ def cloud(dims: int) -> np.ndarray:
     return rng.permutation(np.vstack([vectors, vectors[::20], vectors[::40]]))
 
 
-@pytest.mark.parametrize(("dims", "cell_rows"), [(64, 16384), (64, 20), (5, 8)])
+@pytest.mark.parametrize(("dims", "cell_rows"), [(64, 16384), (64, 20), (5, 8), (200, 200)])
 def test_links_and_groups_are_exact(spark, dims, cell_rows):
     vectors = cloud(dims)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -82,6 +82,33 @@ def test_rounding_and_clipping_lose_no_pair_on_the_threshold(dims):
     assert (np.diagonal(found, len(firsts)) == 1).all()
 
 
+@pytest.mark.parametrize("dims", [65, 768])
+def test_sections_alone_name_every_link_to_the_block_that_counts_it(dims):
+    space, vectors = Subspaces(dims, 16, 0.95), cloud(dims)[:300]
+    points, found = space.on_grid(vectors), np.zeros((len(vectors),) * 2, int)
+    for block, axes in enumerate(space.sections):
+        (section, number), named = space.section_of(block), np.zeros(len(vectors), bool)
+        for rows, columns, _ in section.candidates(points[:, axes], number, np.arange(len(vectors))):
+            named[rows] = named[columns] = True
+        for rows, columns, linked in space.links(points, vectors, block, np.flatnonzero(named)):
+            found[np.ix_(rows, columns)] += linked
+    assert max(map(len, space.sections)) <= 64
+    units = unit_vectors(vectors)
+    assert np.array_equal(found + found.T + np.eye(len(vectors)), units @ units.T >= 0.95)
+
+
+@pytest.mark.parametrize("bits", [2, 13])
+def test_the_chosen_width_makes_the_fewest_copies(bits):
+    vectors = np.random.default_rng(1).standard_normal((500, 64))
+
+    def copies(space: Subspaces) -> int:
+        return sum(len(space.cells(space.on_grid(vectors), block, bits)[0]) for block in range(len(space.blocks)))
+
+    chosen = Subspaces.with_fewest_copies(64, 0.95, bits)
+    assert copies(chosen) == min(copies(Subspaces(64, width, 0.95)) for width in (4, 8, 16))
+    assert copies(chosen) / len(vectors) == pytest.approx(chosen.copies(bits), rel=0.15)
+
+
 def test_unrelated_vectors_are_not_sent_to_be_verified():
     assert not candidate_counts(np.random.default_rng(0).standard_normal((2000, 64))).any()
 
