@@ -1,12 +1,12 @@
 """Mining hard negatives: rows of another label that score almost, but not quite, as high as a positive.
 
-Anchors and candidates are dealt into blocks by a hash of their ids, and every pair of blocks is one tile, so no
+Anchors and candidates are dealt into blocks of bounded size by hashes, and every pair of blocks is one tile, so no
 label and no group of copies is ever gathered. A first pass finds each anchor's positives. A second walks spanning
 trees of the anchors (:mod:`catalogwatch.llm.anchor_trees`) to find the negatives. Tiles return only their few
 best rows per anchor. The search is exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from catalogwatch.sources.workspace import materialize, materialize_measuring, t
 BLOCK_ROWS = 16_384
 TREE_ROWS = 1024
 
+_TREES_PER_TASK = 256
+_DIRECTION_BITS = 32
 _POSITIVES = pa.schema(dict.fromkeys(["anchor_id", "positive_id", "positive_score"], pa.int64()))
 _TRIPLES = pa.schema(dict.fromkeys([*_POSITIVES.names, "negative_id", "negative_score"], pa.int64()))
 
@@ -71,14 +73,36 @@ def mine_hard_negatives(
     found = tiles.search(anchors, F.xxhash64("vec_id"), lambda *tile: _best_positives(*tile, rule), _POSITIVES)
     positives = _first(found, ["anchor_id"], "positive", rule.n_positives).groupBy(F.col("anchor_id").alias("vec_id"))
     positives = positives.agg(F.collect_list(F.array("positive_id", "positive_score")).alias("positives"))
-    trees = materialize(_in_trees(anchors.join(positives, "vec_id"), sizes["anchors"] // tree_rows + 1), "anchor-trees")
+    trees = materialize(in_trees(anchors.join(positives, "vec_id"), sizes["anchors"], tree_rows), "anchor-trees")
 
-    found = tiles.search(trees, F.col("tree"), lambda *tile: _best_negatives(*tile, rule), _TRIPLES)
+    found = tiles.search(trees, F.xxhash64("tree"), lambda *tile: _best_negatives(*tile, rule), _TRIPLES)
     return _first(found, ["anchor_id", "positive_id"], "negative", rule.n_negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
 
 
+def in_trees(anchors: DataFrame, n_anchors: int, tree_rows: int = TREE_ROWS) -> DataFrame:
+    """Add each anchor's ``tree``, named after its root, its ``place`` in it, and the place of its ``parent``.
+
+    Bounds are only as tight as edges are short, and a random thousand of very many anchors are all far apart. Anchors
+    are therefore sorted by direction, that is by where their ``vector`` rises and falls, and cut into runs of at most
+    ``tree_rows``. Ties go by ``vec_id``, so any number of copies is cut up as well.
+    """
+    schema = anchors.schema.toNullable().add("tree", "long").add("place", "integer").add("parent", "integer")
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _runs_of(tree_rows, batches):
+            order, parents = spanning_tree(_matrix(members))
+            added = np.full(len(order), members["vec_id"][0].as_py()), np.arange(len(order)), parents
+            yield from pa.table([*members.take(order).columns, *added], schema=to_arrow_schema(schema)).to_batches()
+
+    n_trees = n_anchors // tree_rows + 1
+    n_tasks = min(n_trees, max(task_count(anchors.sparkSession), n_trees // _TREES_PER_TASK))
+    direction = F.expr(f"transform(slice(vector, 2, {_DIRECTION_BITS}), (x, before) -> x > vector[before])")
+    ordered = anchors.withColumn("direction", direction).repartitionByRange(n_tasks, "direction", "vec_id")
+    return ordered.sortWithinPartitions("direction", "vec_id").drop("direction").mapInArrow(span, schema)
+
+
 def _scaled(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
@@ -131,17 +155,16 @@ def _first(found: DataFrame, group: list[str], role: str, count: int) -> DataFra
     return found.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _in_trees(anchors: DataFrame, n_trees: int) -> DataFrame:
-    """Add each anchor's ``tree``, its ``place`` in it, and the place of its ``parent``."""
-    anchors = anchors.withColumn("tree", F.pmod(F.xxhash64("vec_id"), F.lit(n_trees)))
-    schema = anchors.schema.toNullable().add("place", "integer").add("parent", "integer")
-
-    def span(members: pa.Table) -> pa.Table:
-        members = members.sort_by("vec_id")
-        order, parents = spanning_tree(_matrix(members))
-        return pa.table([*members.take(order).columns, np.arange(len(order)), parents], schema=to_arrow_schema(schema))
-
-    return anchors.groupBy("tree").applyInArrow(span, schema)
+def _runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of ``size``, of which only the last may be shorter."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        waiting = rows.slice(whole).to_batches() if whole < len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
