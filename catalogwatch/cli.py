@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalogwatch.errors import Refused
-from catalogwatch.history import upkeep
+from catalogwatch.history import bucketed, catalog, upkeep
 from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.history.repair import repair_history
@@ -24,6 +24,8 @@ from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.operators.diff import NULL_KEY_POLICIES, RULES
 from catalogwatch.session import build_session
 from catalogwatch.sources.page_dumps import ingest_dumps, ingest_html
+from catalogwatch.sources.published import Table
+from catalogwatch.sources.rebucketing import rebucket
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.streaming import fetches, prices, products
@@ -79,6 +81,13 @@ STREAMS = {
     "latest-prices": (prices.latest_prices, ["snapshot_rows"], ["listings"]),
 }
 
+BUCKETED_TABLES = {
+    table.name: table
+    for module in (bucketed, catalog, fetches, prices)
+    for table in vars(module).values()
+    if isinstance(table, Table) and table.bucket_by
+}
+
 OPTIONS = {
     "category": dict(help="only the listings of this category"),
     "categories": dict(nargs="+", help="only the listings of these categories"),
@@ -136,7 +145,7 @@ def _flags_of(job: Callable) -> tuple[list[str], list[str]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="catalogwatch", description="Catalogue snapshots and price analytics.")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
-    parser.add_argument("--buckets", type=int, help="how many files a new bucketed table is dealt into")
+    parser.add_argument("--buckets", type=int, help="how many files a new or rebucketed table is dealt into")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, summary: str, data: str = "the folder of <table>.parquet inputs") -> argparse.ArgumentParser:
@@ -162,9 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", "Show a ready-made query, or write it as Parquet to a new folder.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("queries", help="List the ready-made queries.")
-    for chore in (Store.finish_promotion, Store.superseded):
+    for chore in (Store.finish_promotion, Store.superseded, rebucket):
         command = commands.add_parser(chore.__name__.replace("_", "-"), help=_headline(chore))
         command.add_argument("--out", required=True, help="the store")
+    commands.choices["rebucket"].add_argument("table", choices=BUCKETED_TABLES)
     return parser
 
 
@@ -200,6 +210,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         store.finish_promotion()
     elif args.command == "superseded":
         print(*store.superseded(), sep="\n")
+    elif args.command == "rebucket":
+        print(f"{args.table} has {rebucket(store, BUCKETED_TABLES[args.table], args.buckets)} buckets")
     elif args.out:
         named_queries()[args.name](spark, args.data).write.parquet(args.out)
     else:

@@ -43,12 +43,13 @@ class Store:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return self._files.exists(f"{self.folder(name)}/{LAYOUT_FILE}")
+        return self._current_folder(name) is not None
 
     def table(self, name: str) -> Published:
-        if not self.has(name):
+        folder = self._current_folder(name)
+        if folder is None:
             raise Refused(f"no table {name} has been published in {self.root}")
-        return Published(self.spark, self.folder(name))
+        return Published(self.spark, folder)
 
     def read(self, name: str, skip_damaged: bool = False) -> DataFrame:
         """A table's rows until its next load. Whoever asks to ``skip_damaged`` files must check what is missing."""
@@ -117,6 +118,11 @@ class Store:
                 files.rename(staged, place)
         files.rename(promoting, self.folder(record))
 
+    def _current_folder(self, name: str) -> str | None:
+        """A table that is replaced whole is moved out first. After a stop right then, its old rows still count."""
+        folders = map(self.folder, (name, f"_promoting/superseded/{name}"))
+        return next((folder for folder in folders if self._files.exists(f"{folder}/{LAYOUT_FILE}")), None)
+
     def _loads(self) -> list[str]:
         return sorted(self._files.visible_below(self.folder("_loads"), 2), key=lambda load: load.rpartition("/")[2])
 
@@ -124,7 +130,7 @@ class Store:
         self, tables: Mapping[Table, DataFrame], replacing: Mapping[Table, DataFrame]
     ) -> Iterator[tuple[Table, DataFrame, DataFrame | None]]:
         frames = {table.name: table.merge(rows) if table.merge else rows for table, rows in tables.items()}
-        upserted = [table for table in tables if table.key and self.has(table.name)]
+        upserted = [table for table in tables if table.key and not table.whole and self.has(table.name)]
         for name in {table.listed_in or table.name for table in upserted if table not in replacing}:
             frames[name] = materialize(frames[name], name, self.spark)
 
