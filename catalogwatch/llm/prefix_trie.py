@@ -7,7 +7,8 @@ children's totals from a priority queue and posts its own to its parent.
 A first turn may be common to most conversations, so shards are not whole subtrees. A node's *tier* is the logarithm
 of its number of members to the base ``shard_paths``, and a shard is a connected part of the trie within one tier.
 It thus has fewer than ``shard_paths`` branches. The totals of the shards' roots are summed per parent and passed on
-to the higher tiers, of which a billion conversations have three.
+to the higher tiers, of which a billion conversations have three. One conversation may also hold most turns, so shards
+are cut into *bands* of ``shard_levels`` depths as well.
 """
 
 import hashlib
@@ -22,12 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
+from catalogwatch.llm.ranking import ranked_in_ranges, split_by_size
 from catalogwatch.llm.spilling_queue import SpillingQueue
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.ordering import with_preceding
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.workspace import materialize, materialize_measuring, scratch_folder
 
 SHARD_PATHS = 1024
+SHARD_LEVELS = 1024
 QUEUE_ENTRIES = 1 << 17
 
 NODE = ["node_high", "node_low"]
@@ -53,27 +57,30 @@ def prefix_trie(
     conversations: DataFrame | None = None,
     shard_paths: int = SHARD_PATHS,
     queue_entries: int = QUEUE_ENTRIES,
+    shard_levels: int = SHARD_LEVELS,
 ) -> Trie:
     """Build the trie of ``turns``: an integer ``conv_id``, a ``turn`` to order by, a ``role`` and a ``text``.
 
     ``conversations`` may list further ``conv_id`` values without turns, which end at the root. A null role or text is
     the empty one, a null turn comes first, and rows with a null ``conv_id`` are left out. Every row is a turn, even a
     repeated one; turns with equal numbers are ordered by their digest. Without any conversation there is no node.
-    Conversations of any length are streamed through sorts and queues that spill. ``shard_paths`` and
-    ``queue_entries`` change no result.
+    A conversation of very many turns is shared among tasks, whose sorts and queues spill. ``shard_paths``,
+    ``queue_entries`` and ``shard_levels`` change no result.
     """
-    if shard_paths < 2:
-        raise Refused("a shard must have room for two paths")
-    spark, steps = turns.sparkSession, materialize(_steps(turns, conversations), "trie-steps")
-    sharded, top_tier = _sharded_nodes(steps, shard_paths)
+    if shard_paths < 2 or shard_levels < 1:
+        raise Refused("a shard must have room for two paths and one level")
+    spark, steps = turns.sparkSession, _steps(turns, conversations, shard_levels)
+    steps, figures = materialize_measuring(steps, "trie-steps", deep=f"count_if(depth >= {shard_levels})")
+    sharded, top_tier = _sharded_nodes(steps, shard_paths, shard_levels)
     spills = scratch_folder(spark, "queue-runs")
     total_up = partial(_pass_totals_forward, queue_entries, FileSystem(spark, spills).qualified(spills))
 
-    tiers = []
+    tiers, shard_roots = [], [_band_roots(steps, sharded, shard_levels)] if figures["deep"] else []
     for tier in range(top_tier + 1):
-        nodes = _with_totals_from(sharded.where(F.col("tier") == tier), tiers)
+        nodes = _with_totals_from(sharded.where(F.col("tier") == tier).drop("is_leaf"), shard_roots)
         ordered = nodes.repartition("shard").sortWithinPartitions("shard", F.desc("depth"), *NODE)
         tiers.append(materialize(ordered.mapInArrow(total_up, nodes.schema.toNullable()), "trie-tier"))
+        shard_roots.append(tiers[-1].where(f"opens_shard AND depth % {shard_levels} != 0"))
     nodes = reduce(DataFrame.unionByName, tiers).drop("tier", "shard", "opens_shard")
     return Trie(nodes, steps.where("is_last").select("conv_id", *NODE))
 
@@ -125,10 +132,11 @@ def _turn_digest() -> Column:
     return F.unhex(F.sha2(spelled, 256)).alias("turn_digest")
 
 
-def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _steps(turns: DataFrame, conversations: DataFrame | None, shard_levels: int = SHARD_LEVELS) -> DataFrame:
     """One row per conversation and node on its path, the root included.
 
-    A node's name is the exclusive or of the hashes of its turns, each taken together with its depth.
+    A node is named by the sums of four hashes over its turns, each taken together with its depth. A conversation that
+    does not fit into one band is numbered and summed in stretches.
     """
     conv_id = F.col("conv_id").cast("long")
     digests = turns.select(conv_id, "turn", _turn_digest(), F.octet_length(_filled("text")).alias("text_bytes"))
@@ -137,45 +145,74 @@ def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     if conversations is not None:
         ids = ids.union(conversations.select(conv_id))
     rows = digests.unionByName(ids.distinct().withColumn("text_bytes", F.lit(0)), allowMissingColumns=True)
+    short, long = split_by_size(rows.where("conv_id IS NOT NULL"), "conv_id", shard_levels)
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.isnotnull("turn_digest"), "turn", "turn_digest")
-    rows = rows.where("conv_id IS NOT NULL").withColumns(
+    order = [F.isnotnull("turn_digest"), "turn", "turn_digest"]
+    hashes = {f"sum_{part}": F.shiftright(F.xxhash64(F.lit(part), "depth", "turn_digest"), 32) for part in range(4)}
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    steps = short.withColumns(
         {"depth": F.row_number().over(in_order).cast("long") - 1, "is_last": F.lead("conv_id").over(in_order).isNull()}
     )
-    so_far, is_turn, names = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("depth") > 0, {}
-    for node, parent in zip(NODE, PARENT):
-        own = F.when(is_turn, F.xxhash64(F.lit(node), "depth", "turn_digest")).otherwise(0)
-        names[node] = F.bit_xor(own).over(so_far)
-        names[parent] = F.when(is_turn, names[node].bitwiseXOR(own))
-    return rows.withColumns(names).drop("turn")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    steps = steps.withColumns({name: F.sum(own).over(so_far) - own for name, own in hashes.items()})
+    if long is not None:
+        long = ranked_in_ranges(long, "conv_id", order, "depth").withColumn("is_last", F.expr("depth = n_rows - 1"))
+        long = materialize(long.drop("n_rows"), "long-paths")
+        steps = steps.unionByName(with_preceding(long, ["conv_id"], ["depth"], _band(shard_levels), hashes))
 
+    names = {}
+    for node, parent, sums in zip(NODE, PARENT, batched(hashes, 2)):
+        names[node] = F.xxhash64(*(F.col(name) + hashes[name] for name in sums))
+        names[parent] = F.when(F.col("depth") > 0, F.xxhash64(*sums))
+    return steps.withColumns(names).drop("turn", *hashes)
 
-def _sharded_nodes(steps: DataFrame, shard_paths: int) -> tuple[DataFrame, int]:
+
+def _band(shard_levels: int) -> Column:
+    return F.expr(f"depth DIV {shard_levels}")
+
+
+def _sharded_nodes(steps: DataFrame, shard_paths: int, shard_levels: int = SHARD_LEVELS) -> tuple[DataFrame, int]:
     """The nodes with their ``tier`` and ``shard``, and the highest tier."""
     thresholds = [shard_paths**power for power in range(1, 63) if shard_paths**power < 2**63]
     tier = F.size(F.filter(F.lit(thresholds), lambda threshold: threshold <= F.col("count")))
     crowded = steps.groupBy(*NODE).count().where(F.col("count") >= shard_paths).select(*NODE, tier.alias("tier"))
     crowded, figures = materialize_measuring(crowded, "crowded-nodes", top="nvl(max(tier), 0)")
 
-    on_path = Window.partitionBy("conv_id").orderBy("depth")
+    on_path = Window.partitionBy("conv_id", "band").orderBy("depth")
     shard = F.last(F.when(F.col("opens_shard"), F.col(NODE[0])), ignorenulls=True)
     nodes = (
-        lookup(steps, crowded, NODE, "left")
+        lookup(steps.withColumn("band", _band(shard_levels)), crowded, NODE, "left")
         .fillna(0, ["tier"])
         .withColumn("opens_shard", ~F.lag("tier").over(on_path).eqNullSafe(F.col("tier")))
         .withColumn("shard", shard.over(on_path.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*NODE, *PARENT, "depth", "turn_digest", "text_bytes", "tier", "shard", "opens_shard")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.bool_and("is_last").alias("is_leaf"))
     )
     return materialize(nodes, "trie-nodes"), figures["top"]
 
 
-def _with_totals_from(nodes: DataFrame, lower_tiers: list[DataFrame]) -> DataFrame:
+def _band_roots(steps: DataFrame, nodes: DataFrame, shard_levels: int) -> DataFrame:
+    """The nodes at the top of every band but the first, with their totals, so that no band waits for those below it.
+
+    A node's subtree is the nodes, from its depth down, whose least member is among its own members. Each
+    conversation therefore adds up the nodes of which it is the least member, with one row per band.
+    """
+    band = _band(shard_levels).alias("band")
+    owned = nodes.where(F.col("depth") >= shard_levels).groupBy("conv_id", band)
+    owned = owned.agg(F.expr("count_if(is_leaf) AS n_leaves"), F.expr("sum((n_convs - 1) * text_bytes) AS saved_bytes"))
+    tops = steps.where(f"depth > 0 AND depth % {shard_levels} = 0").select("conv_id", band, *NODE, *PARENT)
+    upwards, totals = Window.partitionBy("conv_id").orderBy(F.desc("band")), ["n_leaves", "saved_bytes"]
+    tops = tops.join(owned, ["conv_id", "band"], "left")
+    tops = tops.withColumns({name: F.sum(name).over(upwards) for name in totals})
+    return materialize(tops.groupBy(*NODE, *PARENT).agg(*(F.sum(name).alias(name) for name in totals)), "band-roots")
+
+
+def _with_totals_from(nodes: DataFrame, shard_roots: list[DataFrame]) -> DataFrame:
     """Start each node with the totals of those of its children that are the roots of other shards."""
-    if not lower_tiers:
+    if not shard_roots:
         return nodes.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("long")))
-    roots = reduce(DataFrame.unionByName, lower_tiers).where("opens_shard").withColumn("n_children", F.lit(1))
-    by_parent = roots.groupBy(*(F.col(parent).alias(node) for node, parent in zip(NODE, PARENT)))
+    children = (roots.withColumn("n_children", F.lit(1)).select(*PARENT, *_TOTALS) for roots in shard_roots)
+    by_parent = reduce(DataFrame.union, children).toDF(*NODE, *_TOTALS).groupBy(*NODE)
     return lookup(nodes, by_parent.agg(*(F.sum(name).alias(name) for name in _TOTALS)), NODE, "left").fillna(0, _TOTALS)
 
 

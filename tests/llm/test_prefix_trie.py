@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 
 from catalogwatch.llm import prefix_trie as tries
 from catalogwatch.llm.prefix_trie import node_report, prefix_trie, with_last_turns
+from catalogwatch.llm.ranking import ranked_in_ranges
 from catalogwatch.llm.spilling_queue import SpillingQueue
 from tests.llm.corpora import bag, frame
+from tests.support import spark_settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -49,10 +51,10 @@ def forked() -> dict:
     return forks | dict.fromkeys(ids[:80], turns)
 
 
-@pytest.mark.parametrize(("shard_paths", "queue_entries"), [(1024, 1000), (8, 2)])
-def test_every_node_has_the_totals_of_its_subtree(spark, forked, shard_paths, queue_entries):
+@pytest.mark.parametrize(("shard_paths", "queue_entries", "shard_levels"), [(1024, 1000, 99), (8, 2, 99), (8, 2, 2)])
+def test_every_node_has_the_totals_of_its_subtree(spark, forked, shard_paths, queue_entries, shard_levels):
     ids = spark.createDataFrame(zip(forked), "conv_id long")
-    trie = prefix_trie(as_turns(spark, forked), ids, shard_paths, queue_entries)
+    trie = prefix_trie(as_turns(spark, forked), ids, shard_paths, queue_entries, shard_levels)
     assert bag(node_report(trie)) == bag(plain_trie(forked))
 
 
@@ -62,6 +64,15 @@ def test_a_common_first_turn_does_not_make_a_large_shard(spark, forked):
     assert top_tier == 2 and widest_level < 8
 
 
+def test_one_conversation_of_tied_turns_is_shared_among_tasks_and_shards(spark):
+    turns = spark.range(8000).selectExpr("1L AS conv_id", "int(NULL) AS turn", "'user' AS role", "'z' AS text")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for rows in (ranked_in_ranges(turns, "conv_id", ["turn"], "depth"), steps := tries._steps(turns, None, 100)):
+            assert max(bag(rows.selectExpr("spark_partition_id()", "depth >= 0")).values()) < 4000
+    nodes, _ = tries._sharded_nodes(steps, shard_paths=8, shard_levels=100)
+    assert sorted(bag(nodes.select("shard")).values()) == [1] + [100] * 80
+
+
 def test_nulls_ties_repeated_rows_and_a_very_long_text(spark):
     long = "é" * 1_000_000
     rows = [(1, None, None, long), (1, 0, "user", None), (2, -5, "", long), (2, 7, "user", ""), (None, 0, "user", "x")]
