@@ -14,6 +14,7 @@ from catalogwatch.functions.times import month_of
 from catalogwatch.operators import diff, joins, snapshots
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.pruning import DatedRuns
+from catalogwatch.operators.sieve import sifted
 from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PLACE, PRODUCT_COLUMNS, RUN
 from catalogwatch.sources.store import Store
@@ -116,14 +117,16 @@ def _compare(
 def _in_buckets(load: DataFrame, pairs: DataFrame, store: Store, rule: diff.DiffRule) -> DataFrame:
     """Compare the rows with ids by bringing the new ones to the stored ones.
 
-    Only the days of the previous snapshots are scanned. If those are too many to broadcast, the other rows of these
-    days pass through the join without a partner and are dropped after it.
+    Only the days of the previous snapshots are scanned. If those are too many to broadcast, the few other rows that
+    pass their sieve go through the join without a partner and are dropped after it.
     """
     pairs = pairs.select(*RUN, "prev_stamp")
     previous = DatedRuns.of(pairs.selectExpr("prefix", "prev_stamp AS stamp"))
     stored = previous.confine(store.table(ROWS.name).through_catalog()).where("product_id IS NOT NULL")
     if previous.size <= snapshots.MAX_BROADCAST_RUNS:
         stored = stored.join(F.broadcast(previous.runs), list(RUN), "left_semi")
+    else:
+        stored = sifted(stored, previous.runs, previous.size)
     arrived = lookup(load.where("product_id IS NOT NULL"), pairs, RUN).withColumn("bucket_key", F.col("product_id"))
     old, new = (
         side.selectExpr(*(f"{name} AS {name}_{suffix}" for name in ("prefix", "bucket_key", "prev_stamp", *_CARRIED)))

@@ -12,6 +12,7 @@ from catalogwatch.jobs.selection import listings_of
 from catalogwatch.operators import diff
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.pruning import DatedRuns
+from catalogwatch.operators.sieve import sifted
 from catalogwatch.operators.snapshots import MAX_BROADCAST_RUNS, distinct_rows, rows_of_runs
 from catalogwatch.plans.pages import Paging
 from catalogwatch.sources import schemas
@@ -108,11 +109,12 @@ class Backlog:
     def worth_parsing(self, fetches: DataFrame, capped: bool = True) -> DataFrame:
         """Leave out the fetches of other runs and, if ``capped``, of pages beyond ``max_pages``, without a shuffle.
 
-        Only the days of these runs are scanned. If they are too many to broadcast, that is all.
+        Only the days of these runs are scanned. If they are too many to broadcast, their sieve is, which lets
+        all their pages and a few others pass.
         """
         fetches = self.on_its_days(fetches)
         if self._dated.size > MAX_BROADCAST_RUNS:
-            return fetches
+            return sifted(fetches, self.runs.select(*RUN), self._dated.size)
         runs = self.runs.selectExpr("prefix AS run_prefix", "stamp AS run_stamp", "max_pages")
         is_wanted = f"prefix = run_prefix AND stamp = run_stamp AND (NOT {capped} OR page_idx < max_pages)"
         return fetches.join(F.broadcast(runs), F.expr(is_wanted), "left_semi")

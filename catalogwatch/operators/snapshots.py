@@ -16,6 +16,7 @@ from catalogwatch.functions.text import has_text, normalize_label
 from catalogwatch.functions.times import day_of
 from catalogwatch.operators import joins
 from catalogwatch.operators.pruning import DatedRuns
+from catalogwatch.operators.sieve import sifted
 from catalogwatch.sources.schemas import PLACE, RUN
 from catalogwatch.sources.workspace import is_small_input
 
@@ -82,7 +83,7 @@ def rows_of_runs(rows: DataFrame, wanted: DatedRuns) -> DataFrame:
     """The rows of the ``wanted`` runs, most of them recent, without reading the whole history.
 
     Only the days on which the runs began are scanned. Spark broadcasts few runs by itself. Of many, the oldest
-    are broadcast as far as they fit; then only the rows from the days after those need a shuffle.
+    are broadcast as far as they fit; of the days after those, only the rows that pass a sieve need a shuffle.
     """
     rows, runs = wanted.confine(rows), wanted.runs.select(*RUN)
     if is_small_input(runs, joins.BROADCAST_BYTES):
@@ -92,7 +93,8 @@ def rows_of_runs(rows: DataFrame, wanted: DatedRuns) -> DataFrame:
     cutoff = next((day for (day, _), total in zip(days, totals) if total > MAX_BROADCAST_RUNS), None)
     is_old = F.expr(f"stamp < TIMESTAMP_NTZ '{cutoff}'" if cutoff else "true")
     old = rows.where(is_old).join(F.broadcast(runs.where(is_old)), list(RUN), "left_semi")
-    return old.unionByName(joins.lookup(rows.where(~is_old), runs, RUN, "left_semi"))
+    recent = sifted(rows.where(~is_old), runs.where(~is_old), sum(count for _, count in days))
+    return old.unionByName(joins.lookup(recent, runs, RUN, "left_semi"))
 
 
 def on_display(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:

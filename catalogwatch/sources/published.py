@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogwatch.operators import pruning
+from catalogwatch.operators.sieve import sifted
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.spreadsheet import read_csv
 
@@ -88,7 +89,7 @@ class Published:
         """The rows that agree with some row of ``keys``, and as few others as files and row groups allow.
 
         Buckets and the range of each column rule out files however many the keys are. Few keys are also put to
-        the Bloom filters.
+        the files' Bloom filters; for very many, the rows are put to a sieve of the keys.
         """
         keys = self.with_stored_types(keys)
         figures = [F.count("*").alias("n_keys"), pruning.extremes(keys).alias("extremes")]
@@ -99,7 +100,7 @@ class Published:
         rows = self.in_buckets(found.buckets, skip_damaged) if is_bucketed else self.scan(skip_damaged)
         if is_bucketed and 0 < found.n_keys <= pruning.MAX_VALUES_IN_FILTER:
             return pruning.among_values(rows, keys)
-        return pruning.within_extremes(rows, found.extremes)
+        return sifted(pruning.within_extremes(rows, found.extremes), keys, found.n_keys)
 
     def through_catalog(self) -> DataFrame:
         """A bucketed table as an external table of the session's catalog, which is how Spark learns of buckets."""

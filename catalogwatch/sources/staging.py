@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.sieve import without_keys
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.published import PATH, Published, Table, bucket_of
 from catalogwatch.sources.spreadsheet import write_csv
@@ -30,13 +31,13 @@ def stage_upsert(table: Table, rows: DataFrame, keys: DataFrame, stored: Publish
     A file that keeps some rows is staged again under its own name. No other file is read in full or written.
     """
     if table.has_one_file_per_bucket:
-        touched = keys.union(rows.select(keys.columns))
-        buckets = touched.agg(F.collect_set(bucket_of(table.bucket_by, stored.n_buckets))).first()[0]
+        touched, bucket = keys.union(rows.select(keys.columns)), bucket_of(table.bucket_by, stored.n_buckets)
+        buckets, n_touched = touched.agg(F.collect_set(bucket), F.count("*")).first()
         old = stored.in_buckets(buckets).drop(PATH)
         if table.merge:
             rows = table.merge(old.unionByName(rows).repartition(stored.n_buckets, *table.bucket_by))
         else:
-            rows = lookup(old, keys, table.key, "left_anti").unionByName(rows)
+            rows = without_keys(old, keys, n_touched).unionByName(rows)
         stage_rows(table, rows.select(stored.schema.names), folder, stored.n_buckets)
         return [_BUCKET_FILE % ("bucket", bucket) for bucket in buckets]
 

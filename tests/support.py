@@ -90,6 +90,21 @@ def evaluate(spark: SparkSession, function: Callable[..., Column], cases: Sequen
     return inputs.select(function(*map(inputs.__getitem__, names))).toArrow().column(0).to_pylist()
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Compute a frame, and count the rows that were shuffled with this column in them."""
+
+    def below(step) -> int:
+        kind = step.nodeName()
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            return below(step.executedPlan() if kind == "AdaptiveSparkPlan" else step.plan())
+        carries = kind == "Exchange" and column in step.schema().fieldNames()
+        own, inputs = step.metrics().apply("shuffleRecordsWritten").value() if carries else 0, step.children()
+        return own + sum(below(inputs.apply(number)) for number in range(inputs.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def shrink_blocks(monkeypatch) -> None:
     """Make a handful of rows count as a large group."""
     for name, value in {
