@@ -14,11 +14,12 @@ _SLACK = 1e-9
 
 
 def exactly_multipliable(*matrices: np.ndarray) -> list[np.ndarray]:
-    """Integer rows padded with zeros to one length, as doubles if those hold all their inner products exactly."""
+    """Integer rows padded with zeros to one length, in the fastest type that holds all inner products exactly."""
     width = max(matrix.shape[1] for matrix in matrices)
     padded = [np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) for matrix in matrices]
-    fits = all(np.square(matrix, dtype=float).sum(axis=1).max(initial=0) < 2**52 for matrix in padded)
-    return [matrix.astype(float if fits else np.int64) for matrix in padded]
+    greatest = max(np.square(matrix, dtype=float).sum(axis=1).max(initial=0) for matrix in padded)
+    kind = np.float32 if greatest < 2**24 else np.float64 if greatest < 2**52 else np.int64
+    return [matrix.astype(kind) for matrix in padded]
 
 
 def spanning_tree(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +47,8 @@ def scores_near_windows(
 
     ``anchors`` are in the order of their :func:`spanning_tree`, and ``windows`` has their least and greatest score.
     """
-    norms, lengths = np.linalg.norm(candidates, axis=1), np.linalg.norm(anchors, axis=1)
-    edges = np.linalg.norm(anchors - anchors[parents], axis=1) + _SLACK * (lengths + lengths[parents])
+    norms, lengths = _norms(candidates), _norms(anchors)
+    edges = _norms(anchors - anchors[parents]) + _SLACK * (lengths + lengths[parents])
     children, reach = _children_by_size(parents), (1 + _SLACK) * lengths[0] * norms
     waiting = [(0, -reach, reach)]
     while waiting:
@@ -61,6 +62,10 @@ def scores_near_windows(
         waiting += ((child, lower, upper) for child in children[anchor])
 
 
+def _norms(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(rows.astype(float), axis=1)
+
+
 def _children_by_size(parents: np.ndarray) -> list[list[int]]:
     """Largest subtree first. It is visited last, so only a logarithmic number of ancestors keep their bounds."""
     sizes, children = np.ones(len(parents), np.int64), [[] for _ in parents]

@@ -2,12 +2,15 @@
 
 Anchors and candidates are dealt into blocks of bounded size by hashes, and every pair of blocks is one tile, so no
 label and no group of copies is ever gathered. A first pass finds each anchor's positives. A second walks spanning
-trees of the anchors (:mod:`catalogwatch.llm.anchor_trees`) to find the negatives. Tiles return only their few
-best rows per anchor. The search is exact.
+trees of the anchors (:mod:`catalogwatch.llm.anchor_trees`) to find the negatives. A window of wanted scores narrows
+as negatives are found, which lets the bounds rule out more. Tiles return only their few best rows per anchor. The
+search is exact.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ TREE_ROWS = 1024
 
 _TREES_PER_TASK = 256
 _DIRECTION_BITS = 32
+# So many candidates stay in a core's cache while a tree is walked.
+_STRIP_ROWS = 4096
+_FIRST_STRIP_SHARE = 1 / 32
 _POSITIVES = pa.schema(dict.fromkeys(["anchor_id", "positive_id", "positive_score"], pa.int64()))
 _TRIPLES = pa.schema(dict.fromkeys([*_POSITIVES.names, "negative_id", "negative_score"], pa.int64()))
 
@@ -196,21 +202,47 @@ def _best_positives(anchors: pa.Table, candidates: pa.Table, rule: MiningRule) -
     return found
 
 
+class _Window:
+    """The scores that a positive's negatives may have. Once it is full, ``low`` is what it takes to beat the last.
+
+    Candidates are pairs of the negated score and the id, so that the best is least.
+    """
+
+    def __init__(self, positive_score: int, rule: MiningRule):
+        (self.low, self.high), self.leaders, self._size = rule.window(positive_score), [], rule.n_negatives
+
+    def offer(self, ranked: list[tuple[int, int]]) -> None:
+        """Take in sorted candidates whose ids are greater than all before, so that they lose a tie with those."""
+        first = bisect_left(ranked, (-self.high,))
+        if entering := [each for each in ranked[first : first + self._size] if -each[0] >= self.low]:
+            self.leaders = sorted(self.leaders + entering)[: self._size]
+            if len(self.leaders) == self._size:
+                self.low = 1 - self.leaders[-1][0]
+
+
 def _best_negatives(anchors: pa.Table, candidates: pa.Table, rule: MiningRule) -> list[tuple]:
+    """Walk each tree once per strip of candidates. The short first strip already narrows most windows."""
     anchors = anchors.sort_by([("tree", "ascending"), ("place", "ascending")])
     anchor_vectors, vectors = exactly_multipliable(_matrix(anchors), _matrix(candidates))
     anchor_ids, anchor_labels, positives = (anchors[name].to_pylist() for name in ("vec_id", "label", "positives"))
-    windows = [[rule.window(score) for _, score in own] for own in positives]
-    hulls = np.array([(min(low for low, _ in own), max(high for _, high in own)) for own in windows], float)
-    ids, labels, found = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy(), []
+    windows = [[_Window(score, rule) for _, score in own] for own in positives]
+    ids, labels = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy()
 
     parents, roots = anchors["parent"].to_numpy(), np.flatnonzero(anchors["place"].to_numpy() == 0)
-    for tree in map(slice, roots, [*roots[1:], len(anchors)]):
-        for place, rows, scores in scores_near_windows(anchor_vectors[tree], parents[tree], hulls[tree], vectors):
-            anchor = tree.start + place
-            is_negative = labels[rows] != anchor_labels[anchor]
-            for positive, (low, high) in zip(positives[anchor], windows[anchor]):
-                within = np.flatnonzero(is_negative & (scores >= low) & (scores <= high))
-                best = _leaders(ids[rows[within]], scores[within], rule.n_negatives)
-                found += ((anchor_ids[anchor], *positive, *negative) for negative in best)
-    return found
+    cuts = sorted({*range(0, len(ids), _STRIP_ROWS), int(_FIRST_STRIP_SHARE * len(ids)), len(ids)})
+    for tree, (start, stop) in product(map(slice, roots, [*roots[1:], len(anchors)]), pairwise(cuts)):
+        hulls = [(min(each.low for each in own), max(each.high for each in own)) for own in windows[tree]]
+        walk = scores_near_windows(anchor_vectors[tree], parents[tree], np.array(hulls, float), vectors[start:stop])
+        for place, rows, scores in walk:
+            anchor, (low, high) = tree.start + place, hulls[place]
+            hits = np.flatnonzero((scores >= low) & (scores <= high))
+            hits = hits[labels[start + rows[hits]] != anchor_labels[anchor]]
+            ranked = sorted(zip((-scores[hits]).tolist(), ids[start + rows[hits]].tolist()))
+            for window in windows[anchor]:
+                window.offer(ranked)
+    return [
+        (anchor_id, *positive, negative_id, -negated_score)
+        for anchor_id, own_positives, own_windows in zip(anchor_ids, positives, windows)
+        for positive, window in zip(own_positives, own_windows)
+        for negated_score, negative_id in window.leaders
+    ]

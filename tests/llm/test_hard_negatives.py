@@ -3,10 +3,12 @@
 from math import floor, inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from catalogwatch.llm.anchor_trees import scores_near_windows, spanning_tree
+from catalogwatch.llm import hard_negatives
+from catalogwatch.llm.anchor_trees import exactly_multipliable, scores_near_windows, spanning_tree
 from catalogwatch.llm.hard_negatives import mine_hard_negatives
 from tests.llm.corpora import bag, frame
 
@@ -76,6 +78,33 @@ def test_bounds_spare_most_scores_among_close_anchors_and_lose_none():
     assert len(n_scored) == len(anchors) and sum(n_scored.values()) < 0.25 * exact.size
 
 
+def test_full_windows_narrow_so_that_bounds_also_help_where_all_vectors_are_alike(monkeypatch):
+    vectors = 1.5 + clusters(4000, 0.01)
+    vectors = np.floor(1024 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int32)
+    candidates = pa.table({"vec_id": np.arange(4000), "label": np.arange(4000) % 2, "vector": list(vectors)})
+    order, parents = spanning_tree(vectors[:400])
+    positives = [[[row, int(vectors[row] @ vectors[row])]] for row in order.tolist()]
+    tree = {"positives": positives, "tree": [0] * 400, "place": range(400), "parent": parents}
+    n_scored = []
+
+    def counting(*arguments):
+        for anchor, rows, scores in scores_near_windows(*arguments):
+            n_scored.append(len(rows))
+            yield anchor, rows, scores
+
+    monkeypatch.setattr(hard_negatives, "scores_near_windows", counting)
+    anchors = pa.table(candidates.take(order).to_pydict() | tree)
+    assert len(hard_negatives._best_negatives(anchors, candidates, hard_negatives.MiningRule())) == 3 * 400
+    shares = vectors[:400] @ vectors.T / 1024**2
+    assert ((shares >= 0.5) & (shares <= 0.95)).mean() > 0.75 and sum(n_scored) < 0.35 * shares.size
+
+
+@pytest.mark.parametrize("size", [2895, 2897, 4097, 2**26 + 1])
+def test_inner_products_are_exact_around_the_limits_of_each_type(size):
+    left, right = exactly_multipliable(np.array([[size, size - 1]]), np.array([[size, size + 1, 0]]))
+    assert int((right @ left[0])[0]) == 2 * size**2 - 1
+
+
 def test_the_tree_of_points_on_a_line_links_neighbours():
     points = np.array([[4], [0], [9], [5], [1], [5]])
     order, parents = spanning_tree(points)
