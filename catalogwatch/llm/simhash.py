@@ -15,6 +15,7 @@ from catalogwatch.llm.bit_slices import close_pairs
 from catalogwatch.llm.documents import KEY, keyed, one_row_each, wrapped
 from catalogwatch.llm.groups import with_group_minimum
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.sieve import sifted, without_keys
 from catalogwatch.sources.workspace import materialize, materialize_measuring, task_count
 
 BUCKET_ROWS = 4096
@@ -61,12 +62,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, that with the least id, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, radius).groupBy(*KEY, "kept").count()
-    # Only the documents that lose a row are joined, so that the text of all others stays where it is if these are few.
-    thinned = groups.where("NOT kept OR count > 1")
-    thinned, figures = materialize_measuring(thinned, "thinned", repeated="count_if(kept)")
-    rows = lookup(wrapped(docs), thinned, KEY, "left_anti")
+    loses_row = "NOT kept OR count > 1"
+    groups, figures = materialize_measuring(
+        groups, "verdicts", thinned=f"count_if({loses_row})", repeated="count_if(kept AND count > 1)"
+    )
+    thinned = groups.where(loses_row)
+    rows = without_keys(wrapped(docs), thinned.select(KEY), figures["thinned"], others=groups.where(~F.expr(loses_row)))
     if figures["repeated"]:
-        rows = rows.unionByName(one_row_each(lookup(wrapped(docs), thinned.where("kept"), KEY, "left_semi")))
+        repeated = materialize(thinned.where("kept").select(KEY), "repeated")
+        repeats = lookup(sifted(wrapped(docs), repeated, figures["repeated"]), repeated, KEY, "left_semi")
+        rows = rows.unionByName(one_row_each(repeats))
     return rows.select("row.*")
 
 

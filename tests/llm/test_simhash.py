@@ -11,6 +11,7 @@ from catalogwatch.llm import queries
 from catalogwatch.llm.bit_slices import close_pairs
 from catalogwatch.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.corpora import bag, frame, groups_of, prose
+from tests.support import shuffled_rows, spark_settings
 
 
 def plain_simhash(text: str | None) -> int:
@@ -74,6 +75,15 @@ def test_odd_rows_and_chains_of_edits(spark):
     assert bag(kept.select("doc_id")) == bag((row[0],) for row in set(expected) if row[0] == row[2])
 
 
+def test_hardly_any_text_is_shuffled_even_if_the_copies_are_too_many_to_broadcast(spark):
+    rng = random.Random(4)
+    rows = list(enumerate([prose(rng, 30) for _ in range(1000)] * 2))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(frame(spark, [*rows, rows[0], rows[-1], (None, None)]))
+        assert bag(kept.select("doc_id", "text")) == bag([*rows[:1000], (None, None)])
+        assert 0 < shuffled_rows(kept, "row") < 40
+
+
 def test_the_query_on_sample_documents(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", least, doc_id == least) for doc_id, value, least in plain_groups(rows)]
