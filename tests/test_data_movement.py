@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogwatch.history.handback import read_run_files
+from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.sources import folders, schemas
 from tests.support import day, tuples
 
@@ -55,3 +56,9 @@ def test_small_and_large_files_spell_their_values_alike(spark, tmp_path, monkeyp
     files = folders.with_footers(folders.list_files(spark, str(tmp_path)), ["name"])
     rows, _ = folders.read_files(files, lambda rows: schemas.conform(rows, schemas.HISTORY, keep=["file_path"]))
     assert [name for _, name in tuples(rows, "file_path", "name")] == [*values, None, None]
+
+
+def test_a_folder_of_small_files_is_compared_by_tasks_alone(store, tmp_path, scanned):
+    runs = compare_history_folder(daily_files(tmp_path / "files"), store)
+    assert tuples(runs, "stamp", "n_new", "n_changed") == [(day(0), 1, 0), (day(1), 0, 1), (day(2), 0, 1)]
+    assert scanned == []
