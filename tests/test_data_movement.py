@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogwatch.history.handback import read_run_files
+from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.sources import folders, schemas
 from tests.support import day, tuples
@@ -62,3 +63,9 @@ def test_a_folder_of_small_files_is_compared_by_tasks_alone(store, tmp_path, sca
     runs = compare_history_folder(daily_files(tmp_path / "files"), store)
     assert tuples(runs, "stamp", "n_new", "n_changed") == [(day(0), 1, 0), (day(1), 0, 1), (day(2), 0, 1)]
     assert scanned == []
+
+
+def test_a_folder_of_small_files_is_synchronised_by_tasks_alone(store, tmp_path, scanned):
+    history = sync_folder(daily_files(tmp_path / "files"), store)
+    assert tuples(history, "stamp", "sale_price") == [(day(n), n + 1.0) for n in range(3)]
+    assert scanned == []
