@@ -1,7 +1,8 @@
 """Comparing snapshots: which products are new, changed or removed.
 
-All pairs of successive snapshots are compared in one full outer join on listing, run and product
-key. The runners differ only in a :class:`DiffRule`.
+All pairs of successive snapshots are compared as in one full outer join on listing, run and product key. The rows
+are shuffled once for it, into *shards*: whole listings, or parts of a large listing's keys. A listing that cannot be
+cut up like that takes a salted join. The runners differ only in a :class:`DiffRule`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,11 +21,14 @@ from catalogwatch.operators import joins
 from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.snapshots import distinct_rows, first_rows, keyed_products
 from catalogwatch.sources.schemas import RUN
-from catalogwatch.sources.workspace import materialize
+from catalogwatch.sources.workspace import materialize, materialize_measuring, task_count
 
 # What becomes of rows without a key: they match each other, are left out, or never match.
 NULL_KEY_POLICIES = ("match", "drop", "new_removed")
 
+# A listing with more rows than this is cut into shards of about this size.
+ROWS_PER_SHARD = 50_000
+
 _JOIN_KEYS = ("key_text", "key_class", *RUN)
 
 
@@ -120,12 +124,15 @@ def both_sides(rows: DataFrame, pairs: DataFrame, *pair_columns: str) -> tuple[D
     return old, lookup(rows, pairs, RUN)
 
 
+def _key(rule: DiffRule) -> str:
+    return f"if(key_col = 'product_id', product_id, {rule.fallback_key})"
+
+
 def _keyed_sides(
     rows: DataFrame, pairs: DataFrame, rule: DiffRule, columns: Sequence[str], null_keys: str
 ) -> list[DataFrame]:
     """Both sides with suffixed ``columns``, and the key as two join columns that are never null."""
-    key = f"if(key_col = 'product_id', product_id, {rule.fallback_key})"
-    sides = []
+    key, sides = _key(rule), []
     for number, (suffix, side) in enumerate(zip(("old", "new"), both_sides(rows, pairs, "key_col")), start=1):
         if null_keys == "drop":
             side = side.where(f"{key} IS NOT NULL")
@@ -164,13 +171,92 @@ def compare_snapshots(
     large = pairs.where(f"greatest(n_rows, prev_rows) > {joins.ROWS_PER_BUCKET}")
     crowded = None
     if not large.isEmpty():
+        # Spark takes a part of a table to be as large as all of it, and would shuffle every row to meet these few.
+        large = materialize(large.hint("rebalance"), "large-pairs")
         crowded = joins.crowded_keys(*_keyed_sides(rows, large, rule, (), null_keys), _JOIN_KEYS)
 
-    if has_copies:
-        rows = distinct_rows(rows, "product_id", rule.fallback_key, *carried)
+    rows = rows.selectExpr(*dict.fromkeys([*RUN, "product_id", rule.fallback_key, *carried]))
+    cuts, found = materialize_measuring(_cuts(rows, pairs, crowded), "cuts", salted="count_if(is_salted)")
+    sides = _sides_in_shards(rows, pairs, cuts, rule, has_copies)
+    differences = differing_pairs(_paired_in_shards(sides, rule, carried, null_keys), rule, RUN, carried)
+    if not found["salted"]:
+        return differences
+
+    rows, pairs = (lookup(each, cuts.where("is_salted"), "prefix", "left_semi") for each in (rows, pairs))
+    rows, pairs = rows.distinct() if has_copies else rows, materialize(pairs.hint("rebalance"), "salted-pairs")
     old, new = _keyed_sides(rows, pairs, rule, ["prev_stamp", *carried], null_keys)
     joined = joins.balanced_join(old, new, _JOIN_KEYS, "full", crowded)
-    return differing_pairs(joined.selectExpr("*", "if(key_class = 0, key_text, NULL) AS diff_key"), rule, RUN, carried)
+    joined = joined.selectExpr("*", "if(key_class = 0, key_text, NULL) AS diff_key")
+    return differences.unionByName(differing_pairs(joined, rule, RUN, carried))
+
+
+def _cuts(rows: DataFrame, pairs: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The few listings that are too much for one task, with their ``n_shards`` and the ``key_col`` to cut them by.
+
+    A listing ``is_salted`` instead if one of its keys is crowded, or its pairs are not all compared by one column.
+    """
+    facts = [rows.groupBy("prefix").count(), pairs.selectExpr("prefix", "key_col", "false AS is_crowded")]
+    if crowded is not None:
+        facts.append(crowded.selectExpr("prefix", "true AS is_crowded"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("prefix")
+        .agg(
+            F.expr(f"int(ceil(sum(count) / {ROWS_PER_SHARD})) AS n_shards"),
+            F.expr("min(key_col) AS key_col"),
+            F.expr("min(key_col) = max(key_col) AS has_one_key"),
+            F.expr("bool_or(is_crowded) AS is_crowded"),
+        )
+        .where("n_shards > 1 OR is_crowded")
+        .selectExpr("prefix", "n_shards", "key_col", "is_crowded OR has_one_key IS NOT TRUE AS is_salted")
+    )
+
+
+def _sides_in_shards(rows: DataFrame, pairs: DataFrame, cuts: DataFrame, rule: DiffRule, has_copies: bool) -> DataFrame:
+    """Each row in its ``shard``, once for every pair that it is part of: under its run, and whether it ``is_new``.
+
+    A snapshot's pairs travel to each shard as one more row, which spares the others a shuffle by run.
+    """
+    pair = "struct(stamp, prev_stamp, key_col, {} AS is_new)".format
+    roles = (
+        pairs.where("stamp IS NOT NULL")
+        .selectExpr("prefix", f"stack(2, stamp, {pair('true')}, prev_stamp, {pair('false')}) AS (stamp, role)")
+        .groupBy(*RUN)
+        .agg(F.collect_list("role").alias("roles"))
+    )
+
+    def dealt(frame: DataFrame, shard: str) -> DataFrame:
+        cut = lookup(frame.dropna(subset=RUN), cuts, "prefix", "left").where("is_salted IS NOT TRUE")
+        return cut.selectExpr(*frame.columns, f"{shard} AS shard")
+
+    shards = dealt(rows, f"nvl(pmod(hash({_key(rule)}), n_shards), 0)").unionByName(
+        dealt(roles, "explode(sequence(0, nvl(n_shards, 1) - 1))"), allowMissingColumns=True
+    )
+    shards = shards.repartition(task_count(rows.sparkSession), "prefix", "shard")
+    in_snapshot = Window.partitionBy(*RUN, "shard").orderBy(F.isnull("roles")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        (shards.distinct() if has_copies else shards)
+        .withColumn("own_roles", F.first("roles").over(in_snapshot))
+        .where("roles IS NULL")
+        .select("shard", *(column for column in rows.columns if column != "stamp"), F.inline("own_roles"))
+    )
+
+
+def _paired_in_shards(sides: DataFrame, rule: DiffRule, carried: Sequence[str], null_keys: str) -> DataFrame:
+    """What a full outer join of the old and new sides gives. Grouping, unlike a join, leaves them in their shards."""
+    sides = sides.withColumn("diff_key", F.expr(_key(rule)))
+    if null_keys == "drop":
+        sides = sides.where("diff_key IS NOT NULL")
+    apart = F.expr(f"diff_key IS NULL AND is_new AND {null_keys == 'new_removed'}").alias("apart")
+    row, is_new = F.struct("prev_stamp", *carried), F.col("is_new")
+    columns = (f"{side}.{name} AS {name}_{side}" for name in ("prev_stamp", *carried) for side in ("old", "new"))
+    return (
+        sides.groupBy("diff_key", "shard", *RUN, apart)
+        .agg(F.collect_list(F.when(~is_new, row)).alias("old"), F.collect_list(F.when(is_new, row)).alias("new"))
+        .withColumn("old", F.explode_outer("old"))
+        .withColumn("new", F.explode_outer("new"))
+        .selectExpr(*RUN, "diff_key", *columns)
+    )
 
 
 def differing_pairs(joined: DataFrame, rule: DiffRule, shared: Sequence[str], carried: Sequence[str]) -> DataFrame:

@@ -6,12 +6,15 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs.folder import compare_history_folder
+from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas
-from tests.support import day, tuples
+from tests.support import day, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -69,3 +72,43 @@ def test_a_folder_of_small_files_is_synchronised_by_tasks_alone(store, tmp_path,
     history = sync_folder(daily_files(tmp_path / "files"), store)
     assert tuples(history, "stamp", "sale_price") == [(day(n), n + 1.0) for n in range(3)]
     assert scanned == []
+
+
+def weekly_history(spark, n_listings: int = 4, n_runs: int = 10, n_products: int = 25) -> DataFrame:
+    """Listings that show the same products every week; only the first one's price moves."""
+    places = spark.range(n_listings * n_runs * n_products).selectExpr(
+        f"md5(string(id DIV {n_products} % {n_listings})) AS prefix",
+        f"int(id DIV {n_products * n_listings}) AS week",
+        f"id % {n_products} AS pos",
+    )
+    rows = places.selectExpr(
+        "*",
+        f"TIMESTAMP_NTZ '{day(0)}' + make_dt_interval(7 * week) AS stamp",
+        "0 AS page_idx",
+        "pos AS product_id",
+        "'name ' || pos AS name",
+        "'Polo' AS brand",
+        "'/p/' || pos AS enlace",
+        "if(pos = 0, week, 0) + 1 AS sale_price",
+    )
+    return schemas.conform(rows, schemas.SNAPSHOT_ROWS)
+
+
+def assert_one_shuffle(spark, rule: diff.DiffRule) -> None:
+    found = diff.diff_history(weekly_history(spark), rule, ["name"])
+    assert sum(shuffled_rows(found, column) for column in ("name", "name_old", "name_new")) == 1000 + 40
+    assert tuples(found.groupBy("change_type").count()) == [("CHANGED", 36), ("NEW", 100)]
+
+
+def test_the_search_rule_shuffles_each_row_and_run_once(spark):
+    assert_one_shuffle(spark, diff.SEARCH_RULE)
+
+
+@pytest.mark.parametrize("null_keys", diff.NULL_KEY_POLICIES)
+def test_listings_in_shards_differ_as_they_do_in_a_salted_join(spark, monkeypatch, null_keys):
+    ids = F.expr("if(pos % 5 = 0 OR prefix = md5('0') AND day(stamp) = 13, NULL, string(pos % 7 + day(stamp) % 2))")
+    rows = weekly_history(spark, 2, 3).withColumns({"product_id": ids, "sku": F.col("name")})
+    monkeypatch.setattr(diff, "ROWS_PER_SHARD", 20)
+    in_shards = tuples(diff.diff_history(rows.union(rows), diff.SEARCH_RULE, null_keys=null_keys))
+    monkeypatch.setattr(joins, "ROWS_PER_BUCKET", 2)
+    assert in_shards == tuples(diff.diff_history(rows, diff.SEARCH_RULE, null_keys=null_keys))
