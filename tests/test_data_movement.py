@@ -112,3 +112,7 @@ def test_listings_in_shards_differ_as_they_do_in_a_salted_join(spark, monkeypatc
     in_shards = tuples(diff.diff_history(rows.union(rows), diff.SEARCH_RULE, null_keys=null_keys))
     monkeypatch.setattr(joins, "ROWS_PER_BUCKET", 2)
     assert in_shards == tuples(diff.diff_history(rows, diff.SEARCH_RULE, null_keys=null_keys))
+
+
+def test_the_dom_rule_shuffles_each_row_and_run_once(spark):
+    assert_one_shuffle(spark, diff.DOM_RULE)
