@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from catalogwatch.operators.attempts import ATTEMPT_COLUMNS, judged_attempts, resolve_attempts
 from catalogwatch.sources.schemas import PAGE
-from catalogwatch.sources.workspace import materialize, spread
+from catalogwatch.sources.workspace import materialize_parsed, spread
 
 
 def parse_attempts(fetches: DataFrame, extract: Callable[..., DataFrame], parsable: str) -> DataFrame:
@@ -23,7 +23,8 @@ def parse_attempts(fetches: DataFrame, extract: Callable[..., DataFrame], parsab
         "logged_at AS loaded_at",
         f"if({parsable}, html, NULL) AS html",
     )
-    return materialize(extract(spread(attempts), *ATTEMPT_COLUMNS, "page_url", "seen_at", "loaded_at"), "tiles")
+    tiles = extract(spread(attempts), *ATTEMPT_COLUMNS, "page_url", "seen_at", "loaded_at")
+    return materialize_parsed(tiles, "tiles")
 
 
 def resolved_pages(parsed: DataFrame) -> DataFrame:

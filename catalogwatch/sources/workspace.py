@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalogwatch.errors import Refused
+from catalogwatch.session import derived_session
 from catalogwatch.sources.filesystem import FileSystem
 
+# How much HTML a Python worker is handed at once. Parsing takes many times as much memory.
+PAGE_BATCH_BYTES = 2 * 1024 * 1024
+
 # Spark starts no second task for less input than this (``spark.sql.files.openCostInBytes``).
 _LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
 _FEW_FILES = 32
@@ -78,6 +82,21 @@ def materialize_measuring(frame: DataFrame, purpose: str, **figures: str) -> tup
     return materialize(observed, purpose), observation.get
 
 
+def materialize_parsed(frame: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` a frame that parses pages, which reach Python :data:`PAGE_BATCH_BYTES` at a time.
+
+    Spark's batches are sized for short rows. Their size is a setting of the session, so the frame is computed in
+    one of its own. A page that is larger than a batch is still handed over whole.
+    """
+    spark, view = frame.sparkSession, f"catalogwatch_{uuid.uuid4().hex}"
+    session = derived_session(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PAGE_BATCH_BYTES)})
+    frame.createGlobalTempView(view)
+    try:
+        return materialize(session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), purpose, spark)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where bytes understate the work, and Spark would merge them."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

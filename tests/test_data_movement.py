@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.sync import sync_folder
+from catalogwatch.jobs.fetched import parse_attempts
 from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas
-from tests.support import day, shuffled_rows, tuples
+from catalogwatch.sources.tables import CrawlTables
+from tests.shop import fetch
+from tests.support import arrow_table, day, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -116,3 +119,30 @@ def test_listings_in_shards_differ_as_they_do_in_a_salted_join(spark, monkeypatc
 
 def test_the_dom_rule_shuffles_each_row_and_run_once(spark):
     assert_one_shuffle(spark, diff.DOM_RULE)
+
+
+def with_long_pages(folder, runner: str) -> str:
+    """Save 64 pages of a megabyte each."""
+    pages = [fetch("shop", n, {}, fetch_id=n, runner=runner, html="x" * 1_000_000) for n in range(64)]
+    pq.write_table(arrow_table("page_fetches", pages), folder / "page_fetches.parquet")
+    pq.write_table(arrow_table("listings", []), folder / "listings.parquet")
+    return str(folder)
+
+
+def in_small_batches(source: str):
+    """The column as it is, or an error if Python is handed more than a few megabytes of it at once."""
+
+    def checked(pages: pa.Array) -> pa.Array:
+        if pages.nbytes > 3_500_000:
+            raise MemoryError(f"a batch of {pages.nbytes} bytes")
+        return pages
+
+    return F.arrow_udf(checked, "string")(source)
+
+
+def test_the_jobs_parse_long_pages_whole_and_a_few_at_a_time(spark, tmp_path):
+    def extract(pages: DataFrame, *keep: str) -> DataFrame:
+        return pages.select(*keep, F.length(in_small_batches("html")).alias("length"))
+
+    fetches = CrawlTables(spark, with_long_pages(tmp_path, "offset")).page_fetches
+    assert tuples(parse_attempts(fetches, extract, "true"), "length") == [(1_000_000,)] * 64
