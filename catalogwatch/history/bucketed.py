@@ -41,7 +41,7 @@ def add_snapshots(rows: DataFrame, store: Store, rule: diff.DiffRule | None = No
     comes late also has its stored successor compared again.
     """
     store.finish_promotion()
-    load = materialize(snapshots.distinct_rows(rows, *PRODUCT_COLUMNS), "load")
+    load = _load(rows)
     sizes = materialize(_sizes(load), "sizes")
     # Rows without an id are dealt out by their page, or a large snapshot without ids would fill one bucket.
     filing = {"bucket_key": F.expr("nvl(product_id, string(page_idx))"), "snapshot_month": month_of("stamp")}
@@ -55,7 +55,7 @@ def add_snapshots(rows: DataFrame, store: Store, rule: diff.DiffRule | None = No
 
 def differences_from_stored(rows: DataFrame, store: Store, rule: diff.DiffRule, null_keys: str = "match") -> DataFrame:
     """The differences that :func:`add_snapshots` would publish. The store stays as it is."""
-    load = materialize(snapshots.distinct_rows(rows, *PRODUCT_COLUMNS), "load")
+    load = _load(rows)
     return _compare(load, materialize(_sizes(load), "sizes"), store, rule, null_keys)[1]
 
 
@@ -67,6 +67,10 @@ def not_stored(rows: DataFrame, store: Store) -> DataFrame:
     return snapshots.rows_of_runs(rows, DatedRuns.of(sizes.join(store.read(SIZES.name), sizes.columns, "left_anti")))
 
 
+def _load(rows: DataFrame) -> DataFrame:
+    return materialize(snapshots.without_copies(rows.select(*PLACE, *PRODUCT_COLUMNS)), "load")
+
+
 def _sizes(load: DataFrame) -> DataFrame:
     return (
         load.groupBy("product_id", *RUN)

@@ -18,7 +18,7 @@ from catalogwatch.operators import joins
 from catalogwatch.operators.pruning import DatedRuns
 from catalogwatch.operators.sieve import sifted
 from catalogwatch.sources.schemas import PLACE, RUN
-from catalogwatch.sources.workspace import is_small_input
+from catalogwatch.sources.workspace import is_small_input, task_count
 
 # A row's place in its snapshot as one number, ordered by page and then by position.
 PLACE_NUMBER = "shiftleft(bigint(page_idx), 32) + pos"
@@ -29,12 +29,25 @@ NEWEST_FIRST = "struct(TIMESTAMP_NTZ '1970-01-01 00:00:00' - stamp AS age, prefi
 # At most this many runs are broadcast to pick their rows out of the history.
 MAX_BROADCAST_RUNS = 1_000_000
 
+# A few pages of a listing through one year, which show much the same products in every snapshot.
+_NEIGHBOURHOOD = "hash(prefix, year(stamp), page_idx DIV 16, pos DIV 1024)"
+
 
 def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """The place and ``columns`` of every row, copies counted once."""
     return rows.selectExpr(*dict.fromkeys([*PLACE, *columns])).distinct()
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with the sightings of a product side by side.
+
+    ``distinct`` alone scatters them. Together, their repeated texts take a fraction of the room in files and
+    shuffles, and a later aggregate reduces them on the map side.
+    """
+    dealt = rows.withColumn("_near", F.expr(_NEIGHBOURHOOD)).repartition(task_count(rows.sparkSession), "_near")
+    return dealt.distinct().drop("_near").sortWithinPartitions("prefix", "product_id", "enlace", "stamp")
+
+
 def first_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per snapshot and non-null ``key``, the ``columns`` of its first row by page and position."""
     keyed = rows.where(f"{key} IS NOT NULL")

@@ -6,10 +6,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from catalogwatch.history.handback import read_run_files
+from catalogwatch.history.queries import diff_newest_snapshots
 from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs.fetched import parse_attempts
 from catalogwatch.jobs.folder import compare_history_folder
@@ -17,7 +18,7 @@ from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import fetch
-from tests.support import arrow_table, day, shuffled_rows, tuples
+from tests.support import arrow_table, day, shuffled_rows, spark_settings, tuples
 
 
 @pytest.fixture
@@ -146,3 +147,28 @@ def test_the_jobs_parse_long_pages_whole_and_a_few_at_a_time(spark, tmp_path):
 
     fetches = CrawlTables(spark, with_long_pages(tmp_path, "offset")).page_fetches
     assert tuples(parse_attempts(fetches, extract, "true"), "length") == [(1_000_000,)] * 64
+
+
+@pytest.fixture
+def count_shuffled(spark, monkeypatch):
+    """Gives a list that gets, for each table written from then on, how many rows were shuffled with a column."""
+
+    def start(column: str) -> list[int]:
+        counts, write = [], DataFrameWriter.parquet
+
+        def counting(writer: DataFrameWriter, path: str) -> None:
+            counts.append(shuffled_rows(writer._df, column))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+        return counts
+
+    return start
+
+
+def test_older_snapshots_are_told_from_the_newest_without_a_shuffle(spark, tmp_path, count_shuffled):
+    weekly_history(spark, n_runs=20).write.parquet(f"{tmp_path}/snapshot_rows.parquet")
+    counts = count_shuffled("name")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(diff_newest_snapshots(spark, str(tmp_path)), "change_type") == [("CHANGED",)] * 4
+    assert sum(counts) < 2.3 * 2000
