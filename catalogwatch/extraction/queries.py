@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogwatch.extraction import browser, menus, offset, raw, search
 from catalogwatch.sources.schemas import PLACE
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import spread
+from catalogwatch.sources.workspace import materialize_parsed, spread
 
 
 def _pages(tables: CrawlTables, condition: str) -> DataFrame:
@@ -13,7 +13,7 @@ def _pages(tables: CrawlTables, condition: str) -> DataFrame:
 
 
 def _each_tile_once(tiles: DataFrame) -> DataFrame:
-    return tiles.distinct().where("pos IS NOT NULL")
+    return materialize_parsed(tiles, "tiles").distinct().where("pos IS NOT NULL")
 
 
 def extract_offset_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from catalogwatch.extraction.queries import extract_offset_tiles
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.queries import diff_newest_snapshots
 from catalogwatch.history.sync import sync_folder
@@ -149,6 +150,22 @@ def test_the_jobs_parse_long_pages_whole_and_a_few_at_a_time(spark, tmp_path):
     assert tuples(parse_attempts(fetches, extract, "true"), "length") == [(1_000_000,)] * 64
 
 
+@pytest.fixture
+def small_batches_only(monkeypatch):
+    """Make the HTML parser fail on a large batch."""
+    arrow_udf = F.arrow_udf
+
+    def guarded(function, kind):
+        udf = arrow_udf(function, kind)
+        return (lambda source: udf(in_small_batches(source))) if function.__name__ == "read_pages" else udf
+
+    monkeypatch.setattr(F, "arrow_udf", guarded)
+
+
+def test_offset_tiles_are_extracted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
+    assert tuples(extract_offset_tiles(spark, with_long_pages(tmp_path, "offset"))) == []
+
+
 @pytest.fixture
 def count_shuffled(spark, monkeypatch):
     """Gives a list that gets, for each table written from then on, how many rows were shuffled with a column."""
