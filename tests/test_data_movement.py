@@ -189,3 +189,7 @@ def test_older_snapshots_are_told_from_the_newest_without_a_shuffle(spark, tmp_p
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert tuples(diff_newest_snapshots(spark, str(tmp_path)), "change_type") == [("CHANGED",)] * 4
     assert sum(counts) < 2.3 * 2000
+
+
+def test_the_offset_rule_shuffles_each_row_and_run_once(spark):
+    assert_one_shuffle(spark, diff.OFFSET_RULE)
