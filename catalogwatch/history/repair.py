@@ -12,11 +12,13 @@ from catalogwatch.functions.prices import discount
 from catalogwatch.functions.text import non_empty
 from catalogwatch.history.validation import CHECKS
 from catalogwatch.operators.joins import lookup
+from catalogwatch.operators.sieve import sifted, without_keys
+from catalogwatch.operators.snapshots import without_copies
 from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PLACE
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.sources.workspace import materialize, temporary_tables
+from catalogwatch.sources.workspace import materialize, materialize_measuring, temporary_tables
 
 REPAIRED = Table("repaired_history", whole=True)
 CORRECTIONS = Table("corrections", whole=True)
@@ -67,12 +69,20 @@ def with_corrections(rows: DataFrame, listings: DataFrame) -> DataFrame:
         *PLACE, "product_id_new", *(f"if({name} IS NULL, {name}_new, NULL) AS {name}_new" for name in _DESCRIPTIONS)
     )
     recomputed = F.when(F.expr(CHECKS["discount_mismatch"]), discount("list_price", "sale_price"))
-    distinct = rows.repartition(*PLACE).distinct()
-    return distinct.join(restored, list(PLACE), "left").withColumn("discount_pct_new", recomputed)
+    places, found = materialize_measuring(lacking.select(*PLACE), "lacking-places", size="count(*)")
+    mended = sifted(rows, places, found["size"]).repartition(*PLACE).distinct().join(restored, list(PLACE))
+    others = without_copies(without_keys(rows, places, found["size"]))
+    return mended.unionByName(others, allowMissingColumns=True).withColumn("discount_pct_new", recomputed)
+
+
+def _among(sightings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sightings that have one of the keys. Hardly any others are shuffled."""
+    keys, found = materialize_measuring(keys.distinct(), "wanted", size="count(*)")
+    return lookup(sifted(sightings, keys, found["size"]), keys, keys.columns, "left_semi")
 
 
 def _with_restored_ids(lacking: DataFrame, sightings: DataFrame) -> DataFrame:
-    at_same_links = lookup(sightings, lacking.where("product_id IS NULL").select(*_LINK).distinct(), _LINK, "left_semi")
+    at_same_links = _among(sightings, lacking.where("product_id IS NULL").select(*_LINK))
     only_id = F.expr("if(min(product_id) = max(product_id), min(product_id), NULL) AS only_id")
     return (
         lookup(lacking, at_same_links.groupBy(*_LINK).agg(only_id), _LINK, "left")
@@ -84,8 +94,8 @@ def _with_restored_ids(lacking: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def _descriptions(lacking: DataFrame, sightings: DataFrame) -> DataFrame:
     """For each product that somewhere lacks one, its name and brand as of every stamp at which it was seen."""
-    wanted = lacking.where(" OR ".join(f"{name} IS NULL" for name in _DESCRIPTIONS)).select(*_PRODUCT).distinct()
-    seen = lookup(sightings.unionByName(lacking.drop("product_id_new")), wanted, _PRODUCT, "left_semi")
+    wanted = lacking.where(" OR ".join(f"{name} IS NULL" for name in _DESCRIPTIONS)).select(*_PRODUCT)
+    seen = _among(sightings.unionByName(lacking.drop("product_id_new")), wanted)
     by_stamp = seen.groupBy(*_PRODUCT, "stamp").agg(*(F.min(name).alias(name) for name in _DESCRIPTIONS))
     so_far = Window.partitionBy(*_PRODUCT).orderBy("stamp")
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

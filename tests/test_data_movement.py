@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from catalogwatch.extraction.queries import extract_offset_tiles
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.queries import diff_newest_snapshots
+from catalogwatch.history.repair import repair_history
 from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs.fetched import parse_attempts
 from catalogwatch.jobs.folder import compare_history_folder
@@ -193,3 +194,13 @@ def test_older_snapshots_are_told_from_the_newest_without_a_shuffle(spark, tmp_p
 
 def test_the_offset_rule_shuffles_each_row_and_run_once(spark):
     assert_one_shuffle(spark, diff.OFFSET_RULE)
+
+
+def test_a_repair_shuffles_only_the_links_of_rows_that_lack_an_id(spark, store, count_shuffled):
+    rows = weekly_history(spark).withColumn("product_id", F.expr("if(sale_price = 2, NULL, product_id)"))
+    listings = rows.selectExpr("prefix", "prefix AS site").distinct()
+    counts = count_shuffled("link")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repaired = repair_history(CrawlTables(spark, snapshot_rows=rows, listings=listings), store)
+    assert tuples(repaired.groupBy("repairs").count()) == [("", 996), ("product_id", 4)]
+    assert sum(counts) < 200
