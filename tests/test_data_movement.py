@@ -16,6 +16,7 @@ from catalogwatch.history.repair import repair_history
 from catalogwatch.history.sync import sync_folder
 from catalogwatch.jobs.fetched import parse_attempts
 from catalogwatch.jobs.folder import compare_history_folder
+from catalogwatch.jobs.queries import offset_page_yields
 from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas
 from catalogwatch.sources.tables import CrawlTables
@@ -204,3 +205,7 @@ def test_a_repair_shuffles_only_the_links_of_rows_that_lack_an_id(spark, store,
         repaired = repair_history(CrawlTables(spark, snapshot_rows=rows, listings=listings), store)
     assert tuples(repaired.groupBy("repairs").count()) == [("", 996), ("product_id", 4)]
     assert sum(counts) < 200
+
+
+def test_page_yields_are_counted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
+    assert offset_page_yields(spark, with_long_pages(tmp_path, "offset")).count() == 64
