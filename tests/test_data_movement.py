@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogwatch.extraction.queries import extract_offset_tiles
 from catalogwatch.history.handback import read_run_files
+from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.history.queries import diff_newest_snapshots
 from catalogwatch.history.repair import repair_history
 from catalogwatch.history.sync import sync_folder
@@ -21,7 +23,7 @@ from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import fetch
-from tests.support import arrow_table, day, shuffled_rows, spark_settings, tuples
+from tests.support import arrow_table, day, file_versions, shuffled_rows, spark_settings, tuples
 
 
 @pytest.fixture
@@ -209,3 +211,11 @@ def test_a_repair_shuffles_only_the_links_of_rows_that_lack_an_id(spark, store,
 
 def test_page_yields_are_counted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
     assert offset_page_yields(spark, with_long_pages(tmp_path, "offset")).count() == 64
+
+
+def test_an_import_stores_the_sightings_of_a_product_side_by_side(spark, store, tmp_path):
+    weekly_history(spark).write.parquet(f"{tmp_path}/files")
+    assert import_legacy_files(f"{tmp_path}/files", store).count() == 1000
+    files = file_versions(store.folder("history"))
+    products = [row for file in files for row in pq.read_table(file, columns=["prefix", "product_id"]).to_pylist()]
+    assert len(list(groupby(products))) == 100
