@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from catalogwatch.extraction.queries import extract_offset_tiles
+from catalogwatch.history import monthly
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.history.queries import diff_newest_snapshots
@@ -219,3 +220,10 @@ def test_an_import_stores_the_sightings_of_a_product_side_by_side(spark, store,
     files = file_versions(store.folder("history"))
     products = [row for file in files for row in pq.read_table(file, columns=["prefix", "product_id"]).to_pylist()]
     assert len(list(groupby(products))) == 100
+
+
+def test_publishing_shuffles_each_row_once_though_the_runs_are_too_many_to_broadcast(spark, store, count_shuffled):
+    counts = count_shuffled("name")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        monthly.publish_snapshots(weekly_history(spark, 2000, 2, 1), store)
+    assert sum(counts) == monthly.read_history(store).count() == 4000
