@@ -227,3 +227,10 @@ def test_publishing_shuffles_each_row_once_though_the_runs_are_too_many_to_broad
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         monthly.publish_snapshots(weekly_history(spark, 2000, 2, 1), store)
     assert sum(counts) == monthly.read_history(store).count() == 4000
+
+
+def test_the_small_snapshots_of_a_listings_month_share_a_file(spark, store):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        monthly.publish_snapshots(weekly_history(spark, n_runs=4), store)
+    assert store.table("history").scan().select("prefix", "_path").distinct().count() == 4
+    assert tuples(monthly.newest_snapshots(store), "stamp") == [(day(21),)] * 100
