@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from catalogwatch.extraction.queries import extract_offset_tiles
+from catalogwatch.extraction.queries import extract_offset_tiles, extract_search_tiles
 from catalogwatch.history import monthly
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.legacy import import_legacy_files
@@ -234,3 +234,7 @@ def test_the_small_snapshots_of_a_listings_month_share_a_file(spark, store):
         monthly.publish_snapshots(weekly_history(spark, n_runs=4), store)
     assert store.table("history").scan().select("prefix", "_path").distinct().count() == 4
     assert tuples(monthly.newest_snapshots(store), "stamp") == [(day(21),)] * 100
+
+
+def test_search_tiles_are_extracted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
+    assert tuples(extract_search_tiles(spark, with_long_pages(tmp_path, "search"))) == []
