@@ -238,3 +238,9 @@ def test_the_small_snapshots_of_a_listings_month_share_a_file(spark, store):
 
 def test_search_tiles_are_extracted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
     assert tuples(extract_search_tiles(spark, with_long_pages(tmp_path, "search"))) == []
+
+
+def test_small_raw_files_are_imported_by_tasks_alone(store, tmp_path, scanned):
+    history = import_legacy_files(daily_files(tmp_path / "files", price_raw=["$5"], pid=pa.nulls(1)), store)
+    assert tuples(history, "stamp", "sale_price") == [(day(n), 5.0) for n in range(3)]
+    assert scanned == []
