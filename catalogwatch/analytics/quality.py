@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogwatch.functions.times import file_stamp, month_of, parse_capture_time
-from catalogwatch.operators.snapshots import distinct_rows
+from catalogwatch.operators.snapshots import distinct_rows, without_copies
 from catalogwatch.sources.schemas import PLACE, RUN
 
 BASELINE_RUNS = 5
@@ -68,7 +68,7 @@ def snapshot_verdicts(runs: DataFrame, rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per listing and text column, its missing and distinct values and the width that a report needs."""
     return (
-        distinct_rows(rows, *PROFILED_COLUMNS)
+        without_copies(rows.select(*PLACE, *PROFILED_COLUMNS))
         .unpivot("prefix", list(PROFILED_COLUMNS), "column_name", "value")
         .groupBy("prefix", "column_name", "value")
         .count()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from catalogwatch.analytics.quality import column_profile
 from catalogwatch.extraction.queries import extract_offset_tiles, extract_search_tiles
 from catalogwatch.history import monthly
 from catalogwatch.history.handback import read_run_files
@@ -244,3 +245,8 @@ def test_small_raw_files_are_imported_by_tasks_alone(store, tmp_path, scanned):
     history = import_legacy_files(daily_files(tmp_path / "files", price_raw=["$5"], pid=pa.nulls(1)), store)
     assert tuples(history, "stamp", "sale_price") == [(day(n), 5.0) for n in range(3)]
     assert scanned == []
+
+
+def test_a_profile_counts_a_repeated_value_before_shuffling_it(spark):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert shuffled_rows(column_profile(weekly_history(spark)), "value") == 4 * (3 * 25 + 7)
