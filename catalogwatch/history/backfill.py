@@ -9,9 +9,10 @@ from catalogwatch.functions.times import month_start
 from catalogwatch.history.loads import in_months
 from catalogwatch.operators.diff import OFFSET_RULE
 from catalogwatch.operators.joins import lookup
-from catalogwatch.operators.snapshots import keyed_products, stored_product_runs
+from catalogwatch.operators.sieve import sifted
+from catalogwatch.operators.snapshots import first_rows, stored_product_runs
 from catalogwatch.sources.published import Table
-from catalogwatch.sources.schemas import RUN
+from catalogwatch.sources.schemas import PLACE, RUN
 from catalogwatch.sources.store import Store
 from catalogwatch.sources.tables import CrawlTables
 from catalogwatch.sources.workspace import materialize, temporary_tables
@@ -46,8 +47,9 @@ def summarize(runs: DataFrame, rows: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("product_key", "prefix").orderBy("stamp")
     prices = {f"{price}_new": F.col(price) for price in OFFSET_RULE.tests}
     prices |= {f"{price}_old": F.lag(price).over(in_time) for price in OFFSET_RULE.tests}
+    keyed = rows.select(*PLACE, product_key().alias("product_key"), *OFFSET_RULE.tests)
     counts = (
-        keyed_products(lookup(rows, involved, RUN), "prev_stamp", *OFFSET_RULE.tests)
+        first_rows(lookup(keyed, involved, RUN), "product_key", ["prev_stamp", *OFFSET_RULE.tests])
         .withColumns(prices | {"is_shared": F.lag("stamp").over(in_time) == F.col("prev_stamp")})
         .groupBy(*RUN)
         .agg(
@@ -92,8 +94,12 @@ def backfill_summaries(tables: CrawlTables, store: Store) -> DataFrame:
         n_so_far += size
         label = f"month-{month:%Y-%m}-{n_so_far}"
         if label not in finished:
-            its_runs = runs.where(in_months("stamp", month, month))
-            store.publish({SUMMARIES: summarize(its_runs, rows.where(in_months("stamp", earliest, month)))}, label)
+            in_month = in_months("stamp", month, month)
+            its_runs = runs.where(in_month)
+            # One old baseline reaches back over many months, of whose rows only the baselines' are wanted.
+            baselines = its_runs.selectExpr("prefix", "prev_stamp AS stamp").where(~in_month)
+            earlier = sifted(rows.where(in_months("stamp", earliest, month) & ~in_month), baselines, size)
+            store.publish({SUMMARIES: summarize(its_runs, rows.where(in_month).unionByName(earlier))}, label)
     if not store.has(SUMMARIES.name):
         store.publish({SUMMARIES: summarize(runs, rows)}, "empty")
     return store.read(SUMMARIES.name)

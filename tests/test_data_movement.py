@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from catalogwatch.analytics.quality import column_profile
 from catalogwatch.extraction.queries import extract_offset_tiles, extract_search_tiles
 from catalogwatch.history import monthly
+from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.handback import read_run_files
 from catalogwatch.history.legacy import import_legacy_files
 from catalogwatch.history.queries import diff_newest_snapshots
@@ -250,3 +251,14 @@ def test_small_raw_files_are_imported_by_tasks_alone(store, tmp_path, scanned):
 def test_a_profile_counts_a_repeated_value_before_shuffling_it(spark):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert shuffled_rows(column_profile(weekly_history(spark)), "value") == 4 * (3 * 25 + 7)
+
+
+def test_one_old_baseline_does_not_make_a_backfill_shuffle_the_months_between(spark, store, count_shuffled):
+    rows = weekly_history(spark, n_runs=9).where("prefix != md5('0') OR dayofyear(stamp) IN (6, 62)")
+    runs = rows.selectExpr("prefix", "stamp", "'stored' AS run_state").distinct()
+    listings = rows.selectExpr("prefix", "'offset' AS runner").distinct()
+    counts = count_shuffled("pos")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = backfill_summaries(CrawlTables(spark, snapshot_rows=rows, crawl_runs=runs, listings=listings), store)
+    assert tuples(found.where("month(stamp) = 3"), "n_products", "n_changed") == [(25, 1)] * 4
+    assert 200 <= counts[-1] <= 250
