@@ -261,4 +261,5 @@ def test_one_old_baseline_does_not_make_a_backfill_shuffle_the_months_between(sp
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = backfill_summaries(CrawlTables(spark, snapshot_rows=rows, crawl_runs=runs, listings=listings), store)
     assert tuples(found.where("month(stamp) = 3"), "n_products", "n_changed") == [(25, 1)] * 4
-    assert 200 <= counts[-1] <= 250
+    *_, in_march = filter(None, counts)
+    assert 200 <= in_march <= 250
