@@ -168,16 +168,18 @@ def compare_snapshots(
         raise Refused(f"null_keys must be one of {', '.join(NULL_KEY_POLICIES)}")
     carried = list(dict.fromkeys(["page_idx", "pos", *columns, *rule.tests]))
 
-    large = pairs.where(f"greatest(n_rows, prev_rows) > {joins.ROWS_PER_BUCKET}")
-    crowded = None
-    if not large.isEmpty():
+    size = F.greatest("n_rows", "prev_rows")
+    is_large = size > joins.ROWS_PER_BUCKET
+    n_rows, n_large = pairs.agg(F.sum(size), F.count_if(is_large)).first()
+    n_tasks, crowded = task_count(rows.sparkSession, n_rows or 0), None
+    if n_large:
         # Spark takes a part of a table to be as large as all of it, and would shuffle every row to meet these few.
-        large = materialize(large.hint("rebalance"), "large-pairs")
+        large = materialize(pairs.where(is_large).hint("rebalance"), "large-pairs")
         crowded = joins.crowded_keys(*_keyed_sides(rows, large, rule, (), null_keys), _JOIN_KEYS)
 
     rows = rows.selectExpr(*dict.fromkeys([*RUN, "product_id", rule.fallback_key, *carried]))
     cuts, found = materialize_measuring(_cuts(rows, pairs, crowded), "cuts", salted="count_if(is_salted)")
-    sides = _sides_in_shards(rows, pairs, cuts, rule, has_copies)
+    sides = _sides_in_shards(rows, pairs, cuts, rule, has_copies, n_tasks)
     differences = differing_pairs(_paired_in_shards(sides, rule, carried, null_keys), rule, RUN, carried)
     if not found["salted"]:
         return differences
@@ -212,7 +214,9 @@ def _cuts(rows: DataFrame, pairs: DataFrame, crowded: DataFrame | None) -> DataF
     )
 
 
-def _sides_in_shards(rows: DataFrame, pairs: DataFrame, cuts: DataFrame, rule: DiffRule, has_copies: bool) -> DataFrame:
+def _sides_in_shards(
+    rows: DataFrame, pairs: DataFrame, cuts: DataFrame, rule: DiffRule, has_copies: bool, n_tasks: int
+) -> DataFrame:
     """Each row in its ``shard``, once for every pair that it is part of: under its run, and whether it ``is_new``.
 
     A snapshot's pairs travel to each shard as one more row, which spares the others a shuffle by run.
@@ -232,7 +236,7 @@ def _sides_in_shards(rows: DataFrame, pairs: DataFrame, cuts: DataFrame, rule: D
     shards = dealt(rows, f"nvl(pmod(hash({_key(rule)}), n_shards), 0)").unionByName(
         dealt(roles, "explode(sequence(0, nvl(n_shards, 1) - 1))"), allowMissingColumns=True
     )
-    shards = shards.repartition(task_count(rows.sparkSession), "prefix", "shard")
+    shards = shards.repartition(n_tasks, "prefix", "shard")
     in_snapshot = Window.partitionBy(*RUN, "shard").orderBy(F.isnull("roles")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         (shards.distinct() if has_copies else shards)

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,9 @@ from catalogwatch.sources.filesystem import FileSystem
 # How much HTML a Python worker is handed at once. Parsing takes many times as much memory.
 PAGE_BATCH_BYTES = 2 * 1024 * 1024
 
+# So many product rows can be sorted and grouped within a task's memory, without spilling.
+ROWS_PER_TASK = 150_000
+
 # Spark starts no second task for less input than this (``spark.sql.files.openCostInBytes``).
 _LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
 _FEW_FILES = 32
@@ -97,9 +101,13 @@ def materialize_parsed(frame: DataFrame, purpose: str) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where bytes understate the work, and Spark would merge them."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """How many tasks to ask for where bytes understate the work, and Spark would merge them.
+
+    Spark never adds tasks as a table grows. Given ``n_rows``, there is at least one per :data:`ROWS_PER_TASK`.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured, ceil(n_rows / ROWS_PER_TASK))
 
 
 def is_small_input(frame: DataFrame, max_bytes: int) -> bool:

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and how much they hand to the driver or to a Python worker. All rows are made up."""
 
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import groupby
@@ -23,7 +24,7 @@ from catalogwatch.jobs.fetched import parse_attempts
 from catalogwatch.jobs.folder import compare_history_folder
 from catalogwatch.jobs.queries import offset_page_yields
 from catalogwatch.operators import diff, joins
-from catalogwatch.sources import folders, schemas
+from catalogwatch.sources import folders, schemas, workspace
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import fetch
 from tests.support import arrow_table, day, file_versions, shuffled_rows, spark_settings, tuples
@@ -263,3 +264,16 @@ def test_one_old_baseline_does_not_make_a_backfill_shuffle_the_months_between(sp
     assert tuples(found.where("month(stamp) = 3"), "n_products", "n_changed") == [(25, 1)] * 4
     *_, in_march = filter(None, counts)
     assert 200 <= in_march <= 250
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make fifty rows as much as a task should hold."""
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 50, raising=False)
+
+
+def test_a_longer_history_is_compared_in_more_tasks_rather_than_larger_ones(spark, small_tasks):
+    found = diff.diff_history(weekly_history(spark, 500, 2, 5), diff.DOM_RULE, ["enlace"])
+    rows = found.select("prefix", "change_type", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.change_type for row in rows) == {"NEW": 2500, "CHANGED": 500}
+    assert max(Counter(row.task for row in rows if row.change_type == "CHANGED").values()) <= 15
