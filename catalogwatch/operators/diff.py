@@ -1,7 +1,7 @@
 """Comparing snapshots: which products are new, changed or removed.
 
 All pairs of successive snapshots are compared as in one full outer join on listing, run and product key. The rows
-are shuffled once for it, into *shards*: whole listings, or parts of a large listing's keys. A listing that cannot be
+are shuffled once for it, into *shards*: whole listings, or parts of a large listing's keys. A pair that cannot be
 cut up like that takes a salted join. The runners differ only in a :class:`DiffRule`.
 """
 
@@ -178,15 +178,21 @@ def compare_snapshots(
         crowded = joins.crowded_keys(*_keyed_sides(rows, large, rule, (), null_keys), _JOIN_KEYS)
 
     rows = rows.selectExpr(*dict.fromkeys([*RUN, "product_id", rule.fallback_key, *carried]))
-    cuts, found = materialize_measuring(_cuts(rows, pairs, crowded), "cuts", salted="count_if(is_salted)")
-    sides = _sides_in_shards(rows, pairs, cuts, rule, has_copies, n_tasks)
-    differences = differing_pairs(_paired_in_shards(sides, rule, carried, null_keys), rule, RUN, carried)
+    cuts, found = materialize_measuring(_cuts(rows, pairs, crowded), "cuts", salted="count_if(has_salted)")
+
+    def in_shards(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        sides = _sides_in_shards(rows, pairs, cuts, rule, has_copies, n_tasks)
+        return differing_pairs(_paired_in_shards(sides, rule, carried, null_keys), rule, RUN, carried)
+
     if not found["salted"]:
-        return differences
+        return in_shards(rows, pairs)
 
-    rows, pairs = (lookup(each, cuts.where("is_salted"), "prefix", "left_semi") for each in (rows, pairs))
-    rows, pairs = rows.distinct() if has_copies else rows, materialize(pairs.hint("rebalance"), "salted-pairs")
-    old, new = _keyed_sides(rows, pairs, rule, ["prev_stamp", *carried], null_keys)
+    salted, snapshots = _salted_pairs(pairs, cuts, crowded)
+    differences = in_shards(
+        lookup(rows, snapshots.where("is_only_salted"), RUN, "left_anti"), lookup(pairs, salted, RUN, "left_anti")
+    )
+    rows = lookup(rows, snapshots, RUN, "left_semi")
+    old, new = _keyed_sides(rows.distinct() if has_copies else rows, salted, rule, ["prev_stamp", *carried], null_keys)
     joined = joins.balanced_join(old, new, _JOIN_KEYS, "full", crowded)
     joined = joined.selectExpr("*", "if(key_class = 0, key_text, NULL) AS diff_key")
     return differences.unionByName(differing_pairs(joined, rule, RUN, carried))
@@ -195,7 +201,8 @@ def compare_snapshots(
 def _cuts(rows: DataFrame, pairs: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """The few listings that are too much for one task, with their ``n_shards`` and the ``key_col`` to cut them by.
 
-    A listing ``is_salted`` instead if one of its keys is crowded, or its pairs are not all compared by one column.
+    That is the column by which most of its pairs are compared. A listing ``has_salted`` pairs if others are compared
+    by another, or have a crowded key.
     """
     facts = [rows.groupBy("prefix").count(), pairs.selectExpr("prefix", "key_col", "false AS is_crowded")]
     if crowded is not None:
@@ -205,13 +212,36 @@ def _cuts(rows: DataFrame, pairs: DataFrame, crowded: DataFrame | None) -> DataF
         .groupBy("prefix")
         .agg(
             F.expr(f"int(ceil(sum(count) / {ROWS_PER_SHARD})) AS n_shards"),
-            F.expr("min(key_col) AS key_col"),
-            F.expr("min(key_col) = max(key_col) AS has_one_key"),
+            F.expr("count_if(key_col = 'product_id') AS n_by_id"),
+            F.expr("count_if(key_col != 'product_id') AS n_by_fallback"),
+            F.expr("min(nullif(key_col, 'product_id')) AS fallback"),
             F.expr("bool_or(is_crowded) AS is_crowded"),
         )
         .where("n_shards > 1 OR is_crowded")
-        .selectExpr("prefix", "n_shards", "key_col", "is_crowded OR has_one_key IS NOT TRUE AS is_salted")
+        .selectExpr(
+            "prefix",
+            "n_shards",
+            "if(n_by_id > n_by_fallback, 'product_id', fallback) AS key_col",
+            "is_crowded OR least(n_by_id, n_by_fallback) > 0 AS has_salted",
+        )
+    )
+
+
+def _salted_pairs(pairs: DataFrame, cuts: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The pairs that do not fit their listing's shards, and their snapshots; one in no other ``is_only_salted``."""
+    own = lookup(pairs, cuts.where("has_salted").selectExpr("prefix", "key_col AS cut_by"), "prefix")
+    misfits = own.where("key_col != cut_by").select(*RUN)
+    if crowded is not None:
+        misfits = misfits.union(crowded.select(*RUN))
+    own = own.join(misfits.distinct().withColumn("is_salted", F.lit(True)), list(RUN), "left")
+    own = own.selectExpr(*RUN, "prev_stamp", "key_col", "is_salted IS TRUE AS is_salted")
+    own = materialize(own.hint("rebalance"), "salted-pairs")
+    snapshots = (
+        own.selectExpr("prefix", "explode(array(stamp, prev_stamp)) AS stamp", "is_salted")
+        .groupBy(*RUN)
+        .agg(F.bool_or("is_salted").alias("is_salted"), F.bool_and("is_salted").alias("is_only_salted"))
     )
+    return own.where("is_salted"), materialize(snapshots.where("is_salted"), "salted-snapshots")
 
 
 def _sides_in_shards(
@@ -230,7 +260,8 @@ def _sides_in_shards(
     )
 
     def dealt(frame: DataFrame, shard: str) -> DataFrame:
-        cut = lookup(frame.dropna(subset=RUN), cuts, "prefix", "left").where("is_salted IS NOT TRUE")
+        # A large listing without a column to cut it by has no pairs.
+        cut = lookup(frame.dropna(subset=RUN), cuts, "prefix", "left").where("n_shards IS NULL OR key_col IS NOT NULL")
         return cut.selectExpr(*frame.columns, f"{shard} AS shard")
 
     shards = dealt(rows, f"nvl(pmod(hash({_key(rule)}), n_shards), 0)").unionByName(

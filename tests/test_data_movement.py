@@ -277,3 +277,15 @@ def test_a_longer_history_is_compared_in_more_tasks_rather_than_larger_ones(spar
     rows = found.select("prefix", "change_type", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.change_type for row in rows) == {"NEW": 2500, "CHANGED": 500}
     assert max(Counter(row.task for row in rows if row.change_type == "CHANGED").values()) <= 15
+
+
+def test_one_snapshot_without_ids_leaves_the_rest_of_a_large_listing_in_shards(spark, monkeypatch):
+    monkeypatch.setattr(diff, "ROWS_PER_SHARD", 100)
+    ids = F.expr(f"if(stamp = TIMESTAMP_NTZ '{day(70)}', NULL, product_id)")
+    rows = weekly_history(spark, 1, 40).withColumns({"product_id": ids, "sku": F.col("enlace")})
+    found = diff.diff_history(rows, diff.OFFSET_RULE, ["name"])
+    # 39 snapshots and their pairs go to ten shards. Three lose their copies, and make the four sides of two joins.
+    in_shards, salted = 39 * (25 + 10), (3 + 4) * 25
+    assert sum(shuffled_rows(found, column) for column in ("name", "name_old", "name_new")) == in_shards + salted
+    assert tuples(found.groupBy("change_type").count()) == [("CHANGED", 39), ("NEW", 25)]
+    assert tuples(found.where("diff_key = '/p/0'"), "stamp") == [(day(70),), (day(77),)]
