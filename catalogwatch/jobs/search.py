@@ -31,8 +31,8 @@ BOTH_GENDERS = "both"
 # Search results sometimes repeat a page, so it takes two without anything new to end a run.
 PATIENCE = 2
 
-MONTHLY_HISTORY = replace(HISTORY, partition_by=("prefix", "snapshot_month"))
-MONTHLY_CSV = run_table("history_csv", partition_by=MONTHLY_HISTORY.partition_by, as_csv=True)
+MONTHLY_HISTORY = replace(HISTORY, partition_by=("prefix", "snapshot_month"), small_files=True)
+MONTHLY_CSV = run_table("history_csv", partition_by=MONTHLY_HISTORY.partition_by, as_csv=True, small_files=True)
 
 
 def _select(tables: CrawlTables, gender: str | None, extra_urls: Sequence[str]) -> CrawlTables:

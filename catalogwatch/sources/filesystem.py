@@ -26,6 +26,16 @@ class FileSystem:
         """The path with its scheme, so that it names the same place on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def is_open_to_tasks(self, path: str) -> bool:
+        """Whether :func:`task_file_system` is sure to reach a path. An object store's keys are Hadoop's alone."""
+        if self._fs.getUri().getScheme() not in ("file", "hdfs"):
+            return False
+        try:
+            task_file_system(self.qualified(path))
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

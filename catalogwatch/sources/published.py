@@ -31,7 +31,8 @@ class Table:
     By default loads append. With a ``key``, a row replaces the earlier row of that key, or the two are combined by
     ``merge``, which reduces any rows of the table to one per key. With ``listed_in``, the key names a group of rows,
     and a load replaces every group that it lists in that other table, even by no rows at all. A ``whole`` table
-    replaces everything.
+    replaces everything. A table with ``small_files`` has very many folders; see :mod:`.small_files` for how its rows
+    must come.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     as_csv: bool = False
+    small_files: bool = False
 
     @property
     def has_one_file_per_bucket(self) -> bool:

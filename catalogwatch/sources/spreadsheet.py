@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -28,6 +29,16 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     marked.write.options(**_DIALECT, maxRecordsPerFile=0).partitionBy(*partition_by).csv(path)
 
 
+def csv_header(columns: Sequence[str]) -> str:
+    """The line with which :func:`write_csv` starts a file of columns whose names need no quotes."""
+    return BYTE_ORDER_MARK + ",".join(columns) + _DIALECT["lineSep"]
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """The bytes that :func:`write_csv` writes for a row of these columns."""
+    return F.concat(F.to_csv(F.struct(*columns), _DIALECT), F.lit(_DIALECT["lineSep"])).cast("binary")
+
+
 def read_csv(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     """Read what :func:`write_csv` wrote, with a reader that has been given the schema."""
     return reader.options(**_DIALECT, multiLine="true").csv(list(paths))

@@ -10,6 +10,7 @@ from catalogwatch.operators.joins import lookup
 from catalogwatch.operators.sieve import without_keys
 from catalogwatch.sources.filesystem import FileSystem
 from catalogwatch.sources.published import PATH, Published, Table, bucket_of
+from catalogwatch.sources.small_files import write_small_files
 from catalogwatch.sources.spreadsheet import write_csv
 
 _BUCKET_FILE = "%s_%05d.parquet"
@@ -17,6 +18,9 @@ _BUCKET_FILE = "%s_%05d.parquet"
 
 def stage_rows(table: Table, rows: DataFrame, folder: str, n_buckets: int) -> None:
     """Write rows to ``folder`` as they are to lie in the table."""
+    if table.small_files and FileSystem(rows.sparkSession, folder).is_open_to_tasks(folder):
+        write_small_files(rows, folder, table.partition_by, table.as_csv)
+        return
     if not table.bucket_by:
         _write(table, rows, folder, table.partition_by)
         return
