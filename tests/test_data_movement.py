@@ -300,3 +300,10 @@ def test_the_parser_holds_about_a_megabyte_of_pages_however_many_it_is_handed(sp
     expected = {n: "x" * (3_000_000 if n == 9 else 300_000) + str(n) for n in range(20) if n != 5}
     assert {row.id: row.text for row in rows} == expected
     assert max(row.held for row in rows) <= 5
+
+
+def test_a_larger_load_is_published_in_more_tasks_rather_than_larger_ones(spark, store, small_tasks):
+    monthly.publish_snapshots(weekly_history(spark, 500, 2, 2), store)
+    sizes = [size for _, size in store.table("history").scan().groupBy("_path").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 100
+    assert tuples(monthly.newest_snapshots(store), "stamp") == [(day(7),)] * 1000
