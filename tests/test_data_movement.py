@@ -17,7 +17,7 @@ from catalogwatch.functions import markup
 from catalogwatch.history import monthly
 from catalogwatch.history.backfill import backfill_summaries
 from catalogwatch.history.handback import read_run_files
-from catalogwatch.history.legacy import import_legacy_files
+from catalogwatch.history.legacy import import_legacy_files, read_legacy_files
 from catalogwatch.history.queries import diff_newest_snapshots
 from catalogwatch.history.repair import repair_history
 from catalogwatch.history.sync import sync_folder
@@ -307,3 +307,17 @@ def test_a_larger_load_is_published_in_more_tasks_rather_than_larger_ones(spark,
     sizes = [size for _, size in store.table("history").scan().groupBy("_path").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 100
     assert tuples(monthly.newest_snapshots(store), "stamp") == [(day(7),)] * 1000
+
+
+def test_imported_files_are_accounted_for_without_a_broadcast_of_their_paths(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        writer._df.collect()
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows, skipped = read_legacy_files(spark, daily_files(tmp_path / "files", price_raw=["$5"]))
+    assert tuples(rows, "stamp", "sale_price") == [(day(n), 5.0) for n in range(3)] and skipped.isEmpty()
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
