@@ -66,6 +66,16 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tables_owned_by(cleanup: ExitStack) -> Iterator[None]:
+    """Keep the scratch folders that are made during a block until ``cleanup`` is closed."""
+    token = _cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _cleanup.reset(token)
+
+
 def materialize(frame: DataFrame, purpose: str = "table", reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it from there.
 

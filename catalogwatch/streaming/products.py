@@ -14,10 +14,10 @@ from catalogwatch.operators.snapshots import PLACE_NUMBER
 from catalogwatch.sources.published import Table
 from catalogwatch.sources.schemas import PAGE, RUN
 from catalogwatch.sources.store import Store
-from catalogwatch.sources.tables import CrawlTables
-from catalogwatch.streaming.arrivals import as_of_now
+from catalogwatch.sources.workspace import materialize
 from catalogwatch.streaming.lateness import with_event_time
 from catalogwatch.streaming.sinks import publish_batches, upsert_updates
+from catalogwatch.streaming.static_tables import StaticTables
 
 PRODUCT_ROWS = Table("product_rows")
 KEPT_TILES = Table("kept_tiles", key=(*RUN, "tile_key"))
@@ -62,19 +62,21 @@ def catalog_runs(
     A page is parsed once, on arrival. It may change its run's winners, first appearances and stopping
     page, and with them the comparison of the next run, so a batch rebuilds each affected listing's
     pending runs from its earliest affected one on. Runs without any page yet are listed as empty.
-    The three other tables are read anew in every batch.
+    Every batch sees the three other tables as they are by then; see :class:`StaticTables`.
     """
-    static = {"listings": listings, "crawl_runs": crawl_runs, "snapshot_rows": stored_rows}
+    static = StaticTables(
+        store.spark, offset.RUNNER, listings=listings, crawl_runs=crawl_runs, snapshot_rows=stored_rows
+    )
 
     def tables_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        tables = CrawlTables(store.spark, **{name: as_of_now(table) for name, table in static.items()})
+        tables = static.current()
         arrived = parsed = offset.parse_offset_attempts(batch)
         earliest = arrived.groupBy("prefix").agg(F.min("stamp").alias("since"))
         affected = tables.crawl_runs.join(earliest, "prefix").where("stamp >= since")
         backlog = Backlog(tables, store, offset.RUNNER, redo=affected)
         if store.has(PARSED_ATTEMPTS.name):
             earlier = backlog.on_its_days(store.read(PARSED_ATTEMPTS.name))
-            parsed = lookup(earlier, backlog.runs, RUN, "left_semi").unionByName(arrived)
+            parsed = materialize(lookup(earlier, backlog.runs, RUN, "left_semi"), "earlier-tiles").unionByName(arrived)
         report = offset.build_report(backlog, parsed)
         return {
             PARSED_ATTEMPTS: arrived,

@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted between deliveries that come out of order."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from catalogwatch.sources.schemas import TABLES
 from catalogwatch.sources.store import Store
 from catalogwatch.streaming import fetches, prices, products
-from catalogwatch.streaming.arrivals import Recording, read_arrivals, replay
+from catalogwatch.streaming.arrivals import Recording, as_of_now, read_arrivals, replay
+from catalogwatch.streaming.static_tables import StaticTables
 from tests.shop import SHOWN, fetch, shop
 from tests.support import (
     START,
@@ -70,6 +72,19 @@ def price(number: float, sale_price: float, **other) -> list[dict]:
     return snapshot(number, {"product_id": "1", "brand": "Polo", "sale_price": sale_price, **other}, prefix="moda")
 
 
+def logged_run(number: int, run_state: str | None, prefix: str | None = "moda") -> dict:
+    return {"prefix": prefix, "stamp": day(number), "batch_id": number, "run_state": run_state}
+
+
+def static_files(inbox: Inbox, crawl_runs: list[dict], snapshot_rows: list[dict]) -> dict:
+    """An offset listing with these runs and stored rows, as tables that are read from files."""
+    listings = [{"prefix": "moda", "site": "s", "category": "moda", "runner": "offset", "max_pages": 2}]
+    tables = {"listings": listings, "crawl_runs": crawl_runs, "snapshot_rows": snapshot_rows}
+    frames = {name: inbox.static(name) for name in tables}
+    inbox.put(**tables)
+    return {name: as_of_now(table) for name, table in frames.items()}
+
+
 def test_stops_on_either_side_of_a_commit_neither_lose_nor_repeat_rows(inbox, store, monkeypatch):
     job = products.page_extraction(inbox.stream("page_fetches"), store)
     first, second = fetch("moda", 0, {"1": 5.0}), fetch("moda", 1, {"2": 5.0})
@@ -106,6 +121,48 @@ def test_a_late_page_corrects_its_run_and_the_next(spark, inbox, store):
     assert [store.read(table).count() for table in ("runs", "history", "differences")] == [4, 5, 4]
 
 
+def test_later_batches_open_neither_an_unchanged_run_log_nor_an_unchanged_history(inbox, store, tmp_path):
+    tables = static_files(inbox, [logged_run(0, "stored"), logged_run(1, "pending")], price(0, 9.0))
+    job = products.catalog_runs(inbox.stream("page_fetches"), *tables.values(), store)
+    inbox.deliver(job, page_fetches=[fetch("moda", 1, {"2": 5.0}, fetch_id=1)])
+    files = file_versions(tmp_path / "crawl_runs") | file_versions(tmp_path / "snapshot_rows")
+    for file, (_, modified) in files.items():
+        spoil([file])
+        os.utime(file, ns=(0, modified))
+    inbox.deliver(job, page_fetches=[fetch("moda", 1, {"1": 5.0}, fetch_id=2, page_idx=1)])
+    counts = tuples(store.read("runs"), "prev_stamp", "n_rows", "n_new", "n_changed", "n_removed")
+    assert counts == [(day(0), 2, 1, 1, 0)]
+
+
+def test_the_extract_keeps_copies_and_nulls_and_passes_over_runs_without_a_state(spark, inbox):
+    states = ["stored", "stored", None, "pending", "stored", "unreadable", "pending", "stored"]
+    runs = [*map(logged_run, range(8), states), logged_run(3, "pending"), logged_run(3, "pending", None)]
+    rows = price(0, 1.0) + price(1, None, product_id=None) * 2 + price(2, 2.0) + price(4, 4.0) + price(5, 5.0)
+    extract = StaticTables(spark, "offset", **static_files(inbox, runs, rows)).current()
+    assert tuples(extract.crawl_runs, "stamp") == [(day(number),) for number in (1, 3, 3, 5, 6)]
+    assert tuples(extract.snapshot_rows, "stamp", "product_id", "sale_price") == [(day(1), None, None)] * 2
+
+
+def test_files_dated_at_the_epoch_share_an_extract_too(spark, inbox, tmp_path):
+    static = StaticTables(spark, "offset", **static_files(inbox, [logged_run(1, "pending")], []))
+    for file in file_versions(tmp_path):
+        os.utime(file, (0, 0))
+    changed, first, second = (static.current() for _ in range(3))
+    assert changed is not first and first is second
+
+
+@pytest.mark.parametrize("root", ["{}", "viewfs://mounted/tables"], ids=["local", "viewfs"])
+def test_an_added_or_rewritten_file_is_seen_by_all_later_batches(spark, inbox, tmp_path, root):
+    tables = static_files(inbox, [logged_run(0, "stored"), logged_run(1, "pending")], [])
+    reader = spark.read.option("fs.viewfs.mounttable.mounted.link./tables", tmp_path.as_uri())
+    tables["snapshot_rows"] = reader.schema(TABLES["snapshot_rows"]).parquet(f"{root.format(tmp_path)}/snapshot_rows")
+    static = StaticTables(spark, "offset", **tables)
+    assert static.current().snapshot_rows.isEmpty()
+    for sale_price in (7.0, 8.0):
+        pq.write_table(arrow_table("snapshot_rows", price(0, sale_price)), tmp_path / "snapshot_rows/late.parquet")
+        assert [tuples(static.current().snapshot_rows, "sale_price") for _ in range(2)] == [[(sale_price,)]] * 2
+
+
 def test_an_earlier_place_replaces_the_kept_tile(inbox, store):
     job = products.first_appearances(inbox.stream("browser_tiles"), store)
     tile = {"prefix": "moda", "stamp": START, "pos": 0, "stale": False, "data_pid": "1"}
