stream_price_changes: reduce a batch before it is looked up and published

Symptom: A batch scanned its sightings five times and its whole timelines six times, mostly to get at a few keys, and shuffled every stored sighting to meet a few late products.
Evidence: On 2,153,450 snapshot rows in three batches it read 33,418,533 rows and shuffled 350.1 MB. The last batch scanned 861,667 timeline rows four times for the keys that it replaces.
Fix: Write out only what later steps use: the arrived products, the late ones, the timeline rows that update a table, and the replaced keys. Spark then also knows how small these are when it plans the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2135 -> 1638 s, shuffle 4.15 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 7501 -> 5902 s, shuffle 22.68 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 26.87 -> 18.43 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1780 -> 1631 s, shuffle 3.84 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.12 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -52,42 +52,49 @@ def price_changes(rows: DataFrame, store: Store) -> DataStreamWriter:
         placed = batch.withColumn("place", F.expr(PLACE_NUMBER)).groupBy(*PRICE_CHANGES.key)
         arrived = placed.agg(F.min("place").alias("place"), F.min_by("sale_price", "place").alias("sale_price"))
         arrived = materialize(arrived, "sightings", store.spark)
-        timelines = materialize(_timelines(arrived, store), "timelines")
-        redone = timelines.where("stamp >= since")
-        changes = redone.where(moved(F.col("before.sale_price"), F.col("sale_price"))).selectExpr(
+        sightings, replacing = arrived.withColumn("is_new", F.lit(True)), {}
+        if store.has(LAST_PRICES.name):
+            known = replacing[LAST_PRICES] = _known_products(arrived, store)
+            sightings = sightings.unionByName(_stored_context(known, store).withColumn("is_new", F.lit(False)))
+        updates = materialize(_timelines(sightings).where("is_change OR is_redone OR is_last"), "updates")
+        if store.has(PRICE_CHANGES.name):
+            replacing[PRICE_CHANGES] = materialize(updates.where("is_redone").select(*PRICE_CHANGES.key), "redone")
+        changes = updates.where("is_change").selectExpr(
             *PRICE_CHANGES.key,
             "before.stamp AS prev_stamp",
             "before.sale_price AS sale_price_old",
             "sale_price AS sale_price_new",
             "if(sale_price < before.sale_price, 'down', 'up') AS direction",
         )
-        last = timelines.where("is_last").selectExpr(*_PRODUCT, "stamp AS last_seen", "so_far.*")
-        tables = {PRICE_CHANGES: changes, SIGHTINGS: arrived, LAST_PRICES: last}
-        store.publish(tables, label, replacing={PRICE_CHANGES: redone.where("was_stored")})
+        last = updates.where("is_last").selectExpr(*_PRODUCT, "stamp AS last_seen", "so_far.*")
+        store.publish({PRICE_CHANGES: changes, SIGHTINGS: arrived, LAST_PRICES: last}, label, replacing)
 
     identified = rows.where("product_id IS NOT NULL").select(*PRICE_CHANGES.key, "page_idx", "pos", "sale_price")
     return for_each_batch_once(identified, store, load)
 
 
-def _stored_context(arrived: DataFrame, store: Store) -> DataFrame:
-    """The last priced sighting of each arrived product, or all its sightings if an arrived one is not after them."""
-    products = arrived.groupBy(*_PRODUCT).agg(F.min("stamp").alias("since"))
-    known = store.near(LAST_PRICES.name, arrived.select(*_PRODUCT)).join(products, list(_PRODUCT))
-    known = materialize(known, "known-products")
-    late = known.where("last_seen >= since").select(*_PRODUCT)
+def _known_products(arrived: DataFrame, store: Store) -> DataFrame:
+    """The arrived products' entries in ``last_prices``, each with its earliest arrived stamp as ``since``."""
+    products = materialize(arrived.groupBy(*_PRODUCT).agg(F.min("stamp").alias("since")), "products")
+    known = store.near(LAST_PRICES.name, products.select(*_PRODUCT)).join(products, list(_PRODUCT))
+    return materialize(known, "known-products")
+
+
+def _stored_context(known: DataFrame, store: Store) -> DataFrame:
+    """The last priced sighting of each known product, or all its sightings if an arrived one is not after them."""
+    # Spark takes a part of a table to be as large as all of it, and would shuffle every sighting to meet these few.
+    late = materialize(known.where("last_seen >= since").select(*_PRODUCT), "late-products")
     last_priced = known.where("last_seen < since AND stamp IS NOT NULL").select(*PRICE_CHANGES.key, "sale_price")
     earlier = store.near(SIGHTINGS.name, late).join(late, list(_PRODUCT), "left_semi")
     return earlier.unionByName(last_priced, allowMissingColumns=True)
 
 
-def _timelines(arrived: DataFrame, store: Store) -> DataFrame:
+def _timelines(sightings: DataFrame) -> DataFrame:
     """Per product and snapshot its first sighting, with the last priced one ``before`` it and ``so_far``.
 
-    ``since`` is the product's earliest arrived stamp.
+    From the product's earliest arrived stamp on, a sighting ``is_change`` if its price moved, and ``is_redone`` if
+    it was stored, so that any change which it had is outdated.
     """
-    sightings = arrived.withColumn("is_new", F.lit(True))
-    if store.has(LAST_PRICES.name):
-        sightings = sightings.unionByName(_stored_context(arrived, store).withColumn("is_new", F.lit(False)))
     firsts = (
         sightings.repartition(*_PRODUCT)
         .groupBy(*PRICE_CHANGES.key)
@@ -99,7 +106,7 @@ def _timelines(arrived: DataFrame, store: Store) -> DataFrame:
     )
     in_time = Window.partitionBy(*_PRODUCT).orderBy("stamp")
     priced = F.last(F.expr("if(sale_price IS NULL, NULL, struct(stamp, sale_price))"), ignorenulls=True)
-    return firsts.withColumns(
+    timelines = firsts.withColumns(
         {
             "since": F.min(F.expr("if(has_arrived, stamp, NULL)")).over(in_time),
             "before": priced.over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
@@ -107,6 +114,10 @@ def _timelines(arrived: DataFrame, store: Store) -> DataFrame:
             "is_last": F.lead("stamp").over(in_time).isNull(),
         }
     )
+    is_affected = F.expr("stamp >= since")
+    is_change = (is_affected & moved(F.col("before.sale_price"), F.col("sale_price"))).alias("is_change")
+    is_redone = (is_affected & F.col("was_stored")).alias("is_redone")
+    return timelines.select(*PRICE_CHANGES.key, "sale_price", "before", "so_far", is_change, is_redone, "is_last")
 
 
 def watchlist_alerts(rows: DataFrame, watchlists: DataFrame, store: Store) -> DataStreamWriter:

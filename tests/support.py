@@ -11,7 +11,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogwatch.sources import schemas
@@ -105,6 +105,29 @@ def shuffled_rows(result: DataFrame, column: str) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def counting_scanned_rows() -> Iterator[list[int]]:
+    """List how many rows each Parquet scan returns, for all the tables that are written during a block."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_below(step) -> None:
+        kind, inputs = step.nodeName(), step.children()
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            count_below(step.executedPlan() if kind == "AdaptiveSparkPlan" else step.plan())
+        elif kind.startswith("Scan parquet"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+        for number in range(inputs.size()):
+            count_below(inputs.apply(number))
+
+    def counted(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        writer._df.collect()
+        count_below(writer._df._jdf.queryExecution().executedPlan())
+
+    with mock.patch.object(DataFrameWriter, "parquet", counted):
+        yield counts
+
+
 def shrink_blocks(monkeypatch) -> None:
     """Make a handful of rows count as a large group."""
     for name, value in {

@@ -17,6 +17,7 @@ from tests.support import (
     START,
     Stopped,
     arrow_table,
+    counting_scanned_rows,
     day,
     file_versions,
     frame,
@@ -219,6 +220,27 @@ def test_rows_that_come_in_order_read_no_past_sightings_and_rewrite_no_past_chan
     assert tuples(store.read("price_changes"), "stamp", "prev_stamp") == [(day(1), day(0)), (day(3), day(1))]
 
 
+def test_a_batch_of_steady_prices_is_scanned_only_for_its_products_its_timelines_and_storing(inbox, store):
+    job = prices.price_changes(inbox.stream("snapshot_rows"), store)
+    inbox.deliver(job, snapshot_rows=price(0, 10.0))
+    with counting_scanned_rows() as counts:
+        inbox.deliver(job, snapshot_rows=[row for number in range(1, 201) for row in price(number, 8.0)])
+    assert tuples(store.read("price_changes"), "stamp", "prev_stamp") == [(day(1), day(0))]
+    assert 200 <= sum(counts) < 4 * 200
+
+
+def test_nulls_copies_and_empty_batches_make_no_price_changes(inbox, store):
+    job = prices.price_changes(inbox.stream("snapshot_rows"), store)
+    without_id = price(0, 1.0, product_id=None, pos=1) + price(3, 2.0, product_id=None, pos=1)
+    rows = price(0, 10.0) + price(3, 8.0) + price(4, None) + price(4, None, product_id="", pos=1) + without_id
+    for batch in (rows * 2, [], price(1, None) + price(3, 8.0)):
+        inbox.deliver(job, snapshot_rows=batch)
+        assert tuples(store.read("price_changes")) == [("moda", "1", day(3), day(0), 10.0, 8.0, "down")]
+        assert tuples(store.read("last_prices")) == [
+            ("moda", "", day(4), None, None), ("moda", "1", day(4), day(3), 8.0)
+        ]
+
+
 def test_a_deal_is_alerted_once_and_then_updated(spark, inbox, store):
     job = prices.watchlist_alerts(inbox.stream("snapshot_rows"), shop(spark, "offset").watchlists, store)
     inbox.deliver(job, snapshot_rows=price(5, 9.999, discount_pct=60.0))
