@@ -27,6 +27,8 @@ _DESCRIPTIONS = ("name", "brand")
 _TEXTS = ("product_id", *_DESCRIPTIONS)
 REPAIRABLE = (*_TEXTS, "discount_pct")
 _LINK, _PRODUCT = ["link", "scope"], ["product_id", "scope"]
+# Whether a row lacks a text or has a wrong discount; never null.
+_IS_FAULTY = " OR ".join([*(f"nvl({name}, '') = ''" for name in _TEXTS), f"({CHECKS['discount_mismatch']}) IS TRUE"])
 
 
 @temporary_tables()
@@ -38,43 +40,51 @@ def repair_history(tables: CrawlTables, store: Store) -> DataFrame:
     both, and repairing a repaired history corrects nothing.
     """
     rows = tables.snapshot_rows.drop("repairs")
-    mended = materialize(with_corrections(rows, tables.listings), "mended")
+    faulty = materialize(rows.where(_IS_FAULTY), "faulty")
+    sound = without_copies(rows.where(f"NOT ({_IS_FAULTY})")).withColumn("repairs", F.lit(""))
+    mended = materialize(with_corrections(faulty, tables.listings, history=rows), "mended")
     repairs = F.concat_ws(",", *(F.when(F.isnotnull(f"{name}_new"), name) for name in REPAIRABLE))
     repaired = mended.withColumns({name: F.coalesce(f"{name}_new", name) for name in REPAIRABLE})
     changes = ", ".join(f"'{name}', string({name}), string({name}_new)" for name in REPAIRABLE)
     corrections = mended.selectExpr(
         *PLACE, f"stack({len(REPAIRABLE)}, {changes}) AS (column_name, old_value, new_value)"
     ).where("new_value IS NOT NULL")
-    repaired = repaired.select(*rows.columns, repairs.alias("repairs"))
+    repaired = repaired.select(*rows.columns, repairs.alias("repairs")).unionByName(sound)
     store.publish({REPAIRED: repaired, CORRECTIONS: corrections}, "repair")
     return store.read(REPAIRED.name)
 
 
-def with_corrections(rows: DataFrame, listings: DataFrame) -> DataFrame:
+def with_corrections(rows: DataFrame, listings: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The distinct rows with a ``_new`` value for each of :data:`REPAIRABLE`, which is null if there is none.
 
     An id is restored if the site shows just one at that link, query and fragment aside. A name or brand is the
     product's latest up to then, else its earliest. Empty texts count as missing. An unlisted prefix is its own site.
+    If the rows are only a part of a ``history``, all of it serves as evidence.
     """
-    sightings = lookup(rows, listings.select("prefix", "site"), "prefix", "left").select(
-        *PLACE,
-        F.expr("nvl('site ' || site, 'listing ' || prefix) AS scope"),
-        non_empty(F.substring_index(F.substring_index("enlace", "?", 1), "#", 1)).alias("link"),
-        *(non_empty(name).alias(name) for name in _TEXTS),
-    )
-    lacking = sightings.where(" OR ".join(f"{name} IS NULL" for name in _TEXTS)).distinct()
-    lacking = materialize(_with_restored_ids(materialize(lacking, "lacking"), sightings), "identified")
+    sightings = _sightings(rows if history is None else history, listings)
+    lacking = _sightings(rows, listings).where(" OR ".join(f"{name} IS NULL" for name in _TEXTS)).distinct()
+    lacking = _with_restored_ids(materialize(lacking, "lacking"), sightings)
+    lacking, found = materialize_measuring(lacking, "identified", size="count(*)")
     described = lookup(lacking, _descriptions(lacking, sightings), [*_PRODUCT, "stamp"], "left")
     restored = described.selectExpr(
         *PLACE, "product_id_new", *(f"if({name} IS NULL, {name}_new, NULL) AS {name}_new" for name in _DESCRIPTIONS)
     )
     recomputed = F.when(F.expr(CHECKS["discount_mismatch"]), discount("list_price", "sale_price"))
-    places, found = materialize_measuring(lacking.select(*PLACE), "lacking-places", size="count(*)")
+    places = lacking.select(*PLACE)
     mended = sifted(rows, places, found["size"]).repartition(*PLACE).distinct().join(restored, list(PLACE))
     others = without_copies(without_keys(rows, places, found["size"]))
     return mended.unionByName(others, allowMissingColumns=True).withColumn("discount_pct_new", recomputed)
 
 
+def _sightings(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    return lookup(rows, listings.select("prefix", "site"), "prefix", "left").select(
+        *PLACE,
+        F.expr("nvl('site ' || site, 'listing ' || prefix) AS scope"),
+        non_empty(F.substring_index(F.substring_index("enlace", "?", 1), "#", 1)).alias("link"),
+        *(non_empty(name).alias(name) for name in _TEXTS),
+    )
+
+
 def _among(sightings: DataFrame, keys: DataFrame) -> DataFrame:
     """The sightings that have one of the keys. Hardly any others are shuffled."""
     keys, found = materialize_measuring(keys.distinct(), "wanted", size="count(*)")

@@ -28,7 +28,7 @@ from catalogwatch.operators import diff, joins
 from catalogwatch.sources import folders, schemas, workspace
 from catalogwatch.sources.tables import CrawlTables
 from tests.shop import fetch
-from tests.support import arrow_table, day, file_versions, shuffled_rows, spark_settings, tuples
+from tests.support import arrow_table, counting_scanned_rows, day, file_versions, shuffled_rows, spark_settings, tuples
 
 
 @pytest.fixture
@@ -214,6 +214,17 @@ def test_a_repair_shuffles_only_the_links_of_rows_that_lack_an_id(spark, store,
     assert sum(counts) < 200
 
 
+def test_a_repair_scans_sound_rows_at_most_four_times(spark, store, tmp_path):
+    ids, names = F.expr("if(sale_price = 2, NULL, product_id)"), F.expr("if(sale_price = 3, '', name)")
+    rows = weekly_history(spark).withColumns({"product_id": ids, "name": names})
+    rows.coalesce(1).write.parquet(f"{tmp_path}/snapshot_rows.parquet")
+    tables = CrawlTables(spark, str(tmp_path), listings=rows.selectExpr("prefix", "prefix AS site").distinct())
+    with counting_scanned_rows() as counts:
+        repaired = repair_history(tables, store)
+    assert tuples(repaired.groupBy("repairs").count()) == [("", 992), ("name", 4), ("product_id", 4)]
+    assert 1000 <= sum(counts) < 4 * 1000 + 200
+
+
 def test_page_yields_are_counted_from_a_few_pages_at_a_time(spark, tmp_path, small_batches_only):
     assert offset_page_yields(spark, with_long_pages(tmp_path, "offset")).count() == 64
 

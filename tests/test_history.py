@@ -174,3 +174,23 @@ def test_a_repair_records_every_correction_and_a_second_one_finds_nothing(spark,
 
     again = repair_history(tables.replacing(snapshot_rows=repaired), store)
     assert tuples(again, "repairs") == [("",)] * len(rows) and store.read("corrections").isEmpty()
+
+
+def test_a_repair_keeps_each_distinct_row_once_whatever_is_null_or_empty(spark, store):
+    known = {"product_id": "1", "name": "Shirt", "brand": "Polo", "enlace": "/p"}
+    reduced = known | {"list_price": 200.0, "sale_price": 150.0}
+    rows = snapshot(0, known, known | {"sale_price": 1.0}, reduced, reduced | {"name": ""}, {})
+    rows += snapshot(0, reduced | {"name": None, "pos": None})
+    repaired = repair_history(stored(spark, rows * 2), store)
+    assert tuples(repaired, "pos", "name", "discount_pct", "repairs") == [
+        (None, None, 25.0, "discount_pct"),
+        (0, "Shirt", None, ""),
+        (1, "Shirt", None, ""),
+        (2, "Shirt", 25.0, "discount_pct"),
+        (3, "Shirt", 25.0, "name,discount_pct"),
+        (4, None, None, ""),
+    ]
+    assert tuples(store.read("corrections"), "pos", "column_name") == [
+        (None, "discount_pct"), (2, "discount_pct"), (3, "discount_pct"), (3, "name")
+    ]
+    assert repair_history(stored(spark, []), store).isEmpty() and store.read("corrections").isEmpty()
